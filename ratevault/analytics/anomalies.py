@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ratevault.analytics.spreads import two_sided
 from ratevault.functions.utc import DAY, period_number
-from ratevault.operators.joins import lookup_join, union_all
+from ratevault.operators.joins import lookup_join
 from ratevault.sources.scratch import materialize
 from ratevault.sources.store import Store
 from ratevault.sources.tables import Table
@@ -22,29 +22,35 @@ from ratevault.sources.tables import Table
 PRICING_PROFILES = Table(
     "pricing_profiles",
     {
-        "source": "string",
-        "currency_pair": "string",
+        "exchange_name": "string",
+        "currency_code": "string",
         "observation_count": "bigint",
         "habit": "struct<margin: double, margin_scale: double, offset: double, offset_scale: double>",
     },
 )
 
+# The score of a quote that cannot be a price at all.
+IMPOSSIBLE = 1000.0
+
+_DESK = ["exchange_name", "currency_code"]
+_QUOTE = [*_DESK, "staged_at", "purchase_rate", "sale_rate"]
 # The fewest observations that make a profile, and a day's market level.
 _MIN_HISTORY = 20
 _MIN_DAY_QUOTES = 5
 # Habits are never taken to be steadier than this, so that a desk may reprice a little.
 _LEAST_SCALE = 0.01
-# The score of a quote that cannot be a price at all.
-IMPOSSIBLE = 1000.0
+# A rate whose log is this far from the market has a slipped decimal mark; a factor of ten is 2.3.
+_SLIP_DISTANCE = 2.0
+_QUANTILE_ACCURACY = 200
 
 
 def learn_profiles(quotes: DataFrame, store: Store) -> DataFrame:
     """Store and return the profile of each desk and pair, of each pair, and of the market."""
-    desk = ["source", "currency_pair"]
-    history = _described(materialize(two_sided(quotes).select(*desk, "rate_timestamp", "buy_rate", "sell_rate")))
-    habit = F.struct(*_centre_and_scale("margin"), *_centre_and_scale("offset"))
-    profiles = history.groupingSets([desk, ["currency_pair"], []], *desk).agg(
-        F.count("*").alias("observation_count"), habit.alias("habit")
+    observations = two_sided(quotes).select("source", "currency_pair", "rate_timestamp", "buy_rate", "sell_rate")
+    history = _described(materialize(observations.toDF(*_QUOTE)))
+    profiles = history.rollup("currency_code", "exchange_name").agg(
+        F.count("*").alias("observation_count"),
+        F.struct(*_centre_and_scale("margin"), *_centre_and_scale("offset")).alias("habit"),
     )
     return store.publish(PRICING_PROFILES, profiles.where(F.col("observation_count") >= _MIN_HISTORY))
 
@@ -55,65 +61,62 @@ def score_quotes(cash_stage: DataFrame, profiles: DataFrame, threshold: float) -
     Rows above ``threshold`` get a ``suspected_error``. ``profile`` tells whose habits were used: the
     ``source``'s own, else those of the ``pair``, else the ``market``'s, or ``none``.
     """
-    names = {"exchange_name": "source", "currency_code": "currency_pair", "staged_at": "rate_timestamp"}
-    rows = _described(cash_stage.withColumnsRenamed(names | {"purchase_rate": "buy_rate", "sale_rate": "sell_rate"}))
-
-    of_source = profiles.where("source IS NOT NULL").selectExpr("source", "currency_pair", "habit AS of_source")
-    of_pair = profiles.where("source IS NULL").selectExpr("currency_pair", "habit AS of_pair")
-    of_market = profiles.where("currency_pair IS NULL").select("habit").scalar()
-    rows = lookup_join(rows, of_source, ["source", "currency_pair"], "left")
-    rows = lookup_join(rows, of_pair, "currency_pair", "left").withColumn("of_market", of_market)
-    levels = ("source", "pair", "market")
-    rows = rows.withColumns(
-        {
-            "habit": F.coalesce(*(f"of_{level}" for level in levels)),
-            "profile": F.coalesce(*(F.when(F.col(f"of_{level}").isNotNull(), level) for level in levels), F.lit("none")),
-        }
-    ).withColumns({"margin_score": _deviations("margin"), "offset_score": _deviations("offset")})
-
-    not_positive = F.least("buy_rate", "sell_rate") <= 0
-    inverted = F.col("sell_rate") < F.col("buy_rate")
-    score = F.when(not_positive | inverted, IMPOSSIBLE).otherwise(
-        F.least(F.greatest("margin_score", "offset_score"), F.lit(IMPOSSIBLE))
-    )
-    # The log distance from the market of the side that is farther from it; a factor of ten is 2.3.
-    farthest = F.abs("offset") + F.abs("margin") / 2
+    not_positive = F.least("purchase_rate", "sale_rate") <= 0
+    inverted = F.col("sale_rate") < F.col("purchase_rate")
+    deviation = F.least(F.greatest("margin_score", "offset_score"), F.lit(IMPOSSIBLE))
+    farther_side = F.abs("offset") + F.abs("margin") / 2
     error = (
         F.when(not_positive, "not_positive")
-        .when(farthest > 2, "decimal_slip")
+        .when(farther_side > _SLIP_DISTANCE, "decimal_slip")
         .when(inverted, "swapped_sides")
         .when(F.col("margin_score") > F.col("offset_score"), "unusual_margin")
         .otherwise("off_market")
     )
-    return rows.withColumn("anomaly_score", score).select(
-        "rid",
-        "source",
-        "currency_pair",
-        F.col("rate_timestamp").alias("staged_at"),
-        F.col("buy_rate").alias("purchase_rate"),
-        F.col("sell_rate").alias("sale_rate"),
-        "profile",
-        "margin_score",
-        "offset_score",
-        "anomaly_score",
-        F.when(F.col("anomaly_score") > threshold, error).alias("suspected_error"),
+    return (
+        _with_habits(_described(cash_stage), profiles)
+        .withColumns({"margin_score": _deviations("margin"), "offset_score": _deviations("offset")})
+        .withColumn("anomaly_score", F.when(not_positive | inverted, IMPOSSIBLE).otherwise(deviation))
+        .withColumn("suspected_error", F.when(F.col("anomaly_score") > threshold, error))
+        .select("rid", *_QUOTE, "profile", "margin_score", "offset_score", "anomaly_score", "suspected_error")
     )
 
 
 def _described(observations: DataFrame) -> DataFrame:
     """Add ``margin`` and ``offset``; both are null unless the two rates are positive."""
-    buy, sell = F.log("buy_rate"), F.log("sell_rate")
-    rows = observations.withColumns({"day": period_number("rate_timestamp", DAY), "margin": sell - buy, "mid": (buy + sell) / 2})
-    days = rows.groupBy("currency_pair", "day").agg(F.percentile_approx("mid", 0.5, 1000).alias("median"), F.count("mid").alias("quotes"))
+    buy, sell = F.log("purchase_rate"), F.log("sale_rate")
+    rows = observations.withColumns(
+        {"day": period_number("staged_at", DAY), "margin": sell - buy, "mid": (buy + sell) / 2}
+    )
+    compared = lookup_join(rows, _market_levels(rows), ["currency_code", "day"], "left")
+    return compared.withColumn("offset", F.col("mid") - F.col("level"))
+
+
+def _market_levels(rows: DataFrame) -> DataFrame:
+    """The median log mid rate per pair and day, as a stored table."""
+    days = rows.groupBy("currency_code", "day").agg(
+        F.percentile_approx("mid", 0.5, _QUANTILE_ACCURACY).alias("median"), F.count("mid").alias("quotes")
+    )
     # On a thin day a wrong quote could be its own median, so the week around it sets the level.
-    week = Window.partitionBy("currency_pair").orderBy("day").rangeBetween(-3, 3)
-    level = F.when(F.col("quotes") >= _MIN_DAY_QUOTES, F.col("median")).otherwise(F.percentile_approx("median", 0.5).over(week))
-    market = materialize(days.select("currency_pair", "day", level.alias("level")))
-    return lookup_join(rows, market, ["currency_pair", "day"], "left").withColumn("offset", F.col("mid") - F.col("level"))
+    week = Window.partitionBy("currency_code").orderBy("day").rangeBetween(-3, 3)
+    of_week = F.percentile_approx("median", 0.5).over(week)
+    level = F.when(F.col("quotes") >= _MIN_DAY_QUOTES, F.col("median")).otherwise(of_week)
+    return materialize(days.select("currency_code", "day", level.alias("level")))
+
+
+def _with_habits(rows: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add the ``habit`` of the most specific ``profile`` that there is for each row."""
+    of_source = profiles.where("exchange_name IS NOT NULL").selectExpr(*_DESK, "habit AS source")
+    of_pair = profiles.where("exchange_name IS NULL").selectExpr("currency_code", "habit AS pair")
+    of_market = profiles.where("currency_code IS NULL").select("habit").scalar()
+    rows = lookup_join(lookup_join(rows, of_source, _DESK, "left"), of_pair, "currency_code", "left")
+
+    levels = ("source", "pair", "market")
+    first_known = F.coalesce(*(F.when(F.col(level).isNotNull(), level) for level in levels), F.lit("none"))
+    return rows.withColumn("market", of_market).withColumns({"habit": F.coalesce(*levels), "profile": first_known})
 
 
 def _centre_and_scale(feature: str) -> tuple[Column, Column]:
-    quartiles = F.percentile_approx(feature, [0.25, 0.5, 0.75], 1000)
+    quartiles = F.percentile_approx(feature, [0.25, 0.5, 0.75], _QUANTILE_ACCURACY)
     # The quartiles of a normal distribution lie 1.349 standard deviations apart.
     return quartiles[1].alias(feature), ((quartiles[2] - quartiles[0]) / 1.349).alias(f"{feature}_scale")
 

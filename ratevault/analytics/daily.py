@@ -5,38 +5,50 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratevault.analytics.series import SERIES, closes, of_type, positive, quote_order
+from ratevault.analytics.series import PAIR_DAY, SERIES, closes, closing_rate, of_type, positive, quote_order
 from ratevault.functions.numbers import ratio
 from ratevault.functions.utc import each_day
 from ratevault.model import BUY, REFERENCE, SELL
-from ratevault.operators.joins import union_all
 from ratevault.operators.ranks import medians
 
+GRAINS = ("week", "month", "quarter")
+
 
 def daily_summary(quotes: DataFrame) -> DataFrame:
     """Open, high, low, close and mean of each series and day."""
     return quotes.groupBy(*SERIES, "rate_date").agg(
         F.count("*").alias("quote_count"),
-        F.min(quote_order())["rate"].alias("open_rate"),
+        F.min_by("rate", quote_order()).alias("open_rate"),
         F.max("rate").alias("high_rate"),
         F.min("rate").alias("low_rate"),
-        F.max(quote_order())["rate"].alias("close_rate"),
+        closing_rate().alias("close_rate"),
         ratio(F.sum("rate"), F.count("*")).alias("mean_rate"),
     )
 
 
-def period_rollup(quotes: DataFrame, grains: tuple[str, ...] = ("week", "month", "quarter")) -> DataFrame:
-    """Counts, extremes and mean per period and series, and with a null source over all sources."""
-    totals = F.sum("quotes").alias("quotes"), F.sum("total").alias("total"), F.min("low").alias("low"), F.max("high").alias("high")
-    day = ["currency_pair", "rate_type", "rate_date"]
-    days = quotes.groupBy(*day, "source").agg(
-        F.count("*").alias("quotes"), F.sum("rate").alias("total"), F.min("rate").alias("low"), F.max("rate").alias("high")
+def period_rollup(quotes: DataFrame) -> DataFrame:
+    """Counts, extremes and mean per period and series, and with a null source over all sources.
+
+    Quotes are totalled per day before they are repeated for each grain, which also turns the
+    count of distinct days into a plain count.
+    """
+    day = [*PAIR_DAY, "rate_type"]
+    source_days = quotes.groupBy(*day, "source").agg(
+        F.count("*").alias("quotes"),
+        F.sum("rate").alias("total"),
+        F.min("rate").alias("low"),
+        F.max("rate").alias("high"),
     )
-    days = days.groupingSets([[*day, "source"], day], *day, "source").agg(*totals)
-    periods = [F.struct(F.lit(grain).alias("grain"), F.trunc("rate_date", grain).alias("period_start")) for grain in grains]
+    days = source_days.groupingSets([[*day, "source"], day], *day, "source").agg(
+        F.sum("quotes").alias("quotes"),
+        F.sum("total").alias("total"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+    )
+    periods = [F.struct(F.lit(grain).alias("grain"), F.trunc("rate_date", grain).alias("start")) for grain in GRAINS]
     return (
         days.select("*", F.inline(F.array(*periods)))
-        .groupBy("grain", "period_start", "currency_pair", "rate_type", "source")
+        .groupBy("grain", F.col("start").alias("period_start"), "currency_pair", "rate_type", "source")
         .agg(
             F.sum("quotes").alias("quote_count"),
             F.count("*").alias("day_count"),
@@ -81,25 +93,25 @@ def top_movers(quotes: DataFrame, count: int) -> DataFrame:
     Spark applies the rank filter in every task before the shuffle, so no day is sorted whole.
     """
     previous = F.lag("close_rate").over(Window.partitionBy(*SERIES).orderBy("rate_date"))
-    moves = (
+    # Rounding lets moves that differ only by floating-point noise tie, and be ordered by name.
+    size = F.round(F.abs("relative_change"), 9)
+    contest, mover = ["rate_date", "rate_type"], ["source", "currency_pair"]
+    return (
         closes(positive(quotes))
         .withColumn("previous_close", previous)
         .where("close_rate != previous_close")
         .withColumn("relative_change", ratio(F.col("close_rate") - F.col("previous_close"), "previous_close"))
-    )
-    size = F.round(F.abs("relative_change"), 9)
-    ranking = Window.partitionBy("rate_date", "rate_type").orderBy(size.desc(), "source", "currency_pair")
-    return (
-        moves.withColumn("mover_rank", F.row_number().over(ranking))
+        .withColumn("mover_rank", F.row_number().over(Window.partitionBy(*contest).orderBy(size.desc(), *mover)))
         .where(F.col("mover_rank") <= count)
-        .select("rate_date", "rate_type", "mover_rank", "source", "currency_pair", "close_rate", "previous_close", "relative_change")
+        .select(*contest, "mover_rank", *mover, "close_rate", "previous_close", "relative_change")
     )
 
 
 def trend_lines(quotes: DataFrame, days_ahead: int) -> DataFrame:
     """The least-squares line through each series' closes, at its ends and ``days_ahead`` later."""
     day, close = F.unix_date("rate_date"), F.col("close_rate").cast("double")
-    fits = closes(positive(quotes)).groupBy(*SERIES).agg(
+    series = closes(positive(quotes)).groupBy(*SERIES)
+    fits = series.agg(
         F.count("*").alias("day_count"),
         F.min("rate_date").alias("first_date"),
         F.max("rate_date").alias("last_date"),
@@ -123,11 +135,13 @@ def trend_lines(quotes: DataFrame, days_ahead: int) -> DataFrame:
 
 def dashboard_series(quotes: DataFrame) -> DataFrame:
     """Per pair and day, the median close of each rate type, in which every source weighs the same."""
-    rate_types, day = (REFERENCE, BUY, SELL), ["currency_pair", "rate_date"]
-    charted = positive(quotes).where(F.col("rate_type").isin(*rate_types))
-    typical = medians(closes(charted), [*day, "rate_type"], "close_rate", sized_by=charted)
-    sources = charted.select(*day, "source").distinct()
-    return union_all([typical, sources]).groupBy(*day).agg(
-        *(F.max(of_type(rate_type, "median")).alias(f"{rate_type}_rate") for rate_type in rate_types),
-        F.count("source").alias("source_count"),
+    rate_types = [REFERENCE, BUY, SELL]
+    charted = positive(quotes).where(F.col("rate_type").isin(rate_types))
+    sources = charted.groupBy(*PAIR_DAY, "source").agg(*(closing_rate(name).alias(name) for name in rate_types))
+    # Every source also gives one value of the type "any", so the sources are counted in the same pass.
+    values = sources.withColumn("any", F.lit(0)).unpivot(PAIR_DAY, [*rate_types, "any"], "rate_type", "close_rate")
+    typical = medians(values.where("close_rate IS NOT NULL"), [*PAIR_DAY, "rate_type"], "close_rate")
+    return typical.groupBy(*PAIR_DAY).agg(
+        *(F.max(of_type(name, "median")).alias(f"{name}_rate") for name in rate_types),
+        F.max(of_type("any", "value_count")).alias("source_count"),
     )

@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratevault.analytics.series import SERIES, quote_order
-from ratevault.functions.utc import Span, midnight_micros
+from ratevault.analytics.series import SERIES, closing_rate
+from ratevault.functions.utc import midnight_micros
 from ratevault.model import VAULT_RATE
-from ratevault.sources.scratch import materialize_measured
+from ratevault.sources.scratch import materialize_spanned
 from ratevault.sources.store import Store
 from ratevault.sources.tables import Table
 from ratevault.sources.upserts import UpsertTable
 
-_KEY = (*SERIES, "rate_date")
-_VALUES = ("quote_count", "close_rate", "close_timestamp")
+_KEY = [*SERIES, "rate_date"]
 
 DAILY_CLOSES = UpsertTable(
     Table(
@@ -29,34 +28,35 @@ DAILY_CLOSES = UpsertTable(
             "first_merge": "string",
             "last_merge": "string",
         },
-        key=_KEY,
+        key=tuple(_KEY),
         time="day_start",
     )
 )
 
 
 def merge_closes(store: Store, new_quotes: DataFrame, merge_id: str) -> None:
-    """Upsert the days that ``new_quotes`` touch; other days are neither read nor written.
+    """Upsert the days that ``new_quotes`` touch. Days outside their span are not even read.
 
     ``merge_id`` names this set of quotes, for example by its range of load dates. A merge that was
     committed before is not applied again.
     """
-    label = f"daily closes: {merge_id}"
-    with store.draft(label) as draft:
-        if draft.before.has_label(label):
+    with store.draft(f"daily closes: {merge_id}") as draft:
+        if draft.is_repeat:
             return
-        days = new_quotes.groupBy(*_KEY).agg(F.count("*").alias("new_quotes"), F.max(quote_order()).alias("new_close"))
-        days = days.withColumn("day_start", F.timestamp_micros(midnight_micros("rate_date")))
-        days, measured = materialize_measured(days, **Span.measure("day_start"))
-        stored = DAILY_CLOSES.current(draft.before, Span.of(measured)).drop("day_start")
+        days = new_quotes.groupBy(*_KEY).agg(
+            F.timestamp_micros(midnight_micros("rate_date")).alias("day_start"),
+            F.count("*").alias("new_quotes"),
+            F.struct(F.max("rate_timestamp").alias("close_timestamp"), closing_rate().alias("close_rate")).alias("new"),
+        )
+        days, span = materialize_spanned(days, "day_start")
+        stored = DAILY_CLOSES.current(draft.before, span).drop("day_start")
 
-        old_close = F.struct(F.col("close_timestamp").alias("rate_timestamp"), F.col("close_rate").alias("rate"))
-        close = F.greatest("new_close", old_close)
-        merged = days.join(stored, list(_KEY), "left").withColumns(
+        close = F.greatest("new", F.struct("close_timestamp", "close_rate"))
+        merged = days.join(stored, _KEY, "left").withColumns(
             {
                 "quote_count": F.col("new_quotes") + F.coalesce("quote_count", F.lit(0)),
-                "close_rate": close["rate"],
-                "close_timestamp": close["rate_timestamp"],
+                "close_rate": close["close_rate"],
+                "close_timestamp": close["close_timestamp"],
                 "first_merge": F.coalesce("first_merge", F.lit(merge_id)),
                 "last_merge": F.lit(merge_id),
             }
@@ -66,5 +66,10 @@ def merge_closes(store: Store, new_quotes: DataFrame, merge_id: str) -> None:
 
 def read_closes(store: Store, merge_id: str) -> DataFrame:
     """The stored closes, with the ``merge_action`` that the latest merge, ``merge_id``, took on each."""
-    action = F.when(F.col("first_merge") == merge_id, "inserted").when(F.col("last_merge") == merge_id, "updated")
-    return DAILY_CLOSES.current(store.snapshot()).select(*_KEY, *_VALUES, action.otherwise("unchanged").alias("merge_action"))
+    action = (
+        F.when(F.col("first_merge") == merge_id, "inserted")
+        .when(F.col("last_merge") == merge_id, "updated")
+        .otherwise("unchanged")
+    )
+    stored = DAILY_CLOSES.current(store.snapshot())
+    return stored.select(*_KEY, "quote_count", "close_rate", "close_timestamp", action.alias("merge_action"))

@@ -7,14 +7,16 @@ market's move away from the last reference rate to the move of the next one.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratevault.analytics.series import of_type, positive
+from ratevault.analytics.series import PAIR_DAY, of_type, positive
 from ratevault.functions.utc import wall_clock
 from ratevault.model import BUY, REFERENCE, SELL
 from ratevault.operators.ranks import medians
+from ratevault.sources.scratch import materialize
 from ratevault.sources.store import Store
 from ratevault.sources.tables import Table
 
@@ -26,14 +28,13 @@ def forecast_cases(quotes: DataFrame, publication_hour: int) -> DataFrame:
 
     All three are medians over the sources. Cash quotes count only before ``publication_hour`` UTC.
     """
-    day = ["currency_pair", "rate_date"]
     early_cash = F.col("rate_type").isin(BUY, SELL) & (F.hour(wall_clock("rate_timestamp")) < publication_hour)
     usable = positive(quotes).where(early_cash | (F.col("rate_type") == REFERENCE))
     # A cash median is dated by the day that it helps to predict.
-    typical = medians(usable, [*day, "rate_type"], "rate").withColumn(
+    typical = medians(usable, [*PAIR_DAY, "rate_type"], "rate").withColumn(
         "rate_date", F.date_add("rate_date", (F.col("rate_type") != REFERENCE).cast("int"))
     )
-    days = typical.groupBy(*day).agg(
+    days = typical.groupBy(*PAIR_DAY).agg(
         F.max(of_type(REFERENCE, "median")).alias("actual_rate"),
         ((F.max(of_type(BUY, "median")) + F.max(of_type(SELL, "median"))) / 2).alias("cash_rate"),
     )
@@ -67,6 +68,7 @@ class ForecastModel:
 
     @classmethod
     def load(cls, store: Store) -> ForecastModel:
+        """The model that was fitted last."""
         return cls(*store.read(FORECAST_MODEL).first())
 
     def predict(self, cases: DataFrame) -> DataFrame:
@@ -75,5 +77,26 @@ class ForecastModel:
         return cases.withColumn("forecast_rate", F.col("previous_rate") * F.exp(move))
 
 
+def backtest(cases: DataFrame, test_from: date, store: Store) -> DataFrame:
+    """Fit and store a model on the cases before a day; return its forecasts for all others."""
+    cases = materialize(cases)
+    is_held_out = F.col("rate_date") >= F.lit(test_from)
+    forecasts = ForecastModel.fit(cases.where(~is_held_out), store).predict(cases.where(is_held_out))
+    return forecasts.select(*PAIR_DAY, "previous_rate", "actual_rate", "forecast_rate")
+
+
+def accuracy(forecasts: DataFrame) -> DataFrame:
+    """Per pair, the mean absolute log error of the forecasts, and that of just repeating the previous rate."""
+
+    def error(guess: str) -> Column:
+        return F.avg(F.abs(F.log(F.col(guess) / F.col("actual_rate"))))
+
+    return forecasts.groupBy("currency_pair").agg(
+        F.count("*").alias("case_count"),
+        error("forecast_rate").alias("forecast_error"),
+        error("previous_rate").alias("no_change_error"),
+    )
+
+
 def _move(rate: str) -> Column:
     return F.log(F.col(rate) / F.col("previous_rate"))

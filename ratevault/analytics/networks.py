@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratevault.analytics.series import cash, positive, reference, with_currencies
+from ratevault.analytics.series import PAIR_DAY, cash, positive, reference, with_currencies
 from ratevault.model import BUY
-from ratevault.operators.graphs import connected_components, distinct_circles, neighbour_counts
+from ratevault.operators.graphs import connected_components, distinct_cliques, neighbour_counts
 from ratevault.operators.joins import lookup_join, union_all
 from ratevault.operators.ranks import medians
 from ratevault.sources.scratch import materialize, materialize_measured
 
-# How many hops are planned as one job before the state is written down and checked.
-_HOPS_PER_JOB = 4
+# How many hops are planned as one query before the state is written down and checked.
+_HOPS_PER_QUERY = 4
 
 
 def conversion_paths(quotes: DataFrame) -> DataFrame:
@@ -29,57 +27,27 @@ def conversion_paths(quotes: DataFrame) -> DataFrame:
     paths = steps.where("currency = neighbour").selectExpr(
         "currency", "currency AS anchor", "0 AS hops", "CAST(NULL AS string) AS via", "1D AS anchor_value"
     )
-    kept = F.struct("anchor", "hops", "via", "anchor_value")
-    extended = F.struct(
-        "anchor",
-        (F.col("hops") + 1).alias("hops"),
-        F.col("neighbour").alias("via"),
-        F.expr("if(inverted, anchor_value / rate, anchor_value * rate)").alias("anchor_value"),
-    )
-    best_offer = F.min(F.when(F.col("currency") == F.col("neighbour"), kept).otherwise(extended)).alias("best")
-
-    for hops in count(1):
-        offers = steps.join(paths.withColumnRenamed("currency", "neighbour"), "neighbour")
-        paths = offers.groupBy("currency").agg(best_offer).select("currency", "best.*")
-        if hops % _HOPS_PER_JOB == 0:
-            paths, measured = materialize_measured(paths, farthest=F.max("hops"))
-            if (measured["farthest"] or 0) < hops:
-                return paths
-
-
-def _conversion_steps(quotes: DataFrame) -> DataFrame:
-    """How each ``currency`` is valued from each ``neighbour``; a step to itself lets it keep its path."""
-    newest = F.max(F.struct("rate_date", "rate_timestamp", "rate"))["rate"].cast("double")
-    rates = reference(positive(quotes)).groupBy("currency_pair").agg(newest.alias("rate"))
-    steps = with_currencies(rates).where("base != price").selectExpr(
-        "stack(4, base, price, false, price, base, true, base, base, false, price, price, false)"
-        " AS (currency, neighbour, inverted)",
-        "rate",
-    )
-    direct_first = F.min(F.struct("inverted", "rate")).alias("step")
-    return steps.groupBy("currency", "neighbour").agg(direct_first).select("currency", "neighbour", "step.*")
+    searched = farthest = 0
+    while farthest == searched:
+        for _ in range(_HOPS_PER_QUERY):
+            paths = _extend_paths(paths, steps)
+        paths, measured = materialize_measured(paths, farthest=F.max("hops"))
+        searched, farthest = searched + _HOPS_PER_QUERY, measured["farthest"]
+    return paths
 
 
 def exchange_routes(quotes: DataFrame, max_exchanges: int) -> DataFrame:
     """Per day, the best yield from one currency to another over up to ``max_exchanges`` cash deals.
 
-    Deals are at the median rate of all desks. Only the best route to each currency is extended,
-    so the work grows with the number of currencies and not with the number of routes.
+    Only the best route to each currency is extended, so the work grows with the number of
+    currencies and not with the number of routes.
     """
-    typical = medians(with_currencies(cash(positive(quotes))).where("base != price"), ["rate_date", "base", "price", "rate_type"], "rate")
-    is_buy, rate = F.col("rate_type") == BUY, F.col("lower_median").cast("double")
-    deals = typical.select(
-        "rate_date",
-        F.when(is_buy, F.col("base")).otherwise(F.col("price")).alias("from_currency"),
-        F.when(is_buy, F.col("price")).otherwise(F.col("base")).alias("to_currency"),
-        F.when(is_buy, rate).otherwise(1 / rate).alias("gain"),
-    )
     route = ["rate_date", "from_currency", "to_currency"]
-    deals = materialize(deals.groupBy(*route).agg(F.max("gain").alias("gain")))
-
+    deals = materialize(_deals(quotes).groupBy(*route).agg(F.max("gain").alias("gain")))
     # Keeping one's money is a step too, which lets shorter routes live on.
-    stays = deals.select("rate_date", "to_currency").distinct().withColumns({"from_currency": F.col("to_currency"), "gain": F.lit(1.0)})
-    steps = union_all([deals, stays]).withColumnRenamed("from_currency", "reached")
+    stays = deals.selectExpr("rate_date", "to_currency AS from_currency", "to_currency", "1D AS gain").distinct()
+    steps = deals.union(stays).withColumnRenamed("from_currency", "reached")
+
     routes = deals.selectExpr(*route, "gain AS best_yield", "gain AS direct_yield")
     for _ in range(max_exchanges - 1):
         longer = routes.withColumnRenamed("to_currency", "reached").join(steps, ["rate_date", "reached"])
@@ -92,15 +60,58 @@ def exchange_routes(quotes: DataFrame, max_exchanges: int) -> DataFrame:
 
 def mirror_groups(cash_stage: DataFrame) -> DataFrame:
     """Group the sources that are linked, directly or through others, by identical quotes."""
-    circles = distinct_circles(cash_stage, "exchange_name", ["currency_code", "staged_at", "purchase_rate", "sale_rate"])
-    # One edge from each member to its circle's hub connects the circle without listing its pairs.
-    members = materialize(connected_components(circles.where("node != hub").selectExpr("node AS a", "hub AS b")))
+    quote = ["currency_code", "staged_at", "purchase_rate", "sale_rate"]
+    cliques = distinct_cliques(cash_stage, "exchange_name", quote)
+    # One edge from each member to its leader connects a clique without listing its pairs.
+    edges = cliques.where("node != leader").selectExpr("node AS a", "leader AS b")
+    members = materialize(connected_components(edges))
     groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
 
     sources = cash_stage.selectExpr("exchange_name AS node").distinct()
-    facts = union_all([sources, lookup_join(members, groups, "component"), neighbour_counts(circles)])
+    facts = union_all([sources, lookup_join(members, groups, "component"), neighbour_counts(cliques)])
     return facts.groupBy(F.col("node").alias("source")).agg(
         F.coalesce(F.max("group_id"), F.max("node")).alias("group_id"),
         F.coalesce(F.max("group_size"), F.lit(1)).alias("group_size"),
         F.coalesce(F.max("neighbour_count"), F.lit(0)).alias("neighbour_count"),
     )
+
+
+def _conversion_steps(quotes: DataFrame) -> DataFrame:
+    """How each ``currency`` is valued from each ``neighbour``; a step to itself lets it keep its path."""
+    newest = F.max(F.struct("rate_date", "rate_timestamp", "rate"))["rate"].cast("double")
+    rates = reference(positive(quotes)).groupBy("currency_pair").agg(newest.alias("rate"))
+    ways = [("base", "price", False), ("price", "base", True), ("base", "base", False), ("price", "price", False)]
+    each_way = [
+        F.struct(F.col(start).alias("currency"), F.col(end).alias("neighbour"), F.lit(inverted).alias("inverted"))
+        for start, end, inverted in ways
+    ]
+    steps = with_currencies(rates).where("base != price").select(F.inline(F.array(*each_way)), "rate")
+    direct_first = F.min(F.struct("inverted", "rate")).alias("step")
+    return steps.groupBy("currency", "neighbour").agg(direct_first).select("currency", "neighbour", "step.*")
+
+
+def _extend_paths(paths: DataFrame, steps: DataFrame) -> DataFrame:
+    """Give each currency the best of its own path and its neighbours': first anchor, fewest hops, first via."""
+    kept = F.struct("anchor", "hops", "via", "anchor_value")
+    extended = F.struct(
+        "anchor",
+        (F.col("hops") + 1).alias("hops"),
+        F.col("neighbour").alias("via"),
+        F.expr("if(inverted, anchor_value / rate, anchor_value * rate)").alias("anchor_value"),
+    )
+    best = F.min(F.when(F.col("currency") == F.col("neighbour"), kept).otherwise(extended)).alias("best")
+    offers = steps.join(paths.withColumnRenamed("currency", "neighbour"), "neighbour")
+    return offers.groupBy("currency").agg(best).select("currency", "best.*")
+
+
+def _deals(quotes: DataFrame) -> DataFrame:
+    """The ``gain`` of each day's single exchanges, at the median rate of all desks."""
+    typical = medians(cash(positive(quotes)), [*PAIR_DAY, "rate_type"], "rate")
+    is_buy, rate = F.col("rate_type") == BUY, F.col("lower_median").cast("double")
+    pairs = with_currencies(typical).where("base != price")
+    return pairs.select(
+        "rate_date",
+        F.when(is_buy, F.col("base")).otherwise(F.col("price")).alias("from_currency"),
+        F.when(is_buy, F.col("price")).otherwise(F.col("base")).alias("to_currency"),
+        F.when(is_buy, rate).otherwise(1 / rate).alias("gain"),
+    )

@@ -5,25 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratevault.analytics.series import cash, closes, positive, quote_order, reference, with_currencies
+from ratevault.analytics.series import PAIR_DAY, cash, closes, closing_rate, positive, reference, with_currencies
 from ratevault.functions.numbers import ratio
 from ratevault.functions.utc import each_day
-from ratevault.operators.joins import lookup_join, union_all
+from ratevault.model import REFERENCE
+from ratevault.operators.joins import lookup_join
 from ratevault.operators.ranks import medians
-from ratevault.sources.scratch import materialize
-
-_PAIR_DAY = ("currency_pair", "rate_date")
+from ratevault.sources.scratch import materialize, materialize_measured
 
 
 def effective_rates(quotes: DataFrame) -> DataFrame:
     """The reference rate in force per pair on every day, through the last day of any quote."""
-    last_day = quotes.agg(F.max("rate_date")).scalar()
+    days, measured = materialize_measured(_daily_fixings(quotes), last_day=F.max("rate_date"))
     replaced_on = F.lead("rate_date").over(Window.partitionBy("currency_pair").orderBy("rate_date"))
-    spells = _fixings(quotes).withColumn("replaced_on", replaced_on)
-    spells = spells.withColumn("last_day", F.coalesce(F.date_sub("replaced_on", 1), last_day))
-    days = spells.withColumn("calendar_date", each_day("rate_date", "last_day"))
-    return days.selectExpr(
-        "currency_pair", "calendar_date", "fixing AS rate", "rate_date AS set_for_date", "rate_date < calendar_date AS carried"
+    return (
+        days.where("fixing IS NOT NULL")
+        .withColumn("last_day", F.coalesce(F.date_sub(replaced_on, 1), F.lit(measured["last_day"])))
+        .withColumn("calendar_date", each_day("rate_date", "last_day"))
+        .selectExpr("currency_pair", "calendar_date", "fixing AS rate", "rate_date AS set_for_date")
+        .withColumn("carried", F.col("set_for_date") < F.col("calendar_date"))
     )
 
 
@@ -32,26 +32,18 @@ def cash_premiums(quotes: DataFrame) -> DataFrame:
 
     The rate is carried forward over one row per pair and day; the quotes only look it up.
     """
-    cash_days = cash(quotes).select(*_PAIR_DAY).distinct()
-    so_far = Window.partitionBy("currency_pair").orderBy("rate_date", F.col("fixing").asc_nulls_last())
-    in_force = (
-        union_all([_fixings(quotes), cash_days])
-        .withColumn("reference_rate", F.last("fixing", ignorenulls=True).over(so_far))
-        .where(F.col("fixing").isNull())
-        .drop("fixing")
-    )
-    return lookup_join(cash(quotes), materialize(in_force), _PAIR_DAY, "left").selectExpr(
-        "exchange_rate_hk", "source", "currency_pair", "rate_type", "rate_date", "rate", "reference_rate",
-        "rate - reference_rate AS premium",
-    )
+    carried = F.last("fixing", ignorenulls=True).over(Window.partitionBy("currency_pair").orderBy("rate_date"))
+    in_force = materialize(_daily_fixings(quotes).select(*PAIR_DAY, carried.alias("reference_rate")))
+    columns = ["exchange_rate_hk", "source", "currency_pair", "rate_type", "rate_date", "rate"]
+    compared = lookup_join(cash(quotes).select(*columns), in_force, PAIR_DAY, "left")
+    return compared.selectExpr(*columns, "reference_rate", "rate - reference_rate AS premium")
 
 
 def revisions(quotes: DataFrame) -> DataFrame:
     """The days for which a source published more than one reference rate, with the first and final one."""
-    day = ["source", *_PAIR_DAY]
-    versions = reference(quotes).groupBy(*day, "rate").agg(
-        F.min("rate_timestamp").alias("since"), F.max("rate_timestamp").alias("until")
-    )
+    day = ["source", *PAIR_DAY]
+    versions = reference(quotes).groupBy(*day, "rate")
+    versions = versions.agg(F.min("rate_timestamp").alias("since"), F.max("rate_timestamp").alias("until"))
     days = versions.groupBy(*day).agg(
         F.count("*").alias("version_count"),
         F.min(F.struct("since", "rate")).alias("first"),
@@ -67,11 +59,25 @@ def revisions(quotes: DataFrame) -> DataFrame:
     )
 
 
+def history_gaps(records: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The days for which a bank's landed answers hold a positive rate while the vault has none from it.
+
+    ``records`` are those of ``extract.history_records``. Where several give a day's rate, the last
+    record of the fetch with the greatest id wins.
+    """
+    day = ["source", *PAIR_DAY]
+    usable = records.withColumnsRenamed({"exchange_name": "source", "currency_code": "currency_pair"})
+    usable = usable.dropna(subset=day).where("unit_rate > 0")
+    published = usable.groupBy(*day).agg(F.max(F.struct("fetch_id", "record_number", "unit_rate")).alias("record"))
+    known = reference(quotes).select(*day).distinct()
+    return published.join(known, day, "left_anti").select(*day, "record.unit_rate", "record.fetch_id")
+
+
 def cross_rates(quotes: DataFrame) -> DataFrame:
     """The rate between each two currencies that one bank prices in a third on one day.
 
-    The join is within one bank's price list of one day, whose length depends on the number of
-    currencies and not on the amount of data.
+    The pairs are the result itself. They come from one bank's price list of one day, whose length
+    depends on the number of currencies and not on the amount of data.
     """
     price_list = ["source", "rate_date", "via_currency"]
     prices = with_currencies(closes(reference(positive(quotes)))).withColumnRenamed("price", "via_currency")
@@ -87,9 +93,10 @@ def cross_rates(quotes: DataFrame) -> DataFrame:
 def return_correlations(quotes: DataFrame, min_common_days: int) -> DataFrame:
     """Pearson's correlation between the daily log returns of each two pairs' median reference rates.
 
-    The history is first reduced to one return per pair and day; only those are joined.
+    The history is first reduced to one return per pair and day, so the join that pairs them up
+    does not grow with the number of sources or quotes.
     """
-    levels = medians(reference(positive(quotes)), _PAIR_DAY, "rate")
+    levels = medians(reference(positive(quotes)), PAIR_DAY, "rate")
     day_before = Window.partitionBy("currency_pair").orderBy(F.unix_date("rate_date")).rangeBetween(-1, -1)
     log_return = F.log(F.col("median") / F.max("median").over(day_before))
     returns = materialize(levels.select("rate_date", "currency_pair", log_return.alias("log_return")).dropna())
@@ -105,6 +112,6 @@ def return_correlations(quotes: DataFrame, min_common_days: int) -> DataFrame:
     )
 
 
-def _fixings(quotes: DataFrame) -> DataFrame:
-    """The last reference rate published for each pair and day, by any source."""
-    return reference(quotes).groupBy(*_PAIR_DAY).agg(F.max(quote_order())["rate"].alias("fixing"))
+def _daily_fixings(quotes: DataFrame) -> DataFrame:
+    """Every pair and day with quotes, and as ``fixing`` the last reference rate published for it, if any."""
+    return quotes.groupBy(*PAIR_DAY).agg(closing_rate(REFERENCE).alias("fixing"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratevault.functions.numbers import ratio
@@ -29,48 +29,64 @@ _ATTEMPTS = 5
 
 def pricing_features(cash_stage: DataFrame) -> DataFrame:
     """Per source, its ``mean_spread`` relative to the sale rate and its ``reprice_share`` of distinct prices."""
-    sound = cash_stage.where("0 < purchase_rate AND purchase_rate <= sale_rate")
-    prices = sound.groupBy("exchange_name", "currency_code", "purchase_rate", "sale_rate").agg(
-        F.count_distinct("staged_at").alias("quotes")
-    )
     spread = ratio(F.col("sale_rate") - F.col("purchase_rate"), "sale_rate")
-    return prices.groupBy(F.col("exchange_name").alias("source")).agg(
-        # Rounding away the noise of summation keeps desks with equal margins exactly equal.
-        F.round(F.sum(spread * F.col("quotes")) / F.sum("quotes"), 15).alias("mean_spread"),
-        (F.count("*") / F.sum("quotes")).alias("reprice_share"),
+    return (
+        cash_stage.where("0 < purchase_rate AND purchase_rate <= sale_rate")
+        .groupBy("exchange_name", "currency_code", "purchase_rate", "sale_rate")
+        .agg(F.count_distinct("staged_at").alias("quotes"))
+        .groupBy(F.col("exchange_name").alias("source"))
+        .agg(
+            # Rounding away the noise of summation keeps desks with equal margins exactly equal.
+            F.round(F.sum(spread * F.col("quotes")) / F.sum("quotes"), 15).alias("mean_spread"),
+            (F.count("*") / F.sum("quotes")).alias("reprice_share"),
+        )
     )
 
 
 def segment_sources(features: DataFrame, store: Store, segments: int) -> DataFrame:
-    """Add each source's k-means ``segment``, numbered by ascending margin, and store the model."""
-    moments = {f"{name}_mean": F.avg(name) for name in FEATURES}
-    moments |= {f"{name}_deviation": F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(0.0) for name in FEATURES}
-    features, scaling = materialize_measured(features, **moments)
-
-    standard = [
-        F.coalesce(F.try_divide(F.col(name) - scaling[f"{name}_mean"], F.lit(scaling[f"{name}_deviation"])), F.lit(0.0))
-        for name in FEATURES
-    ]
+    """Add each source's k-means ``segment``, numbered by ascending margin, and store the model.
+
+    There are fewer ``segments`` only if there are fewer different sources.
+    """
+    features, scaling = materialize_measured(features, **_moments())
+    standard = {name: _standardised(name, scaling) for name in FEATURES}
+
     possible = features.select(*FEATURES).distinct().limit(segments).count()
     if possible > 1:
-        segmented = _cluster(features.withColumn("point", array_to_vector(F.array(*standard))), possible)
+        segmented = _cluster(features.withColumn("point", array_to_vector(F.array(*standard.values()))), possible)
     else:
         segmented = features.withColumn("segment", F.lit(0))
 
     centres = segmented.groupBy("segment").agg(
-        F.count("*").alias("source_count"), *(F.avg(value).alias(f"{name}_centre") for name, value in zip(FEATURES, standard))
+        F.count("*").alias("source_count"),
+        *(F.avg(value).alias(f"{name}_centre") for name, value in standard.items()),
+        *(F.lit(value).alias(name) for name, value in scaling.items()),
     )
-    store.publish(SEGMENT_MODEL, centres.withColumns({name: F.lit(value) for name, value in scaling.items()}))
+    store.publish(SEGMENT_MODEL, centres)
     return segmented.select("source", *FEATURES, "segment")
 
 
+def _moments() -> dict[str, Column]:
+    """The mean and deviation of each feature; the deviation of a constant one is exactly 0."""
+    moments = {}
+    for name in FEATURES:
+        moments[f"{name}_mean"] = F.avg(name)
+        moments[f"{name}_deviation"] = F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(0.0)
+    return moments
+
+
+def _standardised(name: str, scaling: dict) -> Column:
+    scaled = F.try_divide(F.col(name) - scaling[f"{name}_mean"], F.lit(scaling[f"{name}_deviation"]))
+    return F.coalesce(scaled, F.lit(0.0))
+
+
 def _cluster(points: DataFrame, segments: int) -> DataFrame:
     """Run k-means until no centre moves. A start that leaves a cluster empty is replaced by another."""
-    for seed in range(_ATTEMPTS):
-        kmeans = KMeans(featuresCol="point", predictionCol="cluster", k=segments, seed=seed, initSteps=2 + seed, maxIter=500, tol=1e-9)
-        clustered = kmeans.fit(points).transform(points)
+    kmeans = KMeans(featuresCol="point", predictionCol="cluster", k=segments, maxIter=500, tol=1e-9)
+    for attempt in range(_ATTEMPTS):
+        clustered = kmeans.setSeed(attempt).setInitSteps(2 + attempt).fit(points).transform(points)
         margins = clustered.groupBy("cluster").agg(*(F.avg(name) for name in FEATURES)).collect()
         if len(margins) == segments:
-            ascending = [row.cluster for row in sorted(margins, key=lambda row: row[1:])]
-            return clustered.withColumn("segment", (F.array_position(F.lit(ascending), F.col("cluster")) - 1).cast("int"))
+            ascending = F.lit([row.cluster for row in sorted(margins, key=lambda row: row[1:])])
+            return clustered.withColumn("segment", (F.array_position(ascending, F.col("cluster")) - 1).cast("int"))
     raise RuntimeError(f"k-means left a segment empty in each of {_ATTEMPTS} attempts")

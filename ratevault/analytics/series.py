@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ratevault.model import BUY, REFERENCE, SELL
 
 SERIES = ("source", "currency_pair", "rate_type")
+PAIR_DAY = ("currency_pair", "rate_date")
 
 
 def positive(quotes: DataFrame) -> DataFrame:
@@ -20,10 +21,12 @@ def positive(quotes: DataFrame) -> DataFrame:
 
 
 def cash(quotes: DataFrame) -> DataFrame:
+    """The buy and sell quotes of cash desks."""
     return quotes.where(F.col("rate_type").isin(BUY, SELL))
 
 
 def reference(quotes: DataFrame) -> DataFrame:
+    """The reference quotes of banks."""
     return quotes.where(F.col("rate_type") == REFERENCE)
 
 
@@ -33,8 +36,17 @@ def of_type(rate_type: str, value: Column | str) -> Column:
 
 
 def quote_order() -> Column:
-    """A struct that sorts quotes by time, then rate. Its maximum is the close."""
-    return F.struct("rate_timestamp", "rate")
+    """An exact number that sorts vault quotes by time, then rate.
+
+    A vault rate lies within ±1e14, so one microsecond outweighs any difference in rate. A struct
+    would sort alike, but Spark cannot aggregate by one without sorting its whole input.
+    """
+    return F.expr("CAST(unix_micros(rate_timestamp) AS decimal(18,0)) * 200000000000000BD + rate")
+
+
+def closing_rate(rate_type: str | None = None) -> Column:
+    """The aggregate for the latest rate of a group, or of one rate type in it; ties go to the greater."""
+    return F.max_by("rate", of_type(rate_type, quote_order()) if rate_type else quote_order())
 
 
 def points(quotes: DataFrame) -> DataFrame:
@@ -42,12 +54,18 @@ def points(quotes: DataFrame) -> DataFrame:
     return quotes.groupBy(*SERIES, "rate_timestamp").agg(F.max("rate").alias("rate"))
 
 
+def newest_points(quotes: DataFrame, *tie_breakers: str) -> DataFrame:
+    """The latest quote of each series; ties go to the greater rate, then the greater ``tie_breakers``."""
+    newest = F.max(F.struct("rate_timestamp", "rate", *tie_breakers)).alias("newest")
+    return quotes.groupBy(*SERIES).agg(newest).select(*SERIES, "newest.*")
+
+
 def closes(quotes: DataFrame) -> DataFrame:
     """One ``close_rate`` per series and ``rate_date``.
 
     However busy a series is, it has one row per day here, so a plain window over it is safe.
     """
-    return quotes.groupBy(*SERIES, "rate_date").agg(F.max(quote_order())["rate"].alias("close_rate"))
+    return quotes.groupBy(*SERIES, "rate_date").agg(closing_rate().alias("close_rate"))
 
 
 def with_currencies(rows: DataFrame) -> DataFrame:

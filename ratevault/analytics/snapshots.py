@@ -14,31 +14,27 @@ from ratevault.functions.utc import each_day, next_midnight_date
 def point_in_time(satellite: DataFrame) -> DataFrame:
     """For each link and UTC midnight, the satellite row then in force.
 
-    Each row competes only for the first midnight at or after it. The winners, at most one per link
-    and day, are then repeated until the next one.
+    Each row competes only for the first midnight at or after it; ties go to the greater rate, then
+    the least key. The winners, at most one per link and day, are then repeated until the next one.
     """
     rows = satellite.where("link_hk IS NOT NULL AND rate_timestamp IS NOT NULL AND rate_value IS NOT NULL")
-    newest_first = F.struct(
-        (-F.unix_micros("rate_timestamp")).alias("age"),
-        (-F.col("rate_value")).alias("descending"),
-        "exchange_rate_hk",
-        "rate_timestamp",
-        "rate_value",
-    )
-    winners = rows.groupBy("link_hk", next_midnight_date("rate_timestamp").alias("since")).agg(F.min(newest_first).alias("row"))
-
+    newest_first = F.struct(-F.unix_micros("rate_timestamp"), -F.col("rate_value"), "exchange_rate_hk")
+    replaced_on = F.lead("since").over(Window.partitionBy("link_hk").orderBy("since"))
     last_snapshot = rows.agg(next_midnight_date(F.max("rate_timestamp"))).scalar()
-    spells = winners.withColumn("replaced_on", F.lead("since").over(Window.partitionBy("link_hk").orderBy("since")))
-    spells = spells.withColumn("until", F.coalesce(F.date_sub("replaced_on", 1), last_snapshot))
-    return spells.select(
-        "link_hk", each_day("since", "until").alias("snapshot_date"), "row.exchange_rate_hk", "row.rate_timestamp", "row.rate_value"
+    return (
+        rows.groupBy("link_hk", next_midnight_date("rate_timestamp").alias("since"))
+        .agg(F.min_by(F.struct("exchange_rate_hk", "rate_timestamp", "rate_value"), newest_first).alias("winner"))
+        .withColumn("replaced_on", replaced_on)
+        .withColumn("until", F.coalesce(F.date_sub("replaced_on", 1), last_snapshot))
+        .select("link_hk", each_day("since", "until").alias("snapshot_date"), "winner.*")
     )
 
 
 def rates_as_known(quotes: DataFrame, first_cutoff: date, last_cutoff: date, every_days: int) -> DataFrame:
     """Per cut-off and series, the last rate dated before it: as loaded by then, and as it is today.
 
-    Cut-offs are at 00:00 UTC. A quote without a load date was never known.
+    Cut-offs are at 00:00 UTC. A quote without a load date was never known. Quotes that count from,
+    and are known from, the same cut-offs are reduced to one before they are repeated for each.
     """
     last = (last_cutoff - first_cutoff).days // every_days
 
@@ -47,21 +43,20 @@ def rates_as_known(quotes: DataFrame, first_cutoff: date, last_cutoff: date, eve
 
     counts_from = first_cutoff_from(F.date_add("rate_date", 1))
     known_from = F.when(F.col("load_date").isNotNull(), first_cutoff_from(next_midnight_date("load_date")))
-    # Quotes that count from, and are known from, the same cut-offs compete only once.
-    candidates = (
+    if_known = F.when(F.col("known_from") <= F.col("cutoff"), F.col("quote"))
+    return (
         quotes.groupBy(*SERIES, counts_from.alias("counts_from"), known_from.alias("known_from"))
         .agg(F.max(F.struct("rate_date", "rate_timestamp", "rate")).alias("quote"))
         .where(F.col("counts_from") <= last)
         .withColumn("cutoff", F.explode(F.sequence("counts_from", F.lit(last))))
-    )
-    chosen = candidates.groupBy("cutoff", *SERIES).agg(
-        F.max(F.when(F.col("known_from") <= F.col("cutoff"), F.col("quote"))).alias("known"), F.max("quote").alias("final")
-    )
-    return chosen.select(
-        F.date_add(F.lit(first_cutoff), F.col("cutoff") * every_days).alias("cutoff_date"),
-        *SERIES,
-        F.col("known.rate_date").alias("known_rate_date"),
-        F.col("known.rate").alias("known_rate"),
-        F.col("final.rate").alias("final_rate"),
-        (~F.col("final.rate").eqNullSafe(F.col("known.rate"))).alias("restated"),
+        .groupBy("cutoff", *SERIES)
+        .agg(F.max(if_known).alias("known"), F.max("quote").alias("final"))
+        .select(
+            F.date_add(F.lit(first_cutoff), F.col("cutoff") * every_days).alias("cutoff_date"),
+            *SERIES,
+            F.col("known.rate_date").alias("known_rate_date"),
+            F.col("known.rate").alias("known_rate"),
+            F.col("final.rate").alias("final_rate"),
+            (~F.col("final.rate").eqNullSafe(F.col("known.rate"))).alias("restated"),
+        )
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratevault.analytics.series import cash, closes, of_type, positive
+from ratevault.analytics.series import PAIR_DAY, cash, closes, of_type, positive
 from ratevault.functions.numbers import ratio
 from ratevault.functions.utc import utc_date
 from ratevault.model import BUY, SELL
@@ -14,11 +14,12 @@ from ratevault.operators.ranks import medians, with_rank
 
 def spreads(quotes: DataFrame) -> DataFrame:
     """One row per cash observation: both rates, their difference, and that relative to the buy rate."""
-    sides = cash(quotes).groupBy("source", "currency_pair", "rate_timestamp").agg(
-        F.max(of_type(BUY, "rate")).alias("buy_rate"), F.max(of_type(SELL, "rate")).alias("sell_rate")
-    )
-    return sides.withColumn("spread", F.col("sell_rate") - F.col("buy_rate")).withColumn(
-        "relative_spread", F.when(F.col("buy_rate") > 0, ratio("spread", "buy_rate"))
+    return (
+        cash(quotes)
+        .groupBy("source", "currency_pair", "rate_timestamp")
+        .agg(F.max(of_type(BUY, "rate")).alias("buy_rate"), F.max(of_type(SELL, "rate")).alias("sell_rate"))
+        .withColumn("spread", F.col("sell_rate") - F.col("buy_rate"))
+        .withColumn("relative_spread", F.when(F.col("buy_rate") > 0, ratio("spread", "buy_rate")))
     )
 
 
@@ -29,28 +30,24 @@ def two_sided(quotes: DataFrame) -> DataFrame:
 
 def spread_ranking(quotes: DataFrame) -> DataFrame:
     """Desks ranked by their median spread, per pair and month; equal medians share a rank."""
-    month = F.trunc(utc_date("rate_timestamp"), "month")
     contest = ["currency_pair", "month_start"]
-    desks = medians(
-        two_sided(quotes).withColumn("month_start", month),
-        [*contest, "source"],
-        "spread",
-        sized_by=cash(quotes).withColumn("month_start", month),
+    observations = two_sided(quotes).withColumn("month_start", F.trunc(utc_date("rate_timestamp"), "month"))
+    desks = medians(observations, ["source", *contest], "spread").selectExpr(
+        *contest, "source", "value_count AS observation_count", "lower_median AS median_spread"
     )
-    typical = desks.selectExpr(*contest, "source", "value_count AS observation_count", "lower_median AS median_spread")
-    return with_rank(typical, contest, "median_spread", "spread_rank")
+    return with_rank(desks, contest, "median_spread", "spread_rank")
 
 
 def best_offers(quotes: DataFrame) -> DataFrame:
     """Per pair and day, the desks with the highest buy and lowest sell close, and whether they cross."""
     close = F.col("close_rate")
-    best = closes(cash(positive(quotes))).groupBy("currency_pair", "rate_date").agg(
+    days = closes(cash(positive(quotes))).groupBy(*PAIR_DAY)
+    best = days.agg(
         F.min(of_type(BUY, F.struct((-close).alias("descending"), "source", close))).alias("buy"),
         F.min(of_type(SELL, F.struct(close, "source"))).alias("sell"),
     )
     return best.selectExpr(
-        "currency_pair",
-        "rate_date",
+        *PAIR_DAY,
         "buy.close_rate AS best_buy",
         "buy.source AS buy_source",
         "sell.close_rate AS best_sell",

@@ -7,72 +7,43 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratevault.analytics.series import SERIES, cash, points, positive
+from ratevault.analytics.series import SERIES, cash, newest_points, points, positive
 from ratevault.functions.utc import DAY, SECOND, each_day, midnight_micros, utc_date
 from ratevault.operators.asof import as_of_join
-from ratevault.operators.ordered import OrderedGroups, in_order
+from ratevault.operators.ordered import OrderedGroups
+from ratevault.operators.runs import equal_runs
 from ratevault.operators.smoothing import smooth_exponentially
 from ratevault.sources.scratch import materialize_measured
 
+CHART_BUCKETS = ("day", "week", "month", "quarter", "year")
+
 
 def latest_rates(quotes: DataFrame) -> DataFrame:
     """The newest quote of each series; ties go to the greater rate, then the later date."""
-    newest = F.max(F.struct("rate_timestamp", "rate", "rate_date")).alias("newest")
-    return quotes.groupBy(*SERIES).agg(newest).select(*SERIES, "newest.rate", "newest.rate_date", "newest.rate_timestamp")
+    return newest_points(quotes, "rate_date").select(*SERIES, "rate", "rate_date", "rate_timestamp")
 
 
 def rate_changes(quotes: DataFrame) -> DataFrame:
     """Each quote with the rate before it in its series, and the difference."""
-    rows = _quotes_in_order(quotes).with_previous("previous", "rate").rows()
-    return rows.select(
-        "exchange_rate_hk",
-        *SERIES,
-        "rate_timestamp",
-        "rate",
-        F.col("previous.rate").alias("previous_rate"),
-        (F.col("rate") - F.col("previous.rate")).alias("rate_change"),
-    )
+    rows = _quotes_in_order(quotes).with_previous(previous_rate="rate")
+    return rows.withColumn("rate_change", F.col("rate") - F.col("previous_rate"))
 
 
 def validity_intervals(quotes: DataFrame) -> DataFrame:
     """Each quote with the half-open interval until the next of its series; the last one stays open."""
-    rows = _quotes_in_order(quotes).with_next("next", "rate_timestamp").rows()
-    return rows.select(
-        "exchange_rate_hk",
-        *SERIES,
-        "rate",
-        F.col("rate_timestamp").alias("valid_from"),
-        F.col("next.rate_timestamp").alias("valid_to"),
-    )
+    rows = _quotes_in_order(quotes).with_next(valid_to="rate_timestamp")
+    return rows.select("exchange_rate_hk", *SERIES, "rate", F.col("rate_timestamp").alias("valid_from"), "valid_to")
 
 
 def unchanged_runs(quotes: DataFrame) -> DataFrame:
-    """One row per run of consecutive points with the same rate.
-
-    Only the points that start a run or end the series are kept. A run's length is the distance to
-    the next such point, so even a very long run is never grouped.
-    """
-    borders = (
-        _points_in_order(quotes)
-        .with_running_total("position", F.lit(1))
-        .with_previous("previous", "rate_timestamp", "rate")
-        .with_next("next", "rate")
-        .where(_starts_run() | F.col("next").isNull())
-        .with_next("end", "rate_timestamp", "rate", "position", "previous")
-        .rows()
-    )
-    is_replaced = F.col("end.rate") != F.col("rate")
-    last_position = F.when(is_replaced, F.col("end.position") - 1).otherwise(F.coalesce("end.position", "position"))
-    last_seen = F.when(is_replaced, F.col("end.previous.rate_timestamp")).otherwise(
-        F.coalesce("end.rate_timestamp", "rate_timestamp")
-    )
-    return borders.where(_starts_run()).select(
+    """One row per run of consecutive points with the same rate, valid until the next run starts."""
+    return equal_runs(_points_in_order(quotes), "rate").select(
         *SERIES,
-        F.col("rate_timestamp").alias("valid_from"),
-        F.when(is_replaced, F.col("end.rate_timestamp")).alias("valid_to"),
-        last_seen.alias("last_seen"),
+        F.col("first").alias("valid_from"),
+        F.col("until").alias("valid_to"),
+        F.col("last").alias("last_seen"),
         "rate",
-        (last_position - F.col("position") + 1).alias("point_count"),
+        F.col("length").alias("point_count"),
     )
 
 
@@ -81,18 +52,21 @@ def stale_series(quotes: DataFrame, limit: timedelta) -> DataFrame:
 
     Time is measured against the newest quote of all, so the answer does not depend on the clock.
     """
-    rows = _points_in_order(quotes).with_previous("previous", "rate").rows()
+    has_moved = ~F.col("rate").eqNullSafe(F.col("previous_rate"))
+    rows = _points_in_order(quotes).with_previous(previous_rate="rate")
     ends = rows.groupBy(*SERIES).agg(
         F.max("rate_timestamp").alias("last_timestamp"),
         F.max_by("rate", "rate_timestamp").alias("last_rate"),
-        F.max(F.when(_starts_run(), F.col("rate_timestamp"))).alias("unchanged_since"),
+        F.max(F.when(has_moved, F.col("rate_timestamp"))).alias("unchanged_since"),
     )
     last, longest = F.unix_micros("last_timestamp"), limit // timedelta(microseconds=1)
     ends, measured = materialize_measured(ends, now=F.max(last))
-    status = F.when(F.lit(measured["now"]) - last > longest, "silent").when(
-        last - F.unix_micros("unchanged_since") > longest, "frozen"
+    status = (
+        F.when(F.lit(measured["now"]) - last > longest, "silent")
+        .when(last - F.unix_micros("unchanged_since") > longest, "frozen")
+        .otherwise("live")
     )
-    return ends.withColumn("status", status.otherwise("live"))
+    return ends.withColumn("status", status)
 
 
 def time_weighted_rates(quotes: DataFrame) -> DataFrame:
@@ -100,61 +74,63 @@ def time_weighted_rates(quotes: DataFrame) -> DataFrame:
 
     A rate holds until the next one, across midnights; the last holds until the end of its day.
     """
-    rows = _points_in_order(cash(positive(quotes))).with_next("next", "rate_timestamp").rows()
-    first_day = utc_date("rate_timestamp")
-    spells = rows.withColumn("until", F.coalesce(F.unix_micros("next.rate_timestamp"), midnight_micros(first_day) + DAY))
-    days = spells.withColumn("calendar_date", each_day(first_day, utc_date(F.timestamp_micros(F.col("until") - 1))))
-
-    midnight = midnight_micros("calendar_date")
-    held = F.least("until", midnight + DAY) - F.greatest(F.unix_micros("rate_timestamp"), midnight)
-    return days.withColumn("held", held).groupBy(*SERIES, "calendar_date").agg(
-        (F.sum("held") / SECOND).alias("covered_seconds"),
-        (F.sum(F.col("rate").cast("double") * F.col("held")) / F.sum("held")).alias("weighted_rate"),
+    first_day, midnight = utc_date("rate_timestamp"), midnight_micros("calendar_date")
+    return (
+        _points_in_order(cash(positive(quotes)))
+        .with_next(replaced_at="rate_timestamp")
+        .withColumn("until", F.coalesce(F.unix_micros("replaced_at"), midnight_micros(first_day) + DAY))
+        .withColumn("calendar_date", each_day(first_day, utc_date(F.timestamp_micros(F.col("until") - 1))))
+        .withColumn("held", F.least("until", midnight + DAY) - F.greatest(F.unix_micros("rate_timestamp"), midnight))
+        .groupBy(*SERIES, "calendar_date")
+        .agg(
+            (F.sum("held") / SECOND).alias("covered_seconds"),
+            (F.sum(F.col("rate").cast("double") * F.col("held")) / F.sum("held")).alias("weighted_rate"),
+        )
     )
 
 
 def smoothed_rates(quotes: DataFrame, alpha: float) -> DataFrame:
     """Each positive point with the exponentially smoothed rate of its series so far."""
-    return smooth_exponentially(_points_in_order(positive(quotes)), "rate", alpha, "smoothed_rate")
+    smoothed = smooth_exponentially(points(positive(quotes)), SERIES, "rate_timestamp", "rate", alpha)
+    return smoothed.withColumnRenamed("smoothed", "smoothed_rate")
 
 
 def downsample(quotes: DataFrame, bucket: str) -> DataFrame:
-    """The first, last, lowest and highest point of each series per UTC week, month, quarter or year.
+    """The first, last, lowest and highest point of each series per UTC bucket; ties go to the earliest.
 
     A line chart drawn through these has the same outline as one drawn through all points.
     """
-    at, rate = F.col("rate_timestamp"), F.col("rate")
-    low = F.min(F.struct(rate, at))
-    high = F.min(F.struct((-rate).alias("descending"), at, rate))
-    roles = {
-        "first": F.struct(F.min(at).alias("rate_timestamp"), F.min_by(rate, at).alias("rate")),
-        "last": F.struct(F.max(at).alias("rate_timestamp"), F.max_by(rate, at).alias("rate")),
-        "low": F.struct(low["rate_timestamp"].alias("rate_timestamp"), low["rate"].alias("rate")),
-        "high": F.struct(high["rate_timestamp"].alias("rate_timestamp"), high["rate"].alias("rate")),
-    }
-    buckets = points(quotes).groupBy(*SERIES, F.trunc(utc_date(at), bucket).alias("bucket_start"))
-    chosen = buckets.agg(*(point.alias(role) for role, point in roles.items()))
+    if bucket not in CHART_BUCKETS:
+        raise ValueError(f"bucket must be one of {', '.join(CHART_BUCKETS)}")
+    time, rate, day = F.unix_micros("rate_timestamp"), F.col("rate"), utc_date("rate_timestamp")
+
+    def point_with_least(order: Column) -> Column:
+        return F.min_by(F.struct("rate_timestamp", "rate"), order)
+
+    roles = {"first": time, "last": -time, "low": F.struct(rate, time), "high": F.struct(-rate, time)}
+    buckets = points(quotes).groupBy(*SERIES, (day if bucket == "day" else F.trunc(day, bucket)).alias("bucket_start"))
+    chosen = buckets.agg(*(point_with_least(order).alias(role) for role, order in roles.items()))
     return chosen.withColumn("point", F.explode(F.array_distinct(F.array(*roles)))).select(
         *SERIES, "bucket_start", "point.*", *((F.col("point") == F.col(role)).alias(f"is_{role}") for role in roles)
     )
 
 
-def convert_amounts(amounts: DataFrame, quotes: DataFrame, currency_pair: str, rate_type: str) -> DataFrame:
-    """Add to each ``amount`` the rate last seen at its ``event_time``, from any source, and the product."""
-    chosen = positive(quotes).where((F.col("currency_pair") == currency_pair) & (F.col("rate_type") == rate_type))
-    rates = chosen.groupBy("rate_timestamp").agg(F.max("rate").alias("rate")).select("rate", "rate_timestamp")
-    matched = as_of_join(amounts, rates, [], "event_time", "rate_timestamp")
-    return matched.withColumn("converted", F.col("amount") * F.col("rate"))
+def convert_amounts(amounts: DataFrame, quotes: DataFrame, rate_type: str) -> DataFrame:
+    """Convert each ``amount`` at the rate of its ``currency_pair`` last seen at its ``event_time``.
+
+    Adds that ``rate``, from any source, its ``rate_timestamp`` and the product as ``converted``.
+    """
+    usable = positive(quotes).where(F.col("rate_type") == rate_type)
+    rates = usable.groupBy("currency_pair", "rate_timestamp").agg(F.max("rate").alias("rate"))
+    matched = as_of_join(amounts, rates, ["currency_pair"], "event_time", "rate_timestamp")
+    converted = (F.col("amount") * F.col("rate")).alias("converted")
+    return matched.select(*amounts.columns, "rate", "rate_timestamp", converted)
 
 
 def _quotes_in_order(quotes: DataFrame) -> OrderedGroups:
-    order = ["rate_timestamp", "rate", "exchange_rate_hk"]
-    return in_order(quotes.select(*SERIES, *order), SERIES, order)
+    rows = quotes.select("exchange_rate_hk", *SERIES, "rate_timestamp", "rate")
+    return OrderedGroups(rows, SERIES, ["rate_timestamp", "rate", "exchange_rate_hk"])
 
 
 def _points_in_order(quotes: DataFrame) -> OrderedGroups:
-    return in_order(points(quotes), SERIES, ["rate_timestamp"], sized_by=quotes)
-
-
-def _starts_run() -> Column:
-    return ~F.col("rate").eqNullSafe(F.col("previous.rate"))
+    return OrderedGroups(points(quotes), SERIES, ["rate_timestamp"])

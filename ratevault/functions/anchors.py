@@ -1,7 +1,8 @@
 """The anchors of an HTML page, found in the JVM by one linear scan.
 
-Every repetition in the patterns is possessive or runs over single characters, so the matcher
-neither backtracks nor recurses, however large or broken a page is.
+The patterns are Java's. Every repetition is atomic, ``(?>x*)``, or possessive, ``x*+``, or runs
+lazily over single characters, so the matcher neither backtracks nor recurses, however large or
+broken a page is.
 """
 
 from __future__ import annotations
@@ -11,22 +12,29 @@ from pyspark.sql import functions as F
 
 from ratevault.functions.entities import ALL_ENTITIES, Entities, decode_entities
 
-_VALUE = r"""(?>"[^"]*+"|'[^']*+'|[^\s>]*+)"""
-_ATTRIBUTES = rf"(?:[^>=]++|=\s*+{_VALUE})*+"
-_COMMENT = r"!--.*?(?:-->|\z)"
-_RAW_TEXT = "|".join(rf"{tag}(?=[\s/>]){_ATTRIBUTES}.*?(?:</{tag}(?=[\s/>])[^>]*+>?|\z)" for tag in ("script", "style"))
-_OTHER_TAG = rf"[a-z]{_ATTRIBUTES}>?|[/!?][^>]*+>?"
-_MARKUP = rf"(?>{_COMMENT}|{_RAW_TEXT}|{_OTHER_TAG})"
+# The inside of a tag, in which a quoted value may hold ">".
+_VALUE = r"""(?>"[^"]*"|'[^']*'|[^\s>]*)"""
+_ATTRIBUTES = rf"(?>[^>=]+|=\s*+{_VALUE})*+"
 
-_BEFORE_ANCHOR = rf"(?:[^<]++|<(?!a[\s/>]){_MARKUP}?+)*+"
-_INSIDE_ANCHOR = rf"(?:[^<]++|<(?!/?a[\s/>]){_MARKUP}?+)*+"
+# What may follow "<": a comment, a whole script or style, or any other single tag.
+_COMMENT = r"!--.*?(?:-->|\z)"
+_RAW_TEXT = "|".join(
+    rf"{tag}(?=[\s/>]){_ATTRIBUTES}.*?(?:</{tag}(?=[\s/>])[^>]*+>?|\z)" for tag in ("script", "style")
+)
+_TAG = rf"[a-z]{_ATTRIBUTES}>?|[/!?][^>]*>?"
+_MARKUP = rf"(?>{_COMMENT}|{_RAW_TEXT}|{_TAG})"
+
+# Each match starts where the last one ended, so it cannot begin inside a comment or a script.
+_BEFORE_ANCHOR = rf"(?>[^<]+|<(?!a[\s/>]){_MARKUP}?+)*+"
+_INSIDE_ANCHOR = rf"(?>[^<]+|<(?!/?a[\s/>]){_MARKUP}?+)*+"
 _NEXT_ANCHOR = rf"(?is)\G{_BEFORE_ANCHOR}(<a{_ATTRIBUTES}>{_INSIDE_ANCHOR})"
 
 _OTHER_ATTRIBUTE = rf"(?!href[\s/=>])[^\s/>][^\s/=>]*+(?:\s*+=\s*+{_VALUE})?+"
-_HREF = rf"""(?i)\A<a(?:[\s/]++|{_OTHER_ATTRIBUTE})*+href\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
+_HREF = rf"""(?i)\A<a(?:[\s/]++|{_OTHER_ATTRIBUTE})*+href\s*+=\s*+["']?+((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
 
 _SPACE = r"\p{IsWhite_Space}"
-_MARKUP_AND_PADDING = rf"(?is)<{_MARKUP}{_SPACE}*+|(?<!{_SPACE}){_SPACE}++(?=<[a-z/!?]|\z)"
+_PADDING = rf"\A{_SPACE}++|{_SPACE}(?<!{_SPACE}{_SPACE}){_SPACE}*+\z"
+_MARKUP_AND_PADDING = rf"(?is)<{_MARKUP}{_SPACE}*+|{_SPACE}(?<!{_SPACE}{_SPACE}){_SPACE}*+(?=<[a-z/!?]|\z)"
 
 
 def anchors(html: Column | str) -> Column:
@@ -40,7 +48,8 @@ def anchors(html: Column | str) -> Column:
 
 def href(anchor: Column, entities: Entities = ALL_ENTITIES) -> Column:
     """The decoded address of an anchor, empty if it has none."""
-    return decode_entities(F.regexp_extract(anchor, _HREF, 1), entities)
+    address = F.regexp_extract(anchor, _HREF, 1)
+    return F.when(anchor.contains("&"), decode_entities(address, entities)).otherwise(address)
 
 
 def anchors_to(html: Column | str, pattern: Column, entities: Entities = ALL_ENTITIES) -> Column:
@@ -57,7 +66,7 @@ def anchor_text(anchor: Column, entities: Entities = ALL_ENTITIES) -> Column:
     """The visible text of an anchor: each piece between tags is decoded and stripped, then joined."""
 
     def clean(piece: Column) -> Column:
-        return F.regexp_replace(decode_entities(piece, entities), rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", "")
+        return F.regexp_replace(decode_entities(piece, entities), _PADDING, "")
 
     piece_by_piece = F.array_join(F.transform(F.split(anchor, f"(?is)<{_MARKUP}"), clean), "")
     return F.when(anchor.contains("&"), piece_by_piece).otherwise(F.regexp_replace(anchor, _MARKUP_AND_PADDING, ""))

@@ -18,19 +18,23 @@ PLAIN_ENTITIES: Entities = {name: text for name, text in html5.items() if text.i
 # HTML reads the numeric references 128 to 159 as Windows-1252 characters.
 _WINDOWS_1252 = {chr(code): bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160)}
 _NUMERIC = r"&#[0-9]++;?|&#[xX][0-9a-fA-F]++;?"
+# In hex, the code points from 1 to 10FFFF without the surrogates.
+_CODE_POINT = r"(?i)\A(?!0\z|d[89a-f]..\z)(?:.{1,5}|10.{4})\z"
 
 
 def decode_entities(text: Column, entities: Entities = ALL_ENTITIES) -> Column:
     """Replace numeric references and the named ``entities``; other ampersands stay as they are."""
-    names = F.from_json(F.lit(json.dumps({f"&{name}": value for name, value in entities.items()})), "map<string,string>")
+    # Spark folds the JSON into one literal, where create_map would need an expression per entry.
+    table = json.dumps({f"&{name}": value for name, value in entities.items()})
+    named = F.from_json(F.lit(table), "map<string,string>")
     without_semicolon = "|".join(sorted((name for name in entities if not name.endswith(";")), key=len, reverse=True))
-    tokens = rf"[^&]++|{_NUMERIC}|&[A-Za-z][A-Za-z0-9]*+;|&(?:{without_semicolon})?"
+    tokens = rf"[^&]+|{_NUMERIC}|&[A-Za-z][A-Za-z0-9]*+;|&(?:{without_semicolon})?"
 
     def decode(token: Column) -> Column:
         return (
             F.when(~token.startswith("&"), token)
             .when(token.startswith("&#"), _numbered_character(token))
-            .otherwise(F.coalesce(F.try_element_at(names, token), token))
+            .otherwise(F.coalesce(F.try_element_at(named, token), token))
         )
 
     decoded = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(tokens), 0), decode), "")
@@ -38,12 +42,10 @@ def decode_entities(text: Column, entities: Entities = ALL_ENTITIES) -> Column:
 
 
 def _numbered_character(token: Column) -> Column:
+    """The character of a reference like ``&#44;`` or ``&#x2C;``. Spark's ``char`` ends at 255."""
     digits = F.btrim(token, F.lit("&#xX;"))
-    in_hex = F.when(F.lower(token).startswith("&#x"), F.ltrim(digits, F.lit("0"))).otherwise(
-        F.hex(digits.try_cast("int"))
-    )
-    # Code points 1 to 10FFFF, except surrogates.
-    is_character = in_hex.rlike(r"(?i)\A(?!0\z|d[89a-f]..\z)(?:.{1,5}|10.{4})\z")
-    character = F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(in_hex, 8, "0"))), "UTF-32")
+    is_hex = F.lower(token).startswith("&#x")
+    code_point = F.when(is_hex, F.ltrim(digits, F.lit("0"))).otherwise(F.hex(digits.try_cast("int")))
+    character = F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(code_point, 8, "0"))), "UTF-32")
     remapped = F.translate(character, "".join(_WINDOWS_1252), "".join(_WINDOWS_1252.values()))
-    return F.when(is_character, remapped).otherwise("\N{REPLACEMENT CHARACTER}")
+    return F.when(code_point.rlike(_CODE_POINT), remapped).otherwise("\N{REPLACEMENT CHARACTER}")

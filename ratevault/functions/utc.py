@@ -6,8 +6,7 @@ everything here works on microseconds since the epoch.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
-from typing import NamedTuple
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,12 +15,12 @@ SECOND = 1_000_000
 HOUR = 3600 * SECOND
 DAY = 24 * HOUR
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def micros(moment: datetime) -> int:
     """Microseconds since the epoch; a moment without a zone is read as UTC."""
-    aware = moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+    aware = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
     return (aware - _EPOCH) // timedelta(microseconds=1)
 
 
@@ -69,39 +68,3 @@ def date_in_zone(timestamp: Column | str, zone: str) -> Column:
 def each_day(first: Column | str, last: Column | str) -> Column:
     """One row per date from ``first`` through ``last``, which must not be earlier."""
     return F.explode(F.sequence(first, last))
-
-
-class Span(NamedTuple):
-    """A closed range of instants in microseconds; empty when ``last`` is before ``first``."""
-
-    first: int
-    last: int
-
-    @staticmethod
-    def measure(first: Column | str, last: Column | str | None = None) -> dict[str, Column]:
-        """The aggregates that find the span of a frame, to be read back by :meth:`of`."""
-        return {"first": F.unix_micros(F.min(first)), "last": F.unix_micros(F.max(first if last is None else last))}
-
-    @classmethod
-    def of(cls, measured: dict) -> Span:
-        """The span from the results of :meth:`measure`."""
-        return cls(0, -1) if measured["first"] is None else cls(measured["first"], measured["last"])
-
-    @property
-    def is_empty(self) -> bool:
-        return self.last < self.first
-
-    def widened(self, before: int = 0, after: int = 0) -> Span:
-        """This span with more microseconds at its ends; an empty span stays empty."""
-        return self if self.is_empty else Span(self.first - before, self.last + after)
-
-    def onwards(self) -> Span:
-        """Everything from the start of this span on."""
-        return self if self.is_empty else Span(self.first, max(self.last, micros(datetime.max)))
-
-    def overlaps(self, other: Span) -> bool:
-        return max(self.first, other.first) <= min(self.last, other.last)
-
-    def holds(self, column: str) -> Column:
-        """A filter of literals, which Spark pushes down to the Parquet scan."""
-        return F.col(column).between(F.timestamp_micros(F.lit(self.first)), F.timestamp_micros(F.lit(self.last)))

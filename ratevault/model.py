@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from ratevault.sources.tables import Table
 
@@ -20,7 +20,7 @@ VAULT_RATE = "decimal(20,6)"
 BUY, SELL, REFERENCE = "buy", "sell", "reference"
 
 # The mark of a source that was never loaded.
-FIRST_MARK = datetime(1900, 1, 1, tzinfo=timezone.utc)
+FIRST_MARK = datetime(1900, 1, 1, tzinfo=UTC)
 
 # Landing: one row per delivery of a fetch. Deliveries of one fetch are identical.
 _FETCH = {

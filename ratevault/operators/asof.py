@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratevault.operators.joins import union_all
-from ratevault.operators.ordered import in_order
+from ratevault.operators.ordered import OrderedGroups
 
 
 def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str, right_time: str) -> DataFrame:
@@ -19,9 +19,8 @@ def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time
     timeline and the right rows carried forward, so the cost is a sort and never a range join.
     """
     values = [name for name in right.columns if name not in keys]
-    # Left rows of one instant are ordered by a hash, which lets a busy instant span several slices.
+    # At one instant the right row, with no turn, comes first. Turns let a busy instant span several slices.
     questions = left.withColumns({"_at": F.col(left_time), "_turn": F.xxhash64(*left.columns)})
-    answers = right.select(*keys, F.col(right_time).alias("_at"), F.struct(*values).alias("_answer"))
-    timeline = in_order(union_all([questions, answers]), keys, ["_at", "_turn"])
-    answered = timeline.with_last_known("_match", F.col("_answer")).rows()
-    return answered.where(F.col("_turn").isNotNull()).select(*left.columns, "_match.*")
+    answers = right.select(*keys, F.col(right_time).alias("_at"), F.struct(*values).alias("_match"))
+    timeline = OrderedGroups(union_all([questions, answers]), keys, ["_at", "_turn"]).fill_forward("_match")
+    return timeline.where(F.col("_turn").isNotNull()).select(*left.columns, "_match.*")

@@ -1,4 +1,8 @@
-"""Connected components and neighbour counts as joins and aggregations."""
+"""Connected components and neighbour counts as joins and aggregations.
+
+Nodes that share a value are all neighbours of each other: they form a *clique*. A clique is kept
+as its list of members and never as its edges, which would be quadratically many.
+"""
 
 from __future__ import annotations
 
@@ -11,8 +15,22 @@ from pyspark.sql import functions as F
 from ratevault.operators.joins import lookup_join, union_all
 from ratevault.sources.scratch import materialize, materialize_measured
 
-# In a circle up to this size, members are matched one by one; larger circles are counted in bulk.
-SMALL_CIRCLE = 16
+# In a clique up to this size, members are matched one by one; larger cliques are counted in bulk.
+SMALL_CLIQUE = 16
+
+
+def distinct_cliques(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
+    """The different sets of two or more nodes that have equal ``shared`` values.
+
+    Returns one stored row per ``clique`` and ``node``, with the clique's ``size`` and its least node
+    as ``leader``. Nodes that meet a million times form one clique.
+    """
+    present = rows.select(*shared, F.col(node).alias("node")).distinct()
+    meetings = present.groupBy(*shared).agg(
+        _set_id("node").alias("clique"), F.count("*").alias("size"), F.min("node").alias("leader")
+    )
+    members = lookup_join(rows, materialize(meetings.where("size > 1")), shared)
+    return materialize(members.select("clique", "size", "leader", F.col(node).alias("node")).distinct())
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,68 +40,58 @@ def connected_components(edges: DataFrame) -> DataFrame:
     one around it with the least hash, and the edges are relabelled. Each pass removes a constant
     share of the nodes, so even a long chain takes only logarithmically many.
     """
-    merges = []
+    passes = []
     for seed in count():
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        first = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("to")) for end in "ab"))
-        merged = materialize(ends.groupBy("node").agg(F.min(first)["to"].alias("component")))
-        merges.append(merged)
-        for end in "ab":
-            edges = lookup_join(edges.withColumnRenamed(end, "node"), merged, "node").drop("node")
-            edges = edges.withColumnRenamed("component", end)
-        between = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges, measured = materialize_measured(between.distinct(), edges=F.count("*"))
-        if not measured["edges"]:
+        lots = (F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("to")) for end in ("a", "b"))
+        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("winner"))
+        merged = materialize(ends.groupBy("node").agg(F.min("winner")["to"].alias("component")))
+        passes.append(merged)
+
+        edges = _relabel(_relabel(edges, "a", merged), "b", merged).where("a != b")
+        edges = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        edges, measured = materialize_measured(edges, remaining=F.count("*"))
+        if not measured["remaining"]:
             break
 
-    components = merges[0]
-    for merged in merges[1:]:
-        onward = merged.select(F.col("node").alias("component"), F.col("component").alias("onward"))
-        followed = lookup_join(components, onward, "component", "left")
-        components = followed.select("node", F.coalesce("onward", "component").alias("component"))
-    return components
+    components = passes[0]
+    for merged in passes[1:]:
+        components = _relabel(components, "component", merged)
+    return components.select("node", "component")
 
 
-def distinct_circles(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
-    """The different sets of two or more nodes that have equal ``shared`` values: the *circles*.
+def neighbour_counts(cliques: DataFrame, small_clique: int = SMALL_CLIQUE) -> DataFrame:
+    """For each ``node`` of :func:`distinct_cliques`, the exact ``neighbour_count`` of others it meets.
 
-    Returns one stored row per ``circle`` and ``node``, with the circle's ``size`` and its least node
-    as ``hub``. Nodes that meet a million times form one circle.
+    Nodes that belong to the same large cliques form a *cohort* and have the same neighbours there,
+    so those are counted once per cohort. Small cliques then add the neighbours whose cohort was
+    not counted.
     """
-    present = rows.select(*shared, F.col(node).alias("node")).distinct()
-    meetings = present.groupBy(*shared).agg(
-        _set_id("node").alias("circle"), F.count("*").alias("size"), F.min("node").alias("hub")
-    )
-    members = lookup_join(present, materialize(meetings.where("size > 1")), shared)
-    return materialize(members.select("circle", "size", "hub", "node").distinct())
-
-
-def neighbour_counts(circles: DataFrame, small_circle: int = SMALL_CIRCLE) -> DataFrame:
-    """For each ``node`` of :func:`distinct_circles`, the exact ``neighbour_count`` of others it meets.
-
-    The pairs within a large circle are never listed. Nodes that belong to the same large circles
-    form a *cohort* and have the same neighbours there, so those are counted once per cohort. Small
-    circles then add the neighbours whose cohort was not counted.
-    """
-    small, large = circles.where(F.col("size") <= small_circle), circles.where(F.col("size") > small_circle)
-    met = small.join(small.select("circle", F.col("node").alias("other")), "circle").select("node", "other").distinct()
+    small, large = cliques.where(F.col("size") <= small_clique), cliques.where(F.col("size") > small_clique)
+    met = small.join(small.select("clique", F.col("node").alias("other")), "clique").select("node", "other").distinct()
     reached = met.select("node", F.lit(1).alias("nodes"))
 
     if not large.isEmpty():
-        cohorts = materialize(large.groupBy("node").agg(_set_id("circle").alias("cohort")))
-        seats = lookup_join(large, cohorts, "node").groupBy("circle", "cohort").agg(F.count("*").alias("nodes"))
-        across = seats.withColumnRenamed("cohort", "other_cohort")
-        touching = materialize(seats.drop("nodes").join(across, "circle").drop("circle").distinct())
-        in_bulk = materialize(touching.groupBy("cohort").agg(F.sum("nodes").alias("nodes")))
+        cohorts = materialize(large.groupBy("node").agg(_set_id("clique").alias("cohort")))
+        seats = lookup_join(large, cohorts, "node").groupBy("clique", "cohort").agg(F.count("*").alias("nodes"))
+        others = seats.withColumnRenamed("cohort", "other_cohort")
+        touching = materialize(seats.drop("nodes").join(others, "clique").drop("clique").distinct())
+        in_bulk = lookup_join(cohorts, touching.groupBy("cohort").agg(F.sum("nodes").alias("nodes")), "cohort")
 
         met = lookup_join(met, cohorts, "node", "left")
         met = lookup_join(met, cohorts.toDF("other", "other_cohort"), "other", "left")
         uncounted = lookup_join(met, touching, ["cohort", "other_cohort"], "left_anti")
-        reached = union_all([uncounted.select("node", F.lit(1).alias("nodes")), lookup_join(cohorts, in_bulk, "cohort")])
+        reached = union_all([uncounted.select("node", F.lit(1).alias("nodes")), in_bulk])
 
+    # Every node has also reached itself.
     return reached.groupBy("node").agg((F.sum("nodes") - 1).alias("neighbour_count"))
 
 
+def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` by those that they were ``merged`` into."""
+    followed = lookup_join(rows, merged.toDF(column, "_onward"), column, "left")
+    return followed.withColumn(column, F.coalesce("_onward", column)).drop("_onward")
+
+
 def _set_id(member: str) -> Column:
     """A 128-bit fingerprint of a group's distinct members that does not depend on their order."""
     halves = (F.bit_xor(F.xxhash64(F.lit(seed), member)) for seed in (1, 2))

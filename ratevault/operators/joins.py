@@ -1,18 +1,18 @@
-"""Joins of a large, skewed table with a lookup table of any size."""
+"""Joins of a large, skewed table with another of any size."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratevault.operators.skew import group_hash, hot_groups
-from ratevault.session import broadcast_bytes, hot_group_rows
-from ratevault.sources.files import SharedPath
-from ratevault.sources.scratch import materialize
+from ratevault.operators.sizes import fits_broadcast
+from ratevault.operators.skew import group_hash, hot_group_hashes, shuffle_tasks
+
+# Salts are hashed to tasks, so it takes several per task to load all of them evenly.
+_SALTS_PER_TASK = 8
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -20,40 +20,40 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def fits_broadcast(stored: DataFrame) -> bool:
-    """Whether the files behind a stored table stay within the broadcast setting."""
-    spark = stored.sparkSession
-    room = broadcast_bytes(spark)
-    for uri in stored.inputFiles():
-        room -= SharedPath(spark, unquote(uri)).size()
-        if room < 0:
-            return False
-    return True
-
-
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", *, salt_by: Sequence[str] = ()
+) -> DataFrame:
     """Join ``facts`` to a table with one row per key; ``how`` is an inner or any left join.
 
-    ``lookup`` must be read from files, without multiplying their rows, so that its size can be
-    checked: materialize anything else first. It is broadcast if it is small. Otherwise both sides
-    are shuffled, and each hot key is salted over as many tasks as its rows need.
+    ``lookup`` is broadcast only if the files behind it are small, so materialize an aggregate of a
+    large table first. Otherwise both sides are shuffled and the hot keys are salted.
+
+    The salt is a hash of the ``salt_by`` columns, by default all, so that a repeated task sends
+    each row to the same place. Naming a few lets Spark go on pruning the others.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    return _salted_join(facts, lookup, keys, how)
+    hot = hot_group_hashes(facts, keys)
+    if not hot:
+        return facts.join(lookup, keys, how)
 
+    salts = F.when(group_hash(keys).isin(hot), _SALTS_PER_TASK * shuffle_tasks(facts.sparkSession)).otherwise(1)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*(salt_by or facts.columns)), salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    salts = F.ceil(F.col("group_rows") / hot_group_rows(facts.sparkSession))
-    hot = materialize(hot_groups(facts, keys).select(F.col("group_hash").alias("_hot"), salts.alias("_salts")))
 
-    def with_salt_count(rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(hot), group_hash(keys) == F.col("_hot"), "left").fillna({"_salts": 1})
+def narrow_history(history: DataFrame, time: str, wanted: DataFrame) -> DataFrame:
+    """Thin out a long ``history`` during its scan, before it is shuffled against a small batch.
 
-    # The salt follows from the row's values, so a repeated task sends each row to the same place.
-    salt = F.pmod(F.xxhash64(*facts.columns), F.col("_salts"))
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    salted = with_salt_count(facts).select(*facts.columns, salt.alias("_salt"))
-    copies = with_salt_count(lookup).select(*lookup.columns, every_salt.alias("_salt"))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    ``wanted`` has key columns of the history and the times ``since`` and ``until`` that matter for
+    each key; a null ``until`` is open. All rows within those are kept. The others are dropped if
+    ``wanted`` is small enough to broadcast, so callers must not rely on their absence.
+    """
+    if not fits_broadcast(wanted):
+        return history
+    keys = [name for name in wanted.columns if name not in ("since", "until")]
+    bounds = wanted.toDF(*(f"_{name}" for name in wanted.columns))
+    in_time = F.col(time).between(F.col("_since"), F.coalesce("_until", time))
+    return history.join(F.broadcast(bounds), [in_time, *(F.col(key) == F.col(f"_{key}") for key in keys)], "left_semi")

@@ -1,142 +1,127 @@
 """Window functions over groups of any size.
 
-A plain window sends a whole group to one task, and one busy source can hold a third of the
-history. Here the groups are counted first. Ordinary ones get the plain window. Hot ones are
-range-partitioned into consecutive slices; each slice gets the same window, and what it must know
-about the other slices comes from a summary with one row per slice.
+A plain window sends a whole group to one task, and one busy series can hold a third of the
+history. Here a hot group is cut into consecutive *slices*, and the window runs over each slice.
+What a slice needs from the rest of its group, such as the last row before it, is aggregated per
+slice and added to it as one stand-in row, which is dropped again afterwards. Every other group is
+a single slice. All rows are shuffled once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from ratevault.operators.joins import lookup_join, union_all
-from ratevault.operators.skew import MAX_HOT_GROUPS, group_hash, hot_groups
-from ratevault.sources.scratch import materialize, materialize_measured
+from ratevault.operators.joins import union_all
+from ratevault.operators.skew import draw_hot_rows, group_hash
 
-_SLICE = "_slice"
+SLICE = "_slice"
+_POSITION = "_position"
+_SIDE = "_side"
+_BEFORE, _OWN, _AFTER = -1, 0, 1
 
+_WITH_MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
-def in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, sized_by: DataFrame | None = None
-) -> OrderedGroups:
-    """Group ``rows`` by ``keys`` and sort each group by ``order``, ascending with nulls first.
 
-    If ``rows`` is an aggregate, pass its input as ``sized_by``: the groups are no smaller there
-    and can be counted without computing the aggregate.
-    """
-    keys, order = tuple(keys), tuple(order)
-    if keys:
-        hot = [row.group_hash for row in hot_groups(rows if sized_by is None else sized_by, keys).collect()]
-        if not hot:
-            return OrderedGroups(keys, order, whole=rows, sliced=None)
-        if len(hot) < MAX_HOT_GROUPS:
-            is_hot = group_hash(keys).isin(hot)
-            return OrderedGroups(keys, order, rows.where(~is_hot), _slice(rows.where(is_hot), keys + order))
-    return OrderedGroups(keys, order, whole=None, sliced=_slice(rows, keys + order))
-
-
-def _slice(rows: DataFrame, sort_columns: Sequence[str]) -> DataFrame:
-    # Range bounds come from a sample, so the slice numbers are written down before they are used.
-    numbered = rows.repartitionByRange(*sort_columns).withColumn(_SLICE, F.spark_partition_id())
-    stored, measured = materialize_measured(numbered, last=F.max(_SLICE))
-    return stored.repartitionById((measured["last"] or 0) + 1, _SLICE)
-
-
-@dataclass(frozen=True)
 class OrderedGroups:
-    """Sorted groups: those that fit one task in ``whole``, the others in ``sliced``."""
-
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    whole: DataFrame | None
-    sliced: DataFrame | None
-
-    def rows(self) -> DataFrame:
-        """All rows, with the columns added so far."""
-        return union_all(part.drop(_SLICE) for part in (self.whole, self.sliced) if part is not None)
-
-    def where(self, condition: Column) -> OrderedGroups:
-        """Keep some rows; later steps see only those."""
-        whole, sliced = (None if part is None else part.where(condition) for part in (self.whole, self.sliced))
-        return replace(self, whole=whole, sliced=sliced)
-
-    def with_previous(self, name: str, *columns: str) -> OrderedGroups:
-        """Add the struct of ``columns`` from the row before, null for the first of a group."""
-        value = F.struct(*columns)
-        return self._add(name, value, _lag, F.max_by(value, F.struct(*self.order)), _lag, F.coalesce)
-
-    def with_next(self, name: str, *columns: str) -> OrderedGroups:
-        """Add the struct of ``columns`` from the row after, null for the last of a group."""
-        value = F.struct(*columns)
-        return self._add(name, value, _lead, F.min_by(value, F.struct(*self.order)), _lead, F.coalesce)
-
-    def with_last_known(self, name: str, value: Column) -> OrderedGroups:
-        """Add the latest ``value`` that is not null, up to and including each row."""
-        last_of_slice = F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
-        return self._add(
-            name,
-            value,
-            lambda column, window: F.last(column, ignorenulls=True).over(_up_to(window, 0)),
-            last_of_slice,
-            lambda column, window: F.last(column, ignorenulls=True).over(_up_to(window, -1)),
-            F.coalesce,
-        )
+    """``rows`` grouped by ``keys`` and sorted by ``order``, ascending with nulls first.
 
-    def with_running_total(self, name: str, value: Column) -> OrderedGroups:
-        """Add the sum of a non-null ``value`` up to and including each row."""
-        return self._add(
-            name,
-            value,
-            lambda column, window: F.sum(column).over(_up_to(window, 0)),
-            F.sum(value),
-            lambda column, window: F.sum(column).over(_up_to(window, 0)) - column,
-            lambda own, earlier: own + earlier,
-        )
+    Creating this runs one small job to place the cuts. That job and the stand-in rows filter on
+    the first key, so choose one that comes straight from the large table rather than from a join.
 
-    def with_total(self, name: str, value: Column) -> OrderedGroups:
-        """Add the sum of ``value`` over the whole group."""
-        return self._add(name, value, _total, F.sum(value), _total, lambda _, of_all_slices: of_all_slices)
+    Attributes:
+        rows: all rows with their ``SLICE``, which is null outside hot groups.
+        hot_rows: only the rows of hot groups, or None if no group is hot.
+    """
 
-    def _add(
-        self,
-        name: str,
-        value: Column,
-        over_rows: Callable[[Column, WindowSpec], Column],
-        slice_summary: Column,
-        over_slices: Callable[[Column, WindowSpec], Column],
-        combine: Callable[[Column, Column], Column],
-    ) -> OrderedGroups:
-        """Add ``over_rows(value)``; in a slice, ``combine`` it with ``over_slices(slice_summary)``."""
-        whole, sliced = self.whole, self.sliced
-        if whole is not None:
-            whole = whole.withColumn(name, over_rows(value, Window.partitionBy(*self.keys).orderBy(*self.order)))
-        if sliced is not None:
-            slice_id = F.struct(_SLICE, *self.keys)
-            summaries = sliced.groupBy(_SLICE, *self.keys).agg(slice_summary.alias("_summary"))
-            outside = over_slices(F.col("_summary"), Window.partitionBy(*self.keys).orderBy(_SLICE))
-            context = summaries.select(slice_id.alias("_slice_id"), outside.alias("_outside"))
-            inside = over_rows(value, Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order))
-            joined = lookup_join(sliced.withColumn("_slice_id", slice_id), materialize(context), "_slice_id")
-            sliced = joined.withColumn(name, combine(inside, F.col("_outside"))).drop("_slice_id", "_outside")
-        return replace(self, whole=whole, sliced=sliced)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+        self.keys, self.order = list(keys), list(order)
+        self.rows, self.hot_rows = _slice(rows, self.keys, self.order)
+        self._columns = rows.columns
+        self._over_slices = Window.partitionBy(*keys).orderBy(SLICE)
+        if self.hot_rows is None:
+            self._over_rows = Window.partitionBy(*keys).orderBy(*order)
+        else:
+            self._over_rows = Window.partitionBy(*keys, SLICE).orderBy(_SIDE, *order)
+
+    def with_previous(self, **copies: str) -> DataFrame:
+        """Add columns of the row before, as in ``previous_rate="rate"``; null for a group's first row."""
+        last_row = {column: F.max_by(column, F.struct(*self.order)) for column in copies.values()}
+        stand_in = {column: F.lag(value).over(self._over_slices) for column, value in last_row.items()}
+        added = {name: F.lag(column).over(self._over_rows) for name, column in copies.items()}
+        return self._add(added, stand_in, _BEFORE)
+
+    def with_next(self, **copies: str) -> DataFrame:
+        """Add columns of the row after, as in ``next_rate="rate"``; null for a group's last row."""
+        first_row = {column: F.min_by(column, F.struct(*self.order)) for column in copies.values()}
+        stand_in = {column: F.lead(value).over(self._over_slices) for column, value in first_row.items()}
+        added = {name: F.lead(column).over(self._over_rows) for name, column in copies.items()}
+        return self._add(added, stand_in, _AFTER)
+
+    def fill_forward(self, column: str) -> DataFrame:
+        """Replace each null in ``column`` by the latest earlier value."""
+        last_value = F.max_by(column, F.when(F.col(column).isNotNull(), F.struct(*self.order)))
+        stand_in = {column: F.last(last_value, ignorenulls=True).over(up_to(self._over_slices, -1))}
+        return self._add({column: F.last(column, ignorenulls=True).over(up_to(self._over_rows))}, stand_in, _BEFORE)
+
+    def with_totals(self, column: str) -> DataFrame:
+        """Add the ``running_total`` of an integer column through each row, and its ``group_total``."""
+        total = F.sum(column)
+        stand_in = {
+            column: F.sum(total).over(up_to(self._over_slices, -1)),
+            "_all_slices": F.sum(total).over(up_to(self._over_slices, Window.unboundedFollowing)),
+        }
+        group_total = total.over(up_to(self._over_rows, Window.unboundedFollowing))
+        if self.hot_rows is not None:
+            group_total = F.coalesce(F.first("_all_slices").over(up_to(self._over_rows)), group_total)
+        added = {"running_total": total.over(up_to(self._over_rows)), "group_total": group_total}
+        return self._add(added, stand_in, _BEFORE)
+
+    def _add(self, added: Mapping[str, Column], stand_in: Mapping[str, Column], side: int) -> DataFrame:
+        """Compute the ``added`` windows with a row of the ``stand_in`` aggregates on one side of each slice."""
+        columns = dict.fromkeys([*self._columns, *added])
+        if self.hot_rows is None:
+            return self.rows.withColumns(added).select(*columns)
+        stand_ins = self.hot_rows.groupBy(SLICE, *self.keys).agg(
+            F.lit(side).alias(_SIDE), *(value.alias(name) for name, value in stand_in.items())
+        )
+        rows = union_all([self.rows.withColumn(_SIDE, F.lit(_OWN)), stand_ins])
+        return rows.withColumns(added).where(F.col(_SIDE) == _OWN).select(*columns)
 
 
-def _lag(column: Column, window: WindowSpec) -> Column:
-    return F.lag(column).over(window)
+def up_to(window: WindowSpec, last_row: int = Window.currentRow) -> WindowSpec:
+    """The frame from the start of a window through the row at this distance from the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, last_row)
 
 
-def _lead(column: Column, window: WindowSpec) -> Column:
-    return F.lead(column).over(window)
+def _slice(rows: DataFrame, keys: list[str], order: list[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Cut the hot groups at their drawn rows. The cuts become literals, so a repeated task cuts alike."""
+    first_key, group = group_hash(keys[:1]), group_hash(keys)
+    position = F.struct(group.alias("_group"), *order)
+    cuts = F.transform(F.sort_array(F.collect_list(position)), lambda cut: F.to_json(cut, _WITH_MICROSECONDS))
+    drawn = draw_hot_rows(rows.select(*keys, *order), keys, lot=F.xxhash64(keys[0], *order))
+    hot_first_keys, hot_groups, cut_texts = drawn.agg(F.collect_set(first_key), F.collect_set(group), cuts).first()
+    if not hot_groups:
+        return rows.withColumn(SLICE, F.lit(None).cast("int")), None
 
+    is_hot = first_key.isin(hot_first_keys) & group.isin(hot_groups)
+    placed = rows.withColumns({_POSITION: F.when(is_hot, position), SLICE: F.when(is_hot, 0)})
+    sliced = _count_cuts_passed(placed, cut_texts).drop(_POSITION)
+    return sliced, sliced.where(is_hot)
 
-def _total(column: Column, window: WindowSpec) -> Column:
-    return F.sum(column).over(_up_to(window, Window.unboundedFollowing))
 
+def _count_cuts_passed(rows: DataFrame, cut_texts: list[str]) -> DataFrame:
+    """Add to ``SLICE`` how many of the ascending cuts, given as JSON, are not after the row's position.
 
-def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, last_row)
+    This is a binary search with one projection per step, since a lambda would leave generated code.
+    """
+    cut_type = ArrayType(rows.schema[_POSITION].dataType)
+    for power in reversed(range(len(cut_texts).bit_length())):
+        step = 2**power
+        middles = F.from_json(F.lit(f"[{','.join(cut_texts[step - 1 :: 2 * step])}]"), cut_type, _WITH_MICROSECONDS)
+        is_passed = F.get(middles, F.shiftright(SLICE, power + 1)) <= F.col(_POSITION)
+        rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(is_passed, step).otherwise(0))
+    return rows

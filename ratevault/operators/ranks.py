@@ -12,35 +12,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratevault.operators.joins import lookup_join
-from ratevault.operators.ordered import OrderedGroups, in_order
+from ratevault.operators.ordered import OrderedGroups
 from ratevault.sources.scratch import materialize
 
 
-def medians(rows: DataFrame, keys: Sequence[str], value: str, *, sized_by: DataFrame | None = None) -> DataFrame:
+def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group, the ``value_count``, ``lower_median`` and ``median`` of a non-null column.
 
     ``lower_median`` is value number ceil(n/2) and keeps its type. ``median`` is a double, the mean
-    of the middle two for an even count. For ``sized_by``, see :func:`in_order`.
+    of the middle two for an even count.
     """
-    counted = _cumulative_counts(rows, keys, value, sized_by).with_total("value_count", F.col("_copies")).rows()
-    through, total = F.col("_through"), F.col("value_count")
-    middle = counted.where((2 * through >= total) & (2 * (through - F.col("_copies")) <= total))
-    return middle.groupBy(*keys, "value_count").agg(
-        F.min(value).alias("lower_median"), ((F.min(value) + F.max(value)).cast("double") / 2).alias("median")
+    counted = OrderedGroups(materialize(_histogram(rows, keys, value)), keys, [value]).with_totals("copies")
+    through, total = F.col("running_total"), F.col("group_total")
+    middle = counted.where((2 * through >= total) & (2 * (through - F.col("copies")) <= total))
+    return middle.groupBy(*keys).agg(
+        F.max(total).alias("value_count"),
+        F.min(value).alias("lower_median"),
+        ((F.min(value) + F.max(value)).cast("double") / 2).alias("median"),
     )
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows in the group with a smaller value; keys and value are non-null."""
     rows = materialize(rows)
-    rank = (F.col("_through") - F.col("_copies") + 1).cast("int")
-    ranks = _cumulative_counts(rows, keys, value).rows().select(*keys, value, rank.alias(name))
-    return lookup_join(rows, materialize(ranks), [*keys, value]).select(*rows.columns, name)
+    counted = OrderedGroups(_histogram(rows, keys, value), keys, [value]).with_totals("copies")
+    ranks = counted.select(*keys, value, (F.col("running_total") - F.col("copies") + 1).cast("int").alias(name))
+    return lookup_join(rows, ranks, [*keys, value]).select(*rows.columns, name)
 
 
-def _cumulative_counts(
-    rows: DataFrame, keys: Sequence[str], value: str, sized_by: DataFrame | None = None
-) -> OrderedGroups:
-    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    ordered = in_order(histogram, keys, [value], sized_by=rows if sized_by is None else sized_by)
-    return ordered.with_running_total("_through", F.col("_copies"))
+def _histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    return rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))

@@ -1,15 +1,28 @@
-"""Find the keys that are too large for one task."""
+"""Find the *hot* groups: those that hold half or more of what one shuffle task should get.
+
+They are found in a small draw of the rows. The draw only decides how work is divided among tasks.
+Results are always computed from all rows and are the same whatever was drawn.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratevault.session import hot_group_rows
+from ratevault.operators.sizes import input_bytes
+
+MAX_DRAWS = 65_536
+_DRAWS_PER_TASK = 64
+# Generous on purpose: it makes too many rows candidates for the draw rather than too few.
+_STORED_BYTES_PER_ROW = 256
+
 
-MAX_HOT_GROUPS = 4096
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle divides its rows among."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def group_hash(keys: Sequence[str]) -> Column:
@@ -17,12 +30,22 @@ def group_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``group_hash`` and ``group_rows`` of the largest groups above the hot-group setting.
+def draw_hot_rows(rows: DataFrame, keys: Sequence[str], lot: Column) -> DataFrame:
+    """Random rows of the hot groups, in proportion to their sizes and at most ``MAX_DRAWS`` in all.
 
-    There are at most ``MAX_HOT_GROUPS`` rows, so the result is safe to collect or broadcast. Each
-    task counts its own rows first, and only the counts are shuffled.
+    ``lot`` is a hash that differs between the rows of a group. Spark pushes the filter on it as far
+    towards the scan as its columns allow, so joins and aggregates above that see only the draw.
     """
-    sizes = rows.groupBy(group_hash(keys).alias("group_hash")).agg(F.count("*").alias("group_rows"))
-    hot = sizes.where(F.col("group_rows") > hot_group_rows(rows.sparkSession))
-    return hot.orderBy(F.desc("group_rows"), "group_hash").limit(MAX_HOT_GROUPS)
+    draws = min(_DRAWS_PER_TASK * shuffle_tasks(rows.sparkSession), MAX_DRAWS)
+    size = input_bytes(rows)
+    row_count = rows.count() if math.isinf(size) else size // _STORED_BYTES_PER_ROW
+    candidates = rows.where(F.pmod(lot, F.lit(max(row_count // draws, 1))) == 0)
+    drawn = candidates.orderBy(F.rand(0)).limit(draws)
+    counted = drawn.withColumn("_draws", F.count("*").over(Window.partitionBy(*keys)))
+    return counted.where(F.col("_draws") >= _DRAWS_PER_TASK / 2).drop("_draws")
+
+
+def hot_group_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The :func:`group_hash` of each hot group; there are at most a few thousand."""
+    drawn = draw_hot_rows(rows.select(*keys), keys, F.xxhash64(F.monotonically_increasing_id()))
+    return drawn.agg(F.collect_set(group_hash(keys))).first()[0]

@@ -3,42 +3,38 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratevault.operators.ordered import OrderedGroups
+from ratevault.operators.ordered import OrderedGroups, up_to
 
-# Weights within a block span this many powers of ten, well inside the range of a double.
-_BLOCK_DECADES = 200
+# The powers of ten by which weights fall over a block and over its lead-in. Together they fit a double.
+_BLOCK_DECADES = 220
+_LEAD_IN_DECADES = 40
 
 
-def smooth_exponentially(series: OrderedGroups, value: str, alpha: float, name: str) -> DataFrame:
-    """Add ``s[0] = x[0]``, ``s[i] = alpha * x[i] + (1 - alpha) * s[i - 1]`` for each group.
+def smooth_exponentially(rows: DataFrame, keys: Sequence[str], time: str, value: str, alpha: float) -> DataFrame:
+    """Add ``smoothed``, where ``s[0] = x[0]`` and ``s[i] = alpha * x[i] + (1 - alpha) * s[i - 1]`` in each group.
 
     With ``d = 1 - alpha`` this unrolls to ``s[i] = d**i * sum(alpha * x[j] / d**j)``, a running
-    sum. The powers would overflow in a long series, so the sum restarts in blocks, and each block
-    adds the decayed end of the block before. What is older than a whole block weighs less than
-    1e-100 and cannot change a double.
+    sum. The powers would overflow in a long series, so the sum restarts in blocks, each of which
+    is led in by a copy of the end of the block before. What lies before the lead-in weighs less
+    than 1e-40, far too little to change a double.
     """
     if not 0 < alpha < 1:
         raise ValueError("alpha must lie strictly between 0 and 1")
     decay = 1 - alpha
-    block_rows = int(_BLOCK_DECADES / -math.log10(decay))
-    block = [*series.keys, "_block"]
-
-    index = F.col("_position") - 1
-    weight = F.when(index == 0, 1.0).otherwise(alpha)
-    terms = (
-        series.with_running_total("_position", F.lit(1))
-        .rows()
-        .withColumns({"_block": F.floor(index / block_rows), "_decayed": F.pow(F.lit(decay), index % block_rows)})
-        .withColumn("_term", weight * F.col(value).cast("double") / F.col("_decayed"))
-    )
-    ends = terms.groupBy(*block).agg((F.sum("_term") * decay**block_rows).alias("_carried"), F.count("*").alias("_rows"))
-    carried = ends.where(F.col("_rows") == block_rows).withColumn("_block", F.col("_block") + 1)
-
-    so_far = Window.partitionBy(*block).orderBy("_position").rowsBetween(Window.unboundedPreceding, 0)
-    smoothed = F.col("_decayed") * (F.sum("_term").over(so_far) + F.coalesce("_carried", F.lit(0.0)))
-    helpers = ("_position", "_block", "_decayed", "_term", "_carried", "_rows")
-    return terms.join(carried, block, "left").withColumn(name, smoothed).drop(*helpers)
+    block_rows, lead_in_rows = (math.ceil(span / -math.log10(decay)) for span in (_BLOCK_DECADES, _LEAD_IN_DECADES))
+
+    numbered = OrderedGroups(rows.withColumn("_one", F.lit(1)), keys, [time]).with_totals("_one")
+    index = F.col("running_total") - 1
+    own_block, block_led_into = F.floor(index / block_rows), F.floor((index + lead_in_rows) / block_rows)
+    blocks = numbered.withColumn("_block", F.explode(F.sequence(own_block, block_led_into)))
+    blocks = blocks.withColumn("_decayed", F.pow(F.lit(decay), index - F.col("_block") * block_rows))
+
+    term = F.when(index == 0, 1.0).otherwise(alpha) * F.col(value).cast("double") / F.col("_decayed")
+    so_far = up_to(Window.partitionBy(*keys, "_block").orderBy("running_total"))
+    smoothed = blocks.withColumn("smoothed", F.col("_decayed") * F.sum(term).over(so_far))
+    return smoothed.where(F.col("_block") == own_block).select(*rows.columns, "smoothed")

@@ -1,6 +1,6 @@
 """Ready-made runs of every job and report. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-``data_dir`` holds one ``<table>.parquet`` per input table and is never written to. A run that
-stores something does so in a new folder under ``spark.checkpoint.dir``, or at ``location`` if one
-is given. The folder ``sql`` states the same results in plain SQL, as an independent check.
+``data_dir`` is an input folder with one ``<table>.parquet`` per table, or a warehouse. A run that
+stores something does so at ``location``, or else in a new folder under ``spark.checkpoint.dir``.
+The folder ``sql`` states the same results in plain SQL, as an independent check.
 """

@@ -6,76 +6,100 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratevault.model import PAIR_HUB, REFERENCE_DOCUMENTS, SATELLITE, VAULT_TABLES
+from ratevault.analytics import reference_rates
+from ratevault.model import PAIR_HUB, REFERENCE_DOCUMENTS, VAULT_TABLES
 from ratevault.operators.joins import union_all
-from ratevault.plans.workspace import LOAD_TIME, STAGE_TABLES, read_quotes, read_stages, workspace
+from ratevault.plans.workspace import (
+    LOAD_TIME,
+    STAGE_TABLES,
+    open_tables,
+    read_quotes,
+    read_table,
+    read_vault,
+    workspace,
+)
 from ratevault.quality import fetches, stage, vault
-from ratevault.vault.feeds import FEEDS
-from ratevault.vault.mart import Vault
+from ratevault.vault import extract
+from ratevault.vault.feeds import FEEDS, read_stages
+from ratevault.vault.mart import corrected_satellite
 
 
 def poll_schedule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missed and failed polls per feed, source and pair."""
-    return union_all(fetches.schedule_coverage(feed, feed.landed.read(spark, data_dir)) for feed in FEEDS)
+    tables = open_tables(spark, data_dir)
+    return union_all(fetches.schedule_coverage(feed, tables.read(feed.landed)) for feed in FEEDS)
 
 
 def reference_refetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reference rate requests that got no usable answer and should be repeated."""
-    return fetches.refetch_requests(REFERENCE_DOCUMENTS.read(spark, data_dir))
+    return fetches.refetch_requests(read_table(spark, data_dir, REFERENCE_DOCUMENTS))
+
+
+def reference_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reference rates that the vault lacks although a landed answer holds them."""
+    records = extract.history_records(read_table(spark, data_dir, REFERENCE_DOCUMENTS))
+    return reference_rates.history_gaps(records, read_quotes(spark, data_dir))
 
 
 def source_high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's mark and how much staged data waits behind it."""
-    return stage.high_water_marks(read_stages(spark, data_dir), SATELLITE.read(spark, data_dir))
+    tables = open_tables(spark, data_dir)
+    return stage.high_water_marks(read_stages(tables), corrected_satellite(tables))
 
 
 def pending_stage_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct quotes that the next loads would read."""
-    return stage.pending_rows(read_stages(spark, data_dir), SATELLITE.read(spark, data_dir), PAIR_HUB.read(spark, data_dir))
+    tables = open_tables(spark, data_dir)
+    return stage.pending_rows(read_stages(tables), corrected_satellite(tables), tables.read(PAIR_HUB))
 
 
 def late_stage_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stage rows that never reached the vault and that no incremental load will pick up."""
-    return stage.late_rows(read_stages(spark, data_dir), SATELLITE.read(spark, data_dir))
+    tables = open_tables(spark, data_dir)
+    return stage.late_rows(read_stages(tables), corrected_satellite(tables))
 
 
 def load_run_audit(
     spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Store and return what an incremental load does with every staged value."""
-    stages, satellite = read_stages(spark, data_dir), SATELLITE.read(spark, data_dir)
-    return stage.audit_load(stages, satellite, workspace(spark, location), load_time).drop("load_time")
+    tables, store = open_tables(spark, data_dir), workspace(spark, location)
+    return stage.audit_load(read_stages(tables), corrected_satellite(tables), store, load_time).drop("load_time")
 
 
 def stage_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes staged more than once, harmless or conflicting."""
-    return union_all(stage.duplicates(feed, rows) for feed, rows in read_stages(spark, data_dir).items())
+    stages = read_stages(open_tables(spark, data_dir))
+    return union_all(stage.duplicates(feed, rows) for feed, rows in stages.items())
 
 
 def satellite_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The satellite keys that several staged sources would share."""
-    return union_all(stage.key_collisions(feed, rows) for feed, rows in read_stages(spark, data_dir).items())
+    stages = read_stages(open_tables(spark, data_dir))
+    return union_all(stage.key_collisions(feed, rows) for feed, rows in stages.items())
 
 
 def stage_vault_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stage and the satellite compared in both directions, link by link."""
-    return stage.reconcile(read_stages(spark, data_dir), SATELLITE.read(spark, data_dir))
+    tables = open_tables(spark, data_dir)
+    return stage.reconcile(read_stages(tables), corrected_satellite(tables))
 
 
 def vault_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vault's foreign keys that lead nowhere."""
-    return vault.orphans(Vault.read(spark, data_dir))
+    return vault.orphans(read_vault(spark, data_dir))
 
 
 def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, over-long texts and repeated keys in every stage and vault column."""
-    tables = (*STAGE_TABLES, *VAULT_TABLES)
-    return vault.constraint_report({table.name: table.read(spark, data_dir).drop("fetch_id") for table in tables})
+    tables = open_tables(spark, data_dir)
+    checked = (*STAGE_TABLES, *VAULT_TABLES)
+    return union_all(vault.constraint_report(table.name, tables.read(table).drop("fetch_id")) for table in checked)
 
 
 def hash_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hash keys that differ from their business values."""
-    return vault.key_audit(Vault.read(spark, data_dir))
+    return vault.key_audit(read_vault(spark, data_dir))
 
 
 def outlier_quotes(spark: SparkSession, data_dir: str, deviation: float = 0.2) -> DataFrame:

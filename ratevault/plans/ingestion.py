@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ratevault.model import CASH_PAGES, REFERENCE_DOCUMENTS, REJECTED_FETCHES
-from ratevault.plans.workspace import workspace
+from ratevault.model import CASH_PAGES, REFERENCE_DOCUMENTS
+from ratevault.plans.workspace import read_table, workspace
 from ratevault.sources.store import Store
 from ratevault.sources.tables import Table
 from ratevault.vault import extract
 from ratevault.vault.feeds import CASH_FEED, REFERENCE_FEED, Feed
-from ratevault.vault.stage import ingest
+from ratevault.vault.stage import ingest, rejected_fetches, staged_quotes
 
 WEB_PAGES = Table("pages", {"page_id": "bigint", "html": "string"})
 
@@ -28,40 +27,30 @@ def ingest_reference_documents(spark: SparkSession, data_dir: str, location: str
 
 def cash_page_rejects(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Ingest the landed pages; return those that went to quarantine, with the reason."""
-    return _rejects(_ingested(spark, data_dir, CASH_FEED, location), CASH_FEED)
+    return rejected_fetches(_ingested(spark, data_dir, CASH_FEED, location), CASH_FEED)
 
 
 def reference_document_rejects(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Ingest the landed XML answers; return those that went to quarantine, with the reason."""
-    return _rejects(_ingested(spark, data_dir, REFERENCE_FEED, location), REFERENCE_FEED)
+    return rejected_fetches(_ingested(spark, data_dir, REFERENCE_FEED, location), REFERENCE_FEED)
 
 
 def page_rate_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rates of every currency and amount tier on the landed pages."""
-    return extract.rate_board(CASH_PAGES.read(spark, data_dir))
+    """The rates of every currency and amount tier on the landed pages, to add pairs without new fetches."""
+    return extract.rate_board(read_table(spark, data_dir, CASH_PAGES))
 
 
 def reference_history_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dated record of the landed XML answers, as a price for one unit."""
-    return extract.history_records(REFERENCE_DOCUMENTS.read(spark, data_dir))
+    return extract.history_records(read_table(spark, data_dir, REFERENCE_DOCUMENTS))
 
 
 def web_page_link_texts(spark: SparkSession, data_dir: str, pattern: str = "/t") -> DataFrame:
     """The first two anchors that lead to a pattern on arbitrary web pages, to try out a new site."""
-    return extract.link_texts(WEB_PAGES.read(spark, data_dir), pattern)
-
-
-def staged_quotes(warehouse: Store, feed: Feed) -> DataFrame:
-    """A feed's stage by fetch, without the random row ids."""
-    return warehouse.read(feed.stage).select("fetch_id", "staged_at", "exchange_name", "currency_code", *feed.value_columns)
+    return extract.link_texts(read_table(spark, data_dir, WEB_PAGES), pattern)
 
 
 def _ingested(spark: SparkSession, data_dir: str, feed: Feed, location: str | None) -> Store:
     warehouse = workspace(spark, location)
-    ingest(warehouse, feed, feed.landed.read(spark, data_dir))
+    ingest(warehouse, feed, read_table(spark, data_dir, feed.landed))
     return warehouse
-
-
-def _rejects(warehouse: Store, feed: Feed) -> DataFrame:
-    rejects = warehouse.read(REJECTED_FETCHES).where(F.col("feed") == feed.name)
-    return rejects.select("fetch_id", "fetched_at", "exchange_name", "currency_code", "reason")

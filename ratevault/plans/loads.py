@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratevault.concurrency import map_together
-from ratevault.functions.keys import hash_key
 from ratevault.model import LINK, PAIR_HUB, SATELLITE, TYPE_HUB, VAULT_TABLES
-from ratevault.operators.joins import lookup_join, union_all
-from ratevault.plans.workspace import LOAD_TIME, STAGE_TABLES, workspace, workspace_on
-from ratevault.sources.store import Draft
-from ratevault.sources.tables import Table
+from ratevault.operators.joins import union_all
+from ratevault.plans.workspace import LOAD_TIME, STAGE_TABLES, open_tables, read_vault, workspace, workspace_on
 from ratevault.sources.targets import open_target
-from ratevault.vault import export, load
-from ratevault.vault.feeds import CASH_FEED, FEEDS, REFERENCE_FEED, Feed
-from ratevault.vault.mart import Vault
+from ratevault.vault import export, load, totals
+from ratevault.vault.feeds import CASH_FEED, FEEDS, REFERENCE_FEED
 from ratevault.vault.refresh import refresh
 
 _ALL_TABLES = (*STAGE_TABLES, *VAULT_TABLES)
@@ -26,37 +22,39 @@ _ALL_TABLES = (*STAGE_TABLES, *VAULT_TABLES)
 def refresh_warehouse(
     spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Ingest both feeds, load all that is pending into the existing vault and total the refreshed mart."""
+    """Ingest both feeds, load all that is pending into the vault and total the refreshed mart."""
     warehouse = workspace_on(spark, data_dir, _ALL_TABLES, location)
-    return refresh(warehouse, data_dir, load_time).summary()
+    return refresh(warehouse, open_tables(spark, data_dir), load_time).summary()
 
 
 def cash_feed_end_to_end(
     spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Run the landed pages through an empty warehouse; return its mart."""
-    return refresh(workspace(spark, location), data_dir, load_time, [CASH_FEED]).raise_failures().mart
+    """Run the landed pages alone through stage and vault; return the mart."""
+    return refresh(workspace(spark, location), open_tables(spark, data_dir), load_time, [CASH_FEED]).mart
 
 
 def reference_feed_end_to_end(
     spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Run the landed XML answers through an empty warehouse; return its mart."""
-    return refresh(workspace(spark, location), data_dir, load_time, [REFERENCE_FEED]).raise_failures().mart
+    """Run the landed XML answers alone through stage and vault; return the mart."""
+    return refresh(workspace(spark, location), open_tables(spark, data_dir), load_time, [REFERENCE_FEED]).mart
 
 
 def load_cash_to_vault(
     spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Load the pending cash stage rows as buy and sell rates; return the inserted satellite rows."""
-    return _load_feed(spark, data_dir, CASH_FEED, location, load_time)
+    warehouse = workspace_on(spark, data_dir, _ALL_TABLES, location)
+    return load.load_pending(warehouse, load_time, [CASH_FEED]).read(SATELLITE)
 
 
 def load_reference_to_vault(
     spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Load the pending reference stage rows; return the inserted satellite rows."""
-    return _load_feed(spark, data_dir, REFERENCE_FEED, location, load_time)
+    warehouse = workspace_on(spark, data_dir, _ALL_TABLES, location)
+    return load.load_pending(warehouse, load_time, [REFERENCE_FEED]).read(SATELLITE)
 
 
 def backfill_late_rows(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -69,94 +67,66 @@ def bootstrap_vault(
 ) -> DataFrame:
     """Create a vault from the whole of both stages; return row counts and key ranges per table and source."""
     warehouse = workspace_on(spark, data_dir, STAGE_TABLES, location)
-    loaded = load.bootstrap(warehouse, load_time)
+    load.bootstrap(warehouse, load_time)
     warehouse.create_schemas()
-    keys = union_all(
-        loaded.read(table).select(F.lit(table.name).alias("vault_table"), "record_source", F.col(table.first_column).alias("key"))
-        for table in VAULT_TABLES
-    )
-    return keys.groupBy("vault_table", "record_source").agg(
-        F.count("*").alias("row_count"), F.min("key").alias("min_key"), F.max("key").alias("max_key")
-    )
+    return totals.inventory(warehouse.vault())
 
 
 def scheduled_load_catch_up(
     spark: SparkSession,
     data_dir: str,
     location: str | None = None,
-    first_load: datetime = datetime(2024, 2, 5, tzinfo=timezone.utc),
+    first_load: datetime = datetime(2024, 2, 5, tzinfo=UTC),
     every_hours: int = 7 * 24,
     loads: int = 4,
 ) -> DataFrame:
     """Work off the stage in successive scheduled loads; return what each source gained from each."""
     schedule = [first_load + timedelta(hours=every_hours * number) for number in range(loads)]
-    return load.catch_up(workspace_on(spark, data_dir, _ALL_TABLES, location), schedule)
+    return totals.source_gains(load.catch_up(workspace_on(spark, data_dir, _ALL_TABLES, location), schedule))
 
 
 def strict_load_all_or_nothing(
     spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Load each source whole or not at all; return the outcome per feed and source."""
-    return load.load_strictly(workspace_on(spark, data_dir, _ALL_TABLES, location), load_time).read(load.LOAD_OUTCOMES)
+    warehouse = workspace_on(spark, data_dir, _ALL_TABLES, location)
+    return load.load_strictly(warehouse, load_time).read(load.LOAD_OUTCOMES).drop("load_time")
 
 
 def onboard_new_sources(
     spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Load the sources that are new to the vault; return what each of their series brought."""
-    loaded = load.onboard_sources(workspace_on(spark, data_dir, _ALL_TABLES, location), load_time)
-    totals = loaded.read(SATELLITE).groupBy(F.col("record_source").alias("exchange_name"), "link_hk").agg(
-        F.count("*").alias("quote_count"),
-        F.sum(F.col("rate_value").cast("decimal(38,6)")).alias("rate_sum"),
-        F.min("rate_timestamp").alias("first_timestamp"),
-        F.max("rate_timestamp").alias("last_timestamp"),
-    )
-    # Names come from the stage, because a link that was already there need not resolve to any.
-    series = union_all(
-        feed.with_links(loaded.before.read(feed.stage).select("exchange_name", "currency_code").distinct()) for feed in FEEDS
-    )
-    known_pairs = loaded.before.read(PAIR_HUB).selectExpr("currency_pair_hk", "true AS known")
-    series = lookup_join(series.withColumn("currency_pair_hk", hash_key("currency_code")), known_pairs, "currency_pair_hk", "left")
-    return totals.join(series, ["exchange_name", "link_hk"]).selectExpr(
-        "exchange_name AS source",
-        "currency_code AS currency_pair",
-        "rate_type",
-        "link_hk",
-        "known IS NOT NULL AS pair_was_known",
-        *totals.columns[2:],
-    )
+    return totals.series_gains(load.onboard_sources(workspace_on(spark, data_dir, _ALL_TABLES, location), load_time))
 
 
 def concurrent_feed_loads(
     spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Load both stages into an empty vault at the same time; return the pair hub with satellite counts."""
+    """Load both stages into one new vault at the same time; return the pair hub with satellite counts."""
     warehouse = workspace_on(spark, data_dir, STAGE_TABLES, location)
     map_together(spark, lambda feed: load.bootstrap(warehouse, load_time, [feed]), FEEDS)
-
-    # Offers that hash alike share one link row, so a row's pair is found by its source as well.
-    series = union_all(
-        feed.with_links(warehouse.read(feed.stage).select("exchange_name", "currency_code").distinct()) for feed in FEEDS
-    )
-    loaded = warehouse.read(SATELLITE).groupBy(F.col("record_source").alias("exchange_name"), "link_hk").count()
-    pairs = loaded.join(series, ["exchange_name", "link_hk"]).groupBy(F.col("currency_code").alias("currency_pair_id"))
-    counted = warehouse.read(PAIR_HUB).join(pairs.agg(F.sum("count").alias("satellite_rows")), "currency_pair_id", "left")
-    return counted.select("currency_pair_hk", "currency_pair_id", "record_source", "satellite_rows")
+    return totals.pair_totals(warehouse.snapshot())
 
 
-def hub_merge(spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME) -> DataFrame:
+def hub_merge(
+    spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
+) -> DataFrame:
     """Merge the offered pairs and rate types into the hubs; return both hubs, marking the new rows."""
-    warehouse = workspace_on(spark, data_dir, (*STAGE_TABLES, SATELLITE, PAIR_HUB, TYPE_HUB), location)
-    merged = load.merge_keys(warehouse, load_time, links=False)
+    merged = load.merge_keys(workspace_on(spark, data_dir, _ALL_TABLES, location), load_time, links=False)
     columns = ("hub", "hash_key", "business_key", "load_date", "record_source", "inserted")
-    hubs = {"currency_pair": PAIR_HUB, "rate_type": TYPE_HUB}
-    return union_all(_old_and_new(merged, hub).select(F.lit(name), "*").toDF(*columns) for name, hub in hubs.items())
+    return union_all(
+        totals.old_and_new(merged, hub).select(F.lit(name), "*").toDF(*columns)
+        for name, hub in {"currency_pair": PAIR_HUB, "rate_type": TYPE_HUB}.items()
+    )
 
 
-def link_merge(spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME) -> DataFrame:
+def link_merge(
+    spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
+) -> DataFrame:
     """Merge the offered links into the link table; return it, marking the new rows."""
-    warehouse = workspace_on(spark, data_dir, (*STAGE_TABLES, SATELLITE, LINK), location)
-    return _old_and_new(load.merge_keys(warehouse, load_time, hubs=False), LINK)
+    warehouse = workspace_on(spark, data_dir, _ALL_TABLES, location)
+    return totals.old_and_new(load.merge_keys(warehouse, load_time, hubs=False), LINK)
 
 
 def publish_rate_mart(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -170,14 +140,4 @@ def export_mart_for_dashboards(
     """Export the mart to a named target; return control totals taken from the copy."""
     fallback = workspace(spark, location)
     store = open_target(spark, target, default_path=f"{fallback.location}/exports/{target}")
-    return export.control_totals(export.export_mart(Vault.read(spark, data_dir), store, f"{fallback.name}_{target}"))
-
-
-def _load_feed(spark: SparkSession, data_dir: str, feed: Feed, location: str | None, load_time: datetime) -> DataFrame:
-    warehouse = workspace_on(spark, data_dir, (feed.stage, *VAULT_TABLES), location)
-    return load.load_pending(warehouse, load_time, [feed]).read(SATELLITE)
-
-
-def _old_and_new(merged: Draft, table: Table) -> DataFrame:
-    old, new = merged.before.read(table), merged.read(table)
-    return old.withColumn("inserted", F.lit(False)).union(new.withColumn("inserted", F.lit(True)))
+    return export.control_totals(export.export_mart(read_vault(spark, data_dir), store, f"{fallback.name}_{target}"))

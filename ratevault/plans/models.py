@@ -5,35 +5,41 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ratevault.analytics import anomalies, segments, sketches
-from ratevault.analytics.forecast import ForecastModel, forecast_cases
+from ratevault.analytics import anomalies, forecast, segments, sketches
 from ratevault.model import CASH_STAGE
-from ratevault.plans.workspace import read_quotes, workspace
-from ratevault.sources.scratch import materialize
+from ratevault.plans.workspace import read_quotes, read_table, workspace
 from ratevault.vault.feeds import REFERENCE_FEED
 
+_FIRST_TEST_DAY = date(2024, 1, 1)
+
 
 def approx_distinct_sources(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store monthly sketches per pair; return the estimated sources and rates by month and for all time."""
-    return sketches.distinct_counts(sketches.store_monthly_sketches(read_quotes(spark, data_dir), workspace(spark, location)))
+    monthly = sketches.store_monthly_sketches(read_quotes(spark, data_dir), workspace(spark, location))
+    return sketches.distinct_counts(monthly)
 
 
 def forecast_reference_rate(
-    spark: SparkSession, data_dir: str, location: str | None = None, test_from: date = date(2024, 1, 1)
+    spark: SparkSession, data_dir: str, location: str | None = None, test_from: date = _FIRST_TEST_DAY
 ) -> DataFrame:
     """Fit the next-day forecast on earlier days; return its forecasts for the later ones beside the outcomes."""
-    cases = materialize(forecast_cases(read_quotes(spark, data_dir), REFERENCE_FEED.first_poll_hour))
-    is_held_out = F.col("rate_date") >= F.lit(test_from)
-    model = ForecastModel.fit(cases.where(~is_held_out), workspace(spark, location))
-    forecasts = model.predict(cases.where(is_held_out))
-    return forecasts.select("currency_pair", "rate_date", "previous_rate", "actual_rate", "forecast_rate")
+    cases = forecast.forecast_cases(read_quotes(spark, data_dir), REFERENCE_FEED.first_poll_hour)
+    return forecast.backtest(cases, test_from, workspace(spark, location))
+
 
+def forecast_accuracy(
+    spark: SparkSession, data_dir: str, location: str | None = None, test_from: date = _FIRST_TEST_DAY
+) -> DataFrame:
+    """Per pair, whether the next-day forecast beats assuming no change on days that it was not fitted on."""
+    return forecast.accuracy(forecast_reference_rate(spark, data_dir, location, test_from))
 
-def source_pricing_segments(spark: SparkSession, data_dir: str, location: str | None = None, count: int = 4) -> DataFrame:
+
+def source_pricing_segments(
+    spark: SparkSession, data_dir: str, location: str | None = None, count: int = 4
+) -> DataFrame:
     """Cluster the cash desks into pricing styles; return each desk's features and segment."""
-    features = segments.pricing_features(CASH_STAGE.read(spark, data_dir))
+    features = segments.pricing_features(read_table(spark, data_dir, CASH_STAGE))
     return segments.segment_sources(features, workspace(spark, location), count)
 
 
@@ -42,4 +48,4 @@ def quote_anomaly_scores(
 ) -> DataFrame:
     """Learn each desk's pricing from the vault; return every staged cash quote with its anomaly score."""
     profiles = anomalies.learn_profiles(read_quotes(spark, data_dir), workspace(spark, location))
-    return anomalies.score_quotes(CASH_STAGE.read(spark, data_dir), profiles, threshold)
+    return anomalies.score_quotes(read_table(spark, data_dir, CASH_STAGE), profiles, threshold)

@@ -1,7 +1,7 @@
 """The ready-made runs restated in plain SQL for DuckDB, as an independent check of their results.
 
 The statements ignore scale and storage and say only what the answer is. They expect each input
-table as a view of its name. ``$name`` stands for the subquery in ``sql/shared/name.sql``.
+table as a view of its name. ``$name`` stands for another statement, or one in ``sql/shared``.
 """
 
 from __future__ import annotations
@@ -12,16 +12,17 @@ from importlib.resources import files
 _FOLDER = files("ratevault.plans") / "sql"
 
 
-def plain_sql(name: str) -> str:
-    """The statement for the run of this name."""
-    return expand((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
-
-
 def stated_runs() -> list[str]:
     """The names of the runs that have a statement."""
     return sorted(file.name.removesuffix(".sql") for file in _FOLDER.iterdir() if file.name.endswith(".sql"))
 
 
+def plain_sql(name: str) -> str:
+    """The statement of this name, ready to run."""
+    folder = _FOLDER if name in stated_runs() else _FOLDER / "shared"
+    return expand((folder / f"{name}.sql").read_text(encoding="utf-8"))
+
+
 def expand(statement: str) -> str:
-    """Put the shared subqueries into a statement."""
-    return re.sub(r"\$([a-z_]+)", lambda match: f"(\n{plain_sql('shared/' + match[1])})", statement)
+    """Put the statements that a statement names into it as subqueries."""
+    return re.sub(r"\$([a-z_]+)", lambda match: f"(\n{plain_sql(match[1])})", statement)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratevault.analytics import daily, networks, reference_rates, sketches, snapshots, spreads, timeline
-from ratevault.model import BUY, CASH_STAGE, SATELLITE
-from ratevault.plans.workspace import read_quotes
+from ratevault.model import BUY, CASH_STAGE
+from ratevault.plans.workspace import read_quotes, read_satellite, read_table
 from ratevault.sources.tables import Table
 
 # Declared as an instant, a time stored without a zone is read as UTC in any session.
@@ -54,9 +55,16 @@ def convert_amounts_as_of(
     spark: SparkSession, data_dir: str, currency_pair: str = "DOVKAV", rate_type: str = BUY
 ) -> DataFrame:
     """The amounts of the events table, converted at the rate last seen before each."""
-    # The position in the file tells identical events apart, so that even they can be spread over tasks.
-    amounts = EVENTS.read(spark, data_dir).selectExpr("event_id", "ts AS event_time", "value AS amount", "_metadata.row_index")
-    return timeline.convert_amounts(amounts, read_quotes(spark, data_dir), currency_pair, rate_type).drop("row_index")
+    amounts = read_table(spark, data_dir, EVENTS).select(
+        "event_id",
+        F.col("ts").alias("event_time"),
+        F.col("value").alias("amount"),
+        F.lit(currency_pair).alias("currency_pair"),
+        # The position in the file tells identical events apart, so that even they can be spread over tasks.
+        F.col("_metadata.row_index").alias("position"),
+    )
+    quotes = read_quotes(spark, data_dir).where(F.col("currency_pair") == currency_pair)
+    return timeline.convert_amounts(amounts, quotes, rate_type).drop("currency_pair", "position")
 
 
 def daily_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +160,7 @@ def approx_spread_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_load_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated time that each source's quotes take to reach the vault."""
-    return sketches.load_delay_quantiles(SATELLITE.read(spark, data_dir))
+    return sketches.load_delay_quantiles(read_satellite(spark, data_dir))
 
 
 def currency_conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,4 +175,4 @@ def best_exchange_routes(spark: SparkSession, data_dir: str, max_exchanges: int
 
 def mirrored_source_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of cash sources that pass on each other's quotes."""
-    return networks.mirror_groups(CASH_STAGE.read(spark, data_dir))
+    return networks.mirror_groups(read_table(spark, data_dir, CASH_STAGE))

@@ -2,36 +2,39 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratevault.analytics import daily_closes, snapshots, timeline
 from ratevault.functions.utc import instant
-from ratevault.model import SATELLITE
-from ratevault.plans.workspace import read_quotes, workspace
+from ratevault.plans.workspace import read_quotes, read_satellite, read_vault, workspace
 from ratevault.sources.tables import Table
-from ratevault.vault import migrate
-from ratevault.vault.mart import Vault
+from ratevault.vault import migrate, totals
+
+
+def consolidate_vault(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Write the vault as few files in time order; return row counts and key ranges per table and source."""
+    return totals.inventory(migrate.consolidate(read_vault(spark, data_dir), workspace(spark, location)))
 
 
 def dedupe_satellite(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write the vault without observations that were loaded twice; return the removed rows."""
-    removed = migrate.remove_repeats(Vault.read(spark, data_dir), workspace(spark, location))
+    removed = migrate.remove_repeats(read_vault(spark, data_dir), workspace(spark, location))
     return removed.select("exchange_rate_hk", "link_hk", "rate_timestamp", "kept_hk", "values_differ")
 
 
 def rekey_satellite(spark: SparkSession, data_dir: str, location: str | None = None, delimiter: str = "|") -> DataFrame:
     """Write the vault under delimited keys that include the source; return the map from old to new."""
-    return migrate.rekey(Vault.read(spark, data_dir), workspace(spark, location), delimiter)
+    return migrate.rekey(read_vault(spark, data_dir), workspace(spark, location), delimiter)
 
 
 def restate_business_dates(
     spark: SparkSession, data_dir: str, location: str | None = None, business_zone: str = "Europe/Moscow"
 ) -> DataFrame:
     """Write the vault with cash quotes dated in the users' time zone; return the rows that change day."""
-    return migrate.restate_dates(Vault.read(spark, data_dir), workspace(spark, location), business_zone)
+    return migrate.restate_dates(read_vault(spark, data_dir), workspace(spark, location), business_zone)
 
 
 def compact_unchanged_rates(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -42,7 +45,7 @@ def compact_unchanged_rates(spark: SparkSession, data_dir: str, location: str |
 
 def point_in_time_table(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store and return the satellite row in force for each link and midnight."""
-    in_force = snapshots.point_in_time(SATELLITE.read(spark, data_dir))
+    in_force = snapshots.point_in_time(read_satellite(spark, data_dir))
     return workspace(spark, location).publish(Table.like("pit_exchange_rate", in_force), in_force)
 
 
@@ -50,7 +53,7 @@ def upsert_daily_closes(
     spark: SparkSession,
     data_dir: str,
     location: str | None = None,
-    built_at: datetime = datetime(2024, 1, 15, 12, tzinfo=timezone.utc),
+    built_at: datetime = datetime(2024, 1, 15, 12, tzinfo=UTC),
 ) -> DataFrame:
     """Build the daily closes from the quotes loaded before a time, merge in the rest and return the table."""
     store, quotes = workspace(spark, location), read_quotes(spark, data_dir)

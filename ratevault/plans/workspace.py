@@ -3,39 +3,61 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratevault.sources.scratch import shared_folder
-from ratevault.sources.tables import Table
-from ratevault.vault.feeds import FEEDS, Stages
-from ratevault.vault.mart import Vault
+from ratevault.sources.store import Store, Tables
+from ratevault.sources.tables import InputFolder, Table
+from ratevault.vault.feeds import FEEDS
+from ratevault.vault.mart import Vault, corrected_satellite
 from ratevault.vault.warehouse import Warehouse
 
-# A fixed default makes runs repeatable; a scheduler passes the time of its own run.
-LOAD_TIME = datetime(2024, 3, 6, tzinfo=timezone.utc)
+# A fixed default makes runs repeatable. The command line passes the present time instead.
+LOAD_TIME = datetime(2024, 3, 6, tzinfo=UTC)
 
 STAGE_TABLES = tuple(feed.stage for feed in FEEDS)
 
+_NAME_SETTING = "spark.ratevault.warehouseName"
+
+
+def open_tables(spark: SparkSession, data_dir: str) -> Tables:
+    """The tables of a warehouse as they are now, or those of an input folder."""
+    snapshot = Store(spark, data_dir).snapshot()
+    return snapshot if snapshot.version else InputFolder(spark, data_dir)
+
+
+def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    return open_tables(spark, data_dir).read(table)
 
-def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Vault.read(spark, data_dir).quotes()
 
+def read_satellite(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corrected_satellite(open_tables(spark, data_dir))
 
-def read_stages(spark: SparkSession, data_dir: str) -> Stages:
-    return {feed: feed.stage.read(spark, data_dir) for feed in FEEDS}
+
+def read_vault(spark: SparkSession, data_dir: str) -> Vault:
+    return Vault.of(open_tables(spark, data_dir))
+
+
+def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_vault(spark, data_dir).quotes()
 
 
 def workspace(spark: SparkSession, location: str | None) -> Warehouse:
     """The warehouse at ``location``, or a new one with its own schemas in the shared folder."""
     if location:
-        return Warehouse(spark, location)
+        return Warehouse(spark, location, spark.conf.get(_NAME_SETTING, "rates"))
     name = f"run_{uuid4().hex[:12]}"
     return Warehouse(spark, f"{shared_folder(spark)}/{name}", name)
 
 
 def workspace_on(spark: SparkSession, data_dir: str, tables: Iterable[Table], location: str | None) -> Warehouse:
-    """A :func:`workspace` that starts out with some tables of ``data_dir``."""
-    return workspace(spark, location).adopt(data_dir, tables)
+    """A :func:`workspace` that builds on some tables of an input folder, or on nothing but itself."""
+    warehouse, given = workspace(spark, location), open_tables(spark, data_dir)
+    if isinstance(given, InputFolder):
+        warehouse.adopt(given, tables)
+    elif str(given.store.location) != str(warehouse.location):
+        raise ValueError(f"{data_dir} is a warehouse; give it as the location too, to load it in place")
+    return warehouse

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ratevault.functions.documents import document_outline
 from ratevault.functions.utc import HOUR, period_number
+from ratevault.operators.ordered import up_to
+from ratevault.operators.sizes import spread_over_cores
 from ratevault.vault.extract import answered, requested_date
 from ratevault.vault.feeds import Feed
 
@@ -16,19 +18,22 @@ _POLLED = ("exchange_name", "currency_code")
 def schedule_coverage(feed: Feed, landed: DataFrame) -> DataFrame:
     """Per source and pair: the slots of the feed's schedule that were due, polled and answered.
 
-    ``longest_gap`` is the longest run of slots without an answer.
+    ``longest_gap`` is the longest run of slots without an answer. Fetches are reduced to slots
+    first, so the window is bounded by the calendar.
     """
-    slot = period_number("fetched_at", feed.poll_hours * HOUR, feed.first_poll_hour * HOUR)
-    slots = landed.where(F.col("currency_code").isNotNull()).groupBy(*_POLLED, slot.alias("slot"))
-    slots = slots.agg(F.max(answered()).alias("answered"))
-
-    in_time = Window.partitionBy(*_POLLED).orderBy("slot")
-    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
-    gap_start = F.coalesce(F.max(F.when(F.col("answered"), F.col("slot") + 1)).over(earlier), F.first("slot").over(in_time))
-    gaps = slots.withColumn("gap", F.col("slot") + (~F.col("answered")).cast("int") - gap_start)
+    slot, in_time = F.col("slot"), Window.partitionBy(*_POLLED).orderBy("slot")
+    after_last_answer = F.max(F.when(F.col("answered"), slot + 1)).over(up_to(in_time, -1))
+    gap_start = F.coalesce(after_last_answer, F.first(slot).over(in_time))
+    gap_end = F.when(F.col("answered"), slot).otherwise(slot + 1)
     return feed.tag(
-        gaps.groupBy(*_POLLED).agg(
-            (F.max("slot") - F.min("slot") + 1).alias("expected_slots"),
+        landed.where("currency_code IS NOT NULL")
+        .withColumn("slot", period_number("fetched_at", feed.poll_hours * HOUR, feed.first_poll_hour * HOUR))
+        .groupBy(*_POLLED, "slot")
+        .agg(F.max(answered()).alias("answered"))
+        .withColumn("gap", gap_end - gap_start)
+        .groupBy(*_POLLED)
+        .agg(
+            (F.max(slot) - F.min(slot) + 1).alias("expected_slots"),
             F.count("*").alias("polled_slots"),
             F.count_if("answered").alias("answered_slots"),
             F.max("gap").alias("longest_gap"),
@@ -42,13 +47,17 @@ def refetch_requests(documents: DataFrame) -> DataFrame:
     ``request_date`` is the day as the banks' interfaces expect it, dd/mm/yyyy.
     """
     is_usable = document_outline(F.when(answered(), F.col("payload")))["has_record"].isNotNull()
-    fetches = documents.where(F.col("currency_code").isNotNull()).select(
-        "fetch_id", "fetched_at", *_POLLED, "status_code", is_usable.alias("usable")
-    )
-    requests = fetches.distinct().groupBy(*_POLLED, requested_date().alias("rate_date")).agg(
-        F.count("*").alias("attempts"),
-        F.max_by("status_code", F.struct("fetched_at", "fetch_id")).alias("last_status"),
-        F.max("usable").alias("served"),
-    )
     request_date = F.format_string("%02d/%02d/%04d", F.day("rate_date"), F.month("rate_date"), F.year("rate_date"))
-    return requests.where("NOT served").select(*_POLLED, "rate_date", request_date.alias("request_date"), "attempts", "last_status")
+    return (
+        spread_over_cores(documents.where("currency_code IS NOT NULL"))
+        .select("fetch_id", "fetched_at", *_POLLED, "status_code", is_usable.alias("usable"))
+        .distinct()
+        .groupBy(*_POLLED, requested_date().alias("rate_date"))
+        .agg(
+            F.count("*").alias("attempts"),
+            F.max_by("status_code", F.struct("fetched_at", "fetch_id")).alias("last_status"),
+            F.max("usable").alias("served"),
+        )
+        .where("NOT served")
+        .select(*_POLLED, "rate_date", request_date.alias("request_date"), "attempts", "last_status")
+    )

@@ -12,17 +12,18 @@ from ratevault.functions.utc import instant
 from ratevault.model import FIRST_MARK, VAULT_RATE
 from ratevault.operators.joins import lookup_join, union_all
 from ratevault.sources.scratch import materialize
+from ratevault.sources.spans import Span
 from ratevault.sources.store import Store
 from ratevault.sources.tables import Table
 from ratevault.vault.feeds import QUOTE_KEY, Feed, Stages
 from ratevault.vault.inserts import Offers
 from ratevault.vault.marks import is_loadable, is_pending, marked_by
 
-_FATES = ("behind_mark", "rejected", "collapsed", "already_held", "inserted")
+_AUDIT_COUNTS = ("staged_values", "behind_mark", "rejected", "collapsed", "already_held", "inserted")
 
 LOAD_AUDIT = Table(
     "load_audit",
-    {"load_time": "timestamp", "feed": "string", "source": "string", **dict.fromkeys(("staged_values", *_FATES), "bigint")},
+    {"load_time": "timestamp", "feed": "string", "source": "string", **dict.fromkeys(_AUDIT_COUNTS, "bigint")},
 )
 
 
@@ -31,30 +32,34 @@ def high_water_marks(stages: Stages, satellite: DataFrame) -> DataFrame:
     sources = satellite.where("record_source IS NOT NULL").groupBy(F.col("record_source").alias("source"))
     loaded = materialize(sources.agg(F.max("load_date").alias("last_load"), F.count("*").alias("loaded_rows")))
     staged = union_all(rows.selectExpr("exchange_name AS source", "staged_at") for rows in stages.values())
-    rows = union_all([lookup_join(staged, loaded.drop("loaded_rows"), "source", "left"), loaded])
-    return rows.withColumn("mark", F.coalesce("last_load", instant(FIRST_MARK))).groupBy("source", "mark").agg(
-        F.coalesce(F.max("loaded_rows"), F.lit(0)).alias("satellite_rows"),
-        F.count("staged_at").alias("staged_rows"),
-        F.count_if(is_pending()).alias("pending_rows"),
-        F.min(F.when(is_pending(), F.col("staged_at"))).alias("oldest_pending"),
+    return (
+        union_all([lookup_join(staged, loaded.drop("loaded_rows"), "source", "left"), loaded])
+        .withColumn("mark", F.coalesce("last_load", instant(FIRST_MARK)))
+        .groupBy("source", "mark")
+        .agg(
+            F.coalesce(F.max("loaded_rows"), F.lit(0)).alias("satellite_rows"),
+            F.count("staged_at").alias("staged_rows"),
+            F.count_if(is_pending()).alias("pending_rows"),
+            F.min(F.when(is_pending(), F.col("staged_at"))).alias("oldest_pending"),
+        )
     )
 
 
 def pending_rows(stages: Stages, satellite: DataFrame, pair_hub: DataFrame) -> DataFrame:
     """The distinct quotes that the next load would read, and whether the hub knows their pair."""
     pending = union_all(
-        feed.tag(rows.where(is_pending()).select(*QUOTE_KEY, *feed.value_columns).distinct())
+        feed.tag(rows.where(is_pending()).select(*QUOTE_KEY, *feed.value_columns))
         for feed, rows in marked_by(stages, satellite).items()
     )
     known = pair_hub.selectExpr("currency_pair_id AS currency_code", "true AS known").distinct()
     checked = lookup_join(pending, known, "currency_code", "left")
-    return checked.select(*pending.columns, F.col("known").isNotNull().alias("pair_is_known"))
+    return checked.select(*pending.columns, F.col("known").isNotNull().alias("pair_is_known")).distinct()
 
 
 def late_rows(stages: Stages, satellite: DataFrame) -> DataFrame:
     """The stage rows behind their source's mark of which some rate never reached the satellite."""
     marked = marked_by(stages, satellite)
-    held = Offers.of(marked, ~is_pending(), F.col("mark")).held(satellite).toDF("link_hk", "staged_at")
+    held = Offers(marked, ~is_pending(), F.col("mark")).held(satellite).toDF("link_hk", "staged_at")
     # Repeats are collapsed for the search and brought back after it, so they cannot skew the join.
     passed_over = union_all(
         feed.tag(feed.with_links(rows.where(~is_pending()).select(*QUOTE_KEY, "mark").distinct()))
@@ -69,21 +74,26 @@ def audit_load(stages: Stages, satellite: DataFrame, store: Store, load_time: da
     """Count per feed and source what the next load does with each staged value; append that to ``LOAD_AUDIT``."""
     marked = marked_by(stages, satellite)
     due = is_pending() & is_loadable()
-    held = Offers.of(marked, due, instant(load_time)).held(satellite).toDF("link_hk", "due_at")
-
-    # Values that are not due need no time, so all of a source's collapse before the shuffle.
-    keys = "exchange_name", "currency_code", is_pending().alias("pending"), F.when(due, F.col("staged_at")).alias("due_at")
-    values = union_all(
-        feed.tag(feed.with_links(rows.groupBy(*keys).agg(F.count("*").alias("copies")))) for feed, rows in marked.items()
-    )
-    classified = values.join(held.withColumn("held", F.lit(True)), held.columns, "left")
-    counts = classified.groupBy("feed", F.col("exchange_name").alias("source")).agg(
-        F.expr("sum(copies) AS staged_values"),
-        F.expr("sum(if(pending, 0, copies)) AS behind_mark"),
-        F.expr("sum(if(pending AND due_at IS NULL, copies, 0)) AS rejected"),
-        F.expr("sum(if(due_at IS NULL, 0, copies - 1)) AS collapsed"),
-        F.expr("count(held) AS already_held"),
-        F.expr("count(due_at) - count(held) AS inserted"),
+    held = Offers(marked, due, instant(load_time)).held(satellite).toDF("link_hk", "due_at")
+
+    def values(feed: Feed, rows: DataFrame) -> DataFrame:
+        # Values that are not due need no time, so all of a series collapse before the shuffle.
+        timed = rows.withColumns({"pending": is_pending(), "due_at": F.when(due, F.col("staged_at"))})
+        quotes = timed.groupBy("exchange_name", "currency_code", "pending", "due_at")
+        return feed.tag(feed.with_links(quotes.agg(F.count("*").alias("copies"))))
+
+    counts = (
+        union_all(values(feed, rows) for feed, rows in marked.items())
+        .join(held.withColumn("held", F.lit(True)), held.columns, "left")
+        .groupBy("feed", F.col("exchange_name").alias("source"))
+        .agg(
+            F.expr("sum(copies) AS staged_values"),
+            F.expr("sum(if(pending, 0, copies)) AS behind_mark"),
+            F.expr("sum(if(pending AND due_at IS NULL, copies, 0)) AS rejected"),
+            F.expr("sum(if(due_at IS NULL, 0, copies - 1)) AS collapsed"),
+            F.expr("count(held) AS already_held"),
+            F.expr("count(due_at) - count(held) AS inserted"),
+        )
     )
     with store.draft() as draft:
         draft.write({LOAD_AUDIT: counts.withColumn("load_time", instant(load_time))})
@@ -91,24 +101,29 @@ def audit_load(stages: Stages, satellite: DataFrame, store: Store, load_time: da
 
 
 def duplicates(feed: Feed, staged: DataFrame) -> DataFrame:
-    """The quotes staged more than once. More than one ``version_count`` means that they disagree."""
-    versions = staged.groupBy(*QUOTE_KEY, *feed.value_columns).agg(F.count("*").alias("rows"), F.min("rid").alias("rid"))
-    quotes = versions.groupBy(*QUOTE_KEY).agg(
-        F.sum("rows").alias("row_count"), F.count("*").alias("version_count"), F.min("rid").alias("first_rid")
+    """The quotes staged more than once. A ``version_count`` above 1 means that the copies disagree."""
+    return feed.tag(
+        staged.groupBy(*QUOTE_KEY, *feed.value_columns)
+        .agg(F.count("*").alias("rows"), F.min("rid").alias("rid"))
+        .groupBy(*QUOTE_KEY)
+        .agg(F.sum("rows").alias("row_count"), F.count("*").alias("version_count"), F.min("rid").alias("first_rid"))
+        .where("row_count > 1")
     )
-    return feed.tag(quotes.where("row_count > 1"))
 
 
 def key_collisions(feed: Feed, staged: DataFrame) -> DataFrame:
     """The satellite keys that several sources would share by quoting a pair at the same instant."""
-    instants = staged.select(*QUOTE_KEY).distinct().groupBy("staged_at", "currency_code").agg(
-        F.count("*").alias("source_count"),
-        F.min("exchange_name").alias("first_source"),
-        F.max("exchange_name").alias("last_source"),
+    hashed, found = ["currency_code", "rate_type", "staged_at"], ["source_count", "first_source", "last_source"]
+    return (
+        staged.select(*QUOTE_KEY)
+        .distinct()
+        .groupBy("staged_at", "currency_code")
+        .agg(F.count("*"), F.min("exchange_name"), F.max("exchange_name"))
+        .toDF("staged_at", "currency_code", *found)
+        .where("source_count > 1")
+        .withColumn("rate_type", F.explode(F.lit(list(feed.rate_columns))))
+        .select(satellite_key(*hashed).alias("exchange_rate_hk"), *hashed, *found)
     )
-    shared = instants.where("source_count > 1").withColumn("rate_type", F.explode(F.lit(list(feed.rate_columns))))
-    hashed = ["currency_code", "rate_type", "staged_at"]
-    return shared.select(satellite_key(*hashed).alias("exchange_rate_hk"), *hashed, "source_count", "first_source", "last_source")
 
 
 def reconcile(stages: Stages, satellite: DataFrame) -> DataFrame:
@@ -116,20 +131,22 @@ def reconcile(stages: Stages, satellite: DataFrame) -> DataFrame:
 
     The satellite is read from the stage's first instant on, since older stage rows may be purged.
     """
-    times = union_all(rows.select("staged_at") for rows in stages.values())
-    since = times.agg(F.unix_micros(F.min("staged_at"))).first()[0]
-    loaded = satellite.where(F.col("link_hk").isNotNull() & (F.col("rate_timestamp") >= F.timestamp_micros(F.lit(since).cast("long"))))
+    covered = Span.scan(union_all(stages.values()), "staged_at").onwards()
+    loaded = satellite.where(F.col("link_hk").isNotNull() & covered.holds("rate_timestamp"))
     staged = union_all(feed.observations(rows) for feed, rows in stages.items())
-    sides = union_all(
-        [
-            staged.selectExpr("link_hk", "staged_at AS at", f"CAST(rate AS {VAULT_RATE}) AS staged", "false AS in_vault"),
-            loaded.selectExpr("link_hk", "rate_timestamp AS at", "rate_value AS loaded", "true AS in_vault"),
-        ]
-    )
-    points = sides.groupBy("link_hk", "at").agg(*(F.max(name).alias(name) for name in ("staged", "loaded", "in_vault")))
-    return points.groupBy("link_hk").agg(
-        F.expr("count_if(staged = loaded) AS matched"),
-        F.expr("count_if(staged IS NOT NULL AND in_vault AND staged IS DISTINCT FROM loaded) AS differing"),
-        F.expr("count_if(NOT in_vault) AS stage_only"),
-        F.expr("count_if(staged IS NULL) AS vault_only"),
+    sides = [
+        staged.selectExpr("link_hk", "staged_at AS at", f"CAST(rate AS {VAULT_RATE}) AS staged", "false AS in_vault"),
+        loaded.selectExpr("link_hk", "rate_timestamp AS at", "rate_value AS loaded", "true AS in_vault"),
+    ]
+    return (
+        union_all(sides)
+        .groupBy("link_hk", "at")
+        .agg(*(F.max(name).alias(name) for name in ("staged", "loaded", "in_vault")))
+        .groupBy("link_hk")
+        .agg(
+            F.expr("count_if(staged = loaded) AS matched"),
+            F.expr("count_if(staged IS NOT NULL AND in_vault AND staged IS DISTINCT FROM loaded) AS differing"),
+            F.expr("count_if(NOT in_vault) AS stage_only"),
+            F.expr("count_if(staged IS NULL) AS vault_only"),
+        )
     )

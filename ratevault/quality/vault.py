@@ -1,4 +1,4 @@
-"""Checks of what a database would enforce and Parquet does not: keys, references and lengths."""
+"""Checks of what a database would enforce and Parquet does not, and of rates that cannot be right."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratevault import model
-from ratevault.analytics.series import SERIES, positive
+from ratevault.analytics.series import PAIR_DAY, SERIES, positive
 from ratevault.functions.keys import hash_key, link_key, satellite_key
 from ratevault.functions.numbers import exact
 from ratevault.operators.joins import lookup_join, union_all
@@ -28,6 +28,9 @@ LENGTH_LIMITS = {
     "record_source": model.MAX_VAULT_SOURCE_LENGTH,
 }
 
+# Each referring table, and the table whose key it holds under the same column name.
+FOREIGN_KEYS = ((model.SATELLITE, model.LINK), (model.LINK, model.PAIR_HUB), (model.LINK, model.TYPE_HUB))
+
 
 def orphans(vault: Vault) -> DataFrame:
     """Every foreign key that is ``null`` or whose row is ``missing``."""
@@ -44,39 +47,37 @@ def orphans(vault: Vault) -> DataFrame:
             F.when(F.col(column).isNull(), "null").otherwise("missing").alias("problem"),
         )
 
-    foreign_keys = (model.SATELLITE, model.LINK), (model.LINK, model.PAIR_HUB), (model.LINK, model.TYPE_HUB)
-    return union_all(dangling(table, parent) for table, parent in foreign_keys)
-
+    return union_all(dangling(table, parent) for table, parent in FOREIGN_KEYS)
 
-def constraint_report(tables: Mapping[str, DataFrame], limits: Mapping[str, int] = LENGTH_LIMITS) -> DataFrame:
-    """Nulls and over-long texts per column of the named tables, and repeated values of each first column."""
-    return union_all(_table_report(name, rows, limits) for name, rows in tables.items())
 
-
-def _table_report(table_name: str, rows: DataFrame, limits: Mapping[str, int]) -> DataFrame:
+def constraint_report(table_name: str, rows: DataFrame, limits: Mapping[str, int] = LENGTH_LIMITS) -> DataFrame:
+    """Nulls and over-long texts per column of a table, and the repeated values of its first column."""
     key = rows.columns[0]
-    repeated = rows.dropna(subset=key).groupBy(key).count().agg(F.count_if(F.col("count") > 1)).scalar()
-
-    def findings(name: str) -> str:
-        lengths = f"max(length({name})) AS max_length, count_if(length({name}) > {limits.get(name)}) AS too_long"
-        no_lengths = "CAST(NULL AS int) AS max_length, CAST(NULL AS bigint) AS too_long"
-        counts = f"count(*) AS row_count, count(*) - count({name}) AS null_count"
-        return f"struct('{name}' AS column_name, {counts}, {lengths if name in limits else no_lengths})"
+    repeated_keys = rows.dropna(subset=key).groupBy(key).count().agg(F.count_if(F.col("count") > 1)).scalar()
+
+    def findings(name: str) -> Column:
+        longest, too_long = "CAST(NULL AS int)", "CAST(NULL AS bigint)"
+        if name in limits:
+            longest, too_long = f"max(length({name}))", f"count_if(length({name}) > {limits[name]})"
+        return F.expr(
+            f"struct('{name}' AS column_name, count(*) AS row_count, count_if({name} IS NULL) AS null_count,"
+            f" {longest} AS max_length, {too_long} AS too_long)"
+        )
 
-    columns = rows.selectExpr(f"array({', '.join(map(findings, rows.columns))}) AS findings")
-    report = columns.select(F.lit(table_name).alias("table_name"), F.inline("findings"))
-    return report.withColumn("duplicate_keys", F.when(F.col("column_name") == key, repeated))
+    return (
+        rows.agg(F.array(*map(findings, rows.columns)).alias("columns"))
+        .select(F.lit(table_name).alias("table_name"), F.inline("columns"))
+        .withColumn("duplicate_keys", F.when(F.col("column_name") == key, repeated_keys))
+    )
 
 
 def key_audit(vault: Vault) -> DataFrame:
     """The stored keys that are a ``mismatch`` with their business values, or are ``unverifiable``."""
 
     def keys(table: Table, rows: DataFrame, expected: Column) -> DataFrame:
-        stored = F.col(table.first_column)
         # Exploding keeps Spark from copying the hash into the filter and computing it twice.
-        return rows.select(
-            F.lit(table.name).alias("table_name"), stored.alias("stored_key"), F.explode_outer(F.array(expected)).alias("expected_key")
-        )
+        columns = F.lit(table.name), table.first_column, F.explode_outer(F.array(expected))
+        return rows.select(*columns).toDF("table_name", "stored_key", "expected_key")
 
     recomputed = union_all(
         [
@@ -92,10 +93,15 @@ def key_audit(vault: Vault) -> DataFrame:
 
 def outliers(quotes: DataFrame, deviation: float) -> DataFrame:
     """The quotes that are not positive, or more than ``deviation`` from the median of their pair and day."""
-    day = ["currency_pair", "rate_date"]
-    typical = materialize(medians(positive(quotes), day, "rate").selectExpr(*day, "lower_median AS median_rate"))
+    typical = medians(positive(quotes), PAIR_DAY, "rate").selectExpr(*PAIR_DAY, "lower_median AS median_rate")
     rate, median = F.col("rate"), F.col("median_rate")
     allowed = median * exact(deviation)
-    reason = F.when(rate <= 0, "not_positive").when(median - rate > allowed, "too_low").when(rate - median > allowed, "too_high")
-    judged = lookup_join(quotes, typical, day, "left").withColumn("reason", reason).where("reason IS NOT NULL")
-    return judged.select("exchange_rate_hk", *SERIES, "rate_date", "rate", "median_rate", "reason")
+    limits = materialize(typical.withColumns({"lowest": median - allowed, "highest": median + allowed}))
+    reason = (
+        F.when(rate <= 0, "not_positive")
+        .when(rate < F.col("lowest"), "too_low")
+        .when(rate > F.col("highest"), "too_high")
+    )
+    columns = ["exchange_rate_hk", *SERIES, "rate_date", "rate"]
+    judged = lookup_join(quotes.select(*columns), limits, PAIR_DAY, "left")
+    return judged.select(*columns, median, reason.alias("reason")).where("reason IS NOT NULL")

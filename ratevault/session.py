@@ -1,4 +1,4 @@
-"""A Spark session suited to the warehouse, and the library's two tuning settings."""
+"""A Spark session suited to the warehouse."""
 
 from __future__ import annotations
 
@@ -6,9 +6,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-BROADCAST_BYTES = "spark.ratevault.broadcastBytes"
-HOT_GROUP_ROWS = "spark.ratevault.hotGroupRows"
-
 # Results are the same in any session; these settings only make the jobs cheaper to run.
 RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
@@ -25,13 +22,3 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or create a session with the recommended settings, overridden by ``settings``."""
     builder = SparkSession.builder.appName("ratevault").config(map={**RECOMMENDED, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def broadcast_bytes(spark: SparkSession) -> int:
-    """The largest stored size of a table that may be broadcast."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(16 * 1024 * 1024)))
-
-
-def hot_group_rows(spark: SparkSession) -> int:
-    """The number of rows above which one key is split over several tasks."""
-    return int(spark.conf.get(HOT_GROUP_ROWS, "250000"))

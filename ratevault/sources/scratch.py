@@ -6,7 +6,6 @@ before it is broadcast.
 
 from __future__ import annotations
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,6 +15,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from ratevault.sources.files import OwnFolder
+from ratevault.sources.spans import Span
 from ratevault.sources.tables import write_parquet
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -24,30 +24,31 @@ _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may leave it unset."""
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
     return _local_folder()
 
 
-@cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="ratevault-")
-
-
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a stored table."""
+    """Compute ``rows`` once and return them as a stored table.
+
+    The table lasts until the enclosing :func:`scratch_scope` ends, or else the application.
+    """
     return materialize_measured(rows)[0]
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Like :func:`materialize`, but also return aggregates of the rows at no extra pass.
+def materialize_spanned(rows: DataFrame, first: str, last: str | None = None) -> tuple[DataFrame, Span]:
+    """Like :func:`materialize`, but also return the span of one time column, or from one to another."""
+    stored, measured = materialize_measured(rows, **Span.measure(first, last))
+    return stored, Span.of(measured)
 
-    The table lasts until the enclosing :func:`scratch_scope` ends, or else the application.
-    """
+
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`materialize`, but also return aggregates of the rows at no extra pass."""
     spark = rows.sparkSession
     folder = OwnFolder(spark, f"{shared_folder(spark)}/scratch")
     scope = _scope.get()
@@ -70,3 +71,8 @@ def scratch_scope() -> Iterator[None]:
         _scope.reset(token)
         for folder in made:
             folder.remove()
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="ratevault-")

@@ -1,4 +1,4 @@
-"""Declared tables, and folders that hold one ``<table>.parquet`` file or directory per table."""
+"""Declared tables, and input folders that hold one ``<table>.parquet`` file or directory per table."""
 
 from __future__ import annotations
 
@@ -7,14 +7,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from ratevault.sources.files import SharedPath
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's name and column types.
 
-    ``key`` identifies a row, where there is such a key. ``time`` names the timestamp by which the
-    table is searched: files are sorted by it, and reads of a time span skip the rest. The new rows
-    of a ``single_writer`` table depend on its old ones, so writers that overlap must not both win.
+    Attributes:
+        key: the columns that identify a row. Of writers that overlap, only the first adds a key.
+        time: the timestamp by which the table is searched. Files are sorted by it.
+        single_writer: whether new rows depend on the old ones, so that writers must not overlap.
     """
 
     name: str
@@ -37,27 +40,41 @@ class Table:
         return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
 
     def path_in(self, folder: str) -> str:
+        """Where an input folder keeps this table."""
         return f"{folder}/{self.name}.parquet"
 
-    def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """Read this table from an input folder with its declared schema."""
-        return spark.read.schema(self.schema).parquet(self.path_in(folder))
-
-    def read_stream(self, spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
-        """Follow this table in an input folder as a file stream."""
-        # As a glob, the path may be a single file, a directory, or not there yet.
-        return spark.readStream.schema(self.schema).options(**options).parquet(f"{folder}/{{{self.name}.parquet}}")
-
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a form that lets the optimizer drop joins with this table."""
         nulls = [f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in self.columns.items()]
         return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Exactly the declared columns and types, in order."""
+        """Exactly the declared columns and types, in order. Decimals round half away from zero."""
         return rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.columns.items()))
 
 
+class InputFolder:
+    """Tables that other tools write. They are read with their declared schemas and never changed."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.spark = spark
+        self.location = SharedPath(spark, location)
+        if not self.location.exists():
+            raise FileNotFoundError(f"input folder {self.location} does not exist")
+
+    def paths(self, table: Table) -> list[str]:
+        """Where a table's present and future files are."""
+        return [table.path_in(str(self.location))]
+
+    def has_rows(self, table: Table) -> bool:
+        """False only if the table is known to be empty, because the folder lacks it."""
+        return any(SharedPath(self.spark, path).exists() for path in self.paths(table))
+
+    def read(self, table: Table) -> DataFrame:
+        """A table's rows. Columns that its files lack are null."""
+        return self.spark.read.schema(table.schema).parquet(*self.paths(table))
+
+
 def write_parquet(
     rows: DataFrame, path: str, measures: Mapping[str, Column], options: Mapping[str, str] | None = None
 ) -> dict:

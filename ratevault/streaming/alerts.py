@@ -1,8 +1,8 @@
 """Alerts on cash rates that jump against the point before them in time, whenever either arrives.
 
-Each stored point remembers its predecessor. A late point therefore finds its own predecessor in
-the stored point after it, or, if there is none, in the table of each series' newest point. No
-history older than the batch is ever read, however long a series was silent.
+Each point is stored as a *step*, together with its predecessor. A late point therefore finds its
+own predecessor in the step after it, or, if there is none, in the table of each series' newest
+point. No history older than the batch is ever read, however long a series was silent.
 """
 
 from __future__ import annotations
@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratevault.analytics.series import SERIES, points, positive, quote_order
+from ratevault.analytics.series import SERIES, newest_points, positive
 from ratevault.functions.numbers import exact
-from ratevault.functions.utc import Span
 from ratevault.model import CASH_STAGE, STAGE_RATE
-from ratevault.operators.joins import union_all
-from ratevault.operators.ordered import in_order
-from ratevault.sources.scratch import materialize, materialize_measured
-from ratevault.sources.store import Draft
+from ratevault.operators.joins import narrow_history, union_all
+from ratevault.operators.ordered import OrderedGroups
+from ratevault.sources.scratch import materialize
+from ratevault.sources.spans import Span
+from ratevault.sources.store import Draft, Snapshot
 from ratevault.sources.tables import Table
 from ratevault.sources.upserts import UpsertTable
 from ratevault.streaming.job import Batch, StreamJob
@@ -39,31 +39,40 @@ def jump_alerts(threshold: float = 0.05) -> StreamJob:
     """
 
     def jumps(rate: str, previous_rate: str) -> Column:
-        return F.coalesce(F.abs(F.col(rate) - F.col(previous_rate)) > F.col(previous_rate) * exact(threshold), F.lit(False))
+        move = F.abs(F.col(rate) - F.col(previous_rate))
+        return (move > F.col(previous_rate) * exact(threshold)).eqNullSafe(True)
 
     def apply(draft: Draft, batch: Batch) -> None:
-        arrived = points(positive(CASH_FEED.rates(batch[CASH_STAGE])))
-        arrived, measured = materialize_measured(arrived, **Span.measure("rate_timestamp"))
-        newest = draft.before.read(_NEWEST_POINTS)
-        changed = materialize(_changed_steps(draft, union_all([arrived, newest]), Span.of(measured).onwards()))
+        timeline = materialize(_timeline(positive(CASH_FEED.rates(batch[CASH_STAGE])), draft.before))
+        changed = materialize(_changed_steps(timeline))
 
         is_alert, was_alert = jumps("rate", "previous_rate"), jumps("stored.rate", "stored.previous_rate")
         alerts = changed.where(is_alert | was_alert).withColumn("withdrawn", ~is_alert)
         draft.write(_STEPS.changes(draft, changed) | JUMP_ALERTS.changes(draft, alerts))
-        ends = union_all([arrived, newest]).groupBy(*SERIES).agg(F.max(quote_order()).alias("newest"))
-        draft.write({_NEWEST_POINTS: ends.select(*SERIES, "newest.*")}, replaces=True)
+        draft.write({_NEWEST_POINTS: newest_points(timeline)}, replaces=True)
 
     return StreamJob("jump_alerts", (CASH_STAGE,), apply)
 
 
-def _changed_steps(draft: Draft, known_points: DataFrame, affected: Span) -> DataFrame:
-    """The points in ``affected`` whose rate or predecessor is not what was ``stored``."""
-    step = F.struct("rate", "previous_timestamp", "previous_rate")
-    stored = _STEPS.current(draft.before, affected)
-    predecessors = stored.dropna().selectExpr(*SERIES, "previous_timestamp AS rate_timestamp", "previous_rate AS rate")
-    sightings = union_all([known_points, predecessors, stored.select(*_POINT, step.alias("stored"))])
-    timeline = sightings.groupBy(*_KEY).agg(F.max("rate").alias("rate"), F.max("stored").alias("stored"))
+def _step_values() -> Column:
+    return F.struct("rate", "previous_timestamp", "previous_rate")
 
-    linked = in_order(timeline, SERIES, ["rate_timestamp"], sized_by=sightings).with_previous("previous", "rate_timestamp", "rate")
-    steps = linked.rows().selectExpr(*_POINT, "previous.rate_timestamp AS previous_timestamp", "previous.rate AS previous_rate", "stored")
-    return steps.where(affected.holds("rate_timestamp") & ~step.eqNullSafe(F.col("stored")))
+
+def _timeline(arrived: DataFrame, before: Snapshot) -> DataFrame:
+    """The arrived points and the ``stored`` steps after them, which ``may_change``, with their predecessors."""
+    steps = _STEPS.current(before, Span.scan(arrived, "rate_timestamp").onwards())
+    wanted = arrived.groupBy(*SERIES).agg(F.min("rate_timestamp").alias("since"), F.lit(None).alias("until"))
+    steps = narrow_history(steps, "rate_timestamp", wanted)
+
+    open_points = union_all([arrived, steps.select(*_POINT, _step_values().alias("stored"))])
+    predecessors = steps.dropna().select(*SERIES, "previous_timestamp", "previous_rate").toDF(*_POINT)
+    sightings = [open_points.withColumn("may_change", F.lit(True)), predecessors, before.read(_NEWEST_POINTS)]
+    merged = (F.max(name).alias(name) for name in ("rate", "may_change", "stored"))
+    return union_all(sightings).groupBy("rate_timestamp", *SERIES).agg(*merged)
+
+
+def _changed_steps(timeline: DataFrame) -> DataFrame:
+    """The steps whose rate or predecessor is not what was ``stored``."""
+    in_time = OrderedGroups(timeline, SERIES, ["rate_timestamp"])
+    steps = in_time.with_previous(previous_timestamp="rate_timestamp", previous_rate="rate")
+    return steps.where(F.col("may_change") & ~_step_values().eqNullSafe(F.col("stored")))

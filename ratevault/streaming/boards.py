@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratevault.analytics.series import SERIES, quote_order
+from ratevault.analytics.series import SERIES, newest_points
 from ratevault.functions.utc import HOUR, period_start
 from ratevault.model import CASH_STAGE, STAGE_RATE
 from ratevault.operators.joins import union_all
@@ -12,15 +15,15 @@ from ratevault.sources.store import Draft
 from ratevault.sources.tables import Table
 from ratevault.sources.upserts import UpsertTable
 from ratevault.streaming.job import Batch, StreamJob, append_unseen
-from ratevault.vault.feeds import CASH_FEED, FEEDS, QUOTE_KEY
-
-_QUOTE = (*QUOTE_KEY, *CASH_FEED.value_columns)
-_QUOTE_COLUMNS = {name: CASH_STAGE.columns[name] for name in _QUOTE}
+from ratevault.vault.feeds import CASH_FEED, FEEDS, QUOTE_KEY, Feed
 
-DISTINCT_QUOTES = Table("distinct_quotes", _QUOTE_COLUMNS, key=_QUOTE, time="staged_at")
-CURRENT_RATES = Table("current_rates", {**dict.fromkeys(SERIES, "string"), "rate": STAGE_RATE, "rate_timestamp": "timestamp"})
+_QUOTE = {name: CASH_STAGE.columns[name] for name in (*QUOTE_KEY, *CASH_FEED.value_columns)}
+_MIDS = ("open_mid", "high_mid", "low_mid", "close_mid")
 
-_CANDLE_QUOTES = Table("candle_quotes", _QUOTE_COLUMNS, key=_QUOTE, time="staged_at")
+DISTINCT_QUOTES = Table("distinct_quotes", _QUOTE, key=tuple(_QUOTE), time="staged_at")
+CURRENT_RATES = Table(
+    "current_rates", {**dict.fromkeys(SERIES, "string"), "rate": STAGE_RATE, "rate_timestamp": "timestamp"}
+)
 CANDLES = UpsertTable(
     Table(
         "candles",
@@ -28,7 +31,7 @@ CANDLES = UpsertTable(
             "currency_pair": "string",
             "window_start": "timestamp",
             "quote_count": "bigint",
-            **dict.fromkeys(("open_mid", "high_mid", "low_mid", "close_mid"), "double"),
+            **dict.fromkeys(_MIDS, "double"),
             "opened_at": "timestamp",
             "closed_at": "timestamp",
         },
@@ -36,6 +39,7 @@ CANDLES = UpsertTable(
         time="window_start",
     )
 )
+_CANDLE_QUOTES = Table("candle_quotes", _QUOTE, key=tuple(_QUOTE), time="staged_at")
 
 
 def distinct_quotes() -> StreamJob:
@@ -47,34 +51,28 @@ def distinct_quotes() -> StreamJob:
     return StreamJob("distinct_quotes", (CASH_STAGE,), apply)
 
 
-def current_rates() -> StreamJob:
+def current_rates(feeds: Sequence[Feed] = FEEDS) -> StreamJob:
     """Upsert the newest rate of every series into ``CURRENT_RATES``; an older quote never wins.
 
     Most series move in every batch, so the board is rewritten instead of logging its changes.
     """
 
     def apply(draft: Draft, batch: Batch) -> None:
-        rates = union_all([draft.before.read(CURRENT_RATES), *(feed.rates(batch[feed.stage]) for feed in FEEDS)])
-        board = rates.groupBy(*SERIES).agg(F.max(quote_order()).alias("newest")).select(*SERIES, "newest.*")
-        draft.write({CURRENT_RATES: board}, replaces=True)
+        rates = union_all([draft.before.read(CURRENT_RATES), *(feed.rates(batch[feed.stage]) for feed in feeds)])
+        draft.write({CURRENT_RATES: newest_points(rates)}, replaces=True)
 
-    return StreamJob("current_rates", tuple(feed.stage for feed in FEEDS), apply)
+    return StreamJob("current_rates", tuple(feed.stage for feed in feeds), apply)
 
 
 def candles(window_hours: int = 3) -> StreamJob:
     """Keep ``CANDLES`` of the cash mid rate per pair. A late quote is merged into its stored candle."""
     width = window_hours * HOUR
-    key = list(CANDLES.table.key)
 
     def apply(draft: Draft, batch: Batch) -> None:
         quotes = append_unseen(draft, _CANDLE_QUOTES, batch[CASH_STAGE].where("purchase_rate > 0 AND sale_rate > 0"))
-        mid = (F.col("purchase_rate") + F.col("sale_rate")).cast("double") / 2
-        of_one_quote = quotes.select(
-            "currency_code", period_start("staged_at", width), F.lit(1), mid, mid, mid, mid, "staged_at", "staged_at"
-        ).toDF(*CANDLES.table.columns)
         stored = CANDLES.current(draft.before, draft.span(_CANDLE_QUOTES).widened(before=width))
-
-        merged = union_all([stored, of_one_quote.withColumn("is_new", F.lit(True))]).groupBy(*key).agg(
+        pieces = union_all([stored, _as_candles(quotes, width).withColumn("is_new", F.lit(True))])
+        merged = pieces.groupBy(*CANDLES.table.key).agg(
             F.sum("quote_count").alias("quote_count"),
             F.min(F.struct("opened_at", "open_mid")).alias("open"),
             F.max("high_mid").alias("high_mid"),
@@ -85,3 +83,16 @@ def candles(window_hours: int = 3) -> StreamJob:
         draft.write(CANDLES.changes(draft, merged.where("changed").select("*", "open.*", "close.*")))
 
     return StreamJob("candles", (CASH_STAGE,), apply)
+
+
+def _as_candles(quotes: DataFrame, width: int) -> DataFrame:
+    """Each quote as a candle of its own."""
+    mid = (F.col("purchase_rate") + F.col("sale_rate")).cast("double") / 2
+    return quotes.select(
+        F.col("currency_code").alias("currency_pair"),
+        period_start("staged_at", width).alias("window_start"),
+        F.lit(1).alias("quote_count"),
+        *(mid.alias(name) for name in _MIDS),
+        F.col("staged_at").alias("opened_at"),
+        F.col("staged_at").alias("closed_at"),
+    )

@@ -6,28 +6,28 @@ simply matches again the stored quotes that lie within its reach.
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratevault.functions.utc import HOUR, Span
+from ratevault.functions.utc import HOUR
 from ratevault.model import CASH_STAGE, REFERENCE_STAGE, STAGE_RATE
 from ratevault.operators.asof import as_of_join
 from ratevault.operators.joins import union_all
-from ratevault.sources.scratch import materialize_measured
+from ratevault.sources.scratch import materialize_spanned
 from ratevault.sources.store import Draft
 from ratevault.sources.tables import Table
 from ratevault.sources.upserts import UpsertTable
 from ratevault.streaming.job import Batch, StreamJob
 
 _QUOTE = ("rid", "currency_code", "staged_at", "purchase_rate", "sale_rate")
-_MATCH = ("reference_rate", "reference_staged_at")
+_MATCH = {"reference_rate": STAGE_RATE, "reference_staged_at": "timestamp"}
 
 ENRICHED_QUOTES = UpsertTable(
     Table(
         "enriched_quotes",
         {
             **{name: CASH_STAGE.columns[name] for name in _QUOTE},
-            "reference_rate": STAGE_RATE,
-            "reference_staged_at": "timestamp",
+            **_MATCH,
             "buy_premium": "decimal(19,8)",
             "sell_premium": "decimal(19,8)",
         },
@@ -35,11 +35,7 @@ ENRICHED_QUOTES = UpsertTable(
         time="staged_at",
     )
 )
-_PUBLISHED = Table(
-    "published_references",
-    {"currency_code": "string", "reference_rate": STAGE_RATE, "reference_staged_at": "timestamp"},
-    time="reference_staged_at",
-)
+_PUBLISHED = Table("published_references", {"currency_code": "string", **_MATCH}, time="reference_staged_at")
 
 
 def enriched_quotes(max_age_hours: int = 96) -> StreamJob:
@@ -47,21 +43,28 @@ def enriched_quotes(max_age_hours: int = 96) -> StreamJob:
     reach = max_age_hours * HOUR
 
     def apply(draft: Draft, batch: Batch) -> None:
-        published = batch[REFERENCE_STAGE].selectExpr("currency_code", "rate AS reference_rate", "staged_at AS reference_staged_at")
+        published = batch[REFERENCE_STAGE].select("currency_code", "rate", "staged_at").toDF(*_PUBLISHED.columns)
         draft.write({_PUBLISHED: published})
+
         in_reach = ENRICHED_QUOTES.current(draft.before, draft.span(_PUBLISHED).widened(after=reach))
-        quotes = union_all([batch[CASH_STAGE].select(*_QUOTE), in_reach.select(*_QUOTE, F.struct(*_MATCH).alias("stored"))])
-        quotes, measured = materialize_measured(quotes, **Span.measure("staged_at"))
+        revisited = in_reach.select(*_QUOTE, F.struct(*_MATCH).alias("stored"))
+        quotes, span = materialize_spanned(union_all([batch[CASH_STAGE].select(*_QUOTE), revisited]), "staged_at")
+        references = draft.read(_PUBLISHED).union(draft.before.read(_PUBLISHED, span.widened(before=reach)))
 
-        candidates = union_all([draft.read(_PUBLISHED), draft.before.read(_PUBLISHED, Span.of(measured).widened(before=reach))])
-        references = candidates.groupBy("currency_code", "reference_staged_at").agg(F.max("reference_rate").alias("reference_rate"))
-        is_fresh = F.unix_micros("staged_at") - F.unix_micros("reference_staged_at") <= reach
-        changed = (
-            as_of_join(quotes, references, ["currency_code"], "staged_at", "reference_staged_at")
-            .withColumns({name: F.when(is_fresh, F.col(name)) for name in _MATCH})
-            .where(~F.struct(*_MATCH).eqNullSafe(F.col("stored")))
-            .selectExpr("*", "purchase_rate - reference_rate AS buy_premium", "sale_rate - reference_rate AS sell_premium")
-        )
+        changed = _match(quotes, references, reach).where(~F.struct(*_MATCH).eqNullSafe(F.col("stored")))
         draft.write(ENRICHED_QUOTES.changes(draft, changed))
 
     return StreamJob("enriched_quotes", (CASH_STAGE, REFERENCE_STAGE), apply)
+
+
+def _match(quotes: DataFrame, references: DataFrame, reach: int) -> DataFrame:
+    """Add the newest reference at most ``reach`` microseconds before each quote, and the premiums over it."""
+    instants = references.groupBy("currency_code", "reference_staged_at")
+    greatest = instants.agg(F.max("reference_rate").alias("reference_rate"))
+    is_fresh = F.unix_micros("staged_at") - F.unix_micros("reference_staged_at") <= reach
+    return (
+        as_of_join(quotes, greatest, ["currency_code"], "staged_at", "reference_staged_at")
+        .withColumns({name: F.when(is_fresh, F.col(name)) for name in _MATCH})
+        .withColumn("buy_premium", F.col("purchase_rate") - F.col("reference_rate"))
+        .withColumn("sell_premium", F.col("sale_rate") - F.col("reference_rate"))
+    )

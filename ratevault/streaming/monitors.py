@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from ratevault.functions.utc import HOUR, period_number, period_start
 from ratevault.operators.joins import union_all
+from ratevault.operators.ordered import up_to
+from ratevault.sources.spans import Span
 from ratevault.sources.store import Draft
 from ratevault.sources.tables import Table
 from ratevault.sources.upserts import UpsertTable
-from ratevault.streaming.job import Batch, StreamJob, append_unseen, span_of
+from ratevault.streaming.job import Batch, StreamJob, append_unseen
 from ratevault.vault.extract import answered
 from ratevault.vault.feeds import CASH_FEED, FEEDS, Feed
 
@@ -39,32 +41,32 @@ _FAILURES = Table(
     time="fetched_at",
 )
 
+_HEALTH_WINDOW = {"feed": "string", "window_start": "timestamp"}
 _HEALTH_COUNTS = ("deliveries", "fetches", "failed_fetches", "late_fetches")
 FETCH_HEALTH = UpsertTable(
     Table(
         "fetch_health",
-        {"feed": "string", "window_start": "timestamp", **dict.fromkeys(_HEALTH_COUNTS, "bigint"), "last_landed_at": "timestamp"},
-        key=("feed", "window_start"),
+        {**_HEALTH_WINDOW, **dict.fromkeys(_HEALTH_COUNTS, "bigint"), "last_landed_at": "timestamp"},
+        key=tuple(_HEALTH_WINDOW),
         time="window_start",
     )
 )
 _COUNTED_FETCHES = Table(
     "health_fetches",
-    {"feed": "string", "fetch_id": "bigint", "window_start": "timestamp", "failed_fetches": "int", "late_fetches": "int"},
+    {**_HEALTH_WINDOW, "fetch_id": "bigint", "failed_fetches": "int", "late_fetches": "int"},
     key=("feed", "fetch_id"),
     time="window_start",
 )
 
 
-def outages(feed: Feed = CASH_FEED, max_gap_hours: int = 4) -> StreamJob:
-    """Keep in ``OUTAGES`` each source's runs of failed fetches that lie at most this far apart.
+def outages(max_gap_hours: int = 4) -> StreamJob:
+    """Keep in ``OUTAGES`` each desk's runs of failed page fetches that lie at most this far apart.
 
     Failures within one period of that length always share an outage. They are counted per period
     first, which leaves a few rows per source and day to be chained, however often it fails.
     """
     gap = max_gap_hours * HOUR
-    landed = _without_payload(feed)
-    key = list(OUTAGES.table.key)
+    landed = _without_payload(CASH_FEED)
 
     def apply(draft: Draft, batch: Batch) -> None:
         failures = append_unseen(draft, _FAILURES, batch[landed].where(~answered()))
@@ -76,7 +78,7 @@ def outages(feed: Feed = CASH_FEED, max_gap_hours: int = 4) -> StreamJob:
         )
         stored = OUTAGES.current(draft.before, draft.span(_FAILURES).widened(before=gap).onwards())
         merged = _chain(union_all([stored, OUTAGES.table.conform(bursts)]), gap)
-        absorbed = stored.join(merged, key, "left_anti").withColumn("withdrawn", F.lit(True))
+        absorbed = stored.join(merged, list(OUTAGES.table.key), "left_anti").withColumn("withdrawn", F.lit(True))
         grown = merged.join(stored, merged.columns, "left_anti").withColumn("withdrawn", F.lit(False))
         draft.write(OUTAGES.changes(draft, union_all([absorbed, grown])))
 
@@ -87,7 +89,6 @@ def fetch_health(feeds: Sequence[Feed] = FEEDS, window_hours: int = 3) -> Stream
     """Keep in ``FETCH_HEALTH`` the deliveries and the distinct, failed and late fetches per feed and window."""
     width = window_hours * HOUR
     inputs = {feed: _without_payload(feed) for feed in feeds}
-    key = list(FETCH_HEALTH.table.key)
 
     def apply(draft: Draft, batch: Batch) -> None:
         start = period_start("fetched_at", width)
@@ -95,14 +96,16 @@ def fetch_health(feeds: Sequence[Feed] = FEEDS, window_hours: int = 3) -> Stream
         deliveries = union_all(feed.tag(batch[landed]) for feed, landed in inputs.items()).withColumns(
             {"window_start": start, "failed_fetches": ~answered(), "late_fetches": is_late}
         )
-        contributions = [
-            FETCH_HEALTH.current(draft.before, span_of(deliveries, "window_start")),
-            deliveries.selectExpr(*key, "1 AS deliveries", "landed_at AS last_landed_at", "true AS is_new"),
-            append_unseen(draft, _COUNTED_FETCHES, deliveries).withColumn("fetches", F.lit(1)),
-        ]
-        windows = union_all(contributions).groupBy(*key).agg(
+        contributions = union_all(
+            [
+                FETCH_HEALTH.current(draft.before, Span.scan(deliveries, "window_start")),
+                deliveries.selectExpr(*_HEALTH_WINDOW, "1 AS deliveries", "landed_at", "true AS is_new"),
+                append_unseen(draft, _COUNTED_FETCHES, deliveries).withColumn("fetches", F.lit(1)),
+            ]
+        )
+        windows = contributions.groupBy(*_HEALTH_WINDOW).agg(
             *(F.sum(name).alias(name) for name in _HEALTH_COUNTS),
-            F.max("last_landed_at").alias("last_landed_at"),
+            F.max(F.coalesce("landed_at", "last_landed_at")).alias("last_landed_at"),
             F.max("is_new").alias("changed"),
         )
         draft.write(FETCH_HEALTH.changes(draft, windows.where("changed")))
@@ -112,13 +115,14 @@ def fetch_health(feeds: Sequence[Feed] = FEEDS, window_hours: int = 3) -> Stream
 
 def _without_payload(feed: Feed) -> Table:
     """A stream reads every column of its schema, and the monitors have no use for the largest."""
-    return replace(feed.landed, columns={name: kind for name, kind in feed.landed.columns.items() if name not in ("payload", "url")})
+    columns = {name: kind for name, kind in feed.landed.columns.items() if name not in ("payload", "url")}
+    return replace(feed.landed, columns=columns)
 
 
 def _chain(spells: DataFrame, gap: int) -> DataFrame:
     """Merge a source's spells of failure that overlap or lie at most ``gap`` microseconds apart."""
     in_time = Window.partitionBy("exchange_name").orderBy("first_failure", "last_failure")
-    reached = F.max("last_failure").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    reached = F.max("last_failure").over(up_to(in_time, -1))
     return (
         spells.withColumn("starts_anew", F.unix_micros("first_failure") - F.unix_micros(reached) > gap)
         .withColumn("outage", F.count_if("starts_anew").over(in_time))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratevault.sources.store import Store
-from ratevault.vault.mart import MART, Vault
+from ratevault.vault.mart import MART, Vault, exact_sum
 
 
 def export_mart(vault: Vault, target: Store, view: str) -> DataFrame:
@@ -16,14 +16,17 @@ def export_mart(vault: Vault, target: Store, view: str) -> DataFrame:
 
 
 def control_totals(mart: DataFrame) -> DataFrame:
-    """Counts and sums per day and rate type, to be compared between the mart and a copy."""
-    sources = mart.groupBy("rate_date", "rate_type", "source", "currency_pair").agg(
+    """Counts and sums per day and rate type, to be compared between the mart and a copy.
+
+    Spark repeats its input for each distinct count, so the rows are totalled per series first.
+    """
+    series = mart.groupBy("rate_date", "rate_type", "source", "currency_pair").agg(
         F.count("*").alias("rows"),
         F.count("rate").alias("rates"),
-        F.sum("rate").alias("total"),
+        exact_sum("rate").alias("total"),
         F.max("rate_timestamp").alias("last"),
     )
-    return sources.groupBy("rate_date", "rate_type").agg(
+    return series.groupBy("rate_date", "rate_type").agg(
         F.sum("rows").alias("row_count"),
         F.sum("rates").alias("rate_count"),
         F.sum("total").alias("rate_sum"),

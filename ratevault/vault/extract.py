@@ -1,7 +1,7 @@
 """Turn landed payloads into quotes.
 
-Payloads are parsed where they are read. Only the results, and the payloads of rejected fetches,
-are shuffled to drop repeated deliveries.
+Payloads are parsed before repeated deliveries are dropped, so that shuffle moves only the results
+and the payloads of rejected fetches.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from ratevault.functions.entities import PLAIN_ENTITIES
 from ratevault.functions.numbers import parse_number
 from ratevault.functions.utc import utc_date
 from ratevault.model import MAX_STAGE_PAIR_LENGTH, MAX_STAGE_SOURCE_LENGTH, STAGE_RATE
+from ratevault.operators.sizes import spread_over_cores
 
 # The address behind a desk's rates for amounts from 1000; %s is the base currency in lower case.
 QUOTE_ADDRESS = "/detailed/%s?tab=1000"
@@ -38,17 +39,17 @@ def cash_quotes(pages: DataFrame, address: str = QUOTE_ADDRESS) -> DataFrame:
     The rates are the texts of the first two anchors that lead to ``address``.
     """
     wanted = F.replace(F.lit(address), F.lit("%s"), F.lower(F.substring("currency_code", 1, 3)))
-    links = F.col("links")
+    lacks_rate = F.col("purchase_rate").isNull() | F.col("sale_rate").isNull()
+    fault = F.when(F.get("links", 1).isNull(), "too_few_links").when(lacks_rate, "bad_number")
     parsed = (
         _screened(pages)
-        .withColumn("links", anchors_to(F.when(F.col("reason").isNull(), F.col("payload")), wanted, PLAIN_ENTITIES))
-        .withColumn("rates", F.transform(F.slice(links, 1, 2), _anchor_rate))
+        .withColumn("wanted", wanted)
+        .withColumn("links", anchors_to(_usable_payload(), F.col("wanted"), PLAIN_ENTITIES))
+        .withColumn("rates", F.transform(F.slice("links", 1, 2), _anchor_rate))
         .withColumns({"purchase_rate": F.get("rates", 0), "sale_rate": F.get("rates", 1)})
+        .withColumn("reason", F.coalesce("reason", fault))
     )
-    fault = F.when(F.get(links, 1).isNull(), "too_few_links").when(
-        F.col("purchase_rate").isNull() | F.col("sale_rate").isNull(), "bad_number"
-    )
-    return _once_per_fetch(parsed, fault, "links", "rates")
+    return _once_per_fetch(parsed.drop("wanted", "links", "rates"))
 
 
 def reference_rates(documents: DataFrame) -> DataFrame:
@@ -57,14 +58,18 @@ def reference_rates(documents: DataFrame) -> DataFrame:
     The rate is the document's first Value. A document without a Record is a day without a rate,
     which is told apart from real faults.
     """
+    fault = (
+        F.when(F.col("outline.has_record").isNull(), "malformed")
+        .when(~F.col("outline.has_record"), "no_record")
+        .when(F.col("rate").isNull(), "bad_number")
+    )
     parsed = (
         _screened(documents)
-        .withColumn("outline", document_outline(F.when(F.col("reason").isNull(), F.col("payload"))))
+        .withColumn("outline", document_outline(_usable_payload()))
         .withColumns({"rate": parse_number(F.col("outline.first_value"), STAGE_RATE), "rate_date": requested_date()})
+        .withColumn("reason", F.coalesce("reason", fault))
     )
-    has_record = F.col("outline.has_record")
-    fault = F.when(has_record.isNull(), "malformed").when(~has_record, "no_record")
-    return _once_per_fetch(parsed, fault.when(F.col("rate").isNull(), "bad_number"), "outline")
+    return _once_per_fetch(parsed.drop("outline"))
 
 
 def rate_board(pages: DataFrame, address: str = BOARD_ADDRESS) -> DataFrame:
@@ -77,21 +82,23 @@ def rate_board(pages: DataFrame, address: str = BOARD_ADDRESS) -> DataFrame:
         slot = F.regexp_extract(href(anchor, PLAIN_ENTITIES), address, 0)
         return F.struct(slot.alias("slot"), _anchor_rate(anchor).alias("rate"))
 
-    boards = pages.where(answered()).select("fetch_id", F.transform(anchors("payload"), entry).alias("entries"))
-    entries = (
-        boards.dropDuplicates(["fetch_id"])
+    in_page = Window.partitionBy("fetch_id", "slot").orderBy("position")
+    return (
+        spread_over_cores(pages.where(answered()))
+        .select("fetch_id", F.transform(anchors("payload"), entry).alias("entries"))
+        .dropDuplicates(["fetch_id"])
         .select("fetch_id", F.posexplode("entries").alias("position", "entry"))
         .select("fetch_id", "position", "entry.*")
         .where(F.col("slot") != "")
-    )
-    in_page = Window.partitionBy("fetch_id", "slot").orderBy("position")
-    paired = entries.withColumns({"number": F.row_number().over(in_page), "sale_rate": F.lead("rate").over(in_page)})
-    return paired.where("number = 1").select(
-        "fetch_id",
-        F.upper(F.regexp_extract("slot", address, 1)).alias("currency"),
-        F.regexp_extract("slot", address, 2).alias("tier"),
-        F.col("rate").alias("purchase_rate"),
-        "sale_rate",
+        .withColumns({"number": F.row_number().over(in_page), "sale_rate": F.lead("rate").over(in_page)})
+        .where("number = 1")
+        .select(
+            "fetch_id",
+            F.upper(F.regexp_extract("slot", address, 1)).alias("currency"),
+            F.regexp_extract("slot", address, 2).alias("tier"),
+            F.col("rate").alias("purchase_rate"),
+            "sale_rate",
+        )
     )
 
 
@@ -99,7 +106,7 @@ def history_records(documents: DataFrame) -> DataFrame:
     """One row per Record of the answered documents, with its date and its price for one unit."""
     copied = ["exchange_name", "currency_code"]
     records = (
-        documents.where(answered())
+        spread_over_cores(documents.where(answered()))
         .select("fetch_id", *copied, document_records(F.col("payload")).alias("records"))
         .dropDuplicates(["fetch_id"])
         .select("fetch_id", *copied, F.posexplode("records").alias("position", "record"))
@@ -117,7 +124,8 @@ def history_records(documents: DataFrame) -> DataFrame:
 
 def link_texts(pages: DataFrame, pattern: str) -> DataFrame:
     """For any ``page_id`` and ``html``: how many anchors lead to ``pattern``, and the first two texts."""
-    texts = pages.select("page_id", anchors_to("html", F.lit(pattern)).alias("links")).select(
+    links = pages.select("page_id", anchors_to("html", F.lit(pattern)).alias("links"))
+    texts = links.select(
         "page_id",
         F.coalesce(F.array_size("links"), F.lit(0)).alias("match_count"),
         F.transform(F.slice("links", 1, 2), lambda anchor: anchor_text(anchor)).alias("texts"),
@@ -136,10 +144,13 @@ def _screened(fetches: DataFrame) -> DataFrame:
         | (F.length("currency_code") > MAX_STAGE_PAIR_LENGTH)
         | (F.length("exchange_name") > MAX_STAGE_SOURCE_LENGTH)
     )
-    return fetches.withColumn("reason", F.when(~answered(), "http_status").when(bad_key, "bad_key"))
+    return spread_over_cores(fetches).withColumn("reason", F.when(~answered(), "http_status").when(bad_key, "bad_key"))
+
+
+def _usable_payload() -> Column:
+    return F.when(F.col("reason").isNull(), F.col("payload"))
 
 
-def _once_per_fetch(parsed: DataFrame, fault: Column, *helpers: str) -> DataFrame:
-    judged = parsed.withColumn("reason", F.coalesce("reason", fault)).drop(*helpers)
-    light = judged.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
-    return light.dropDuplicates(["fetch_id"])
+def _once_per_fetch(judged: DataFrame) -> DataFrame:
+    rejected_payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
+    return judged.withColumn("payload", rejected_payload).dropDuplicates(["fetch_id"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ratevault import model
 from ratevault.functions.keys import link_key
 from ratevault.functions.utc import date_in_zone
+from ratevault.sources.store import Tables
 from ratevault.sources.tables import Table
 from ratevault.vault import extract
 
@@ -112,3 +113,8 @@ FEEDS = (CASH_FEED, REFERENCE_FEED)
 
 # Stage rows, by the feed that they belong to.
 Stages = Mapping[Feed, DataFrame]
+
+
+def read_stages(tables: Tables, feeds: Sequence[Feed] = FEEDS) -> Stages:
+    """The whole stage of each feed."""
+    return {feed: tables.read(feed.stage) for feed in feeds}

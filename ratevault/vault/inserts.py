@@ -1,25 +1,22 @@
 """The rows that staged quotes add to each vault table. Nothing here writes to the vault.
 
-Keys are hashes of business values, so the stage is never joined to a hub or the link to find
-them. Hub and link rows come from the *offers*, a summary with one row per source, pair and type.
+Keys are hashes of business values, so the stage is never joined to a hub or the link to find them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratevault.functions.keys import hash_key, satellite_key
-from ratevault.functions.utc import Span
 from ratevault.model import LINK, PAIR_HUB, SATELLITE, TYPE_HUB, UNLOADABLE_ROWS
-from ratevault.operators.joins import fits_broadcast, union_all
-from ratevault.sources.scratch import materialize_measured
+from ratevault.operators.joins import narrow_history, union_all
+from ratevault.sources.scratch import materialize_spanned
 from ratevault.sources.store import Snapshot
 from ratevault.sources.tables import Table
-from ratevault.vault.feeds import Stages
+from ratevault.vault.feeds import Feed, Stages
 from ratevault.vault.marks import is_loadable
 
 # Orders of offers. Among those that bring the same new key, the first one is recorded.
@@ -27,45 +24,39 @@ FIRST_LOADER = ("precedence", "exchange_name")
 SHORTEST_PAIR = ("pair_length", *FIRST_LOADER)
 
 
-@dataclass(frozen=True)
 class Offers:
-    """The links that some stage rows ask for, as a stored table.
+    """What the ``due`` rows of some stages offer to a vault, stamped with ``load_date``.
 
-    ``first_due`` and ``last_due`` bound the times of a link's due rows and are null if it has
-    none. ``span`` covers the due rows of all links.
+    Creating this stores a summary with one row per source, pair and rate type, which is all that
+    hubs and links need. ``span`` covers the times of the due rows; later reads of the stage and
+    the satellite are limited to it.
     """
 
-    rows: DataFrame
-    span: Span
-
-    @classmethod
-    def of(cls, stages: Stages, due: Column, load_date: Column) -> Offers:
-        due_at = F.when(due, F.col("staged_at"))
-        summary = F.min(due_at).alias("first_due"), F.max(due_at).alias("last_due"), F.min(load_date).alias("load_date")
-        offers = union_all(
-            feed.with_links(rows.groupBy("exchange_name", "currency_code").agg(*summary)).withColumns(
-                {"precedence": F.lit(feed.precedence), "pair_length": F.length("currency_code")}
-            )
-            for feed, rows in stages.items()
-        )
-        stored, measured = materialize_measured(offers, **Span.measure("first_due", "last_due"))
-        return cls(stored, Span.of(measured))
+    def __init__(self, stages: Stages, due: Column, load_date: Column) -> None:
+        self._stages = {feed: rows.withColumn("load_date", load_date) for feed, rows in stages.items()}
+        self._is_due = due
+        summary = union_all(self._summarise(feed, rows) for feed, rows in self._stages.items())
+        self._summary, self.span = materialize_spanned(summary, "since", "until")
+        self._due_links = self._summary.where("since IS NOT NULL")
 
-    @property
-    def due(self) -> DataFrame:
-        return self.rows.where(F.col("first_due").isNotNull())
+    def absent_rows(self, vault: Snapshot, link_order: Sequence[str] = SHORTEST_PAIR) -> dict[Table, DataFrame]:
+        """The hub, link and satellite rows that the vault lacks."""
+        held = self.held(vault.read(SATELLITE, self.span))
+        satellite = self.observations().join(held, held.columns, "left_anti")
+        return self.hub_rows(vault) | self.link_rows(vault, link_order) | {SATELLITE: satellite}
 
     def hub_rows(self, vault: Snapshot) -> dict[Table, DataFrame]:
         """The absent pairs and rate types. A source offers its types even without due rows."""
         return {
-            PAIR_HUB: _new_hub_rows(self.due, "currency_code", PAIR_HUB, vault),
-            TYPE_HUB: _new_hub_rows(self.rows, "rate_type", TYPE_HUB, vault),
+            PAIR_HUB: _new_hub_rows(self._due_links, "currency_code", PAIR_HUB, vault),
+            TYPE_HUB: _new_hub_rows(self._summary, "rate_type", TYPE_HUB, vault),
         }
 
     def link_rows(self, vault: Snapshot, order: Sequence[str] = SHORTEST_PAIR) -> dict[Table, DataFrame]:
         """The absent links. Keys have no separator, so offers can hash alike; ``order`` picks one."""
         first = F.min(F.struct(*order, "currency_code", "rate_type", "load_date")).alias("first")
-        links = self.due.groupBy("link_hk").agg(first).select(
+        firsts = self._due_links.groupBy("link_hk").agg(first)
+        links = firsts.select(
             "link_hk",
             hash_key("first.currency_code").alias("currency_pair_hk"),
             hash_key("first.rate_type").alias("rate_type_hk"),
@@ -74,36 +65,41 @@ class Offers:
         )
         return {LINK: links.join(vault.read(LINK), "link_hk", "left_anti")}
 
+    def observations(self) -> DataFrame:
+        """One satellite row per observation among the due stage rows, held already or not."""
+        due = self._is_due & self.span.holds("staged_at")
+        rates = union_all(feed.observations(rows.where(due), "load_date") for feed, rows in self._stages.items())
+        named = {
+            "exchange_rate_hk": satellite_key("currency_code", "rate_type", "staged_at"),
+            "rate_value": F.col("rate"),
+            "rate_timestamp": F.col("staged_at"),
+            "record_source": F.col("exchange_name"),
+        }
+        return SATELLITE.conform(rates.withColumns(named))
+
     def nearby(self, satellite: DataFrame) -> DataFrame:
-        """Narrow the satellite, without a shuffle, to rows that a due observation could repeat."""
+        """Narrow the satellite, without a shuffle, towards the rows that a due observation could repeat."""
         in_span = satellite.where(self.span.holds("rate_timestamp"))
-        if not fits_broadcast(self.rows):
-            return in_span
-        bounds = self.due.select(F.col("link_hk").alias("offered_hk"), "first_due", "last_due")
-        is_near = F.expr("link_hk = offered_hk AND rate_timestamp BETWEEN first_due AND last_due")
-        return in_span.join(F.broadcast(bounds), is_near, "left_semi")
+        return narrow_history(in_span, "rate_timestamp", self._due_links.select("link_hk", "since", "until"))
 
     def held(self, satellite: DataFrame) -> DataFrame:
         """The distinct ``link_hk`` and ``rate_timestamp`` of the :meth:`nearby` satellite rows."""
         return self.nearby(satellite).select("link_hk", "rate_timestamp").distinct()
 
-
-def satellite_rows(stages: Stages, due: Column, load_date: Column) -> DataFrame:
-    """One satellite row per observation among the due stage rows, held already or not."""
-    observations = union_all(
-        feed.observations(rows.where(due).withColumn("load_date", load_date), "load_date")
-        for feed, rows in stages.items()
-    )
-    named = {
-        "exchange_rate_hk": satellite_key("currency_code", "rate_type", "staged_at"),
-        "rate_value": F.col("rate"),
-        "rate_timestamp": F.col("staged_at"),
-        "record_source": F.col("exchange_name"),
-    }
-    return SATELLITE.conform(observations.withColumns(named))
+    def _summarise(self, feed: Feed, staged: DataFrame) -> DataFrame:
+        """One row per link, with the times ``since`` and ``until`` of its due rows, null without any."""
+        due_at = F.when(self._is_due, F.col("staged_at"))
+        pairs = staged.groupBy("exchange_name", "currency_code").agg(
+            F.min(due_at).alias("since"),
+            F.max(due_at).alias("until"),
+            F.min("load_date").alias("load_date"),
+            F.lit(feed.precedence).alias("precedence"),
+            F.length("currency_code").alias("pair_length"),
+        )
+        return feed.with_links(pairs)
 
 
-def unloadable_rows(stages: Stages, due: Column, vault: Snapshot) -> DataFrame:
+def unloadable_rows(stages: Stages, due: Column, vault: Snapshot) -> dict[Table, DataFrame]:
     """The due stage rows whose source name is too long and that are not in quarantine yet."""
     rows = union_all(
         feed.tag(staged.where(due & ~is_loadable())).withColumns(
@@ -111,7 +107,7 @@ def unloadable_rows(stages: Stages, due: Column, vault: Snapshot) -> DataFrame:
         )
         for feed, staged in stages.items()
     )
-    return rows.join(vault.read(UNLOADABLE_ROWS), list(UNLOADABLE_ROWS.key), "left_anti")
+    return {UNLOADABLE_ROWS: rows.join(vault.read(UNLOADABLE_ROWS), list(UNLOADABLE_ROWS.key), "left_anti")}
 
 
 def _new_hub_rows(offers: DataFrame, business_key: str, hub: Table, vault: Snapshot) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Every load reads one snapshot and makes one commit, so readers see all of it or none of it. A load
 that stops leaves no trace in the tables and moves no mark: the way to resume is to run it again.
-Loads may run at the same time; a key that another load commits first is left out. Each function
+Loads may run at the same time; a key that another load commits first is left out. Each load
 returns its committed draft, from which the inserted rows and their counts can be read.
 """
 
@@ -15,17 +15,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratevault.functions.utc import instant
-from ratevault.model import FIRST_MARK, SATELLITE, SATELLITE_CORRECTIONS, UNLOADABLE_ROWS
+from ratevault.model import FIRST_MARK, SATELLITE, SATELLITE_CORRECTIONS
 from ratevault.operators.joins import lookup_join, union_all
-from ratevault.sources.store import Draft, Store
+from ratevault.sources.scratch import materialize
+from ratevault.sources.store import Draft, Snapshot, Store
 from ratevault.sources.tables import Table
-from ratevault.vault.feeds import FEEDS, QUOTE_KEY, Feed, Stages
-from ratevault.vault.inserts import FIRST_LOADER, SHORTEST_PAIR, Offers, satellite_rows, unloadable_rows
-from ratevault.vault.marks import SOURCE_MARKS, is_loadable, is_pending, take_marks, with_marks
+from ratevault.vault.feeds import FEEDS, QUOTE_KEY, Feed, Stages, read_stages
+from ratevault.vault.inserts import FIRST_LOADER, SHORTEST_PAIR, Offers, unloadable_rows
+from ratevault.vault.marks import is_loadable, is_pending, take_marks, with_marks
+from ratevault.vault.mart import CORRECTED_COLUMNS
 
 LOAD_OUTCOMES = Table(
     "strict_load_outcomes",
-    {"feed": "string", "source": "string", "pending_rows": "bigint", "conflicts": "bigint", "outcome": "string"},
+    {
+        "load_time": "timestamp",
+        "feed": "string",
+        "source": "string",
+        "pending_rows": "bigint",
+        "conflicts": "bigint",
+        "outcome": "string",
+    },
 )
 
 
@@ -43,24 +52,27 @@ def load_pending(
     """
     due = is_pending() if until is None else is_pending() & (F.col("staged_at") <= instant(until))
     with warehouse.draft(as_of=as_of) as draft:
-        insert_quotes(draft, _marked_stages(draft, feeds), due, instant(load_time))
+        _insert(draft, _marked_stages(draft, feeds), due, load_time)
     return draft
 
 
+def catch_up(warehouse: Store, load_times: Iterable[datetime], feeds: Sequence[Feed] = FEEDS) -> list[Draft]:
+    """Run the loads of a missed schedule in order, each with the rows staged up to its time."""
+    return [load_pending(warehouse, load_time, feeds, until=load_time) for load_time in sorted(load_times)]
+
+
 def bootstrap(warehouse: Store, load_time: datetime, feeds: Sequence[Feed] = FEEDS) -> Draft:
     """Load the whole of the stages, whatever the marks say: a first run or a rebuild."""
     with warehouse.draft() as draft:
-        stages = {feed: draft.before.read(feed.stage) for feed in feeds}
-        everything = _where(stages, F.col("staged_at") > instant(FIRST_MARK))
-        insert_quotes(draft, everything, F.lit(True), instant(load_time), link_order=FIRST_LOADER)
+        everything = _where(read_stages(draft.before, feeds), F.col("staged_at") > instant(FIRST_MARK))
+        _insert(draft, everything, F.lit(True), load_time, link_order=FIRST_LOADER)
     return draft
 
 
 def onboard_sources(warehouse: Store, load_time: datetime, feeds: Sequence[Feed] = FEEDS) -> Draft:
     """Load only the sources that the satellite has never seen; all others keep their marks."""
     with warehouse.draft() as draft:
-        newcomers = _where(_marked_stages(draft, feeds), ~F.col("is_known"))
-        insert_quotes(draft, newcomers, is_pending(), instant(load_time))
+        _insert(draft, _where(_marked_stages(draft, feeds), ~F.col("is_known")), is_pending(), load_time)
     return draft
 
 
@@ -71,29 +83,10 @@ def backfill(warehouse: Store, feeds: Sequence[Feed] = FEEDS) -> Draft:
     """
     with warehouse.draft() as draft:
         loaded_before = _where(_marked_stages(draft, feeds), F.col("has_mark"))
-        insert_quotes(draft, loaded_before, ~is_pending(), F.col("mark"))
+        draft.write(Offers(loaded_before, ~is_pending(), F.col("mark")).absent_rows(draft.before))
     return draft
 
 
-def catch_up(warehouse: Store, load_times: Iterable[datetime], feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """Run the loads of a missed schedule in order, and report what each source gained from each."""
-
-    def gains(load: Draft) -> DataFrame:
-        gained = load.read(SATELLITE).groupBy("load_date", F.col("record_source").alias("source"))
-        summary = gained.agg(
-            F.count("*").alias("inserted_rows"),
-            F.min("rate_timestamp").alias("first_timestamp"),
-            F.max("rate_timestamp").alias("last_timestamp"),
-        )
-        return summary.join(load.read(SOURCE_MARKS).toDF("source", "mark"), "source", "left")
-
-    loads = [load_pending(warehouse, load_time, feeds, until=load_time) for load_time in sorted(load_times)]
-    previous_mark = F.coalesce("mark", instant(FIRST_MARK)).alias("previous_mark")
-    return union_all(map(gains, loads)).select(
-        "load_date", "source", previous_mark, "inserted_rows", "first_timestamp", "last_timestamp"
-    )
-
-
 def load_strictly(warehouse: Store, load_time: datetime, feeds: Sequence[Feed] = FEEDS) -> Draft:
     """Load a source's pending rows only if none of them breaks a constraint.
 
@@ -104,17 +97,17 @@ def load_strictly(warehouse: Store, load_time: datetime, feeds: Sequence[Feed] =
     with warehouse.draft() as draft:
         stages = _marked_stages(draft, feeds)
         outcomes = union_all(_outcomes(feed, rows) for feed, rows in stages.items())
-        draft.write({LOAD_OUTCOMES: outcomes}, replaces=True)
-
-        failed = F.max(F.col("outcome") == "key_conflict").over(Window.partitionBy("source"))
-        verdicts = draft.read(LOAD_OUTCOMES).withColumn("keeps_mark", failed).where("outcome = 'committed'")
-        verdicts = verdicts.select("feed", F.col("source").alias("exchange_name"), "keeps_mark")
-        passed = {
-            feed: lookup_join(rows, verdicts.where(F.col("feed") == feed.name).drop("feed"), "exchange_name")
-            for feed, rows in stages.items()
-        }
+        draft.write({LOAD_OUTCOMES: outcomes.withColumn("load_time", instant(load_time))})
+
+        fails_somewhere = F.max(F.col("outcome") == "key_conflict").over(Window.partitionBy("source"))
+        committed = draft.read(LOAD_OUTCOMES).withColumn("keeps_mark", fails_somewhere).where("outcome = 'committed'")
+
+        def passed(feed: Feed) -> DataFrame:
+            sources = committed.where(F.col("feed") == feed.name).selectExpr("source AS exchange_name", "keeps_mark")
+            return lookup_join(stages[feed], sources, "exchange_name", salt_by=["staged_at"])
+
         load_date = F.when(F.col("keeps_mark"), F.col("mark")).otherwise(instant(load_time))
-        insert_quotes(draft, passed, is_pending(), load_date)
+        draft.write(Offers({feed: passed(feed) for feed in feeds}, is_pending(), load_date).absent_rows(draft.before))
     return draft
 
 
@@ -123,54 +116,41 @@ def merge_keys(
 ) -> Draft:
     """Insert only the hub and link rows of the next load. No mark moves."""
     with warehouse.draft() as draft:
-        offers = Offers.of(_where(_marked_stages(draft, feeds), is_loadable()), is_pending(), instant(load_time))
+        offers = Offers(_where(_marked_stages(draft, feeds), is_loadable()), is_pending(), instant(load_time))
         draft.write((offers.hub_rows(draft.before) if hubs else {}) | (offers.link_rows(draft.before) if links else {}))
     return draft
 
 
-def insert_quotes(
-    draft: Draft, stages: Stages, due: Column, load_date: Column, link_order: Sequence[str] = SHORTEST_PAIR
-) -> None:
-    """Write the absent hub, link and satellite rows of the ``due`` stage rows; quarantine the rest."""
-    vault, loadable = draft.before, _where(stages, is_loadable())
-    offers = Offers.of(loadable, due, load_date)
-    held = offers.held(vault.read(SATELLITE, offers.span))
-    draft.write(
-        {
-            **offers.hub_rows(vault),
-            **offers.link_rows(vault, link_order),
-            SATELLITE: satellite_rows(loadable, due, load_date).join(held, held.columns, "left_anti"),
-            UNLOADABLE_ROWS: unloadable_rows(stages, due, vault),
-        }
-    )
-
-
 def merge_quotes(draft: Draft, stages: Stages, load_time: datetime) -> None:
     """Write all of the stage rows, with no mark, so that the order of arrival does not matter.
 
     An observation that the satellite holds with a lesser rate or date gets a correction.
     """
-    vault, loadable = draft.before, _where(stages, is_loadable())
-    everything, load_date = F.lit(True), instant(load_time)
-    offers = Offers.of(loadable, everything, load_date)
-    writes = {
-        **offers.hub_rows(vault),
-        **offers.link_rows(vault),
-        SATELLITE: satellite_rows(loadable, everything, load_date),
-        UNLOADABLE_ROWS: unloadable_rows(stages, everything, vault),
-    }
+    vault, everything = draft.before, F.lit(True)
+    offers = Offers(_where(stages, is_loadable()), everything, instant(load_time))
+    rates = {SATELLITE: offers.observations()}
     if vault.has_rows(SATELLITE):
-        value = F.struct("rate_value", "rate_date")
+        value = F.struct(*CORRECTED_COLUMNS)
         stored = union_all(vault.read(table, offers.span) for table in (SATELLITE, SATELLITE_CORRECTIONS))
         held = offers.nearby(stored).groupBy(*SATELLITE.key).agg(F.max(value).alias("held"))
-        compared = writes[SATELLITE].join(held, list(SATELLITE.key), "left")
-        writes[SATELLITE] = compared.where(F.col("held").isNull())
-        writes[SATELLITE_CORRECTIONS] = compared.where(value > F.col("held"))
-    draft.write(writes)
+        compared = materialize(offers.observations().join(held, list(SATELLITE.key), "left"))
+        rates = {
+            SATELLITE: compared.where(F.col("held").isNull()),
+            SATELLITE_CORRECTIONS: compared.where(value > F.col("held")),
+        }
+    draft.write(offers.hub_rows(vault) | offers.link_rows(vault) | rates | unloadable_rows(stages, everything, vault))
+
+
+def _insert(
+    draft: Draft, stages: Stages, due: Column, load_time: datetime, link_order: Sequence[str] = SHORTEST_PAIR
+) -> None:
+    """Write the absent vault rows of the ``due`` stage rows, and quarantine those that do not fit."""
+    offers = Offers(_where(stages, is_loadable()), due, instant(load_time))
+    draft.write(offers.absent_rows(draft.before, link_order) | unloadable_rows(stages, due, draft.before))
 
 
 def _marked_stages(draft: Draft, feeds: Sequence[Feed]) -> Stages:
-    return with_marks({feed: draft.before.read(feed.stage) for feed in feeds}, take_marks(draft))
+    return with_marks(read_stages(draft.before, feeds), take_marks(draft))
 
 
 def _where(stages: Stages, condition: Column) -> Stages:
@@ -181,14 +161,17 @@ def _outcomes(feed: Feed, marked: DataFrame) -> DataFrame:
     """Per source: its distinct pending rows, the quotes among them that disagree, and the verdict."""
     pending = marked.where(is_pending()).select(*QUOTE_KEY, *feed.value_columns).distinct()
     quotes = pending.groupBy(*QUOTE_KEY).agg(F.count("*").alias("versions"))
-    counted = union_all([quotes, marked.select("exchange_name", F.lit(0).alias("versions"))])
-    sources = counted.groupBy("exchange_name").agg(
-        F.sum("versions").alias("pending_rows"), F.count_if(F.col("versions") > 1).alias("conflicts")
-    )
+    every_source = marked.select("exchange_name", F.lit(0).alias("versions"))
     outcome = (
         F.when(~is_loadable(), "name_too_long")
         .when(F.col("conflicts") > 0, "key_conflict")
         .when(F.col("pending_rows") == 0, "nothing_new")
         .otherwise("committed")
     )
-    return feed.tag(sources.withColumn("outcome", outcome).withColumnRenamed("exchange_name", "source"))
+    return feed.tag(
+        union_all([quotes, every_source])
+        .groupBy("exchange_name")
+        .agg(F.sum("versions").alias("pending_rows"), F.count_if(F.col("versions") > 1).alias("conflicts"))
+        .withColumn("outcome", outcome)
+        .withColumnRenamed("exchange_name", "source")
+    )

@@ -41,7 +41,10 @@ def with_marks(stages: Stages, stored_marks: DataFrame) -> Stages:
         "has_mark": F.col("mark").isNotNull(),
         "mark": F.coalesce("mark", instant(FIRST_MARK)),
     }
-    return {feed: lookup_join(rows, known, "exchange_name", "left").withColumns(added) for feed, rows in stages.items()}
+    return {
+        feed: lookup_join(rows, known, "exchange_name", "left", salt_by=["staged_at"]).withColumns(added)
+        for feed, rows in stages.items()
+    }
 
 
 def marked_by(stages: Stages, satellite: DataFrame) -> Stages:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratevault.model import LINK, PAIR_HUB, SATELLITE, SATELLITE_CORRECTIONS, TYPE_HUB, VAULT_RATE, VAULT_TABLES
 from ratevault.operators.joins import lookup_join
-from ratevault.sources.store import Snapshot
+from ratevault.sources.store import Tables
 from ratevault.sources.tables import Table
 
 MART = Table(
@@ -26,7 +26,23 @@ MART = Table(
 )
 
 # What a correction changes in a satellite row, in the order in which corrections are compared.
-CORRECTED_COLUMNS = ("rate_value", "rate_date", "load_date")
+CORRECTED_COLUMNS = ("rate_value", "rate_date")
+
+
+def exact_sum(rate: str) -> Column:
+    """The sum of vault rates in the widest decimal, which no number of rows overflows."""
+    return F.sum(F.col(rate).cast("decimal(38,6)"))
+
+
+def corrected_satellite(tables: Tables) -> DataFrame:
+    """The satellite with the best correction of each observation applied."""
+    satellite = tables.read(SATELLITE)
+    if not tables.has_rows(SATELLITE_CORRECTIONS):
+        return satellite
+    corrections = tables.read(SATELLITE_CORRECTIONS).groupBy(*SATELLITE.key)
+    best = corrections.agg(F.max(F.struct(*CORRECTED_COLUMNS)).alias("best"))
+    corrected = {name: F.coalesce(f"best.{name}", name) for name in CORRECTED_COLUMNS}
+    return SATELLITE.conform(lookup_join(satellite, best, SATELLITE.key, "left").withColumns(corrected))
 
 
 @dataclass(frozen=True)
@@ -39,20 +55,9 @@ class Vault:
     satellite: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> Vault:
-        """The vault in a plain input folder."""
-        return cls(*(table.read(spark, folder) for table in VAULT_TABLES))
-
-    @classmethod
-    def of(cls, snapshot: Snapshot) -> Vault:
-        """The vault of a warehouse, with all corrections applied."""
-        satellite = snapshot.read(SATELLITE)
-        if snapshot.has_rows(SATELLITE_CORRECTIONS):
-            corrections = snapshot.read(SATELLITE_CORRECTIONS).groupBy(*SATELLITE.key)
-            best = corrections.agg(F.max(F.struct(*CORRECTED_COLUMNS)).alias("best"))
-            corrected = {name: F.coalesce(f"best.{name}", name) for name in CORRECTED_COLUMNS}
-            satellite = SATELLITE.conform(lookup_join(satellite, best, SATELLITE.key, "left").withColumns(corrected))
-        return cls(snapshot.read(PAIR_HUB), snapshot.read(TYPE_HUB), snapshot.read(LINK), satellite)
+    def of(cls, tables: Tables) -> Vault:
+        """The vault of an input folder or a warehouse, with all corrections applied."""
+        return cls(tables.read(PAIR_HUB), tables.read(TYPE_HUB), tables.read(LINK), corrected_satellite(tables))
 
     def tables(self) -> dict[Table, DataFrame]:
         return dict(zip(VAULT_TABLES, (self.pairs, self.types, self.links, self.satellite)))
@@ -61,16 +66,20 @@ class Vault:
         """Every link with its ``currency_pair`` and ``rate_type``, each null where its hub row is missing."""
         pairs = self.pairs.selectExpr("currency_pair_hk", "currency_pair_id AS currency_pair")
         types = self.types.selectExpr("rate_type_hk", "rate_type_id AS rate_type")
-        return lookup_join(lookup_join(self.links, pairs, "currency_pair_hk", "left"), types, "rate_type_hk", "left")
+        with_pair = lookup_join(self.links, pairs, "currency_pair_hk", "left", salt_by=["link_hk"])
+        return lookup_join(with_pair, types, "rate_type_hk", "left", salt_by=["link_hk"])
 
-    def history(self) -> DataFrame:
-        """One row per satellite row: the mart's columns, its keys and its ``load_date``, unsorted.
+    def named_satellite(self) -> DataFrame:
+        """Every satellite row with the names and hub keys of its link, null where unresolved.
 
         The hubs are joined to the link first, so the satellite takes part in a single join.
         """
-        names = self.named_links().select("link_hk", "currency_pair", "rate_type")
-        rows = self.satellite.withColumnsRenamed({"record_source": "source", "rate_value": "rate"})
-        return lookup_join(rows, names, "link_hk", "left")
+        names = self.named_links().drop("load_date", "record_source")
+        return lookup_join(self.satellite, names, "link_hk", "left", salt_by=["rate_timestamp"])
+
+    def history(self) -> DataFrame:
+        """The :meth:`named_satellite` under the mart's column names, unsorted."""
+        return self.named_satellite().withColumnsRenamed({"record_source": "source", "rate_value": "rate"})
 
     def quotes(self) -> DataFrame:
         """The rows of :meth:`history` in which no mart column is null: the input of all reports."""

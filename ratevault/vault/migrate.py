@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from ratevault.functions.keys import hash_key, link_key, timestamp_text
 from ratevault.functions.utc import date_in_zone
-from ratevault.model import BUY, SATELLITE, SELL, VAULT_TABLES
-from ratevault.operators.joins import lookup_join
+from ratevault.model import BUY, LINK, SATELLITE, SELL, VAULT_TABLES
+from ratevault.operators.joins import lookup_join, union_all
 from ratevault.sources.scratch import materialize, scratch_scope
 from ratevault.sources.store import Store
 from ratevault.sources.tables import Table
@@ -23,7 +23,8 @@ from ratevault.vault.mart import Vault
 
 REMOVED_REPEATS = Table("removed_repeats", {**SATELLITE.columns, "kept_hk": "string", "values_differ": "boolean"})
 KEY_MAP = Table("key_map", dict.fromkeys(("old_hk", "old_link_hk", "new_hk", "new_link_hk"), "string"))
-UNKEYED_ROWS = Table("unkeyed_rows", SATELLITE.columns)
+UNKEYED_LINKS = Table("unkeyed_links", LINK.columns)
+UNKEYED_RATES = Table("unkeyed_rates", SATELLITE.columns)
 RESTATED_DATES = Table(
     "restated_dates",
     {
@@ -37,6 +38,16 @@ RESTATED_DATES = Table(
 )
 
 
+def consolidate(vault: Vault, target: Store) -> Vault:
+    """Rewrite the small folders of many loads as files that each hold one stretch of time.
+
+    Corrections are folded into the satellite, so the new vault is read without joining them.
+    """
+    by_time = vault.satellite.repartitionByRange("rate_timestamp", "exchange_rate_hk", "link_hk")
+    _write(target, "consolidate", replace(vault, satellite=by_time), {})
+    return Vault.of(target.snapshot())
+
+
 def remove_repeats(vault: Vault, target: Store) -> DataFrame:
     """Keep only the first load of each observation; return the removed rows from their quarantine.
 
@@ -44,44 +55,51 @@ def remove_repeats(vault: Vault, target: Store) -> DataFrame:
     under a new key. Rows without a link or a time are never repeats.
     """
     observation = ["link_hk", "rate_timestamp"]
-    load_order = F.struct(F.col("load_date").isNull().alias("undated"), "load_date", "exchange_rate_hk", "rate_value", "rate_date")
-    groups = vault.satellite.dropna(subset=observation).groupBy(*observation)
-    repeated = groups.agg(F.min(load_order).alias("kept"), F.count("*").alias("copies")).where("copies > 1")
-
+    values = F.struct("rate_value", "rate_date")
+    load_order = F.struct(F.col("load_date").isNull(), "load_date", "exchange_rate_hk")
+    repeated = (
+        vault.satellite.dropna(subset=observation)
+        .groupBy(*observation)
+        .agg(F.min_by(F.struct("exchange_rate_hk", values.alias("values")), load_order), F.count("*"))
+        .toDF(*observation, "kept", "copies")
+        .where("copies > 1")
+    )
     with scratch_scope():
-        same = F.col("rate_value").eqNullSafe(F.col("kept.rate_value")) & F.col("rate_date").eqNullSafe(F.col("kept.rate_date"))
         rows = lookup_join(vault.satellite, materialize(repeated), observation, "left").withColumns(
-            {"kept_hk": F.col("kept.exchange_rate_hk"), "values_differ": ~same}
+            {"kept_hk": F.col("kept.exchange_rate_hk"), "values_differ": ~values.eqNullSafe(F.col("kept.values"))}
         )
         stays = F.col("kept_hk").isNull() | (F.col("kept_hk") == F.col("exchange_rate_hk"))
-        _write(target, "remove repeats", replace(vault, satellite=rows.where(stays)), {REMOVED_REPEATS: rows.where(~stays)})
+        cleaned = replace(vault, satellite=rows.where(stays))
+        _write(target, "remove repeats", cleaned, {REMOVED_REPEATS: rows.where(~stays)})
     return target.read(REMOVED_REPEATS)
 
 
 def rekey(vault: Vault, target: Store, delimiter: str = "|") -> DataFrame:
     """Move to delimited keys that include the source; return the map from old to new keys.
 
-    Rows whose pair, source, type or time is unknown get no key and go to ``UNKEYED_ROWS``.
+    Rows whose pair, source, type or time is unknown get no key and go to ``UNKEYED_LINKS`` and
+    ``UNKEYED_RATES``. A rate whose source is not that of its link gets a link of its own.
     """
-    hub_keys = ("currency_pair_hk", "rate_type_hk")
-    names = vault.named_links().select(
-        "link_hk", "currency_pair", "rate_type", *hub_keys, F.col("load_date").alias("link_loaded")
-    )
-    rows = lookup_join(vault.satellite, names, "link_hk", "left")
     series = ["currency_pair", "record_source", "rate_type"]
     new_link_hk = link_key(*series, delimiter=delimiter)
     new_hk = hash_key(*series, timestamp_text("rate_timestamp"), delimiter=delimiter)
-    has_key = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in [*series, "rate_timestamp"]))
+    is_named = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in series))
+    has_key = is_named & F.col("rate_timestamp").isNotNull()
 
-    links = rows.dropna(subset=series).groupBy(*series)
-    links = links.agg(*(F.min(key).alias(key) for key in hub_keys), F.min("link_loaded").alias("load_date"))
+    links, rates = vault.named_links(), vault.named_satellite()
+    carried_over = (F.min(name).alias(name) for name in ("currency_pair_hk", "rate_type_hk", "load_date"))
+    new_links = union_all([links, rates]).where(is_named).groupBy(*series).agg(*carried_over)
     rekeyed = replace(
         vault,
-        links=links.withColumn("link_hk", new_link_hk),
-        satellite=rows.where(has_key).withColumns({"exchange_rate_hk": new_hk, "link_hk": new_link_hk}),
+        links=new_links.withColumn("link_hk", new_link_hk),
+        satellite=rates.where(has_key).withColumns({"exchange_rate_hk": new_hk, "link_hk": new_link_hk}),
     )
-    key_map = rows.select("exchange_rate_hk", "link_hk", new_hk, new_link_hk).toDF(*KEY_MAP.columns)
-    _write(target, f"rekey with {delimiter}", rekeyed, {KEY_MAP: key_map, UNKEYED_ROWS: rows.where(~has_key)})
+    reports = {
+        KEY_MAP: rates.select("exchange_rate_hk", "link_hk", new_hk, new_link_hk).toDF(*KEY_MAP.columns),
+        UNKEYED_LINKS: links.where(~is_named),
+        UNKEYED_RATES: rates.where(~has_key),
+    }
+    _write(target, f"rekey with {delimiter}", rekeyed, reports)
     return target.read(KEY_MAP)
 
 
@@ -90,9 +108,8 @@ def restate_dates(vault: Vault, target: Store, business_zone: str) -> DataFrame:
 
     Reference rates are published for a stated day and keep it.
     """
-    names = vault.named_links().select("link_hk", "currency_pair", "rate_type")
     business_date = F.when(F.col("rate_type").isin(BUY, SELL), date_in_zone("rate_timestamp", business_zone))
-    rows = lookup_join(vault.satellite, names, "link_hk", "left").withColumn("business_date", business_date)
+    rows = vault.named_satellite().withColumn("business_date", business_date)
 
     restated = replace(vault, satellite=rows.withColumn("rate_date", F.coalesce("business_date", "rate_date")))
     moved = rows.where("business_date IS NOT NULL AND business_date IS DISTINCT FROM rate_date")
@@ -103,7 +120,7 @@ def restate_dates(vault: Vault, target: Store, business_zone: str) -> DataFrame:
 
 def _write(target: Store, migration: str, vault: Vault, reports: Mapping[Table, DataFrame]) -> None:
     with target.draft(label=migration) as draft:
-        if draft.before.has_label(migration):
+        if draft.is_repeat:
             return
         if any(draft.before.has_rows(table) for table in VAULT_TABLES):
             raise ValueError(f"{target.location} already holds a vault")

@@ -15,10 +15,11 @@ from ratevault.concurrency import map_together
 from ratevault.functions.utc import instant
 from ratevault.model import SATELLITE
 from ratevault.operators.joins import union_all
-from ratevault.sources.store import Draft
+from ratevault.sources.store import Draft, Tables
 from ratevault.sources.tables import Table
 from ratevault.vault.feeds import FEEDS, Feed
 from ratevault.vault.load import load_pending
+from ratevault.vault.mart import exact_sum
 from ratevault.vault.stage import ingest
 from ratevault.vault.warehouse import Warehouse
 
@@ -29,6 +30,11 @@ RUN_LOG = Table(
     "run_log",
     {"load_time": "timestamp", "step": "string", "outcome": "string", "table_name": "string", "row_count": "bigint"},
 )
+_LOG_ENTRY = pa.schema({"step": "string", "outcome": "string", "table_name": "string", "row_count": "int64"})
+
+
+class RefreshFailed(RuntimeError):
+    """Some steps of a refresh failed. All others are committed, and the mart shows them."""
 
 
 @dataclass(frozen=True)
@@ -39,6 +45,17 @@ class Step:
     written: Draft | None = None
     error: Exception | None = None
 
+    def log_entries(self) -> list[dict]:
+        """This step's rows for the ``RUN_LOG``; none if it changed nothing."""
+        if self.written is None:
+            return [{"step": self.name, "outcome": "failed"}]
+        counts = self.written.row_counts
+        return [
+            {"step": self.name, "outcome": "committed", "table_name": table, "row_count": rows}
+            for table, rows in counts.items()
+            if any(counts.values())
+        ]
+
 
 @dataclass(frozen=True)
 class Refresh:
@@ -48,43 +65,40 @@ class Refresh:
     steps: Sequence[Step]
     mart: DataFrame
 
-    def raise_failures(self) -> Refresh:
-        """Raise the error of the first failed step. All other steps stay committed."""
-        for step in self.steps:
-            if step.error:
-                raise RuntimeError(f"refresh step '{step.name}' failed") from step.error
-        return self
-
     def summary(self) -> DataFrame:
         """Totals of the mart per source and rate type, with the rows that this refresh added."""
-        written = [step.written.read(SATELLITE) for step in self.steps if step.written]
-        inserted = union_all([SATELLITE.empty(self.warehouse.spark), *written])
+        series = self.mart.groupBy("source", "rate_type", "currency_pair").agg(
+            F.count("*").alias("rows"), exact_sum("rate").alias("total"), F.max("rate_timestamp").alias("last")
+        )
+        inserted = union_all(step.written.read(SATELLITE) for step in self.steps)
         added = replace(self.warehouse.vault(), satellite=inserted).history()
-        rows = union_all([self.mart, added.select("source", "rate_type", F.lit(True).alias("added"))])
-        return rows.groupBy("source", "rate_type").agg(
-            F.count_if(F.col("added").isNull()).alias("row_count"),
+        both = union_all([series, added.select("source", "rate_type", F.lit(True).alias("added"))])
+        return both.groupBy("source", "rate_type").agg(
+            F.sum("rows").alias("row_count"),
             F.count("added").alias("added_rows"),
-            F.count_distinct("currency_pair").alias("pair_count"),
-            F.sum(F.col("rate").cast("decimal(38,6)")).alias("rate_sum"),
-            F.max("rate_timestamp").alias("last_timestamp"),
+            F.count("currency_pair").alias("pair_count"),
+            F.sum("total").alias("rate_sum"),
+            F.max("last").alias("last_timestamp"),
         )
 
 
-def refresh(warehouse: Warehouse, landing_folder: str, load_time: datetime, feeds: Sequence[Feed] = FEEDS) -> Refresh:
-    """Bring the warehouse up to date with the payloads in ``landing_folder``.
+def refresh(warehouse: Warehouse, landing: Tables, load_time: datetime, feeds: Sequence[Feed] = FEEDS) -> Refresh:
+    """Bring the warehouse up to date with the payloads in ``landing``. A rerun changes nothing.
 
-    A feed that fails does not hold back the others: its error is logged and kept in the result.
-    A rerun finds nothing new and changes nothing.
+    A feed that fails does not hold back the others: they are loaded and published first, and then
+    :class:`RefreshFailed` is raised.
     """
-    spark = warehouse.spark
 
     def ingest_feed(feed: Feed) -> Step:
-        return _attempt(f"ingest {feed.name}", lambda: ingest(warehouse, feed, feed.landed.read(spark, landing_folder)))
+        return _attempt(f"ingest {feed.name}", lambda: ingest(warehouse, feed, landing.read(feed.landed)))
 
-    steps = map_together(spark, ingest_feed, feeds)
-    steps += _load_feeds(warehouse, load_time, feeds)
+    steps = map_together(warehouse.spark, ingest_feed, feeds) + _load_feeds(warehouse, load_time, feeds)
     _record(warehouse, load_time, steps)
-    return Refresh(warehouse, steps, spark.table(warehouse.publish_mart()))
+    warehouse.create_schemas(feeds)
+    view = warehouse.publish_mart()
+    if failed := [step for step in steps if step.error]:
+        raise RefreshFailed(f"failed to {', '.join(step.name for step in failed)}") from failed[0].error
+    return Refresh(warehouse, steps, warehouse.spark.table(view))
 
 
 def _load_feeds(warehouse: Warehouse, load_time: datetime, feeds: Sequence[Feed]) -> list[Step]:
@@ -109,16 +123,8 @@ def _attempt(name: str, work: Callable[[], Draft]) -> Step:
 
 
 def _record(warehouse: Warehouse, load_time: datetime, steps: Sequence[Step]) -> None:
-    entries = [{"step": step.name, "outcome": "failed"} for step in steps if step.error]
-    for step in steps:
-        counts = step.written.row_counts if step.written else {}
-        if any(counts.values()):
-            entries += [
-                {"step": step.name, "outcome": "committed", "table_name": table, "row_count": rows}
-                for table, rows in counts.items()
-            ]
+    entries = [entry for step in steps for entry in step.log_entries()]
     if entries:
-        fields = pa.schema({"step": pa.string(), "outcome": pa.string(), "table_name": pa.string(), "row_count": pa.int64()})
-        rows = warehouse.spark.createDataFrame(pa.Table.from_pylist(entries, fields))
+        rows = warehouse.spark.createDataFrame(pa.Table.from_pylist(entries, _LOG_ENTRY))
         with warehouse.draft() as draft:
             draft.write({RUN_LOG: rows.withColumn("load_time", instant(load_time)).coalesce(1)})

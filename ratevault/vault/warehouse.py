@@ -7,16 +7,13 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import SparkSession
 
-from ratevault import model
 from ratevault.concurrency import map_together
-from ratevault.sources.files import SharedPath
+from ratevault.model import LINK, PAIR_HUB, SATELLITE, SATELLITE_CORRECTIONS, TYPE_HUB, VAULT_TABLES
 from ratevault.sources.store import Snapshot, Store
-from ratevault.sources.tables import Table
+from ratevault.sources.tables import InputFolder, Table
 from ratevault.vault.feeds import FEEDS, Feed
 from ratevault.vault.mart import CORRECTED_COLUMNS, MART, Vault
 
-_MART_INPUTS = (*model.VAULT_TABLES, model.SATELLITE_CORRECTIONS)
-
 
 class Warehouse(Store):
     """The tables under ``location``; its schemas are ``<name>_stage``, ``<name>_vault`` and ``<name>_mart``.
@@ -35,50 +32,52 @@ class Warehouse(Store):
         """A consistent view of the vault as it is now."""
         return Vault.of(self.snapshot())
 
-    def adopt(self, folder: str, tables: Iterable[Table]) -> Warehouse:
-        """Build on the tables of an input folder. They are read in place and never written to."""
-        paths = {table: str(SharedPath(self.spark, table.path_in(folder))) for table in tables}
+    def adopt(self, folder: InputFolder, tables: Iterable[Table]) -> None:
+        """Build on those of the tables that an input folder has. They are read in place and never written to."""
         with self.draft() as draft:
-            known = {part.path for table in paths for part in draft.before.parts(table)}
-            draft.adopt({table: path for table, path in paths.items() if path not in known})
-        return self
-
-    def create_tables(self, tables: Iterable[Table]) -> Snapshot:
-        """Create the missing tables as empty Parquet folders with their declared types."""
-        with self.draft() as draft:
-            draft.write({table: table.empty(self.spark) for table in tables if not draft.before.was_written(table)})
-        return self.snapshot()
+            for table in filter(folder.has_rows, tables):
+                draft.adopt(table, table.path_in(str(folder.location)))
 
     def create_schemas(self, feeds: Sequence[Feed] = FEEDS) -> None:
         """Create the three schemas and all missing tables, and list the tables in the catalog."""
         stage, vault, _ = (self._create_schema(layer) for layer in ("stage", "vault", "mart"))
-        schemas = {feed.stage: stage for feed in feeds} | dict.fromkeys(model.VAULT_TABLES, vault)
-        snapshot = self.create_tables([*schemas, model.SATELLITE_CORRECTIONS])
-        views = (f"{schemas[table]}.{table.name} AS {_table_sql(snapshot, table)}" for table in schemas)
-        map_together(self.spark, lambda view: self.spark.sql(f"CREATE OR REPLACE VIEW {view}"), views)
+        schemas = {feed.stage: stage for feed in feeds} | dict.fromkeys(VAULT_TABLES, vault)
+        snapshot = self._create_tables([*schemas, SATELLITE_CORRECTIONS])
+
+        def list_table(table: Table) -> None:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {schemas[table]}.{table.name} AS {_table_sql(snapshot, table)}")
+
+        map_together(self.spark, list_table, schemas)
 
     def publish_mart(self) -> str:
         """Create or replace the view ``<name>_mart.exchange_rates``, newest first, and return its name.
 
         The satellite comes first, so it is listed before the insert-only link and hubs: a load
-        that commits while a query starts cannot show a rate without its names.
+        that commits while a query starts cannot show a rate without its names. The last sort key
+        lets a busy instant be sorted by several tasks.
         """
-        snapshot = self.create_tables(_MART_INPUTS)
+        snapshot = self._create_tables([*VAULT_TABLES, SATELLITE_CORRECTIONS])
         view = f"{self._create_schema('mart')}.{MART.name}"
         self.spark.sql(
             f"""
             CREATE OR REPLACE VIEW {view} AS
             SELECT satellite.record_source AS source, currency_pair_id AS currency_pair,
                    rate_type_id AS rate_type, rate_value AS rate, rate_date, rate_timestamp
-            FROM ({_table_sql(snapshot, model.SATELLITE)}) satellite
-            LEFT JOIN ({_table_sql(snapshot, model.LINK)}) USING (link_hk)
-            LEFT JOIN ({_table_sql(snapshot, model.PAIR_HUB)}) USING (currency_pair_hk)
-            LEFT JOIN ({_table_sql(snapshot, model.TYPE_HUB)}) USING (rate_type_hk)
-            ORDER BY rate_date DESC NULLS FIRST, rate_timestamp DESC NULLS FIRST
+            FROM ({_table_sql(snapshot, SATELLITE)}) satellite
+            LEFT JOIN ({_table_sql(snapshot, LINK)}) USING (link_hk)
+            LEFT JOIN ({_table_sql(snapshot, PAIR_HUB)}) USING (currency_pair_hk)
+            LEFT JOIN ({_table_sql(snapshot, TYPE_HUB)}) USING (rate_type_hk)
+            ORDER BY rate_date DESC NULLS FIRST, rate_timestamp DESC NULLS FIRST, hash(exchange_rate_hk, link_hk)
             """
         )
         return view
 
+    def _create_tables(self, tables: Iterable[Table]) -> Snapshot:
+        """Create the missing tables as empty Parquet folders with their declared types."""
+        with self.draft() as draft:
+            draft.write({table: table.empty(self.spark) for table in tables if not draft.before.was_written(table)})
+        return self.snapshot()
+
     def _create_schema(self, layer: str) -> str:
         schema = f"{self.name}_{layer}"
         folder = str(self.location / f"schemas/{layer}").replace("\\", "\\\\").replace("'", "\\'")
@@ -88,23 +87,23 @@ class Warehouse(Store):
 
 def _table_sql(snapshot: Snapshot, table: Table) -> str:
     """A query for the present and future rows of a table; the satellite is read as corrected."""
-    if table is not model.SATELLITE:
+    if table is not SATELLITE:
         return _files_sql(snapshot, table)
     key = ", ".join(table.key)
-    columns = (f"coalesce(best.{name}, {name}) AS {name}" if name in CORRECTED_COLUMNS else name for name in table.columns)
+    corrected = {name: f"coalesce(best.{name}, {name}) AS {name}" for name in CORRECTED_COLUMNS}
     return f"""
-        SELECT {", ".join(columns)}
+        SELECT {", ".join(corrected.get(name, name) for name in table.columns)}
         FROM ({_files_sql(snapshot, table)})
         LEFT JOIN (
             SELECT {key}, max(struct({", ".join(CORRECTED_COLUMNS)})) AS best
-            FROM ({_files_sql(snapshot, model.SATELLITE_CORRECTIONS)})
+            FROM ({_files_sql(snapshot, SATELLITE_CORRECTIONS)})
             GROUP BY {key}
         ) USING ({key})
     """
 
 
 def _files_sql(snapshot: Snapshot, table: Table) -> str:
-    paths = [*(part.path for part in snapshot.parts(table) if part.adopted), snapshot.store.glob(table)]
     # Adopted stages may lack fetch_id, which only ingestion needs.
-    columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items() if name != "fetch_id")
-    return " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{path.replace('`', '``')}`" for path in paths)
+    typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items() if name != "fetch_id"]
+    quoted = (path.replace("`", "``") for path in snapshot.paths(table))
+    return " UNION ALL ".join(f"SELECT {', '.join(typed)} FROM parquet.`{path}`" for path in quoted)
