@@ -9,7 +9,7 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import SparkSession
 
-from ratevault.session import BROADCAST_BYTES, HOT_GROUP_ROWS, build_session
+from ratevault.session import build_session
 from ratevault.vault.warehouse import Warehouse
 from tests.support.odd_tables import write_odd_tables
 
@@ -36,12 +36,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def strained(spark: SparkSession) -> SparkSession:
-    """A session far from UTC that treats tiny tables as huge: nothing is broadcast and keys are hot."""
+    """A session far from UTC in which no table is small enough to broadcast."""
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set(BROADCAST_BYTES, "0")
-    session.conf.set(HOT_GROUP_ROWS, "5")
     return session
 
 

@@ -29,7 +29,7 @@ _CHAIN = ["MMM", "BBB", "XXX", "CCC", "WWW", "EEE", "VVV", "FFF", "UUU", "GGG",
 
 _CLOCK_TIMES = [timedelta(hours=hours) for hours in (0, 3, 4, 12, 16, 21)]
 _CLOCK_TIMES += [TICK, timedelta(hours=16) - TICK, timedelta(hours=24) - TICK, timedelta(hours=9, seconds=1.25)]
-_RATES = ["10", "10", "10", "10.5", "10.500001", "12", "12.000001", "8", "7.999999", "9.5", "1000", "0.000001", "0", "-1"]
+_RATES = ["10"] * 3 + ["10.5", "10.500001", "12", "12.000001", "8", "7.999999", "9.5", "1000", "0.000001", "0", "-1"]
 _STAGE_RATES = [*_RATES, "10.0000005", "10.00000049", "-0.0000005", "9999999999.99999999"]
 
 _NUMBERS = ["64,15", "64.2", "+7", "-0,5", "1,000000005", "2,9999994999", "9999999999,999999994", "0" * 50 + "3"]
@@ -88,7 +88,7 @@ def _write_vault(folder: Path, random: Random) -> list[tuple]:
     quotes += [(random.choice(BANKS), random.choice(BANK_PAIRS), _moment(random), "reference") for _ in range(800)]
     quotes += [("bank", a + b, _moment(random), "reference") for a, b in pairwise(_CHAIN) for _ in range(4)]
     quotes += [("pegged", "PEGKAV", datetime(2024, 1, day), "reference") for day in range(5, 29)]
-    quotes += [("undated", "DOVKAV", _moment(random), "buy") for _ in range(5)]
+    quotes += [(source, "DOVKAV", _moment(random), "buy") for source in ("undated", "y" * 101) for _ in range(5)]
 
     loaded = datetime(2023, 11, 1), "archive"
     pairs = sorted({quote[1] for quote in quotes})
@@ -130,7 +130,8 @@ def _write_stages(folder: Path, random: Random, observations: list[tuple]) -> No
         keys += [(datetime(1900, 1, 1) + step * TICK, "newcomer", "OLDKAV") for step in (-1, 0, 1)]
         keys += [(datetime(2024, 2, 12), "desk", "DOVKAV")] * 200 + [(datetime(2024, 2, 12), "Vdesk", "DOVKA")]
         keys += [(datetime(2024, 2, 13), "late", "NEWKAV"), (datetime(2024, 2, 13), "Vlate", "NEWKA")]
-        keys += [(datetime(2024, 1, 6), "pegged", "PEGKAV")] + random.sample(keys, 40)
+        keys += [(datetime(2023, 12, 1), source, "PEGKAV") for source in ("pegged", "y" * 101)]
+        keys += random.sample(keys, 40)
         for key in random.sample(keys, len(keys)):
             yield str(UUID(int=random.getrandbits(128), version=4)), *key
 
@@ -177,6 +178,6 @@ def _document(random: Random, _: str) -> str:
         return random.choice(_RECORDS[:1] * 4 + _RECORDS).format(random.choice(_RECORD_DATES), _number(random), nominal)
 
     body = "".join(record() for _ in range(random.choice([0, 1, 1, 2, 4])))
-    head = random.choice(["", '<?xml version="1.0" encoding="windows-1251"?>', '<?xml version="1.0" encoding="UTF-16"?>'])
+    head = random.choice(["", *(f'<?xml version="1.0" encoding="{name}"?>' for name in ("windows-1251", "UTF-16"))])
     roots = ["<ValCurs>{}</ValCurs>"] * 12 + ["<Record>{}</Record>", "<ValCurs>{}", "<a>&{}</a>", "<a>{}</a><b/>"]
     return head + random.choice(roots).format(body)

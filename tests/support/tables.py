@@ -31,14 +31,16 @@ _ARROW_TYPES = {
 def add_rows(folder: str | Path, table: Table, rows: Iterable[tuple]) -> None:
     """Add one file to a table of an input folder. Rows may leave out the table's last columns."""
     columns = list(zip(*rows)) or [()] * len(table.columns)
-    arrays = {name: pa.array(values, _ARROW_TYPES[kind]) for (name, kind), values in zip(table.columns.items(), columns)}
-    add_file(folder, table, pa.table(arrays))
+    typed = zip(table.columns.items(), columns)
+    add_file(folder, table, pa.table({name: pa.array(values, _ARROW_TYPES[kind]) for (name, kind), values in typed}))
 
 
 def add_file(folder: str | Path, table: Table, rows: pa.Table) -> None:
     directory = Path(table.path_in(str(folder)))
     directory.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, directory / f"{uuid4().hex}.parquet")
+    # Spark ignores names that start with an underscore, so a running stream never sees half a file.
+    pq.write_table(rows, directory / "_incoming")
+    (directory / "_incoming").rename(directory / f"{uuid4().hex}.parquet")
 
 
 def md5(*texts: str) -> str:
@@ -74,5 +76,5 @@ def page(purchase: str, sale: str, currency: str = "dov") -> str:
 
 def document(*records: tuple[str, str]) -> str:
     """An answer with one Record for each date and value."""
-    body = "".join(f'<Record Date="{day}"><Nominal>1</Nominal><Value>{value}</Value></Record>' for day, value in records)
+    body = "".join(f'<Record Date="{day}"><Value>{value}</Value></Record>' for day, value in records)
     return f"<ValCurs>{body}</ValCurs>"
