@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ratevault.operators.joins import union_all
 from ratevault.operators.ordered import OrderedGroups
+from ratevault.operators.skew import row_hash
 
 
 def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str, right_time: str) -> DataFrame:
@@ -20,7 +21,7 @@ def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time
     """
     values = [name for name in right.columns if name not in keys]
     # At one instant the right row, with no turn, comes first. Turns let a busy instant span several slices.
-    questions = left.withColumns({"_at": F.col(left_time), "_turn": F.xxhash64(*left.columns)})
+    questions = left.withColumns({"_at": F.col(left_time), "_turn": row_hash(left)})
     answers = right.select(*keys, F.col(right_time).alias("_at"), F.struct(*values).alias("_match"))
     timeline = OrderedGroups(union_all([questions, answers]), keys, ["_at", "_turn"]).fill_forward("_match")
     return timeline.where(F.col("_turn").isNotNull()).select(*left.columns, "_match.*")

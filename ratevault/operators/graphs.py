@@ -47,16 +47,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merged = materialize(ends.groupBy("node").agg(F.min("winner")["to"].alias("component")))
         passes.append(merged)
 
-        edges = _relabel(_relabel(edges, "a", merged), "b", merged).where("a != b")
-        edges = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        between = _follow(_follow(edges, "a", merged), "b", merged).where("new_a != new_b")
+        edges = between.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
         edges, measured = materialize_measured(edges, remaining=F.count("*"))
         if not measured["remaining"]:
             break
 
     components = passes[0]
     for merged in passes[1:]:
-        components = _relabel(components, "component", merged)
-    return components.select("node", "component")
+        components = _follow(components, "component", merged).selectExpr("node", "new_component AS component")
+    return components
 
 
 def neighbour_counts(cliques: DataFrame, small_clique: int = SMALL_CLIQUE) -> DataFrame:
@@ -86,10 +86,10 @@ def neighbour_counts(cliques: DataFrame, small_clique: int = SMALL_CLIQUE) -> Da
     return reached.groupBy("node").agg((F.sum("nodes") - 1).alias("neighbour_count"))
 
 
-def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by those that they were ``merged`` into."""
-    followed = lookup_join(rows, merged.toDF(column, "_onward"), column, "left")
-    return followed.withColumn(column, F.coalesce("_onward", column)).drop("_onward")
+def _follow(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
+    """Add as ``new_<column>`` the node that the one in ``column`` was ``merged`` into, or else itself."""
+    new = f"new_{column}"
+    return lookup_join(rows, merged.toDF(column, new), column, "left").withColumn(new, F.coalesce(new, column))
 
 
 def _set_id(member: str) -> Column:

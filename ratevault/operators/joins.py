@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratevault.operators.sizes import fits_broadcast
-from ratevault.operators.skew import group_hash, hot_group_hashes, shuffle_tasks
+from ratevault.operators.skew import group_hash, hot_group_hashes, row_hash, shuffle_tasks
 
 # Salts are hashed to tasks, so it takes several per task to load all of them evenly.
 _SALTS_PER_TASK = 8
@@ -20,16 +20,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", *, salt_by: Sequence[str] = ()
-) -> DataFrame:
+def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts`` to a table with one row per key; ``how`` is an inner or any left join.
 
     ``lookup`` is broadcast only if the files behind it are small, so materialize an aggregate of a
     large table first. Otherwise both sides are shuffled and the hot keys are salted.
-
-    The salt is a hash of the ``salt_by`` columns, by default all, so that a repeated task sends
-    each row to the same place. Naming a few lets Spark go on pruning the others.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
@@ -39,7 +34,7 @@ def lookup_join(
         return facts.join(lookup, keys, how)
 
     salts = F.when(group_hash(keys).isin(hot), _SALTS_PER_TASK * shuffle_tasks(facts.sparkSession)).otherwise(1)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*(salt_by or facts.columns)), salts))
+    salted = facts.withColumn("_salt", F.pmod(row_hash(facts), salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 

@@ -10,20 +10,20 @@ from pyspark.sql import DataFrame
 _WELL_SPLIT_BYTES_PER_CORE = 16 * 1024 * 1024
 
 
-def input_bytes(rows: DataFrame) -> float:
-    """The total size of the tables that ``rows`` are computed from, infinite if Spark does not know it.
+def input_sizes(rows: DataFrame) -> list[float]:
+    """The bytes of each table that ``rows`` are computed from, infinite where Spark does not know them.
 
     These are the sizes of the files, not the optimizer's guesses about filters and aggregates.
     """
     unknown = rows.sparkSession._jconf.defaultSizeInBytes()
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    total = sum(int(tables.apply(index).stats().sizeInBytes()) for index in range(tables.size()))
-    return total if total < unknown else math.inf
+    sizes = (int(tables.apply(index).stats().sizeInBytes()) for index in range(tables.size()))
+    return [size if size < unknown else math.inf for size in sizes]
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the whole input of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return sum(input_sizes(rows)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def spread_over_cores(rows: DataFrame) -> DataFrame:
@@ -33,4 +33,4 @@ def spread_over_cores(rows: DataFrame) -> DataFrame:
     hold minutes of parsing.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if input_bytes(rows) < cores * _WELL_SPLIT_BYTES_PER_CORE else rows
+    return rows.repartition(cores) if sum(input_sizes(rows)) < cores * _WELL_SPLIT_BYTES_PER_CORE else rows

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratevault.operators.sizes import input_bytes
+from ratevault.operators.sizes import input_sizes
 
 MAX_DRAWS = 65_536
 _DRAWS_PER_TASK = 64
@@ -30,6 +32,18 @@ def group_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A number that scatters the rows of a group, and is the same for a row when its task is repeated.
+
+    Straight after a scan it comes from the row's position in its file, which tells even identical
+    rows apart and reads no column. Otherwise it comes from all columns.
+    """
+    if len(input_sizes(rows)) == 1:
+        with suppress(AnalysisException):
+            return F.hash(rows.metadataColumn("_metadata")["row_index"])
+    return F.hash(*rows.columns)
+
+
 def draw_hot_rows(rows: DataFrame, keys: Sequence[str], lot: Column) -> DataFrame:
     """Random rows of the hot groups, in proportion to their sizes and at most ``MAX_DRAWS`` in all.
 
@@ -37,7 +51,7 @@ def draw_hot_rows(rows: DataFrame, keys: Sequence[str], lot: Column) -> DataFram
     towards the scan as its columns allow, so joins and aggregates above that see only the draw.
     """
     draws = min(_DRAWS_PER_TASK * shuffle_tasks(rows.sparkSession), MAX_DRAWS)
-    size = input_bytes(rows)
+    size = sum(input_sizes(rows))
     row_count = rows.count() if math.isinf(size) else size // _STORED_BYTES_PER_ROW
     candidates = rows.where(F.pmod(lot, F.lit(max(row_count // draws, 1))) == 0)
     drawn = candidates.orderBy(F.rand(0)).limit(draws)

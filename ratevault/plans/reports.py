@@ -55,16 +55,10 @@ def convert_amounts_as_of(
     spark: SparkSession, data_dir: str, currency_pair: str = "DOVKAV", rate_type: str = BUY
 ) -> DataFrame:
     """The amounts of the events table, converted at the rate last seen before each."""
-    amounts = read_table(spark, data_dir, EVENTS).select(
-        "event_id",
-        F.col("ts").alias("event_time"),
-        F.col("value").alias("amount"),
-        F.lit(currency_pair).alias("currency_pair"),
-        # The position in the file tells identical events apart, so that even they can be spread over tasks.
-        F.col("_metadata.row_index").alias("position"),
-    )
+    events = read_table(spark, data_dir, EVENTS).withColumnsRenamed({"ts": "event_time", "value": "amount"})
+    amounts = events.withColumn("currency_pair", F.lit(currency_pair))
     quotes = read_quotes(spark, data_dir).where(F.col("currency_pair") == currency_pair)
-    return timeline.convert_amounts(amounts, quotes, rate_type).drop("currency_pair", "position")
+    return timeline.convert_amounts(amounts, quotes, rate_type).drop("currency_pair")
 
 
 def daily_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,13 +29,13 @@ LOAD_AUDIT = Table(
 
 def high_water_marks(stages: Stages, satellite: DataFrame) -> DataFrame:
     """Per source of the stage or the satellite: its mark, its row counts and what waits behind the mark."""
-    sources = satellite.where("record_source IS NOT NULL").groupBy(F.col("record_source").alias("source"))
+    sources = satellite.where("record_source IS NOT NULL").groupBy(F.col("record_source").alias("exchange_name"))
     loaded = materialize(sources.agg(F.max("load_date").alias("last_load"), F.count("*").alias("loaded_rows")))
-    staged = union_all(rows.selectExpr("exchange_name AS source", "staged_at") for rows in stages.values())
+    staged = [lookup_join(rows, loaded.drop("loaded_rows"), "exchange_name", "left") for rows in stages.values()]
     return (
-        union_all([lookup_join(staged, loaded.drop("loaded_rows"), "source", "left"), loaded])
+        union_all([*staged, loaded])
         .withColumn("mark", F.coalesce("last_load", instant(FIRST_MARK)))
-        .groupBy("source", "mark")
+        .groupBy(F.col("exchange_name").alias("source"), "mark")
         .agg(
             F.coalesce(F.max("loaded_rows"), F.lit(0)).alias("satellite_rows"),
             F.count("staged_at").alias("staged_rows"),
@@ -47,13 +47,14 @@ def high_water_marks(stages: Stages, satellite: DataFrame) -> DataFrame:
 
 def pending_rows(stages: Stages, satellite: DataFrame, pair_hub: DataFrame) -> DataFrame:
     """The distinct quotes that the next load would read, and whether the hub knows their pair."""
-    pending = union_all(
-        feed.tag(rows.where(is_pending()).select(*QUOTE_KEY, *feed.value_columns))
-        for feed, rows in marked_by(stages, satellite).items()
-    )
     known = pair_hub.selectExpr("currency_pair_id AS currency_code", "true AS known").distinct()
-    checked = lookup_join(pending, known, "currency_code", "left")
-    return checked.select(*pending.columns, F.col("known").isNotNull().alias("pair_is_known")).distinct()
+
+    def pending(feed: Feed, rows: DataFrame) -> DataFrame:
+        checked = lookup_join(rows.where(is_pending()), known, "currency_code", "left")
+        return feed.tag(checked.select(*QUOTE_KEY, *feed.value_columns, "known").distinct())
+
+    quotes = union_all(pending(feed, rows) for feed, rows in marked_by(stages, satellite).items())
+    return quotes.withColumn("pair_is_known", F.col("known").isNotNull()).drop("known")
 
 
 def late_rows(stages: Stages, satellite: DataFrame) -> DataFrame:

@@ -104,7 +104,7 @@ def load_strictly(warehouse: Store, load_time: datetime, feeds: Sequence[Feed] =
 
         def passed(feed: Feed) -> DataFrame:
             sources = committed.where(F.col("feed") == feed.name).selectExpr("source AS exchange_name", "keeps_mark")
-            return lookup_join(stages[feed], sources, "exchange_name", salt_by=["staged_at"])
+            return lookup_join(stages[feed], sources, "exchange_name")
 
         load_date = F.when(F.col("keeps_mark"), F.col("mark")).otherwise(instant(load_time))
         draft.write(Offers({feed: passed(feed) for feed in feeds}, is_pending(), load_date).absent_rows(draft.before))

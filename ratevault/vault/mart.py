@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,16 +66,16 @@ class Vault:
         """Every link with its ``currency_pair`` and ``rate_type``, each null where its hub row is missing."""
         pairs = self.pairs.selectExpr("currency_pair_hk", "currency_pair_id AS currency_pair")
         types = self.types.selectExpr("rate_type_hk", "rate_type_id AS rate_type")
-        with_pair = lookup_join(self.links, pairs, "currency_pair_hk", "left", salt_by=["link_hk"])
-        return lookup_join(with_pair, types, "rate_type_hk", "left", salt_by=["link_hk"])
+        with_pair = lookup_join(self.links, pairs, "currency_pair_hk", "left")
+        return lookup_join(with_pair, types, "rate_type_hk", "left")
 
     def named_satellite(self) -> DataFrame:
         """Every satellite row with the names and hub keys of its link, null where unresolved.
 
         The hubs are joined to the link first, so the satellite takes part in a single join.
         """
-        names = self.named_links().drop("load_date", "record_source")
-        return lookup_join(self.satellite, names, "link_hk", "left", salt_by=["rate_timestamp"])
+        names = replace(self, links=self.links.drop("load_date", "record_source")).named_links()
+        return lookup_join(self.satellite, names, "link_hk", "left")
 
     def history(self) -> DataFrame:
         """The :meth:`named_satellite` under the mart's column names, unsorted."""

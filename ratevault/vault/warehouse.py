@@ -64,9 +64,12 @@ class Warehouse(Store):
             SELECT satellite.record_source AS source, currency_pair_id AS currency_pair,
                    rate_type_id AS rate_type, rate_value AS rate, rate_date, rate_timestamp
             FROM ({_table_sql(snapshot, SATELLITE)}) satellite
-            LEFT JOIN ({_table_sql(snapshot, LINK)}) USING (link_hk)
-            LEFT JOIN ({_table_sql(snapshot, PAIR_HUB)}) USING (currency_pair_hk)
-            LEFT JOIN ({_table_sql(snapshot, TYPE_HUB)}) USING (rate_type_hk)
+            LEFT JOIN (
+                SELECT link_hk, currency_pair_id, rate_type_id
+                FROM ({_table_sql(snapshot, LINK)})
+                LEFT JOIN ({_table_sql(snapshot, PAIR_HUB)}) USING (currency_pair_hk)
+                LEFT JOIN ({_table_sql(snapshot, TYPE_HUB)}) USING (rate_type_hk)
+            ) USING (link_hk)
             ORDER BY rate_date DESC NULLS FIRST, rate_timestamp DESC NULLS FIRST, hash(exchange_rate_hk, link_hk)
             """
         )

@@ -140,11 +140,14 @@ def test_salted_joins_match_plain_ones(skewed_join, how):
     assert_rows(lookup_join(facts, lookup, "key", how), facts.join(lookup, "key", how))
 
 
-def test_a_hot_key_is_joined_in_many_tasks(spark):
+@pytest.mark.parametrize("identical", [False, True])
+def test_a_hot_key_is_joined_in_many_tasks(spark, identical):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     facts = session.range(6000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    if identical:
+        facts = materialize(facts.drop("id"))
     joined = lookup_join(facts, session.range(6000).toDF("key"), "key")
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 6000 / 5
 
