@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratevault.analytics.series import SERIES, closing_rate
-from ratevault.functions.utc import midnight_micros
-from ratevault.model import VAULT_RATE
+from ratevault.functions.utc import instant, midnight_micros
+from ratevault.model import FIRST_MARK, VAULT_RATE
 from ratevault.sources.scratch import materialize_spanned
-from ratevault.sources.store import Store
+from ratevault.sources.spans import Span
+from ratevault.sources.store import Snapshot, Store
 from ratevault.sources.tables import Table
 from ratevault.sources.upserts import UpsertTable
 
-_KEY = [*SERIES, "rate_date"]
+_KEY = (*SERIES, "rate_date")
 
 DAILY_CLOSES = UpsertTable(
     Table(
@@ -25,51 +28,72 @@ DAILY_CLOSES = UpsertTable(
             "quote_count": "bigint",
             "close_rate": VAULT_RATE,
             "close_timestamp": "timestamp",
-            "first_merge": "string",
-            "last_merge": "string",
+            "first_loaded": "timestamp",
+            "last_loaded": "timestamp",
         },
-        key=tuple(_KEY),
+        key=_KEY,
         time="day_start",
     )
 )
 
 
-def merge_closes(store: Store, new_quotes: DataFrame, merge_id: str) -> None:
-    """Upsert the days that ``new_quotes`` touch. Days outside their span are not even read.
+def merge_closes(store: Store, quotes: DataFrame, loaded_before: datetime | None = None) -> None:
+    """Build the table, or upsert the days of the quotes that were loaded since its last merge.
 
-    ``merge_id`` names this set of quotes, for example by its range of load dates. A merge that was
-    committed before is not applied again.
+    A quote without a load date counts as loaded long ago. So does one that a backfill stamps with
+    an old load date: only a new build takes it in.
     """
-    with store.draft(f"daily closes: {merge_id}") as draft:
-        if draft.is_repeat:
-            return
-        days = new_quotes.groupBy(*_KEY).agg(
-            F.timestamp_micros(midnight_micros("rate_date")).alias("day_start"),
-            F.count("*").alias("new_quotes"),
-            F.struct(F.max("rate_timestamp").alias("close_timestamp"), closing_rate().alias("close_rate")).alias("new"),
-        )
-        days, span = materialize_spanned(days, "day_start")
-        stored = DAILY_CLOSES.current(draft.before, span).drop("day_start")
-
-        close = F.greatest("new", F.struct("close_timestamp", "close_rate"))
-        merged = days.join(stored, _KEY, "left").withColumns(
-            {
-                "quote_count": F.col("new_quotes") + F.coalesce("quote_count", F.lit(0)),
-                "close_rate": close["close_rate"],
-                "close_timestamp": close["close_timestamp"],
-                "first_merge": F.coalesce("first_merge", F.lit(merge_id)),
-                "last_merge": F.lit(merge_id),
-            }
-        )
-        draft.write(DAILY_CLOSES.changes(draft, merged))
-
-
-def read_closes(store: Store, merge_id: str) -> DataFrame:
-    """The stored closes, with the ``merge_action`` that the latest merge, ``merge_id``, took on each."""
+    if loaded_before is not None:
+        quotes = quotes.where(_loaded_at() < instant(loaded_before))
+    with store.draft() as draft:
+        if draft.before.has_rows(DAILY_CLOSES.log):
+            merged = Span.scan(draft.before.read(DAILY_CLOSES.log), "last_loaded")
+            new_quotes = quotes.where(F.col("load_date") > F.timestamp_micros(F.lit(merged.last)))
+            days = _merge_stored(_as_days(new_quotes), draft.before)
+        else:
+            days = _combine(_as_days(quotes))
+        draft.write(DAILY_CLOSES.changes(draft, days))
+
+
+def read_closes(store: Store, since: datetime) -> DataFrame:
+    """The stored closes, with the ``merge_action`` that the quotes loaded from ``since`` on had on each."""
     action = (
-        F.when(F.col("first_merge") == merge_id, "inserted")
-        .when(F.col("last_merge") == merge_id, "updated")
+        F.when(F.col("first_loaded") >= instant(since), "inserted")
+        .when(F.col("last_loaded") >= instant(since), "updated")
         .otherwise("unchanged")
     )
     stored = DAILY_CLOSES.current(store.snapshot())
     return stored.select(*_KEY, "quote_count", "close_rate", "close_timestamp", action.alias("merge_action"))
+
+
+def _loaded_at() -> Column:
+    return F.coalesce("load_date", instant(FIRST_MARK))
+
+
+def _as_days(quotes: DataFrame) -> DataFrame:
+    """Each quote as a day of its own."""
+    loaded = _loaded_at()
+    return quotes.withColumns(
+        {"quote_count": F.lit(1), "first_loaded": loaded, "last_loaded": loaded, "changed": F.lit(True)}
+    )
+
+
+def _combine(pieces: DataFrame) -> DataFrame:
+    """Combine the pieces of each day, whose closes are given as ``rate`` and ``rate_timestamp``."""
+    return pieces.groupBy(*_KEY).agg(
+        F.timestamp_micros(midnight_micros("rate_date")).alias("day_start"),
+        F.sum("quote_count").alias("quote_count"),
+        closing_rate().alias("close_rate"),
+        F.max("rate_timestamp").alias("close_timestamp"),
+        F.min("first_loaded").alias("first_loaded"),
+        F.max("last_loaded").alias("last_loaded"),
+        F.max("changed").alias("changed"),
+    )
+
+
+def _merge_stored(new_pieces: DataFrame, before: Snapshot) -> DataFrame:
+    """The days that have new pieces, combined with what is stored. Days outside their span are not read."""
+    new_days, span = materialize_spanned(_combine(new_pieces), "day_start")
+    pieces = new_days.unionByName(DAILY_CLOSES.current(before, span), allowMissingColumns=True)
+    as_quotes = pieces.withColumnsRenamed({"close_rate": "rate", "close_timestamp": "rate_timestamp"})
+    return _combine(as_quotes).where("changed")

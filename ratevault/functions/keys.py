@@ -1,4 +1,4 @@
-"""The vault's hash keys. Any null input gives a null key."""
+"""The parts that the vault's hash keys are made of."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from ratevault.functions.utc import wall_clock
 
 
 def hash_key(first: Column | str, *others: Column | str, delimiter: str = "") -> Column:
-    """Lower-case hex MD5 of the exact UTF-8 texts, joined by ``delimiter``."""
+    """Lower-case hex MD5 of the exact UTF-8 texts, joined by ``delimiter``; null if any of them is."""
     parts = [first]
     for part in others:
         parts += [F.lit(delimiter), part] if delimiter else [part]
@@ -19,13 +19,3 @@ def hash_key(first: Column | str, *others: Column | str, delimiter: str = "") ->
 def timestamp_text(timestamp: Column | str) -> Column:
     """An instant as keys spell it: ``2024-02-03 09:00:01.25+00``, without trailing zeros."""
     return F.concat(wall_clock(timestamp).cast("string"), F.lit("+00"))
-
-
-def link_key(pair: Column | str, source: Column | str, rate_type: Column | str, delimiter: str = "") -> Column:
-    """The key of a link: one pair and rate type at one source."""
-    return hash_key(pair, source, rate_type, delimiter=delimiter)
-
-
-def satellite_key(pair: Column | str, rate_type: Column | str, timestamp: Column | str) -> Column:
-    """The key of an observation. It leaves out the source, so it is unique only within a link."""
-    return hash_key(pair, rate_type, timestamp_text(timestamp))

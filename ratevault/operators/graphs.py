@@ -60,30 +60,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def neighbour_counts(cliques: DataFrame, small_clique: int = SMALL_CLIQUE) -> DataFrame:
-    """For each ``node`` of :func:`distinct_cliques`, the exact ``neighbour_count`` of others it meets.
-
-    Nodes that belong to the same large cliques form a *cohort* and have the same neighbours there,
-    so those are counted once per cohort. Small cliques then add the neighbours whose cohort was
-    not counted.
-    """
+    """For each ``node`` of :func:`distinct_cliques`, the exact ``neighbour_count`` of others it meets."""
     small, large = cliques.where(F.col("size") <= small_clique), cliques.where(F.col("size") > small_clique)
-    met = small.join(small.select("clique", F.col("node").alias("other")), "clique").select("node", "other").distinct()
-    reached = met.select("node", F.lit(1).alias("nodes"))
+    met = small.join(small.selectExpr("clique", "node AS other"), "clique").select("node", "other").distinct()
+    reached = met.selectExpr("node", "1 AS nodes") if large.isEmpty() else _reach_in_bulk(large, met)
+    # Every node has also reached itself.
+    return reached.groupBy("node").agg((F.sum("nodes") - 1).alias("neighbour_count"))
 
-    if not large.isEmpty():
-        cohorts = materialize(large.groupBy("node").agg(_set_id("clique").alias("cohort")))
-        seats = lookup_join(large, cohorts, "node").groupBy("clique", "cohort").agg(F.count("*").alias("nodes"))
-        others = seats.withColumnRenamed("cohort", "other_cohort")
-        touching = materialize(seats.drop("nodes").join(others, "clique").drop("clique").distinct())
-        in_bulk = lookup_join(cohorts, touching.groupBy("cohort").agg(F.sum("nodes").alias("nodes")), "cohort")
 
-        met = lookup_join(met, cohorts, "node", "left")
-        met = lookup_join(met, cohorts.toDF("other", "other_cohort"), "other", "left")
-        uncounted = lookup_join(met, touching, ["cohort", "other_cohort"], "left_anti")
-        reached = union_all([uncounted.select("node", F.lit(1).alias("nodes")), in_bulk])
+def _reach_in_bulk(large: DataFrame, met: DataFrame) -> DataFrame:
+    """Disjoint numbers of ``nodes`` that each node reaches, through ``large`` cliques or having ``met`` them.
 
-    # Every node has also reached itself.
-    return reached.groupBy("node").agg((F.sum("nodes") - 1).alias("neighbour_count"))
+    A node's largest clique, its *home*, counts by its size and is never listed. For the other
+    large ones, nodes that belong to exactly the same form a *cohort*, which is matched as one.
+    """
+    home = F.max(F.struct("size", F.col("clique").alias("home"))).alias("largest")
+    cohorts = large.groupBy("node").agg(_set_id("clique").alias("cohort"), home)
+    cohorts = materialize(cohorts.select("node", "cohort", "largest.*"))
+    seats = lookup_join(large.drop("size"), cohorts, "node").groupBy("clique", "cohort", "home")
+    seats = materialize(seats.agg(F.count("*").alias("nodes")))
+    others = seats.selectExpr("clique", "cohort AS other_cohort", "nodes")
+
+    def away_from_home(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, others.withColumnRenamed("clique", "home"), ["home", "other_cohort"], "left_anti")
+
+    visits = seats.where("clique != home").drop("nodes").join(others, "clique").drop("clique").distinct()
+    visits = materialize(away_from_home(visits))
+    visited = lookup_join(cohorts, visits.groupBy("cohort").agg(F.sum("nodes").alias("nodes")), "cohort")
+
+    met = lookup_join(met, cohorts, "node", "left")
+    met = lookup_join(met, cohorts.selectExpr("node AS other", "cohort AS other_cohort"), "other", "left")
+    singly = lookup_join(away_from_home(met), visits, ["cohort", "other_cohort"], "left_anti")
+    return union_all([cohorts.selectExpr("node", "size AS nodes"), visited, singly.selectExpr("node", "1 AS nodes")])
 
 
 def _follow(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:

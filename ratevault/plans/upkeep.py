@@ -5,10 +5,8 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratevault.analytics import daily_closes, snapshots, timeline
-from ratevault.functions.utc import instant
 from ratevault.plans.workspace import read_quotes, read_satellite, read_vault, workspace
 from ratevault.sources.tables import Table
 from ratevault.vault import migrate, totals
@@ -55,10 +53,9 @@ def upsert_daily_closes(
     location: str | None = None,
     built_at: datetime = datetime(2024, 1, 15, 12, tzinfo=UTC),
 ) -> DataFrame:
-    """Build the daily closes from the quotes loaded before a time, merge in the rest and return the table."""
+    """Build the daily closes as of a load time if they are missing, merge in all newer quotes and return them."""
     store, quotes = workspace(spark, location), read_quotes(spark, data_dir)
-    is_newer = (F.col("load_date") >= instant(built_at)).eqNullSafe(True)
-    first, second = (f"loaded {side} {built_at.isoformat()}" for side in ("before", "since"))
-    daily_closes.merge_closes(store, quotes.where(~is_newer), first)
-    daily_closes.merge_closes(store, quotes.where(is_newer), second)
-    return daily_closes.read_closes(store, second)
+    if not store.snapshot().has_rows(daily_closes.DAILY_CLOSES.log):
+        daily_closes.merge_closes(store, quotes, loaded_before=built_at)
+    daily_closes.merge_closes(store, quotes)
+    return daily_closes.read_closes(store, since=built_at)

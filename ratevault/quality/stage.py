@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratevault.functions.keys import satellite_key
 from ratevault.functions.utc import instant
 from ratevault.model import FIRST_MARK, VAULT_RATE
 from ratevault.operators.joins import lookup_join, union_all
@@ -15,6 +14,7 @@ from ratevault.sources.scratch import materialize
 from ratevault.sources.spans import Span
 from ratevault.sources.store import Store
 from ratevault.sources.tables import Table
+from ratevault.vault.conventions import Conventions
 from ratevault.vault.feeds import QUOTE_KEY, Feed, Stages
 from ratevault.vault.inserts import Offers
 from ratevault.vault.marks import is_loadable, is_pending, marked_by
@@ -113,8 +113,9 @@ def duplicates(feed: Feed, staged: DataFrame) -> DataFrame:
 
 
 def key_collisions(feed: Feed, staged: DataFrame) -> DataFrame:
-    """The satellite keys that several sources would share by quoting a pair at the same instant."""
-    hashed, found = ["currency_code", "rate_type", "staged_at"], ["source_count", "first_source", "last_source"]
+    """The original satellite keys that several sources would share by quoting a pair at the same instant."""
+    found = ["source_count", "first_source", "last_source"]
+    shared_key = Conventions().satellite_key("currency_code", "first_source", "rate_type", "staged_at")
     return (
         staged.select(*QUOTE_KEY)
         .distinct()
@@ -123,7 +124,7 @@ def key_collisions(feed: Feed, staged: DataFrame) -> DataFrame:
         .toDF("staged_at", "currency_code", *found)
         .where("source_count > 1")
         .withColumn("rate_type", F.explode(F.lit(list(feed.rate_columns))))
-        .select(satellite_key(*hashed).alias("exchange_rate_hk"), *hashed, *found)
+        .select(shared_key.alias("exchange_rate_hk"), "currency_code", "rate_type", "staged_at", *found)
     )
 
 

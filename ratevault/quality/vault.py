@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratevault import model
 from ratevault.analytics.series import PAIR_DAY, SERIES, positive
-from ratevault.functions.keys import hash_key, link_key, satellite_key
+from ratevault.functions.keys import hash_key
 from ratevault.functions.numbers import exact
 from ratevault.operators.joins import lookup_join, union_all
 from ratevault.operators.ranks import medians
@@ -79,12 +79,13 @@ def key_audit(vault: Vault) -> DataFrame:
         columns = F.lit(table.name), table.first_column, F.explode_outer(F.array(expected))
         return rows.select(*columns).toDF("table_name", "stored_key", "expected_key")
 
+    series = ("currency_pair", "record_source", "rate_type")
     recomputed = union_all(
         [
             keys(model.PAIR_HUB, vault.pairs, hash_key("currency_pair_id")),
             keys(model.TYPE_HUB, vault.types, hash_key("rate_type_id")),
-            keys(model.LINK, vault.named_links(), link_key("currency_pair", "record_source", "rate_type")),
-            keys(model.SATELLITE, vault.history(), satellite_key("currency_pair", "rate_type", "rate_timestamp")),
+            keys(model.LINK, vault.named_links(), vault.conventions.link_key(*series)),
+            keys(model.SATELLITE, vault.named_satellite(), vault.conventions.satellite_key(*series, "rate_timestamp")),
         ]
     )
     problem = F.when(F.col("expected_key").isNull(), "unverifiable").otherwise("mismatch")

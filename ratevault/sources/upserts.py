@@ -13,19 +13,19 @@ from ratevault.sources.tables import Table
 class UpsertTable:
     """A keyed table for a single writer, in which a change costs only the changed rows.
 
-    The table's time column, if it has one, must stay the same for each key.
+    Its ``log`` holds every revision. The table's time column, if it has one, must stay the same for each key.
     """
 
     def __init__(self, table: Table) -> None:
         self.table = table
         columns = {**table.columns, "revision": "bigint", "withdrawn": "boolean"}
-        self._log = Table(table.name, columns, time=table.time, single_writer=True)
+        self.log = Table(table.name, columns, time=table.time, single_writer=True)
 
     def current(self, snapshot: Snapshot, within: Span | None = None) -> DataFrame:
         """The rows in force, or those of them in a time span."""
-        rows = snapshot.read(self._log, within)
-        if sum(part.rows != 0 for part in snapshot.parts(self._log)) > 1:
-            values = [name for name in self._log.columns if name not in self.table.key]
+        rows = snapshot.read(self.log, within)
+        if sum(part.rows != 0 for part in snapshot.parts(self.log)) > 1:
+            values = [name for name in self.log.columns if name not in self.table.key]
             newest = rows.groupBy(*self.table.key).agg(F.max_by(F.struct(*values), "revision").alias("newest"))
             rows = newest.select(*self.table.key, "newest.*")
         return rows.where(~F.col("withdrawn")).select(*self.table.columns)
@@ -33,4 +33,4 @@ class UpsertTable:
     def changes(self, draft: Draft, rows: DataFrame) -> dict[Table, DataFrame]:
         """What to write to upsert ``rows``, one per key. A true ``withdrawn`` column deletes the key."""
         withdrawn = F.col("withdrawn") if "withdrawn" in rows.columns else F.lit(False)
-        return {self._log: rows.withColumns({"revision": F.lit(draft.before.version + 1), "withdrawn": withdrawn})}
+        return {self.log: rows.withColumns({"revision": F.lit(draft.before.version + 1), "withdrawn": withdrawn})}

@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratevault import model
-from ratevault.functions.keys import link_key
-from ratevault.functions.utc import date_in_zone
 from ratevault.sources.store import Tables
 from ratevault.sources.tables import Table
 from ratevault.vault import extract
+from ratevault.vault.conventions import Conventions
 
 # The stage columns that identify a quote.
 QUOTE_KEY = ("exchange_name", "currency_code", "staged_at")
+_SERIES = ("currency_code", "exchange_name", "rate_type")
 
 
 @dataclass(frozen=True, eq=False)
@@ -26,10 +26,11 @@ class Feed:
     Attributes:
         extract: turns landed rows into one row per fetch, with the stage's values or a ``reason``.
         rate_columns: the stage column that holds each rate type.
-        date_column: the stage column with the day a rate is for. Without one, that is the day of
-            the observation in ``business_zone``.
+        date_column: the stage column with the day a rate is for. Without one, that is the business
+            date of the observation.
         precedence: when feeds bring the same new key, the lowest is recorded as its first loader.
         poll_hours, first_poll_hour: the polling schedule, in UTC.
+        conventions: those of the vault that the feed is loaded into, set by :func:`bound_for`.
     """
 
     name: str
@@ -38,10 +39,10 @@ class Feed:
     extract: Callable[[DataFrame], DataFrame]
     rate_columns: Mapping[str, str]
     date_column: str | None = None
-    business_zone: str = "UTC"
     precedence: int = 0
     poll_hours: int = 24
     first_poll_hour: int = 0
+    conventions: Conventions = Conventions()
 
     @property
     def value_columns(self) -> list[str]:
@@ -60,7 +61,7 @@ class Feed:
 
     def with_links(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every ``rate_type`` of the feed, with its ``link_hk``."""
-        return _with_link_key(rows.withColumn("rate_type", F.explode(F.lit(list(self.rate_columns)))))
+        return self._with_link_key(rows.withColumn("rate_type", F.explode(F.lit(list(self.rate_columns)))))
 
     def observations(self, staged: DataFrame, *carried: str) -> DataFrame:
         """One row per quote key and ``rate_type``, with its ``link_hk``, ``rate`` and ``rate_date``.
@@ -74,16 +75,19 @@ class Feed:
             if self.date_column:
                 chosen = F.max(F.struct(column, self.date_column))
                 return F.struct(chosen[column].alias("rate"), chosen[self.date_column].alias("rate_date"))
-            day = date_in_zone("staged_at", self.business_zone)
+            day = self.conventions.business_date("staged_at")
             return F.struct(F.max(column).alias("rate"), day.alias("rate_date"))
 
         by_type = [best(column).withField("rate_type", F.lit(name)) for name, column in self.rate_columns.items()]
         collapsed = staged.groupBy(*QUOTE_KEY, *carried).agg(F.array(*by_type).alias("by_type"))
-        return _with_link_key(collapsed.select(*QUOTE_KEY, *carried, F.inline("by_type")))
+        return self._with_link_key(collapsed.select(*QUOTE_KEY, *carried, F.inline("by_type")))
 
+    def satellite_key(self) -> Column:
+        """The ``exchange_rate_hk`` of a stage row with a ``rate_type``."""
+        return self.conventions.satellite_key(*_SERIES, "staged_at")
 
-def _with_link_key(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("link_hk", link_key("currency_code", "exchange_name", "rate_type"))
+    def _with_link_key(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("link_hk", self.conventions.link_key(*_SERIES))
 
 
 # Cash desks show a purchase and a sale rate on a web page, polled every three hours.
@@ -116,5 +120,11 @@ Stages = Mapping[Feed, DataFrame]
 
 
 def read_stages(tables: Tables, feeds: Sequence[Feed] = FEEDS) -> Stages:
-    """The whole stage of each feed."""
-    return {feed: tables.read(feed.stage) for feed in feeds}
+    """The whole stage of each feed, bound for the vault among the same tables."""
+    return bound_for(tables, {feed: tables.read(feed.stage) for feed in feeds})
+
+
+def bound_for(vault: Tables, stages: Stages) -> Stages:
+    """The same rows, with their feeds set to follow the conventions of a vault."""
+    conventions = Conventions.of(vault)
+    return {replace(feed, conventions=conventions): rows for feed, rows in stages.items()}

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratevault.functions.keys import hash_key, satellite_key
+from ratevault.functions.keys import hash_key
 from ratevault.model import LINK, PAIR_HUB, SATELLITE, TYPE_HUB, UNLOADABLE_ROWS
 from ratevault.operators.joins import narrow_history, union_all
 from ratevault.sources.scratch import materialize_spanned
@@ -68,14 +68,12 @@ class Offers:
     def observations(self) -> DataFrame:
         """One satellite row per observation among the due stage rows, held already or not."""
         due = self._is_due & self.span.holds("staged_at")
-        rates = union_all(feed.observations(rows.where(due), "load_date") for feed, rows in self._stages.items())
-        named = {
-            "exchange_rate_hk": satellite_key("currency_code", "rate_type", "staged_at"),
-            "rate_value": F.col("rate"),
-            "rate_timestamp": F.col("staged_at"),
-            "record_source": F.col("exchange_name"),
-        }
-        return SATELLITE.conform(rates.withColumns(named))
+        rates = union_all(
+            feed.observations(rows.where(due), "load_date").withColumn("exchange_rate_hk", feed.satellite_key())
+            for feed, rows in self._stages.items()
+        )
+        names = {"rate": "rate_value", "staged_at": "rate_timestamp", "exchange_name": "record_source"}
+        return SATELLITE.conform(rates.withColumnsRenamed(names))
 
     def nearby(self, satellite: DataFrame) -> DataFrame:
         """Narrow the satellite, without a shuffle, towards the rows that a due observation could repeat."""

@@ -20,7 +20,7 @@ from ratevault.operators.joins import lookup_join, union_all
 from ratevault.sources.scratch import materialize
 from ratevault.sources.store import Draft, Snapshot, Store
 from ratevault.sources.tables import Table
-from ratevault.vault.feeds import FEEDS, QUOTE_KEY, Feed, Stages, read_stages
+from ratevault.vault.feeds import FEEDS, QUOTE_KEY, Feed, Stages, bound_for, read_stages
 from ratevault.vault.inserts import FIRST_LOADER, SHORTEST_PAIR, Offers, unloadable_rows
 from ratevault.vault.marks import is_loadable, is_pending, take_marks, with_marks
 from ratevault.vault.mart import CORRECTED_COLUMNS
@@ -107,7 +107,7 @@ def load_strictly(warehouse: Store, load_time: datetime, feeds: Sequence[Feed] =
             return lookup_join(stages[feed], sources, "exchange_name")
 
         load_date = F.when(F.col("keeps_mark"), F.col("mark")).otherwise(instant(load_time))
-        draft.write(Offers({feed: passed(feed) for feed in feeds}, is_pending(), load_date).absent_rows(draft.before))
+        draft.write(Offers({feed: passed(feed) for feed in stages}, is_pending(), load_date).absent_rows(draft.before))
     return draft
 
 
@@ -127,7 +127,7 @@ def merge_quotes(draft: Draft, stages: Stages, load_time: datetime) -> None:
     An observation that the satellite holds with a lesser rate or date gets a correction.
     """
     vault, everything = draft.before, F.lit(True)
-    offers = Offers(_where(stages, is_loadable()), everything, instant(load_time))
+    offers = Offers(_where(bound_for(vault, stages), is_loadable()), everything, instant(load_time))
     rates = {SATELLITE: offers.observations()}
     if vault.has_rows(SATELLITE):
         value = F.struct(*CORRECTED_COLUMNS)

@@ -11,6 +11,7 @@ from ratevault.model import LINK, PAIR_HUB, SATELLITE, SATELLITE_CORRECTIONS, TY
 from ratevault.operators.joins import lookup_join
 from ratevault.sources.store import Tables
 from ratevault.sources.tables import Table
+from ratevault.vault.conventions import Conventions
 
 MART = Table(
     "exchange_rates",
@@ -47,17 +48,19 @@ def corrected_satellite(tables: Tables) -> DataFrame:
 
 @dataclass(frozen=True)
 class Vault:
-    """The four vault tables."""
+    """The four vault tables, and the conventions that they follow."""
 
     pairs: DataFrame
     types: DataFrame
     links: DataFrame
     satellite: DataFrame
+    conventions: Conventions = Conventions()
 
     @classmethod
     def of(cls, tables: Tables) -> Vault:
         """The vault of an input folder or a warehouse, with all corrections applied."""
-        return cls(tables.read(PAIR_HUB), tables.read(TYPE_HUB), tables.read(LINK), corrected_satellite(tables))
+        pairs, types, links = map(tables.read, (PAIR_HUB, TYPE_HUB, LINK))
+        return cls(pairs, types, links, corrected_satellite(tables), Conventions.of(tables))
 
     def tables(self) -> dict[Table, DataFrame]:
         return dict(zip(VAULT_TABLES, (self.pairs, self.types, self.links, self.satellite)))

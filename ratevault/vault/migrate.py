@@ -1,7 +1,7 @@
 """Migrations that rewrite the satellite.
 
 Each writes a complete vault into an empty warehouse in one commit, and leaves the old vault as
-it is. Switching readers over, or back, is then only a change of location.
+it is. Switching readers and loads over, or back, is then only a change of location.
 """
 
 from __future__ import annotations
@@ -12,8 +12,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratevault.functions.keys import hash_key, link_key, timestamp_text
-from ratevault.functions.utc import date_in_zone
 from ratevault.model import BUY, LINK, SATELLITE, SELL, VAULT_TABLES
 from ratevault.operators.joins import lookup_join, union_all
 from ratevault.sources.scratch import materialize, scratch_scope
@@ -78,11 +76,14 @@ def rekey(vault: Vault, target: Store, delimiter: str = "|") -> DataFrame:
     """Move to delimited keys that include the source; return the map from old to new keys.
 
     Rows whose pair, source, type or time is unknown get no key and go to ``UNKEYED_LINKS`` and
-    ``UNKEYED_RATES``. A rate whose source is not that of its link gets a link of its own.
+    ``UNKEYED_RATES``. A rate whose source is not that of its link gets a link of its own. Repeated
+    observations get equal keys, so :func:`remove_repeats` should come first.
     """
+    if not delimiter:
+        raise ValueError("the delimiter must not be empty")
+    conventions = replace(vault.conventions, key_delimiter=delimiter)
     series = ["currency_pair", "record_source", "rate_type"]
-    new_link_hk = link_key(*series, delimiter=delimiter)
-    new_hk = hash_key(*series, timestamp_text("rate_timestamp"), delimiter=delimiter)
+    new_link_hk, new_hk = conventions.link_key(*series), conventions.satellite_key(*series, "rate_timestamp")
     is_named = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in series))
     has_key = is_named & F.col("rate_timestamp").isNotNull()
 
@@ -93,6 +94,7 @@ def rekey(vault: Vault, target: Store, delimiter: str = "|") -> DataFrame:
         vault,
         links=new_links.withColumn("link_hk", new_link_hk),
         satellite=rates.where(has_key).withColumns({"exchange_rate_hk": new_hk, "link_hk": new_link_hk}),
+        conventions=conventions,
     )
     reports = {
         KEY_MAP: rates.select("exchange_rate_hk", "link_hk", new_hk, new_link_hk).toDF(*KEY_MAP.columns),
@@ -108,10 +110,12 @@ def restate_dates(vault: Vault, target: Store, business_zone: str) -> DataFrame:
 
     Reference rates are published for a stated day and keep it.
     """
-    business_date = F.when(F.col("rate_type").isin(BUY, SELL), date_in_zone("rate_timestamp", business_zone))
+    conventions = replace(vault.conventions, business_zone=business_zone)
+    business_date = F.when(F.col("rate_type").isin(BUY, SELL), conventions.business_date("rate_timestamp"))
     rows = vault.named_satellite().withColumn("business_date", business_date)
 
-    restated = replace(vault, satellite=rows.withColumn("rate_date", F.coalesce("business_date", "rate_date")))
+    satellite = rows.withColumn("rate_date", F.coalesce("business_date", "rate_date"))
+    restated = replace(vault, satellite=satellite, conventions=conventions)
     moved = rows.where("business_date IS NOT NULL AND business_date IS DISTINCT FROM rate_date")
     report = moved.withColumnsRenamed({"record_source": "source", "rate_date": "old_rate_date"})
     _write(target, f"restate dates in {business_zone}", restated, {RESTATED_DATES: report})
@@ -124,4 +128,4 @@ def _write(target: Store, migration: str, vault: Vault, reports: Mapping[Table,
             return
         if any(draft.before.has_rows(table) for table in VAULT_TABLES):
             raise ValueError(f"{target.location} already holds a vault")
-        draft.write({**vault.tables(), **reports})
+        draft.write({**vault.tables(), **vault.conventions.to_store(target.spark), **reports})

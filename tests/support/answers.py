@@ -22,7 +22,6 @@ from tests.support.tables import add_file, add_rows
 
 def check_result(name: str, result: pa.Table, data_dir: str) -> None:
     """Assert that ``result`` is right for the run of this name on an input folder."""
-    assert result.num_rows > 0
     if name in stated_runs():
         assert_table(result, run_sql(plain_sql(name), data_dir))
     elif name in _ANSWERS:

@@ -16,7 +16,7 @@ from ratevault.functions import utc
 from ratevault.functions.anchors import anchor_text, anchors, href
 from ratevault.functions.documents import document_outline
 from ratevault.functions.entities import decode_entities
-from ratevault.functions.keys import link_key, timestamp_text
+from ratevault.functions.keys import hash_key, timestamp_text
 from ratevault.functions.numbers import parse_number
 from ratevault.model import STAGE_RATE
 from tests.support import brute_force
@@ -55,10 +55,10 @@ def test_key_times_are_utc_without_trailing_zeros(strained):
     assert_maps(strained, timestamp_text, instants(cases))
 
 
-def test_link_keys_hash_exact_text_and_are_null_for_null(spark):
+def test_keys_hash_exact_text_and_are_null_for_null(spark):
     cases = {"DOVKAV": md5("DOVKAVбанкbuy"), "dovkav ": md5("dovkav банкbuy"), None: None}
-    assert_maps(spark, lambda pair: link_key(pair, F.lit("банк"), F.lit("buy")), cases)
-    assert_maps(spark, lambda pair: link_key(pair, F.lit("a"), F.lit("buy"), "|"), {"X": md5("X|a|buy"), None: None})
+    assert_maps(spark, lambda pair: hash_key(pair, F.lit("банк"), F.lit("buy")), cases)
+    assert_maps(spark, lambda pair: hash_key(pair, F.lit("a"), delimiter="|"), {"X": md5("X|a"), None: None})
 
 
 def test_dates_ignore_the_session_time_zone(strained):

@@ -134,12 +134,12 @@ def test_a_new_kind_of_feed_needs_only_settings(warehouse, stage):
     columns = {name.replace("_rate", "_fee"): kind for name, kind in CASH_STAGE.columns.items()}
     card_stage = Table("stage_card_rates", columns, time="staged_at")
     rate_columns = {"card_buy": "purchase_fee", "card_sell": "sale_fee"}
-    cards = replace(CASH_FEED, name="card", stage=card_stage, rate_columns=rate_columns, business_zone="Asia/Tokyo")
+    cards = replace(CASH_FEED, name="card", stage=card_stage, rate_columns=rate_columns)
     stage(card_stage, cash_row("2024-02-03 20:00", "1", "2"))
 
     load.load_pending(warehouse, MONDAY, [cards])
     quotes = warehouse.vault().quotes().select("rate_type", "rate", "rate_date")
-    assert_rows(quotes, [("card_buy", 1, date(2024, 2, 4)), ("card_sell", 2, date(2024, 2, 4))])
+    assert_rows(quotes, [("card_buy", 1, date(2024, 2, 3)), ("card_sell", 2, date(2024, 2, 3))])
 
 
 def test_audits_are_appended_and_foretell_what_the_load_inserts(warehouse, stage):

@@ -179,6 +179,13 @@ def test_long_chains_and_stars_are_one_component_each(spark):
     assert sorted(members.values(), key=len) == [set(star), set(chain)]
 
 
+def test_a_huge_clique_is_counted_without_pairing_its_members(spark):
+    nodes = spark.range(200_000)
+    present = nodes.selectExpr("-1 AS meeting", "id").union(nodes.selectExpr("id div 20", "id"))
+    counts = neighbour_counts(distinct_cliques(present, "id", ["meeting"]))
+    assert_rows(counts.groupBy("neighbour_count").count(), [(199_999, 200_000)])
+
+
 @pytest.mark.parametrize("small_clique", [1, 5, 100])
 def test_neighbours_in_overlapping_cliques_count_once(spark, small_clique):
     random = Random(3)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratevault.model import CASH_STAGE
-from ratevault.plans import audits, reports
+from ratevault.plans import audits, loads, reports
 from ratevault.plans.workspace import read_satellite, read_table
 from ratevault.vault.feeds import CASH_FEED
 from ratevault.vault.inserts import Offers
@@ -38,6 +38,11 @@ def test_large_links_are_salted_without_reading_more_columns(strained, odd_dir,
     assert "exchange_rate_hk" not in columns_read(plan) and "load_date" not in columns_read(plan)
 
 
+def test_totals_over_the_mart_view_neither_sort_nor_shuffle_the_satellite(spark, sample_dir, plan_of):
+    plan = plan_of(loads.publish_rate_mart(spark, sample_dir).groupBy("rate_type").agg(F.sum("rate")))
+    assert set(re.findall(r"\) (\w*Join)", plan)) == {"BroadcastHashJoin"} and "rangepartitioning" not in plan
+
+
 def test_top_movers_are_limited_before_the_shuffle(spark, sample_dir, plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(reports.top_daily_movers(spark, sample_dir)))
 

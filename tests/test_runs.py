@@ -26,7 +26,9 @@ def results(request, spark, strained, folders):
 @pytest.mark.parametrize("case", list(product(("sample", "odd"), all_runs())), ids="-".join)
 def test_run_gives_the_right_result(case, results, folders):
     data, name = case
-    check_result(name, results[case].result(), folders[data])
+    result = results[case].result()
+    check_result(name, result, folders[data])
+    assert result.num_rows > 0
 
 
 def test_every_statement_belongs_to_a_run():

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
-from ratevault.model import LINK, PAIR_HUB, SATELLITE, TYPE_HUB
+from ratevault.analytics import daily_closes
+from ratevault.model import CASH_STAGE, LINK, PAIR_HUB, SATELLITE, TYPE_HUB
 from ratevault.plans import upkeep
 from ratevault.plans.plain_sql import plain_sql
 from ratevault.plans.workspace import read_vault
+from ratevault.quality.vault import key_audit
+from ratevault.sources.tables import InputFolder
 from ratevault.vault import migrate
 from ratevault.vault.export import export_mart
+from ratevault.vault.load import load_pending
 from ratevault.vault.mart import MART, Vault
+from ratevault.vault.warehouse import Warehouse
 from tests.support.compare import assert_rows, rows_of, run_sql
+from tests.support.tables import add_rows, at, cash_row, md5
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +55,20 @@ def test_restating_changes_only_the_reported_dates(vault, warehouse):
         assert_rows(warehouse.read(table), vault.tables()[table])
 
 
+def test_loads_follow_the_keys_and_dates_of_a_migrated_vault(vault, warehouse, tmp_path):
+    rekeyed = Warehouse(warehouse.spark, str(tmp_path / "rekeyed"))
+    migrate.rekey(vault, rekeyed)
+    migrate.restate_dates(rekeyed.vault(), warehouse, "Asia/Tokyo")
+    add_rows(tmp_path, CASH_STAGE, [cash_row("2024-03-01 20:00", "1", "2")])
+    warehouse.adopt(InputFolder(warehouse.spark, str(tmp_path)), [CASH_STAGE])
+
+    loaded = load_pending(warehouse, at("2024-03-02"))
+    expected = [(md5(f"DOVKAV|desk|{side}|2024-03-01 20:00:00+00"), date(2024, 3, 2)) for side in ("buy", "sell")]
+    assert_rows(loaded.read(SATELLITE).select("exchange_rate_hk", "rate_date"), expected)
+    assert loaded.row_counts[LINK.name] == 0
+    assert_rows(key_audit(warehouse.vault()), key_audit(vault).where(F.col("table_name") == PAIR_HUB.name))
+
+
 def test_a_migration_can_be_repeated_but_not_mixed_with_another(vault, warehouse):
     migrate.consolidate(vault, warehouse)
     assert_rows(migrate.consolidate(vault, warehouse).satellite, vault.satellite)
@@ -63,6 +85,13 @@ def test_an_export_holds_the_whole_mart_and_replaces_the_last_one(vault, warehou
     assert warehouse.spark.table("exported").count() == warehouse.read(MART).count() == 3
 
 
+def test_daily_closes_stay_current_over_many_merges(vault, warehouse, odd_dir):
+    for loaded_before in (at("2023-12-20"), at("2024-01-10 03:00"), at("2024-01-01"), None):
+        daily_closes.merge_closes(warehouse, vault.quotes(), loaded_before)
+    closes = daily_closes.read_closes(warehouse, since=at("2024-01-15 12:00"))
+    assert_rows(closes, run_sql(plain_sql("upsert_daily_closes"), odd_dir))
+
+
 def test_repeating_a_merge_of_daily_closes_changes_nothing(spark, odd_dir, warehouse):
     first = rows_of(upkeep.upsert_daily_closes(spark, odd_dir, str(warehouse.location)))
     assert_rows(upkeep.upsert_daily_closes(spark, odd_dir, str(warehouse.location)), first)
