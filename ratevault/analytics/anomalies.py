@@ -25,6 +25,7 @@ PRICING_PROFILES = Table(
         "exchange_name": "string",
         "currency_code": "string",
         "observation_count": "bigint",
+        "last_level": "double",
         "habit": "struct<margin: double, margin_scale: double, offset: double, offset_scale: double>",
     },
 )
@@ -37,8 +38,9 @@ _QUOTE = [*_DESK, "staged_at", "purchase_rate", "sale_rate"]
 # The fewest observations that make a profile, and a day's market level.
 _MIN_HISTORY = 20
 _MIN_DAY_QUOTES = 5
-# Habits are never taken to be steadier than this, so that a desk may reprice a little.
-_LEAST_SCALE = 0.01
+# Habits are never taken to be steadier than this: a desk may reprice a little, and differ more from others.
+_LEAST_OWN_SCALE = 0.01
+_LEAST_BORROWED_SCALE = 0.025
 # A rate whose log is this far from the market has a slipped decimal mark; a factor of ten is 2.3.
 _SLIP_DISTANCE = 2.0
 _QUANTILE_ACCURACY = 200
@@ -47,9 +49,10 @@ _QUANTILE_ACCURACY = 200
 def learn_profiles(quotes: DataFrame, store: Store) -> DataFrame:
     """Store and return the profile of each desk and pair, of each pair, and of the market."""
     observations = two_sided(quotes).select("source", "currency_pair", "rate_timestamp", "buy_rate", "sell_rate")
-    history = _described(materialize(observations.toDF(*_QUOTE)))
+    history = _described(materialize(observations.toDF(*_QUOTE)), known_level=F.lit(None))
     profiles = history.rollup("currency_code", "exchange_name").agg(
         F.count("*").alias("observation_count"),
+        F.max_by("level", "day").alias("last_level"),
         F.struct(*_centre_and_scale("margin"), *_centre_and_scale("offset")).alias("habit"),
     )
     return store.publish(PRICING_PROFILES, profiles.where(F.col("observation_count") >= _MIN_HISTORY))
@@ -73,7 +76,7 @@ def score_quotes(cash_stage: DataFrame, profiles: DataFrame, threshold: float) -
         .otherwise("off_market")
     )
     return (
-        _with_habits(_described(cash_stage), profiles)
+        _described(_with_habits(cash_stage, profiles), known_level=F.col("last_level"))
         .withColumns({"margin_score": _deviations("margin"), "offset_score": _deviations("offset")})
         .withColumn("anomaly_score", F.when(not_positive | inverted, IMPOSSIBLE).otherwise(deviation))
         .withColumn("suspected_error", F.when(F.col("anomaly_score") > threshold, error))
@@ -81,14 +84,19 @@ def score_quotes(cash_stage: DataFrame, profiles: DataFrame, threshold: float) -
     )
 
 
-def _described(observations: DataFrame) -> DataFrame:
-    """Add ``margin`` and ``offset``; both are null unless the two rates are positive."""
+def _described(observations: DataFrame, known_level: Column) -> DataFrame:
+    """Add ``margin`` and ``offset``; both are null unless the two rates are positive.
+
+    Quotes that have slipped against a ``known_level`` have no say in the market's, even if they
+    are all that there is.
+    """
     buy, sell = F.log("purchase_rate"), F.log("sale_rate")
     rows = observations.withColumns(
         {"day": period_number("staged_at", DAY), "margin": sell - buy, "mid": (buy + sell) / 2}
     )
-    compared = lookup_join(rows, _market_levels(rows), ["currency_code", "day"], "left")
-    return compared.withColumn("offset", F.col("mid") - F.col("level"))
+    has_slipped = (F.abs(F.col("mid") - known_level) > _SLIP_DISTANCE).eqNullSafe(True)
+    compared = lookup_join(rows, _market_levels(rows.where(~has_slipped)), ["currency_code", "day"], "left")
+    return compared.withColumn("offset", F.col("mid") - F.coalesce("level", known_level))
 
 
 def _market_levels(rows: DataFrame) -> DataFrame:
@@ -104,9 +112,9 @@ def _market_levels(rows: DataFrame) -> DataFrame:
 
 
 def _with_habits(rows: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add the ``habit`` of the most specific ``profile`` that there is for each row."""
+    """Add the ``habit`` of the most specific ``profile`` that there is, and the pair's ``last_level``."""
     of_source = profiles.where("exchange_name IS NOT NULL").selectExpr(*_DESK, "habit AS source")
-    of_pair = profiles.where("exchange_name IS NULL").selectExpr("currency_code", "habit AS pair")
+    of_pair = profiles.where("exchange_name IS NULL").selectExpr("currency_code", "habit AS pair", "last_level")
     of_market = profiles.where("currency_code IS NULL").select("habit").scalar()
     rows = lookup_join(lookup_join(rows, of_source, _DESK, "left"), of_pair, "currency_code", "left")
 
@@ -123,4 +131,5 @@ def _centre_and_scale(feature: str) -> tuple[Column, Column]:
 
 def _deviations(feature: str) -> Column:
     usual = F.coalesce(f"habit.{feature}", F.lit(0.0))
-    return F.abs(F.col(feature) - usual) / F.greatest(f"habit.{feature}_scale", F.lit(_LEAST_SCALE))
+    least_scale = F.when(F.col("profile") == "source", _LEAST_OWN_SCALE).otherwise(_LEAST_BORROWED_SCALE)
+    return F.abs(F.col(feature) - usual) / F.greatest(f"habit.{feature}_scale", least_scale)

@@ -97,3 +97,13 @@ def test_planted_errors_are_found_and_each_desks_own_habits_are_not(frame, wareh
     profiles = anomalies.learn_profiles(frame(MART, history), warehouse)
     scored = anomalies.score_quotes(frame(CASH_STAGE, staged), profiles, threshold=6)
     assert_rows(scored.select("rid", "profile", "suspected_error"), expected)
+
+
+def test_a_slip_in_every_quote_of_a_pair_is_found_from_the_vault(frame, warehouse):
+    times = [START + timedelta(hours=hour) for hour in range(60)]
+    history = [quote("desk", side, rate, time) for time in times[:30] for side, rate in (("buy", 49), ("sell", 51))]
+    staged = [cash_row(str(time), "4900", "5100") for time in times[30:]]
+
+    profiles = anomalies.learn_profiles(frame(MART, history), warehouse)
+    scored = anomalies.score_quotes(frame(CASH_STAGE, staged), profiles, threshold=6)
+    assert_rows(scored.select("suspected_error"), [("decimal_slip",)] * 30)
