@@ -48,11 +48,17 @@ def load_pending(
 ) -> Draft:
     """The incremental load: stage rows after their source's mark, and not after ``until``.
 
-    Loads that are given the same snapshot ``as_of`` start from the same marks.
+    Marks never move back, so stage folders that a load without ``until`` has been through cannot
+    add anything later and are not read again. Loads that are given the same snapshot ``as_of``
+    start from the same marks.
     """
     due = is_pending() if until is None else is_pending() & (F.col("staged_at") <= instant(until))
     with warehouse.draft(as_of=as_of) as draft:
-        _insert(draft, _marked_stages(draft, feeds), due, load_time)
+        stages = bound_for(draft.before, {feed: draft.before.read_unconsumed(feed.stage) for feed in feeds})
+        _insert(draft, with_marks(stages, take_marks(draft)), due, load_time)
+        if until is None:
+            for feed in feeds:
+                draft.consume(feed.stage)
     return draft
 
 

@@ -62,6 +62,20 @@ def test_ingestion_takes_each_fetch_once_and_does_not_parse_old_pages_again(ware
     assert_rows(warehouse.read(REJECTED_FETCHES).select("fetch_id", "payload", "reason"), [(2, "busy", "http_status")])
 
 
+def test_a_load_does_not_open_stage_files_that_an_earlier_one_finished(warehouse, tmp_path, folder, landing):
+    ingest(warehouse, CASH_FEED, landing.read(CASH_PAGES))
+    assert load_pending(warehouse, MONDAY, until=at("2024-02-01")).read(SATELLITE).isEmpty()
+    load_pending(warehouse, MONDAY)
+    finished = list(tmp_path.glob(f"warehouse/commits/*/{CASH_STAGE.name}/*.parquet"))
+
+    add_rows(folder, CASH_PAGES, [fetch_row(3, "2024-02-05 09:00", page("3", "4"))])
+    ingest(warehouse, CASH_FEED, landing.read(CASH_PAGES))
+    for file in finished:
+        file.write_text("deliberately corrupted for the test")
+    load_pending(warehouse, TUESDAY)
+    assert_rows(warehouse.read(SATELLITE).select("rate_value"), [(1.5,), (2.5,), (3,), (4,)])
+
+
 def test_a_refresh_logs_its_counts_and_a_rerun_changes_no_file(warehouse, tmp_path, folder, landing):
     given = files_in(folder)
     refresh(warehouse, landing, MONDAY)
