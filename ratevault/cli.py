@@ -20,11 +20,13 @@ _PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
 def main(argv: Sequence[str] | None = None) -> None:
     """Do one run, then write its result to ``--output`` or show the first rows."""
     options = vars(build_parser().parse_args(argv))
-    run, master, output = (options.pop(name) for name in ("run", "master", "output"))
+    run, master, log_level, output = (options.pop(name) for name in ("run", "master", "spark_log_level", "output"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ratevault").setLevel(logging.INFO)
+    spark = build_session(master)
+    spark.sparkContext.setLogLevel(log_level)
 
-    result = run(build_session(master), **options)
+    result = run(spark, **options)
     if output:
         result.write.parquet(output)
     else:
@@ -45,6 +47,7 @@ def _add_options(command: argparse.ArgumentParser, run: Callable) -> None:
     command.add_argument("data_dir", help="an input folder with one <table>.parquet per table, or a warehouse")
     command.add_argument("--output", help="a new folder for the result, written as Parquet")
     command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    command.add_argument("--spark-log-level", default="ERROR", help="default: %(default)s")
     for parameter in list(inspect.signature(run).parameters.values())[2:]:
         flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
         if parameter.name == "location":

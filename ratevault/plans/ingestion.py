@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratevault.model import CASH_PAGES, REFERENCE_DOCUMENTS
@@ -10,7 +13,7 @@ from ratevault.sources.store import Store
 from ratevault.sources.tables import Table
 from ratevault.vault import extract
 from ratevault.vault.feeds import CASH_FEED, REFERENCE_FEED, Feed
-from ratevault.vault.stage import ingest, rejected_fetches, staged_quotes
+from ratevault.vault.stage import ingest, rejected_fetches, retry_rejects, staged_quotes
 
 WEB_PAGES = Table("pages", {"page_id": "bigint", "html": "string"})
 
@@ -35,6 +38,14 @@ def reference_document_rejects(spark: SparkSession, data_dir: str, location: str
     return rejected_fetches(_ingested(spark, data_dir, REFERENCE_FEED, location), REFERENCE_FEED)
 
 
+def retry_rejected_pages(
+    spark: SparkSession, data_dir: str, location: str | None = None, address: str = "/detailed/%s?tab="
+) -> DataFrame:
+    """Ingest the pages, then retry the rejects with another address, by default any tier; return those recovered."""
+    adapted = replace(CASH_FEED, extract=partial(extract.cash_quotes, address=address))
+    return staged_quotes(retry_rejects(_ingested(spark, data_dir, CASH_FEED, location), adapted), adapted)
+
+
 def page_rate_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rates of every currency and amount tier on the landed pages, to add pairs without new fetches."""
     return extract.rate_board(read_table(spark, data_dir, CASH_PAGES))

@@ -158,6 +158,7 @@ _ANSWERS: dict[str, Callable[[str], Iterable[tuple]]] = {
     "reference_feed_end_to_end": partial(brute_force.mart, feed=REFERENCE_FEED),
     "stream_cash_pages_to_stage": partial(brute_force.staged, feed=CASH_FEED),
     "stream_reference_documents_to_mart": partial(brute_force.mart, feed=REFERENCE_FEED),
+    "retry_rejected_pages": brute_force.recovered,
     "page_rate_board": brute_force.rate_board,
     "web_page_link_texts": brute_force.link_texts,
     "reference_history_records": brute_force.history_records,

@@ -91,6 +91,13 @@ def rejected(data_dir: str, feed: Feed) -> list[tuple]:
     return [(*fetch[:4], reason) for fetch, reason in _outcomes(data_dir, feed) if isinstance(reason, str)]
 
 
+def recovered(data_dir: str) -> list[tuple]:
+    """Like :func:`staged`, for the pages that yield a quote only when any amount tier will do."""
+    faulty = (fetch for fetch, outcome in _outcomes(data_dir, CASH_FEED) if outcome in ("too_few_links", "bad_number"))
+    retried = ((fetch, _cash_values(fetch, tier="")) for fetch in faulty)
+    return [(*fetch[:4], *values) for fetch, values in retried if isinstance(values, tuple)]
+
+
 def mart(data_dir: str, feed: Feed) -> list[tuple]:
     """The mart of a warehouse that has seen only this feed's payloads."""
     rates = defaultdict(list)
@@ -148,8 +155,8 @@ def _outcomes(data_dir: str, feed: Feed) -> Iterator[tuple[Fetch, tuple | str]]:
             yield fetch, _cash_values(fetch) if feed is CASH_FEED else _reference_values(fetch)
 
 
-def _cash_values(fetch: Fetch) -> tuple | str:
-    wanted = f"/detailed/{fetch.currency_code[:3].lower()}?tab=1000"
+def _cash_values(fetch: Fetch, tier: str = "1000") -> tuple | str:
+    wanted = f"/detailed/{fetch.currency_code[:3].lower()}?tab={tier}"
     rates = tuple(stage_rate(text) for address, text in anchors(fetch.payload) if wanted in address)[:2]
     if len(rates) < 2:
         return "too_few_links"

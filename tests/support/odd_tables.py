@@ -167,7 +167,7 @@ def _number(random: Random) -> str:
 
 
 def _page(random: Random, currency: str) -> str:
-    addresses = [f"/detailed/{currency}?tab=1000"] * 5 + ["/detailed/ziv?tab=01", "/detailed/DOV?tab=1000"]
+    addresses = [f"/detailed/{currency}?tab=1000"] * 5 + ["/detailed/dov?tab=01", "/detailed/DOV?tab=1000"]
     parts = (random.choice(_ANCHORS).format(random.choice(addresses), _number(random)) for _ in range(8))
     return f"<!DOCTYPE html><html><body>{'<td>'.join(parts)}</body></html>"
 

@@ -70,8 +70,8 @@ def fetch_row(
     return fetch_id, at(fetched_at), at(fetched_at), source, "DOVKAV", "https://rates.example/", status, payload
 
 
-def page(purchase: str, sale: str, currency: str = "dov") -> str:
-    return "".join(f'<a href="/detailed/{currency}?tab=1000">{rate}</a>' for rate in (purchase, sale))
+def page(purchase: str, sale: str) -> str:
+    return "".join(f'<a href="/detailed/dov?tab=1000">{rate}</a>' for rate in (purchase, sale))
 
 
 def document(*records: tuple[str, str]) -> str:

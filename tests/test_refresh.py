@@ -10,7 +10,7 @@ import pytest
 
 from ratevault import cli
 from ratevault.model import CASH_PAGES, CASH_STAGE, REFERENCE_DOCUMENTS, REJECTED_FETCHES, SATELLITE, VAULT_TABLES
-from ratevault.plans import loads
+from ratevault.plans import ingestion, loads
 from ratevault.sources.tables import InputFolder
 from ratevault.vault.feeds import CASH_FEED, REFERENCE_FEED
 from ratevault.vault.load import load_pending
@@ -62,6 +62,17 @@ def test_ingestion_takes_each_fetch_once_and_does_not_parse_old_pages_again(ware
     assert_rows(warehouse.read(REJECTED_FETCHES).select("fetch_id", "payload", "reason"), [(2, "busy", "http_status")])
 
 
+def test_a_retry_moves_recovered_pages_out_of_quarantine_once(warehouse, folder, landing):
+    add_rows(folder, CASH_PAGES, [fetch_row(3, "2024-02-04 10:00", page("3", "4").replace("detailed", "moved"))])
+    add_rows(folder, REFERENCE_DOCUMENTS, [fetch_row(3, "2024-02-03 16:00", document())])
+    ingest(warehouse, REFERENCE_FEED, landing.read(REFERENCE_DOCUMENTS))
+
+    for expected in ([(3, 3, 4)], []):
+        recovered = ingestion.retry_rejected_pages(warehouse.spark, str(folder), str(warehouse.location), "/moved/%s")
+        assert_rows(recovered.select("fetch_id", "purchase_rate", "sale_rate"), expected)
+    assert_rows(warehouse.read(REJECTED_FETCHES).select("feed", "fetch_id"), [("cash", 2), ("reference", 3)])
+
+
 def test_a_load_does_not_open_stage_files_that_an_earlier_one_finished(warehouse, tmp_path, folder, landing):
     ingest(warehouse, CASH_FEED, landing.read(CASH_PAGES))
     assert load_pending(warehouse, MONDAY, until=at("2024-02-01")).read(SATELLITE).isEmpty()
