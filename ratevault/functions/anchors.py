@@ -26,8 +26,9 @@ _MARKUP = rf"(?>{_COMMENT}|{_RAW_TEXT}|{_TAG})"
 
 # Each match starts where the last one ended, so it cannot begin inside a comment or a script.
 _BEFORE_ANCHOR = rf"(?>[^<]+|<(?!a[\s/>]){_MARKUP}?+)*+"
-_INSIDE_ANCHOR = rf"(?>[^<]+|<(?!/?a[\s/>]){_MARKUP}?+)*+"
-_NEXT_ANCHOR = rf"(?is)\G{_BEFORE_ANCHOR}(<a{_ATTRIBUTES}>{_INSIDE_ANCHOR})"
+_UNTIL_CLOSED = rf"(?>[^<]+|<(?!/?a[\s/>]){_MARKUP}?+)*+(?=</a)"
+_UNTIL_BLOCK_ENDS = rf"(?>[^<]+|<(?!(?:a|/t[dhr]|/li|/d[dt]|/p|/div)[\s/>]){_MARKUP}?+)*+"
+_NEXT_ANCHOR = rf"(?is)\G{_BEFORE_ANCHOR}(<a{_ATTRIBUTES}>(?:{_UNTIL_CLOSED}|{_UNTIL_BLOCK_ENDS}))"
 
 _OTHER_ATTRIBUTE = rf"(?!href[\s/=>])[^\s/>][^\s/=>]*+(?:\s*+=\s*+{_VALUE})?+"
 _HREF = rf"""(?i)\A<a(?:[\s/]++|{_OTHER_ATTRIBUTE})*+href\s*+=\s*+["']?+((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
@@ -41,7 +42,7 @@ def anchors(html: Column | str) -> Column:
     """The markup of each anchor in document order; null for null HTML.
 
     Comments, scripts, styles and attribute values hold no anchors. An anchor that is never closed
-    ends where the next one starts.
+    ends with the cell, list item or block around it, or where the next one starts.
     """
     return F.regexp_extract_all(html, F.lit(_NEXT_ANCHOR), 1)
 

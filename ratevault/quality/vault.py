@@ -104,5 +104,5 @@ def outliers(quotes: DataFrame, deviation: float) -> DataFrame:
         .when(rate > F.col("highest"), "too_high")
     )
     columns = ["exchange_rate_hk", *SERIES, "rate_date", "rate"]
-    judged = lookup_join(quotes.select(*columns), limits, PAIR_DAY, "left")
-    return judged.select(*columns, median, reason.alias("reason")).where("reason IS NOT NULL")
+    compared = lookup_join(quotes.select(*columns), limits, PAIR_DAY, "left")
+    return compared.select(*columns, median, reason.alias("reason")).where("reason IS NOT NULL")

@@ -28,7 +28,7 @@ _POINT = {**dict.fromkeys(SERIES, "string"), "rate_timestamp": "timestamp", "rat
 _STEP = {**_POINT, "previous_timestamp": "timestamp", "previous_rate": STAGE_RATE}
 
 JUMP_ALERTS = UpsertTable(Table("jump_alerts", _STEP, key=_KEY, time="rate_timestamp"))
-_STEPS = UpsertTable(Table("jump_steps", _STEP, key=_KEY, time="rate_timestamp"))
+_STEPS = UpsertTable(Table("jump_steps", {**_STEP, "was_alert": "boolean"}, key=_KEY, time="rate_timestamp"))
 _NEWEST_POINTS = Table("jump_newest_points", _POINT)
 
 
@@ -44,11 +44,12 @@ def jump_alerts(threshold: float = 0.05) -> StreamJob:
 
     def apply(draft: Draft, batch: Batch) -> None:
         timeline = materialize(_timeline(positive(CASH_FEED.rates(batch[CASH_STAGE])), draft.before))
-        changed = materialize(_changed_steps(timeline))
+        steps = _changed_steps(timeline).withColumn("was_alert", jumps("stored.rate", "stored.previous_rate"))
+        draft.write(_STEPS.changes(draft, steps))
 
-        is_alert, was_alert = jumps("rate", "previous_rate"), jumps("stored.rate", "stored.previous_rate")
-        alerts = changed.where(is_alert | was_alert).withColumn("withdrawn", ~is_alert)
-        draft.write(_STEPS.changes(draft, changed) | JUMP_ALERTS.changes(draft, alerts))
+        is_alert = jumps("rate", "previous_rate")
+        alerts = draft.read(_STEPS.log).where(is_alert | F.col("was_alert")).withColumn("withdrawn", ~is_alert)
+        draft.write(JUMP_ALERTS.changes(draft, alerts))
         draft.write({_NEWEST_POINTS: newest_points(timeline)}, replaces=True)
 
     return StreamJob("jump_alerts", (CASH_STAGE,), apply)

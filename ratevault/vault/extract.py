@@ -151,6 +151,6 @@ def _usable_payload() -> Column:
     return F.when(F.col("reason").isNull(), F.col("payload"))
 
 
-def _once_per_fetch(judged: DataFrame) -> DataFrame:
+def _once_per_fetch(parsed: DataFrame) -> DataFrame:
     rejected_payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
-    return judged.withColumn("payload", rejected_payload).dropDuplicates(["fetch_id"])
+    return parsed.withColumn("payload", rejected_payload).dropDuplicates(["fetch_id"])

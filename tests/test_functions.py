@@ -93,6 +93,11 @@ def test_anchors_that_are_not_closed_end_at_the_next_one_or_the_end(spark):
     assert parsed_anchors(spark, pages) == [[("1", "x"), ("2", "y")], [("1", "x")], [("1", "x")]]
 
 
+def test_a_cell_ends_an_open_anchor_but_a_closed_one_may_hold_blocks(spark):
+    pages = ['<td><a href="1"><b>6</b>4</td><td>EUR</td>', '<a href="1"><div>6</div><p>4</p></a>']
+    assert parsed_anchors(spark, pages) == [[("1", "64")]] * 2
+
+
 @pytest.mark.parametrize("filler", ["<b>", "<", " ", "&amp;", "<!--x-->", '<i a="b" c=d>'])
 def test_huge_pages_neither_overflow_the_stack_nor_take_quadratic_time(spark, filler):
     page = f'{filler * 50_000}<a href="1">{filler * 50_000}7</a><a {"x=y " * 50_000}href=2>8</a>'

@@ -7,9 +7,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ratevault.model import CASH_STAGE
+from ratevault.model import CASH_STAGE, SATELLITE, VAULT_TABLES
+from ratevault.operators.joins import union_all
 from ratevault.plans import audits, loads, reports
-from ratevault.plans.workspace import read_satellite, read_table
+from ratevault.plans.workspace import read_satellite, read_table, workspace_on
 from ratevault.vault.feeds import CASH_FEED
 from ratevault.vault.inserts import Offers
 
@@ -43,6 +44,26 @@ def test_totals_over_the_mart_view_neither_sort_nor_shuffle_the_satellite(spark,
     assert set(re.findall(r"\) (\w*Join)", plan)) == {"BroadcastHashJoin"} and "rangepartitioning" not in plan
 
 
+def test_spark_can_split_the_busy_link_in_the_mart_view(spark, odd_dir, tmp_path, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    # Spark's sizes for merging and splitting partitions, scaled down to these tables.
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "40k")
+    warehouse = workspace_on(session, odd_dir, VAULT_TABLES, str(tmp_path))
+    busy = session.range(20_000, numPartitions=4).selectExpr(
+        "md5(string(id)) AS exchange_rate_hk", "'twin link' AS link_hk", "timestamp_seconds(id) AS rate_timestamp"
+    )
+    with warehouse.draft() as draft:
+        draft.write({SATELLITE: union_all([SATELLITE.empty(session), busy])})
+
+    mart = session.table(warehouse.publish_mart())
+    mart.toArrow()
+    assert re.search(r"SortMergeJoin\(skew=true\).*\nLeft keys \[1\]: \[link_hk", plan_of(mart))
+
+
 def test_top_movers_are_limited_before_the_shuffle(spark, sample_dir, plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(reports.top_daily_movers(spark, sample_dir)))
 

@@ -85,6 +85,22 @@ def test_overlapping_writers_of_a_single_writer_table_conflict(warehouse):
     assert warehouse.read(table).count() == 2
 
 
+def test_emptying_a_table_conflicts_with_a_writer_that_added_to_it(warehouse):
+    with pytest.raises(CommitConflict), warehouse.draft() as draft:
+        draft.write({NOTES: notes(warehouse, range(0))}, replaces=True)
+        append(warehouse, range(2))
+    assert warehouse.read(NOTES).count() == 2
+
+
+def test_a_folder_that_two_writers_adopt_is_read_once(warehouse, tmp_path):
+    notes(warehouse, range(2)).write.parquet(str(tmp_path / "given"))
+    before = warehouse.snapshot()
+    for _ in range(2):
+        with warehouse.draft(as_of=before) as draft:
+            draft.adopt(NOTES, str(tmp_path / "given"))
+    assert warehouse.read(NOTES).count() == 2
+
+
 def test_publishing_replaces_a_table_but_not_for_earlier_readers(warehouse):
     old = warehouse.publish(NOTES, notes(warehouse, range(5)))
     warehouse.publish(NOTES, notes(warehouse, range(0)))
