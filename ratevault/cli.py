@@ -37,8 +37,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ratevault", description="Run a job or report of the rate warehouse.")
     commands = parser.add_subparsers(title="runs", metavar="<run>", required=True)
     for name, run in all_runs().items():
-        summary = inspect.getdoc(run)
-        _add_options(commands.add_parser(name, help=summary, description=summary), run)
+        description = inspect.getdoc(run).replace("``", "")
+        _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), run)
     return parser
 
 

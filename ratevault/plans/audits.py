@@ -25,36 +25,55 @@ from ratevault.vault.mart import corrected_satellite
 
 
 def poll_schedule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missed and failed polls per feed, source and pair."""
+    """Missed and failed polls per feed, source and pair.
+
+    Slots without a fetch point to the crawler, and polled slots without an answer to the source.
+    """
     tables = open_tables(spark, data_dir)
     return union_all(fetches.schedule_coverage(feed, tables.read(feed.landed)) for feed in FEEDS)
 
 
 def reference_refetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reference rate requests that got no usable answer and should be repeated."""
+    """The reference rate requests that got no usable answer and should be repeated.
+
+    A well-formed answer without a rate is usable: it says that there is none for that day.
+    """
     return fetches.refetch_requests(read_table(spark, data_dir, REFERENCE_DOCUMENTS))
 
 
 def reference_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reference rates that the vault lacks although a landed answer holds them."""
+    """The reference rates that the vault lacks although a landed answer holds them.
+
+    These days can be filled from what has landed already, without asking the bank again.
+    """
     records = extract.history_records(read_table(spark, data_dir, REFERENCE_DOCUMENTS))
     return reference_rates.history_gaps(records, read_quotes(spark, data_dir))
 
 
 def source_high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's mark and how much staged data waits behind it."""
+    """Each source's mark and how much staged data waits behind it.
+
+    The mark is the time of the source's last load. An old ``oldest_pending`` means that loads are
+    falling behind.
+    """
     tables = open_tables(spark, data_dir)
     return stage.high_water_marks(read_stages(tables), corrected_satellite(tables))
 
 
 def pending_stage_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct quotes that the next loads would read."""
+    """The distinct quotes that the next loads would read.
+
+    This is a dry run: nothing is written to the warehouse, and contradicting quotes are all shown.
+    """
     tables = open_tables(spark, data_dir)
     return stage.pending_rows(read_stages(tables), corrected_satellite(tables), tables.read(PAIR_HUB))
 
 
 def late_stage_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stage rows that never reached the vault and that no incremental load will pick up."""
+    """The stage rows that never reached the vault and that no incremental load will pick up.
+
+    They lie at or before their source's mark. ``backfill_late_rows`` loads them.
+    """
     tables = open_tables(spark, data_dir)
     return stage.late_rows(read_stages(tables), corrected_satellite(tables))
 
@@ -62,46 +81,73 @@ def late_stage_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_run_audit(
     spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Store and return what an incremental load does with every staged value."""
+    """Store and return what an incremental load does with every staged value.
+
+    Per feed and source, the five counts add up to the staged values, so none can go missing
+    unexplained. The vault itself is not changed.
+    """
     tables, store = open_tables(spark, data_dir), workspace(spark, location)
     return stage.audit_load(read_stages(tables), corrected_satellite(tables), store, load_time).drop("load_time")
 
 
 def stage_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quotes staged more than once, harmless or conflicting."""
+    """The quotes staged more than once, harmless or conflicting.
+
+    With more than one version, the copies disagree and a load has to choose between them.
+    """
     stages = read_stages(open_tables(spark, data_dir))
     return union_all(stage.duplicates(feed, rows) for feed, rows in stages.items())
 
 
 def satellite_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The satellite keys that several staged sources would share."""
+    """The satellite keys that several staged sources would share.
+
+    The original key leaves out the source, so it is no primary key. ``rekey_satellite`` is the cure.
+    """
     stages = read_stages(open_tables(spark, data_dir))
     return union_all(stage.key_collisions(feed, rows) for feed, rows in stages.items())
 
 
 def stage_vault_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stage and the satellite compared in both directions, link by link."""
+    """The stage and the satellite compared in both directions, link by link.
+
+    Unlike the checks that follow the marks, this also finds rates that were changed or purged after
+    their load.
+    """
     tables = open_tables(spark, data_dir)
     return stage.reconcile(read_stages(tables), corrected_satellite(tables))
 
 
 def vault_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vault's foreign keys that lead nowhere."""
+    """The vault's foreign keys that lead nowhere.
+
+    Parquet enforces no references, and reports silently leave out rates that cannot be named.
+    """
     return vault.orphans(read_vault(spark, data_dir))
 
 
 def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, over-long texts and repeated keys in every stage and vault column."""
+    """Nulls, over-long texts and repeated keys in every stage and vault column.
+
+    Every column has a row, even a sound one, so that reports from different days can be compared.
+    """
     tables = open_tables(spark, data_dir)
     checked = (*STAGE_TABLES, *VAULT_TABLES)
     return union_all(vault.constraint_report(table.name, tables.read(table).drop("fetch_id")) for table in checked)
 
 
 def hash_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored hash keys that differ from their business values."""
+    """The stored hash keys that differ from their business values.
+
+    A mismatch usually means a load in another time zone, which stores an observation a second time.
+    """
     return vault.key_audit(read_vault(spark, data_dir))
 
 
 def outlier_quotes(spark: SparkSession, data_dir: str, deviation: float = 0.2) -> DataFrame:
-    """The rates that are implausible beside what all sources quoted that day."""
+    """The rates that are implausible beside what all sources quoted that day.
+
+    Flagged are rates of zero or less, and those more than ``deviation`` times the median away from it,
+    such as slipped decimal marks.
+    """
     return vault.outliers(read_quotes(spark, data_dir), deviation)

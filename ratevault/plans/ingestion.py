@@ -19,45 +19,75 @@ WEB_PAGES = Table("pages", {"page_id": "bigint", "html": "string"})
 
 
 def ingest_cash_pages(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Stage the purchase and sale rates of the landed pages; return the cash stage."""
+    """Stage the purchase and sale rates of the landed pages; return the cash stage.
+
+    The rates are the texts of the first two links to the base currency's page for amounts from 1000. A
+    fetch is staged once, however often it is delivered or this is run.
+    """
     return staged_quotes(_ingested(spark, data_dir, CASH_FEED, location), CASH_FEED)
 
 
 def ingest_reference_documents(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Stage the next-day rates of the landed XML answers; return the reference stage."""
+    """Stage the next-day rates of the landed XML answers; return the reference stage.
+
+    The rate is an answer's first Value, dated the day after the fetch. A fetch is staged once, however
+    often it is delivered or this is run.
+    """
     return staged_quotes(_ingested(spark, data_dir, REFERENCE_FEED, location), REFERENCE_FEED)
 
 
 def cash_page_rejects(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Ingest the landed pages; return those that went to quarantine, with the reason."""
+    """Ingest the landed pages; return those that went to quarantine, with the reason.
+
+    The reason is the first of ``http_status``, ``bad_key``, ``too_few_links`` and ``bad_number`` that
+    applies. Many of the last two from one desk suggest that its layout has changed.
+    """
     return rejected_fetches(_ingested(spark, data_dir, CASH_FEED, location), CASH_FEED)
 
 
 def reference_document_rejects(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Ingest the landed XML answers; return those that went to quarantine, with the reason."""
+    """Ingest the landed XML answers; return those that went to quarantine, with the reason.
+
+    ``no_record`` is just a day without a rate. The real faults are ``http_status``, ``bad_key``,
+    ``malformed`` and ``bad_number``.
+    """
     return rejected_fetches(_ingested(spark, data_dir, REFERENCE_FEED, location), REFERENCE_FEED)
 
 
 def retry_rejected_pages(
     spark: SparkSession, data_dir: str, location: str | None = None, address: str = "/detailed/%s?tab="
 ) -> DataFrame:
-    """Ingest the pages, then retry the rejects with another address, by default any tier; return those recovered."""
+    """Ingest the pages, then retry the rejects with another address, by default any tier; return those recovered.
+
+    ``%s`` in the address stands for the base currency in lower case. Recovered pages move from the
+    quarantine to the stage.
+    """
     adapted = replace(CASH_FEED, extract=partial(extract.cash_quotes, address=address))
     return staged_quotes(retry_rejects(_ingested(spark, data_dir, CASH_FEED, location), adapted), adapted)
 
 
 def page_rate_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rates of every currency and amount tier on the landed pages, to add pairs without new fetches."""
+    """The rates of every currency and amount tier on the landed pages, to add pairs without new fetches.
+
+    There is one row per fetch, currency and tier. A side that is missing or is not a number is null.
+    """
     return extract.rate_board(read_table(spark, data_dir, CASH_PAGES))
 
 
 def reference_history_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every dated record of the landed XML answers, as a price for one unit."""
+    """Every dated record of the landed XML answers, as a price for one unit.
+
+    Some answers hold months of rates, of which ingestion takes only the first. A date or price that
+    cannot be read is null.
+    """
     return extract.history_records(read_table(spark, data_dir, REFERENCE_DOCUMENTS))
 
 
 def web_page_link_texts(spark: SparkSession, data_dir: str, pattern: str = "/t") -> DataFrame:
-    """The first two anchors that lead to a pattern on arbitrary web pages, to try out a new site."""
+    """The first two anchors that lead to a pattern on arbitrary web pages, to try out a new site.
+
+    Every page has a row, with the number of matching anchors and the texts that extraction would take.
+    """
     return extract.link_texts(read_table(spark, data_dir, WEB_PAGES), pattern)
 
 

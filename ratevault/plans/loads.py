@@ -22,7 +22,12 @@ _ALL_TABLES = (*STAGE_TABLES, *VAULT_TABLES)
 def refresh_warehouse(
     spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Ingest both feeds, load all that is pending into the vault and total the refreshed mart."""
+    """Ingest both feeds, load all that is pending into the vault and total the refreshed mart.
+
+    This is the run to schedule. The result has one row per source and rate type, so a glance at
+    ``added_rows`` shows who delivered. If one feed fails, the other is still loaded before the error is
+    raised.
+    """
     warehouse = workspace_on(spark, data_dir, _ALL_TABLES, location)
     return refresh(warehouse, open_tables(spark, data_dir), load_time).summary()
 
@@ -30,21 +35,31 @@ def refresh_warehouse(
 def cash_feed_end_to_end(
     spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Run the landed pages alone through stage and vault; return the mart."""
+    """Run the landed pages alone through stage and vault; return the mart.
+
+    Desks are polled more often than banks, so this feed can have a schedule of its own.
+    """
     return refresh(workspace(spark, location), open_tables(spark, data_dir), load_time, [CASH_FEED]).mart
 
 
 def reference_feed_end_to_end(
     spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Run the landed XML answers alone through stage and vault; return the mart."""
+    """Run the landed XML answers alone through stage and vault; return the mart.
+
+    On weekends the banks answer without a rate; the run then succeeds and loads nothing.
+    """
     return refresh(workspace(spark, location), open_tables(spark, data_dir), load_time, [REFERENCE_FEED]).mart
 
 
 def load_cash_to_vault(
     spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Load the pending cash stage rows as buy and sell rates; return the inserted satellite rows."""
+    """Load the pending cash stage rows as buy and sell rates; return the inserted satellite rows.
+
+    A row is pending if it is later than its source's last load. New pairs and links are added on the
+    way, and rows of sources whose name is too long for the vault go to quarantine.
+    """
     warehouse = workspace_on(spark, data_dir, _ALL_TABLES, location)
     return load.load_pending(warehouse, load_time, [CASH_FEED]).read(SATELLITE)
 
@@ -52,20 +67,30 @@ def load_cash_to_vault(
 def load_reference_to_vault(
     spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Load the pending reference stage rows; return the inserted satellite rows."""
+    """Load the pending reference stage rows; return the inserted satellite rows.
+
+    It works like the cash load, except that each rate keeps the day that its bank published it for.
+    """
     warehouse = workspace_on(spark, data_dir, _ALL_TABLES, location)
     return load.load_pending(warehouse, load_time, [REFERENCE_FEED]).read(SATELLITE)
 
 
 def backfill_late_rows(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Load the stage rows that the marks have passed over; return the inserted satellite rows."""
+    """Load the stage rows that the marks have passed over; return the inserted satellite rows.
+
+    A row that reaches the stage after a load, but is stamped before it, is never pending. This repair
+    adds such rows without moving any mark.
+    """
     return load.backfill(workspace_on(spark, data_dir, _ALL_TABLES, location)).read(SATELLITE)
 
 
 def bootstrap_vault(
     spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Create a vault from the whole of both stages; return row counts and key ranges per table and source."""
+    """Create a vault from the whole of both stages; return row counts and key ranges per table and source.
+
+    Use it for a first run or a rebuild. It ignores vault tables in ``data_dir`` and all marks.
+    """
     warehouse = workspace_on(spark, data_dir, STAGE_TABLES, location)
     load.bootstrap(warehouse, load_time)
     warehouse.create_schemas()
@@ -80,7 +105,11 @@ def scheduled_load_catch_up(
     every_hours: int = 7 * 24,
     loads: int = 4,
 ) -> DataFrame:
-    """Work off the stage in successive scheduled loads; return what each source gained from each."""
+    """Work off the stage in successive scheduled loads; return what each source gained from each.
+
+    After downtime this leaves the load dates that the missed loads would have left, which a single
+    large load would not.
+    """
     schedule = [first_load + timedelta(hours=every_hours * number) for number in range(loads)]
     return totals.source_gains(load.catch_up(workspace_on(spark, data_dir, _ALL_TABLES, location), schedule))
 
@@ -88,7 +117,11 @@ def scheduled_load_catch_up(
 def strict_load_all_or_nothing(
     spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Load each source whole or not at all; return the outcome per feed and source."""
+    """Load each source whole or not at all; return the outcome per feed and source.
+
+    Where the usual load settles contradicting quotes by taking the greater rate, this one refuses the
+    whole source and leaves its rows pending for someone to look at.
+    """
     warehouse = workspace_on(spark, data_dir, _ALL_TABLES, location)
     return load.load_strictly(warehouse, load_time).read(load.LOAD_OUTCOMES).drop("load_time")
 
@@ -96,14 +129,21 @@ def strict_load_all_or_nothing(
 def onboard_new_sources(
     spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Load the sources that are new to the vault; return what each of their series brought."""
+    """Load the sources that are new to the vault; return what each of their series brought.
+
+    Their history can be loaded and inspected without touching any established source.
+    """
     return totals.series_gains(load.onboard_sources(workspace_on(spark, data_dir, _ALL_TABLES, location), load_time))
 
 
 def concurrent_feed_loads(
     spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Load both stages into one new vault at the same time; return the pair hub with satellite counts."""
+    """Load both stages into one new vault at the same time; return the pair hub with satellite counts.
+
+    The loads know nothing of each other. Whichever commits first is recorded as the loader of a pair
+    that both bring; nothing else depends on timing.
+    """
     warehouse = workspace_on(spark, data_dir, STAGE_TABLES, location)
     map_together(spark, lambda feed: load.bootstrap(warehouse, load_time, [feed]), FEEDS)
     return totals.pair_totals(warehouse.snapshot())
@@ -112,7 +152,10 @@ def concurrent_feed_loads(
 def hub_merge(
     spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Merge the offered pairs and rate types into the hubs; return both hubs, marking the new rows."""
+    """Merge the offered pairs and rate types into the hubs; return both hubs, marking the new rows.
+
+    A key keeps the load date and source of whoever brought it first. No rates are loaded.
+    """
     merged = load.merge_keys(workspace_on(spark, data_dir, _ALL_TABLES, location), load_time, links=False)
     columns = ("hub", "hash_key", "business_key", "load_date", "record_source", "inserted")
     return union_all(
@@ -124,20 +167,31 @@ def hub_merge(
 def link_merge(
     spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Merge the offered links into the link table; return it, marking the new rows."""
+    """Merge the offered links into the link table; return it, marking the new rows.
+
+    A link is one source's pair and rate type. No rates are loaded, so the stage rows stay pending.
+    """
     warehouse = workspace_on(spark, data_dir, _ALL_TABLES, location)
     return totals.old_and_new(load.merge_keys(warehouse, load_time, hubs=False), LINK)
 
 
 def publish_rate_mart(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Publish the mart view over the vault and return it, newest first."""
+    """Publish the mart view over the vault and return it, newest first.
+
+    The view has one row per satellite row, with null names where a key leads nowhere. It needs
+    publishing only once and then shows every later load.
+    """
     return spark.table(workspace_on(spark, data_dir, VAULT_TABLES, location).publish_mart())
 
 
 def export_mart_for_dashboards(
     spark: SparkSession, data_dir: str, location: str | None = None, target: str = "dashboards"
 ) -> DataFrame:
-    """Export the mart to a named target; return control totals taken from the copy."""
+    """Export the mart to a named target; return control totals taken from the copy.
+
+    The totals per day and rate type prove that the copy is whole. A ``target`` that has no path in the
+    settings is written under ``exports`` in the warehouse.
+    """
     fallback = workspace(spark, location)
     store = open_target(spark, target, default_path=f"{fallback.location}/exports/{target}")
     return export.control_totals(export.export_mart(read_vault(spark, data_dir), store, f"{fallback.name}_{target}"))

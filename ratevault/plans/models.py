@@ -15,7 +15,11 @@ _FIRST_TEST_DAY = date(2024, 1, 1)
 
 
 def approx_distinct_sources(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Store monthly sketches per pair; return the estimated sources and rates by month and for all time."""
+    """Store monthly sketches per pair; return the estimated sources and rates by month and for all time.
+
+    Sketches can be merged where distinct counts cannot be added, so longer periods need no second pass
+    over the quotes.
+    """
     monthly = sketches.store_monthly_sketches(read_quotes(spark, data_dir), workspace(spark, location))
     return sketches.distinct_counts(monthly)
 
@@ -23,7 +27,11 @@ def approx_distinct_sources(spark: SparkSession, data_dir: str, location: str |
 def forecast_reference_rate(
     spark: SparkSession, data_dir: str, location: str | None = None, test_from: date = _FIRST_TEST_DAY
 ) -> DataFrame:
-    """Fit the next-day forecast on earlier days; return its forecasts for the later ones beside the outcomes."""
+    """Fit the next-day forecast on earlier days; return its forecasts for the later ones beside the outcomes.
+
+    Desks reprice before the bank publishes, so their morning quotes say something about tomorrow's
+    reference rate.
+    """
     cases = forecast.forecast_cases(read_quotes(spark, data_dir), REFERENCE_FEED.first_poll_hour)
     return forecast.backtest(cases, test_from, workspace(spark, location))
 
@@ -31,14 +39,20 @@ def forecast_reference_rate(
 def forecast_accuracy(
     spark: SparkSession, data_dir: str, location: str | None = None, test_from: date = _FIRST_TEST_DAY
 ) -> DataFrame:
-    """Per pair, whether the next-day forecast beats assuming no change on days that it was not fitted on."""
+    """Per pair, whether the next-day forecast beats assuming no change on days that it was not fitted on.
+
+    Both errors are mean absolute log ratios, so 0.01 is about one per cent.
+    """
     return forecast.accuracy(forecast_reference_rate(spark, data_dir, location, test_from))
 
 
 def source_pricing_segments(
     spark: SparkSession, data_dir: str, location: str | None = None, count: int = 4
 ) -> DataFrame:
-    """Cluster the cash desks into pricing styles; return each desk's features and segment."""
+    """Cluster the cash desks into pricing styles; return each desk's features and segment.
+
+    The features are a desk's margin and how often it reprices. Segment 0 has the narrowest margins.
+    """
     features = segments.pricing_features(read_table(spark, data_dir, CASH_STAGE))
     return segments.segment_sources(features, workspace(spark, location), count)
 
@@ -46,6 +60,10 @@ def source_pricing_segments(
 def quote_anomaly_scores(
     spark: SparkSession, data_dir: str, location: str | None = None, threshold: float = 6.0
 ) -> DataFrame:
-    """Learn each desk's pricing from the vault; return every staged cash quote with its anomaly score."""
+    """Learn each desk's pricing from the vault; return every staged cash quote with its anomaly score.
+
+    Run before a load, it finds extraction errors while they can still be kept out. Quotes that score
+    above ``threshold`` get a ``suspected_error``.
+    """
     profiles = anomalies.learn_profiles(read_quotes(spark, data_dir), workspace(spark, location))
     return anomalies.score_quotes(read_table(spark, data_dir, CASH_STAGE), profiles, threshold)

@@ -17,44 +17,68 @@ EVENTS = Table("events", {"event_id": "bigint", "ts": "timestamp", "value": "dou
 
 
 def latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current rate of every source, pair and rate type."""
+    """The current rate of every source, pair and rate type.
+
+    It is the newest quote, however old; ``stale_series`` tells which ones to distrust.
+    """
     return timeline.latest_rates(read_quotes(spark, data_dir))
 
 
 def rate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each quote's change against the one before it in its series."""
+    """Each quote's change against the one before it in its series.
+
+    A series' first quote has none, and its changes add up to its last rate minus its first.
+    """
     return timeline.rate_changes(read_quotes(spark, data_dir))
 
 
 def rate_validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history as half-open validity intervals, for lookups by time."""
+    """The history as half-open validity intervals, for lookups by time.
+
+    The intervals of a series have no gaps or overlaps, and only the last has no end.
+    """
     return timeline.validity_intervals(read_quotes(spark, data_dir))
 
 
 def stale_series(spark: SparkSession, data_dir: str, limit_hours: int = 96) -> DataFrame:
-    """Which series have stopped arriving, or still arrive but no longer move."""
+    """Which series have stopped arriving, or still arrive but no longer move.
+
+    A ``frozen`` series often means a cached page, which no failed fetch would reveal.
+    """
     return timeline.stale_series(read_quotes(spark, data_dir), timedelta(hours=limit_hours))
 
 
 def time_weighted_daily_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily means of cash rates, weighted by how long each was in force."""
+    """Daily means of cash rates, weighted by how long each was in force.
+
+    A plain mean would overrate the hours in which a desk happened to be polled more often.
+    """
     return timeline.time_weighted_rates(read_quotes(spark, data_dir))
 
 
 def smoothed_rates(spark: SparkSession, data_dir: str, alpha: float = 0.2) -> DataFrame:
-    """Every series smoothed exponentially over its whole history."""
+    """Every series smoothed exponentially over its whole history.
+
+    Each point weighs ``alpha`` against the smoothed rate before it, whatever time lies between them.
+    """
     return timeline.smoothed_rates(read_quotes(spark, data_dir), alpha)
 
 
 def chart_downsampling(spark: SparkSession, data_dir: str, bucket: str = "week") -> DataFrame:
-    """Every series thinned for line charts, keeping its ends, peaks and troughs."""
+    """Every series thinned for line charts, keeping its ends, peaks and troughs.
+
+    At most four points remain per ``bucket``: a day, week, month, quarter or year.
+    """
     return timeline.downsample(read_quotes(spark, data_dir), bucket)
 
 
 def convert_amounts_as_of(
     spark: SparkSession, data_dir: str, currency_pair: str = "DOVKAV", rate_type: str = BUY
 ) -> DataFrame:
-    """The amounts of the events table, converted at the rate last seen before each."""
+    """The amounts of the events table, converted at the rate last seen before each.
+
+    Amounts are in the pair's base currency. Events with no earlier quote stay, with nulls.
+    """
     events = read_table(spark, data_dir, EVENTS).withColumnsRenamed({"ts": "event_time", "value": "amount"})
     amounts = events.withColumn("currency_pair", F.lit(currency_pair))
     quotes = read_quotes(spark, data_dir).where(F.col("currency_pair") == currency_pair)
@@ -62,77 +86,124 @@ def convert_amounts_as_of(
 
 
 def daily_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open, high, low, close and mean of every series and day."""
+    """Open, high, low, close and mean of every series and day.
+
+    Every quote counts, including repeats and implausible rates.
+    """
     return daily.daily_summary(read_quotes(spark, data_dir))
 
 
 def rate_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rates by week, month and quarter, per source and over all sources."""
+    """Rates by week, month and quarter, per source and over all sources.
+
+    Dashboards drill down through it without reading quotes. A null source stands for all sources.
+    """
     return daily.period_rollup(read_quotes(spark, data_dir))
 
 
 def missing_rate_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a source has no rate for a pair that it otherwise quotes."""
+    """The days on which a source has no rate for a pair that it otherwise quotes.
+
+    Weekends count too; ``gap_days`` tells them from longer outages.
+    """
     return daily.missing_days(read_quotes(spark, data_dir))
 
 
 def moving_average_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily closes with their moving averages and rolling volatility."""
+    """Daily closes with their moving averages and rolling volatility.
+
+    Windows are calendar days, and days without a close are not filled. Volatility is not annualised.
+    """
     return daily.moving_statistics(read_quotes(spark, data_dir))
 
 
 def top_daily_movers(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """The series with the largest relative move for each day and rate type."""
+    """The series with the largest relative move for each day and rate type.
+
+    A move is measured from a series' previous close, however old.
+    """
     return daily.top_movers(read_quotes(spark, data_dir), count)
 
 
 def rate_trend_lines(spark: SparkSession, data_dir: str, days_ahead: int = 7) -> DataFrame:
-    """A trend line through every series, extended into the future."""
+    """A trend line through every series, extended into the future.
+
+    The line is fitted to the daily closes by least squares. It is a chart overlay, not a forecast.
+    """
     return daily.trend_lines(read_quotes(spark, data_dir), days_ahead)
 
 
 def pair_dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main chart: typical reference, buy and sell rates per pair and day."""
+    """The main chart: typical reference, buy and sell rates per pair and day.
+
+    Each is the median of the sources' closes, so neither a busy source nor a wrong quote bends the
+    line.
+    """
     return daily.dashboard_series(read_quotes(spark, data_dir))
 
 
 def buy_sell_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The buy and sell rate of each cash observation, with their spread."""
+    """The buy and sell rate of each cash observation, with their spread.
+
+    An observation with only one side stays, with a null spread.
+    """
     return spreads.spreads(read_quotes(spark, data_dir))
 
 
 def source_spread_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cash desks ranked by their typical spread, per pair and month."""
+    """Cash desks ranked by their typical spread, per pair and month.
+
+    Rank 1 is the desk where changing money there and back costs least.
+    """
     return spreads.spread_ranking(read_quotes(spark, data_dir))
 
 
 def best_cash_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's best desks for selling and buying a currency."""
+    """Each day's best desks for selling and buying a currency.
+
+    Offers are ``crossed`` if one desk pays more than another asks: a bargain, or more often a data
+    error.
+    """
     return spreads.best_offers(read_quotes(spark, data_dir))
 
 
 def effective_reference_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reference rate in force on every day, carried over weekends and holidays."""
+    """The reference rate in force on every day, carried over weekends and holidays.
+
+    A rate holds until the next is set. ``set_for_date`` is the day that it was published for.
+    """
     return reference_rates.effective_rates(read_quotes(spark, data_dir))
 
 
 def cash_premium_over_reference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cash quote against the reference rate in force on its day."""
+    """Every cash quote against the reference rate in force on its day.
+
+    The premium is what a desk adds to the official rate, or takes off it.
+    """
     return reference_rates.cash_premiums(read_quotes(spark, data_dir))
 
 
 def reference_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reference rates that a source published with different values for one day."""
+    """The reference rates that a source published with different values for one day.
+
+    Reports made between the first and the final value may need restating.
+    """
     return reference_rates.revisions(read_quotes(spark, data_dir))
 
 
 def cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily rates between foreign currencies, from each bank's rates against a common one."""
+    """Daily rates between foreign currencies, from each bank's rates against a common one.
+
+    Both rates come from the same bank and day; nothing is carried forward.
+    """
     return reference_rates.cross_rates(read_quotes(spark, data_dir))
 
 
 def pair_return_correlation(spark: SparkSession, data_dir: str, min_common_days: int = 10) -> DataFrame:
-    """How closely the daily moves of currency pairs follow each other."""
+    """How closely the daily moves of currency pairs follow each other.
+
+    Two pairs are compared only if both have a return on at least ``min_common_days`` days.
+    """
     return reference_rates.return_correlations(read_quotes(spark, data_dir), min_common_days)
 
 
@@ -143,30 +214,49 @@ def rates_as_known_at(
     last_cutoff: date = date(2024, 1, 31),
     every_days: int = 7,
 ) -> DataFrame:
-    """The rates that the vault knew at each reporting cut-off, beside what later loads made of them."""
+    """The rates that the vault knew at each reporting cut-off, beside what later loads made of them.
+
+    A ``restated`` row explains why a past report no longer matches the vault.
+    """
     return snapshots.rates_as_known(read_quotes(spark, data_dir), first_cutoff, last_cutoff, every_days)
 
 
 def approx_spread_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated distribution of relative cash spreads per pair."""
+    """The estimated distribution of relative cash spreads per pair.
+
+    The median and the 90th and 99th percentiles come from sketches, so no pair is ever sorted whole.
+    """
     return sketches.spread_quantiles(read_quotes(spark, data_dir))
 
 
 def approx_load_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated time that each source's quotes take to reach the vault."""
+    """The estimated time that each source's quotes take to reach the vault.
+
+    Delays are in seconds. Their number and maximum are exact.
+    """
     return sketches.load_delay_quantiles(read_satellite(spark, data_dir))
 
 
 def currency_conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every currency valued in an anchor currency by chaining reference rates."""
+    """Every currency valued in an anchor currency by chaining reference rates.
+
+    Currencies with different anchors are cut off from each other: no chain of quoted pairs connects
+    them.
+    """
     return networks.conversion_paths(read_quotes(spark, data_dir))
 
 
 def best_exchange_routes(spark: SparkSession, data_dir: str, max_exchanges: int = 4) -> DataFrame:
-    """Each day's best yield between any two currencies over a few cash exchanges."""
+    """Each day's best yield between any two currencies over a few cash exchanges.
+
+    A ``best_yield`` above the ``direct_yield`` means that a detour through other currencies pays.
+    """
     return networks.exchange_routes(read_quotes(spark, data_dir), max_exchanges)
 
 
 def mirrored_source_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of cash sources that pass on each other's quotes."""
+    """The groups of cash sources that pass on each other's quotes.
+
+    A group is one opinion about the market, however many names it goes by.
+    """
     return networks.mirror_groups(read_table(spark, data_dir, CASH_STAGE))

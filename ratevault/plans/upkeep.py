@@ -13,36 +13,57 @@ from ratevault.vault import migrate, totals
 
 
 def consolidate_vault(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Write the vault as few files in time order; return row counts and key ranges per table and source."""
+    """Write the vault as few files in time order; return row counts and key ranges per table and source.
+
+    Every load adds a folder, so reads slow down over the years. The copy at ``location`` has one.
+    """
     return totals.inventory(migrate.consolidate(read_vault(spark, data_dir), workspace(spark, location)))
 
 
 def dedupe_satellite(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Write the vault without observations that were loaded twice; return the removed rows."""
+    """Write the vault without observations that were loaded twice; return the removed rows.
+
+    The first load of each link and instant stays. ``values_differ`` marks the removed rows that
+    disagreed with it and deserve a look.
+    """
     removed = migrate.remove_repeats(read_vault(spark, data_dir), workspace(spark, location))
     return removed.select("exchange_rate_hk", "link_hk", "rate_timestamp", "kept_hk", "values_differ")
 
 
 def rekey_satellite(spark: SparkSession, data_dir: str, location: str | None = None, delimiter: str = "|") -> DataFrame:
-    """Write the vault under delimited keys that include the source; return the map from old to new."""
+    """Write the vault under delimited keys that include the source; return the map from old to new.
+
+    The original keys collide when two sources quote at the same instant, or when names run together
+    alike. Later loads into the new vault use the new keys.
+    """
     return migrate.rekey(read_vault(spark, data_dir), workspace(spark, location), delimiter)
 
 
 def restate_business_dates(
     spark: SparkSession, data_dir: str, location: str | None = None, business_zone: str = "Europe/Moscow"
 ) -> DataFrame:
-    """Write the vault with cash quotes dated in the users' time zone; return the rows that change day."""
+    """Write the vault with cash quotes dated in the users' time zone; return the rows that change day.
+
+    A quote from late evening in UTC belongs to the next day further east. Later loads into the new
+    vault use the same zone.
+    """
     return migrate.restate_dates(read_vault(spark, data_dir), workspace(spark, location), business_zone)
 
 
 def compact_unchanged_rates(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Store and return the history as one row per run of an unchanged rate."""
+    """Store and return the history as one row per run of an unchanged rate.
+
+    Many polls only confirm the last rate, so this table is smaller and yet loses no change.
+    """
     runs = timeline.unchanged_runs(read_quotes(spark, data_dir))
     return workspace(spark, location).publish(Table.like("rate_runs", runs), runs)
 
 
 def point_in_time_table(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Store and return the satellite row in force for each link and midnight."""
+    """Store and return the satellite row in force for each link and midnight.
+
+    With it, the rate on a given day is a plain join instead of a search through the history.
+    """
     in_force = snapshots.point_in_time(read_satellite(spark, data_dir))
     return workspace(spark, location).publish(Table.like("pit_exchange_rate", in_force), in_force)
 
@@ -53,7 +74,11 @@ def upsert_daily_closes(
     location: str | None = None,
     built_at: datetime = datetime(2024, 1, 15, 12, tzinfo=UTC),
 ) -> DataFrame:
-    """Build the daily closes as of a load time if they are missing, merge in all newer quotes and return them."""
+    """Build the daily closes as of a load time if they are missing, merge in all newer quotes and return them.
+
+    Only the days that have new quotes are written. ``merge_action`` tells whether the quotes loaded
+    since ``built_at`` inserted a day, updated it or left it unchanged.
+    """
     store, quotes = workspace(spark, location), read_quotes(spark, data_dir)
     if not store.snapshot().has_rows(daily_closes.DAILY_CLOSES.log):
         daily_closes.merge_closes(store, quotes, loaded_before=built_at)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from datetime import UTC, datetime
 from uuid import uuid4
@@ -46,11 +47,10 @@ def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workspace(spark: SparkSession, location: str | None) -> Warehouse:
-    """The warehouse at ``location``, or a new one with its own schemas in the shared folder."""
-    if location:
-        return Warehouse(spark, location, spark.conf.get(_NAME_SETTING, "rates"))
-    name = f"run_{uuid4().hex[:12]}"
-    return Warehouse(spark, f"{shared_folder(spark)}/{name}", name)
+    """The warehouse at ``location``, or a new one in the shared folder. By default it is named after its folder."""
+    folder = location or f"{shared_folder(spark)}/run_{uuid4().hex[:12]}"
+    name = re.sub(r"\W", "_", folder.rstrip("/").rpartition("/")[2], flags=re.ASCII)
+    return Warehouse(spark, folder, spark.conf.get(_NAME_SETTING, name) if location else name)
 
 
 def workspace_on(spark: SparkSession, data_dir: str, tables: Iterable[Table], location: str | None) -> Warehouse:

@@ -2,34 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class SharedPath:
     """A file or folder on storage that the whole cluster sees."""
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        self._spark = spark
+    def __init__(self, file_system: JavaObject, path: JavaObject) -> None:
+        self._fs, self._path = file_system, path
+
+    @staticmethod
+    def at(spark: SparkSession, location: str, options: Mapping[str, str] | None = None) -> SharedPath:
+        """A location as Spark's readers would reach it with these ``options``, which may hold credentials."""
+        configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        for name, value in (options or {}).items():
+            configuration.set(name, value)
         path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
-        self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(path)
-        self._location = self._path.toString()
+        file_system = path.getFileSystem(configuration)
+        return SharedPath(file_system, file_system.makeQualified(path))
 
     def __str__(self) -> str:
-        return self._location
+        return self._path.toString()
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self}/{name}")
+        return SharedPath(self._fs, self._path.suffix(f"/{name}"))
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def size(self) -> int:
-        """The length of a file in bytes."""
-        return self._fs.getFileStatus(self._path).getLen()
-
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -64,12 +68,13 @@ class SharedPath:
 class OwnFolder(SharedPath):
     """A folder with a fresh random name. These are the only paths that the library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        super().__init__(spark, f"{parent}/{uuid4().hex}")
+    def __init__(self, parent: SharedPath) -> None:
+        super().__init__(parent._fs, (parent / uuid4().hex)._path)
 
     def remove(self, child: str | None = None) -> None:
         """Remove this folder, or one thing that was written into it."""
         self._fs.delete((self / child)._path if child else self._path, True)
 
     def remove_at_exit(self) -> None:
+        """Remove this folder when the application ends."""
         self._fs.deleteOnExit(self._path)

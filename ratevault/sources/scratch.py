@@ -14,7 +14,7 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from ratevault.sources.files import OwnFolder
+from ratevault.sources.files import OwnFolder, SharedPath
 from ratevault.sources.spans import Span
 from ratevault.sources.tables import write_parquet
 
@@ -50,7 +50,7 @@ def materialize_spanned(rows: DataFrame, first: str, last: str | None = None) ->
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, but also return aggregates of the rows at no extra pass."""
     spark = rows.sparkSession
-    folder = OwnFolder(spark, f"{shared_folder(spark)}/scratch")
+    folder = OwnFolder(SharedPath.at(spark, f"{shared_folder(spark)}/scratch"))
     scope = _scope.get()
     if scope is not None:
         scope.append(folder)

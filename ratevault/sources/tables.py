@@ -58,7 +58,7 @@ class InputFolder:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
-        self.location = SharedPath(spark, location)
+        self.location = SharedPath.at(spark, location)
         if not self.location.exists():
             raise FileNotFoundError(f"input folder {self.location} does not exist")
 
@@ -68,7 +68,7 @@ class InputFolder:
 
     def has_rows(self, table: Table) -> bool:
         """False only if the table is known to be empty, because the folder lacks it."""
-        return any(SharedPath(self.spark, path).exists() for path in self.paths(table))
+        return any(SharedPath.at(self.spark, path).exists() for path in self.paths(table))
 
     def read(self, table: Table) -> DataFrame:
         """A table's rows. Columns that its files lack are null."""

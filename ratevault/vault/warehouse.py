@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -23,7 +24,7 @@ class Warehouse(Store):
     """
 
     def __init__(self, spark: SparkSession, location: str, name: str = "rates") -> None:
-        if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
+        if not re.fullmatch(r"\w+", name, re.ASCII):
             raise ValueError(f"not a valid warehouse name: {name!r}")
         super().__init__(spark, location)
         self.name = name
@@ -79,9 +80,13 @@ class Warehouse(Store):
         return self.snapshot()
 
     def _create_schema(self, layer: str) -> str:
-        schema = f"{self.name}_{layer}"
-        folder = str(self.location / f"schemas/{layer}").replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{folder}'")
+        """Create a schema if it is missing. Its location shows whose it is, so no warehouse takes over another's."""
+        schema, folder = f"{self.name}_{layer}", str(self.location / f"schemas/{layer}")
+        quoted = folder.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{quoted}'")
+        found = unquote(self.spark.catalog.getDatabase(schema).locationUri)
+        if found != folder:
+            raise ValueError(f"schema {schema} is in use at {found}; give this warehouse another name")
         return schema
 
 

@@ -11,6 +11,7 @@ import pytest
 from ratevault import cli
 from ratevault.model import CASH_PAGES, CASH_STAGE, REFERENCE_DOCUMENTS, REJECTED_FETCHES, SATELLITE, VAULT_TABLES
 from ratevault.plans import ingestion, loads
+from ratevault.plans.workspace import workspace
 from ratevault.sources.tables import InputFolder
 from ratevault.vault.feeds import CASH_FEED, REFERENCE_FEED
 from ratevault.vault.load import load_pending
@@ -142,6 +143,13 @@ def test_the_mart_is_sorted_newest_first_with_nulls_on_top(spark, odd_dir):
     assert times == sorted(times, key=lambda row: (row[0] or date.max, row[1] or datetime.max), reverse=True)
 
 
+def test_a_warehouse_cannot_take_over_the_views_of_a_namesake(spark, tmp_path):
+    first, second = (workspace(spark, str(tmp_path / parent / "2024-rates")) for parent in ("here", "there"))
+    assert spark.table(first.publish_mart()).isEmpty()
+    with pytest.raises(ValueError, match="2024_rates_mart is in use"):
+        second.publish_mart()
+
+
 def test_warehouse_names_cannot_carry_sql(spark, tmp_path):
     with pytest.raises(ValueError, match="warehouse name"):
         Warehouse(spark, str(tmp_path), "x; DROP SCHEMA y")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from itertools import product
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from ratevault.plans.catalog import all_runs
@@ -13,13 +15,16 @@ from tests.support.answers import check_result
 
 
 @pytest.fixture(scope="module")
-def folders(sample_dir, odd_dir):
-    return {"sample": sample_dir, "odd": odd_dir}
+def folders(sample_dir, odd_dir, tmp_path_factory):
+    empty_dir = tmp_path_factory.mktemp("empty")
+    for table in Path(odd_dir).iterdir():
+        pq.write_table(pq.read_table(table).slice(0, 0), empty_dir / table.name)
+    return {"sample": sample_dir, "odd": odd_dir, "empty": str(empty_dir)}
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, strained, folders):
-    sessions = {"sample": spark, "odd": strained}
+    sessions = {"sample": spark, "odd": strained, "empty": spark}
     yield from run_ahead(request, lambda data, name: all_runs()[name](sessions[data], folders[data]).toArrow())
 
 
@@ -31,5 +36,14 @@ def test_run_gives_the_right_result(case, results, folders):
     assert result.num_rows > 0
 
 
+@pytest.mark.parametrize("case", list(product(("empty",), all_runs())), ids="-".join)
+def test_run_accepts_empty_tables(case, results):
+    result = results[case].result()
+    if case[1] == "constraint_report":
+        assert result["row_count"].to_pylist() == [0] * 32
+    else:
+        assert result.num_rows == 0
+
+
 def test_every_statement_belongs_to_a_run():
     assert set(stated_runs()) <= set(all_runs())

@@ -52,7 +52,7 @@ def streamed(request, spark, strained, odd_dir, tmp_path_factory):
     inputs = (CASH_PAGES, REFERENCE_DOCUMENTS, CASH_STAGE, REFERENCE_STAGE)
 
     def stream(order: str, name: str) -> pa.Table:
-        folder, location = root / order / name / "input", root / order / name / "output"
+        folder, location = root / "input" / order / name, root / f"{order}_{name}"
         parts = {table: deliveries(pq.read_table(table.path_in(odd_dir)), order) for table in inputs}
         for number in range(BATCHES):
             for table in inputs:
