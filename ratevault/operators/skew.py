@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from ratevault.operators.sizes import input_sizes
 
 MAX_DRAWS = 65_536
+_MIN_DRAWS = 512
 _DRAWS_PER_TASK = 64
+# Spark merges the tasks of a small shuffle, so cutting a small table more finely would gain nothing.
+_MIN_ROWS_PER_DRAW = 64
 # Generous on purpose: it makes too many rows candidates for the draw rather than too few.
 _STORED_BYTES_PER_ROW = 256
 
@@ -50,9 +53,10 @@ def draw_hot_rows(rows: DataFrame, keys: Sequence[str], lot: Column) -> DataFram
     ``lot`` is a hash that differs between the rows of a group. Spark pushes the filter on it as far
     towards the scan as its columns allow, so joins and aggregates above that see only the draw.
     """
-    draws = min(_DRAWS_PER_TASK * shuffle_tasks(rows.sparkSession), MAX_DRAWS)
     size = sum(input_sizes(rows))
     row_count = rows.count() if math.isinf(size) else size // _STORED_BYTES_PER_ROW
+    useful_draws = max(row_count // _MIN_ROWS_PER_DRAW, _MIN_DRAWS)
+    draws = min(_DRAWS_PER_TASK * shuffle_tasks(rows.sparkSession), useful_draws, MAX_DRAWS)
     candidates = rows.where(F.pmod(lot, F.lit(max(row_count // draws, 1))) == 0)
     drawn = candidates.orderBy(F.rand(0)).limit(draws)
     counted = drawn.withColumn("_draws", F.count("*").over(Window.partitionBy(*keys)))
