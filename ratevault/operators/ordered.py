@@ -1,36 +1,40 @@
 """Window functions over groups of any size.
 
 A plain window sends a whole group to one task, and one busy series can hold a third of the
-history. Here a hot group is cut into consecutive *slices*, and the window runs over each slice.
-What a slice needs from the rest of its group, such as the last row before it, is aggregated per
-slice and added to it as one stand-in row, which is dropped again afterwards. Every other group is
-a single slice. All rows are shuffled once.
+history. Here a hot group is cut into consecutive *slices* at some of its own rows, and the window
+runs over each slice. Every other group is a single slice. All rows are shuffled once.
+
+- For the row before or after, slices overlap: a row on a cut ends one slice and starts the next.
+- For running values, what lies before a slice is aggregated and put in front of it as one
+  stand-in row. That takes a second pass over the hot groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from ratevault.operators.joins import union_all
 from ratevault.operators.skew import draw_hot_rows, group_hash
 
 SLICE = "_slice"
 _POSITION = "_position"
-_SIDE = "_side"
-_BEFORE, _OWN, _AFTER = -1, 0, 1
+_ON_CUT = "_on_cut"
+_IS_OWN = "_is_own"
 
-_WITH_MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+# Cuts travel as JSON and must come back exactly: instants as microseconds, clock times in this format.
+_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "mode": "FAILFAST"}
 
 
 class OrderedGroups:
     """``rows`` grouped by ``keys`` and sorted by ``order``, ascending with nulls first.
 
-    Creating this runs one small job to place the cuts. That job and the stand-in rows filter on
-    the first key, so choose one that comes straight from the large table rather than from a join.
+    Creating this runs one small job to place the cuts, so ``rows`` must be the same each time they
+    are computed. That job and the stand-in rows filter on the first key: choose one that comes
+    straight from the large table rather than from a join.
 
     Attributes:
         rows: all rows with their ``SLICE``, which is null outside hot groups.
@@ -39,33 +43,28 @@ class OrderedGroups:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         self.keys, self.order = list(keys), list(order)
-        self.rows, self.hot_rows = _slice(rows, self.keys, self.order)
         self._columns = rows.columns
+        self._placed, is_hot = _slice(rows, self.keys, self.order)
+        self.rows = self._placed.drop(_ON_CUT)
+        self.hot_rows = None if is_hot is None else self.rows.where(is_hot)
         self._over_slices = Window.partitionBy(*keys).orderBy(SLICE)
-        if self.hot_rows is None:
-            self._over_rows = Window.partitionBy(*keys).orderBy(*order)
-        else:
-            self._over_rows = Window.partitionBy(*keys, SLICE).orderBy(_SIDE, *order)
+        self._over_groups = Window.partitionBy(*keys).orderBy(*order)
+        after_stand_in = Window.partitionBy(*keys, SLICE).orderBy(_IS_OWN, *order)
+        self._running = self._over_groups if is_hot is None else after_stand_in
 
     def with_previous(self, **copies: str) -> DataFrame:
         """Add columns of the row before, as in ``previous_rate="rate"``; null for a group's first row."""
-        last_row = {column: F.max_by(column, F.struct(*self.order)) for column in copies.values()}
-        stand_in = {column: F.lag(value).over(self._over_slices) for column, value in last_row.items()}
-        added = {name: F.lag(column).over(self._over_rows) for name, column in copies.items()}
-        return self._add(added, stand_in, _BEFORE)
+        return self._with_neighbour(F.lag, copies, cut_ends_slice=True)
 
     def with_next(self, **copies: str) -> DataFrame:
         """Add columns of the row after, as in ``next_rate="rate"``; null for a group's last row."""
-        first_row = {column: F.min_by(column, F.struct(*self.order)) for column in copies.values()}
-        stand_in = {column: F.lead(value).over(self._over_slices) for column, value in first_row.items()}
-        added = {name: F.lead(column).over(self._over_rows) for name, column in copies.items()}
-        return self._add(added, stand_in, _AFTER)
+        return self._with_neighbour(F.lead, copies, cut_ends_slice=False)
 
     def fill_forward(self, column: str) -> DataFrame:
         """Replace each null in ``column`` by the latest earlier value."""
         last_value = F.max_by(column, F.when(F.col(column).isNotNull(), F.struct(*self.order)))
         stand_in = {column: F.last(last_value, ignorenulls=True).over(up_to(self._over_slices, -1))}
-        return self._add({column: F.last(column, ignorenulls=True).over(up_to(self._over_rows))}, stand_in, _BEFORE)
+        return self._with_running({column: F.last(column, ignorenulls=True).over(up_to(self._running))}, stand_in)
 
     def with_totals(self, column: str) -> DataFrame:
         """Add the ``running_total`` of an integer column through each row, and its ``group_total``."""
@@ -74,22 +73,42 @@ class OrderedGroups:
             column: F.sum(total).over(up_to(self._over_slices, -1)),
             "_all_slices": F.sum(total).over(up_to(self._over_slices, Window.unboundedFollowing)),
         }
-        group_total = total.over(up_to(self._over_rows, Window.unboundedFollowing))
+        group_total = total.over(up_to(self._running, Window.unboundedFollowing))
         if self.hot_rows is not None:
-            group_total = F.coalesce(F.first("_all_slices").over(up_to(self._over_rows)), group_total)
-        added = {"running_total": total.over(up_to(self._over_rows)), "group_total": group_total}
-        return self._add(added, stand_in, _BEFORE)
+            group_total = F.coalesce(F.first("_all_slices").over(up_to(self._running)), group_total)
+        added = {"running_total": total.over(up_to(self._running)), "group_total": group_total}
+        return self._with_running(added, stand_in)
+
+    def _with_neighbour(
+        self, neighbour: Callable[[str], Column], copies: Mapping[str, str], cut_ends_slice: bool
+    ) -> DataFrame:
+        """Put each row on a cut into both slices, and keep it in the one that holds its ``neighbour``."""
 
-    def _add(self, added: Mapping[str, Column], stand_in: Mapping[str, Column], side: int) -> DataFrame:
-        """Compute the ``added`` windows with a row of the ``stand_in`` aggregates on one side of each slice."""
+        def added(window: WindowSpec) -> dict[str, Column]:
+            return {name: neighbour(column).over(window) for name, column in copies.items()}
+
+        if self.hot_rows is None:
+            return self.rows.withColumns(added(self._over_groups)).select(*self._columns, *copies)
+        slices_back = F.explode(F.when(F.col(_ON_CUT), F.lit([0, 1])).otherwise(F.lit([0])))
+        is_own = ~F.col(_ON_CUT) | (F.col("_back") == int(cut_ends_slice))
+        return (
+            self._placed.withColumn("_back", slices_back)
+            .withColumns({SLICE: F.col(SLICE) - F.col("_back"), _IS_OWN: is_own})
+            .withColumns(added(Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)))
+            .where(F.col(_IS_OWN))
+            .select(*self._columns, *copies)
+        )
+
+    def _with_running(self, added: Mapping[str, Column], stand_in: Mapping[str, Column]) -> DataFrame:
+        """Compute the ``added`` windows with a row of the ``stand_in`` aggregates in front of each slice."""
         columns = dict.fromkeys([*self._columns, *added])
         if self.hot_rows is None:
             return self.rows.withColumns(added).select(*columns)
         stand_ins = self.hot_rows.groupBy(SLICE, *self.keys).agg(
-            F.lit(side).alias(_SIDE), *(value.alias(name) for name, value in stand_in.items())
+            F.lit(False).alias(_IS_OWN), *(value.alias(name) for name, value in stand_in.items())
         )
-        rows = union_all([self.rows.withColumn(_SIDE, F.lit(_OWN)), stand_ins])
-        return rows.withColumns(added).where(F.col(_SIDE) == _OWN).select(*columns)
+        rows = union_all([self.rows.withColumn(_IS_OWN, F.lit(True)), stand_ins])
+        return rows.withColumns(added).where(F.col(_IS_OWN)).select(*columns)
 
 
 def up_to(window: WindowSpec, last_row: int = Window.currentRow) -> WindowSpec:
@@ -97,31 +116,40 @@ def up_to(window: WindowSpec, last_row: int = Window.currentRow) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, last_row)
 
 
-def _slice(rows: DataFrame, keys: list[str], order: list[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Cut the hot groups at their drawn rows. The cuts become literals, so a repeated task cuts alike."""
-    first_key, group = group_hash(keys[:1]), group_hash(keys)
-    position = F.struct(group.alias("_group"), *order)
-    cuts = F.transform(F.sort_array(F.collect_list(position)), lambda cut: F.to_json(cut, _WITH_MICROSECONDS))
+def _slice(rows: DataFrame, keys: list[str], order: list[str]) -> tuple[DataFrame, Column | None]:
+    """The rows with their ``SLICE`` and whether they lie ``_ON_CUT``, and the filter for hot groups, if any.
+
+    Hot groups are cut at their drawn rows. The cuts become literals, so a repeated task cuts alike.
+    """
+    first_key, group, types = group_hash(keys[:1]), group_hash(keys), dict(rows.dtypes)
+    exact_order = (F.unix_micros(name).alias(name) if types[name] == "timestamp" else name for name in order)
+    position = F.struct(group.alias("_group"), *exact_order)
+    cuts = F.transform(F.sort_array(F.collect_set(position)), lambda cut: F.to_json(cut, _EXACT_JSON))
     drawn = draw_hot_rows(rows.select(*keys, *order), keys, lot=F.xxhash64(keys[0], *order))
     hot_first_keys, hot_groups, cut_texts = drawn.agg(F.collect_set(first_key), F.collect_set(group), cuts).first()
     if not hot_groups:
         return rows.withColumn(SLICE, F.lit(None).cast("int")), None
 
     is_hot = first_key.isin(hot_first_keys) & group.isin(hot_groups)
-    placed = rows.withColumns({_POSITION: F.when(is_hot, position), SLICE: F.when(is_hot, 0)})
-    sliced = _count_cuts_passed(placed, cut_texts).drop(_POSITION)
-    return sliced, sliced.where(is_hot)
+    placed = rows.withColumn(_POSITION, F.when(is_hot, position))
+    return _count_cuts_passed(placed, cut_texts).drop(_POSITION), is_hot
 
 
 def _count_cuts_passed(rows: DataFrame, cut_texts: list[str]) -> DataFrame:
-    """Add to ``SLICE`` how many of the ascending cuts, given as JSON, are not after the row's position.
+    """Add as ``SLICE`` how many of the distinct, ascending cuts are not after the row's position.
 
     This is a binary search with one projection per step, since a lambda would leave generated code.
     """
-    cut_type = ArrayType(rows.schema[_POSITION].dataType)
+    position, cut_type = F.col(_POSITION), rows.schema[_POSITION].dataType
+    rows = rows.withColumn(SLICE, F.when(position.isNotNull(), 0))
     for power in reversed(range(len(cut_texts).bit_length())):
         step = 2**power
-        middles = F.from_json(F.lit(f"[{','.join(cut_texts[step - 1 :: 2 * step])}]"), cut_type, _WITH_MICROSECONDS)
-        is_passed = F.get(middles, F.shiftright(SLICE, power + 1)) <= F.col(_POSITION)
-        rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(is_passed, step).otherwise(0))
-    return rows
+        middle = F.get(_literal(cut_texts[step - 1 :: 2 * step], cut_type), F.shiftright(SLICE, power + 1))
+        rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(middle <= position, step).otherwise(0))
+    last_passed = F.get(_literal(cut_texts, cut_type), F.col(SLICE) - 1)
+    return rows.withColumn(_ON_CUT, (last_passed == position).eqNullSafe(True))
+
+
+def _literal(json_texts: list[str], element_type: DataType) -> Column:
+    """An array that Spark folds into one literal, where ``array`` would need an expression per field."""
+    return F.from_json(F.lit(f"[{','.join(json_texts)}]"), ArrayType(element_type), _EXACT_JSON)

@@ -74,6 +74,31 @@ def test_neighbours_match_a_plain_window(groups, rows):
     assert_rows(groups.with_next(after="time"), rows.withColumn("after", F.lead("time").over(in_time())))
 
 
+@pytest.mark.parametrize(
+    "time",
+    [
+        "timestamp_micros((id - 1500) * 300000000000007)",
+        "TIMESTAMP_NTZ '2024-03-10 02:30' + INTERVAL 1 MICROSECOND * id",
+        "date_from_unix_date(id - 1500)",
+        "CAST(99999999999999 AS decimal(20,6)) + CAST(id AS decimal(5,0)) * 0.000001",
+        "id / 7",
+        "concat(char(id % 40), '😀\"', id)",
+        "nullif(id, 0)",
+    ],
+)
+def test_every_cut_is_found_again_whatever_the_type_of_the_order(strained, time):
+    rows = strained.range(3000).selectExpr("if(id % 3 = 0, NULL, 'k') AS key", f"{time} AS time", "id")
+    found = OrderedGroups(rows, ["key"], ["time"]).with_previous(before="id")
+    assert_rows(found.select("id", "before"), rows.select("id", F.lag("id").over(in_time())))
+
+
+def test_equal_rows_on_a_cut_are_neither_lost_nor_doubled(spark):
+    rows = spark.range(3000).selectExpr("'k' AS key", "nullif(id div 100, 0) AS time")
+    groups = OrderedGroups(rows, ["key"], ["time"])
+    assert_rows(groups.with_previous(before="time"), rows.withColumn("before", F.lag("time").over(in_time())))
+    assert_rows(groups.with_next(after="time"), rows.withColumn("after", F.lead("time").over(in_time())))
+
+
 def test_totals_match_a_plain_window(groups, rows):
     totals = (F.sum("value").over(window) for window in (in_time(), Window.partitionBy("key")))
     assert_rows(groups.with_totals("value"), rows.select("*", *totals))

@@ -64,6 +64,13 @@ def test_spark_can_split_the_busy_link_in_the_mart_view(spark, odd_dir, tmp_path
     assert re.search(r"SortMergeJoin\(skew=true\).*\nLeft keys \[1\]: \[link_hk", plan_of(mart))
 
 
+@pytest.mark.parametrize("report", [reports.rate_changes, reports.rate_validity_intervals])
+def test_neighbours_in_a_busy_series_take_one_scan_and_one_shuffle(spark, odd_dir, plan_of, report):
+    plan = plan_of(report(spark, odd_dir))
+    assert "_slice" in plan
+    assert (columns_read(plan).count("exchange_rate_hk"), len(re.findall(r"\) Exchange", plan))) == (1, 1)
+
+
 def test_top_movers_are_limited_before_the_shuffle(spark, sample_dir, plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(reports.top_daily_movers(spark, sample_dir)))
 
