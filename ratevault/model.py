@@ -35,6 +35,11 @@ _FETCH = {
 }
 CASH_PAGES = Table("cash_pages", _FETCH)
 REFERENCE_DOCUMENTS = Table("reference_documents", _FETCH)
+# The landed files that have been worked off. One that is rewritten counts as new.
+INGESTED_FILES = Table(
+    "ingested_files",
+    {"feed": "string", "file_path": "string", "file_size": "bigint", "file_modification_time": "timestamp"},
+)
 
 # Stage: append logs of quotes as extracted. fetch_id is null in rows that other tools staged.
 _STAGED = {"rid": "string", "staged_at": "timestamp", "exchange_name": "string", "currency_code": "string"}

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ratevault.model import CASH_PAGES, REFERENCE_DOCUMENTS
-from ratevault.plans.workspace import read_table, workspace
+from ratevault.plans.workspace import open_tables, read_table, workspace
 from ratevault.sources.store import Store
 from ratevault.sources.tables import Table
 from ratevault.vault import extract
@@ -93,5 +93,5 @@ def web_page_link_texts(spark: SparkSession, data_dir: str, pattern: str = "/t")
 
 def _ingested(spark: SparkSession, data_dir: str, feed: Feed, location: str | None) -> Store:
     warehouse = workspace(spark, location)
-    ingest(warehouse, feed, read_table(spark, data_dir, feed.landed))
+    ingest(warehouse, feed, open_tables(spark, data_dir))
     return warehouse

@@ -90,7 +90,7 @@ def refresh(warehouse: Warehouse, landing: Tables, load_time: datetime, feeds: S
     """
 
     def ingest_feed(feed: Feed) -> Step:
-        return _attempt(f"ingest {feed.name}", lambda: ingest(warehouse, feed, landing.read(feed.landed)))
+        return _attempt(f"ingest {feed.name}", lambda: ingest(warehouse, feed, landing))
 
     steps = map_together(warehouse.spark, ingest_feed, feeds) + _load_feeds(warehouse, load_time, feeds)
     _record(warehouse, load_time, steps)
