@@ -9,7 +9,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from ratevault.plans.catalog import all_runs
 from ratevault.session import build_session
@@ -19,18 +19,21 @@ _PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Do one run, then write its result to ``--output`` or show the first rows."""
-    options = vars(build_parser().parse_args(argv))
-    run, master, log_level, output = (options.pop(name) for name in ("run", "master", "spark_log_level", "output"))
+    options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ratevault").setLevel(logging.INFO)
-    spark = build_session(master)
-    spark.sparkContext.setLogLevel(log_level)
+    spark = build_session(options.master)
+    spark.sparkContext.setLogLevel(options.spark_log_level)
 
-    result = run(spark, **options)
-    if output:
-        result.write.parquet(output)
+    arguments = {parameter.name: getattr(options, parameter.name) for parameter in _parameters(options.run)}
+    result = options.run(spark, options.data_dir, **arguments)
+    if options.output:
+        result.write.parquet(options.output)
+        result = spark.read.schema(result.schema).parquet(options.output)
     else:
         result.show(truncate=40)
+    if options.fail_if and (offending := result.where(options.fail_if).count()):
+        raise SystemExit(f"{offending} row(s) of {options.run.__name__} meet the condition {options.fail_if}")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -42,18 +45,24 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _parameters(run: Callable) -> list[inspect.Parameter]:
+    """The parameters of a run after ``spark`` and ``data_dir``."""
+    return list(inspect.signature(run).parameters.values())[2:]
+
+
 def _add_options(command: argparse.ArgumentParser, run: Callable) -> None:
     command.set_defaults(run=run)
     command.add_argument("data_dir", help="an input folder with one <table>.parquet per table, or a warehouse")
     command.add_argument("--output", help="a new folder for the result, written as Parquet")
+    command.add_argument("--fail-if", metavar="SQL", help="exit with status 1 if any result row meets this condition")
     command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     command.add_argument("--spark-log-level", default="ERROR", help="default: %(default)s")
-    for parameter in list(inspect.signature(run).parameters.values())[2:]:
+    for parameter in _parameters(run):
         flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
         if parameter.name == "location":
             command.add_argument(flag, required=True, help="the warehouse folder to write to")
         elif parameter.name == "load_time":
-            command.add_argument(flag, type=_PARSERS[datetime], default=datetime.now(UTC), help="default: now")
+            command.add_argument(flag, type=_PARSERS[datetime], help="default: now")
         else:
             parse = _PARSERS.get(type(default), type(default))
             command.add_argument(flag, type=parse, default=default, help="default: %(default)s")

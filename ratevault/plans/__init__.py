@@ -1,6 +1,8 @@
 """Ready-made runs of every job and report. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``data_dir`` is an input folder with one ``<table>.parquet`` per table, or a warehouse. A run that
-stores something does so at ``location``, or else in a new folder under ``spark.checkpoint.dir``.
+stores something does so at ``location``. Without one it is a trial, in a new folder under
+``spark.checkpoint.dir``, that leaves every existing warehouse alone.
+
 The folder ``sql`` states the same results in plain SQL, as an independent check.
 """

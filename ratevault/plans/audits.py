@@ -10,8 +10,8 @@ from ratevault.analytics import reference_rates
 from ratevault.model import PAIR_HUB, REFERENCE_DOCUMENTS, VAULT_TABLES
 from ratevault.operators.joins import union_all
 from ratevault.plans.workspace import (
-    LOAD_TIME,
     STAGE_TABLES,
+    default_load_time,
     open_tables,
     read_quotes,
     read_table,
@@ -79,13 +79,14 @@ def late_stage_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_run_audit(
-    spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
+    spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime | None = None
 ) -> DataFrame:
     """Store and return what an incremental load does with every staged value.
 
     Per feed and source, the five counts add up to the staged values, so none can go missing
     unexplained. The vault itself is not changed.
     """
+    load_time = load_time or default_load_time(location)
     tables, store = open_tables(spark, data_dir), workspace(spark, location)
     return stage.audit_load(read_stages(tables), corrected_satellite(tables), store, load_time).drop("load_time")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratevault.concurrency import map_together
 from ratevault.model import LINK, PAIR_HUB, SATELLITE, TYPE_HUB, VAULT_TABLES
 from ratevault.operators.joins import union_all
-from ratevault.plans.workspace import LOAD_TIME, STAGE_TABLES, open_tables, read_vault, workspace, workspace_on
+from ratevault.plans.workspace import STAGE_TABLES, default_load_time, open_tables, read_vault, workspace, workspace_on
 from ratevault.sources.targets import open_target
 from ratevault.vault import export, load, totals
 from ratevault.vault.feeds import CASH_FEED, FEEDS, REFERENCE_FEED
@@ -20,7 +20,7 @@ _ALL_TABLES = (*STAGE_TABLES, *VAULT_TABLES)
 
 
 def refresh_warehouse(
-    spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
+    spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime | None = None
 ) -> DataFrame:
     """Ingest both feeds, load all that is pending into the vault and total the refreshed mart.
 
@@ -28,49 +28,54 @@ def refresh_warehouse(
     ``added_rows`` shows who delivered. If one feed fails, the other is still loaded before the error is
     raised.
     """
+    load_time = load_time or default_load_time(location)
     warehouse = workspace_on(spark, data_dir, _ALL_TABLES, location)
     return refresh(warehouse, open_tables(spark, data_dir), load_time).summary()
 
 
 def cash_feed_end_to_end(
-    spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
+    spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime | None = None
 ) -> DataFrame:
     """Run the landed pages alone through stage and vault; return the mart.
 
     Desks are polled more often than banks, so this feed can have a schedule of its own.
     """
+    load_time = load_time or default_load_time(location)
     return refresh(workspace(spark, location), open_tables(spark, data_dir), load_time, [CASH_FEED]).mart
 
 
 def reference_feed_end_to_end(
-    spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
+    spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime | None = None
 ) -> DataFrame:
     """Run the landed XML answers alone through stage and vault; return the mart.
 
     On weekends the banks answer without a rate; the run then succeeds and loads nothing.
     """
+    load_time = load_time or default_load_time(location)
     return refresh(workspace(spark, location), open_tables(spark, data_dir), load_time, [REFERENCE_FEED]).mart
 
 
 def load_cash_to_vault(
-    spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
+    spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime | None = None
 ) -> DataFrame:
     """Load the pending cash stage rows as buy and sell rates; return the inserted satellite rows.
 
     A row is pending if it is later than its source's last load. New pairs and links are added on the
     way, and rows of sources whose name is too long for the vault go to quarantine.
     """
+    load_time = load_time or default_load_time(location)
     warehouse = workspace_on(spark, data_dir, _ALL_TABLES, location)
     return load.load_pending(warehouse, load_time, [CASH_FEED]).read(SATELLITE)
 
 
 def load_reference_to_vault(
-    spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
+    spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime | None = None
 ) -> DataFrame:
     """Load the pending reference stage rows; return the inserted satellite rows.
 
     It works like the cash load, except that each rate keeps the day that its bank published it for.
     """
+    load_time = load_time or default_load_time(location)
     warehouse = workspace_on(spark, data_dir, _ALL_TABLES, location)
     return load.load_pending(warehouse, load_time, [REFERENCE_FEED]).read(SATELLITE)
 
@@ -85,12 +90,13 @@ def backfill_late_rows(spark: SparkSession, data_dir: str, location: str | None
 
 
 def bootstrap_vault(
-    spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
+    spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime | None = None
 ) -> DataFrame:
     """Create a vault from the whole of both stages; return row counts and key ranges per table and source.
 
     Use it for a first run or a rebuild. It ignores vault tables in ``data_dir`` and all marks.
     """
+    load_time = load_time or default_load_time(location)
     warehouse = workspace_on(spark, data_dir, STAGE_TABLES, location)
     load.bootstrap(warehouse, load_time)
     warehouse.create_schemas()
@@ -115,47 +121,51 @@ def scheduled_load_catch_up(
 
 
 def strict_load_all_or_nothing(
-    spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
+    spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime | None = None
 ) -> DataFrame:
     """Load each source whole or not at all; return the outcome per feed and source.
 
     Where the usual load settles contradicting quotes by taking the greater rate, this one refuses the
     whole source and leaves its rows pending for someone to look at.
     """
+    load_time = load_time or default_load_time(location)
     warehouse = workspace_on(spark, data_dir, _ALL_TABLES, location)
     return load.load_strictly(warehouse, load_time).read(load.LOAD_OUTCOMES).drop("load_time")
 
 
 def onboard_new_sources(
-    spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
+    spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime | None = None
 ) -> DataFrame:
     """Load the sources that are new to the vault; return what each of their series brought.
 
     Their history can be loaded and inspected without touching any established source.
     """
+    load_time = load_time or default_load_time(location)
     return totals.series_gains(load.onboard_sources(workspace_on(spark, data_dir, _ALL_TABLES, location), load_time))
 
 
 def concurrent_feed_loads(
-    spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
+    spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime | None = None
 ) -> DataFrame:
     """Load both stages into one new vault at the same time; return the pair hub with satellite counts.
 
     The loads know nothing of each other. Whichever commits first is recorded as the loader of a pair
     that both bring; nothing else depends on timing.
     """
+    load_time = load_time or default_load_time(location)
     warehouse = workspace_on(spark, data_dir, STAGE_TABLES, location)
     map_together(spark, lambda feed: load.bootstrap(warehouse, load_time, [feed]), FEEDS)
     return totals.pair_totals(warehouse.snapshot())
 
 
 def hub_merge(
-    spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
+    spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime | None = None
 ) -> DataFrame:
     """Merge the offered pairs and rate types into the hubs; return both hubs, marking the new rows.
 
     A key keeps the load date and source of whoever brought it first. No rates are loaded.
     """
+    load_time = load_time or default_load_time(location)
     merged = load.merge_keys(workspace_on(spark, data_dir, _ALL_TABLES, location), load_time, links=False)
     columns = ("hub", "hash_key", "business_key", "load_date", "record_source", "inserted")
     return union_all(
@@ -165,12 +175,13 @@ def hub_merge(
 
 
 def link_merge(
-    spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
+    spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime | None = None
 ) -> DataFrame:
     """Merge the offered links into the link table; return it, marking the new rows.
 
     A link is one source's pair and rate type. No rates are loaded, so the stage rows stay pending.
     """
+    load_time = load_time or default_load_time(location)
     warehouse = workspace_on(spark, data_dir, _ALL_TABLES, location)
     return totals.old_and_new(load.merge_keys(warehouse, load_time, hubs=False), LINK)
 

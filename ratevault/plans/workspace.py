@@ -16,8 +16,8 @@ from ratevault.vault.feeds import FEEDS
 from ratevault.vault.mart import Vault, corrected_satellite
 from ratevault.vault.warehouse import Warehouse
 
-# A fixed default makes runs repeatable. The command line passes the present time instead.
-LOAD_TIME = datetime(2024, 3, 6, tzinfo=UTC)
+# A run without a location is a trial. Its fixed load time makes it repeatable.
+TRIAL_LOAD_TIME = datetime(2024, 3, 6, tzinfo=UTC)
 
 STAGE_TABLES = tuple(feed.stage for feed in FEEDS)
 
@@ -46,6 +46,11 @@ def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_vault(spark, data_dir).quotes()
 
 
+def default_load_time(location: str | None) -> datetime:
+    """The present for a warehouse that is kept, and ``TRIAL_LOAD_TIME`` for a trial."""
+    return datetime.now(UTC) if location else TRIAL_LOAD_TIME
+
+
 def workspace(spark: SparkSession, location: str | None) -> Warehouse:
     """The warehouse at ``location``, or a new one in the shared folder. By default it is named after its folder."""
     folder = location or f"{shared_folder(spark)}/run_{uuid4().hex[:12]}"

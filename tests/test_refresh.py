@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import replace
 from datetime import UTC, date, datetime
 
@@ -19,7 +20,7 @@ from ratevault.vault.refresh import RUN_LOG, RefreshFailed, refresh
 from ratevault.vault.stage import ingest
 from ratevault.vault.warehouse import Warehouse
 from tests.support.compare import assert_rows, rows_of
-from tests.support.tables import add_rows, at, document, fetch_row, page
+from tests.support.tables import add_file, add_rows, at, document, fetch_row, page
 
 MONDAY, TUESDAY = at("2024-02-05"), at("2024-02-06")
 
@@ -48,7 +49,7 @@ def mart_rates(warehouse: Warehouse) -> list[tuple]:
 
 
 def test_ingestion_takes_each_fetch_once_and_does_not_parse_old_pages_again(warehouse, folder, landing):
-    ingest(warehouse, CASH_FEED, landing.read(CASH_PAGES))
+    ingest(warehouse, CASH_FEED, landing)
     newer = [fetch_row(3, "2024-02-04 10:00", page("3", "4")), fetch_row(4, "2024-02-04 15:00", page("5", "6"))]
     add_rows(folder, CASH_PAGES, newer)
     parsed = []
@@ -57,16 +58,49 @@ def test_ingestion_takes_each_fetch_once_and_does_not_parse_old_pages_again(ware
         parsed.extend(rows_of(pages.select("fetch_id")))
         return CASH_FEED.extract(pages)
 
-    ingest(warehouse, replace(CASH_FEED, extract=watched), landing.read(CASH_PAGES))
+    ingest(warehouse, replace(CASH_FEED, extract=watched), landing)
     fetch_ids, row_ids = zip(*rows_of(warehouse.read(CASH_STAGE).select("fetch_id", "rid")))
-    assert (sorted(fetch_ids), len(set(row_ids)), sorted(parsed)) == ([1, 3, 4], 3, [(2,), (3,), (4,)])
+    assert (sorted(fetch_ids), len(set(row_ids)), sorted(parsed)) == ([1, 3, 4], 3, [(3,), (4,)])
     assert_rows(warehouse.read(REJECTED_FETCHES).select("fetch_id", "payload", "reason"), [(2, "busy", "http_status")])
 
 
+def test_ingestion_finds_fetches_in_backdated_rewritten_and_compacted_files(warehouse, folder, landing):
+    def newly_staged() -> list[tuple]:
+        return rows_of(ingest(warehouse, CASH_FEED, landing).read(CASH_STAGE).select("fetch_id"))
+
+    (first,) = folder.glob("cash_pages.parquet/*")
+    assert newly_staged() == [(1,)]
+
+    add_rows(folder, CASH_PAGES, [fetch_row(3, "2024-01-01", page("3", "4"))])
+    (backdated,) = set(first.parent.iterdir()) - {first}
+    os.utime(backdated, (1, 1))
+    assert newly_staged() == [(3,)]
+
+    pq.write_table(pq.read_table(backdated).set_column(0, "fetch_id", [[4]]), backdated)
+    assert newly_staged() == [(4,)]
+
+    add_file(folder, CASH_PAGES, pq.read_table(first.parent))
+    assert newly_staged() == []
+
+
+def test_ingestion_reads_no_column_of_a_file_that_it_has_worked_off(warehouse, folder, landing):
+    ingest(warehouse, CASH_FEED, landing)
+    # The columns are deliberately corrupted for the test; the footer, size and time stay.
+    (finished,) = folder.glob("cash_pages.parquet/*")
+    content, written = finished.read_bytes(), finished.stat().st_mtime_ns
+    footer = content[-8 - int.from_bytes(content[-8:-4], "little") :]
+    finished.write_bytes(content[:4] + footer.rjust(len(content) - 4, b"\xff"))
+    os.utime(finished, ns=(written, written))
+
+    add_rows(folder, CASH_PAGES, [fetch_row(3, "2024-02-04 10:00", page("3", "4"))])
+    ingest(warehouse, CASH_FEED, landing)
+    assert_rows(warehouse.read(CASH_STAGE).select("fetch_id"), [(1,), (3,)])
+
+
 def test_a_retry_moves_recovered_pages_out_of_quarantine_once(warehouse, folder, landing):
     add_rows(folder, CASH_PAGES, [fetch_row(3, "2024-02-04 10:00", page("3", "4").replace("detailed", "moved"))])
     add_rows(folder, REFERENCE_DOCUMENTS, [fetch_row(3, "2024-02-03 16:00", document())])
-    ingest(warehouse, REFERENCE_FEED, landing.read(REFERENCE_DOCUMENTS))
+    ingest(warehouse, REFERENCE_FEED, landing)
 
     for expected in ([(3, 3, 4)], []):
         recovered = ingestion.retry_rejected_pages(warehouse.spark, str(folder), str(warehouse.location), "/moved/%s")
@@ -75,13 +109,13 @@ def test_a_retry_moves_recovered_pages_out_of_quarantine_once(warehouse, folder,
 
 
 def test_a_load_does_not_open_stage_files_that_an_earlier_one_finished(warehouse, tmp_path, folder, landing):
-    ingest(warehouse, CASH_FEED, landing.read(CASH_PAGES))
+    ingest(warehouse, CASH_FEED, landing)
     assert load_pending(warehouse, MONDAY, until=at("2024-02-01")).read(SATELLITE).isEmpty()
     load_pending(warehouse, MONDAY)
     finished = list(tmp_path.glob(f"warehouse/commits/*/{CASH_STAGE.name}/*.parquet"))
 
     add_rows(folder, CASH_PAGES, [fetch_row(3, "2024-02-05 09:00", page("3", "4"))])
-    ingest(warehouse, CASH_FEED, landing.read(CASH_PAGES))
+    ingest(warehouse, CASH_FEED, landing)
     for file in finished:
         file.write_text("deliberately corrupted for the test")
     load_pending(warehouse, TUESDAY)
@@ -132,7 +166,7 @@ def test_the_mart_view_shows_later_loads_of_other_sessions(spark, tmp_path, fold
     reader.publish_mart()
     assert mart_rates(reader) == []
 
-    ingest(writer, CASH_FEED, InputFolder(writer.spark, str(folder)).read(CASH_PAGES))
+    ingest(writer, CASH_FEED, InputFolder(writer.spark, str(folder)))
     load_pending(writer, MONDAY)
     assert_rows(mart_rates(reader), [("buy", 1.5), ("sell", 2.5)])
 
@@ -155,6 +189,21 @@ def test_warehouse_names_cannot_carry_sql(spark, tmp_path):
         Warehouse(spark, str(tmp_path), "x; DROP SCHEMA y")
 
 
+def test_a_warehouse_that_is_kept_is_loaded_at_the_present_time(warehouse, folder, tmp_path):
+    started, location = datetime.now(UTC).replace(tzinfo=None), str(tmp_path / warehouse.name)
+    loads.reference_feed_end_to_end(warehouse.spark, str(folder), location)
+    ((load_date,),) = rows_of(Warehouse(warehouse.spark, location).read(SATELLITE).select("load_date"))
+    assert load_date >= started
+
+
+@pytest.mark.usefixtures("spark")
+def test_the_command_line_fails_a_check_on_a_condition(folder):
+    check = ["poll_schedule_coverage", str(folder), "--fail-if"]
+    cli.main([*check, "longest_gap > 1"])
+    with pytest.raises(SystemExit, match="1 row.* of poll_schedule_coverage"):
+        cli.main([*check, "longest_gap > 0"])
+
+
 def test_options_of_the_command_line_have_the_types_of_the_parameters():
     parse = cli.build_parser().parse_args
     options = parse(["rates_as_known_at", "data", "--first-cutoff", "2024-01-03", "--every-days", "14"])
