@@ -1,7 +1,12 @@
-"""A stored table of daily closes that is kept current by merging in newly loaded quotes."""
+"""A stored table of daily closes that is kept current by merging in newly loaded quotes.
+
+In tables that other tools load, only the load dates tell what is new: :func:`merge_closes`. A
+warehouse knows it from its commits, even for backfills and corrections: :func:`merge_commits`.
+"""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -9,12 +14,14 @@ from pyspark.sql import functions as F
 
 from ratevault.analytics.series import SERIES, closing_rate
 from ratevault.functions.utc import instant, midnight_micros
-from ratevault.model import FIRST_MARK, VAULT_RATE
+from ratevault.model import FIRST_MARK, SATELLITE, SATELLITE_CORRECTIONS, VAULT_RATE
+from ratevault.operators.joins import lookup_join, union_all
 from ratevault.sources.scratch import materialize_spanned
 from ratevault.sources.spans import Span
 from ratevault.sources.store import Snapshot, Store
 from ratevault.sources.tables import Table
 from ratevault.sources.upserts import UpsertTable
+from ratevault.vault.mart import Vault
 
 _KEY = (*SERIES, "rate_date")
 
@@ -35,13 +42,14 @@ DAILY_CLOSES = UpsertTable(
         time="day_start",
     )
 )
+# How many of the warehouse's commits the closes reflect.
+_PROGRESS = Table("daily_closes_progress", {"vault_version": "bigint"})
 
 
 def merge_closes(store: Store, quotes: DataFrame, loaded_before: datetime | None = None) -> None:
     """Build the table, or upsert the days of the quotes that were loaded since its last merge.
 
-    A quote without a load date counts as loaded long ago. So does one that a backfill stamps with
-    an old load date: only a new build takes it in.
+    A quote without a load date counts as loaded long ago.
     """
     if loaded_before is not None:
         quotes = quotes.where(_loaded_at() < instant(loaded_before))
@@ -55,6 +63,23 @@ def merge_closes(store: Store, quotes: DataFrame, loaded_before: datetime | None
         draft.write(DAILY_CLOSES.changes(draft, days))
 
 
+def merge_commits(store: Store, warehouse: Snapshot) -> None:
+    """Build the table, or compute again the days that the warehouse's commits since the last merge touched."""
+    quotes = Vault.of(warehouse).quotes()
+    with store.draft() as draft:
+        merged = draft.before.read(_PROGRESS).first()
+        newer = warehouse.since(merged.vault_version if merged else 0)
+        if not (newer.has_rows(SATELLITE) or newer.has_rows(SATELLITE_CORRECTIONS)):
+            return
+        if draft.before.has_rows(DAILY_CLOSES.log):
+            days = _recompute(quotes, _touched_quotes(warehouse, newer))
+        else:
+            days = _combine(_as_days(quotes))
+        draft.write(DAILY_CLOSES.changes(draft, days))
+        progress = store.spark.range(1, numPartitions=1).withColumn("vault_version", F.lit(warehouse.version))
+        draft.write({_PROGRESS: progress}, replaces=True)
+
+
 def read_closes(store: Store, since: datetime) -> DataFrame:
     """The stored closes, with the ``merge_action`` that the quotes loaded from ``since`` on had on each."""
     action = (
@@ -70,6 +95,10 @@ def _loaded_at() -> Column:
     return F.coalesce("load_date", instant(FIRST_MARK))
 
 
+def _day_start() -> Column:
+    return F.timestamp_micros(midnight_micros("rate_date")).alias("day_start")
+
+
 def _as_days(quotes: DataFrame) -> DataFrame:
     """Each quote as a day of its own."""
     loaded = _loaded_at()
@@ -81,7 +110,7 @@ def _as_days(quotes: DataFrame) -> DataFrame:
 def _combine(pieces: DataFrame) -> DataFrame:
     """Combine the pieces of each day, whose closes are given as ``rate`` and ``rate_timestamp``."""
     return pieces.groupBy(*_KEY).agg(
-        F.timestamp_micros(midnight_micros("rate_date")).alias("day_start"),
+        _day_start(),
         F.sum("quote_count").alias("quote_count"),
         closing_rate().alias("close_rate"),
         F.max("rate_timestamp").alias("close_timestamp"),
@@ -97,3 +126,19 @@ def _merge_stored(new_pieces: DataFrame, before: Snapshot) -> DataFrame:
     pieces = new_days.unionByName(DAILY_CLOSES.current(before, span), allowMissingColumns=True)
     as_quotes = pieces.withColumnsRenamed({"close_rate": "rate", "close_timestamp": "rate_timestamp"})
     return _combine(as_quotes).where("changed")
+
+
+def _touched_quotes(warehouse: Snapshot, newer: Snapshot) -> DataFrame:
+    """The quotes that ``newer`` commits added, and all versions of those they corrected, which may differ in day."""
+    corrected = newer.read(SATELLITE_CORRECTIONS).select(*SATELLITE.key).distinct()
+    span = Span.scan(corrected, "rate_timestamp")
+    stored = union_all(warehouse.read(table, span) for table in (SATELLITE, SATELLITE_CORRECTIONS))
+    touched = union_all([newer.read(SATELLITE), lookup_join(stored, corrected, SATELLITE.key, "left_semi")])
+    return replace(Vault.of(warehouse), satellite=touched).quotes()
+
+
+def _recompute(quotes: DataFrame, touched: DataFrame) -> DataFrame:
+    """The days of the ``touched`` quotes from all their ``quotes``; a day that has none left is withdrawn."""
+    days, span = materialize_spanned(touched.select(*_KEY, _day_start()).distinct(), "day_start")
+    of_days = lookup_join(quotes.where(span.holds_date("rate_date")), days, _KEY, "left_semi")
+    return _combine(union_all([_as_days(of_days), days])).withColumn("withdrawn", F.col("quote_count").isNull())

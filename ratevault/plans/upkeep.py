@@ -1,15 +1,25 @@
-"""Runs that migrate the vault or keep a table derived from it."""
+"""Runs that migrate the vault or keep a table derived from it.
+
+A migration writes a whole new warehouse at ``location``, stage and quarantines included.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratevault.analytics import daily_closes, snapshots, timeline
-from ratevault.plans.workspace import read_quotes, read_satellite, read_vault, workspace
+from ratevault.plans.workspace import open_tables, read_quotes, read_satellite, workspace
+from ratevault.sources.store import Snapshot, Store
 from ratevault.sources.tables import Table
 from ratevault.vault import migrate, totals
+from ratevault.vault.mart import Vault
+
+Result = TypeVar("Result")
 
 
 def consolidate_vault(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -17,7 +27,7 @@ def consolidate_vault(spark: SparkSession, data_dir: str, location: str | None =
 
     Every load adds a folder, so reads slow down over the years. The copy at ``location`` has one.
     """
-    return totals.inventory(migrate.consolidate(read_vault(spark, data_dir), workspace(spark, location)))
+    return totals.inventory(_migrated(migrate.consolidate, spark, data_dir, location))
 
 
 def dedupe_satellite(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -26,7 +36,7 @@ def dedupe_satellite(spark: SparkSession, data_dir: str, location: str | None =
     The first load of each link and instant stays. ``values_differ`` marks the removed rows that
     disagreed with it and deserve a look.
     """
-    removed = migrate.remove_repeats(read_vault(spark, data_dir), workspace(spark, location))
+    removed = _migrated(migrate.remove_repeats, spark, data_dir, location)
     return removed.select("exchange_rate_hk", "link_hk", "rate_timestamp", "kept_hk", "values_differ")
 
 
@@ -36,7 +46,7 @@ def rekey_satellite(spark: SparkSession, data_dir: str, location: str | None = N
     The original keys collide when two sources quote at the same instant, or when names run together
     alike. Later loads into the new vault use the new keys.
     """
-    return migrate.rekey(read_vault(spark, data_dir), workspace(spark, location), delimiter)
+    return _migrated(partial(migrate.rekey, delimiter=delimiter), spark, data_dir, location)
 
 
 def restate_business_dates(
@@ -47,7 +57,7 @@ def restate_business_dates(
     A quote from late evening in UTC belongs to the next day further east. Later loads into the new
     vault use the same zone.
     """
-    return migrate.restate_dates(read_vault(spark, data_dir), workspace(spark, location), business_zone)
+    return _migrated(partial(migrate.restate_dates, business_zone=business_zone), spark, data_dir, location)
 
 
 def compact_unchanged_rates(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -79,8 +89,21 @@ def upsert_daily_closes(
     Only the days that have new quotes are written. ``merge_action`` tells whether the quotes loaded
     since ``built_at`` inserted a day, updated it or left it unchanged.
     """
-    store, quotes = workspace(spark, location), read_quotes(spark, data_dir)
-    if not store.snapshot().has_rows(daily_closes.DAILY_CLOSES.log):
-        daily_closes.merge_closes(store, quotes, loaded_before=built_at)
-    daily_closes.merge_closes(store, quotes)
+    store, tables = workspace(spark, location), open_tables(spark, data_dir)
+    if isinstance(tables, Snapshot):
+        daily_closes.merge_commits(store, tables)
+    else:
+        quotes = Vault.of(tables).quotes()
+        if not store.snapshot().has_rows(daily_closes.DAILY_CLOSES.log):
+            daily_closes.merge_closes(store, quotes, loaded_before=built_at)
+        daily_closes.merge_closes(store, quotes)
     return daily_closes.read_closes(store, since=built_at)
+
+
+def _migrated(
+    migration: Callable[[Vault, Store], Result], spark: SparkSession, data_dir: str, location: str | None
+) -> Result:
+    old, target = open_tables(spark, data_dir), workspace(spark, location)
+    result = migration(Vault.of(old), target)
+    migrate.carry_over(old, target)
+    return result

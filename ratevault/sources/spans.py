@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratevault.functions.utc import micros
+from ratevault.functions.utc import DAY, micros
 
 
 class Span(NamedTuple):
@@ -51,3 +51,7 @@ class Span(NamedTuple):
     def holds(self, column: str) -> Column:
         """A filter of literals, which Spark pushes down to the Parquet scan."""
         return F.col(column).between(F.timestamp_micros(F.lit(self.first)), F.timestamp_micros(F.lit(self.last)))
+
+    def holds_date(self, column: str) -> Column:
+        """Like :meth:`holds`, for the UTC dates that the span touches."""
+        return F.col(column).between(*(F.date_from_unix_date(F.lit(end // DAY)) for end in self))

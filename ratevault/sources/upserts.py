@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratevault.sources.spans import Span
-from ratevault.sources.store import Draft, Snapshot
+from ratevault.sources.store import Draft, Snapshot, Store
 from ratevault.sources.tables import Table
 
 
@@ -34,3 +34,8 @@ class UpsertTable:
         """What to write to upsert ``rows``, one per key. A true ``withdrawn`` column deletes the key."""
         withdrawn = F.col("withdrawn") if "withdrawn" in rows.columns else F.lit(False)
         return {self.log: rows.withColumns({"revision": F.lit(draft.before.version + 1), "withdrawn": withdrawn})}
+
+    def compact(self, store: Store) -> None:
+        """Replace the log by the rows in force, so that reading them needs no shuffle. Stop its writer first."""
+        with store.draft() as draft:
+            draft.write(self.changes(draft, self.current(draft.before)), replaces=True)

@@ -1,23 +1,25 @@
 """Migrations that rewrite the satellite.
 
 Each writes a complete vault into an empty warehouse in one commit, and leaves the old vault as
-it is. Switching readers and loads over, or back, is then only a change of location.
+it is. After :func:`carry_over`, switching readers and loads over, or back, is only a change of location.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratevault.model import BUY, LINK, SATELLITE, SELL, VAULT_TABLES
+from ratevault.model import BUY, INGESTED_FILES, LINK, REJECTED_FETCHES, SATELLITE, SELL, UNLOADABLE_ROWS, VAULT_TABLES
 from ratevault.operators.joins import lookup_join, union_all
 from ratevault.sources.scratch import materialize, scratch_scope
-from ratevault.sources.store import Store
-from ratevault.sources.tables import Table
+from ratevault.sources.store import Store, Tables
+from ratevault.sources.tables import InputFolder, Table
+from ratevault.vault.feeds import FEEDS, Feed
 from ratevault.vault.mart import Vault
+from ratevault.vault.warehouse import Warehouse
 
 REMOVED_REPEATS = Table("removed_repeats", {**SATELLITE.columns, "kept_hk": "string", "values_differ": "boolean"})
 KEY_MAP = Table("key_map", dict.fromkeys(("old_hk", "old_link_hk", "new_hk", "new_link_hk"), "string"))
@@ -122,6 +124,25 @@ def restate_dates(vault: Vault, target: Store, business_zone: str) -> DataFrame:
     return target.read(RESTATED_DATES)
 
 
+def carry_over(old: Tables, target: Warehouse, feeds: Sequence[Feed] = FEEDS) -> None:
+    """Give a migrated vault the old one's stage and quarantines, so that its next refresh goes on from there.
+
+    Those of an input folder stay where they are, since other tools keep writing to them.
+    """
+    stages = [feed.stage for feed in feeds]
+    if isinstance(old, InputFolder):
+        target.adopt(old, stages)
+        return
+    tables = filter(old.has_rows, (*stages, INGESTED_FILES, REJECTED_FETCHES, UNLOADABLE_ROWS))
+    with target.draft(label=f"carry over from {old.store.location}") as draft:
+        if not draft.is_repeat:
+            draft.write({table: old.read_own(table) for table in tables})
+    for stage in stages:
+        for path in old.adopted_paths(stage):
+            with target.draft() as draft:
+                draft.adopt(stage, path)
+
+
 def _write(target: Store, migration: str, vault: Vault, reports: Mapping[Table, DataFrame]) -> None:
     with target.draft(label=migration) as draft:
         if draft.is_repeat:

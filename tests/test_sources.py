@@ -121,7 +121,14 @@ def test_upserts_change_and_withdraw_keys(warehouse):
     for rows in (notes(warehouse, range(3)), changes):
         with warehouse.draft() as draft:
             draft.write(table.changes(draft, rows))
-    assert_rows(table.current(warehouse.snapshot()).drop("at"), [(0, "first"), (1, "second"), (3, "second")])
+    in_force = [(0, "first"), (1, "second"), (3, "second")]
+    assert_rows(table.current(warehouse.snapshot()).drop("at"), in_force)
+
+    table.compact(warehouse)
+    assert_rows(warehouse.read(table.log).select("id", "author"), in_force)
+    with warehouse.draft() as draft:
+        draft.write(table.changes(draft, notes(warehouse, range(1), "third")))
+    assert_rows(table.current(warehouse.snapshot()).drop("at"), [(0, "third"), *in_force[1:]])
 
 
 def test_scratch_tables_live_in_the_checkpoint_folder_until_their_scope_ends(spark):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratevault.analytics import daily_closes
-from ratevault.model import CASH_STAGE, LINK, PAIR_HUB, SATELLITE, TYPE_HUB
+from ratevault.model import CASH_PAGES, CASH_STAGE, LINK, PAIR_HUB, REFERENCE_STAGE, SATELLITE, TYPE_HUB
 from ratevault.plans import upkeep
 from ratevault.plans.plain_sql import plain_sql
 from ratevault.plans.workspace import read_vault
@@ -16,11 +16,13 @@ from ratevault.quality.vault import key_audit
 from ratevault.sources.tables import InputFolder
 from ratevault.vault import migrate
 from ratevault.vault.export import export_mart
-from ratevault.vault.load import load_pending
+from ratevault.vault.feeds import CASH_FEED, REFERENCE_FEED
+from ratevault.vault.load import backfill, load_pending, merge_quotes
 from ratevault.vault.mart import MART, Vault
+from ratevault.vault.stage import ingest, rejected_fetches
 from ratevault.vault.warehouse import Warehouse
 from tests.support.compare import assert_rows, rows_of, run_sql
-from tests.support.tables import add_rows, at, cash_row, md5
+from tests.support.tables import add_rows, at, cash_row, fetch_row, md5, page, reference_row
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +78,25 @@ def test_a_migration_can_be_repeated_but_not_mixed_with_another(vault, warehouse
         migrate.rekey(vault, warehouse)
 
 
+def test_a_migrated_warehouse_goes_on_where_the_old_one_stopped(spark, warehouse, tmp_path):
+    add_rows(tmp_path, CASH_PAGES, [fetch_row(1, "2024-02-01", page("1", "2")), fetch_row(2, "2024-02-01", "", 503)])
+    add_rows(tmp_path, CASH_STAGE, [cash_row("2024-01-01", "3", "4")])
+    given = InputFolder(spark, str(tmp_path))
+    warehouse.adopt(given, [CASH_STAGE])
+    load_pending(warehouse, at("2024-01-02"))
+    ingest(warehouse, CASH_FEED, given)
+
+    new = Warehouse(spark, str(tmp_path / "new"))
+    for _ in range(2):
+        upkeep.consolidate_vault(spark, str(warehouse.location), str(new.location))
+    assert (new.read(CASH_STAGE).count(), rejected_fetches(new, CASH_FEED).count()) == (2, 1)
+    assert not any(ingest(new, CASH_FEED, given).row_counts.values())
+
+    add_rows(tmp_path, CASH_STAGE, [cash_row("2024-02-02", "5", "6")])
+    load_pending(new, at("2024-02-03"))
+    assert_rows(new.read(SATELLITE).select("rate_value"), zip(range(1, 7)))
+
+
 def test_an_export_holds_the_whole_mart_and_replaces_the_last_one(vault, warehouse, odd_dir):
     copy = export_mart(vault, warehouse, "exported")
     assert dict(copy.dtypes) == MART.columns
@@ -96,3 +117,31 @@ def test_repeating_a_merge_of_daily_closes_changes_nothing(spark, odd_dir, wareh
     first = rows_of(upkeep.upsert_daily_closes(spark, odd_dir, str(warehouse.location)))
     assert_rows(upkeep.upsert_daily_closes(spark, odd_dir, str(warehouse.location)), first)
     assert warehouse.snapshot().version == 2
+
+
+def closes_of(warehouse: Warehouse) -> list[tuple]:
+    closes = upkeep.upsert_daily_closes(warehouse.spark, str(warehouse.location), str(warehouse.location))
+    return rows_of(closes.select("rate_type", F.day("rate_date"), "quote_count", "close_rate"))
+
+
+def test_daily_closes_of_a_warehouse_take_in_backfilled_quotes(warehouse, tmp_path):
+    add_rows(tmp_path, CASH_STAGE, [cash_row("2024-02-03 09:00", "1", "2"), cash_row("2024-02-04 09:00", "3", "4")])
+    warehouse.adopt(InputFolder(warehouse.spark, str(tmp_path)), [CASH_STAGE])
+    load_pending(warehouse, at("2024-02-05"))
+    untouched = [("buy", 4, 1, 3), ("sell", 4, 1, 4)]
+    assert_rows(closes_of(warehouse), [("buy", 3, 1, 1), ("sell", 3, 1, 2), *untouched])
+
+    add_rows(tmp_path, CASH_STAGE, [cash_row("2024-02-03 12:00", "5", "6")])
+    backfill(warehouse)
+    for _ in range(2):
+        assert_rows(closes_of(warehouse), [("buy", 3, 2, 5), ("sell", 3, 2, 6), *untouched])
+    assert [part.rows for part in warehouse.snapshot().parts(daily_closes.DAILY_CLOSES.log)] == [4, 2]
+
+
+def test_daily_closes_of_a_warehouse_follow_a_correction_to_another_day(warehouse, tmp_path):
+    for day, rate in ((2, 7), (3, 8), (1, 9)):
+        add_rows(tmp_path / str(day), REFERENCE_STAGE, [reference_row("2024-02-01", f"2024-02-0{day}", str(rate))])
+        staged = InputFolder(warehouse.spark, str(tmp_path / str(day))).read(REFERENCE_STAGE)
+        with warehouse.draft() as draft:
+            merge_quotes(draft, {REFERENCE_FEED: staged}, at("2024-02-05"))
+        assert_rows(closes_of(warehouse), [("reference", day, 1, rate)])
