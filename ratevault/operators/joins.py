@@ -21,7 +21,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``facts`` to a table with one row per key; ``how`` is an inner or any left join.
+    """Join ``facts`` to a table with one or a few rows per key; ``how`` is an inner or any left join.
 
     ``lookup`` is broadcast only if the files behind it are small, so materialize an aggregate of a
     large table first. Otherwise both sides are shuffled and the hot keys are salted.

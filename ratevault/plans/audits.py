@@ -18,10 +18,10 @@ from ratevault.plans.workspace import (
     read_vault,
     workspace,
 )
-from ratevault.quality import fetches, stage, vault
+from ratevault.quality import extraction, fetches, names, stage, vault
 from ratevault.vault import extract
 from ratevault.vault.feeds import FEEDS, read_stages
-from ratevault.vault.mart import corrected_satellite
+from ratevault.vault.mart import Vault, corrected_satellite
 
 
 def poll_schedule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +33,24 @@ def poll_schedule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(fetches.schedule_coverage(feed, tables.read(feed.landed)) for feed in FEEDS)
 
 
+def extraction_health(spark: SparkSession, data_dir: str, broken_after: int = 3) -> DataFrame:
+    """Whether the answers of each feed, source and pair can still be read.
+
+    A site that changes its layout keeps answering, so no outage shows; its fetches just go to
+    quarantine one after another. Adapt the extraction of a ``broken`` one and retry them.
+    """
+    tables = open_tables(spark, data_dir)
+    return extraction.extraction_health({feed: tables.read(feed.landed) for feed in FEEDS}, broken_after)
+
+
+def misread_reference_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reference rates that ingestion accepts although the answer states another rate or day.
+
+    These are prices for 100 units taken as the price of one, and old rates taken as tomorrow's.
+    """
+    return extraction.misread_rates(read_table(spark, data_dir, REFERENCE_DOCUMENTS))
+
+
 def reference_refetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reference rate requests that got no usable answer and should be repeated.
 
@@ -44,7 +62,7 @@ def reference_refetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def reference_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reference rates that the vault lacks although a landed answer holds them.
 
-    These days can be filled from what has landed already, without asking the bank again.
+    ``backfill_reference_history`` fills them from what has landed, without asking the bank again.
     """
     records = extract.history_records(read_table(spark, data_dir, REFERENCE_DOCUMENTS))
     return reference_rates.history_gaps(records, read_quotes(spark, data_dir))
@@ -123,6 +141,7 @@ def vault_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vault's foreign keys that lead nowhere.
 
     Parquet enforces no references, and reports silently leave out rates that cannot be named.
+    ``relink_orphan_rates`` repairs most of those.
     """
     return vault.orphans(read_vault(spark, data_dir))
 
@@ -145,6 +164,16 @@ def hash_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return vault.key_audit(read_vault(spark, data_dir))
 
 
+def look_alike_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sources and pairs whose names only look like a more used one.
+
+    Keys hash the exact text, so another case, a stray space or a Cyrillic letter starts a series of
+    its own that dashboards never show beside the usual one.
+    """
+    tables = open_tables(spark, data_dir)
+    return names.name_variants(Vault.of(tables).history(), read_stages(tables))
+
+
 def outlier_quotes(spark: SparkSession, data_dir: str, deviation: float = 0.2) -> DataFrame:
     """The rates that are implausible beside what all sources quoted that day.
 

@@ -7,12 +7,13 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratevault.analytics.reference_rates import history_gaps
 from ratevault.concurrency import map_together
 from ratevault.model import LINK, PAIR_HUB, SATELLITE, TYPE_HUB, VAULT_TABLES
 from ratevault.operators.joins import union_all
 from ratevault.plans.workspace import STAGE_TABLES, default_load_time, open_tables, read_vault, workspace, workspace_on
 from ratevault.sources.targets import open_target
-from ratevault.vault import export, load, totals
+from ratevault.vault import export, extract, load, totals
 from ratevault.vault.feeds import CASH_FEED, FEEDS, REFERENCE_FEED
 from ratevault.vault.refresh import refresh
 
@@ -89,6 +90,17 @@ def backfill_late_rows(spark: SparkSession, data_dir: str, location: str | None
     return load.backfill(workspace_on(spark, data_dir, _ALL_TABLES, location)).read(SATELLITE)
 
 
+def backfill_reference_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Fill past days without a reference rate from the landed XML answers; return the inserted satellite rows.
+
+    Some answers hold months of rates, so a missed poll can be made up for without asking the bank
+    again. Run ``backfill_late_rows`` first, since a day that was really observed is the better record.
+    """
+    warehouse = workspace_on(spark, data_dir, _ALL_TABLES, location)
+    records = extract.history_records(open_tables(spark, data_dir).read(REFERENCE_FEED.landed))
+    return load.backfill_history(warehouse, history_gaps(records, warehouse.vault().quotes())).read(SATELLITE)
+
+
 def bootstrap_vault(
     spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime | None = None
 ) -> DataFrame:

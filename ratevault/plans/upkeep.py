@@ -60,6 +60,15 @@ def restate_business_dates(
     return _migrated(partial(migrate.restate_dates, business_zone=business_zone), spark, data_dir, location)
 
 
+def relink_orphan_rates(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Write the vault with orphaned rates attached to their series again; return the repaired rates.
+
+    Reports leave out a rate whose link is null or missing. Its own key still shows which of its
+    source's series it belongs to, so no guess is needed.
+    """
+    return _migrated(migrate.relink_orphans, spark, data_dir, location)
+
+
 def compact_unchanged_rates(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store and return the history as one row per run of an unchanged rate.
 

@@ -14,13 +14,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratevault.functions.utc import instant
-from ratevault.model import FIRST_MARK, SATELLITE, SATELLITE_CORRECTIONS
+from ratevault.functions.utc import DAY, HOUR, instant, midnight_micros
+from ratevault.model import FIRST_MARK, MAX_STAGE_PAIR_LENGTH, SATELLITE, SATELLITE_CORRECTIONS, STAGE_RATE
 from ratevault.operators.joins import lookup_join, union_all
 from ratevault.sources.scratch import materialize
 from ratevault.sources.store import Draft, Snapshot, Store
 from ratevault.sources.tables import Table
-from ratevault.vault.feeds import FEEDS, QUOTE_KEY, Feed, Stages, bound_for, read_stages
+from ratevault.vault.feeds import FEEDS, QUOTE_KEY, REFERENCE_FEED, Feed, Stages, bound_for, read_stages
 from ratevault.vault.inserts import FIRST_LOADER, SHORTEST_PAIR, Offers, unloadable_rows
 from ratevault.vault.marks import is_loadable, is_pending, take_marks, with_marks
 from ratevault.vault.mart import CORRECTED_COLUMNS
@@ -88,8 +88,28 @@ def backfill(warehouse: Store, feeds: Sequence[Feed] = FEEDS) -> Draft:
     They take that mark as their load date, so it does not move and pending rows stay pending.
     """
     with warehouse.draft() as draft:
-        loaded_before = _where(_marked_stages(draft, feeds), F.col("has_mark"))
-        draft.write(Offers(loaded_before, ~is_pending(), F.col("mark")).absent_rows(draft.before))
+        _insert_behind_marks(draft, read_stages(draft.before, feeds))
+    return draft
+
+
+def backfill_history(warehouse: Store, gaps: DataFrame) -> Draft:
+    """Load the rates of ``history_gaps`` as if the scheduled poll of the day before had fetched each.
+
+    Like :func:`backfill`, this takes only what lies behind a source's mark, and moves none. Later
+    days are left to the incremental load.
+    """
+    polled_at = midnight_micros("rate_date") - DAY + REFERENCE_FEED.first_poll_hour * HOUR
+    as_staged = gaps.select(
+        F.col("source").alias("exchange_name"),
+        F.col("currency_pair").alias("currency_code"),
+        F.timestamp_micros(polled_at).alias("staged_at"),
+        "rate_date",
+        F.col("unit_rate").try_cast(STAGE_RATE).alias("rate"),
+    )
+    fits = F.col("rate").isNotNull() & (F.length("currency_code") <= MAX_STAGE_PAIR_LENGTH)
+    with warehouse.draft() as draft:
+        rows = materialize(as_staged.where(fits & (F.col("staged_at") > instant(FIRST_MARK))))
+        _insert_behind_marks(draft, bound_for(draft.before, {REFERENCE_FEED: rows}))
     return draft
 
 
@@ -155,6 +175,11 @@ def _insert(
     draft.write(offers.absent_rows(draft.before, link_order) | unloadable_rows(stages, due, draft.before))
 
 
+def _insert_behind_marks(draft: Draft, stages: Stages) -> None:
+    loaded_before = _where(with_marks(stages, take_marks(draft)), F.col("has_mark"))
+    draft.write(Offers(loaded_before, ~is_pending(), F.col("mark")).absent_rows(draft.before))
+
+
 def _marked_stages(draft: Draft, feeds: Sequence[Feed]) -> Stages:
     return with_marks(read_stages(draft.before, feeds), take_marks(draft))
 

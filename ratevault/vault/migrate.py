@@ -36,6 +36,10 @@ RESTATED_DATES = Table(
         "business_date": "date",
     },
 )
+RELINKED_RATES = Table(
+    "relinked_rates",
+    dict.fromkeys(("exchange_rate_hk", "source", "old_link_hk", "new_link_hk", "currency_pair", "rate_type"), "string"),
+)
 
 
 def consolidate(vault: Vault, target: Store) -> Vault:
@@ -124,6 +128,32 @@ def restate_dates(vault: Vault, target: Store, business_zone: str) -> DataFrame:
     return target.read(RESTATED_DATES)
 
 
+def relink_orphans(vault: Vault, target: Store) -> DataFrame:
+    """Give rates that have lost their link the one that their own key proves; return those rates.
+
+    A rate's key hashes its pair, type and time, so the names of its source's links can be tried
+    against it. An orphan that matches none stays as it is.
+    """
+    rate = ["exchange_rate_hk", "record_source", "rate_timestamp"]
+    series = ["currency_pair", "record_source", "rate_type"]
+    known = vault.named_links().dropna(subset=series).groupBy(*series).agg(F.min("link_hk").alias("new_link_hk"))
+    is_proven = vault.conventions.satellite_key(*series, "rate_timestamp") == F.col("exchange_rate_hk")
+    link_keys = vault.links.select("link_hk")
+
+    with scratch_scope():
+        orphans = materialize(lookup_join(vault.satellite, link_keys, "link_hk", "left_anti"))
+        proven = lookup_join(orphans, known, "record_source").where(is_proven).groupBy(*rate)
+        found = materialize(proven.agg(F.min(F.struct("new_link_hk", "currency_pair", "rate_type")).alias("found")))
+        tried = lookup_join(orphans, found, rate, "left").select("*", "found.*")
+
+        repaired = SATELLITE.conform(tried.withColumn("link_hk", F.coalesce("new_link_hk", "link_hk")))
+        satellite = lookup_join(vault.satellite, link_keys, "link_hk", "left_semi").unionByName(repaired)
+        names = {"record_source": "source", "link_hk": "old_link_hk"}
+        report = tried.where("found IS NOT NULL").withColumnsRenamed(names)
+        _write(target, "relink orphans", replace(vault, satellite=satellite), {RELINKED_RATES: report})
+    return target.read(RELINKED_RATES)
+
+
 def carry_over(old: Tables, target: Warehouse, feeds: Sequence[Feed] = FEEDS) -> None:
     """Give a migrated vault the old one's stage and quarantines, so that its next refresh goes on from there.
 

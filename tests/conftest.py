@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from uuid import uuid4
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ratevault.session import build_session
+from ratevault.sources.tables import InputFolder, Table
 from ratevault.vault.warehouse import Warehouse
 from tests.support.odd_tables import write_odd_tables
+from tests.support.tables import add_rows
 
 
 @pytest.fixture(scope="session")
@@ -60,3 +62,14 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid4().hex[:8]}")
+
+
+@pytest.fixture
+def frame(spark: SparkSession, tmp_path) -> Callable[[Table, list[tuple]], DataFrame]:
+    """Writes rows as a table and reads them back."""
+
+    def write_and_read(table: Table, rows: list[tuple]) -> DataFrame:
+        add_rows(tmp_path, table, rows)
+        return InputFolder(spark, str(tmp_path)).read(table)
+
+    return write_and_read

@@ -6,6 +6,8 @@ import math
 import tempfile
 from collections import defaultdict
 from collections.abc import Callable, Iterable
+from datetime import datetime, time, timedelta
+from decimal import Decimal
 from functools import partial
 from statistics import fmean, pstdev
 
@@ -17,7 +19,7 @@ from ratevault.plans.plain_sql import expand, plain_sql, stated_runs
 from ratevault.vault.feeds import CASH_FEED, FEEDS, REFERENCE_FEED
 from tests.support import brute_force
 from tests.support.compare import assert_rows, assert_table, rows_of, run_sql
-from tests.support.tables import add_file, add_rows
+from tests.support.tables import add_file, add_rows, key_time, md5
 
 
 def check_result(name: str, result: pa.Table, data_dir: str) -> None:
@@ -73,6 +75,17 @@ def _history_gaps(data_dir: str) -> list[tuple]:
     return [(*day, *found) for day, found in published.items() if day not in known]
 
 
+def _backfilled_history(data_dir: str) -> Iterable[tuple]:
+    marks = dict(_sql("SELECT record_source, max(load_date) FROM $satellite GROUP BY ALL", data_dir))
+    held = set(_sql("SELECT link_hk, rate_timestamp FROM $satellite", data_dir))
+    for source, pair, day, unit_rate, _ in _history_gaps(data_dir):
+        polled_at, mark = datetime.combine(day - timedelta(days=1), time(16)), marks.get(source)
+        link, rate = md5(pair, source, "reference"), brute_force.stage_rate(f"{Decimal(repr(unit_rate)):f}")
+        if mark and polled_at <= mark and len(pair) <= 6 and rate is not None and (link, polled_at) not in held:
+            key = md5(pair, "reference", key_time(polled_at))
+            yield key, link, brute_force.rounded(rate, 6), day, polled_at, mark, source
+
+
 def _check_concurrent_loads(result: pa.Table, data_dir: str) -> None:
     loaded = "FROM $observations WHERE staged_at > TIMESTAMP '1900-01-01' AND length(source) <= 100"
     pairs = _sql(f"SELECT md5(currency_code), currency_code, count(*) {loaded} GROUP BY ALL", data_dir)
@@ -164,6 +177,9 @@ _ANSWERS: dict[str, Callable[[str], Iterable[tuple]]] = {
     "reference_history_records": brute_force.history_records,
     "reference_refetch_requests": brute_force.refetch_requests,
     "reference_history_gaps": _history_gaps,
+    "backfill_reference_history": _backfilled_history,
+    "extraction_health": brute_force.extraction_health,
+    "misread_reference_rates": brute_force.misread_rates,
     "refresh_warehouse": _refreshed_totals,
 }
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
 from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Context, Decimal
 from html.parser import HTMLParser
+from itertools import takewhile
 from typing import NamedTuple
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
@@ -145,6 +147,28 @@ def refetch_requests(data_dir: str) -> Iterator[tuple]:
             yield source, pair, day, day.strftime("%d/%m/%Y"), len(attempts), last.status_code
 
 
+def extraction_health(data_dir: str) -> Iterator[tuple]:
+    polled = defaultdict(list)
+    for feed in (CASH_FEED, REFERENCE_FEED):
+        for fetch, outcome in _outcomes(data_dir, feed):
+            if outcome not in ("http_status", "bad_key"):
+                is_readable = isinstance(outcome, tuple) or outcome == "no_record"
+                polled[feed.name, fetch.exchange_name, fetch.currency_code].append((fetch.fetched_at, is_readable))
+    for key, answers in polled.items():
+        readable = [moment for moment, is_readable in answers if is_readable]
+        in_a_row = len(list(takewhile(lambda answer: not answer[1], sorted(answers, reverse=True))))
+        status = ["working", "failing", "failing", "broken"][min(in_a_row, 3)]
+        yield *key, len(answers), len(answers) - len(readable), max(readable, default=None), in_a_row, status
+
+
+def misread_rates(data_dir: str) -> Iterator[tuple]:
+    published = {(fetch_id, day): rate for fetch_id, *_, day, rate in history_records(data_dir) if rate is not None}
+    for fetch_id, _, source, pair, day, rate in staged(data_dir, REFERENCE_FEED):
+        stated = published.get((fetch_id, day))
+        if stated is None or not math.isclose(rate, stated, rel_tol=1e-8, abs_tol=1e-8):
+            yield fetch_id, source, pair, day, rate, stated, "day_not_stated" if stated is None else "other_rate"
+
+
 def _outcomes(data_dir: str, feed: Feed) -> Iterator[tuple[Fetch, tuple | str]]:
     for fetch in fetches(data_dir, feed):
         if fetch.status_code != 200:

@@ -11,23 +11,13 @@ import pytest
 
 from ratevault.analytics import anomalies, forecast, segments
 from ratevault.model import CASH_STAGE
-from ratevault.sources.tables import InputFolder, Table
 from ratevault.vault.mart import MART
 from tests.support.compare import assert_rows, rows_of
-from tests.support.tables import add_rows, cash_row
+from tests.support.tables import cash_row
 
 START = datetime(2024, 1, 1)
 
 
-@pytest.fixture
-def frame(spark, tmp_path):
-    def write_and_read(table: Table, rows: list[tuple]):
-        add_rows(tmp_path, table, rows)
-        return InputFolder(spark, str(tmp_path)).read(table)
-
-    return write_and_read
-
-
 def quote(source: str, rate_type: str, rate: float, moment: datetime) -> tuple:
     day = moment.date() + timedelta(days=rate_type == "reference")
     return source, "DOVKAV", rate_type, Decimal(f"{rate:.6f}"), day, moment

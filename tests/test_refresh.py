@@ -151,6 +151,16 @@ def test_a_failing_feed_does_not_hold_back_the_other(warehouse, folder, landing,
     assert_rows(warehouse.read(RUN_LOG).where("outcome = 'failed'").select("step"), zip(failed_steps))
 
 
+def test_a_missed_day_is_filled_once_from_a_later_answer_and_no_mark_moves(warehouse, folder, landing):
+    records = ("06.02.2024", "3"), ("05.02.2024", "9"), ("02.02.2024", "1"), ("09.02.2024", "4")
+    add_rows(folder, REFERENCE_DOCUMENTS, [fetch_row(3, "2024-02-05 16:00", document(*records), source="bank")])
+    refresh(warehouse, landing, TUESDAY, [REFERENCE_FEED])
+
+    for expected in ([(1, date(2024, 2, 2), at("2024-02-01 16:00"), TUESDAY)], []):
+        filled = loads.backfill_reference_history(warehouse.spark, str(folder), str(warehouse.location))
+        assert_rows(filled.select("rate_value", "rate_date", "rate_timestamp", "load_date"), expected)
+
+
 def test_a_day_without_a_rate_still_creates_every_table(warehouse, tmp_path):
     add_rows(tmp_path, REFERENCE_DOCUMENTS, [fetch_row(1, "2024-02-03 16:00", document())])
     spark = warehouse.spark

@@ -12,7 +12,7 @@ from ratevault.model import CASH_PAGES, CASH_STAGE, LINK, PAIR_HUB, REFERENCE_ST
 from ratevault.plans import upkeep
 from ratevault.plans.plain_sql import plain_sql
 from ratevault.plans.workspace import read_vault
-from ratevault.quality.vault import key_audit
+from ratevault.quality.vault import key_audit, orphans
 from ratevault.sources.tables import InputFolder
 from ratevault.vault import migrate
 from ratevault.vault.export import export_mart
@@ -57,6 +57,14 @@ def test_restating_changes_only_the_reported_dates(vault, warehouse):
         assert_rows(warehouse.read(table), vault.tables()[table])
 
 
+def test_relinking_changes_only_the_reported_links_and_leaves_fewer_orphans(vault, warehouse):
+    relinked = migrate.relink_orphans(vault, warehouse).select("exchange_rate_hk", "new_link_hk")
+    expected = vault.satellite.join(relinked, "exchange_rate_hk", "left")
+    expected = expected.withColumn("link_hk", F.coalesce("new_link_hk", "link_hk"))
+    assert_rows(warehouse.read(SATELLITE), SATELLITE.conform(expected))
+    assert orphans(warehouse.vault()).count() == orphans(vault).count() - relinked.count()
+
+
 def test_loads_follow_the_keys_and_dates_of_a_migrated_vault(vault, warehouse, tmp_path):
     rekeyed = Warehouse(warehouse.spark, str(tmp_path / "rekeyed"))
     migrate.rekey(vault, rekeyed)
