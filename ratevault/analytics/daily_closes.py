@@ -42,8 +42,8 @@ DAILY_CLOSES = UpsertTable(
         time="day_start",
     )
 )
-# How many of the warehouse's commits the closes reflect.
-_PROGRESS = Table("daily_closes_progress", {"vault_version": "bigint"})
+# The warehouse that the closes come from, and how many of its commits they reflect.
+_PROGRESS = Table("daily_closes_progress", {"location": "string", "version": "bigint"})
 
 
 def merge_closes(store: Store, quotes: DataFrame, loaded_before: datetime | None = None) -> None:
@@ -64,20 +64,23 @@ def merge_closes(store: Store, quotes: DataFrame, loaded_before: datetime | None
 
 
 def merge_commits(store: Store, warehouse: Snapshot) -> None:
-    """Build the table, or compute again the days that the warehouse's commits since the last merge touched."""
-    quotes = Vault.of(warehouse).quotes()
+    """Compute again the days that the warehouse's commits since the last merge touched.
+
+    The table is built anew if it is missing or comes from elsewhere, as it does after a migration.
+    """
+    location = str(warehouse.store.location)
     with store.draft() as draft:
-        merged = draft.before.read(_PROGRESS).first()
-        newer = warehouse.since(merged.vault_version if merged else 0)
+        merged = draft.before.read(_PROGRESS).where(F.col("location") == location).first()
+        newer = warehouse.since(merged.version if merged else 0)
         if not (newer.has_rows(SATELLITE) or newer.has_rows(SATELLITE_CORRECTIONS)):
             return
-        if draft.before.has_rows(DAILY_CLOSES.log):
-            days = _recompute(quotes, _touched_quotes(warehouse, newer))
+        vault = Vault.of(warehouse)
+        if merged:
+            days = _recompute(vault.quotes(), replace(vault, satellite=_touched_rates(warehouse, newer)).quotes())
         else:
-            days = _combine(_as_days(quotes))
-        draft.write(DAILY_CLOSES.changes(draft, days))
-        progress = store.spark.range(1, numPartitions=1).withColumn("vault_version", F.lit(warehouse.version))
-        draft.write({_PROGRESS: progress}, replaces=True)
+            days = _combine(_as_days(vault.quotes()))
+        draft.write(DAILY_CLOSES.changes(draft, days), replaces=not merged)
+        draft.write({_PROGRESS: _PROGRESS.single_row(store.spark, location, warehouse.version)}, replaces=True)
 
 
 def read_closes(store: Store, since: datetime) -> DataFrame:
@@ -128,13 +131,12 @@ def _merge_stored(new_pieces: DataFrame, before: Snapshot) -> DataFrame:
     return _combine(as_quotes).where("changed")
 
 
-def _touched_quotes(warehouse: Snapshot, newer: Snapshot) -> DataFrame:
-    """The quotes that ``newer`` commits added, and all versions of those they corrected, which may differ in day."""
+def _touched_rates(warehouse: Snapshot, newer: Snapshot) -> DataFrame:
+    """The rates that ``newer`` commits added, and all versions of those they corrected, which may differ in day."""
     corrected = newer.read(SATELLITE_CORRECTIONS).select(*SATELLITE.key).distinct()
     span = Span.scan(corrected, "rate_timestamp")
     stored = union_all(warehouse.read(table, span) for table in (SATELLITE, SATELLITE_CORRECTIONS))
-    touched = union_all([newer.read(SATELLITE), lookup_join(stored, corrected, SATELLITE.key, "left_semi")])
-    return replace(Vault.of(warehouse), satellite=touched).quotes()
+    return union_all([newer.read(SATELLITE), lookup_join(stored, corrected, SATELLITE.key, "left_semi")])
 
 
 def _recompute(quotes: DataFrame, touched: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from ratevault.operators.asof import as_of_join
 from ratevault.operators.ordered import OrderedGroups
 from ratevault.operators.runs import equal_runs
 from ratevault.operators.smoothing import smooth_exponentially
-from ratevault.sources.scratch import materialize_measured
+from ratevault.sources.scratch import materialize, materialize_measured
 
 CHART_BUCKETS = ("day", "week", "month", "quarter", "year")
 
@@ -121,7 +121,7 @@ def convert_amounts(amounts: DataFrame, quotes: DataFrame, rate_type: str) -> Da
     Adds that ``rate``, from any source, its ``rate_timestamp`` and the product as ``converted``.
     """
     usable = positive(quotes).where(F.col("rate_type") == rate_type)
-    rates = usable.groupBy("currency_pair", "rate_timestamp").agg(F.max("rate").alias("rate"))
+    rates = materialize(usable.groupBy("currency_pair", "rate_timestamp").agg(F.max("rate").alias("rate")))
     matched = as_of_join(amounts, rates, ["currency_pair"], "event_time", "rate_timestamp")
     converted = (F.col("amount") * F.col("rate")).alias("converted")
     return matched.select(*amounts.columns, "rate", "rate_timestamp", converted)

@@ -30,8 +30,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if options.output:
         result.write.parquet(options.output)
         result = spark.read.schema(result.schema).parquet(options.output)
-    else:
-        result.show(truncate=40)
+    elif options.show:
+        result.show(options.show, truncate=40)
     if options.fail_if and (offending := result.where(options.fail_if).count()):
         raise SystemExit(f"{offending} row(s) of {options.run.__name__} meet the condition {options.fail_if}")
 
@@ -54,6 +54,7 @@ def _add_options(command: argparse.ArgumentParser, run: Callable) -> None:
     command.set_defaults(run=run)
     command.add_argument("data_dir", help="an input folder with one <table>.parquet per table, or a warehouse")
     command.add_argument("--output", help="a new folder for the result, written as Parquet")
+    command.add_argument("--show", type=int, default=20, help="rows to print; with 0 a job's result is not computed")
     command.add_argument("--fail-if", metavar="SQL", help="exit with status 1 if any result row meets this condition")
     command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     command.add_argument("--spark-log-level", default="ERROR", help="default: %(default)s")

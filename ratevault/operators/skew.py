@@ -23,6 +23,8 @@ _DRAWS_PER_TASK = 64
 _MIN_ROWS_PER_DRAW = 64
 # Generous on purpose: it makes too many rows candidates for the draw rather than too few.
 _STORED_BYTES_PER_ROW = 256
+# Of a larger table, only random files of about this size in all are searched for hot join keys.
+SEARCHED_BYTES = 256 * 1024**3
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -41,20 +43,19 @@ def row_hash(rows: DataFrame) -> Column:
     Straight after a scan it comes from the row's position in its file, which tells even identical
     rows apart and reads no column. Otherwise it comes from all columns.
     """
-    if len(input_sizes(rows)) == 1:
-        with suppress(AnalysisException):
-            return F.hash(rows.metadataColumn("_metadata")["row_index"])
-    return F.hash(*rows.columns)
+    file = _file_metadata(rows)
+    return F.hash(*rows.columns) if file is None else F.hash(file["row_index"])
 
 
-def draw_hot_rows(rows: DataFrame, keys: Sequence[str], lot: Column) -> DataFrame:
+def draw_hot_rows(rows: DataFrame, keys: Sequence[str], lot: Column, one_file_in: int = 1) -> DataFrame:
     """Random rows of the hot groups, in proportion to their sizes and at most ``MAX_DRAWS`` in all.
 
     ``lot`` is a hash that differs between the rows of a group. Spark pushes the filter on it as far
     towards the scan as its columns allow, so joins and aggregates above that see only the draw.
+    ``one_file_in`` says by how much the files behind ``rows`` have been thinned out already.
     """
     size = sum(input_sizes(rows))
-    row_count = rows.count() if math.isinf(size) else size // _STORED_BYTES_PER_ROW
+    row_count = rows.count() if math.isinf(size) else size // one_file_in // _STORED_BYTES_PER_ROW
     useful_draws = max(row_count // _MIN_ROWS_PER_DRAW, _MIN_DRAWS)
     draws = min(_DRAWS_PER_TASK * shuffle_tasks(rows.sparkSession), useful_draws, MAX_DRAWS)
     candidates = rows.where(F.pmod(lot, F.lit(max(row_count // draws, 1))) == 0)
@@ -63,7 +64,22 @@ def draw_hot_rows(rows: DataFrame, keys: Sequence[str], lot: Column) -> DataFram
     return counted.where(F.col("_draws") >= _DRAWS_PER_TASK / 2).drop("_draws")
 
 
-def hot_group_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The :func:`group_hash` of each hot group; there are at most a few thousand."""
-    drawn = draw_hot_rows(rows.select(*keys), keys, F.xxhash64(F.monotonically_increasing_id()))
+def hot_group_hashes(rows: DataFrame, keys: Sequence[str], searched_bytes: int = SEARCHED_BYTES) -> list[int]:
+    """The :func:`group_hash` of each hot group; there are at most a few thousand.
+
+    Straight after a scan, the cost of this search stops growing with the table at ``searched_bytes``.
+    """
+    file = _file_metadata(rows)
+    one_file_in = 1 if file is None else max(sum(input_sizes(rows)) // searched_bytes, 1)
+    if one_file_in > 1:
+        rows = rows.where(F.pmod(F.xxhash64(file["file_path"]), F.lit(one_file_in)) == 0)
+    drawn = draw_hot_rows(rows.select(*keys), keys, F.xxhash64(F.monotonically_increasing_id()), one_file_in)
     return drawn.agg(F.collect_set(group_hash(keys))).first()[0]
+
+
+def _file_metadata(rows: DataFrame) -> Column | None:
+    """The file and position of each row, if they come straight from one scan."""
+    if len(input_sizes(rows)) == 1:
+        with suppress(AnalysisException):
+            return rows.metadataColumn("_metadata")
+    return None

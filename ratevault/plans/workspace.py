@@ -9,11 +9,12 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratevault.model import SATELLITE
 from ratevault.sources.scratch import shared_folder
 from ratevault.sources.store import Store, Tables
 from ratevault.sources.tables import InputFolder, Table
 from ratevault.vault.feeds import FEEDS
-from ratevault.vault.mart import Vault, corrected_satellite
+from ratevault.vault.mart import MART, Vault, complete_quotes, corrected_satellite
 from ratevault.vault.warehouse import Warehouse
 
 # A run without a location is a trial. Its fixed load time makes it repeatable.
@@ -43,7 +44,11 @@ def read_vault(spark: SparkSession, data_dir: str) -> Vault:
 
 
 def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_vault(spark, data_dir).quotes()
+    """The quotes of a vault, or of an exported mart, which needs no join but has no keys or load dates."""
+    tables = open_tables(spark, data_dir)
+    if tables.has_rows(MART) and not tables.has_rows(SATELLITE):
+        return complete_quotes(tables.read(MART))
+    return Vault.of(tables).quotes()
 
 
 def default_load_time(location: str | None) -> datetime:

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ratevault.sources.files import SharedPath
 
@@ -48,6 +49,10 @@ class Table:
         nulls = [f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in self.columns.items()]
         return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
+    def single_row(self, spark: SparkSession, *values) -> DataFrame:
+        """One row with these values, for tables that hold a setting or a position."""
+        return spark.range(1, numPartitions=1).select(*map(F.lit, values)).toDF(*self.columns)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the declared columns and types, in order. Decimals round half away from zero."""
         return rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.columns.items()))

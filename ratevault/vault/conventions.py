@@ -6,10 +6,9 @@ and check of that vault follows them.
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratevault.functions.keys import hash_key, timestamp_text
 from ratevault.functions.utc import date_in_zone
@@ -39,10 +38,7 @@ class Conventions:
 
     def to_store(self, spark: SparkSession) -> dict[Table, DataFrame]:
         """What to write with a vault that follows these conventions."""
-        if self == Conventions():
-            return {}
-        values = {name: F.lit(value) for name, value in asdict(self).items()}
-        return {CONVENTIONS: spark.range(1, numPartitions=1).withColumns(values)}
+        return {} if self == Conventions() else {CONVENTIONS: CONVENTIONS.single_row(spark, *astuple(self))}
 
     def link_key(self, pair: str, source: str, rate_type: str) -> Column:
         """The key of a series, from the columns of these names."""

@@ -35,6 +35,11 @@ def exact_sum(rate: str) -> Column:
     return F.sum(F.col(rate).cast("decimal(38,6)"))
 
 
+def complete_quotes(history: DataFrame) -> DataFrame:
+    """The rows in which no mart column is null: the input of all reports."""
+    return history.where(" AND ".join(f"{name} IS NOT NULL" for name in MART.columns))
+
+
 def corrected_satellite(tables: Tables) -> DataFrame:
     """The satellite with the best correction of each observation applied."""
     satellite = tables.read(SATELLITE)
@@ -85,5 +90,5 @@ class Vault:
         return self.named_satellite().withColumnsRenamed({"record_source": "source", "rate_value": "rate"})
 
     def quotes(self) -> DataFrame:
-        """The rows of :meth:`history` in which no mart column is null: the input of all reports."""
-        return self.history().where(" AND ".join(f"{name} IS NOT NULL" for name in MART.columns))
+        """The :func:`complete_quotes` of the :meth:`history`."""
+        return complete_quotes(self.history())

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ratevault.model import BUY, INGESTED_FILES, LINK, REJECTED_FETCHES, SATELLITE, SELL, UNLOADABLE_ROWS, VAULT_TABLES
 from ratevault.operators.joins import lookup_join, union_all
+from ratevault.operators.sizes import fits_broadcast
 from ratevault.sources.scratch import materialize, scratch_scope
 from ratevault.sources.store import Store, Tables
 from ratevault.sources.tables import InputFolder, Table
@@ -52,6 +53,7 @@ def consolidate(vault: Vault, target: Store) -> Vault:
     return Vault.of(target.snapshot())
 
 
+@scratch_scope()
 def remove_repeats(vault: Vault, target: Store) -> DataFrame:
     """Keep only the first load of each observation; return the removed rows from their quarantine.
 
@@ -68,16 +70,16 @@ def remove_repeats(vault: Vault, target: Store) -> DataFrame:
         .toDF(*observation, "kept", "copies")
         .where("copies > 1")
     )
-    with scratch_scope():
-        rows = lookup_join(vault.satellite, materialize(repeated), observation, "left").withColumns(
-            {"kept_hk": F.col("kept.exchange_rate_hk"), "values_differ": ~values.eqNullSafe(F.col("kept.values"))}
-        )
-        stays = F.col("kept_hk").isNull() | (F.col("kept_hk") == F.col("exchange_rate_hk"))
-        cleaned = replace(vault, satellite=rows.where(stays))
-        _write(target, "remove repeats", cleaned, {REMOVED_REPEATS: rows.where(~stays)})
+    rows = lookup_join(vault.satellite, materialize(repeated), observation, "left").withColumns(
+        {"kept_hk": F.col("kept.exchange_rate_hk"), "values_differ": ~values.eqNullSafe(F.col("kept.values"))}
+    )
+    stays = F.col("kept_hk").isNull() | (F.col("kept_hk") == F.col("exchange_rate_hk"))
+    cleaned = replace(vault, satellite=rows.where(stays))
+    _write(target, "remove repeats", cleaned, {REMOVED_REPEATS: rows.where(~stays)})
     return target.read(REMOVED_REPEATS)
 
 
+@scratch_scope()
 def rekey(vault: Vault, target: Store, delimiter: str = "|") -> DataFrame:
     """Move to delimited keys that include the source; return the map from old to new keys.
 
@@ -94,6 +96,9 @@ def rekey(vault: Vault, target: Store, delimiter: str = "|") -> DataFrame:
     has_key = is_named & F.col("rate_timestamp").isNotNull()
 
     links, rates = vault.named_links(), vault.named_satellite()
+    if not fits_broadcast(links):
+        # Four tables are made of these rows, and each would shuffle the satellite again.
+        rates = materialize(rates)
     carried_over = (F.min(name).alias(name) for name in ("currency_pair_hk", "rate_type_hk", "load_date"))
     new_links = union_all([links, rates]).where(is_named).groupBy(*series).agg(*carried_over)
     rekeyed = replace(
@@ -128,6 +133,7 @@ def restate_dates(vault: Vault, target: Store, business_zone: str) -> DataFrame:
     return target.read(RESTATED_DATES)
 
 
+@scratch_scope()
 def relink_orphans(vault: Vault, target: Store) -> DataFrame:
     """Give rates that have lost their link the one that their own key proves; return those rates.
 
@@ -140,17 +146,16 @@ def relink_orphans(vault: Vault, target: Store) -> DataFrame:
     is_proven = vault.conventions.satellite_key(*series, "rate_timestamp") == F.col("exchange_rate_hk")
     link_keys = vault.links.select("link_hk")
 
-    with scratch_scope():
-        orphans = materialize(lookup_join(vault.satellite, link_keys, "link_hk", "left_anti"))
-        proven = lookup_join(orphans, known, "record_source").where(is_proven).groupBy(*rate)
-        found = materialize(proven.agg(F.min(F.struct("new_link_hk", "currency_pair", "rate_type")).alias("found")))
-        tried = lookup_join(orphans, found, rate, "left").select("*", "found.*")
-
-        repaired = SATELLITE.conform(tried.withColumn("link_hk", F.coalesce("new_link_hk", "link_hk")))
-        satellite = lookup_join(vault.satellite, link_keys, "link_hk", "left_semi").unionByName(repaired)
-        names = {"record_source": "source", "link_hk": "old_link_hk"}
-        report = tried.where("found IS NOT NULL").withColumnsRenamed(names)
-        _write(target, "relink orphans", replace(vault, satellite=satellite), {RELINKED_RATES: report})
+    orphans = materialize(lookup_join(vault.satellite, link_keys, "link_hk", "left_anti"))
+    proven = lookup_join(orphans, known, "record_source").where(is_proven).groupBy(*rate)
+    found = materialize(proven.agg(F.min(F.struct("new_link_hk", "currency_pair", "rate_type")).alias("found")))
+    tried = lookup_join(orphans, found, rate, "left").select("*", "found.*")
+
+    repaired = SATELLITE.conform(tried.withColumn("link_hk", F.coalesce("new_link_hk", "link_hk")))
+    satellite = lookup_join(vault.satellite, link_keys, "link_hk", "left_semi").unionByName(repaired)
+    names = {"record_source": "source", "link_hk": "old_link_hk"}
+    report = tried.where("found IS NOT NULL").withColumnsRenamed(names)
+    _write(target, "relink orphans", replace(vault, satellite=satellite), {RELINKED_RATES: report})
     return target.read(RELINKED_RATES)
 
 

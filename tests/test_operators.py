@@ -8,6 +8,7 @@ from random import Random
 from statistics import median, median_low
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from ratevault.operators.joins import lookup_join, narrow_history
 from ratevault.operators.ordered import SLICE, OrderedGroups
 from ratevault.operators.ranks import medians, with_rank
 from ratevault.operators.runs import equal_runs
-from ratevault.operators.sizes import fits_broadcast, spread_over_cores
+from ratevault.operators.sizes import fits_broadcast, input_sizes, spread_over_cores
+from ratevault.operators.skew import group_hash, hot_group_hashes
 from ratevault.operators.smoothing import smooth_exponentially
 from ratevault.sources.scratch import materialize
 from tests.support.compare import assert_rows, rows_of
@@ -177,6 +179,18 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, identical):
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 6000 / 5
 
 
+def test_hot_keys_of_a_large_table_are_found_in_some_of_its_files(spark, tmp_path):
+    for number in range(100):
+        keys = [0 if key % 3 == 0 else key for key in range(number * 300, number * 300 + 300)]
+        pq.write_table(pa.table({"key": keys}), tmp_path / f"{number}.parquet")
+    facts, seen = spark.read.parquet(str(tmp_path)), spark.sparkContext.accumulator(0)
+    counted = facts.where(F.udf(lambda key: seen.add(1) is None, "boolean")("key"))
+
+    hot = hot_group_hashes(counted, ["key"], searched_bytes=sum(input_sizes(facts)) // 4)
+    assert_rows(zip(hot), facts.where("key = 0").select(group_hash(["key"])).distinct())
+    assert 0 < seen.value < 30_000 * 0.6
+
+
 def test_only_inputs_of_a_known_small_size_are_broadcast(spark):
     assert fits_broadcast(materialize(spark.range(10)))
     assert not fits_broadcast(spark.range(10**9).where("id < 10"))

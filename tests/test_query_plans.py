@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from ratevault.model import CASH_STAGE, SATELLITE, VAULT_TABLES
 from ratevault.operators.joins import union_all
 from ratevault.plans import audits, loads, reports
-from ratevault.plans.workspace import read_satellite, read_table, workspace_on
+from ratevault.plans.workspace import read_satellite, read_table, read_vault, workspace_on
+from ratevault.vault.export import export_mart
 from ratevault.vault.feeds import CASH_FEED
 from ratevault.vault.inserts import Offers
+from tests.support.answers import check_result
 
 
 @pytest.fixture
@@ -71,6 +73,13 @@ def test_neighbours_in_a_busy_series_take_one_scan_and_one_shuffle(spark, odd_di
     assert (columns_read(plan).count("exchange_rate_hk"), len(re.findall(r"\) Exchange", plan))) == (1, 1)
 
 
+def test_reports_on_an_exported_mart_need_no_join(strained, odd_dir, warehouse, plan_of):
+    export_mart(read_vault(warehouse.spark, odd_dir), warehouse, "for_reports")
+    summary = reports.daily_rate_summary(strained, str(warehouse.location))
+    assert "Join" not in plan_of(summary)
+    check_result("daily_rate_summary", summary.toArrow(), odd_dir)
+
+
 def test_top_movers_are_limited_before_the_shuffle(spark, sample_dir, plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(reports.top_daily_movers(spark, sample_dir)))
 

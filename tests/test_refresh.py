@@ -224,7 +224,7 @@ def test_options_of_the_command_line_have_the_types_of_the_parameters():
 @pytest.mark.usefixtures("spark")
 def test_the_command_line_refreshes_a_warehouse_and_reports_on_it(tmp_path, folder):
     location, started = str(tmp_path / "warehouse"), datetime.now(UTC)
-    cli.main(["refresh_warehouse", str(folder), "--location", location])
+    cli.main(["refresh_warehouse", str(folder), "--location", location, "--show", "0"])
     cli.main(["latest_rates", location, "--output", str(tmp_path / "report")])
 
     report = pq.read_table(tmp_path / "report", columns=["rate_type", "rate"])
