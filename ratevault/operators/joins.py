@@ -9,10 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratevault.operators.sizes import fits_broadcast
-from ratevault.operators.skew import group_hash, hot_group_hashes, row_hash, shuffle_tasks
-
-# Salts are hashed to tasks, so it takes several per task to load all of them evenly.
-_SALTS_PER_TASK = 8
+from ratevault.operators.skew import group_hash, hot_group_hashes, row_hash, salt_count
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -33,7 +30,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
     if not hot:
         return facts.join(lookup, keys, how)
 
-    salts = F.when(group_hash(keys).isin(hot), _SALTS_PER_TASK * shuffle_tasks(facts.sparkSession)).otherwise(1)
+    salts = F.when(group_hash(keys).isin(hot), salt_count(facts.sparkSession)).otherwise(1)
     salted = facts.withColumn("_salt", F.pmod(row_hash(facts), salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

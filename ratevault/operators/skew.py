@@ -25,6 +25,8 @@ _MIN_ROWS_PER_DRAW = 64
 _STORED_BYTES_PER_ROW = 256
 # Of a larger table, only random files of about this size in all are searched for hot join keys.
 SEARCHED_BYTES = 256 * 1024**3
+# Salts are hashed to tasks, so it takes several per task to load all of them evenly.
+_SALTS_PER_TASK = 8
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -32,6 +34,11 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def salt_count(spark: SparkSession) -> int:
+    """Into how many parts a hot join key is split."""
+    return _SALTS_PER_TASK * shuffle_tasks(spark)
+
+
 def group_hash(keys: Sequence[str]) -> Column:
     """A number that stands for a group. A collision only makes a small group count as hot."""
     return F.xxhash64(*keys)

@@ -26,6 +26,7 @@ def consolidate_vault(spark: SparkSession, data_dir: str, location: str | None =
     """Write the vault as few files in time order; return row counts and key ranges per table and source.
 
     Every load adds a folder, so reads slow down over the years. The copy at ``location`` has one.
+    This is also how the CSV dump of a database becomes a warehouse.
     """
     return totals.inventory(_migrated(migrate.consolidate, spark, data_dir, location))
 

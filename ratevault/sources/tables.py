@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from ratevault.sources.files import SharedPath
 
+# CSV as SQL's COPY writes it: quotes are doubled, an empty field is null and "" is the empty text.
+# Spark tells those two apart only if its null marker is something else, here a text that no database stores.
+_DUMP_FORMAT = {"header": "true", "enforceSchema": "false", "escape": '"', "nullValue": "\0", "mode": "FAILFAST"}
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -59,7 +63,11 @@ class Table:
 
 
 class InputFolder:
-    """Tables that other tools write. They are read with their declared schemas and never changed."""
+    """Tables that other tools write. They are read with their declared schemas and never changed.
+
+    In place of Parquet, a table may be a database dump called ``<table>.csv``, with a header and one
+    line per row. Dumps can be read and migrated, but not adopted or streamed.
+    """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
@@ -68,16 +76,34 @@ class InputFolder:
             raise FileNotFoundError(f"input folder {self.location} does not exist")
 
     def paths(self, table: Table) -> list[str]:
-        """Where a table's present and future files are."""
+        """Where a table's present and future Parquet files are."""
+        if self.is_dump(table):
+            raise ValueError(f"{table.name} is a CSV dump; copy it into a warehouse with consolidate_vault first")
         return [table.path_in(str(self.location))]
 
+    def is_dump(self, table: Table) -> bool:
+        return self._holds(table, "csv") and not self._holds(table, "parquet")
+
     def has_rows(self, table: Table) -> bool:
         """False only if the table is known to be empty, because the folder lacks it."""
-        return any(SharedPath.at(self.spark, path).exists() for path in self.paths(table))
+        return self._holds(table, "parquet") or self._holds(table, "csv")
 
     def read(self, table: Table) -> DataFrame:
         """A table's rows. Columns that its files lack are null."""
-        return self.spark.read.schema(table.schema).parquet(*self.paths(table))
+        if self.is_dump(table):
+            return self._read_dump(table)
+        return self.spark.read.schema(table.schema).parquet(table.path_in(str(self.location)))
+
+    def _holds(self, table: Table, extension: str) -> bool:
+        return (self.location / f"{table.name}.{extension}").exists()
+
+    def _read_dump(self, table: Table) -> DataFrame:
+        """Columns are matched by name; the table's time may also be called ``timestamp``."""
+        texts = self.spark.read.options(**_DUMP_FORMAT).csv(f"{self.location}/{table.name}.csv")
+        if table.time:
+            texts = texts.withColumnRenamed("timestamp", table.time)
+        lacking = (F.lit(None).alias(name) for name in table.columns if name not in texts.columns)
+        return table.conform(texts.select("*", *lacking))
 
 
 def write_parquet(

@@ -20,7 +20,6 @@ from ratevault.sources.store import Store, Tables
 from ratevault.sources.tables import InputFolder, Table
 from ratevault.vault.feeds import FEEDS, Feed
 from ratevault.vault.mart import Vault
-from ratevault.vault.warehouse import Warehouse
 
 REMOVED_REPEATS = Table("removed_repeats", {**SATELLITE.columns, "kept_hk": "string", "values_differ": "boolean"})
 KEY_MAP = Table("key_map", dict.fromkeys(("old_hk", "old_link_hk", "new_hk", "new_link_hk"), "string"))
@@ -42,6 +41,8 @@ RELINKED_RATES = Table(
     dict.fromkeys(("exchange_rate_hk", "source", "old_link_hk", "new_link_hk", "currency_pair", "rate_type"), "string"),
 )
 
+_CARRIED_WITH_STAGE = (INGESTED_FILES, REJECTED_FETCHES, UNLOADABLE_ROWS)
+
 
 def consolidate(vault: Vault, target: Store) -> Vault:
     """Rewrite the small folders of many loads as files that each hold one stretch of time.
@@ -159,23 +160,25 @@ def relink_orphans(vault: Vault, target: Store) -> DataFrame:
     return target.read(RELINKED_RATES)
 
 
-def carry_over(old: Tables, target: Warehouse, feeds: Sequence[Feed] = FEEDS) -> None:
+def carry_over(old: Tables, target: Store, feeds: Sequence[Feed] = FEEDS) -> None:
     """Give a migrated vault the old one's stage and quarantines, so that its next refresh goes on from there.
 
-    Those of an input folder stay where they are, since other tools keep writing to them.
+    Parquet stages of other tools are adopted instead of copied, since those keep writing to them.
     """
-    stages = [feed.stage for feed in feeds]
+    tables = list(filter(old.has_rows, (*(feed.stage for feed in feeds), *_CARRIED_WITH_STAGE)))
     if isinstance(old, InputFolder):
-        target.adopt(old, stages)
-        return
-    tables = filter(old.has_rows, (*stages, INGESTED_FILES, REJECTED_FETCHES, UNLOADABLE_ROWS))
-    with target.draft(label=f"carry over from {old.store.location}") as draft:
+        copied = {table: old.read(table) for table in tables if old.is_dump(table)}
+        adopted = [(table, *old.paths(table)) for table in tables if table not in copied]
+    else:
+        copied = {table: old.read_own(table) for table in tables}
+        adopted = [(table, path) for table in tables for path in old.adopted_paths(table)]
+
+    with target.draft(label="carry over") as draft:
         if not draft.is_repeat:
-            draft.write({table: old.read_own(table) for table in tables})
-    for stage in stages:
-        for path in old.adopted_paths(stage):
-            with target.draft() as draft:
-                draft.adopt(stage, path)
+            draft.write(copied)
+    for table, path in adopted:
+        with target.draft() as draft:
+            draft.adopt(table, path)
 
 
 def _write(target: Store, migration: str, vault: Vault, reports: Mapping[Table, DataFrame]) -> None:

@@ -9,11 +9,12 @@ from urllib.parse import unquote
 from pyspark.sql import SparkSession
 
 from ratevault.concurrency import map_together
-from ratevault.model import LINK, PAIR_HUB, SATELLITE, SATELLITE_CORRECTIONS, TYPE_HUB, VAULT_TABLES
+from ratevault.model import SATELLITE_CORRECTIONS, VAULT_TABLES
 from ratevault.sources.store import Snapshot, Store
 from ratevault.sources.tables import InputFolder, Table
 from ratevault.vault.feeds import FEEDS, Feed
-from ratevault.vault.mart import CORRECTED_COLUMNS, MART, Vault
+from ratevault.vault.mart import MART, Vault
+from ratevault.vault.views import mart_sql, table_sql
 
 
 class Warehouse(Store):
@@ -37,7 +38,7 @@ class Warehouse(Store):
         """Build on those of the tables that an input folder has. They are read in place and never written to."""
         with self.draft() as draft:
             for table in filter(folder.has_rows, tables):
-                draft.adopt(table, table.path_in(str(folder.location)))
+                draft.adopt(table, *folder.paths(table))
 
     def create_schemas(self, feeds: Sequence[Feed] = FEEDS) -> None:
         """Create the three schemas and all missing tables, and list the tables in the catalog."""
@@ -46,31 +47,15 @@ class Warehouse(Store):
         snapshot = self._create_tables([*schemas, SATELLITE_CORRECTIONS])
 
         def list_table(table: Table) -> None:
-            self.spark.sql(f"CREATE OR REPLACE VIEW {schemas[table]}.{table.name} AS {_table_sql(snapshot, table)}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {schemas[table]}.{table.name} AS {table_sql(snapshot, table)}")
 
         map_together(self.spark, list_table, schemas)
 
     def publish_mart(self) -> str:
-        """Create or replace the view ``<name>_mart.exchange_rates``, newest first, and return its name.
-
-        The satellite comes first, so it is listed before the insert-only link and hubs: a load
-        that commits while a query starts cannot show a rate without its names. The last sort key
-        lets a busy instant be sorted by several tasks.
-        """
+        """Create or replace the view ``<name>_mart.exchange_rates``, newest first, and return its name."""
         snapshot = self._create_tables([*VAULT_TABLES, SATELLITE_CORRECTIONS])
         view = f"{self._create_schema('mart')}.{MART.name}"
-        self.spark.sql(
-            f"""
-            CREATE OR REPLACE VIEW {view} AS
-            SELECT satellite.record_source AS source, currency_pair_id AS currency_pair,
-                   rate_type_id AS rate_type, rate_value AS rate, rate_date, rate_timestamp
-            FROM ({_table_sql(snapshot, SATELLITE)}) satellite
-            LEFT JOIN ({_table_sql(snapshot, LINK)}) USING (link_hk)
-            LEFT JOIN ({_table_sql(snapshot, PAIR_HUB)}) USING (currency_pair_hk)
-            LEFT JOIN ({_table_sql(snapshot, TYPE_HUB)}) USING (rate_type_hk)
-            ORDER BY rate_date DESC NULLS FIRST, rate_timestamp DESC NULLS FIRST, hash(exchange_rate_hk, link_hk)
-            """
-        )
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {mart_sql(snapshot)}")
         return view
 
     def _create_tables(self, tables: Iterable[Table]) -> Snapshot:
@@ -88,27 +73,3 @@ class Warehouse(Store):
         if found != folder:
             raise ValueError(f"schema {schema} is in use at {found}; give this warehouse another name")
         return schema
-
-
-def _table_sql(snapshot: Snapshot, table: Table) -> str:
-    """A query for the present and future rows of a table; the satellite is read as corrected."""
-    if table is not SATELLITE:
-        return _files_sql(snapshot, table)
-    key = ", ".join(table.key)
-    corrected = {name: f"coalesce(best.{name}, {name}) AS {name}" for name in CORRECTED_COLUMNS}
-    return f"""
-        SELECT {", ".join(corrected.get(name, name) for name in table.columns)}
-        FROM ({_files_sql(snapshot, table)})
-        LEFT JOIN (
-            SELECT {key}, max(struct({", ".join(CORRECTED_COLUMNS)})) AS best
-            FROM ({_files_sql(snapshot, SATELLITE_CORRECTIONS)})
-            GROUP BY {key}
-        ) USING ({key})
-    """
-
-
-def _files_sql(snapshot: Snapshot, table: Table) -> str:
-    # Adopted stages may lack fetch_id, which only ingestion needs.
-    typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items() if name != "fetch_id"]
-    quoted = (path.replace("`", "``") for path in snapshot.paths(table))
-    return " UNION ALL ".join(f"SELECT {', '.join(typed)} FROM parquet.`{path}`" for path in quoted)

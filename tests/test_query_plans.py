@@ -46,7 +46,13 @@ def test_totals_over_the_mart_view_neither_sort_nor_shuffle_the_satellite(spark,
     assert set(re.findall(r"\) (\w*Join)", plan)) == {"BroadcastHashJoin"} and "rangepartitioning" not in plan
 
 
-def test_spark_can_split_the_busy_link_in_the_mart_view(spark, odd_dir, tmp_path, plan_of):
+def test_the_mart_view_salts_the_links_that_are_busy_when_it_is_published(strained, odd_dir, plan_of):
+    plan = plan_of(loads.publish_rate_mart(strained, odd_dir))
+    assert re.search(r"pmod\(hash\(exchange_rate_hk.*xxhash64\(link_hk.* 64 else 1", plan)
+
+
+def test_spark_can_split_a_link_that_gets_busy_under_the_published_mart_view(spark, odd_dir, tmp_path, plan_of):
+    view = workspace_on(spark, odd_dir, VAULT_TABLES, str(tmp_path)).publish_mart()
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "32")
@@ -61,7 +67,7 @@ def test_spark_can_split_the_busy_link_in_the_mart_view(spark, odd_dir, tmp_path
     with warehouse.draft() as draft:
         draft.write({SATELLITE: union_all([SATELLITE.empty(session), busy])})
 
-    mart = session.table(warehouse.publish_mart())
+    mart = session.table(view)
     mart.toArrow()
     assert re.search(r"SortMergeJoin\(skew=true\).*\nLeft keys \[1\]: \[link_hk", plan_of(mart))
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ratevault.analytics import daily_closes
-from ratevault.model import CASH_PAGES, CASH_STAGE, LINK, PAIR_HUB, REFERENCE_STAGE, SATELLITE, TYPE_HUB
+from ratevault.model import CASH_PAGES, CASH_STAGE, LINK, PAIR_HUB, REFERENCE_STAGE, SATELLITE, TYPE_HUB, VAULT_TABLES
 from ratevault.plans import upkeep
 from ratevault.plans.plain_sql import plain_sql
 from ratevault.plans.workspace import read_vault
@@ -105,6 +106,28 @@ def test_a_migrated_warehouse_goes_on_where_the_old_one_stopped(spark, warehouse
     assert_rows(new.read(SATELLITE).select("rate_value"), zip(range(1, 7)))
 
 
+def test_a_database_dump_becomes_a_warehouse_without_any_change(strained, odd_dir, warehouse, tmp_path):
+    def field(value) -> str:
+        if isinstance(value, datetime):
+            return (value + timedelta(hours=3)).isoformat(" ") + "+03"
+        if isinstance(value, str) and (not value or '"' in value):
+            return '"' + value.replace('"', '""') + '"'
+        return "" if value is None else str(value)
+
+    tables = (CASH_STAGE, REFERENCE_STAGE, *VAULT_TABLES)
+    for table in tables:
+        rows = pq.read_table(table.path_in(odd_dir))
+        header = [name.replace("staged_at", "timestamp") for name in rows.column_names]
+        lines = (",".join(map(field, row)) for row in (header, *rows_of(rows)))
+        (tmp_path / f"{table.name}.csv").write_text("\n".join(lines), encoding="utf-8")
+
+    with pytest.raises(ValueError, match="CSV dump"):
+        warehouse.adopt(InputFolder(strained, str(tmp_path)), tables)
+    upkeep.consolidate_vault(strained, str(tmp_path), str(warehouse.location))
+    for table in tables:
+        assert_rows(warehouse.read(table), InputFolder(strained, odd_dir).read(table))
+
+
 def test_an_export_holds_the_whole_mart_and_replaces_the_last_one(vault, warehouse, odd_dir):
     copy = export_mart(vault, warehouse, "exported")
     assert dict(copy.dtypes) == MART.columns
