@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
@@ -16,6 +17,8 @@ from ratevault.vault.feeds import FEEDS, Feed
 from ratevault.vault.mart import MART, Vault
 from ratevault.vault.views import mart_sql, table_sql
 
+log = logging.getLogger(__name__)
+
 
 class Warehouse(Store):
     """The tables under ``location``; its schemas are ``<name>_stage``, ``<name>_vault`` and ``<name>_mart``.
@@ -35,10 +38,18 @@ class Warehouse(Store):
         return Vault.of(self.snapshot())
 
     def adopt(self, folder: InputFolder, tables: Iterable[Table]) -> None:
-        """Build on those of the tables that an input folder has. They are read in place and never written to."""
+        """Build on those of the tables that an input folder has. They are read in place and never written to.
+
+        Stages add up, but two vaults would hold the same keys twice. So a warehouse that already has
+        a vault, such as a migrated copy of the folder's, keeps to that one.
+        """
         with self.draft() as draft:
+            has_vault = any(map(draft.before.has_rows, VAULT_TABLES))
             for table in filter(folder.has_rows, tables):
-                draft.adopt(table, *folder.paths(table))
+                if not (has_vault and table in VAULT_TABLES):
+                    draft.adopt(table, *folder.paths(table))
+                elif table.path_in(str(folder.location)) not in draft.before.adopted_paths(table):
+                    log.warning("%s has a vault, so %s in %s is not used", self.location, table.name, folder.location)
 
     def create_schemas(self, feeds: Sequence[Feed] = FEEDS) -> None:
         """Create the three schemas and all missing tables, and list the tables in the catalog."""

@@ -106,6 +106,12 @@ def test_a_migrated_warehouse_goes_on_where_the_old_one_stopped(spark, warehouse
     assert_rows(new.read(SATELLITE).select("rate_value"), zip(range(1, 7)))
 
 
+def test_a_migrated_warehouse_does_not_adopt_the_vault_that_it_came_from(spark, odd_dir, vault, warehouse):
+    upkeep.consolidate_vault(spark, odd_dir, str(warehouse.location))
+    warehouse.adopt(InputFolder(spark, odd_dir), VAULT_TABLES)
+    assert warehouse.vault().history().count() == vault.satellite.count()
+
+
 def test_a_database_dump_becomes_a_warehouse_without_any_change(strained, odd_dir, warehouse, tmp_path):
     def field(value) -> str:
         if isinstance(value, datetime):
