@@ -121,7 +121,9 @@ def _slice(rows: DataFrame, keys: list[str], order: list[str]) -> tuple[DataFram
 
     Hot groups are cut at their drawn rows. The cuts become literals, so a repeated task cuts alike.
     """
-    first_key, group, types = group_hash(keys[:1]), group_hash(keys), dict(rows.dtypes)
+    first_key, types = group_hash(keys[:1]), dict(rows.dtypes)
+    # Hashes skip nulls, and a group must not be cut at the rows of another.
+    group = F.xxhash64(*keys, *map(F.isnull, keys))
     exact_order = (F.unix_micros(name).alias(name) if types[name] == "timestamp" else name for name in order)
     position = F.struct(group.alias("_group"), *exact_order)
     cuts = F.transform(F.sort_array(F.collect_set(position)), lambda cut: F.to_json(cut, _EXACT_JSON))

@@ -114,6 +114,8 @@ def _migrated(
     migration: Callable[[Vault, Store], Result], spark: SparkSession, data_dir: str, location: str | None
 ) -> Result:
     old, target = open_tables(spark, data_dir), workspace(spark, location)
+    if isinstance(old, Snapshot) and str(old.store.location) == str(target.location):
+        raise ValueError(f"{data_dir} cannot be migrated in place; give a new location")
     result = migration(Vault.of(old), target)
     migrate.carry_over(old, target)
     return result

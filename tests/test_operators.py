@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, zip_longest
 from random import Random
 from statistics import median, median_low
 
@@ -101,6 +101,12 @@ def test_equal_rows_on_a_cut_are_neither_lost_nor_doubled(spark):
     assert_rows(groups.with_next(after="time"), rows.withColumn("after", F.lead("time").over(in_time())))
 
 
+def test_groups_that_differ_only_in_which_key_is_null_are_cut_separately(spark):
+    rows = spark.range(3000).selectExpr("if(id % 2 = 0, 'k', NULL) AS a", "if(id % 2 = 0, NULL, 'k') AS b", "id")
+    found = OrderedGroups(rows, ["a", "b"], ["id"]).with_next(after="id")
+    assert_rows(found.select("id", "after"), zip_longest(range(3000), range(2, 3000)))
+
+
 def test_totals_match_a_plain_window(groups, rows):
     totals = (F.sum("value").over(window) for window in (in_time(), Window.partitionBy("key")))
     assert_rows(groups.with_totals("value"), rows.select("*", *totals))

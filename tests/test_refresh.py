@@ -97,6 +97,12 @@ def test_ingestion_reads_no_column_of_a_file_that_it_has_worked_off(warehouse, f
     assert_rows(warehouse.read(CASH_STAGE).select("fetch_id"), [(1,), (3,)])
 
 
+def test_the_rejects_of_a_warehouse_can_be_listed_without_its_landing_folder(warehouse, landing):
+    ingest(warehouse, CASH_FEED, landing)
+    rejects = ingestion.cash_page_rejects(warehouse.spark, str(warehouse.location), str(warehouse.location))
+    assert_rows(rejects.select("fetch_id", "reason"), [(2, "http_status")])
+
+
 def test_a_retry_moves_recovered_pages_out_of_quarantine_once(warehouse, folder, landing):
     add_rows(folder, CASH_PAGES, [fetch_row(3, "2024-02-04 10:00", page("3", "4").replace("detailed", "moved"))])
     add_rows(folder, REFERENCE_DOCUMENTS, [fetch_row(3, "2024-02-03 16:00", document())])

@@ -110,6 +110,8 @@ def test_a_migrated_warehouse_does_not_adopt_the_vault_that_it_came_from(spark,
     upkeep.consolidate_vault(spark, odd_dir, str(warehouse.location))
     warehouse.adopt(InputFolder(spark, odd_dir), VAULT_TABLES)
     assert warehouse.vault().history().count() == vault.satellite.count()
+    with pytest.raises(ValueError, match="in place"):
+        upkeep.consolidate_vault(spark, str(warehouse.location), str(warehouse.location))
 
 
 def test_a_database_dump_becomes_a_warehouse_without_any_change(strained, odd_dir, warehouse, tmp_path):
