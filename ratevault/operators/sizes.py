@@ -26,11 +26,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return sum(input_sizes(rows)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def spread_over_cores(rows: DataFrame) -> DataFrame:
+def spread_over_cores(rows: DataFrame, bytes_per_core: int = _WELL_SPLIT_BYTES_PER_CORE) -> DataFrame:
     """Deal a small input out to all cores before costly work on each row; leave a large one in place.
 
     Pages from one site compress fifty times or more, so a file that Spark reads in one task can
     hold minutes of parsing.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if sum(input_sizes(rows)) < cores * _WELL_SPLIT_BYTES_PER_CORE else rows
+    return rows.repartition(cores) if sum(input_sizes(rows)) < cores * bytes_per_core else rows

@@ -7,9 +7,9 @@ before it is broadcast.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,6 +60,13 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return spark.read.schema(rows.schema).parquet(str(folder)), measured
 
 
+def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and remove the tables that it materialized on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(materialize, compute())
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the tables materialized inside the block when it ends, so that streams leave none."""
