@@ -11,23 +11,19 @@ import base64
 import heapq
 from collections.abc import Callable, Mapping
 from functools import partial
-from itertools import chain
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from ratevault.llm.arrays import bounds_of, owners_of, places_in, utf8_bytes
 from ratevault.llm.columns import add_fields
 from ratevault.llm.tasks import MEGABYTE, ColumnFunction, in_slices, prepared_function
-from ratevault.llm.token_cache import SLICE_BYTES, CachingEncoder, join_lists
+from ratevault.llm.token_cache import SLICE_BYTES, CachingEncoder
 
-# The split pattern of the GPT-2 family. Each match is a word, and no token spans two.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The query reads all rows of a word for every merge, so its cost is the square of the word's length.
 LONGEST_QUERIED_WORD = 256
 
@@ -100,8 +96,7 @@ class Codec:
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         self._ranks = ranks
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self._split = regex.compile(SPLIT_PATTERN).findall
-        self._encode_texts = CachingEncoder(self._encode_chunks)
+        self._encode_texts = CachingEncoder(partial(in_slices, self._encode_words, size=SLICE_BYTES))
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         merges = {
             (ranks[token[:cut]] << 32) + ranks[token[cut:]]: rank
@@ -128,12 +123,6 @@ class Codec:
     def _query(self, statement: str, table: str, **columns: np.ndarray | pa.Array) -> pa.Table:
         return self._database.register(table, pa.table(columns)).sql(statement).to_arrow_table()
 
-    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
-        matches = list(map(self._split, chunks.to_pylist()))
-        words = pa.array(chain.from_iterable(matches), pa.string()).dictionary_encode()
-        ids = in_slices(self._encode_words, words.dictionary, 4 * MEGABYTE)
-        return join_lists(ids.take(words.indices), bounds_of(list(map(len, matches))))
-
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         is_long = pc.binary_length(words).to_numpy() > LONGEST_QUERIED_WORD
         usual = self._merge_in_database(utf8_bytes(words.filter(~is_long)))

@@ -6,8 +6,8 @@ that histogram, and every piece finds its place from its rank among the pieces o
 
 from __future__ import annotations
 
+import codecs
 import json
-import os
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
@@ -18,11 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from ratevault.llm.arrays import bounds_of, places_in
+from ratevault.llm.arrays import bounds_of, places_in, utf8_bytes
 from ratevault.llm.columns import bundle
 from ratevault.llm.packing_plan import Layout, plan_packing
-from ratevault.llm.tasks import Step, in_slices, prepared_function
+from ratevault.llm.tasks import MEGABYTE, Step, in_slices, prepared_function
 from ratevault.llm.token_cache import SLICE_BYTES, CachingEncoder
 from ratevault.operators.skew import shuffle_tasks
 from ratevault.sources.scratch import materialize
@@ -32,8 +33,7 @@ END_ID = 0
 
 _PIECES = "array<struct<piece:int,start:long,length:long,ids:binary>>"
 _SLOTS = "length long, first_rank long, end_rank long, per_sequence long, first_sequence long, first_offset long"
-# The tokenizer needs about a hundred times the size of the text that it works on.
-_TOKENIZER_SLICE_BYTES = 256 * 1024
+_IDS = pa.list_(pa.int32())
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
@@ -113,29 +113,33 @@ def _slots(layouts: list[Layout]) -> Iterator[tuple[int, ...]]:
 
 
 def _encoder(definition: str) -> Step:
-    """Texts to ids. Words are cached if the tokenizer is of the kind that encodes each on its own."""
-    # Spark gives a task one core.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    settings = json.loads(definition)
+    """Texts to ids. A tokenizer that encodes every word on its own is asked once about each."""
+    tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
     splitter = settings["pre_tokenizer"] or {}
-    word_by_word = (
+    if (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and settings["normalizer"] is None
         and all(token["special"] for token in settings["added_tokens"])
-    )
-    encode = partial(in_slices, partial(_tokenize, tokenizer), size=_TOKENIZER_SLICE_BYTES)
-    return CachingEncoder(encode) if word_by_word else encode
+    ):
+        return CachingEncoder(partial(in_slices, partial(_tokenize_words, tokenizer), size=MEGABYTE))
+    tokenizer.encode_special_tokens = True
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return partial(_tokenize_texts, tokenizer)
+
+
+def _tokenize_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    # The vocabulary writes a printable byte as itself, and the others as the characters from 256 on.
+    printable, stand_ins = set(ByteLevel.alphabet()), map(chr, range(256, 512))
+    letters = "".join(letter if letter in printable else next(stand_ins) for letter in map(chr, range(256)))
+    spelled = (codecs.charmap_decode(word, "strict", letters)[0] for word in utf8_bytes(words))
+    return pa.array([[token.id for token in tokens] for tokens in map(tokenizer.model.tokenize, spelled)], _IDS)
 
 
-def _tokenize(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    encodings = tokenizer.encode_batch_fast(texts.fill_null("").to_pylist(), add_special_tokens=False)
-    return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+def _tokenize_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    return pa.array([tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()], _IDS)
 
 
 def _pieces(ids: pa.ListArray, capacity: int, end_id: int) -> pa.ListArray:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratevault.llm import bpe, packing, quality_rules
+from ratevault.llm import bpe, lm_scoring, packing, quality_rules, toxicity, unigrams
 from ratevault.llm.main_text import extract_main_text
 from ratevault.llm.near_duplicates import near_duplicate_classes
 from ratevault.llm.pii import replace_personal_data
@@ -13,6 +13,10 @@ from ratevault.llm.tasks import MEGABYTE
 from ratevault.llm.token_cache import tokenizer_file
 from ratevault.operators.sizes import spread_over_cores
 
+# Which documents the models never learn from: the number of folds, and the fold that is held out.
+TOXICITY_HOLDOUT = (4, 2)
+LANGUAGE_HOLDOUT = (10, 0)
+
 SURROGATE_KEY_SETTING = "spark.ratevault.surrogateSecret"
 # Anyone can read this key, so it is good for trial runs only.
 TRIAL_SURROGATE_KEY = "trial"
@@ -23,6 +27,15 @@ def read_texts(spark: SparkSession, data_dir: str, table: str = "documents") ->
     return spread_over_cores(spark.read.parquet(f"{data_dir}/{table}.parquet"), 4 * MEGABYTE)
 
 
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a row's ``doc_id`` falls into this fold, wherever it is computed. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out(*TOXICITY_HOLDOUT))
+
+
 def surrogate_key(spark: SparkSession) -> str:
     return spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_SURROGATE_KEY)
 
@@ -33,6 +46,14 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity under a model that has not seen the held-out labels."""
+    docs = read_texts(spark, data_dir).select("doc_id", "text")
+    scored = toxicity.score_toxicity(docs, toxicity.train_model(docs, training_labels(spark, data_dir)))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out(*TOXICITY_HOLDOUT), "score", predicted)
+
+
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measurements and failure bits, and the verdicts of the base and the current policy."""
     ledger = quality_rules.build_ledger(read_texts(spark, data_dir).select("doc_id", "text")).drop("text")
@@ -70,3 +91,13 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under context mixing and under word unigrams, learnt without the held-out ones."""
+    docs = read_texts(spark, data_dir).select("doc_id", held_out(*LANGUAGE_HOLDOUT), "text")
+    training = docs.where("NOT held_out")
+    scored = lm_scoring.score_texts(docs, lm_scoring.train_model(training))
+    return unigrams.score_unigrams(scored, unigrams.count_unigrams(training)).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits", "bits_per_byte"
+    )

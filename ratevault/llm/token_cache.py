@@ -1,20 +1,24 @@
 """Tokenize each distinct word of a task once.
 
-Byte-level BPE encodes the matches of its split pattern separately, and a space before a visible
-character always starts a match. Texts can therefore be cut there into *chunks*, whose ids do not
-depend on their surroundings. Nine in ten chunks of a task are repeats.
+Byte-level BPE encodes the matches of its split pattern, its *words*, separately. A space before a
+visible character always starts a word, so numpy can cut texts there into *chunks*. Nine in ten of
+those are repeats, and only the others go through the pattern and on to the tokenizer.
 """
 
 from __future__ import annotations
 
 import os
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import regex
 
 from ratevault.llm.arrays import bounds_of, utf8_bytes
-from ratevault.llm.tasks import MEGABYTE, Step
+from ratevault.llm.tasks import MEGABYTE, Step, in_slices
 
+# The split pattern of the GPT-2 family.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Every slice hashes the cached chunks again, so slices should hold more chunks than the cache.
 SLICE_BYTES = 4 * MEGABYTE
 _CACHE_BYTES = 24 * MEGABYTE
@@ -29,23 +33,39 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class CachingEncoder:
-    """Turns texts into lists of ids, and asks ``encode_chunks`` only about chunks that it has not kept."""
+    """Turns texts into lists of ids, and asks ``encode_words`` only about words that it has not kept."""
 
-    def __init__(self, encode_chunks: Step, cache_bytes: int = _CACHE_BYTES) -> None:
-        self._encode_chunks, self._cache_bytes = encode_chunks, cache_bytes
-        self._chunks, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+    def __init__(self, encode_words: Step, cache_bytes: int = _CACHE_BYTES) -> None:
+        self._chunk_ids = _Cache(partial(_encode_chunks, _Cache(encode_words, cache_bytes)), cache_bytes)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        chunks, first_chunks = _cut_into_chunks(texts)
-        known = len(self._chunks)
-        coded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._encode_chunks(coded.dictionary[known:])])
-        if coded.dictionary.nbytes + ids.nbytes <= self._cache_bytes:
-            self._chunks, self._ids = coded.dictionary, ids
-        return join_lists(ids.take(coded.indices[known:]), first_chunks)
+        chunks, bounds = _cut_into_chunks(texts)
+        return _join_lists(self._chunk_ids(chunks), bounds)
 
 
-def join_lists(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
+class _Cache:
+    """Keeps the ids of the first strings that it sees, which the frequent ones are among, up to a size."""
+
+    def __init__(self, encode: Step, max_bytes: int) -> None:
+        self._encode, self._max_bytes = encode, max_bytes
+        self._strings, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    def __call__(self, strings: pa.Array) -> pa.ListArray:
+        known = len(self._strings)
+        coded = pa.concat_arrays([self._strings, strings]).dictionary_encode()
+        ids = pa.concat_arrays([self._ids, self._encode(coded.dictionary[known:])])
+        if coded.dictionary.nbytes + ids.nbytes <= self._max_bytes:
+            self._strings, self._ids = coded.dictionary, ids
+        return ids.take(coded.indices[known:])
+
+
+def _encode_chunks(encode_words: Step, chunks: pa.Array) -> pa.ListArray:
+    split = regex.compile(SPLIT_PATTERN).findall
+    words = in_slices(lambda some: pa.array(map(split, some.to_pylist()), pa.list_(pa.string())), chunks, MEGABYTE)
+    return _join_lists(encode_words(words.flatten()), words.offsets)
+
+
+def _join_lists(lists: pa.ListArray, bounds: np.ndarray | pa.Array) -> pa.ListArray:
     """Concatenate the lists from each bound up to the next."""
     return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
 
