@@ -180,7 +180,7 @@ def _enter(parent: Place, tag: str, attribute_text: str, position: int) -> Place
     is_hidden = tag == "button" or "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
     return Place(
         tag,
-        position if tag in BLOCK_TAGS and tag not in PROSE_TAGS else parent.container,
+        position if tag in BLOCK_TAGS and (tag not in PROSE_TAGS or is_margin) else parent.container,
         parent.in_link or tag == "a" and "href" in attributes,
         parent.in_heading or tag in HEADING_TAGS,
         parent.in_content or is_content,

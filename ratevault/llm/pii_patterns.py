@@ -34,7 +34,7 @@ IDENTIFIERS = (
     Shape("secret", r"[A-Z\d]{16}", "AKIA|ASIA"),
     Shape("secret", r"[A-Za-z\d_-]{20,255}+", "gh[pousr]_|xox[abp]-|[sr]k_live_|AIza"),
     Shape("phone", r"(?:\(\d{3}\) ?|\d{3}[ .-]?)\d{3}[ .-]?\d{4}", r"\+1[ .-]?"),
-    Shape("phone", r"(?=(?:[ ().-]{0,2}\d){7})(?:\(\d{1,5}\)|\d{1,5})(?:[ .-]?\d{2,4}){1,4}(?![.-]\d)", r"\+\d{1,3}[ .-]?"),
+    Shape("phone", r"\(?\d(?:[ ().-]{0,2}\d){6,10}(?![.-]\d)", r"\+\d{1,3}[ .-]?"),
     Shape("phone", r"\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"),
     Shape("card", r"[2-6]\d{3}(?:(?:[ -]?\d{4}){3}|[ -]?\d{6}[ -]?\d{5})"),
     Shape("ssn", r"\d{3}-\d\d-\d{4}"),

@@ -194,8 +194,10 @@ def fit_model(texts: pa.Array, is_toxic: np.ndarray, prevalence: float, training
             odds = np.append(0, np.cumsum(np.exp(np.clip(logits, -8, 2), dtype=float)))
         text = np.where(labels, *(chance.choice(members, len(labels)) for members in reversed(classes)))
         drawn = np.searchsorted(odds, chance.uniform(odds[bounds[text]], odds[bounds[text + 1]]), "right") - 1
+        # Blanks in harmless windows teach the network that unknown words are no sign of toxicity.
+        blanked = chance.random((WINDOW_WORDS, len(labels))) < chance.uniform(-1, 1.2, len(labels)) * ~labels
         rate = training.learning_rate * min(1, 3 * (1 - step / steps))
-        optimizer.step(_gradients(model, reading, reading.windows[drawn].T, labels), rate)
+        optimizer.step(_gradients(model, reading, reading.windows[drawn].T * ~blanked, labels), rate)
         for embeddings in (model.word_embeddings, model.gram_embeddings):
             embeddings -= np.clip(embeddings, -rate * training.shrinkage, rate * training.shrinkage)
     model.weights.output_bias[:] += np.log(prevalence / (1 - prevalence) * (1 / labels.mean() - 1))

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratevault.llm.columns import add_fields, bundle
+from ratevault.llm.columns import add_fields
 from ratevault.llm.tasks import MEGABYTE, ship_package, sliced_function, slices
 from ratevault.operators.joins import lookup_join
 from ratevault.sources.scratch import materialize
@@ -69,7 +69,7 @@ def score_unigrams(docs: DataFrame, model: Unigrams, smoothing: float = SMOOTHIN
         lambda texts: _look_up(texts, frequent.value, smoothing),
         _SLICE_BYTES,
     )
-    rows = docs.select("text", bundle(docs.withColumn("n_tokens", F.lit(0)), "text").alias("row"))
+    rows = docs.select("text", F.struct("*").withField("text", F.lit("")).alias("row"))
     # The numbers are stored with the rows, so a repeated task cannot change them.
     rows = add_fields(rows, look_up("text")).drop("text").withColumn("number", F.monotonically_increasing_id())
     rows = materialize(rows)
@@ -89,7 +89,8 @@ def score_unigrams(docs: DataFrame, model: Unigrams, smoothing: float = SMOOTHIN
     row = F.col("row")
     for name, value in zip(_ADDED, values):
         row = row.withField(name, value)
-    return rows.join(gains, "number", "left").fillna(0, ["found", "gain"]).select(row.alias("row")).select("row.*")
+    scored = rows.join(gains, "number", "left").fillna(0, ["found", "gain"])
+    return scored.select(row.dropFields("text").alias("row")).select("row.*")
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
