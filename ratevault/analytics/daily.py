@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,13 +18,32 @@ GRAINS = ("week", "month", "quarter")
 
 def daily_summary(quotes: DataFrame) -> DataFrame:
     """Open, high, low, close and mean of each series and day."""
-    return quotes.groupBy(*SERIES, "rate_date").agg(
-        F.count("*").alias("quote_count"),
-        F.min_by("rate", quote_order()).alias("open_rate"),
-        F.max("rate").alias("high_rate"),
-        F.min("rate").alias("low_rate"),
-        closing_rate().alias("close_rate"),
-        ratio(F.sum("rate"), F.count("*")).alias("mean_rate"),
+    return summarise_days(day_totals(quotes, SERIES))
+
+
+def day_totals(quotes: DataFrame, series: Sequence[str]) -> DataFrame:
+    """A reduction to what :func:`summarise_days` needs of each day."""
+    return quotes.groupBy(*series, "rate_date").agg(
+        F.count("*").alias("quotes"),
+        F.sum("rate").alias("total"),
+        F.min("rate").alias("low"),
+        F.max("rate").alias("high"),
+        F.min_by("rate", quote_order()).alias("open"),
+        closing_rate().alias("close"),
+        F.min(quote_order()).alias("opened"),
+        F.max(quote_order()).alias("closed"),
+    )
+
+
+def summarise_days(totals: DataFrame) -> DataFrame:
+    """The :func:`daily_summary` from one or more :func:`day_totals` of each series and day."""
+    return totals.groupBy(*SERIES, "rate_date").agg(
+        F.sum("quotes").alias("quote_count"),
+        F.min_by("open", "opened").alias("open_rate"),
+        F.max("high").alias("high_rate"),
+        F.min("low").alias("low_rate"),
+        F.max_by("close", "closed").alias("close_rate"),
+        ratio(F.sum("total"), F.sum("quotes")).alias("mean_rate"),
     )
 
 

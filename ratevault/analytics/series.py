@@ -6,12 +6,15 @@ frame with its columns.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratevault.functions.utc import utc_date
 from ratevault.model import BUY, REFERENCE, SELL
+from ratevault.vault.mart import SERIES
 
-SERIES = ("source", "currency_pair", "rate_type")
 PAIR_DAY = ("currency_pair", "rate_date")
 
 
@@ -60,6 +63,21 @@ def newest_points(quotes: DataFrame, *tie_breakers: str) -> DataFrame:
     return quotes.groupBy(*SERIES).agg(newest).select(*SERIES, "newest.*")
 
 
+def closing_quotes(quotes: DataFrame, series: Sequence[str]) -> DataFrame:
+    """A reduction to the last positive quote of each day, which is all that reports on closes look at."""
+    days = positive(quotes).groupBy(*series, "rate_date")
+    return days.agg(closing_rate().alias("rate"), F.max("rate_timestamp").alias("rate_timestamp"))
+
+
+def newest_candidates(quotes: DataFrame, series: Sequence[str]) -> DataFrame:
+    """A reduction to the newest quote for each distance between observation and ``rate_date``.
+
+    A series has few such distances, so :func:`newest_points`, which must sort, is left with few rows.
+    """
+    by_distance = quotes.groupBy(*series, F.datediff("rate_date", utc_date("rate_timestamp")).alias("days_ahead"))
+    return by_distance.agg(closing_rate().alias("rate"), *(F.max(name).alias(name) for name in ("rate_timestamp", "rate_date")))
+
+
 def closes(quotes: DataFrame) -> DataFrame:
     """One ``close_rate`` per series and ``rate_date``.
 

@@ -1,8 +1,8 @@
-"""The parts of an XML rate document, read by two small Arrow UDFs.
+"""The parts of an XML rate document, read by a small Arrow UDF.
 
 Spark's ``xpath`` fails the job on malformed XML, and ``from_xml`` neither checks a whole document
-nor finds elements at any depth. The UDFs use only the standard library, so executors do not need
-this package installed. They return raw texts; numbers and dates are parsed in the JVM.
+nor finds elements at any depth. The UDF uses only the standard library, so executors do not need
+this package installed. It returns raw texts; numbers and dates are parsed in the JVM.
 """
 
 from xml.etree import ElementTree
@@ -12,40 +12,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def document_outline(payload: Column) -> Column:
-    """A struct of ``has_record``, null for malformed XML, and the text of the ``first_value``."""
-    outline_type = pa.struct([("has_record", pa.bool_()), ("first_value", pa.string())])
+def document_outline(payload: Column, with_records: bool = False) -> Column:
+    """A struct of ``has_record``, null for malformed XML, the text of the ``first_value``, and ``records``.
+
+    If asked for, those are the ``date``, ``value`` and ``nominal`` texts of every Record below the root,
+    in order. A missing part is null, and malformed XML has no records.
+    """
+    record_type = pa.struct(dict.fromkeys(("date", "value", "nominal"), pa.string()))
+    outline_type = pa.struct({"has_record": pa.bool_(), "first_value": pa.string(), "records": pa.list_(record_type)})
 
     def outline(text: str | None) -> tuple:
         try:
             root = ElementTree.fromstring(text or "")
         except ElementTree.ParseError:
-            return None, None
-        return root.find(".//Record") is not None, root.findtext(".//Value")
+            return None, None, []
+        wanted = root.iterfind(".//Record") if with_records else ()
+        records = [(record.get("Date"), record.findtext("Value"), record.findtext("Nominal")) for record in wanted]
+        return root.find(".//Record") is not None, root.findtext(".//Value"), records
 
-    @F.arrow_udf("has_record boolean, first_value string")
+    @F.arrow_udf("has_record boolean, first_value string, records array<struct<date:string,value:string,nominal:string>>")
     def outline_documents(texts: pa.Array) -> pa.Array:
         return pa.array(map(outline, texts.to_pylist()), outline_type)
 
     return outline_documents(payload)
-
-
-def document_records(payload: Column) -> Column:
-    """The ``date``, ``value`` and ``nominal`` texts of every Record below the root, in order.
-
-    A missing part is null. Malformed XML has no records.
-    """
-    record_type = pa.struct([("date", pa.string()), ("value", pa.string()), ("nominal", pa.string())])
-
-    def records(text: str | None) -> list[tuple]:
-        try:
-            root = ElementTree.fromstring(text or "")
-        except ElementTree.ParseError:
-            return []
-        return [(r.get("Date"), r.findtext("Value"), r.findtext("Nominal")) for r in root.iterfind(".//Record")]
-
-    @F.arrow_udf("array<struct<date: string, value: string, nominal: string>>")
-    def list_records(texts: pa.Array) -> pa.Array:
-        return pa.array(map(records, texts.to_pylist()), pa.list_(record_type))
-
-    return list_records(payload)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 Entities = Mapping[str, str]
 
-ALL_ENTITIES: Entities = html5
-# Only these names can be part of a number or an ASCII address. The short table keeps plans small.
+# A text that holds any other name is no number, whether that is decoded or not.
 PLAIN_ENTITIES: Entities = {name: text for name, text in html5.items() if text.isascii() or text.isspace()}
+# Spark searches a map from its start, so the usual names come first.
+ALL_ENTITIES: Entities = {**PLAIN_ENTITIES, **html5}
 
 # HTML reads the numeric references 128 to 159 as Windows-1252 characters.
 _WINDOWS_1252 = {chr(code): bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160)}

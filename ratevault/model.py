@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import UTC, datetime
 
 from ratevault.sources.tables import Table
@@ -60,6 +59,8 @@ REFERENCE_STAGE = Table(
 REJECTED_FETCHES = Table(
     "rejected_fetches", {"feed": "string", **_FETCH, "reason": "string"}, key=("feed", "fetch_id"), time="fetched_at"
 )
+# Fetches that left the quarantine by a retry, with the address that their quote was taken from.
+RECOVERED_FETCHES = Table("recovered_fetches", {"feed": "string", "fetch_id": "bigint", "address": "string"})
 UNLOADABLE_ROWS = Table(
     "unloadable_rows",
     {"feed": "string", **_STAGED, "quote": "string", "reason": "string"},
@@ -95,5 +96,7 @@ SATELLITE = Table(
 )
 VAULT_TABLES = (PAIR_HUB, TYPE_HUB, LINK, SATELLITE)
 
-# Better values that a stream saw for observations already in the satellite, which is insert-only.
-SATELLITE_CORRECTIONS = replace(SATELLITE, name="sat_exchange_rate_correction", key=())
+# Better values for rows that are already in the satellite, which is insert-only.
+SATELLITE_CORRECTIONS = Table(
+    "sat_exchange_rate_correction", {**SATELLITE.columns, "generation": "int"}, time=SATELLITE.time
+)

@@ -17,6 +17,8 @@ from ratevault.sources.scratch import materialize, materialize_measured
 
 # In a clique up to this size, members are matched one by one; larger cliques are counted in bulk.
 SMALL_CLIQUE = 16
+# The cohorts of a large clique are matched in blocks of about this many.
+COHORT_BLOCK = 256
 
 
 def distinct_cliques(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
@@ -59,16 +61,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def neighbour_counts(cliques: DataFrame, small_clique: int = SMALL_CLIQUE) -> DataFrame:
+def neighbour_counts(cliques: DataFrame, small_clique: int = SMALL_CLIQUE, block: int = COHORT_BLOCK) -> DataFrame:
     """For each ``node`` of :func:`distinct_cliques`, the exact ``neighbour_count`` of others it meets."""
     small, large = cliques.where(F.col("size") <= small_clique), cliques.where(F.col("size") > small_clique)
     met = small.join(small.selectExpr("clique", "node AS other"), "clique").select("node", "other").distinct()
-    reached = met.selectExpr("node", "1 AS nodes") if large.isEmpty() else _reach_in_bulk(large, met)
+    reached = met.selectExpr("node", "1 AS nodes") if large.isEmpty() else _reach_in_bulk(_outermost(large), met, block)
     # Every node has also reached itself.
     return reached.groupBy("node").agg((F.sum("nodes") - 1).alias("neighbour_count"))
 
 
-def _reach_in_bulk(large: DataFrame, met: DataFrame) -> DataFrame:
+def match_in_blocks(seats: DataFrame, others: DataFrame, block: int) -> DataFrame:
+    """Join the ``cohort`` and ``other_cohort`` rows of each ``clique``, one ``row`` and ``column`` block per task."""
+    blocks = others.groupBy("clique").agg(F.ceil(F.count("*") / block).alias("blocks"))
+
+    def dealt(rows: DataFrame, member: str, own: str, every: str) -> DataFrame:
+        places = f"pmod(xxhash64({member}), blocks) AS {own}", f"explode(sequence(0, blocks - 1)) AS {every}"
+        return lookup_join(rows, blocks, "clique").selectExpr("*", *places).drop("blocks")
+
+    return dealt(seats, "cohort", "row", "column").join(dealt(others, "other_cohort", "column", "row"), ["clique", "row", "column"])
+
+
+def _outermost(cliques: DataFrame) -> DataFrame:
+    """Without the cliques that lie within their leader's largest one, since they add no neighbour."""
+    largest = cliques.groupBy(F.col("node").alias("leader")).agg(F.max(F.struct("size", "clique"))["clique"].alias("around"))
+    members = lookup_join(cliques, largest, "leader").where("clique != around")
+    inside = lookup_join(members, cliques.selectExpr("clique AS around", "node"), ["around", "node"], "left_semi")
+    enclosed = inside.groupBy("clique", "size").count().where("count = size").select("clique")
+    return materialize(lookup_join(cliques, enclosed, "clique", "left_anti"))
+
+
+def _reach_in_bulk(large: DataFrame, met: DataFrame, block: int) -> DataFrame:
     """Disjoint numbers of ``nodes`` that each node reaches, through ``large`` cliques or having ``met`` them.
 
     A node's largest clique, its *home*, counts by its size and is never listed. For the other
@@ -84,8 +106,8 @@ def _reach_in_bulk(large: DataFrame, met: DataFrame) -> DataFrame:
     def away_from_home(rows: DataFrame) -> DataFrame:
         return lookup_join(rows, others.withColumnRenamed("clique", "home"), ["home", "other_cohort"], "left_anti")
 
-    visits = seats.where("clique != home").drop("nodes").join(others, "clique").drop("clique").distinct()
-    visits = materialize(away_from_home(visits))
+    visits = match_in_blocks(seats.where("clique != home").drop("nodes"), others, block)
+    visits = materialize(away_from_home(materialize(visits.drop("clique", "row", "column").distinct())))
     visited = lookup_join(cohorts, visits.groupBy("cohort").agg(F.sum("nodes").alias("nodes")), "cohort")
 
     met = lookup_join(met, cohorts, "node", "left")

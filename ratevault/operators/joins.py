@@ -36,6 +36,11 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def narrow_to_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop the rows whose keys are not ``wanted`` during their scan, if those are few enough to broadcast."""
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi") if fits_broadcast(wanted) else rows
+
+
 def narrow_history(history: DataFrame, time: str, wanted: DataFrame) -> DataFrame:
     """Thin out a long ``history`` during its scan, before it is shuffled against a small batch.
 

@@ -20,8 +20,9 @@ from ratevault.plans.workspace import (
 )
 from ratevault.quality import extraction, fetches, names, stage, vault
 from ratevault.vault import extract
+from ratevault.vault.corrections import corrected_satellite
 from ratevault.vault.feeds import FEEDS, read_stages
-from ratevault.vault.mart import Vault, corrected_satellite
+from ratevault.vault.mart import Vault
 
 
 def poll_schedule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

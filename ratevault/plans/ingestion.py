@@ -7,13 +7,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratevault.model import CASH_PAGES, REFERENCE_DOCUMENTS
+from ratevault.model import CASH_PAGES, RECOVERED_FETCHES, REFERENCE_DOCUMENTS
 from ratevault.plans.workspace import open_tables, read_table, workspace
 from ratevault.sources.store import Store
 from ratevault.sources.tables import Table
 from ratevault.vault import extract
 from ratevault.vault.feeds import CASH_FEED, REFERENCE_FEED, Feed
-from ratevault.vault.stage import ingest, rejected_fetches, retry_rejects, staged_quotes
+from ratevault.vault.jobs import run_ingest
+from ratevault.vault.stage import rejected_fetches, retry_rejects, staged_quotes
 
 WEB_PAGES = Table("pages", {"page_id": "bigint", "html": "string"})
 
@@ -60,10 +61,11 @@ def retry_rejected_pages(
     """Ingest the pages, then retry the rejects with another address, by default any tier; return those recovered.
 
     ``%s`` in the address stands for the base currency in lower case. Recovered pages move from the
-    quarantine to the stage.
+    quarantine to the stage. Another tier has other prices, so the ``address`` of each quote is kept.
     """
-    adapted = replace(CASH_FEED, extract=partial(extract.cash_quotes, address=address))
-    return staged_quotes(retry_rejects(_ingested(spark, data_dir, CASH_FEED, location), adapted), adapted)
+    adapted = replace(CASH_FEED, extract=partial(extract.cash_quotes, address=address, tell_address=True))
+    retried = retry_rejects(_ingested(spark, data_dir, CASH_FEED, location), adapted)
+    return staged_quotes(retried, adapted).join(retried.read(RECOVERED_FETCHES).drop("feed"), "fetch_id")
 
 
 def page_rate_board(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,5 +95,5 @@ def web_page_link_texts(spark: SparkSession, data_dir: str, pattern: str = "/t")
 
 def _ingested(spark: SparkSession, data_dir: str, feed: Feed, location: str | None) -> Store:
     warehouse = workspace(spark, location)
-    ingest(warehouse, feed, open_tables(spark, data_dir))
+    run_ingest(warehouse, feed, open_tables(spark, data_dir))
     return warehouse

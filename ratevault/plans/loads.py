@@ -11,9 +11,17 @@ from ratevault.analytics.reference_rates import history_gaps
 from ratevault.concurrency import map_together
 from ratevault.model import LINK, PAIR_HUB, SATELLITE, TYPE_HUB, VAULT_TABLES
 from ratevault.operators.joins import union_all
-from ratevault.plans.workspace import STAGE_TABLES, default_load_time, open_tables, read_vault, workspace, workspace_on
+from ratevault.plans.workspace import (
+    STAGE_TABLES,
+    default_load_time,
+    open_tables,
+    read_vault,
+    standalone_workspace,
+    workspace,
+    workspace_on,
+)
 from ratevault.sources.targets import open_target
-from ratevault.vault import export, extract, load, totals
+from ratevault.vault import export, extract, jobs, load, serving, totals
 from ratevault.vault.feeds import CASH_FEED, FEEDS, REFERENCE_FEED
 from ratevault.vault.refresh import refresh
 
@@ -42,7 +50,8 @@ def cash_feed_end_to_end(
     Desks are polled more often than banks, so this feed can have a schedule of its own.
     """
     load_time = load_time or default_load_time(location)
-    return refresh(workspace(spark, location), open_tables(spark, data_dir), load_time, [CASH_FEED]).mart
+    warehouse = standalone_workspace(spark, location)
+    return refresh(warehouse, open_tables(spark, data_dir), load_time, [CASH_FEED]).mart
 
 
 def reference_feed_end_to_end(
@@ -53,7 +62,8 @@ def reference_feed_end_to_end(
     On weekends the banks answer without a rate; the run then succeeds and loads nothing.
     """
     load_time = load_time or default_load_time(location)
-    return refresh(workspace(spark, location), open_tables(spark, data_dir), load_time, [REFERENCE_FEED]).mart
+    warehouse = standalone_workspace(spark, location)
+    return refresh(warehouse, open_tables(spark, data_dir), load_time, [REFERENCE_FEED]).mart
 
 
 def load_cash_to_vault(
@@ -66,7 +76,7 @@ def load_cash_to_vault(
     """
     load_time = load_time or default_load_time(location)
     warehouse = workspace_on(spark, data_dir, _ALL_TABLES, location)
-    return load.load_pending(warehouse, load_time, [CASH_FEED]).read(SATELLITE)
+    return jobs.run_load(warehouse, load_time, [CASH_FEED]).read(SATELLITE)
 
 
 def load_reference_to_vault(
@@ -78,7 +88,7 @@ def load_reference_to_vault(
     """
     load_time = load_time or default_load_time(location)
     warehouse = workspace_on(spark, data_dir, _ALL_TABLES, location)
-    return load.load_pending(warehouse, load_time, [REFERENCE_FEED]).read(SATELLITE)
+    return jobs.run_load(warehouse, load_time, [REFERENCE_FEED]).read(SATELLITE)
 
 
 def backfill_late_rows(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -138,7 +148,7 @@ def strict_load_all_or_nothing(
     """Load each source whole or not at all; return the outcome per feed and source.
 
     Where the usual load settles contradicting quotes by taking the greater rate, this one refuses the
-    whole source and leaves its rows pending for someone to look at.
+    whole source, on both feeds, and leaves its rows pending for someone to look at.
     """
     load_time = load_time or default_load_time(location)
     warehouse = workspace_on(spark, data_dir, _ALL_TABLES, location)
@@ -204,7 +214,7 @@ def publish_rate_mart(spark: SparkSession, data_dir: str, location: str | None =
     The view has one row per satellite row, with null names where a key leads nowhere. It needs
     publishing only once and then shows every later load.
     """
-    return spark.table(workspace_on(spark, data_dir, VAULT_TABLES, location).publish_mart())
+    return jobs.run_publish(workspace_on(spark, data_dir, VAULT_TABLES, location))
 
 
 def export_mart_for_dashboards(
@@ -218,3 +228,22 @@ def export_mart_for_dashboards(
     fallback = workspace(spark, location)
     store = open_target(spark, target, default_path=f"{fallback.location}/exports/{target}")
     return export.control_totals(export.export_mart(read_vault(spark, data_dir), store, f"{fallback.name}_{target}"))
+
+
+def serve_mart_at_fixed_address(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    load_time: datetime | None = None,
+    target: str = "mart",
+) -> DataFrame:
+    """Serve the mart at a target's path and load what is pending; return what a reader sees before and after.
+
+    The address outlives this job, and every later load of the warehouse brings it up to date. Both
+    readings are taken from the address alone and totalled per series.
+    """
+    warehouse = workspace_on(spark, data_dir, _ALL_TABLES, location)
+    address = warehouse.serve_mart(target)
+    before = serving.read_served_mart(spark, address)
+    jobs.run_load(warehouse, load_time or default_load_time(location))
+    return totals.series_growth(before, serving.read_served_mart(spark, address))

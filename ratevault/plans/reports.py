@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratevault.analytics import daily, networks, reference_rates, sketches, snapshots, spreads, timeline
+from ratevault.analytics.series import closing_quotes, newest_candidates
 from ratevault.model import BUY, CASH_STAGE
 from ratevault.plans.workspace import read_quotes, read_satellite, read_table
 from ratevault.sources.tables import Table
@@ -21,7 +22,7 @@ def latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It is the newest quote, however old; ``stale_series`` tells which ones to distrust.
     """
-    return timeline.latest_rates(read_quotes(spark, data_dir))
+    return timeline.latest_rates(read_quotes(spark, data_dir, newest_candidates))
 
 
 def rate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +91,7 @@ def daily_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every quote counts, including repeats and implausible rates.
     """
-    return daily.daily_summary(read_quotes(spark, data_dir))
+    return daily.summarise_days(read_quotes(spark, data_dir, daily.day_totals))
 
 
 def rate_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +115,7 @@ def moving_average_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Windows are calendar days, and days without a close are not filled. Volatility is not annualised.
     """
-    return daily.moving_statistics(read_quotes(spark, data_dir))
+    return daily.moving_statistics(read_quotes(spark, data_dir, closing_quotes))
 
 
 def top_daily_movers(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
@@ -122,7 +123,7 @@ def top_daily_movers(spark: SparkSession, data_dir: str, count: int = 10) -> Dat
 
     A move is measured from a series' previous close, however old.
     """
-    return daily.top_movers(read_quotes(spark, data_dir), count)
+    return daily.top_movers(read_quotes(spark, data_dir, closing_quotes), count)
 
 
 def rate_trend_lines(spark: SparkSession, data_dir: str, days_ahead: int = 7) -> DataFrame:
@@ -130,7 +131,7 @@ def rate_trend_lines(spark: SparkSession, data_dir: str, days_ahead: int = 7) ->
 
     The line is fitted to the daily closes by least squares. It is a chart overlay, not a forecast.
     """
-    return daily.trend_lines(read_quotes(spark, data_dir), days_ahead)
+    return daily.trend_lines(read_quotes(spark, data_dir, closing_quotes), days_ahead)
 
 
 def pair_dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +140,7 @@ def pair_dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
     Each is the median of the sources' closes, so neither a busy source nor a wrong quote bends the
     line.
     """
-    return daily.dashboard_series(read_quotes(spark, data_dir))
+    return daily.dashboard_series(read_quotes(spark, data_dir, closing_quotes))
 
 
 def buy_sell_spread(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +165,7 @@ def best_cash_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     Offers are ``crossed`` if one desk pays more than another asks: a bargain, or more often a data
     error.
     """
-    return spreads.best_offers(read_quotes(spark, data_dir))
+    return spreads.best_offers(read_quotes(spark, data_dir, closing_quotes))
 
 
 def effective_reference_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +197,7 @@ def cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Both rates come from the same bank and day; nothing is carried forward.
     """
-    return reference_rates.cross_rates(read_quotes(spark, data_dir))
+    return reference_rates.cross_rates(read_quotes(spark, data_dir, closing_quotes))
 
 
 def pair_return_correlation(spark: SparkSession, data_dir: str, min_common_days: int = 10) -> DataFrame:

@@ -9,9 +9,10 @@ names AS (
 SELECT *, first(name) OVER alike AS usual_name, first(row_count) OVER alike AS usual_row_count
 FROM names
 WINDOW alike AS (
-    PARTITION BY kind, translate(trim(name, ' '),
-        'ABCDEFGHIJKLMNOPQRSTUVWXYZАВСЕНКМОРТХУасеорхуΑΒΕΗΙΚΜΝΟΡΤΧΥΖο',
-        'abcdefghijklmnopqrstuvwxyzabcehkmoptxyaceopxyabehikmnoptxyzo')
+    PARTITION BY kind, translate(
+        lower(regexp_replace(name, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+\z', '', 'g')),
+        'авекмнорстухαβεζηικμνορτυχ', 'abekmhopctyxabezhikmnoptyx'
+    )
     ORDER BY row_count DESC, name
 )
 QUALIFY name != usual_name

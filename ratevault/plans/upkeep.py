@@ -13,10 +13,19 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from ratevault.analytics import daily_closes, snapshots, timeline
-from ratevault.plans.workspace import open_tables, read_quotes, read_satellite, workspace
-from ratevault.sources.store import Snapshot, Store
+from ratevault.model import VAULT_TABLES
+from ratevault.plans.workspace import (
+    STAGE_TABLES,
+    default_load_time,
+    open_tables,
+    read_quotes,
+    read_satellite,
+    workspace,
+    workspace_on,
+)
+from ratevault.sources.store import Snapshot, Store, Tables
 from ratevault.sources.tables import Table
-from ratevault.vault import migrate, totals
+from ratevault.vault import archive, corrections, migrate, renaming, rollback, totals
 from ratevault.vault.mart import Vault
 
 Result = TypeVar("Result")
@@ -70,6 +79,61 @@ def relink_orphan_rates(spark: SparkSession, data_dir: str, location: str | None
     return _migrated(migrate.relink_orphans, spark, data_dir, location)
 
 
+def roll_back_loads(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    restore_point: datetime = datetime(2024, 1, 1, tzinfo=UTC),
+) -> DataFrame:
+    """Write the vault as it was at a restore point; return the removed rows.
+
+    No reference is broken, and the removed rows are kept whole beside the vault. The marks fall back,
+    and ``reloadable`` tells which removed rates the next load brings back from the stages.
+    """
+    undo = partial(rollback.roll_back, restore_point=restore_point)
+    return rollback.removed_rows(_migrated(undo, spark, data_dir, location, keep_marks=False).snapshot())
+
+
+def merge_look_alike_series(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Write the vault and the stages with look-alike names folded into the usual ones; return the map of names.
+
+    Names look alike if they differ only in case, outer white space or Cyrillic letters that pass for
+    Latin ones. Sources that quote different rates at the same instant stay apart.
+    """
+    old, target = _old_and_new(spark, data_dir, location)
+    names = renaming.merge_look_alikes(old, target)
+    migrate.carry_over(old, target, keep_marks=False)
+    return names
+
+
+def apply_stage_corrections(
+    spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime | None = None
+) -> DataFrame:
+    """Bring rates that were corrected on the stage after their load into the vault; return the changes.
+
+    The satellite is not rewritten. The mart shows the new rates at once, and the old ones are kept with
+    the time of their correction.
+    """
+    warehouse = workspace_on(spark, data_dir, (*STAGE_TABLES, *VAULT_TABLES), location)
+    corrected = corrections.apply_stage_corrections(warehouse, load_time or default_load_time(location))
+    return corrected.read(corrections.SUPERSEDED_RATES).selectExpr(
+        "exchange_rate_hk", "link_hk", "rate_timestamp", "record_source", "rate_value AS old_rate", "new_rate"
+    )
+
+
+def archive_loaded_stage(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Move the stage rows that the vault provably holds to an archive; return where every row is now.
+
+    What stays is ``kept_unloaded`` and waits for a load or backfill, or ``kept_differing`` and waits for
+    ``apply_stage_corrections``.
+    """
+    warehouse = workspace_on(spark, data_dir, (*STAGE_TABLES, *VAULT_TABLES), location)
+    archive.archive_stages(warehouse)
+    if spark.catalog.databaseExists(f"{warehouse.name}_stage"):
+        warehouse.create_schemas()
+    return archive.whereabouts(warehouse.snapshot())
+
+
 def compact_unchanged_rates(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store and return the history as one row per run of an unchanged rate.
 
@@ -111,11 +175,20 @@ def upsert_daily_closes(
 
 
 def _migrated(
-    migration: Callable[[Vault, Store], Result], spark: SparkSession, data_dir: str, location: str | None
+    migration: Callable[[Vault, Store], Result],
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None,
+    keep_marks: bool = True,
 ) -> Result:
+    old, target = _old_and_new(spark, data_dir, location)
+    result = migration(Vault.of(old), target)
+    migrate.carry_over(old, target, keep_marks=keep_marks)
+    return result
+
+
+def _old_and_new(spark: SparkSession, data_dir: str, location: str | None) -> tuple[Tables, Store]:
     old, target = open_tables(spark, data_dir), workspace(spark, location)
     if isinstance(old, Snapshot) and str(old.store.location) == str(target.location):
         raise ValueError(f"{data_dir} cannot be migrated in place; give a new location")
-    result = migration(Vault.of(old), target)
-    migrate.carry_over(old, target)
-    return result
+    return old, target

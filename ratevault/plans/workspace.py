@@ -5,16 +5,18 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from datetime import UTC, datetime
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratevault.model import SATELLITE
+from ratevault.sources.files import OwnFolder, SharedPath
 from ratevault.sources.scratch import shared_folder
 from ratevault.sources.store import Store, Tables
 from ratevault.sources.tables import InputFolder, Table
+from ratevault.vault.conventions import Conventions
+from ratevault.vault.corrections import corrected_satellite
 from ratevault.vault.feeds import FEEDS
-from ratevault.vault.mart import MART, Vault, complete_quotes, corrected_satellite
+from ratevault.vault.mart import MART, SERIES, Reduction, Vault, complete_quotes
 from ratevault.vault.warehouse import Warehouse
 
 # A run without a location is a trial. Its fixed load time makes it repeatable.
@@ -43,12 +45,17 @@ def read_vault(spark: SparkSession, data_dir: str) -> Vault:
     return Vault.of(open_tables(spark, data_dir))
 
 
-def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quotes of a vault, or of an exported mart, which needs no join but has no keys or load dates."""
+def read_quotes(spark: SparkSession, data_dir: str, reduce: Reduction | None = None) -> DataFrame:
+    """The quotes of a vault, or of an exported mart, which needs no join but has no keys or load dates.
+
+    A report that needs only part of each series passes a reduction, which is applied before the join.
+    """
     tables = open_tables(spark, data_dir)
     if tables.has_rows(MART) and not tables.has_rows(SATELLITE):
-        return complete_quotes(tables.read(MART))
-    return Vault.of(tables).quotes()
+        quotes = complete_quotes(tables.read(MART))
+        return reduce(quotes, SERIES) if reduce else quotes
+    vault = Vault.of(tables)
+    return vault.reduced_quotes(reduce) if reduce else vault.quotes()
 
 
 def default_load_time(location: str | None) -> datetime:
@@ -58,9 +65,16 @@ def default_load_time(location: str | None) -> datetime:
 
 def workspace(spark: SparkSession, location: str | None) -> Warehouse:
     """The warehouse at ``location``, or a new one in the shared folder. By default it is named after its folder."""
-    folder = location or f"{shared_folder(spark)}/run_{uuid4().hex[:12]}"
+    folder = location or _trial_folder(spark)
     name = re.sub(r"\W", "_", folder.rstrip("/").rpartition("/")[2], flags=re.ASCII)
-    return Warehouse(spark, folder, spark.conf.get(_NAME_SETTING, name) if location else name)
+    return Warehouse(spark, folder, spark.conf.get(_NAME_SETTING, name) if location else f"trial_{name}")
+
+
+def standalone_workspace(spark: SparkSession, location: str | None) -> Warehouse:
+    """A :func:`workspace` that adopts nothing. If it has no vault yet, it gets keys that cannot run together."""
+    warehouse = workspace(spark, location)
+    warehouse.start_vault(Conventions(key_delimiter="|"))
+    return warehouse
 
 
 def workspace_on(spark: SparkSession, data_dir: str, tables: Iterable[Table], location: str | None) -> Warehouse:
@@ -71,3 +85,10 @@ def workspace_on(spark: SparkSession, data_dir: str, tables: Iterable[Table], lo
     elif str(given.store.location) != str(warehouse.location):
         raise ValueError(f"{data_dir} is a warehouse; give it as the location too, to load it in place")
     return warehouse
+
+
+def _trial_folder(spark: SparkSession) -> str:
+    """A new folder that lasts as long as the application."""
+    folder = OwnFolder(SharedPath.at(spark, f"{shared_folder(spark)}/trials"))
+    folder.remove_at_exit()
+    return str(folder)

@@ -56,13 +56,11 @@ def misread_rates(documents: DataFrame) -> DataFrame:
     ``other_rate`` if the answer's last record for the day has another ``published_rate``, and
     ``day_not_stated`` if it has no usable record for the day.
     """
-    staged = extract.reference_rates(documents).where("reason IS NULL")
-    records = extract.history_records(documents).where("unit_rate IS NOT NULL").groupBy("fetch_id", "rate_date")
-    published = records.agg(F.max_by("unit_rate", "record_number").alias("published_rate"))
     differs = F.abs(F.col("rate") - F.col("published_rate")) > _ROUNDING * F.greatest(F.abs("published_rate"), F.lit(1))
     problem = F.when(F.col("published_rate").isNull(), "day_not_stated").when(differs, "other_rate")
     return (
-        staged.join(published, ["fetch_id", "rate_date"], "left")
+        extract.reference_rates_as_stated(documents)
+        .where("reason IS NULL")
         .withColumns({"staged_rate": F.col("rate"), "problem": problem})
         .where("problem IS NOT NULL")
         .select("fetch_id", "exchange_name", "currency_code", "rate_date", "staged_rate", "published_rate", "problem")

@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratevault.functions.names import CYRILLIC_LOOK_ALIKES, GREEK_LOOK_ALIKES, as_read
 from ratevault.operators.joins import lookup_join, union_all
 from ratevault.sources.scratch import materialize
 from ratevault.vault.feeds import Stages
 
-# Cyrillic and Greek letters that look like Latin ones, and below them the letters that they pass for.
-_LOOK_ALIKES = "АВСЕНКМОРТХУасеорхуΑΒΕΗΙΚΜΝΟΡΤΧΥΖο"
-_PASS_FOR = "abcehkmoptxyaceopxyabehikmnoptxyzo"
-
+_LOOK_ALIKES = CYRILLIC_LOOK_ALIKES | GREEK_LOOK_ALIKES
 _KINDS = ("source", "currency_pair")
 
 
@@ -30,7 +26,7 @@ def name_variants(history: DataFrame, stages: Stages) -> DataFrame:
         series.unpivot("count", list(_KINDS), "kind", "name")
         .where("name IS NOT NULL")
         .groupBy("kind", "name")
-        .agg(F.sum("count").alias("row_count"), _as_read("name").alias("as_read"))
+        .agg(F.sum("count").alias("row_count"), as_read("name", _LOOK_ALIKES).alias("as_read"))
     )
     usual = names.groupBy("kind", "as_read").agg(
         F.min_by("name", F.struct(-F.col("row_count"), "name")).alias("usual_name"),
@@ -38,7 +34,3 @@ def name_variants(history: DataFrame, stages: Stages) -> DataFrame:
     )
     variants = lookup_join(names, usual, ["kind", "as_read"]).where("name != usual_name")
     return variants.select("kind", "name", "row_count", "usual_name", "usual_row_count")
-
-
-def _as_read(name: str) -> Column:
-    return F.translate(F.trim(name), ascii_uppercase + _LOOK_ALIKES, ascii_lowercase + _PASS_FOR)

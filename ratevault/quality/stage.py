@@ -17,7 +17,7 @@ from ratevault.sources.tables import Table
 from ratevault.vault.conventions import Conventions
 from ratevault.vault.feeds import QUOTE_KEY, Feed, Stages
 from ratevault.vault.inserts import Offers
-from ratevault.vault.marks import is_loadable, is_pending, marked_by
+from ratevault.vault.marks import is_loadable, is_pending, marked_by, source_marks, with_marks
 
 _AUDIT_COUNTS = ("staged_values", "behind_mark", "rejected", "collapsed", "already_held", "inserted")
 
@@ -46,14 +46,14 @@ def high_water_marks(stages: Stages, satellite: DataFrame) -> DataFrame:
 
 
 def pending_rows(stages: Stages, satellite: DataFrame, pair_hub: DataFrame) -> DataFrame:
-    """The distinct quotes that the next load would read, and whether the hub knows their pair."""
+    """The distinct quotes that the next load would read, and whether the hub knows their pair. Writes nothing."""
     known = pair_hub.selectExpr("currency_pair_id AS currency_code", "true AS known").distinct()
 
     def pending(feed: Feed, rows: DataFrame) -> DataFrame:
         checked = lookup_join(rows.where(is_pending()), known, "currency_code", "left")
         return feed.tag(checked.select(*QUOTE_KEY, *feed.value_columns, "known").distinct())
 
-    quotes = union_all(pending(feed, rows) for feed, rows in marked_by(stages, satellite).items())
+    quotes = union_all(pending(feed, rows) for feed, rows in with_marks(stages, source_marks(satellite)).items())
     return quotes.withColumn("pair_is_known", F.col("known").isNotNull()).drop("known")
 
 

@@ -80,4 +80,6 @@ class OwnFolder(SharedPath):
 
     def remove_at_exit(self) -> None:
         """Remove this folder when the application ends."""
+        # Hadoop only notes paths that exist.
+        self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)

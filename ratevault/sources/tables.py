@@ -31,6 +31,12 @@ class Table:
     time: str | None = None
     single_writer: bool = False
 
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, Table) and self.name == other.name
+
+    def __hash__(self) -> int:
+        return hash(self.name)
+
     @classmethod
     def like(cls, name: str, rows: DataFrame) -> Table:
         """A table with the columns of a result."""

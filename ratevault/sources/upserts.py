@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratevault.operators.joins import narrow_to_keys
 from ratevault.sources.spans import Span
 from ratevault.sources.store import Draft, Snapshot, Store
 from ratevault.sources.tables import Table
 
+# A log without a time column is scanned whole, so it is folded when it has this many folders.
+MAX_LOG_PARTS = 64
+
 
 class UpsertTable:
     """A keyed table for a single writer, in which a change costs only the changed rows.
@@ -21,9 +25,14 @@ class UpsertTable:
         columns = {**table.columns, "revision": "bigint", "withdrawn": "boolean"}
         self.log = Table(table.name, columns, time=table.time, single_writer=True)
 
-    def current(self, snapshot: Snapshot, within: Span | None = None) -> DataFrame:
-        """The rows in force, or those of them in a time span."""
+    def current(self, snapshot: Snapshot, within: Span | None = None, towards: DataFrame | None = None) -> DataFrame:
+        """The rows in force, or those of them in a time span.
+
+        ``towards`` has columns that stay the same for each key. Rows that match none of its rows may be left out.
+        """
         rows = snapshot.read(self.log, within)
+        if towards is not None:
+            rows = narrow_to_keys(rows, towards)
         if sum(part.rows != 0 for part in snapshot.parts(self.log)) > 1:
             values = [name for name in self.log.columns if name not in self.table.key]
             newest = rows.groupBy(*self.table.key).agg(F.max_by(F.struct(*values), "revision").alias("newest"))
@@ -35,6 +44,14 @@ class UpsertTable:
         withdrawn = F.col("withdrawn") if "withdrawn" in rows.columns else F.lit(False)
         return {self.log: rows.withColumns({"revision": F.lit(draft.before.version + 1), "withdrawn": withdrawn})}
 
+    def upsert(self, draft: Draft, rows: DataFrame) -> None:
+        """Write only the changed ``rows``, except that a long log is replaced by all rows in force."""
+        is_long = len(draft.before.parts(self.log)) >= MAX_LOG_PARTS
+        if is_long:
+            unchanged = self.current(draft.before).join(rows, list(self.table.key), "left_anti")
+            rows = self.table.conform(rows).unionByName(unchanged)
+        draft.write(self.changes(draft, rows), replaces=is_long)
+
     def compact(self, store: Store) -> None:
         """Replace the log by the rows in force, so that reading them needs no shuffle. Stop its writer first."""
         with store.draft() as draft:

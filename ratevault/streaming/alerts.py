@@ -10,16 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratevault.analytics.series import SERIES, newest_points, positive
+from ratevault.analytics.series import SERIES, positive
 from ratevault.functions.numbers import exact
 from ratevault.model import CASH_STAGE, STAGE_RATE
 from ratevault.operators.joins import narrow_history, union_all
 from ratevault.operators.ordered import OrderedGroups
-from ratevault.sources.scratch import materialize
+from ratevault.sources.scratch import materialize, materialize_spanned
 from ratevault.sources.spans import Span
 from ratevault.sources.store import Draft, Snapshot
 from ratevault.sources.tables import Table
 from ratevault.sources.upserts import UpsertTable
+from ratevault.streaming.boards import upsert_newest
 from ratevault.streaming.job import Batch, StreamJob
 from ratevault.vault.feeds import CASH_FEED
 
@@ -29,7 +30,7 @@ _STEP = {**_POINT, "previous_timestamp": "timestamp", "previous_rate": STAGE_RAT
 
 JUMP_ALERTS = UpsertTable(Table("jump_alerts", _STEP, key=_KEY, time="rate_timestamp"))
 _STEPS = UpsertTable(Table("jump_steps", {**_STEP, "was_alert": "boolean"}, key=_KEY, time="rate_timestamp"))
-_NEWEST_POINTS = Table("jump_newest_points", _POINT)
+_NEWEST_POINTS = UpsertTable(Table("jump_newest_points", _POINT, key=SERIES))
 
 
 def jump_alerts(threshold: float = 0.05) -> StreamJob:
@@ -43,14 +44,18 @@ def jump_alerts(threshold: float = 0.05) -> StreamJob:
         return (move > F.col(previous_rate) * exact(threshold)).eqNullSafe(True)
 
     def apply(draft: Draft, batch: Batch) -> None:
-        timeline = materialize(_timeline(positive(CASH_FEED.rates(batch[CASH_STAGE])), draft.before))
+        arrived = positive(CASH_FEED.rates(batch[CASH_STAGE]))
+        newest = F.max(F.struct("rate_timestamp", "rate")).alias("newest")
+        moved = arrived.groupBy(*SERIES).agg(F.min("rate_timestamp").alias("since"), newest)
+        moved, span = materialize_spanned(moved, "since")
+        timeline = materialize(_timeline(arrived, moved, span, draft.before))
         steps = _changed_steps(timeline).withColumn("was_alert", jumps("stored.rate", "stored.previous_rate"))
         draft.write(_STEPS.changes(draft, steps))
 
         is_alert = jumps("rate", "previous_rate")
         alerts = draft.read(_STEPS.log).where(is_alert | F.col("was_alert")).withColumn("withdrawn", ~is_alert)
         draft.write(JUMP_ALERTS.changes(draft, alerts))
-        draft.write({_NEWEST_POINTS: newest_points(timeline)}, replaces=True)
+        upsert_newest(draft, _NEWEST_POINTS, moved.select(*SERIES, "newest.*"))
 
     return StreamJob("jump_alerts", (CASH_STAGE,), apply)
 
@@ -59,15 +64,18 @@ def _step_values() -> Column:
     return F.struct("rate", "previous_timestamp", "previous_rate")
 
 
-def _timeline(arrived: DataFrame, before: Snapshot) -> DataFrame:
-    """The arrived points and the ``stored`` steps after them, which ``may_change``, with their predecessors."""
-    steps = _STEPS.current(before, Span.scan(arrived, "rate_timestamp").onwards())
-    wanted = arrived.groupBy(*SERIES).agg(F.min("rate_timestamp").alias("since"), F.lit(None).alias("until"))
-    steps = narrow_history(steps, "rate_timestamp", wanted)
+def _timeline(arrived: DataFrame, moved: DataFrame, span: Span, before: Snapshot) -> DataFrame:
+    """The arrived points and the ``stored`` steps after them, which ``may_change``, with their predecessors.
+
+    ``moved`` has the series that arrived, each with the time ``since`` which it is affected.
+    """
+    steps = _STEPS.current(before, span.onwards(), towards=moved.select(*SERIES))
+    steps = narrow_history(steps, "rate_timestamp", moved.select(*SERIES, "since", F.lit(None).alias("until")))
+    newest = _NEWEST_POINTS.current(before, towards=moved.select(*SERIES))
 
     open_points = union_all([arrived, steps.select(*_POINT, _step_values().alias("stored"))])
     predecessors = steps.dropna().select(*SERIES, "previous_timestamp", "previous_rate").toDF(*_POINT)
-    sightings = [open_points.withColumn("may_change", F.lit(True)), predecessors, before.read(_NEWEST_POINTS)]
+    sightings = [open_points.withColumn("may_change", F.lit(True)), predecessors, newest]
     merged = (F.max(name).alias(name) for name in ("rate", "may_change", "stored"))
     return union_all(sightings).groupBy("rate_timestamp", *SERIES).agg(*merged)
 

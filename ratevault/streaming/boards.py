@@ -11,6 +11,7 @@ from ratevault.analytics.series import SERIES, newest_points
 from ratevault.functions.utc import HOUR, period_start
 from ratevault.model import CASH_STAGE, STAGE_RATE
 from ratevault.operators.joins import union_all
+from ratevault.sources.scratch import materialize
 from ratevault.sources.store import Draft
 from ratevault.sources.tables import Table
 from ratevault.sources.upserts import UpsertTable
@@ -21,8 +22,8 @@ _QUOTE = {name: CASH_STAGE.columns[name] for name in (*QUOTE_KEY, *CASH_FEED.val
 _MIDS = ("open_mid", "high_mid", "low_mid", "close_mid")
 
 DISTINCT_QUOTES = Table("distinct_quotes", _QUOTE, key=tuple(_QUOTE), time="staged_at")
-CURRENT_RATES = Table(
-    "current_rates", {**dict.fromkeys(SERIES, "string"), "rate": STAGE_RATE, "rate_timestamp": "timestamp"}
+CURRENT_RATES = UpsertTable(
+    Table("current_rates", {**dict.fromkeys(SERIES, "string"), "rate": STAGE_RATE, "rate_timestamp": "timestamp"}, SERIES)
 )
 CANDLES = UpsertTable(
     Table(
@@ -52,18 +53,22 @@ def distinct_quotes() -> StreamJob:
 
 
 def current_rates(feeds: Sequence[Feed] = FEEDS) -> StreamJob:
-    """Upsert the newest rate of every series into ``CURRENT_RATES``; an older quote never wins.
-
-    Most series move in every batch, so the board is rewritten instead of logging its changes.
-    """
+    """Upsert the newest rate of every series into ``CURRENT_RATES``; an older quote never wins."""
 
     def apply(draft: Draft, batch: Batch) -> None:
-        rates = union_all([draft.before.read(CURRENT_RATES), *(feed.rates(batch[feed.stage]) for feed in feeds)])
-        draft.write({CURRENT_RATES: newest_points(rates)}, replaces=True)
+        arrived = union_all(feed.rates(batch[feed.stage]) for feed in feeds)
+        upsert_newest(draft, CURRENT_RATES, materialize(newest_points(arrived)))
 
     return StreamJob("current_rates", tuple(feed.stage for feed in feeds), apply)
 
 
+def upsert_newest(draft: Draft, board: UpsertTable, arrived: DataFrame) -> None:
+    """Write those of the stored ``arrived`` points, one per series, that are newer than the board's."""
+    point = F.struct("rate_timestamp", "rate")
+    shown = board.current(draft.before, towards=arrived.select(*SERIES)).select(*SERIES, point.alias("shown"))
+    board.upsert(draft, arrived.join(shown, list(SERIES), "left").where(F.isnull("shown") | (point > F.col("shown"))))
+
+
 def candles(window_hours: int = 3) -> StreamJob:
     """Keep ``CANDLES`` of the cash mid rate per pair. A late quote is merged into its stored candle."""
     width = window_hours * HOUR

@@ -1,7 +1,7 @@
 """Cash quotes joined to the reference rate published last before them.
 
 A stream-stream join needs a watermark and cannot take back a match. Here a late reference row
-simply matches again the stored quotes that lie within its reach.
+simply matches again the stored quotes of its pair that lie within its reach.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ratevault.functions.utc import HOUR
 from ratevault.model import CASH_STAGE, REFERENCE_STAGE, STAGE_RATE
 from ratevault.operators.asof import as_of_join
-from ratevault.operators.joins import union_all
+from ratevault.operators.joins import narrow_to_keys, union_all
 from ratevault.sources.scratch import materialize_spanned
 from ratevault.sources.store import Draft
 from ratevault.sources.tables import Table
@@ -46,10 +46,12 @@ def enriched_quotes(max_age_hours: int = 96) -> StreamJob:
         published = batch[REFERENCE_STAGE].select("currency_code", "rate", "staged_at").toDF(*_PUBLISHED.columns)
         draft.write({_PUBLISHED: published})
 
-        in_reach = ENRICHED_QUOTES.current(draft.before, draft.span(_PUBLISHED).widened(after=reach))
+        pairs = draft.read(_PUBLISHED).select("currency_code")
+        in_reach = ENRICHED_QUOTES.current(draft.before, draft.span(_PUBLISHED).widened(after=reach), towards=pairs)
         revisited = in_reach.select(*_QUOTE, F.struct(*_MATCH).alias("stored"))
         quotes, span = materialize_spanned(union_all([batch[CASH_STAGE].select(*_QUOTE), revisited]), "staged_at")
-        references = draft.read(_PUBLISHED).union(draft.before.read(_PUBLISHED, span.widened(before=reach)))
+        earlier = narrow_to_keys(draft.before.read(_PUBLISHED, span.widened(before=reach)), quotes.select("currency_code"))
+        references = draft.read(_PUBLISHED).unionByName(earlier)
 
         changed = _match(quotes, references, reach).where(~F.struct(*_MATCH).eqNullSafe(F.col("stored")))
         draft.write(ENRICHED_QUOTES.changes(draft, changed))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratevault.functions.anchors import anchor_text, anchors, anchors_to, href
-from ratevault.functions.documents import document_outline, document_records
+from ratevault.functions.documents import document_outline
 from ratevault.functions.entities import PLAIN_ENTITIES
 from ratevault.functions.numbers import parse_number
 from ratevault.functions.utc import utc_date
@@ -33,10 +33,11 @@ def requested_date() -> Column:
     return F.date_add(utc_date("fetched_at"), 1)
 
 
-def cash_quotes(pages: DataFrame, address: str = QUOTE_ADDRESS) -> DataFrame:
+def cash_quotes(pages: DataFrame, address: str = QUOTE_ADDRESS, tell_address: bool = False) -> DataFrame:
     """One row per fetch, with its ``purchase_rate`` and ``sale_rate`` or the ``reason`` it has none.
 
-    The rates are the texts of the first two anchors that lead to ``address``.
+    The rates are the texts of the first two anchors that lead to ``address``. With ``tell_address``,
+    a column ``address`` holds the whole address of the first.
     """
     wanted = F.replace(F.lit(address), F.lit("%s"), F.lower(F.substring("currency_code", 1, 3)))
     lacks_rate = F.col("purchase_rate").isNull() | F.col("sale_rate").isNull()
@@ -44,11 +45,13 @@ def cash_quotes(pages: DataFrame, address: str = QUOTE_ADDRESS) -> DataFrame:
     parsed = (
         _screened(pages)
         .withColumn("wanted", wanted)
-        .withColumn("links", anchors_to(_usable_payload(), F.col("wanted"), PLAIN_ENTITIES))
+        .withColumn("links", anchors_to(_usable_payload(), F.col("wanted")))
         .withColumn("rates", F.transform(F.slice("links", 1, 2), _anchor_rate))
         .withColumns({"purchase_rate": F.get("rates", 0), "sale_rate": F.get("rates", 1)})
         .withColumn("reason", F.coalesce("reason", fault))
     )
+    if tell_address:
+        parsed = parsed.withColumn("address", href(F.get("links", 0)))
     return _once_per_fetch(parsed.drop("wanted", "links", "rates"))
 
 
@@ -58,18 +61,15 @@ def reference_rates(documents: DataFrame) -> DataFrame:
     The rate is the document's first Value. A document without a Record is a day without a rate,
     which is told apart from real faults.
     """
-    fault = (
-        F.when(F.col("outline.has_record").isNull(), "malformed")
-        .when(~F.col("outline.has_record"), "no_record")
-        .when(F.col("rate").isNull(), "bad_number")
-    )
-    parsed = (
-        _screened(documents)
-        .withColumn("outline", document_outline(_usable_payload()))
-        .withColumns({"rate": parse_number(F.col("outline.first_value"), STAGE_RATE), "rate_date": requested_date()})
-        .withColumn("reason", F.coalesce("reason", fault))
-    )
-    return _once_per_fetch(parsed.drop("outline"))
+    return _once_per_fetch(_read_documents(documents, with_records=False).drop("outline"))
+
+
+def reference_rates_as_stated(documents: DataFrame) -> DataFrame:
+    """Like :func:`reference_rates`, with the ``published_rate`` for one unit of the day's last usable Record."""
+    parsed = _read_documents(documents, with_records=True)
+    of_day = F.filter("outline.records", lambda record: _record_date(record) == F.col("rate_date"))
+    published = F.try_element_at(F.array_compact(F.transform(of_day, _unit_rate)), F.lit(-1))
+    return _once_per_fetch(parsed.withColumn("published_rate", published).drop("outline"))
 
 
 def rate_board(pages: DataFrame, address: str = BOARD_ADDRESS) -> DataFrame:
@@ -79,7 +79,7 @@ def rate_board(pages: DataFrame, address: str = BOARD_ADDRESS) -> DataFrame:
     """
 
     def entry(anchor: Column) -> Column:
-        slot = F.regexp_extract(href(anchor, PLAIN_ENTITIES), address, 0)
+        slot = F.regexp_extract(href(anchor), address, 0)
         return F.struct(slot.alias("slot"), _anchor_rate(anchor).alias("rate"))
 
     in_page = Window.partitionBy("fetch_id", "slot").orderBy("position")
@@ -107,18 +107,16 @@ def history_records(documents: DataFrame) -> DataFrame:
     copied = ["exchange_name", "currency_code"]
     records = (
         spread_over_cores(documents.where(answered()))
-        .select("fetch_id", *copied, document_records(F.col("payload")).alias("records"))
+        .select("fetch_id", *copied, document_outline(F.col("payload"), with_records=True)["records"].alias("records"))
         .dropDuplicates(["fetch_id"])
         .select("fetch_id", *copied, F.posexplode("records").alias("position", "record"))
     )
-    written = F.regexp_extract("record.date", r"\A[0-9]{2}\.[0-9]{2}\.(?!0000)[0-9]{4}\z", 0)
-    nominal = parse_number(F.coalesce("record.nominal", F.lit("1")), "double")
     return records.select(
         "fetch_id",
         (F.col("position") + 1).alias("record_number"),
         *copied,
-        F.regexp_replace(written, r"(..)\.(..)\.(....)", "$3-$2-$1").try_cast("date").alias("rate_date"),
-        F.when(nominal > 0, parse_number(F.col("record.value"), "double") / nominal).alias("unit_rate"),
+        _record_date(F.col("record")).alias("rate_date"),
+        _unit_rate(F.col("record")).alias("unit_rate"),
     )
 
 
@@ -133,6 +131,30 @@ def link_texts(pages: DataFrame, pattern: str) -> DataFrame:
     return texts.withColumns({"first_text": F.get("texts", 0), "second_text": F.get("texts", 1)}).drop("texts")
 
 
+def _read_documents(documents: DataFrame, with_records: bool) -> DataFrame:
+    fault = (
+        F.when(F.col("outline.has_record").isNull(), "malformed")
+        .when(~F.col("outline.has_record"), "no_record")
+        .when(F.col("rate").isNull(), "bad_number")
+    )
+    return (
+        _screened(documents)
+        .withColumn("outline", document_outline(_usable_payload(), with_records))
+        .withColumns({"rate": parse_number(F.col("outline.first_value"), STAGE_RATE), "rate_date": requested_date()})
+        .withColumn("reason", F.coalesce("reason", fault))
+    )
+
+
+def _record_date(record: Column) -> Column:
+    written = F.regexp_extract(record["date"], r"\A[0-9]{2}\.[0-9]{2}\.(?!0000)[0-9]{4}\z", 0)
+    return F.regexp_replace(written, r"(..)\.(..)\.(....)", "$3-$2-$1").try_cast("date")
+
+
+def _unit_rate(record: Column) -> Column:
+    nominal = parse_number(F.coalesce(record["nominal"], F.lit("1")), "double")
+    return F.when(nominal > 0, parse_number(record["value"], "double") / nominal)
+
+
 def _anchor_rate(anchor: Column) -> Column:
     return parse_number(anchor_text(anchor, PLAIN_ENTITIES), STAGE_RATE)
 

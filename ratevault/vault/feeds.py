@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratevault import model
+from ratevault.sources.ledgers import FileLedger
 from ratevault.sources.store import Tables
 from ratevault.sources.tables import Table
 from ratevault.vault import extract
@@ -49,6 +50,21 @@ class Feed:
         """The stage columns that hold what was quoted."""
         return [*([self.date_column] if self.date_column else []), *self.rate_columns.values()]
 
+    @property
+    def archive(self) -> Table:
+        """Where stage rows go once the vault holds them."""
+        return replace(self.stage, name=f"{self.stage.name}_archive", key=())
+
+    @property
+    def loaded(self) -> FileLedger:
+        """The adopted stage files that incremental loads have been through."""
+        return FileLedger(self.stage, "loaded")
+
+    @property
+    def absorbed(self) -> FileLedger:
+        """The stage files of other tools whose rows the warehouse has taken over."""
+        return FileLedger(self.stage, "absorbed")
+
     def tag(self, rows: DataFrame) -> DataFrame:
         """Put a ``feed`` column with this feed's name in front."""
         return rows.select(F.lit(self.name).alias("feed"), "*")

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from ratevault.functions.keys import hash_key
 from ratevault.model import LINK, PAIR_HUB, SATELLITE, TYPE_HUB, UNLOADABLE_ROWS
 from ratevault.operators.joins import narrow_history, union_all
-from ratevault.sources.scratch import materialize_spanned
+from ratevault.sources.scratch import materialize_measured
+from ratevault.sources.spans import Span
 from ratevault.sources.store import Snapshot
 from ratevault.sources.tables import Table
 from ratevault.vault.feeds import Feed, Stages
-from ratevault.vault.marks import is_loadable
 
 # Orders of offers. Among those that bring the same new key, the first one is recorded.
 FIRST_LOADER = ("precedence", "exchange_name")
@@ -29,22 +29,44 @@ class Offers:
 
     Creating this stores a summary with one row per source, pair and rate type, which is all that
     hubs and links need. ``span`` covers the times of the due rows; later reads of the stage and
-    the satellite are limited to it.
+    the satellite are limited to it. Sources for which ``fits`` is false offer nothing.
     """
 
-    def __init__(self, stages: Stages, due: Column, load_date: Column) -> None:
+    def __init__(self, stages: Stages, due: Column, load_date: Column, fits: Column | None = None) -> None:
         self._stages = {feed: rows.withColumn("load_date", load_date) for feed, rows in stages.items()}
-        self._is_due = due
+        self._is_due, self._fits = due, F.lit(True) if fits is None else fits
         summary = union_all(self._summarise(feed, rows) for feed, rows in self._stages.items())
-        self._summary, self.span = materialize_spanned(summary, "since", "until")
+        misfits = F.count_if(~self._fits & F.col("since").isNotNull())
+        self._everything, measured = materialize_measured(summary, misfits=misfits, **Span.measure("since", "until"))
+        self.span, self._has_misfits = Span.of(measured), bool(measured["misfits"])
+        self._summary = self._everything.where(self._fits)
         self._due_links = self._summary.where("since IS NOT NULL")
 
+    def sources(self) -> DataFrame:
+        """The ``exchange_name`` of every series on the stages, due or not."""
+        return self._everything.select("exchange_name")
+
     def absent_rows(self, vault: Snapshot, link_order: Sequence[str] = SHORTEST_PAIR) -> dict[Table, DataFrame]:
         """The hub, link and satellite rows that the vault lacks."""
-        held = self.held(vault.read(SATELLITE, self.span))
-        satellite = self.observations().join(held, held.columns, "left_anti")
+        satellite = self.absent_observations(vault.read(SATELLITE, self.span))
         return self.hub_rows(vault) | self.link_rows(vault, link_order) | {SATELLITE: satellite}
 
+    def absent_observations(self, satellite: DataFrame) -> DataFrame:
+        return self.observations().join(self.held(satellite), ["link_hk", "rate_timestamp"], "left_anti")
+
+    def unloadable_rows(self, vault: Snapshot) -> dict[Table, DataFrame]:
+        """The due stage rows that do not fit and are not in quarantine yet. Without any, nothing is scanned."""
+        if not self._has_misfits:
+            return {}
+        rows = union_all(
+            feed.tag(staged.where(self._is_due & ~self._fits & self.span.holds("staged_at"))).withColumns(
+                {"quote": F.to_json(F.struct(*feed.value_columns)), "reason": F.lit("name_too_long")}
+            )
+            for feed, staged in self._stages.items()
+        )
+        known = vault.read(UNLOADABLE_ROWS, self.span)
+        return {UNLOADABLE_ROWS: rows.join(known, list(UNLOADABLE_ROWS.key), "left_anti")}
+
     def hub_rows(self, vault: Snapshot) -> dict[Table, DataFrame]:
         """The absent pairs and rate types. A source offers its types even without due rows."""
         return {
@@ -67,7 +89,7 @@ class Offers:
 
     def observations(self) -> DataFrame:
         """One satellite row per observation among the due stage rows, held already or not."""
-        due = self._is_due & self.span.holds("staged_at")
+        due = self._is_due & self._fits & self.span.holds("staged_at")
         rates = union_all(
             feed.observations(rows.where(due), "load_date").withColumn("exchange_rate_hk", feed.satellite_key())
             for feed, rows in self._stages.items()
@@ -97,17 +119,6 @@ class Offers:
         return feed.with_links(pairs)
 
 
-def unloadable_rows(stages: Stages, due: Column, vault: Snapshot) -> dict[Table, DataFrame]:
-    """The due stage rows whose source name is too long and that are not in quarantine yet."""
-    rows = union_all(
-        feed.tag(staged.where(due & ~is_loadable())).withColumns(
-            {"quote": F.to_json(F.struct(*feed.value_columns)), "reason": F.lit("name_too_long")}
-        )
-        for feed, staged in stages.items()
-    )
-    return {UNLOADABLE_ROWS: rows.join(vault.read(UNLOADABLE_ROWS), list(UNLOADABLE_ROWS.key), "left_anti")}
-
-
 def _new_hub_rows(offers: DataFrame, business_key: str, hub: Table, vault: Snapshot) -> DataFrame:
     firsts = offers.groupBy(business_key).agg(F.min(F.struct(*FIRST_LOADER, "load_date")).alias("first"))
     rows = firsts.select(hash_key(business_key), business_key, "first.load_date", "first.exchange_name")

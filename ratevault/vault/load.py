@@ -8,7 +8,7 @@ returns its committed draft, from which the inserted rows and their counts can b
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,10 +20,10 @@ from ratevault.operators.joins import lookup_join, union_all
 from ratevault.sources.scratch import materialize
 from ratevault.sources.store import Draft, Snapshot, Store
 from ratevault.sources.tables import Table
+from ratevault.vault.corrections import CORRECTED_COLUMNS, current_generation
 from ratevault.vault.feeds import FEEDS, QUOTE_KEY, REFERENCE_FEED, Feed, Stages, bound_for, read_stages
-from ratevault.vault.inserts import FIRST_LOADER, SHORTEST_PAIR, Offers, unloadable_rows
-from ratevault.vault.marks import is_loadable, is_pending, take_marks, with_marks
-from ratevault.vault.mart import CORRECTED_COLUMNS
+from ratevault.vault.inserts import FIRST_LOADER, SHORTEST_PAIR, Offers
+from ratevault.vault.marks import is_loadable, is_pending, kept_marks, kept_marks_table, take_marks, with_marks
 
 LOAD_OUTCOMES = Table(
     "strict_load_outcomes",
@@ -48,20 +48,38 @@ def load_pending(
 ) -> Draft:
     """The incremental load: stage rows after their source's mark, and not after ``until``.
 
-    Marks never move back, so stage folders that a load without ``until`` has been through cannot
-    add anything later and are not read again. Loads that are given the same snapshot ``as_of``
-    start from the same marks.
+    Loads that are given the same snapshot ``as_of`` start from the same marks.
     """
-    due = is_pending() if until is None else is_pending() & (F.col("staged_at") <= instant(until))
     with warehouse.draft(as_of=as_of) as draft:
-        stages = bound_for(draft.before, {feed: draft.before.read_unconsumed(feed.stage) for feed in feeds})
-        _insert(draft, with_marks(stages, take_marks(draft)), due, load_time)
-        if until is None:
-            for feed in feeds:
-                draft.consume(feed.stage)
+        write_pending(draft, load_time, feeds, until)
     return draft
 
 
+def write_pending(draft: Draft, load_time: datetime, feeds: Sequence[Feed], until: datetime | None = None) -> Offers:
+    """The work of :func:`load_pending`.
+
+    Marks never move back, so stage folders and adopted files that a load without ``until`` has been
+    through cannot add anything later and are not read again.
+    """
+    before, marks = draft.before, take_marks(draft)
+    stages, notes = {}, {}
+    for feed in feeds:
+        parts, adopted = before.unconsumed_parts(feed.stage), before.adopted_paths(feed.stage)
+        unread = [before.store.read_parts(feed.stage, parts)] if parts or not adopted else []
+        if adopted:
+            rows, files = feed.loaded.unread(before, adopted)
+            unread.append(rows)
+        if until is None:
+            draft.consume(feed.stage)
+            notes |= {feed.loaded.files: files} if adopted else {}
+        stages |= with_marks({feed: union_all(unread)}, kept_marks(before, feed) or marks)
+    left_out = (feed for feed in FEEDS if all(feed.name != loaded.name for loaded in feeds))
+    notes |= {kept_marks_table(feed): marks for feed in left_out if kept_marks(before, feed) is None}
+
+    due = is_pending() if until is None else is_pending() & (F.col("staged_at") <= instant(until))
+    return _insert(draft, bound_for(before, stages), due, load_time, notes=notes)
+
+
 def catch_up(warehouse: Store, load_times: Iterable[datetime], feeds: Sequence[Feed] = FEEDS) -> list[Draft]:
     """Run the loads of a missed schedule in order, each with the rows staged up to its time."""
     return [load_pending(warehouse, load_time, feeds, until=load_time) for load_time in sorted(load_times)]
@@ -114,26 +132,27 @@ def backfill_history(warehouse: Store, gaps: DataFrame) -> Draft:
 
 
 def load_strictly(warehouse: Store, load_time: datetime, feeds: Sequence[Feed] = FEEDS) -> Draft:
-    """Load a source's pending rows only if none of them breaks a constraint.
+    """Load a source's pending rows only if none of them, on any feed, breaks a constraint.
 
-    The other sources are loaded all the same, and ``LOAD_OUTCOMES`` says what became of each. A
-    source that fails on one feed keeps its mark even if another feed loads it, so that the failed
-    rows stay pending.
+    A source that fails leaves no row and keeps its mark. The others are loaded all the same, and
+    ``LOAD_OUTCOMES`` says what became of each.
     """
     with warehouse.draft() as draft:
         stages = _marked_stages(draft, feeds)
-        outcomes = union_all(_outcomes(feed, rows) for feed, rows in stages.items())
-        draft.write({LOAD_OUTCOMES: outcomes.withColumn("load_time", instant(load_time))})
-
-        fails_somewhere = F.max(F.col("outcome") == "key_conflict").over(Window.partitionBy("source"))
-        committed = draft.read(LOAD_OUTCOMES).withColumn("keeps_mark", fails_somewhere).where("outcome = 'committed'")
-
-        def passed(feed: Feed) -> DataFrame:
-            sources = committed.where(F.col("feed") == feed.name).selectExpr("source AS exchange_name", "keeps_mark")
-            return lookup_join(stages[feed], sources, "exchange_name")
-
-        load_date = F.when(F.col("keeps_mark"), F.col("mark")).otherwise(instant(load_time))
-        draft.write(Offers({feed: passed(feed) for feed in stages}, is_pending(), load_date).absent_rows(draft.before))
+        outcome = (
+            F.when(~is_loadable(), "name_too_long")
+            .when(F.col("conflicts") > 0, "key_conflict")
+            .when(F.col("pending_rows") == 0, "nothing_new")
+            .when(F.max("conflicts").over(Window.partitionBy("exchange_name")) > 0, "rolled_back")
+            .otherwise("committed")
+        )
+        counts = union_all(_pending_counts(feed, rows) for feed, rows in stages.items())
+        added = {"outcome": outcome, "source": F.col("exchange_name"), "load_time": instant(load_time)}
+        draft.write({LOAD_OUTCOMES: counts.withColumns(added)})
+
+        committed = draft.read(LOAD_OUTCOMES).where("outcome = 'committed'").selectExpr("source AS exchange_name")
+        passed = {feed: lookup_join(rows, committed, "exchange_name", "left_semi") for feed, rows in stages.items()}
+        draft.write(Offers(passed, is_pending(), instant(load_time)).absent_rows(draft.before))
     return draft
 
 
@@ -152,27 +171,35 @@ def merge_quotes(draft: Draft, stages: Stages, load_time: datetime) -> None:
 
     An observation that the satellite holds with a lesser rate or date gets a correction.
     """
-    vault, everything = draft.before, F.lit(True)
-    offers = Offers(_where(bound_for(vault, stages), is_loadable()), everything, instant(load_time))
+    vault = draft.before
+    offers = Offers(bound_for(vault, stages), F.lit(True), instant(load_time), fits=is_loadable())
     rates = {SATELLITE: offers.observations()}
     if vault.has_rows(SATELLITE):
         value = F.struct(*CORRECTED_COLUMNS)
         stored = union_all(vault.read(table, offers.span) for table in (SATELLITE, SATELLITE_CORRECTIONS))
-        held = offers.nearby(stored).groupBy(*SATELLITE.key).agg(F.max(value).alias("held"))
+        shown = F.max(F.struct("generation", value.alias("value"), "exchange_rate_hk")).alias("held")
+        held = offers.nearby(stored).groupBy(*SATELLITE.key).agg(shown)
         compared = materialize(offers.observations().join(held, list(SATELLITE.key), "left"))
+        correcting = {"exchange_rate_hk": F.col("held.exchange_rate_hk"), "generation": F.lit(current_generation(vault))}
         rates = {
             SATELLITE: compared.where(F.col("held").isNull()),
-            SATELLITE_CORRECTIONS: compared.where(value > F.col("held")),
+            SATELLITE_CORRECTIONS: compared.where(value > F.col("held.value")).withColumns(correcting),
         }
-    draft.write(offers.hub_rows(vault) | offers.link_rows(vault) | rates | unloadable_rows(stages, everything, vault))
+    draft.write(offers.hub_rows(vault) | offers.link_rows(vault) | rates | offers.unloadable_rows(vault))
 
 
 def _insert(
-    draft: Draft, stages: Stages, due: Column, load_time: datetime, link_order: Sequence[str] = SHORTEST_PAIR
-) -> None:
+    draft: Draft,
+    stages: Stages,
+    due: Column,
+    load_time: datetime,
+    link_order: Sequence[str] = SHORTEST_PAIR,
+    notes: Mapping[Table, DataFrame] | None = None,
+) -> Offers:
     """Write the absent vault rows of the ``due`` stage rows, and quarantine those that do not fit."""
-    offers = Offers(_where(stages, is_loadable()), due, instant(load_time))
-    draft.write(offers.absent_rows(draft.before, link_order) | unloadable_rows(stages, due, draft.before))
+    offers = Offers(stages, due, instant(load_time), fits=is_loadable())
+    draft.write(offers.absent_rows(draft.before, link_order) | offers.unloadable_rows(draft.before), notes=notes)
+    return offers
 
 
 def _insert_behind_marks(draft: Draft, stages: Stages) -> None:
@@ -188,21 +215,13 @@ def _where(stages: Stages, condition: Column) -> Stages:
     return {feed: rows.where(condition) for feed, rows in stages.items()}
 
 
-def _outcomes(feed: Feed, marked: DataFrame) -> DataFrame:
-    """Per source: its distinct pending rows, the quotes among them that disagree, and the verdict."""
+def _pending_counts(feed: Feed, marked: DataFrame) -> DataFrame:
+    """Per source: its distinct pending rows, and the quotes among them that disagree."""
     pending = marked.where(is_pending()).select(*QUOTE_KEY, *feed.value_columns).distinct()
     quotes = pending.groupBy(*QUOTE_KEY).agg(F.count("*").alias("versions"))
     every_source = marked.select("exchange_name", F.lit(0).alias("versions"))
-    outcome = (
-        F.when(~is_loadable(), "name_too_long")
-        .when(F.col("conflicts") > 0, "key_conflict")
-        .when(F.col("pending_rows") == 0, "nothing_new")
-        .otherwise("committed")
-    )
     return feed.tag(
         union_all([quotes, every_source])
         .groupBy("exchange_name")
         .agg(F.sum("versions").alias("pending_rows"), F.count_if(F.col("versions") > 1).alias("conflicts"))
-        .withColumn("outcome", outcome)
-        .withColumnRenamed("exchange_name", "source")
     )

@@ -9,9 +9,9 @@ from ratevault.functions.utc import instant
 from ratevault.model import FIRST_MARK, MAX_VAULT_SOURCE_LENGTH, SATELLITE
 from ratevault.operators.joins import lookup_join
 from ratevault.sources.scratch import materialize
-from ratevault.sources.store import Draft
+from ratevault.sources.store import Draft, Snapshot, Tables
 from ratevault.sources.tables import Table
-from ratevault.vault.feeds import Stages
+from ratevault.vault.feeds import Feed, Stages
 
 # The marks that each load started from.
 SOURCE_MARKS = Table("source_marks", {"exchange_name": "string", "mark": "timestamp"})
@@ -64,3 +64,17 @@ def take_marks(draft: Draft) -> DataFrame:
     earlier = before.store.read_parts(SOURCE_MARKS, [last_load.parts[SOURCE_MARKS.name]])
     newer = before.since(last_load.based_on).read(SATELLITE)
     return draft.note(SOURCE_MARKS, source_marks(newer.select("record_source", "load_date").union(earlier)))
+
+
+def kept_marks_table(feed: Feed) -> Table:
+    return Table(f"kept_{feed.name}_marks", SOURCE_MARKS.columns)
+
+
+def kept_marks(tables: Tables, feed: Feed) -> DataFrame | None:
+    """The marks that were set aside for a feed's next load, if any.
+
+    A mark belongs to a source, and a source may be on several feeds. A load that leaves a feed out
+    therefore sets the marks aside for it, lest it move them past rows that the feed has yet to load.
+    """
+    parts = tables.since_consumed(feed.stage).parts(kept_marks_table(feed)) if isinstance(tables, Snapshot) else []
+    return tables.store.read_parts(SOURCE_MARKS, parts[:1]) if parts else None

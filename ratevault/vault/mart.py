@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratevault.model import LINK, PAIR_HUB, SATELLITE, SATELLITE_CORRECTIONS, TYPE_HUB, VAULT_RATE, VAULT_TABLES
+from ratevault.model import LINK, PAIR_HUB, TYPE_HUB, VAULT_RATE, VAULT_TABLES
 from ratevault.operators.joins import lookup_join
+from ratevault.operators.sizes import fits_broadcast
 from ratevault.sources.store import Tables
 from ratevault.sources.tables import Table
 from ratevault.vault.conventions import Conventions
+from ratevault.vault.corrections import corrected_satellite
 
 MART = Table(
     "exchange_rates",
@@ -25,9 +28,10 @@ MART = Table(
     },
     time="rate_timestamp",
 )
+SERIES = ("source", "currency_pair", "rate_type")
 
-# What a correction changes in a satellite row, in the order in which corrections are compared.
-CORRECTED_COLUMNS = ("rate_value", "rate_date")
+# Aggregates quotes within each series, given the columns that tell the series apart.
+Reduction = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 def exact_sum(rate: str) -> Column:
@@ -40,17 +44,6 @@ def complete_quotes(history: DataFrame) -> DataFrame:
     return history.where(" AND ".join(f"{name} IS NOT NULL" for name in MART.columns))
 
 
-def corrected_satellite(tables: Tables) -> DataFrame:
-    """The satellite with the best correction of each observation applied."""
-    satellite = tables.read(SATELLITE)
-    if not tables.has_rows(SATELLITE_CORRECTIONS):
-        return satellite
-    corrections = tables.read(SATELLITE_CORRECTIONS).groupBy(*SATELLITE.key)
-    best = corrections.agg(F.max(F.struct(*CORRECTED_COLUMNS)).alias("best"))
-    corrected = {name: F.coalesce(f"best.{name}", name) for name in CORRECTED_COLUMNS}
-    return SATELLITE.conform(lookup_join(satellite, best, SATELLITE.key, "left").withColumns(corrected))
-
-
 @dataclass(frozen=True)
 class Vault:
     """The four vault tables, and the conventions that they follow."""
@@ -92,3 +85,17 @@ class Vault:
     def quotes(self) -> DataFrame:
         """The :func:`complete_quotes` of the :meth:`history`."""
         return complete_quotes(self.history())
+
+    def reduced_quotes(self, reduce: Reduction) -> DataFrame:
+        """The :meth:`quotes` after a reduction, in one piece per series or several that the caller merges.
+
+        If the link is too large to broadcast, the satellite is reduced per link first and named afterwards,
+        so that it is never shuffled whole.
+        """
+        names = self.named_links().select("link_hk", "currency_pair", "rate_type").dropna()
+        if fits_broadcast(names):
+            return reduce(self.quotes(), SERIES)
+        rates = self.satellite.selectExpr(
+            "link_hk", "record_source AS source", "rate_value AS rate", "rate_date", "rate_timestamp"
+        )
+        return reduce(rates.dropna(), ["link_hk", "source"]).join(names, "link_hk").drop("link_hk")

@@ -12,13 +12,24 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratevault.model import BUY, INGESTED_FILES, LINK, REJECTED_FETCHES, SATELLITE, SELL, UNLOADABLE_ROWS, VAULT_TABLES
+from ratevault.model import (
+    BUY,
+    INGESTED_FILES,
+    LINK,
+    RECOVERED_FETCHES,
+    REJECTED_FETCHES,
+    SATELLITE,
+    SELL,
+    UNLOADABLE_ROWS,
+    VAULT_TABLES,
+)
 from ratevault.operators.joins import lookup_join, union_all
 from ratevault.operators.sizes import fits_broadcast
 from ratevault.sources.scratch import materialize, scratch_scope
 from ratevault.sources.store import Store, Tables
 from ratevault.sources.tables import InputFolder, Table
 from ratevault.vault.feeds import FEEDS, Feed
+from ratevault.vault.marks import kept_marks, kept_marks_table
 from ratevault.vault.mart import Vault
 
 REMOVED_REPEATS = Table("removed_repeats", {**SATELLITE.columns, "kept_hk": "string", "values_differ": "boolean"})
@@ -41,7 +52,7 @@ RELINKED_RATES = Table(
     dict.fromkeys(("exchange_rate_hk", "source", "old_link_hk", "new_link_hk", "currency_pair", "rate_type"), "string"),
 )
 
-_CARRIED_WITH_STAGE = (INGESTED_FILES, REJECTED_FETCHES, UNLOADABLE_ROWS)
+_CARRIED_WITH_STAGE = (INGESTED_FILES, RECOVERED_FETCHES, REJECTED_FETCHES, UNLOADABLE_ROWS)
 
 
 def consolidate(vault: Vault, target: Store) -> Vault:
@@ -50,7 +61,7 @@ def consolidate(vault: Vault, target: Store) -> Vault:
     Corrections are folded into the satellite, so the new vault is read without joining them.
     """
     by_time = vault.satellite.repartitionByRange("rate_timestamp", "exchange_rate_hk", "link_hk")
-    _write(target, "consolidate", replace(vault, satellite=by_time), {})
+    write_vault(target, "consolidate", replace(vault, satellite=by_time), {})
     return Vault.of(target.snapshot())
 
 
@@ -76,7 +87,7 @@ def remove_repeats(vault: Vault, target: Store) -> DataFrame:
     )
     stays = F.col("kept_hk").isNull() | (F.col("kept_hk") == F.col("exchange_rate_hk"))
     cleaned = replace(vault, satellite=rows.where(stays))
-    _write(target, "remove repeats", cleaned, {REMOVED_REPEATS: rows.where(~stays)})
+    write_vault(target, "remove repeats", cleaned, {REMOVED_REPEATS: rows.where(~stays)})
     return target.read(REMOVED_REPEATS)
 
 
@@ -113,7 +124,7 @@ def rekey(vault: Vault, target: Store, delimiter: str = "|") -> DataFrame:
         UNKEYED_LINKS: links.where(~is_named),
         UNKEYED_RATES: rates.where(~has_key),
     }
-    _write(target, f"rekey with {delimiter}", rekeyed, reports)
+    write_vault(target, f"rekey with {delimiter}", rekeyed, reports)
     return target.read(KEY_MAP)
 
 
@@ -130,7 +141,7 @@ def restate_dates(vault: Vault, target: Store, business_zone: str) -> DataFrame:
     restated = replace(vault, satellite=satellite, conventions=conventions)
     moved = rows.where("business_date IS NOT NULL AND business_date IS DISTINCT FROM rate_date")
     report = moved.withColumnsRenamed({"record_source": "source", "rate_date": "old_rate_date"})
-    _write(target, f"restate dates in {business_zone}", restated, {RESTATED_DATES: report})
+    write_vault(target, f"restate dates in {business_zone}", restated, {RESTATED_DATES: report})
     return target.read(RESTATED_DATES)
 
 
@@ -156,22 +167,27 @@ def relink_orphans(vault: Vault, target: Store) -> DataFrame:
     satellite = lookup_join(vault.satellite, link_keys, "link_hk", "left_semi").unionByName(repaired)
     names = {"record_source": "source", "link_hk": "old_link_hk"}
     report = tried.where("found IS NOT NULL").withColumnsRenamed(names)
-    _write(target, "relink orphans", replace(vault, satellite=satellite), {RELINKED_RATES: report})
+    write_vault(target, "relink orphans", replace(vault, satellite=satellite), {RELINKED_RATES: report})
     return target.read(RELINKED_RATES)
 
 
-def carry_over(old: Tables, target: Store, feeds: Sequence[Feed] = FEEDS) -> None:
+def carry_over(old: Tables, target: Store, feeds: Sequence[Feed] = FEEDS, *, keep_marks: bool = True) -> None:
     """Give a migrated vault the old one's stage and quarantines, so that its next refresh goes on from there.
 
     Parquet stages of other tools are adopted instead of copied, since those keep writing to them.
+    Tables that the migration has written itself are left as they are. ``keep_marks`` also carries the
+    marks that are set aside for a waiting feed.
     """
-    tables = list(filter(old.has_rows, (*(feed.stage for feed in feeds), *_CARRIED_WITH_STAGE)))
+    migrated = target.snapshot()
+    of_feeds = (table for feed in feeds for table in (feed.stage, feed.archive, feed.absorbed.files))
+    tables = [table for table in (*of_feeds, *_CARRIED_WITH_STAGE) if old.has_rows(table)]
+    tables = [table for table in tables if table.name not in migrated.commits[0].parts]
+    adopted = [(table, path) for table in tables for path in outside_paths(old, table)]
     if isinstance(old, InputFolder):
         copied = {table: old.read(table) for table in tables if old.is_dump(table)}
-        adopted = [(table, *old.paths(table)) for table in tables if table not in copied]
     else:
         copied = {table: old.read_own(table) for table in tables}
-        adopted = [(table, path) for table in tables for path in old.adopted_paths(table)]
+    copied |= {kept_marks_table(feed): marks for feed in feeds if (marks := kept_marks(old, feed)) and keep_marks}
 
     with target.draft(label="carry over") as draft:
         if not draft.is_repeat:
@@ -181,7 +197,15 @@ def carry_over(old: Tables, target: Store, feeds: Sequence[Feed] = FEEDS) -> Non
             draft.adopt(table, path)
 
 
-def _write(target: Store, migration: str, vault: Vault, reports: Mapping[Table, DataFrame]) -> None:
+def outside_paths(tables: Tables, table: Table) -> list[str]:
+    """The Parquet folders of a table that other tools write."""
+    if isinstance(tables, InputFolder):
+        return tables.paths(table) if tables.has_rows(table) and not tables.is_dump(table) else []
+    return tables.adopted_paths(table)
+
+
+def write_vault(target: Store, migration: str, vault: Vault, reports: Mapping[Table, DataFrame]) -> None:
+    """Commit a vault and further tables to an empty warehouse, unless this migration has done so before."""
     with target.draft(label=migration) as draft:
         if draft.is_repeat:
             return

@@ -2,36 +2,23 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratevault.concurrency import map_together
-from ratevault.functions.utc import instant
 from ratevault.model import SATELLITE
 from ratevault.operators.joins import union_all
 from ratevault.sources.store import Draft, Tables
-from ratevault.sources.tables import Table
 from ratevault.vault.feeds import FEEDS, Feed
-from ratevault.vault.load import load_pending
+from ratevault.vault.jobs import run_ingest, run_load, run_publish
 from ratevault.vault.mart import exact_sum
-from ratevault.vault.stage import ingest
 from ratevault.vault.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
-# One row per table that a step wrote to. A failed step has one row, whose outcome is 'failed'.
-RUN_LOG = Table(
-    "run_log",
-    {"load_time": "timestamp", "step": "string", "outcome": "string", "table_name": "string", "row_count": "bigint"},
-)
-_LOG_ENTRY = pa.schema({"step": "string", "outcome": "string", "table_name": "string", "row_count": "int64"})
-
 
 class RefreshFailed(RuntimeError):
     """Some steps of a refresh failed. All others are committed, and the mart shows them."""
@@ -45,17 +32,6 @@ class Step:
     written: Draft | None = None
     error: Exception | None = None
 
-    def log_entries(self) -> list[dict]:
-        """This step's rows for the ``RUN_LOG``; none if it changed nothing."""
-        if self.written is None:
-            return [{"step": self.name, "outcome": "failed"}]
-        counts = self.written.row_counts
-        return [
-            {"step": self.name, "outcome": "committed", "table_name": table, "row_count": rows}
-            for table, rows in counts.items()
-            if any(counts.values())
-        ]
-
 
 @dataclass(frozen=True)
 class Refresh:
@@ -83,48 +59,37 @@ class Refresh:
 
 
 def refresh(warehouse: Warehouse, landing: Tables, load_time: datetime, feeds: Sequence[Feed] = FEEDS) -> Refresh:
-    """Bring the warehouse up to date with the payloads in ``landing``. A rerun changes nothing.
+    """Bring the warehouse up to date with the payloads in ``landing``. A rerun adds only to the run log.
 
-    A feed that fails does not hold back the others: they are loaded and published first, and then
-    :class:`RefreshFailed` is raised.
+    A feed is loaded only after its own ingestion has succeeded. One that fails does not hold back the
+    others: they are loaded and published, and then :class:`RefreshFailed` is raised. The failed feed
+    keeps its marks, so a rerun after the repair ends with the same mart as a clean run.
     """
 
     def ingest_feed(feed: Feed) -> Step:
-        return _attempt(f"ingest {feed.name}", lambda: ingest(warehouse, feed, landing))
+        return _attempt(f"ingest {feed.name}", partial(run_ingest, warehouse, feed, landing))
 
-    steps = map_together(warehouse.spark, ingest_feed, feeds) + _load_feeds(warehouse, load_time, feeds)
-    _record(warehouse, load_time, steps)
+    steps = map_together(warehouse.spark, ingest_feed, feeds)
+    if ingested := [feed for feed, step in zip(feeds, steps) if step.written]:
+        steps += _load_feeds(warehouse, load_time, ingested)
     warehouse.create_schemas(feeds)
-    view = warehouse.publish_mart()
+    mart = run_publish(warehouse)
     if failed := [step for step in steps if step.error]:
         raise RefreshFailed(f"failed to {', '.join(step.name for step in failed)}") from failed[0].error
-    return Refresh(warehouse, steps, warehouse.spark.table(view))
+    return Refresh(warehouse, steps, mart)
 
 
 def _load_feeds(warehouse: Warehouse, load_time: datetime, feeds: Sequence[Feed]) -> list[Step]:
-    """Load all feeds in one commit; if that fails, each by itself from the same marks."""
-    before = warehouse.snapshot()
-    together = _attempt("load", lambda: load_pending(warehouse, load_time, feeds, as_of=before))
+    """Load all feeds in one commit; if that fails, each by itself."""
+    together = _attempt("load", partial(run_load, warehouse, load_time, feeds))
     if together.written or len(feeds) == 1:
         return [together]
-
-    def load_feed(feed: Feed) -> Step:
-        return _attempt(f"load {feed.name}", lambda: load_pending(warehouse, load_time, [feed], as_of=before))
-
-    return [load_feed(feed) for feed in sorted(feeds, key=lambda feed: feed.precedence)]
+    in_turn = sorted(feeds, key=lambda feed: feed.precedence)
+    return [_attempt(f"load {feed.name}", partial(run_load, warehouse, load_time, [feed])) for feed in in_turn]
 
 
 def _attempt(name: str, work: Callable[[], Draft]) -> Step:
     try:
         return Step(name, written=work())
     except Exception as error:
-        log.exception("refresh step '%s' failed", name)
         return Step(name, error=error)
-
-
-def _record(warehouse: Warehouse, load_time: datetime, steps: Sequence[Step]) -> None:
-    entries = [entry for step in steps for entry in step.log_entries()]
-    if entries:
-        rows = warehouse.spark.createDataFrame(pa.Table.from_pylist(entries, _LOG_ENTRY))
-        with warehouse.draft() as draft:
-            draft.write({RUN_LOG: rows.withColumn("load_time", instant(load_time)).coalesce(1)})

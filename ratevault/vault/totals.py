@@ -15,7 +15,7 @@ from ratevault.sources.store import Draft, Snapshot
 from ratevault.sources.tables import Table
 from ratevault.vault.feeds import FEEDS, Feed, read_stages
 from ratevault.vault.marks import SOURCE_MARKS
-from ratevault.vault.mart import Vault, exact_sum
+from ratevault.vault.mart import SERIES, Vault, exact_sum
 
 
 def inventory(vault: Vault) -> DataFrame:
@@ -91,6 +91,21 @@ def link_totals(warehouse: Snapshot, load: Draft) -> DataFrame:
     return links.where("link_hk IS NOT NULL AND row_count > 0")
 
 
+def series_growth(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per series of two readings of the mart: the rows in each, and the sum and last time of the second."""
+    readings = [before.selectExpr(*SERIES, "false AS is_after"), after.withColumn("is_after", F.lit(True))]
+    return (
+        union_all(readings)
+        .groupBy(*SERIES)
+        .agg(
+            F.count_if(~F.col("is_after")).alias("rows_before"),
+            F.count_if("is_after").alias("rows_after"),
+            exact_sum("rate").alias("rate_sum"),
+            F.max("rate_timestamp").alias("last_timestamp"),
+        )
+    )
+
+
 def _series_totals(satellite: DataFrame, warehouse: Snapshot, feeds: Sequence[Feed]) -> DataFrame:
     """Totals per series. Names come from the stage, since series that hash alike share one link row."""
     totals = satellite.groupBy(F.col("record_source").alias("exchange_name"), "link_hk").agg(

@@ -7,24 +7,14 @@ from ratevault.operators.sizes import fits_broadcast
 from ratevault.operators.skew import hot_group_hashes, salt_count
 from ratevault.sources.store import Snapshot
 from ratevault.sources.tables import Table
-from ratevault.vault.mart import CORRECTED_COLUMNS
+from ratevault.vault.corrections import corrected_sql
 
 
 def table_sql(snapshot: Snapshot, table: Table) -> str:
     """A stage or vault table; the satellite is read as corrected."""
     if table is not SATELLITE:
         return _files_sql(snapshot, table)
-    key = ", ".join(table.key)
-    corrected = {name: f"coalesce(best.{name}, {name}) AS {name}" for name in CORRECTED_COLUMNS}
-    return f"""
-        SELECT {", ".join(corrected.get(name, name) for name in table.columns)}
-        FROM ({_files_sql(snapshot, table)})
-        LEFT JOIN (
-            SELECT {key}, max(struct({", ".join(CORRECTED_COLUMNS)})) AS best
-            FROM ({_files_sql(snapshot, SATELLITE_CORRECTIONS)})
-            GROUP BY {key}
-        ) USING ({key})
-    """
+    return corrected_sql(*(f"({_files_sql(snapshot, each)})" for each in (SATELLITE, SATELLITE_CORRECTIONS)))
 
 
 def mart_sql(snapshot: Snapshot) -> str:

@@ -4,17 +4,23 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 from ratevault.concurrency import map_together
 from ratevault.model import SATELLITE_CORRECTIONS, VAULT_TABLES
-from ratevault.sources.store import Snapshot, Store
+from ratevault.operators.joins import union_all
+from ratevault.sources.spans import Span
+from ratevault.sources.store import Draft, Snapshot, Store
 from ratevault.sources.tables import InputFolder, Table
+from ratevault.sources.targets import open_target
+from ratevault.vault.conventions import CONVENTIONS, Conventions
 from ratevault.vault.feeds import FEEDS, Feed
 from ratevault.vault.mart import MART, Vault
+from ratevault.vault.serving import MART_ADDRESSES, SERVED_TABLES, update_served_mart
 from ratevault.vault.views import mart_sql, table_sql
 
 log = logging.getLogger(__name__)
@@ -32,6 +38,23 @@ class Warehouse(Store):
             raise ValueError(f"not a valid warehouse name: {name!r}")
         super().__init__(spark, location)
         self.name = name
+        self.mart_view = f"{name}_mart.{MART.name}"
+
+    @contextmanager
+    def draft(self, label: str | None = None, as_of: Snapshot | None = None) -> Iterator[Draft]:
+        """As for any store; afterwards, work on the vault is passed on to the addresses of :meth:`serve_mart`."""
+        with super().draft(label, as_of) as draft:
+            yield draft
+        touches_vault = draft.is_repeat or any(table.name in draft.row_counts for table in SERVED_TABLES)
+        if touches_vault and (snapshot := self.snapshot()).has_rows(MART_ADDRESSES):
+            for target, path in snapshot.read(MART_ADDRESSES).collect():
+                update_served_mart(self, open_target(self.spark, target, path))
+
+    def start_vault(self, conventions: Conventions) -> None:
+        """Have a vault that does not exist yet follow these conventions. An existing one keeps its own."""
+        with self.draft() as draft:
+            if not _has_vault(draft.before):
+                draft.write(conventions.to_store(self.spark))
 
     def vault(self) -> Vault:
         """A consistent view of the vault as it is now."""
@@ -41,12 +64,16 @@ class Warehouse(Store):
         """Build on those of the tables that an input folder has. They are read in place and never written to.
 
         Stages add up, but two vaults would hold the same keys twice. So a warehouse that already has
-        a vault, such as a migrated copy of the folder's, keeps to that one.
+        a vault, such as a migrated copy of the folder's, keeps to that one. Of a stage that it has
+        archived or rewritten, it copies the rows that are new.
         """
         with self.draft() as draft:
-            has_vault = any(map(draft.before.has_rows, VAULT_TABLES))
+            has_vault = _has_vault(draft.before)
+            taken_over = {feed.stage: feed for feed in FEEDS if draft.before.has_rows(feed.absorbed.files)}
             for table in filter(folder.has_rows, tables):
-                if not (has_vault and table in VAULT_TABLES):
+                if table in taken_over:
+                    _absorb(draft, taken_over[table], folder.paths(table))
+                elif not (has_vault and table in VAULT_TABLES):
                     draft.adopt(table, *folder.paths(table))
                 elif table.path_in(str(folder.location)) not in draft.before.adopted_paths(table):
                     log.warning("%s has a vault, so %s in %s is not used", self.location, table.name, folder.location)
@@ -65,9 +92,21 @@ class Warehouse(Store):
     def publish_mart(self) -> str:
         """Create or replace the view ``<name>_mart.exchange_rates``, newest first, and return its name."""
         snapshot = self._create_tables([*VAULT_TABLES, SATELLITE_CORRECTIONS])
-        view = f"{self._create_schema('mart')}.{MART.name}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {mart_sql(snapshot)}")
-        return view
+        self._create_schema("mart")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.mart_view} AS {mart_sql(snapshot)}")
+        return self.mart_view
+
+    def serve_mart(self, target: str) -> str:
+        """Copy the mart to a named target, have every later load update it there, and return its address.
+
+        A target that has no path in the settings lies under ``exports`` in the warehouse.
+        """
+        store = open_target(self.spark, target, default_path=f"{self.location}/exports/{target}")
+        with self.draft() as draft:
+            address = MART_ADDRESSES.single_row(self.spark, target, str(store.location))
+            draft.write({MART_ADDRESSES: address.subtract(draft.before.read(MART_ADDRESSES))})
+        update_served_mart(self, store)
+        return str(store.location)
 
     def _create_tables(self, tables: Iterable[Table]) -> Snapshot:
         """Create the missing tables as empty Parquet folders with their declared types."""
@@ -84,3 +123,14 @@ class Warehouse(Store):
         if found != folder:
             raise ValueError(f"schema {schema} is in use at {found}; give this warehouse another name")
         return schema
+
+
+def _has_vault(snapshot: Snapshot) -> bool:
+    return any(map(snapshot.has_rows, (*VAULT_TABLES, CONVENTIONS)))
+
+
+def _absorb(draft: Draft, feed: Feed, paths: list[str]) -> None:
+    rows, files = feed.absorbed.unread(draft.before, paths)
+    span = Span.scan(rows, "staged_at")
+    held = union_all(draft.before.read(table, span) for table in (feed.stage, feed.archive))
+    draft.write({feed.stage: rows.join(held, "rid", "left_anti"), feed.absorbed.files: files})

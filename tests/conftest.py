@@ -73,3 +73,14 @@ def frame(spark: SparkSession, tmp_path) -> Callable[[Table, list[tuple]], DataF
         return InputFolder(spark, str(tmp_path)).read(table)
 
     return write_and_read
+
+
+@pytest.fixture
+def stage(warehouse, tmp_path):
+    """Appends rows to a stage table of the warehouse."""
+
+    def append(table: Table, *rows: tuple) -> None:
+        add_rows(tmp_path / "input", table, rows)
+        warehouse.adopt(InputFolder(warehouse.spark, str(tmp_path / "input")), [table])
+
+    return append

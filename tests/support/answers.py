@@ -36,7 +36,7 @@ def _sql(statement: str, data_dir: str) -> list[tuple]:
     return rows_of(run_sql(expand(statement), data_dir))
 
 
-def _refreshed_totals(data_dir: str) -> list[tuple]:
+def refreshed_totals(data_dir: str) -> list[tuple]:
     with tempfile.TemporaryDirectory() as folder:
         for table in (*VAULT_TABLES, *(feed.stage for feed in FEEDS)):
             add_file(folder, table, pq.read_table(table.path_in(data_dir)))
@@ -171,6 +171,7 @@ _ANSWERS: dict[str, Callable[[str], Iterable[tuple]]] = {
     "reference_feed_end_to_end": partial(brute_force.mart, feed=REFERENCE_FEED),
     "stream_cash_pages_to_stage": partial(brute_force.staged, feed=CASH_FEED),
     "stream_reference_documents_to_mart": partial(brute_force.mart, feed=REFERENCE_FEED),
+    "stream_cash_pages_to_mart": partial(brute_force.mart, feed=CASH_FEED),
     "retry_rejected_pages": brute_force.recovered,
     "page_rate_board": brute_force.rate_board,
     "web_page_link_texts": brute_force.link_texts,
@@ -180,7 +181,7 @@ _ANSWERS: dict[str, Callable[[str], Iterable[tuple]]] = {
     "backfill_reference_history": _backfilled_history,
     "extraction_health": brute_force.extraction_health,
     "misread_reference_rates": brute_force.misread_rates,
-    "refresh_warehouse": _refreshed_totals,
+    "refresh_warehouse": refreshed_totals,
 }
 
 _SPREADS = "SELECT currency_pair, (sell_rate - buy_rate)::DOUBLE / buy_rate::DOUBLE FROM $two_sided"

@@ -97,7 +97,12 @@ def recovered(data_dir: str) -> list[tuple]:
     """Like :func:`staged`, for the pages that yield a quote only when any amount tier will do."""
     faulty = (fetch for fetch, outcome in _outcomes(data_dir, CASH_FEED) if outcome in ("too_few_links", "bad_number"))
     retried = ((fetch, _cash_values(fetch, tier="")) for fetch in faulty)
-    return [(*fetch[:4], *values) for fetch, values in retried if isinstance(values, tuple)]
+    return [(*fetch[:4], *values, _first_address(fetch)) for fetch, values in retried if isinstance(values, tuple)]
+
+
+def _first_address(fetch: Fetch) -> str:
+    wanted = f"/detailed/{fetch.currency_code[:3].lower()}?tab="
+    return next(address for address, _ in anchors(fetch.payload) if wanted in address)
 
 
 def mart(data_dir: str, feed: Feed) -> list[tuple]:

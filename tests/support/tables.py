@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Iterable
 from datetime import date, datetime
 from decimal import Decimal
@@ -43,6 +44,13 @@ def add_file(folder: str | Path, table: Table, rows: pa.Table) -> None:
     (directory / "_incoming").rename(directory / f"{uuid4().hex}.parquet")
 
 
+def corrupt_in_place(file: Path) -> None:
+    """Deliberately make a file unreadable for a test; its size and time stay."""
+    before = file.stat()
+    file.write_bytes(b"\xff" * before.st_size)
+    os.utime(file, ns=(before.st_mtime_ns, before.st_mtime_ns))
+
+
 def md5(*texts: str) -> str:
     return hashlib.md5("".join(texts).encode()).hexdigest()
 
@@ -65,9 +73,14 @@ def reference_row(staged_at: str, rate_date: str, rate: str, source: str = "bank
 
 
 def fetch_row(
-    fetch_id: int, fetched_at: str, payload: str | None, status: int | None = 200, source: str = "desk"
+    fetch_id: int,
+    fetched_at: str,
+    payload: str | None,
+    status: int | None = 200,
+    source: str = "desk",
+    pair: str = "DOVKAV",
 ) -> tuple:
-    return fetch_id, at(fetched_at), at(fetched_at), source, "DOVKAV", "https://rates.example/", status, payload
+    return fetch_id, at(fetched_at), at(fetched_at), source, pair, "https://rates.example/", status, payload
 
 
 def page(purchase: str, sale: str) -> str:

@@ -6,35 +6,24 @@ from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
-import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ratevault.model import CASH_STAGE, LINK, PAIR_HUB, REFERENCE_STAGE, SATELLITE, UNLOADABLE_ROWS, VAULT_TABLES
 from ratevault.quality.stage import LOAD_AUDIT, audit_load
 from ratevault.quality.vault import key_audit, orphans
 from ratevault.sources.store import Draft
-from ratevault.sources.tables import InputFolder, Table
+from ratevault.sources.tables import Table
 from ratevault.vault import load
 from ratevault.vault.feeds import CASH_FEED, REFERENCE_FEED, read_stages
 from ratevault.vault.marks import source_marks, take_marks
 from ratevault.vault.warehouse import Warehouse
 from tests.support.compare import assert_rows, rows_of
-from tests.support.tables import add_rows, at, cash_row, reference_row
+from tests.support.tables import at, cash_row, corrupt_in_place, reference_row
 
 MONDAY, TUESDAY, WEDNESDAY = at("2024-02-05"), at("2024-02-06"), at("2024-02-07")
 
 
-@pytest.fixture
-def stage(warehouse, tmp_path):
-    """Appends rows to a stage table of the warehouse."""
-
-    def append(table: Table, *rows: tuple) -> None:
-        add_rows(tmp_path / "input", table, rows)
-        warehouse.adopt(InputFolder(warehouse.spark, str(tmp_path / "input")), [table])
-
-    return append
-
-
 def marks(warehouse: Warehouse) -> dict:
     return dict(rows_of(source_marks(warehouse.read(SATELLITE))))
 
@@ -99,13 +88,51 @@ def test_a_source_that_fails_a_strict_load_leaves_no_row_and_stays_pending(wareh
     stage(REFERENCE_STAGE, reference_row("2024-02-04", "2024-02-05", "3", "both"))
 
     load.load_strictly(warehouse, MONDAY)
-    assert rates(warehouse) == [1, 2, 3]
+    assert (rates(warehouse), marks(warehouse)) == ([1, 2], {"desk": MONDAY})
     assert_rows(warehouse.read(PAIR_HUB).select("currency_pair_id"), [("DOVKAV",)])
-    assert_rows(warehouse.read(LINK).select("record_source"), [("desk",), ("desk",), ("both",)])
+    for table in VAULT_TABLES:
+        assert set(rows_of(warehouse.read(table).select("record_source", "load_date"))) == {("desk", MONDAY)}
+    outcomes = warehouse.read(load.LOAD_OUTCOMES).where("source = 'both'").select("feed", "outcome")
+    assert_rows(outcomes, [("cash", "key_conflict"), ("reference", "rolled_back")])
     load.load_pending(warehouse, TUESDAY)
     assert rates(warehouse) == [1, 2, 3, 5, 6, 8, 8, 9, 9]
 
 
+def test_a_second_load_opens_no_finished_file_of_an_adopted_stage(warehouse, stage, tmp_path):
+    stage(CASH_STAGE, cash_row("2024-02-04", "1", "2"))
+    load.load_pending(warehouse, MONDAY)
+    corrupt_in_place(*tmp_path.glob("input/*/*.parquet"))
+
+    stage(CASH_STAGE, cash_row("2024-02-05 12:00", "3", "4"), cash_row("2020-01-01", "5", "6", "new desk"))
+    load.load_pending(warehouse, TUESDAY)
+    assert rates(warehouse) == [1, 2, 3, 4, 5, 6]
+
+
+def test_a_load_without_over_long_names_scans_the_stage_twice(warehouse, stage, monkeypatch):
+    stage(CASH_STAGE, cash_row("2024-02-04", "1", "2"))
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, path: str) -> None:
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    load.load_pending(warehouse, MONDAY)
+    assert "".join(plans).count("Relation [rid#") == 2
+
+
+def test_a_feed_that_is_loaded_later_loses_no_row_of_a_shared_source(warehouse, stage):
+    stage(CASH_STAGE, cash_row("2024-02-04", "1", "2", "both"))
+    for day, load_time in (("2024-02-04", MONDAY), ("2024-02-05 16:00", TUESDAY)):
+        stage(REFERENCE_STAGE, reference_row(day, "2024-02-06", "3", "both"))
+        load.load_pending(warehouse, load_time, [REFERENCE_FEED])
+    load.load_pending(warehouse, WEDNESDAY, [CASH_FEED])
+    assert rates(warehouse) == [1, 2, 3, 3]
+
+    stage(CASH_STAGE, cash_row("2024-02-06", "4", "5", "both"))
+    assert load.load_pending(warehouse, WEDNESDAY, [CASH_FEED]).read(SATELLITE).isEmpty()
+
+
 def test_onboarding_leaves_known_sources_alone(warehouse, stage):
     stage(CASH_STAGE, cash_row("2024-02-04", "1", "2"))
     load.load_pending(warehouse, MONDAY)

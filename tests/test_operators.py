@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratevault.operators.asof import as_of_join
-from ratevault.operators.graphs import connected_components, distinct_cliques, neighbour_counts
+from ratevault.operators.graphs import connected_components, distinct_cliques, match_in_blocks, neighbour_counts
 from ratevault.operators.joins import lookup_join, narrow_history
 from ratevault.operators.ordered import SLICE, OrderedGroups
 from ratevault.operators.ranks import medians, with_rank
@@ -243,3 +243,20 @@ def test_neighbours_in_overlapping_cliques_count_once(spark, small_clique):
     present = stored(spark, [(n, node) for n, meeting in enumerate(meetings) for node in meeting * 2], "meeting", "who")
     counts = neighbour_counts(distinct_cliques(present, "who", ["meeting"]), small_clique)
     assert_rows(counts, [(node, len(met) - 1) for node, met in neighbours.items() if len(met) > 1])
+
+
+def test_many_overlapping_large_cliques_are_counted_exactly_in_blocks(spark):
+    random = Random(4)
+    meetings = [random.sample(range(400), 60) for _ in range(12)]
+    meetings += [meeting[:30] for meeting in meetings]
+    present = stored(spark, [(n, node) for n, meeting in enumerate(meetings) for node in meeting], "meeting", "who")
+    counts = neighbour_counts(distinct_cliques(present, "who", ["meeting"]), block=8)
+    nodes = set().union(*meetings)
+    assert_rows(counts, [(node, len(set().union(*(met for met in meetings if node in met))) - 1) for node in nodes])
+
+
+def test_no_block_of_the_cohort_join_holds_a_whole_clique(spark):
+    seats = spark.range(200).selectExpr("'clique' AS clique", "id AS cohort")
+    pairs = match_in_blocks(seats, seats.toDF("clique", "other_cohort"), block=20)
+    sizes = [size for *_, size in pairs.groupBy("row", "column").count().collect()]
+    assert sum(sizes) == pairs.select("cohort", "other_cohort").distinct().count() == 200**2 > 25 * max(sizes)

@@ -21,6 +21,13 @@ def test_case_spaces_and_foreign_letters_make_variants_of_the_most_used_name(spa
     assert_rows(found, [("currency_pair", name, 1, "DOVKAV", 2) for name in variants])
 
 
+def test_case_and_white_space_beyond_ascii_make_variants(spark, frame):
+    variants = {"БАНК": "банк", "CAFÉ": "café", "desk\N{NO-BREAK SPACE}": "desk", "\N{EM SPACE}kiosk\n": "kiosk"}
+    sources = [*variants, *variants.values(), *variants.values(), "cafe"]
+    stage = frame(CASH_STAGE, [cash_row("2024-02-01", "1", "2", source) for source in sources])
+    assert_rows(name_variants(MART.empty(spark), {CASH_FEED: stage}).select("name", "usual_name"), variants.items())
+
+
 def test_a_changed_layout_breaks_an_extraction_but_an_outage_does_not(frame):
     good, moved = page("1", "2"), page("1", "2").replace("detailed", "moved")
     answers = {"redesigned": [good, moved, moved], "recovered": [moved, moved, good], "shaky": [moved, good, moved]}

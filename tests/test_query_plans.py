@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from itertools import takewhile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ratevault.model import CASH_STAGE, SATELLITE, VAULT_TABLES
@@ -36,11 +38,35 @@ def test_daily_closes_take_one_shuffle_and_no_sort(spark, sample_dir, plan_of):
 
 
 def test_large_links_are_salted_without_reading_more_columns(strained, odd_dir, plan_of):
-    plan = plan_of(reports.daily_rate_summary(strained, odd_dir))
+    plan = plan_of(reports.buy_sell_spread(strained, odd_dir))
     assert "Broadcast" not in plan and "_salt" in plan
     assert "exchange_rate_hk" not in columns_read(plan) and "load_date" not in columns_read(plan)
 
 
+@pytest.mark.parametrize("report", [reports.latest_rates, reports.daily_rate_summary, reports.rate_trend_lines])
+def test_the_satellite_is_aggregated_before_it_is_shuffled_to_a_large_link(strained, odd_dir, report):
+    lines = report(strained, odd_dir)._jdf.queryExecution().executedPlan().toString().splitlines()
+    scan = next(number for number, line in enumerate(lines) if "FileScan" in line and "rate_value" in line)
+    below_exchange = "".join(takewhile(lambda line: "Exchange" not in line, reversed(lines[:scan])))
+    assert "HashAggregate" in below_exchange and "Sort" not in below_exchange
+
+
+def test_only_days_with_corrections_are_joined_to_them(strained, odd_dir):
+    plan = loads.publish_rate_mart(strained, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    passed_through = re.search(r"(?s)Union(.*?)FileScan", plan)[1]
+    assert re.search("BroadcastHashJoin.*LeftAnti", passed_through) and "Exchange" not in passed_through
+
+
+def test_documents_are_parsed_once_to_find_misread_rates(spark, sample_dir, plan_of):
+    plan = plan_of(audits.misread_reference_rates(spark, sample_dir))
+    assert len(re.findall(r"\) ArrowEvalPython", plan)) == 1 and "Join" not in plan
+
+
+def test_the_preview_of_pending_rows_needs_no_writable_folder(spark, odd_dir, monkeypatch):
+    monkeypatch.delattr(DataFrameWriter, "parquet")
+    assert not audits.pending_stage_rows(spark, odd_dir).isEmpty()
+
+
 def test_totals_over_the_mart_view_neither_sort_nor_shuffle_the_satellite(spark, sample_dir, plan_of):
     plan = plan_of(loads.publish_rate_mart(spark, sample_dir).groupBy("rate_type").agg(F.sum("rate")))
     assert set(re.findall(r"\) (\w*Join)", plan)) == {"BroadcastHashJoin"} and "rangepartitioning" not in plan

@@ -11,16 +11,18 @@ import pytest
 
 from ratevault import cli
 from ratevault.model import CASH_PAGES, CASH_STAGE, REFERENCE_DOCUMENTS, REJECTED_FETCHES, SATELLITE, VAULT_TABLES
-from ratevault.plans import ingestion, loads
+from ratevault.plans import ingestion, loads, streams
 from ratevault.plans.workspace import workspace
 from ratevault.sources.tables import InputFolder
 from ratevault.vault.feeds import CASH_FEED, REFERENCE_FEED
+from ratevault.vault.jobs import RUN_LOG
 from ratevault.vault.load import load_pending
-from ratevault.vault.refresh import RUN_LOG, RefreshFailed, refresh
+from ratevault.vault.marks import SOURCE_MARKS
+from ratevault.vault.refresh import RefreshFailed, refresh
 from ratevault.vault.stage import ingest
 from ratevault.vault.warehouse import Warehouse
 from tests.support.compare import assert_rows, rows_of
-from tests.support.tables import add_file, add_rows, at, document, fetch_row, page
+from tests.support.tables import add_file, add_rows, at, cash_row, document, fetch_row, page
 
 MONDAY, TUESDAY = at("2024-02-05"), at("2024-02-06")
 
@@ -128,33 +130,87 @@ def test_a_load_does_not_open_stage_files_that_an_earlier_one_finished(warehouse
     assert_rows(warehouse.read(SATELLITE).select("rate_value"), [(1.5,), (2.5,), (3,), (4,)])
 
 
-def test_a_refresh_logs_its_counts_and_a_rerun_changes_no_file(warehouse, tmp_path, folder, landing):
+def test_a_refresh_logs_its_counts_and_a_rerun_adds_only_to_the_log(warehouse, tmp_path, folder, landing):
     given = files_in(folder)
     refresh(warehouse, landing, MONDAY)
     assert_rows(mart_rates(warehouse), [("buy", 1.5), ("sell", 2.5), ("reference", 2)])
-    logged = set(rows_of(warehouse.read(RUN_LOG).select("step", "table_name", "row_count")))
-    assert {("ingest cash", "rejected_fetches", 1), ("load", SATELLITE.name, 3)} <= logged
+    logged = set(rows_of(warehouse.read(RUN_LOG).select("job", "source", "written_rows", "rejected_rows")))
+    assert {("ingest_cash", "desk", 1, 1), ("load", "bank", 1, 0), ("load", None, 3, 0)} <= logged
     assert files_in(folder) == given
 
-    written = files_in(tmp_path)
+    written, version = files_in(tmp_path), warehouse.snapshot().version
     again = refresh(warehouse, landing, TUESDAY)
     assert_rows(again.summary().select("row_count", "added_rows"), [(1, 0)] * 3)
-    assert files_in(tmp_path) == written
+    rerun = warehouse.snapshot().since(version)
+    assert written.items() <= files_in(tmp_path).items()
+    assert {part.table for commit in rerun.commits for part in commit.parts.values() if part.rows} <= {
+        RUN_LOG.name,
+        SOURCE_MARKS.name,
+    }
+    outcomes = [("ingest_cash", "empty"), ("ingest_reference", "empty"), ("load", "empty"), ("publish", "succeeded")]
+    assert_rows(rerun.read(RUN_LOG).select("job", "outcome"), outcomes)
+
+
+def tear(folder, table):
+    """Add a deliberately corrupted file, made up for the test."""
+    add_rows(folder, table, [])
+    torn = folder / f"{table.name}.parquet" / "torn.parquet"
+    torn.write_text("not a Parquet file")
+    return torn
 
 
 @pytest.mark.parametrize(
-    ("table", "failed_steps"), [(CASH_PAGES, ["ingest cash"]), (CASH_STAGE, ["ingest cash", "load cash"])]
+    ("table", "failed_step", "failed_jobs"),
+    [(CASH_PAGES, "ingest cash", ["ingest_cash"]), (CASH_STAGE, "load cash", ["load", "load_cash"])],
 )
-def test_a_failing_feed_does_not_hold_back_the_other(warehouse, folder, landing, table, failed_steps):
-    # A deliberately corrupted file, made up for the test.
-    add_rows(folder, table, [])
-    (folder / f"{table.name}.parquet" / "torn.parquet").write_text("not a Parquet file")
+def test_a_failing_feed_does_not_hold_back_the_other(warehouse, folder, landing, table, failed_step, failed_jobs):
+    ingest(warehouse, CASH_FEED, landing)
+    tear(folder, table)
     warehouse.adopt(landing, [CASH_STAGE])
 
-    with pytest.raises(RefreshFailed, match=", ".join(failed_steps)):
+    with pytest.raises(RefreshFailed, match=f"failed to {failed_step}$"):
+        refresh(warehouse, landing, MONDAY)
+    assert mart_rates(warehouse) == [("reference", 2)]
+    failures = warehouse.read(RUN_LOG).where("outcome = 'failed' AND error LIKE '%torn.parquet%'")
+    assert_rows(failures.select("job"), zip(failed_jobs))
+
+
+def test_a_rerun_after_a_failed_ingestion_needs_no_backfill(warehouse, folder, landing):
+    add_rows(folder, CASH_STAGE, [cash_row("2024-02-03", "3", "4")])
+    add_rows(folder, CASH_PAGES, [fetch_row(3, "2024-02-04 10:00", page("5", "6"), source="bank")])
+    warehouse.adopt(landing, [CASH_STAGE])
+    torn = tear(folder, CASH_PAGES)
+    with pytest.raises(RefreshFailed):
         refresh(warehouse, landing, MONDAY)
     assert mart_rates(warehouse) == [("reference", 2)]
-    assert_rows(warehouse.read(RUN_LOG).where("outcome = 'failed'").select("step"), zip(failed_steps))
+
+    torn.unlink()
+    refresh(warehouse, landing, TUESDAY)
+    assert sorted(rate for _, rate in mart_rates(warehouse)) == [1.5, 2, 2.5, 3, 4, 5, 6]
+
+
+def test_named_and_numeric_references_in_an_address_are_alike(frame):
+    letters = ["\N{CYRILLIC SMALL LETTER O}", "&#1086;", "&ocy;"]
+    pages = [page("1", "2").replace("/dov", f"/d{letter}v") for letter in letters]
+    pair = "D\N{CYRILLIC CAPITAL LETTER O}VKAV"
+    landed = frame(CASH_PAGES, [fetch_row(number, "2024-02-04", text, pair=pair) for number, text in enumerate(pages)])
+    assert_rows(CASH_FEED.extract(landed).select("purchase_rate", "reason"), [(1, None)] * 3)
+
+
+@pytest.mark.parametrize(
+    "run",
+    [
+        loads.cash_feed_end_to_end,
+        loads.reference_feed_end_to_end,
+        streams.stream_cash_pages_to_mart,
+        streams.stream_reference_documents_to_mart,
+    ],
+)
+def test_names_that_run_together_keep_their_own_pairs_in_a_new_vault(spark, tmp_path, run):
+    series = [("Vx", "DOVKA"), ("x", "DOVKAV")]
+    for table, payload in {CASH_PAGES: page("1", "2"), REFERENCE_DOCUMENTS: document(("05.02.2024", "1"))}.items():
+        add_rows(tmp_path, table, [fetch_row(n, "2024-02-04", payload, 200, *names) for n, names in enumerate(series)])
+    assert set(rows_of(run(spark, str(tmp_path)).select("source", "currency_pair"))) == set(series)
 
 
 def test_a_missed_day_is_filled_once_from_a_later_answer_and_no_mark_moves(warehouse, folder, landing):

@@ -9,6 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from ratevault.concurrency import map_together
+from ratevault.sources.files import SharedPath
 from ratevault.sources.scratch import materialize, scratch_scope, shared_folder
 from ratevault.sources.spans import Span
 from ratevault.sources.store import CommitConflict, Store
@@ -162,3 +163,15 @@ def test_targets_come_from_settings_and_secrets_from_the_environment(spark, tmp_
     assert not any(b"not-a-real-token" in path.read_bytes() for path in tmp_path.rglob("*") if path.is_file())
     with pytest.raises(KeyError, match="unknown.path"):
         open_target(session, "unknown")
+
+
+def test_opening_a_store_reads_one_summary_per_binary_digit_of_its_age(spark, tmp_path, monkeypatch):
+    store = Store(spark, str(tmp_path))
+    for number in range(0b100101):
+        with store.draft(label=str(number)):
+            pass
+
+    read, read_text = [], SharedPath.read_text
+    monkeypatch.setattr(SharedPath, "read_text", lambda path: read.append(path) or read_text(path))
+    assert [commit.label for commit in Store(spark, str(tmp_path)).snapshot().commits] == list(map(str, range(0b100101)))
+    assert len(read) == 3

@@ -91,6 +91,34 @@ def test_a_late_quote_between_two_others_withdraws_their_alert(deliver):
     assert_rows(alerts.JUMP_ALERTS.current(tables).select("rate", "previous_rate"), [(210, 199)])
 
 
+@pytest.mark.parametrize("job", [boards.current_rates(), alerts.jump_alerts()], ids=lambda job: job.name)
+def test_a_batch_of_one_row_writes_only_its_own_series(deliver, job):
+    deliver(job, CASH_STAGE, *(cash_row("2024-02-01", "1", "2", f"desk {number}") for number in range(20)))
+    tables = deliver(job, CASH_STAGE, cash_row("2024-02-02", "3", "4", "desk 7"))
+    assert {part.rows for part in tables.commits[-1].parts.values()} == {2}
+
+
+def test_a_long_log_of_current_rates_is_folded(deliver, monkeypatch):
+    monkeypatch.setattr("ratevault.sources.upserts.MAX_LOG_PARTS", 2)
+    for day, source in enumerate(["a", "b", "a"], start=1):
+        tables = deliver(boards.current_rates(), REFERENCE_STAGE, reference_row(f"2024-02-0{day}", "2024-02-05", str(day), source))
+    assert len(tables.parts(boards.CURRENT_RATES.log)) == 1
+    assert_rows(boards.CURRENT_RATES.current(tables).select("source", "rate"), [("a", 3), ("b", 2)])
+
+
+def test_a_reference_row_revisits_only_its_own_pair(deliver, monkeypatch):
+    job, matched, match = enrich.enriched_quotes(), [], enrich._match
+    deliver(job, CASH_STAGE, *(cash_row("2024-02-02", "9", "12", pair=pair) for pair in ("DOVKAV", "ZIVKAV")))
+
+    def watched(quotes, *others):
+        matched.extend(rows_of(quotes.select("currency_code")))
+        return match(quotes, *others)
+
+    monkeypatch.setattr(enrich, "_match", watched)
+    deliver(job, REFERENCE_STAGE, reference_row("2024-02-01", "2024-02-02", "10"))
+    assert matched == [("DOVKAV",)]
+
+
 def test_a_late_failure_joins_two_outages(deliver):
     job = monitors.outages()
     apart = fetch_row(1, "2024-02-01 00:00", None, None), fetch_row(2, "2024-02-01 08:00", "", 503)
