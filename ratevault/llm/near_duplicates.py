@@ -6,7 +6,7 @@ yet. It takes two passes to cover every pair in every bucket:
 
 1. Each node goes to one tile with its likely copies. The leaders of large buckets visit all tiles
    of their members, so a million near copies are connected with about a million comparisons.
-2. Where a bucket still holds different components from different tiles, those nodes meet in
+2. Where a bucket still holds different components from different tiles, its nodes meet in
    further tiles. This is exact; its work is quadratic only in nodes that are alike but not linked.
 """
 
@@ -103,69 +103,50 @@ class _Search:
 
     def _connect_likely_copies(self) -> DataFrame:
         """The candidates with their ``home`` tile, and the ``component`` that the first pass finds."""
-        shards = self.candidates.groupBy("anchor").agg(self._shards(F.col("weight")).alias("shards"))
+        shards = self.candidates.groupBy("anchor").agg(self._shards(F.sum("weight")).alias("shards"))
         home = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), F.col("shards"))).alias("home")
         housed = lookup_join(self.candidates.drop("buckets"), shards, "anchor")
-        housed = materialize(housed.select("node", "weight", "anchor", "visitors", home))
+        housed = materialize(housed.select("node", "weight", "visitors", home))
         seats = housed.selectExpr("explode(array_append(visitors, node)) AS node", "home AS tile").distinct()
         links = self._verify(seats.selectExpr("node", "tile", "node AS component", "node AS side"))
-        placed = housed.selectExpr("node", "weight", "anchor", "home", "node AS component")
+        placed = housed.selectExpr("node", "weight", "home", "node AS component")
         return materialize(relabel(placed, "component", least_reachable(links)))
 
     def _connect_the_rest(self, placed: DataFrame) -> DataFrame | None:
         """Links between components from all pairs that the first pass left open, or None if it left none.
 
-        Nodes meet *party* by party. A heavy component is a party of its own and never meets itself.
+        An unsettled bucket is cut into shards, and every two shards form a tile. A heavy component
+        has shards of its own, which never meet each other. Buckets with the same members share tiles.
         """
-        weights = placed.groupBy("component").agg(F.sum("weight").alias("total"))
-        is_heavy = F.col("total") > self.tile_shingles / 8
-        party = F.when(is_heavy, F.xxhash64("component", F.lit(1))).otherwise(F.xxhash64("anchor")).alias("party")
-        parties = lookup_join(placed, weights, "component").select("node", "weight", "home", "component", party)
-        members = materialize(self.members.select("bucket", "node", "n_shingles").join(parties, "node"))
-
-        ranges = [
-            extreme(name).alias(f"{extreme.__name__}_{name}")
-            for name in ("component", "home", "n_shingles")
-            for extreme in (F.min, F.max)
-        ]
-        whole_buckets = members.groupBy("bucket").agg(*ranges)
-        unsettled = whole_buckets.where("min_component < max_component AND min_home < max_home").select("bucket")
-        members, measured = materialize_measured(lookup_join(members, unsettled, "bucket"), left=F.count("*"))
-        if not measured["left"]:
-            return None
-
-        present = members.groupBy("bucket", F.col("party").alias("other")).agg(*ranges)
-        percent = self.similarity.percent
-        may_link = (
-            "NOT (min_component = component AND max_component = component) AND NOT (min_home = home AND max_home = home)"
-            f" AND 100 * max_n_shingles >= {percent} * n_shingles AND 100 * n_shingles >= {percent} * min_n_shingles"
+        members = self.members.select("bucket", "node").join(placed, "node")
+        components = members.groupBy("bucket", "component").agg(
+            F.sum("weight").alias("weight"),
+            F.min("home").alias("first_home"),
+            F.max("home").alias("last_home"),
+            F.bit_xor(F.xxhash64("node")).alias("company"),
         )
-        wanted = lookup_join(members, present, "bucket").where(may_link)
-        meeting = F.xxhash64(F.least("party", "other"), F.greatest("party", "other")).alias("meeting")
-        side = F.expr("CASE WHEN party < other THEN -1 WHEN party > other THEN 1 ELSE 0 END AS side")
-        return self._verify(self._seat(materialize(wanted.select("node", "weight", "component", meeting, side).distinct())))
-
-    def _seat(self, wanted: DataFrame) -> DataFrame:
-        """Cut both sides of each meeting into shards, and make a tile of every shard with every opposite one."""
-        side, weight = F.col("side"), F.col("weight")
-        sizes = wanted.groupBy("meeting").agg(
-            self._shards(F.when(side <= 0, weight)).alias("lefts"), self._shards(F.when(side >= 0, weight)).alias("rights")
+        heavy_weight = F.when(F.col("weight") > self.tile_shingles / 2, F.col("weight"))
+        buckets = components.groupBy("bucket").agg(
+            ((F.count("*") > 1) & (F.min("first_home") < F.max("last_home"))).alias("is_unsettled"),
+            F.bit_xor("company").alias("company"),
+            F.max_by("component", heavy_weight).alias("heavy"),
+            self._shards(F.zeroifnull(F.max(heavy_weight))).alias("heavy_shards"),
+            self._shards(F.sum("weight") - F.zeroifnull(F.max(heavy_weight))).alias("shards"),
         )
-        seats = lookup_join(wanted, sizes.dropna(), "meeting").selectExpr(
+        unsettled, measured = materialize_measured(buckets.where("is_unsettled"), buckets=F.count("*"))
+        if not measured["buckets"]:
+            return None
+
+        seats = lookup_join(materialize(members), unsettled, "bucket").selectExpr(
             "*",
-            "pmod(xxhash64(node), IF(side < 0, lefts, rights)) AS own",
-            "explode(sequence(0, IF(side < 0, rights, lefts) - 1)) AS opposite",
-        )
-        own_first = "side < 0 OR side = 0 AND own < opposite"
-        return seats.selectExpr(
-            "node",
-            f"IF({own_first}, xxhash64(meeting, own, opposite), xxhash64(meeting, opposite, own)) AS tile",
-            "component",
-            f"CASE WHEN side = 0 AND own = opposite THEN node WHEN {own_first} THEN 0 ELSE 1 END AS side",
+            "IF(component = heavy, shards + pmod(xxhash64(node), heavy_shards), pmod(xxhash64(node), shards)) AS own",
+            "explode(sequence(0, shards + IF(component = heavy, 0, heavy_shards) - 1)) AS other",
         )
+        tile = "xxhash64(company, heavy, least(own, other), greatest(own, other)) AS tile"
+        return self._verify(seats.selectExpr("node", tile, "component", "IF(own = other, node, own) AS side").distinct())
 
     def _shards(self, weight: Column) -> Column:
-        return F.ceil(F.sum(weight) / self.tile_shingles)
+        return F.ceil(weight / self.tile_shingles)
 
     def _verify(self, seats: DataFrame) -> DataFrame:
         """Edges ``(a, b)`` that connect the components which are linked within a tile."""
