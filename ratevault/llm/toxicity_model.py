@@ -36,7 +36,8 @@ class Training:
     Attributes:
         frequent_inputs: how many of the most common words, and as many n-grams, get an embedding.
         telling_inputs: at most so many more of each get one because toxic texts favour them.
-        least_evidence: the likelihood-ratio statistic that makes an input telling.
+        least_evidence: the likelihood-ratio statistic that makes an input telling, in multiples of the
+            logarithm of the number of texts, since more texts offer more chances of a coincidence.
     """
 
     word_size: int = 8
@@ -44,7 +45,7 @@ class Training:
     hidden_size: int = 16
     frequent_inputs: int = 64
     telling_inputs: int = 4096
-    least_evidence: float = 9.0
+    least_evidence: float = 1.8
     drawings: int = 3
     steps_per_drawing: int = 120
     batch_windows: int = 96
@@ -248,14 +249,14 @@ def _choose_inputs(texts: pa.Array, is_toxic: np.ndarray, training: Training) ->
             toxic = np.bincount(key[is_toxic[part][holder]], minlength=len(keys))
             tables.append(pa.table({"key": keys, "texts": np.bincount(key), "toxic": toxic}))
 
-    chosen = []
+    chosen, least_evidence = [], training.least_evidence * np.log(len(texts) + 1)
     for tables in seen:
         totals = pa.concat_tables(tables).group_by("key", use_threads=False).aggregate([("texts", "sum"), ("toxic", "sum")])
         keys, holders, toxic = (totals[name].to_numpy() for name in ("key", "texts_sum", "toxic_sum"))
         evidence = _evidence(holders, toxic)
         telling = np.argsort(-evidence, kind="stable")[: training.telling_inputs]
         frequent = np.argsort(-holders, kind="stable")[: training.frequent_inputs]
-        chosen.append(keys[np.union1d(frequent, telling[evidence[telling] >= training.least_evidence])])
+        chosen.append(keys[np.union1d(frequent, telling[evidence[telling] >= least_evidence])])
     return chosen
 
 
