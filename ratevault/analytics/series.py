@@ -75,7 +75,8 @@ def newest_candidates(quotes: DataFrame, series: Sequence[str]) -> DataFrame:
     A series has few such distances, so :func:`newest_points`, which must sort, is left with few rows.
     """
     by_distance = quotes.groupBy(*series, F.datediff("rate_date", utc_date("rate_timestamp")).alias("days_ahead"))
-    return by_distance.agg(closing_rate().alias("rate"), *(F.max(name).alias(name) for name in ("rate_timestamp", "rate_date")))
+    latest = (F.max(name).alias(name) for name in ("rate_timestamp", "rate_date"))
+    return by_distance.agg(closing_rate().alias("rate"), *latest)
 
 
 def closes(quotes: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from xml.etree import ElementTree
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 
 def document_outline(payload: Column, with_records: bool = False) -> Column:
@@ -30,7 +31,7 @@ def document_outline(payload: Column, with_records: bool = False) -> Column:
         records = [(record.get("Date"), record.findtext("Value"), record.findtext("Nominal")) for record in wanted]
         return root.find(".//Record") is not None, root.findtext(".//Value"), records
 
-    @F.arrow_udf("has_record boolean, first_value string, records array<struct<date:string,value:string,nominal:string>>")
+    @F.arrow_udf(from_arrow_type(outline_type))
     def outline_documents(texts: pa.Array) -> pa.Array:
         return pa.array(map(outline, texts.to_pylist()), outline_type)
 

@@ -78,12 +78,14 @@ def match_in_blocks(seats: DataFrame, others: DataFrame, block: int) -> DataFram
         places = f"pmod(xxhash64({member}), blocks) AS {own}", f"explode(sequence(0, blocks - 1)) AS {every}"
         return lookup_join(rows, blocks, "clique").selectExpr("*", *places).drop("blocks")
 
-    return dealt(seats, "cohort", "row", "column").join(dealt(others, "other_cohort", "column", "row"), ["clique", "row", "column"])
+    by_row, by_column = dealt(seats, "cohort", "row", "column"), dealt(others, "other_cohort", "column", "row")
+    return by_row.join(by_column, ["clique", "row", "column"])
 
 
 def _outermost(cliques: DataFrame) -> DataFrame:
     """Without the cliques that lie within their leader's largest one, since they add no neighbour."""
-    largest = cliques.groupBy(F.col("node").alias("leader")).agg(F.max(F.struct("size", "clique"))["clique"].alias("around"))
+    around = F.max(F.struct("size", "clique"))["clique"].alias("around")
+    largest = cliques.groupBy(F.col("node").alias("leader")).agg(around)
     members = lookup_join(cliques, largest, "leader").where("clique != around")
     inside = lookup_join(members, cliques.selectExpr("clique AS around", "node"), ["around", "node"], "left_semi")
     enclosed = inside.groupBy("clique", "size").count().where("count = size").select("clique")

@@ -19,12 +19,11 @@ from ratevault.streaming.job import Batch, StreamJob, append_unseen
 from ratevault.vault.feeds import CASH_FEED, FEEDS, QUOTE_KEY, Feed
 
 _QUOTE = {name: CASH_STAGE.columns[name] for name in (*QUOTE_KEY, *CASH_FEED.value_columns)}
+_POINT = {**dict.fromkeys(SERIES, "string"), "rate": STAGE_RATE, "rate_timestamp": "timestamp"}
 _MIDS = ("open_mid", "high_mid", "low_mid", "close_mid")
 
 DISTINCT_QUOTES = Table("distinct_quotes", _QUOTE, key=tuple(_QUOTE), time="staged_at")
-CURRENT_RATES = UpsertTable(
-    Table("current_rates", {**dict.fromkeys(SERIES, "string"), "rate": STAGE_RATE, "rate_timestamp": "timestamp"}, SERIES)
-)
+CURRENT_RATES = UpsertTable(Table("current_rates", _POINT, key=SERIES))
 CANDLES = UpsertTable(
     Table(
         "candles",

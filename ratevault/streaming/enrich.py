@@ -50,8 +50,8 @@ def enriched_quotes(max_age_hours: int = 96) -> StreamJob:
         in_reach = ENRICHED_QUOTES.current(draft.before, draft.span(_PUBLISHED).widened(after=reach), towards=pairs)
         revisited = in_reach.select(*_QUOTE, F.struct(*_MATCH).alias("stored"))
         quotes, span = materialize_spanned(union_all([batch[CASH_STAGE].select(*_QUOTE), revisited]), "staged_at")
-        earlier = narrow_to_keys(draft.before.read(_PUBLISHED, span.widened(before=reach)), quotes.select("currency_code"))
-        references = draft.read(_PUBLISHED).unionByName(earlier)
+        earlier = draft.before.read(_PUBLISHED, span.widened(before=reach))
+        references = draft.read(_PUBLISHED).unionByName(narrow_to_keys(earlier, quotes.select("currency_code")))
 
         changed = _match(quotes, references, reach).where(~F.struct(*_MATCH).eqNullSafe(F.col("stored")))
         draft.write(ENRICHED_QUOTES.changes(draft, changed))

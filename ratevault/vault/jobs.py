@@ -111,7 +111,9 @@ def _recorded(warehouse: Store, job: str, work: Callable[[Draft], DataFrame]) ->
 def _counts(draft: Draft, rows: DataFrame, written: Table, rejected: Table) -> DataFrame:
     """The total, and per source the rows that were ``written`` and those with a ``reason`` not to be."""
     sources = rows.groupBy(F.col("exchange_name").alias("source")).agg(
-        F.count("written").alias("written_rows"), F.count("reason").alias("rejected_rows"), F.max("written").alias("latest")
+        F.count("written").alias("written_rows"),
+        F.count("reason").alias("rejected_rows"),
+        F.max("written").alias("latest"),
     )
     total = _total(draft.before.store, *(draft.row_counts.get(table.name, 0) for table in (written, rejected)))
     return union_all([sources.where("source IS NOT NULL"), total]).withColumn("outcome", F.expr(_OUTCOME))

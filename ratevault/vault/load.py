@@ -180,7 +180,8 @@ def merge_quotes(draft: Draft, stages: Stages, load_time: datetime) -> None:
         shown = F.max(F.struct("generation", value.alias("value"), "exchange_rate_hk")).alias("held")
         held = offers.nearby(stored).groupBy(*SATELLITE.key).agg(shown)
         compared = materialize(offers.observations().join(held, list(SATELLITE.key), "left"))
-        correcting = {"exchange_rate_hk": F.col("held.exchange_rate_hk"), "generation": F.lit(current_generation(vault))}
+        generation = F.lit(current_generation(vault))
+        correcting = {"exchange_rate_hk": F.col("held.exchange_rate_hk"), "generation": generation}
         rates = {
             SATELLITE: compared.where(F.col("held").isNull()),
             SATELLITE_CORRECTIONS: compared.where(value > F.col("held.value")).withColumns(correcting),

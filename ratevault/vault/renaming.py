@@ -7,7 +7,7 @@ different rates for one pair, type and instant, are evidently not the same, and
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -53,11 +53,10 @@ def merge_look_alikes(old: Tables, target: Store, feeds: Sequence[Feed] = FEEDS)
 
     old_marks, new_marks = (materialize(source_marks(each.satellite)) for each in (vault, merged))
     by_quote = changes.selectExpr("source AS exchange_name", "currency_pair AS currency_code", "new_source", "new_pair")
+    new_names = {"exchange_name": "new_source", "currency_code": "new_pair"}
     for feed, rows in stages.items():
         marked = with_marks({feed: rows}, kept_marks(old, feed) or old_marks)[feed]
-        renamed = lookup_join(marked, by_quote.distinct(), ["exchange_name", "currency_code"], "left").withColumns(
-            {"exchange_name": F.coalesce("new_source", "exchange_name"), "currency_code": F.coalesce("new_pair", "currency_code")}
-        )
+        renamed = _overwrite(lookup_join(marked, by_quote.distinct(), list(new_names), "left"), new_names)
         # A merged source has the later of its marks, so the next load must start before its first pending row.
         just_before = renamed.where(is_pending()).selectExpr("exchange_name", "staged_at - INTERVAL 1 MICROSECOND")
         marks = new_marks.union(just_before).groupBy("exchange_name").agg(F.min("mark").alias("mark"))
@@ -67,7 +66,7 @@ def merge_look_alikes(old: Tables, target: Store, feeds: Sequence[Feed] = FEEDS)
 
 
 def _name_map(vault: Vault, stages: Stages) -> DataFrame:
-    loaded = vault.history().dropna(subset=_SERIES).select(*_SERIES, "rate_timestamp", "rate", F.lit(True).alias("loaded"))
+    loaded = vault.history().dropna(subset=_SERIES).selectExpr(*_SERIES, "rate_timestamp", "rate", "true AS loaded")
     staged = (feed.rates(rows).withColumn("rate", F.col("rate").cast(VAULT_RATE)) for feed, rows in stages.items())
     entries = union_all([loaded, *staged])
     counts = F.count("loaded").alias("satellite_rows"), F.count_if(F.isnull("loaded")).alias("stage_rows")
@@ -89,7 +88,8 @@ def _name_map(vault: Vault, stages: Stages) -> DataFrame:
 
 def _usual_names(series: DataFrame, name: str, usual: str) -> DataFrame:
     """Each ``name`` with the ``usual`` one of those that look like it, and their number of ``spellings``."""
-    names = series.groupBy(name).agg(F.sum("entries").alias("entries"), as_read(name, CYRILLIC_LOOK_ALIKES).alias("look"))
+    look = as_read(name, CYRILLIC_LOOK_ALIKES).alias("look")
+    names = series.groupBy(name).agg(F.sum("entries").alias("entries"), look)
     most_used = F.min_by(name, F.struct(-F.col("entries"), name)).alias(usual)
     groups = names.groupBy("look").agg(most_used, F.count("*").alias("spellings"))
     return materialize(lookup_join(names, groups, "look").select(name, usual, "spellings"))
@@ -99,10 +99,9 @@ def _renamed_vault(vault: Vault, changes: DataFrame) -> Vault:
     """Renamed rows move to the link of their new names, which is added with its pair if it is missing."""
     by_rate = changes.withColumnRenamed("source", "record_source")
     rates = lookup_join(vault.named_satellite(), by_rate, ["record_source", "currency_pair", "rate_type"], "left")
-    rates = rates.withColumns(
-        {"record_source": F.coalesce("new_source", "record_source"), "link_hk": F.coalesce("new_link_hk", "link_hk")}
-    )
-    first = F.min(F.struct(F.isnull("load_date").alias("undated"), "load_date", "record_source", "new_pair", "rate_type_hk"))
+    rates = _overwrite(rates, {"record_source": "new_source", "link_hk": "new_link_hk"})
+    undated = F.isnull("load_date").alias("undated")
+    first = F.min(F.struct(undated, "load_date", "record_source", "new_pair", "rate_type_hk"))
     moved = rates.where("new_link_hk IS NOT NULL").groupBy("link_hk").agg(first.alias("first"))
     moved = materialize(moved.select("link_hk", "first.*", hash_key("first.new_pair").alias("currency_pair_hk")))
     pairs = moved.groupBy("currency_pair_hk").agg(first.alias("first")).select("currency_pair_hk", "first.*")
@@ -116,3 +115,7 @@ def _renamed_vault(vault: Vault, changes: DataFrame) -> Vault:
         links=completed(LINK, vault.links, moved),
         satellite=rates,
     )
+
+
+def _overwrite(rows: DataFrame, new_values: Mapping[str, str]) -> DataFrame:
+    return rows.withColumns({column: F.coalesce(new, column) for column, new in new_values.items()})

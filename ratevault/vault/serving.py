@@ -76,7 +76,8 @@ def _changed_days(served: Snapshot, warehouse: Snapshot, vault: Vault) -> DataFr
 
     newer = warehouse.since(int(version))
     in_force = served.read(_DAYS).groupBy("day").agg(F.max("edition").alias("edition"))
-    unnamed = served.read(_UNNAMED).join(in_force, list(_EDITION)).select("day", "link_hk", F.struct(*_NAMES).alias("old"))
+    shown = F.struct(*_NAMES).alias("old")
+    unnamed = served.read(_UNNAMED).join(in_force, list(_EDITION)).select("day", "link_hk", shown)
     renamed = unnamed.join(vault.named_links(), "link_hk").where(F.col("old") != F.struct(*_NAMES))
     touched = (newer.read(table).select(_day()) for table in (SATELLITE, SATELLITE_CORRECTIONS))
     return union_all([renamed.select("day"), *touched])

@@ -80,7 +80,8 @@ def test_after_a_rollback_the_next_load_starts_at_the_restored_marks(spark, ware
     assert_rows(removed.select("table_name", "reloadable"), expected)
     restored = Warehouse(spark, str(tmp_path / "restored"))
     assert_rows(restored.read(ROLLED_BACK[SATELLITE]), undone.read(SATELLITE))
-    assert shown_rates(restored) == [1, 2] and upkeep.roll_back_loads(spark, str(restored.location), None, MONDAY).isEmpty()
+    assert shown_rates(restored) == [1, 2]
+    assert upkeep.roll_back_loads(spark, str(restored.location), None, MONDAY).isEmpty()
 
     load_pending(restored, WEDNESDAY)
     assert shown_rates(restored) == [1, 2, 3, 4] and orphans(restored.vault()).isEmpty()
@@ -124,5 +125,6 @@ def test_every_load_updates_only_its_days_at_the_address(spark, warehouse, stage
     load_pending(Warehouse(spark, str(warehouse.location)), TUESDAY)
     assert_rows(served(), [("DOVKAV", rate) for rate in (1, 2, 3, 4, 9)])
 
-    editions = duckdb.sql(f"SELECT edition, count(*) FROM '{tmp_path}/charts/commits/*/served_rates/*.parquet' GROUP BY 1")
+    files = tmp_path / "charts/commits/*/served_rates/*.parquet"
+    editions = duckdb.sql(f"SELECT edition, count(*) FROM '{files}' GROUP BY 1")
     assert_rows(editions.fetchall(), [(1, 1), (2, 3), (3, 2)])

@@ -173,5 +173,6 @@ def test_opening_a_store_reads_one_summary_per_binary_digit_of_its_age(spark, tm
 
     read, read_text = [], SharedPath.read_text
     monkeypatch.setattr(SharedPath, "read_text", lambda path: read.append(path) or read_text(path))
-    assert [commit.label for commit in Store(spark, str(tmp_path)).snapshot().commits] == list(map(str, range(0b100101)))
+    reopened = Store(spark, str(tmp_path)).snapshot()
+    assert [commit.label for commit in reopened.commits] == list(map(str, range(0b100101)))
     assert len(read) == 3

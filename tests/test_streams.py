@@ -101,7 +101,8 @@ def test_a_batch_of_one_row_writes_only_its_own_series(deliver, job):
 def test_a_long_log_of_current_rates_is_folded(deliver, monkeypatch):
     monkeypatch.setattr("ratevault.sources.upserts.MAX_LOG_PARTS", 2)
     for day, source in enumerate(["a", "b", "a"], start=1):
-        tables = deliver(boards.current_rates(), REFERENCE_STAGE, reference_row(f"2024-02-0{day}", "2024-02-05", str(day), source))
+        row = reference_row(f"2024-02-0{day}", "2024-02-05", str(day), source)
+        tables = deliver(boards.current_rates(), REFERENCE_STAGE, row)
     assert len(tables.parts(boards.CURRENT_RATES.log)) == 1
     assert_rows(boards.CURRENT_RATES.current(tables).select("source", "rate"), [("a", 3), ("b", 2)])
 
