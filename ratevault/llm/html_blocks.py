@@ -33,7 +33,9 @@ MARGIN_NAMES = frozenset(
 )
 
 _MARKUP = re.compile(
-    r"""<!--(?:-?>|.*?(?:-->|\Z))|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?|<[!?/][^>]*+>?""",
+    r"""<!--(?:-?>|.*?(?:-->|\Z))"""
+    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?"""
+    r"""|<[!?/][^>]*+>?""",
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
@@ -177,7 +179,8 @@ def _enter(parent: Place, tag: str, attribute_text: str, position: int) -> Place
         names = set(re.findall("[a-z]+", re.sub(r"\b(?:has|no|with|tag|category)[-_][\w-]+", "", given)))
     is_margin = tag in MARGIN_TAGS or not names.isdisjoint(MARGIN_NAMES)
     is_content = tag in ("article", "main") or not names.isdisjoint(CONTENT_NAMES)
-    is_hidden = tag == "button" or "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+    style = attributes.get("style", "").replace(" ", "")
+    is_hidden = tag == "button" or "hidden" in attributes or "display:none" in style
     return Place(
         tag,
         position if tag in BLOCK_TAGS and (tag not in PROSE_TAGS or is_margin) else parent.container,

@@ -71,7 +71,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     single = filter_by_ids(docs, unusual.select("doc_id"), "left_anti")
     if not measured["repeated"]:
         return single
-    return single.union(filter_by_ids(docs, unusual.where("kept").select("doc_id"), "left_semi").dropDuplicates(["doc_id"]))
+    repeated = filter_by_ids(docs, unusual.where("kept").select("doc_id"), "left_semi")
+    return single.union(repeated.dropDuplicates(["doc_id"]))
 
 
 class _Search:
@@ -92,7 +93,7 @@ class _Search:
             )
         )
         texts = filter_by_ids(docs, self.candidates.select("node"), "left_semi").toDF("node", "text")
-        self.texts = materialize(texts)
+        self.texts = materialize(texts.distinct())
 
     def roots(self) -> DataFrame:
         """The ``root`` of every candidate ``node``."""
@@ -143,7 +144,8 @@ class _Search:
             "explode(sequence(0, shards + IF(component = heavy, 0, heavy_shards) - 1)) AS other",
         )
         tile = "xxhash64(company, heavy, least(own, other), greatest(own, other)) AS tile"
-        return self._verify(seats.selectExpr("node", tile, "component", "IF(own = other, node, own) AS side").distinct())
+        side = "IF(own = other, node, own) AS side"
+        return self._verify(seats.selectExpr("node", tile, "component", side).distinct())
 
     def _shards(self, weight: Column) -> Column:
         return F.ceil(weight / self.tile_shingles)

@@ -33,7 +33,7 @@ from ratevault.llm.pii_patterns import (
     TITLES,
     Shape,
 )
-from ratevault.operators.joins import lookup_join, union_all
+from ratevault.operators.joins import lookup_join, narrow_to_keys, union_all
 from ratevault.sources.scratch import materialize, materialize_measured, materialize_result
 
 # After so many collisions a format counts as crowded, and every further attempt widens it.
@@ -72,11 +72,15 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     proposals, that of the least value wins. The others draw again.
     """
     waiting = originals = materialize(entities.select("kind", "value").distinct())
+    real = originals.where("kind != 'given'").selectExpr("kind", "value AS surrogate")
     assigned: list[DataFrame] = []
     for attempt in range(MAX_ATTEMPTS):
         proposals = waiting.select("kind", "value", _propose(key, attempt).alias("surrogate"))
-        real = originals.where("kind != 'given'").selectExpr("kind", "value AS surrogate")
-        claims = union_all([proposals, real, *(earlier.drop("value") for earlier in assigned)])
+        taken = union_all([real, *(earlier.drop("value") for earlier in assigned)])
+        if assigned:
+            proposals = materialize(proposals)
+            taken = narrow_to_keys(taken, proposals.drop("value"))
+        claims = union_all([proposals, taken])
         is_first = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy(F.asc_nulls_first("value"))) == 1
         judged = claims.withColumn("won", is_first).where("value IS NOT NULL")
         judged, measured = materialize_measured(judged, collisions=F.count_if(~F.col("won")))
@@ -126,7 +130,8 @@ def _parts(mention: Column) -> Column:
 def _canonical() -> Column:
     """What all spellings of an entity have in common."""
     kind, surface = F.col("kind"), F.col("surface")
-    return F.when(kind.isin(*_DIGIT_KINDS), _digits(surface)).when(kind == "secret", surface).otherwise(F.lower(surface))
+    spelling = F.when(kind == "secret", surface).otherwise(F.lower(surface))
+    return F.when(kind.isin(*_DIGIT_KINDS), _digits(surface)).otherwise(spelling)
 
 
 def _in_style_of_surface() -> Column:

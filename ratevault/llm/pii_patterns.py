@@ -23,13 +23,15 @@ class Shape(NamedTuple):
         return f"^({self.lead})({self.value})({self.tail})$"
 
 
+_MAILBOX = r"[\p{L}\d][\p{L}\d._%+-]{0,63}+"
+_LABEL = r"[\p{L}\d-]{1,63}+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEXTET = r"\p{XDigit}{1,4}+"
 _SECRET_CUE = r"""(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)["']? {0,3}"""
 
 # Identifiers, in the order in which they are tried.
 IDENTIFIERS = (
-    Shape("email", r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@[\p{L}\d-]{1,63}+(?:\.[\p{L}\d-]{1,63}+){0,8}", "", r"\.\p{L}{2,24}"),
+    Shape("email", rf"{_MAILBOX}@{_LABEL}(?:\.{_LABEL}){{0,8}}", tail=r"\.\p{L}{2,24}"),
     Shape("secret", r"""[^\s"',;]{6,4096}+""", _SECRET_CUE + r"""(?:= {0,3}["']?|: {0,3}(?:["']|(?=\S{0,64}\d)))"""),
     Shape("secret", r"[A-Z\d]{16}", "AKIA|ASIA"),
     Shape("secret", r"[A-Za-z\d_-]{20,255}+", "gh[pousr]_|xox[abp]-|[sr]k_live_|AIza"),

@@ -22,9 +22,17 @@ SURROGATE_KEY_SETTING = "spark.ratevault.surrogateSecret"
 TRIAL_SURROGATE_KEY = "trial"
 
 
+def read_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+
+
+def on_all_cores(texts: DataFrame) -> DataFrame:
+    """Divide a table among all cores if it is so small that Spark would read it in a task or two."""
+    return spread_over_cores(texts, 4 * MEGABYTE)
+
+
 def read_texts(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """A whole table of texts, divided among all cores even if it is one small file."""
-    return spread_over_cores(spark.read.parquet(f"{data_dir}/{table}.parquet"), 4 * MEGABYTE)
+    return on_all_cores(read_table(spark, data_dir, table))
 
 
 def held_out(folds: int, fold: int) -> Column:
@@ -33,7 +41,7 @@ def held_out(folds: int, fold: int) -> Column:
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out(*TOXICITY_HOLDOUT))
+    return read_table(spark, data_dir, "labels").where(~held_out(*TOXICITY_HOLDOUT))
 
 
 def surrogate_key(spark: SparkSession) -> str:
@@ -48,8 +56,8 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity under a model that has not seen the held-out labels."""
-    docs = read_texts(spark, data_dir).select("doc_id", "text")
-    scored = toxicity.score_toxicity(docs, toxicity.train_model(docs, training_labels(spark, data_dir)))
+    model = toxicity.train_model(read_table(spark, data_dir), training_labels(spark, data_dir))
+    scored = toxicity.score_toxicity(read_texts(spark, data_dir), model)
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", held_out(*TOXICITY_HOLDOUT), "score", predicted)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -22,6 +23,7 @@ MEGABYTE = 1024 * 1024
 # What a row counts for in a slice besides its text, since every row has a result of some size.
 _ROW_WEIGHT = 256
 _PACKAGE_ARCHIVE = "ratevault-modules.zip"
+_shipping = threading.Lock()
 
 Step = Callable[[pa.Array], pa.Array]
 ColumnFunction = Callable[[Column | str], Column]
@@ -30,8 +32,12 @@ ColumnFunction = Callable[[Column | str], Column]
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors that do not have it installed."""
     package = Path(__file__).resolve().parents[1]
-    if not package.is_dir() or any(name.endswith(_PACKAGE_ARCHIVE) for name in spark.sparkContext.listFiles):
-        return
+    with _shipping:
+        if package.is_dir() and not any(name.endswith(_PACKAGE_ARCHIVE) for name in spark.sparkContext.listFiles):
+            spark.sparkContext.addPyFile(_store_modules(spark, package))
+
+
+def _store_modules(spark: SparkSession, package: Path) -> str:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for module in sorted(package.rglob("*.py")):
@@ -39,7 +45,7 @@ def ship_package(spark: SparkSession) -> None:
     folder = OwnFolder(SharedPath.at(spark, f"{shared_folder(spark)}/modules"))
     (folder / _PACKAGE_ARCHIVE).write_bytes(content.getvalue())
     folder.remove_at_exit()
-    spark.sparkContext.addPyFile(str(folder / _PACKAGE_ARCHIVE))
+    return str(folder / _PACKAGE_ARCHIVE)
 
 
 def sliced_function(spark: SparkSession, return_type: str, step: Step, size: int = MEGABYTE) -> ColumnFunction:

@@ -166,7 +166,9 @@ def cut_windows(tokens: np.ndarray, token_counts: np.ndarray) -> tuple[np.ndarra
     return windows, counts
 
 
-def fit_model(texts: pa.Array, is_toxic: np.ndarray, prevalence: float, training: Training = Training()) -> ToxicityModel:
+def fit_model(
+    texts: pa.Array, is_toxic: np.ndarray, prevalence: float, training: Training = Training()
+) -> ToxicityModel:
     """Train on whole labelled texts, for a corpus in which the share ``prevalence`` is toxic.
 
     Without words in both classes, the model finds nothing toxic.
@@ -210,7 +212,8 @@ def _gradients(model: ToxicityModel, reading: Reading, windows: np.ndarray, labe
     tokens = windows.reshape(-1)
     run = Pass(model.weights, model.embed(reading, tokens).reshape(*windows.shape, -1).swapaxes(1, 2), True)
     by_weights, by_inputs = run.backward((sigmoid(run.logits) - labels) / len(labels))
-    by_word, by_spelling = np.hsplit(by_inputs.swapaxes(1, 2).reshape(len(tokens), -1), [model.word_embeddings.shape[1]])
+    by_token = by_inputs.swapaxes(1, 2).reshape(len(tokens), -1)
+    by_word, by_spelling = np.hsplit(by_token, [model.word_embeddings.shape[1]])
     owners, rows = reading.grams_of(tokens)
     return [
         _sum_rows(by_word, reading.word_rows[tokens], len(model.word_embeddings)),
@@ -251,7 +254,8 @@ def _choose_inputs(texts: pa.Array, is_toxic: np.ndarray, training: Training) ->
 
     chosen, least_evidence = [], training.least_evidence * np.log(len(texts) + 1)
     for tables in seen:
-        totals = pa.concat_tables(tables).group_by("key", use_threads=False).aggregate([("texts", "sum"), ("toxic", "sum")])
+        by_key = pa.concat_tables(tables).group_by("key", use_threads=False)
+        totals = by_key.aggregate([("texts", "sum"), ("toxic", "sum")])
         keys, holders, toxic = (totals[name].to_numpy() for name in ("key", "texts_sum", "toxic_sum"))
         evidence = _evidence(holders, toxic)
         telling = np.argsort(-evidence, kind="stable")[: training.telling_inputs]
@@ -279,4 +283,4 @@ def _rows(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 
 def _sum_rows(rows: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:
-    return np.stack([np.bincount(targets, column, count) for column in rows.T], axis=1, dtype=np.float32, casting="unsafe")
+    return np.stack([np.bincount(targets, column, count) for column in rows.T], axis=1).astype(np.float32)

@@ -57,7 +57,9 @@ def _unite_in_tasks(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     """
     unite = partial(_unite, seed=seed if tasks > 1 else None)
     found = edges.repartitionByRange(tasks, "a", "b").mapInArrow(unite, "node long, root long, lot long")
-    return materialize(found.groupBy("node").agg(F.min_by("root", "lot").alias("root")) if tasks > 1 else found.drop("lot"))
+    if tasks > 1:
+        found = found.groupBy("node").agg(F.min_by("root", "lot").alias("root"))
+    return materialize(found.select("node", "root"))
 
 
 def _unite(batches: Iterator[pa.RecordBatch], seed: int | None) -> Iterator[pa.RecordBatch]:

@@ -63,5 +63,6 @@ def test_every_row_is_encoded_and_decoded(spark, ranks, expected_ids):
     docs = documents(spark, rows, "ids", "decoded")
     for result in (bpe.round_trip(docs, ranks).collect(), bpe.decode(bpe.encode(docs, ranks), ranks).collect()):
         assert len(result) == len(rows)
-        assert all(row.ids == expected_ids(row.text or "") and row.decoded.decode() == (row.text or "") for row in result)
+        assert all(row.ids == expected_ids(row.text or "") for row in result)
+        assert all(row.decoded.decode() == (row.text or "") for row in result)
     assert bpe.round_trip(documents(spark, []), ranks).collect() == []

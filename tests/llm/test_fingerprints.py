@@ -11,8 +11,12 @@ from ratevault.llm.fingerprints import Fingerprinter, as_hex
 from tests.llm.support import ODD_TEXTS, awkward_rows, documents, prose, words_of
 
 
+def shingles(words: list[str]) -> set[tuple]:
+    return {tuple(words[max(end - 4, 0) : end + 1]) for end in range(len(words))}
+
+
 def jaccard(*texts: str) -> float:
-    first, second = ({tuple(words[max(end - 4, 0) : end + 1]) for end in range(len(words))} for words in map(str.split, texts))
+    first, second = (shingles(text.split()) for text in texts)
     return len(first & second) / len(first | second)
 
 

@@ -21,7 +21,8 @@ LAYOUTS = {
     f"<aside>{prose(6)}</aside><form><p>{prose(7, 12)}<button>Send</button></form></article><footer>{prose(8)}",
     "named": f"<div id=cookie-banner>{prose(4, 45)}</div><div class='post has-sidebar'>{BODY}</div>"
     f"<div class='comment-list'><p>{prose(5, 400)}</p></div><div class=sidebar>{prose(6)}</div>",
-    "anonymous": f"<div>{LINKS}</div><div>{prose(4, 9)}</div><div>{BODY}</div><div>{LINKS}</div><div>{prose(5, 14)}</div>",
+    "anonymous": f"<div>{LINKS}</div><div>{prose(4, 9)}</div><div>{BODY}</div>"
+    f"<div>{LINKS}</div><div>{prose(5, 14)}</div>",
     "inside a form": f"<body class=sidebar><form><div class=menu>{LINKS}</div><main>{BODY}</main></form>",
 }
 
@@ -64,7 +65,8 @@ def test_the_tree_is_accurate_on_pages_that_it_has_not_seen():
 
 def test_every_page_gets_a_text(spark):
     paragraphs = [prose(seed, 20) for seed in range(5000)]
-    cases = [(None, ""), ("", ""), (LINKS, ""), (LINKS, ""), ("<div>" * 5000 + "<p>".join(paragraphs), "\n\n".join(paragraphs))]
+    deep_and_long = "<div>" * 5000 + "<p>".join(paragraphs), "\n\n".join(paragraphs)
+    cases = [(None, ""), ("", ""), (LINKS, ""), (LINKS, ""), deep_and_long]
     pages = spark.createDataFrame([(html, "old") for html, _ in cases], "html string, text string")
     assert_rows(extract_main_text(pages), cases)
     assert extract_main_text(pages.limit(0)).collect() == []

@@ -82,11 +82,13 @@ def test_tiny_tiles_lose_no_link(strained):
 
 
 def test_union_find_over_many_tasks_labels_a_path_and_a_star(spark):
-    edges = [(node + 1, node) for node in range(-50, 150)] + [(1200, node) for node in range(1000, 1100)] + [(7777, 7777)]
+    path, star = range(-50, 150), range(1000, 1101)
+    edges = [(node, node - 1) for node in path[1:]] + [(1100, node) for node in star] + [(7777, 7777)]
     roots = least_reachable(spark.createDataFrame(edges, "a long, b long"), edges_per_task=40)
-    assert_rows(roots, [(node, -50) for node in range(-50, 151)] + [(node, 1000) for node in [*range(1000, 1100), 1200]])
+    assert_rows(roots, [(node, -50) for node in path] + [(node, 1000) for node in star])
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [(1, prose(1)), (4, None), (5, None), (None, prose(1)), (1, prose(1)), (2, prose(1) + " more"), (3, prose(1))]
+    rows = [(1, prose(1)), (4, None), (5, None), (None, prose(1))]
+    rows += [(1, prose(1)), (2, prose(1) + " more"), (3, prose(1))]
     assert_rows(drop_near_duplicates(documents(spark, rows, "kept")), [(*row, "kept") for row in rows[:4]])

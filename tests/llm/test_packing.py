@@ -34,7 +34,9 @@ def sequences(layouts: list[Layout]) -> list[list[int]]:
 def fewest_sequences(lengths: tuple[int, ...], room: int = 0) -> int:
     def starting_with(place: int) -> int:
         length, rest = lengths[place], lengths[:place] + lengths[place + 1 :]
-        return fewest_sequences(rest, room - length) if length <= room else 1 + fewest_sequences(rest, CAPACITY - length)
+        if length <= room:
+            return fewest_sequences(rest, room - length)
+        return 1 + fewest_sequences(rest, CAPACITY - length)
 
     return min(map(starting_with, range(len(lengths))), default=0)
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ratevault.llm import queries
+from ratevault.llm.plain_sql import plain_sql
 from ratevault.sources.scratch import materialize
 from tests.llm.support import awkward_rows, documents, prose
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, assert_table, run_sql
 
 # An address that is made up for the test.
 EMAIL = "nobody.07@mail.example.com"
@@ -45,8 +46,14 @@ def test_empty_tables_give_an_empty_result(spark, sample_dir, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("run", [queries.quality_ledger, queries.duplicate_classes])
+def test_a_run_matches_its_sql(spark, sample_dir, run):
+    assert_table(run(spark, sample_dir).toArrow(), run_sql(plain_sql(run.__name__), sample_dir))
+
+
 def test_the_current_policy_agrees_with_the_quality_labels(spark, sample_dir):
-    judged = queries.quality_ledger(spark, sample_dir).join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
+    judged = queries.quality_ledger(spark, sample_dir).join(labels, "doc_id")
     assert judged.where("NOT base_failed").agg(F.avg(F.expr("int(int(kept) = quality)"))).first()[0] > 0.98
 
 

@@ -59,7 +59,8 @@ def test_a_cut_off_file_keeps_its_whole_records():
 def test_the_dictionary_comes_from_the_leading_frame(stored):
     dictionary = zstandard.train_dictionary(2048, [RECORD + prose(seed).encode() for seed in range(200)])
     content, record = stored(dictionary.as_bytes()), zstandard.ZstdCompressor(dict_data=dictionary).compress(RECORD)
-    leading, extension = struct.pack("<II", 0x184D2A5D, len(content)) + content, struct.pack("<II", 0x184D2A50, 1) + b"x"
+    leading = struct.pack("<II", 0x184D2A5D, len(content)) + content
+    extension = struct.pack("<II", 0x184D2A50, 1) + b"x"
     assert [each.block for each in read(leading + record + extension + record)] == [b"hello", b"hello"]
     assert "bad frame" in read(record)[0].error
 
@@ -67,7 +68,8 @@ def test_the_dictionary_comes_from_the_leading_frame(stored):
 def test_pages_survive_the_round_trip_and_copies_become_revisits(strained, tmp_path):
     just_enough, too_small = "é" * 500, "x" * 999
     htmls = [just_enough] * 3 + [too_small] * 2 + [None, "", "a\r\n\r\nWARC/1.1\r\n\r\n", prose(0, 200_000)]
-    rows = [(number, f"http://a.example/{number}", html) for number, html in enumerate(htmls + [*map(prose, range(300))])]
+    htmls += map(prose, range(300))
+    rows = [(number, f"http://a.example/{number}", html) for number, html in enumerate(htmls)]
     rows += [rows[0], (None, None, "no id"), (-1, "http://a.example/é\r\nX: y", "odd url")]
     pages = strained.createDataFrame([(*row, "clash") for row in rows], PAGES)
     folder = tmp_path / "odd name 100%"
@@ -75,12 +77,12 @@ def test_pages_survive_the_round_trip_and_copies_become_revisits(strained, tmp_p
 
     records = read_archives(files.union(files), strict=True).selectExpr("*", "bigint(fields['page-id']) AS page_id")
     found = resolve_revisits(records, "page_id", "payload").selectExpr(
-        "page_id", "record_type", "original.page_id AS response", "length(payload) > 0", "nvl(original.payload, payload)"
+        "page_id", "record_type", "original.page_id AS to", "length(payload) > 0", "nvl(original.payload, payload)"
     )
-    expected = [
-        (number, *(("revisit", 2, False) if number in (0, 1) else ("response", None, bool(html))), (html or "").encode())
-        for number, _, html in rows
-    ]
+    expected = []
+    for number, _, html in rows:
+        stored_as = ("revisit", 2, False) if number in (0, 1) else ("response", None, bool(html))
+        expected.append((number, *stored_as, (html or "").encode()))
     assert_rows(found, expected)
     assert read_archives(list_archives(strained, str(folder))).where("error IS NULL").count() == len(rows)
     assert max(Path(folder).glob("*.zst"), key=lambda path: path.stat().st_size).read_bytes()[:4] == b"\x5d\x2a\x4d\x18"
