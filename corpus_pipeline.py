@@ -29,8 +29,9 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def filter_by_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a model, trained on the labelled ones among them, finds harmless; all if none is toxic."""
-    return keep_harmless(docs, train_model(docs, queries.training_labels(spark, sf_dir)))
+    """The documents that a model of the folder's labelled documents finds harmless; all, if no label is toxic."""
+    model = train_model(queries.read_table(spark, sf_dir), queries.training_labels(spark, sf_dir))
+    return keep_harmless(docs, model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +63,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a folder that also holds their ``labels``."""
-    docs = queries.read_texts(spark, sf_dir)
+    docs = queries.read_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize_result(partial(stage, spark, docs, sf_dir))
+        docs = materialize_result(partial(stage, spark, queries.on_all_cores(docs), sf_dir))
     return docs
 
 
