@@ -14,6 +14,7 @@ Many texts are read side by side, so that numpy works on thousands of bits in ea
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -32,20 +33,22 @@ _HISTORY = 8
 _LANES = 32
 _WELL_KNOWN = 12
 _LOGIT_UNIT = 1 / 12
-_REFINED_SIZES = 16
+_REFINED_SIZES = 15
 _ONLINE_RATE = 5e-4
 # A text in an unseen script would otherwise throw the weights far past their optimum.
 _LARGEST_ONLINE_STEP = 0.05
 _FITTING_RATE = 0.04
 
-_BITS = (np.arange(256)[:, None] >> np.arange(7, -1, -1) & 1).astype(np.float32)
-# For each byte and each of its bits, the earlier bits behind a leading 1: a node of the binary tree of bytes.
-_NODES = (np.arange(256, 512)[:, None] >> np.arange(8, 0, -1)).astype(np.intp)
-_REFINED_MIDDLES = ((_NODES + 0.5) * _REFINED_SIZES).astype(np.float32)
+# For each byte and each of its bits, the bits up to it behind a leading 1: a branch of the binary tree of bytes.
+_BRANCHES = np.arange(256, 512)[:, None] >> np.arange(7, -1, -1)
+_REFINED_MIDDLES = ((_BRANCHES + 0.5) * _REFINED_SIZES).astype(np.float32)
 
 
 class Mixer(NamedTuple):
-    """Weights by predictor, gate and bit position, and corrections by node and size of the log-odds."""
+    """Weights by predictor, gate and bit position, and corrections by branch and size of its log-odds.
+
+    The corrections of a node's two branches mirror each other, so that their probabilities add up to one.
+    """
 
     weights: np.ndarray
     corrections: np.ndarray
@@ -81,17 +84,21 @@ class ByteStream:
 
 def _cells(slot_bits: int, data: np.ndarray, history: np.ndarray, bits_before_word: np.ndarray) -> Iterator[np.ndarray]:
     """For each predictor, the two cells of every byte: 16 times the slot, plus the half byte that came."""
-    high, low = np.divmod(np.arange(256, dtype=np.uint64), 16)
-    to_high, to_low = (data >> 4).astype(np.uint64), (salts(16)[high] >> (64 - slot_bits) << 4 | low).take(data)
-    cells = np.empty((*data.shape, 2), np.uint64)
+    half_bytes = _half_byte_offsets(slot_bits).take(data)
     for forgotten in (*(64 - 8 * order for order in ORDERS), bits_before_word):
-        slots = history >> forgotten
-        slots *= GOLDEN
-        slots >>= 64 - slot_bits
-        slots <<= 4
-        np.bitwise_or(slots, to_high, out=cells[..., 0])
-        np.bitwise_xor(slots, to_low, out=cells[..., 1])
-        yield cells.view(np.int64)
+        cells = history >> forgotten
+        cells *= GOLDEN
+        cells >>= 64 - slot_bits
+        cells *= 16 + (16 << 32)
+        cells ^= half_bytes
+        yield cells.view(np.uint32).astype(np.intp).reshape(*data.shape, 2)
+
+
+@cache
+def _half_byte_offsets(slot_bits: int) -> np.ndarray:
+    """By byte, what turns a context's slot into its two cells, side by side. The first half moves the second's slot."""
+    high, low = np.divmod(np.arange(256, dtype=np.uint64), 16)
+    return high | (salts(16)[high] >> (64 - slot_bits) << 4 | low) << 32
 
 
 def count_contexts(counts: np.ndarray, texts: pa.Array) -> None:
@@ -126,12 +133,14 @@ class Coder:
 
     def __init__(self, predictions: np.ndarray, mixer: Mixer | None = None) -> None:
         even = np.full((PREDICTORS, 2**PREDICTORS, 8), 1 / PREDICTORS, np.float32)
-        self.mixer = mixer or Mixer(even, np.zeros(256 * _REFINED_SIZES, np.float32))
+        self.mixer = mixer or Mixer(even, np.zeros(512 * _REFINED_SIZES, np.float32))
         self._slot_bits = _slot_bits(predictions)
-        # A cell gets the four predictions on its path as one number, so that one memory access finds them.
-        slots = predictions.reshape(PREDICTORS, -1, 16)
-        paths = slots.take(_NODES[::16, :4], axis=2)
-        paths[..., 0] = paths[..., 0] & ~1 | slots[..., :1]
+        # A cell gets the log-odds for its own four bits as one number, so that one memory access finds them.
+        # The first of them is odd if the slot is well known.
+        slots, branches = predictions.reshape(PREDICTORS, -1, 16).copy(), _BRANCHES[::16, :4]
+        slots[..., 1] = np.maximum(slots[..., 1], -126) & ~1 | slots[..., 0]
+        paths = slots.take(branches >> 1, axis=2)
+        paths *= (branches % 2 * 2 - 1).astype(np.int8)
         self._paths = paths.view(np.int32).reshape(PREDICTORS, -1)
 
     def bits(self, texts: pa.Array, fit: bool = False) -> np.ndarray:
@@ -140,51 +149,45 @@ class Coder:
         squares = Mixer(*map(np.ones_like, self.mixer))
         for lanes, remaining, arrays in ByteStream(texts).blocks():
             inputs, gates = self._predict(*arrays)
-            logits = np.zeros_like(inputs[0])
-            for predicted, weights, own in zip(inputs, self.mixer.weights, adapted[:, lanes]):
-                weighted = weights.take(gates, axis=0)
-                weighted += own
-                weighted *= predicted
-                logits += weighted
-            logits *= _LOGIT_UNIT
-
-            entries = np.clip(logits, -_REFINED_SIZES / 2, _REFINED_SIZES / 2 - 0.5)
-            entries += _REFINED_MIDDLES.take(arrays[0], axis=0)
+            own_sets = ((self.mixer.weights[:, None] + adapted[:, lanes]) * _LOGIT_UNIT).reshape(PREDICTORS, -1, 8)
+            weights = own_sets.take(gates + np.arange(len(lanes))[:, None] * 2**PREDICTORS, axis=1, mode="clip")
+            logits = np.einsum("pltb,pltb->ltb", weights, inputs)
+
+            entries = np.clip(logits, -(_REFINED_SIZES // 2), _REFINED_SIZES // 2)
+            entries += _REFINED_MIDDLES.take(arrays[0], axis=0, mode="clip")
             entries = entries.astype(np.intp)
             logits += self.mixer.corrections.take(entries, mode="clip")
 
-            signs = (1 - 2 * _BITS).take(arrays[0], axis=0)
-            inverse_chance = np.exp(np.multiply(logits, signs, out=logits), out=logits)
+            inverse_chance = np.exp(np.negative(logits, out=logits), out=logits)
             inverse_chance += 1
             for lane in np.flatnonzero(remaining < BLOCK_BYTES):
                 inverse_chance[lane, remaining[lane] :] = 1
             total[lanes] += np.einsum("ltb->l", np.log2(inverse_chance))
 
-            errors = np.reciprocal(inverse_chance, out=inverse_chance)
-            errors -= 1
-            errors *= signs
+            errors = np.subtract(1, np.reciprocal(inverse_chance, out=inverse_chance), out=inverse_chance)
             if fit:
                 self._learn(squares, inputs, gates, entries, errors)
-            gradient = np.array([np.einsum("ltb,ltb->l", predicted, errors) for predicted in inputs]) * _LOGIT_UNIT
-            adapted[:, lanes, 0, 0] += np.clip(_ONLINE_RATE * gradient, -_LARGEST_ONLINE_STEP, _LARGEST_ONLINE_STEP)
+            gradient = np.vecdot(inputs.reshape(PREDICTORS, len(lanes), -1), errors.reshape(len(lanes), -1))
+            step = _ONLINE_RATE * _LOGIT_UNIT * gradient
+            adapted[:, lanes, 0, 0] += np.clip(step, -_LARGEST_ONLINE_STEP, _LARGEST_ONLINE_STEP)
         return total
 
-    def _predict(self, *arrays: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-        """Each predictor's log-odds by text, byte and bit, in ``_LOGIT_UNIT``, and the gate of each byte."""
-        inputs, gates = [], 0
-        for paths, cells in zip(self._paths, _cells(self._slot_bits, *arrays)):
-            found = paths.take(cells, mode="clip").view(np.int8)
-            inputs.append(found.astype(np.float32))
-            gates = 2 * gates + (found[..., 0] & 1)
-        return inputs, gates.astype(np.intp)
+    def _predict(self, *arrays: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log-odds of the bits that came by predictor, text, byte and bit, in ``_LOGIT_UNIT``, and the gates."""
+        found, gates = np.empty((PREDICTORS, *arrays[0].shape, 8), np.int8), 0
+        for paths, cells, logits in zip(self._paths, _cells(self._slot_bits, *arrays), found):
+            paths.take(cells, mode="clip", out=logits.view(np.int32))
+            gates = 2 * gates + (logits.view(np.int64)[..., 0] & 1)
+        return found.astype(np.float32), gates
 
     def _learn(
-        self, squares: Mixer, inputs: list[np.ndarray], gates: np.ndarray, entries: np.ndarray, errors: np.ndarray
+        self, squares: Mixer, inputs: np.ndarray, gates: np.ndarray, entries: np.ndarray, errors: np.ndarray
     ) -> None:
         """One step of AdaGrad, with the sums of earlier squared gradients in ``squares``."""
         chosen, sets = (gates[..., None] * 8 + np.arange(8)).reshape(-1), self.mixer.weights[0].size
         by_weights = [np.bincount(chosen, (each * errors).reshape(-1), sets) * _LOGIT_UNIT for each in inputs]
         by_corrections = np.bincount(entries.reshape(-1), errors.reshape(-1), len(self.mixer.corrections))
+        by_corrections = by_corrections.reshape(256, -1) - by_corrections.reshape(256, -1)[:, ::-1]
         for values, square, gradient in zip(self.mixer, squares, (by_weights, by_corrections)):
             gradient = np.reshape(gradient, values.shape)
             square += gradient**2

@@ -16,15 +16,16 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratevault.llm.columns import add_fields
 from ratevault.llm.context_mixing import PREDICTORS, Coder, Mixer, count_contexts, to_predictions
 from ratevault.llm.tasks import MEGABYTE, Step, prepared_function, ship_package, slices
+from ratevault.llm.unigrams import LOOKED_UP, SLICE_BYTES, Unigrams, finish_scores, frequent_word_step
 
 SLOT_BITS = 18
 MIXER_TEXTS = 400
 MIXER_TEXT_BYTES = 32 * 1024
 
 _SHARDS = 64
-_SLICE_BYTES = 8 * MEGABYTE
 # A task hands in its counts before any of them can overflow 32 bits.
 _BYTES_PER_TABLE = 2**30
 
@@ -35,7 +36,10 @@ class LanguageModel(NamedTuple):
 
 
 def train_model(
-    docs: DataFrame, slot_bits: int = SLOT_BITS, mixer_texts: int = MIXER_TEXTS, mixer_text_bytes: int = MIXER_TEXT_BYTES
+    docs: DataFrame,
+    slot_bits: int = SLOT_BITS,
+    mixer_texts: int = MIXER_TEXTS,
+    mixer_text_bytes: int = MIXER_TEXT_BYTES,
 ) -> LanguageModel:
     """Count the contexts of every whole ``text`` in ``2 ** slot_bits`` slots per predictor, at least 256.
 
@@ -72,13 +76,30 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A to Z are lower-cased, and the end of the text counts as one more byte, so a null or empty text
     has a finite score too. The score depends on nothing but the text and the model.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(model)
 
     def prepare() -> Step:
         coder = Coder(*shared.value)
         return lambda texts: pa.array(coder.bits(texts))
 
-    scored = docs.withColumn("bits", prepared_function(docs.sparkSession, "double", prepare, _SLICE_BYTES)("text"))
+    return _with_rates(docs.withColumn("bits", prepared_function(spark, "double", prepare, SLICE_BYTES)("text")))
+
+
+def score_with_baseline(docs: DataFrame, model: LanguageModel, baseline: Unigrams) -> DataFrame:
+    """:func:`score_texts` followed by ``score_unigrams``, with one Python worker per task instead of two."""
+    spark = docs.sparkSession
+    shared, look_up = spark.sparkContext.broadcast(model), frequent_word_step(spark, baseline)
+
+    def prepare() -> Step:
+        coder = Coder(*shared.value)
+        return lambda texts: pa.StructArray.from_arrays([coder.bits(texts), look_up(texts)], ["bits", "base_score"])
+
+    both = prepared_function(spark, f"struct<bits:double,base_score:{LOOKED_UP}>", prepare, SLICE_BYTES)
+    return finish_scores(_with_rates(add_fields(docs, both("text"))).drop("text"), baseline)
+
+
+def _with_rates(scored: DataFrame) -> DataFrame:
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
     return scored.withColumns({"bits_per_byte": F.col("bits") / size, "score": -F.col("bits") * F.log10(F.lit(2))})
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratevault.llm import bpe, lm_scoring, packing, quality_rules, toxicity, unigrams
+from ratevault.llm import bpe, lm_scoring, packing, quality_rules, toxicity
 from ratevault.llm.main_text import extract_main_text
 from ratevault.llm.near_duplicates import near_duplicate_classes
 from ratevault.llm.pii import replace_personal_data
 from ratevault.llm.tasks import MEGABYTE
 from ratevault.llm.token_cache import tokenizer_file
+from ratevault.llm.unigrams import count_unigrams
 from ratevault.operators.sizes import spread_over_cores
 
 # Which documents the models never learn from: the number of folds, and the fold that is held out.
@@ -105,7 +106,6 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under context mixing and under word unigrams, learnt without the held-out ones."""
     docs = read_texts(spark, data_dir).select("doc_id", held_out(*LANGUAGE_HOLDOUT), "text")
     training = docs.where("NOT held_out")
-    scored = lm_scoring.score_texts(docs, lm_scoring.train_model(training))
-    return unigrams.score_unigrams(scored, unigrams.count_unigrams(training)).select(
+    return lm_scoring.score_with_baseline(docs, lm_scoring.train_model(training), count_unigrams(training)).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits", "bits_per_byte"
     )

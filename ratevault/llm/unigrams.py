@@ -15,16 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratevault.llm.columns import add_fields
-from ratevault.llm.tasks import MEGABYTE, ship_package, sliced_function, slices
+from ratevault.llm.tasks import MEGABYTE, Step, ship_package, sliced_function, slices
 from ratevault.operators.joins import lookup_join
 from ratevault.sources.scratch import materialize
 
 SMOOTHING = 0.1
 BROADCAST_WORDS = 500_000
+SLICE_BYTES = 8 * MEGABYTE
+LOOKED_UP = "struct<words:long,log_counts:double,others:array<string>>"
 
 _BROADCAST_WORD_BYTES = 64
-_SLICE_BYTES = 8 * MEGABYTE
 _WORDS_BEFORE_HANDING_IN = 1_000_000
 _ADDED = ("n_tokens", "n_known", "train_tokens", "base_score")
 
@@ -43,7 +43,8 @@ def count_unigrams(docs: DataFrame, broadcast_words: int = BROADCAST_WORDS) -> U
     """Count the tokens of every whole ``text``: its words with A to Z lower-cased, then one end."""
     ship_package(docs.sparkSession)
     by_task = docs.select("text").mapInArrow(_count_partition, "word string, count long")
-    counts = materialize(by_task.groupBy("word").agg(F.sum("count").alias("count")))
+    # The tasks have combined their counts already, so Spark need not try again before the shuffle.
+    counts = materialize(by_task.repartition("word").groupBy("word").agg(F.sum("count").alias("count")))
 
     tiers = counts.groupBy(F.floor(4 * F.log2("count"))).agg(F.min("count"), F.count("*"), F.sum("count"))
     words, tokens, least_frequent = 0, 0, None
@@ -62,17 +63,21 @@ def score_unigrams(docs: DataFrame, model: Unigrams, smoothing: float = SMOOTHIN
     A null or empty text is just its end. Repeated rows are each scored, and no id is needed.
     """
     spark = docs.sparkSession
+    look_up = sliced_function(spark, LOOKED_UP, frequent_word_step(spark, model, smoothing), SLICE_BYTES)
+    return finish_scores(docs.withColumn("base_score", look_up("text")).drop("text"), model, smoothing)
+
+
+def frequent_word_step(spark: SparkSession, model: Unigrams, smoothing: float = SMOOTHING) -> Step:
+    """The part of scoring that reads the texts. Its result has the type ``LOOKED_UP``."""
     frequent = spark.sparkContext.broadcast(model.frequent)
-    look_up = sliced_function(
-        spark,
-        "struct<words:long,log_counts:double,others:array<string>>",
-        lambda texts: _look_up(texts, frequent.value, smoothing),
-        _SLICE_BYTES,
-    )
-    rows = docs.select("text", F.struct("*").withField("text", F.lit("")).alias("row"))
+    return lambda texts: _look_up(texts, frequent.value, smoothing)
+
+
+def finish_scores(docs: DataFrame, model: Unigrams, smoothing: float = SMOOTHING) -> DataFrame:
+    """Complete :func:`score_unigrams` for rows whose ``base_score`` is the result of :func:`frequent_word_step`."""
     # The numbers are stored with the rows, so a repeated task cannot change them.
-    rows = add_fields(rows, look_up("text")).drop("text").withColumn("number", F.monotonically_increasing_id())
-    rows = materialize(rows)
+    number, row = F.monotonically_increasing_id(), F.struct("*").withField("base_score", F.lit(0.0))
+    rows = materialize(docs.select(number.alias("number"), row.alias("row"), "base_score.*"))
 
     known = lookup_join(rows.select("number", F.explode("others").alias("word")), model.counts, "word")
     gains = known.groupBy("number").agg(
@@ -90,7 +95,7 @@ def score_unigrams(docs: DataFrame, model: Unigrams, smoothing: float = SMOOTHIN
     for name, value in zip(_ADDED, values):
         row = row.withField(name, value)
     scored = rows.join(gains, "number", "left").fillna(0, ["found", "gain"])
-    return scored.select(row.dropFields("text").alias("row")).select("row.*")
+    return scored.select(row.alias("row")).select("row.*")
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -106,7 +111,7 @@ def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         return totals.rename_columns({"values": "word", "counts_sum": "count"}).to_batches()
 
     held: list[pa.Table] = []
-    for texts in (batch["text"][part] for batch in batches for part in slices(batch["text"], _SLICE_BYTES)):
+    for texts in (batch["text"][part] for batch in batches for part in slices(batch["text"], SLICE_BYTES)):
         held.append(pa.Table.from_struct_array(_words(texts)[0].value_counts()))
         if sum(map(len, held)) >= _WORDS_BEFORE_HANDING_IN:
             yield from summed(held)
