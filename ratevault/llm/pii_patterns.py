@@ -38,7 +38,7 @@ IDENTIFIERS = (
     Shape("phone", r"(?:\(\d{3}\) ?|\d{3}[ .-]?)\d{3}[ .-]?\d{4}", r"\+1[ .-]?"),
     Shape("phone", r"\(?\d(?:[ ().-]{0,2}\d){6,10}(?![.-]\d)", r"\+\d{1,3}[ .-]?"),
     Shape("phone", r"\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"),
-    Shape("card", r"[2-6]\d{3}(?:(?:[ -]?\d{4}){3}|[ -]?\d{6}[ -]?\d{5})"),
+    Shape("card", r"\d{4}(?:(?:[ -]?\d{4}){3}|[ -]?\d{6}[ -]?\d{5})"),
     Shape("ssn", r"\d{3}-\d\d-\d{4}"),
     Shape("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     Shape("ipv6", rf"\p{{XDigit}}{{4}}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}})"),
