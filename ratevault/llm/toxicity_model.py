@@ -27,6 +27,8 @@ WINDOW_STRIDE = 24
 _INNER_GRAM_BYTES = 4
 _LEADING_GRAM_BYTES = range(5, 9)
 _WINDOWS_AT_ONCE = 384
+_NEWTON_STEPS = 50
+_COPY_WORDS = 5
 
 
 @dataclass(frozen=True)
@@ -46,10 +48,10 @@ class Training:
     frequent_inputs: int = 64
     telling_inputs: int = 4096
     least_evidence: float = 1.8
-    drawings: int = 3
-    steps_per_drawing: int = 120
+    drawings: int = 4
+    steps_per_drawing: int = 90
     batch_windows: int = 96
-    learning_rate: float = 0.015
+    learning_rate: float = 0.01
     shrinkage: float = 0.2
     seed: int = 0
 
@@ -174,6 +176,7 @@ def fit_model(
     Without words in both classes, the model finds nothing toxic.
     """
     chance = np.random.default_rng(training.seed)
+    texts, is_toxic = _without_copies(texts, is_toxic)
     words, grams = _choose_inputs(texts, is_toxic, training)
     model = ToxicityModel(
         words,
@@ -203,10 +206,26 @@ def fit_model(
         optimizer.step(_gradients(model, reading, reading.windows[drawn].T * ~blanked, labels), rate)
         for embeddings in (model.word_embeddings, model.gram_embeddings):
             embeddings -= np.clip(embeddings, -rate * training.shrinkage, rate * training.shrinkage)
-    model.weights.output_bias[:] += np.log(prevalence / (1 - prevalence) * (1 / labels.mean() - 1))
+
+    has_words = reading.window_counts > 0
+    worst = np.maximum.reduceat(model.logits(reading), bounds[:-1][has_words])
+    _calibrate(model.weights, worst, is_toxic[has_words], prevalence)
     return model
 
 
+def _calibrate(weights: Weights, worst: np.ndarray, is_toxic: np.ndarray, prevalence: float) -> None:
+    """Scale and shift the output, so that a text's worst logit gives the probability of its label (Platt, 1999)."""
+    features, unchanged = np.column_stack([worst, np.ones(len(worst))]), np.array([1.0, 0.0])
+    importance = np.where(is_toxic, prevalence / is_toxic.mean(), (1 - prevalence) / (1 - is_toxic.mean()))
+    line = np.zeros(2)
+    for _ in range(_NEWTON_STEPS):
+        chances = sigmoid(features @ line)
+        curvature = features.T * (importance * chances * (1 - chances)) @ features + np.eye(2)
+        line -= np.linalg.solve(curvature, features.T @ (importance * (chances - is_toxic)) + line - unchanged) / 2
+    weights.output[:] *= line[0]
+    weights.output_bias[:] = line[0] * weights.output_bias + line[1]
+
+
 def _gradients(model: ToxicityModel, reading: Reading, windows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
     """Of the mean cross-entropy, by both embeddings and all weights."""
     tokens = windows.reshape(-1)
@@ -239,6 +258,17 @@ class _Adam:
             array -= rate / (self._squares[number] ** 0.5 + 1e-9) * mean
 
 
+def _without_copies(texts: pa.Array, is_toxic: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """One text per label and least shingle. Copies of one toxic text would make all its words look telling."""
+    least = np.full(len(texts), np.iinfo(np.uint64).max)
+    for part in slices(texts, MEGABYTE):
+        words = Words.of(texts[part])
+        is_whole = places_in(words.counts) >= np.repeat(np.minimum(words.counts, _COPY_WORDS) - 1, words.counts)
+        np.minimum.at(least[part], owners_of(words.counts)[is_whole], words.shingles(_COPY_WORDS)[is_whole])
+    firsts = np.unique(least ^ is_toxic, return_index=True)[1]
+    return texts.take(firsts), is_toxic[firsts]
+
+
 def _choose_inputs(texts: pa.Array, is_toxic: np.ndarray, training: Training) -> list[np.ndarray]:
     """The words and the n-grams that get an embedding. Any other could only help to memorise single texts."""
     seen: tuple[list[pa.Table], list[pa.Table]] = ([], [])

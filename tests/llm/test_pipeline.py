@@ -24,6 +24,8 @@ def test_each_stage_does_its_part_on_what_the_last_one_kept(spark, sample_dir):
     rows = [(None if number is None else 10**6 + number, text) for number, text in awkward_rows(*planted)]
     sample = spark.read.parquet(f"{sample_dir}/documents.parquet")
     extra = documents(spark, rows, "kept", "score", "row", "doc", "replacements", "length")
+    # The made-up syllables would otherwise spell most of some insults in the labels, such as "moro" and "lose".
+    extra = extra.withColumn("text", F.regexp_replace("text", "(?<=[lmr])o", "u"))
     docs = sample.unionByName(extra, allowMissingColumns=True)
     types, own_ids = docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
