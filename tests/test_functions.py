@@ -124,5 +124,5 @@ def test_documents_cannot_read_files_or_expand_without_bound(spark, tmp_path):
     external = f'<!DOCTYPE a [<!ENTITY e SYSTEM "file://{tmp_path}/private">]><a><Record/><Value>&e;</Value></a>'
     levels = "".join(f'<!ENTITY e{level + 1} "{f"&e{level};" * 10}">' for level in range(9))
     bomb = f'<!DOCTYPE a [<!ENTITY e0 "1234567890">{levels}]><a><Record/><Value>&e9;</Value></a>'
-    malformed = {"has_record": None, "first_value": None}
+    malformed = {"has_record": None, "first_value": None, "records": []}
     assert apply(spark, document_outline, [external, bomb]) == [malformed, malformed]
