@@ -84,8 +84,9 @@ def run_publish(warehouse: Warehouse) -> DataFrame:
 def read_run_log(warehouse: Store) -> DataFrame:
     """The stored records behind a ``run_number`` that counts the runs from 1 in the order of their starts."""
     records, run = warehouse.read(RUN_LOG), ["started_at", "job"]
-    runs = records.where("source IS NULL").select(*run, F.row_number().over(Window.orderBy(*run)).alias("run_number"))
-    return records.join(runs, run).select("run_number", *RUN_LOG.columns)
+    runs = records.where("source IS NULL").select(*run).distinct()
+    numbered = runs.withColumn("run_number", F.row_number().over(Window.orderBy(*run)))
+    return records.join(numbered, run).select("run_number", *RUN_LOG.columns)
 
 
 def _recorded(warehouse: Store, job: str, work: Callable[[Draft], DataFrame]) -> Draft:

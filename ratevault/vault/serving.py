@@ -52,14 +52,23 @@ def update_served_mart(warehouse: Store, target: Store) -> None:
     while True:
         with suppress(CommitConflict):
             served, vault = target.snapshot(), warehouse.snapshot()
-            with target.draft(f"{warehouse.location}@{served.version}@{vault.version}", served) as draft:
-                _write_edition(draft, vault)
+            newer = _unserved(served, vault)
+            if newer is None or any(map(newer.has_rows, SERVED_TABLES)):
+                with target.draft(f"{warehouse.location}@{served.version}@{vault.version}", served) as draft:
+                    _write_edition(draft, Vault.of(vault), newer)
             return
 
 
-def _write_edition(draft: Draft, warehouse: Snapshot) -> None:
-    vault, edition = Vault.of(warehouse), F.lit(draft.before.version + 1)
-    days = materialize(_changed_days(draft.before, warehouse, vault).distinct().withColumn("edition", edition))
+def _unserved(served: Snapshot, warehouse: Snapshot) -> Snapshot | None:
+    """The warehouse's commits since the last edition, by its label; None if none came from this warehouse."""
+    labels = [commit.label for commit in served.commits if _DAYS.name in commit.parts]
+    origin, _, version = labels[-1].rsplit("@", 2) if labels else (None, None, None)
+    return warehouse.since(int(version)) if origin == str(warehouse.store.location) else None
+
+
+def _write_edition(draft: Draft, vault: Vault, newer: Snapshot | None) -> None:
+    edition = F.lit(draft.before.version + 1)
+    days = materialize(_changed_days(draft.before, vault, newer).distinct().withColumn("edition", edition))
     # The calendar bounds the days, so they can be broadcast.
     changed = vault.satellite.withColumn("day", _day()).join(F.broadcast(days), "day")
     unnamed_link = F.expr("IF(currency_pair IS NULL OR rate_type IS NULL, link_hk, NULL)")
@@ -67,14 +76,10 @@ def _write_edition(draft: Draft, warehouse: Snapshot) -> None:
     draft.write({_UNNAMED: _UNNAMED.conform(draft.read(_RATES).where("link_hk IS NOT NULL")).distinct()})
 
 
-def _changed_days(served: Snapshot, warehouse: Snapshot, vault: Vault) -> DataFrame:
-    """The days that differ from the last edition; all, old ones included, if that came from elsewhere."""
-    labels = [commit.label for commit in served.commits if _DAYS.name in commit.parts]
-    origin, _, version = labels[-1].rsplit("@", 2) if labels else (None, None, None)
-    if origin != str(warehouse.store.location):
+def _changed_days(served: Snapshot, vault: Vault, newer: Snapshot | None) -> DataFrame:
+    """The days that the ``newer`` commits changed, or else all days, those of earlier editions included."""
+    if newer is None:
         return vault.satellite.select(_day()).union(served.read(_DAYS).select("day"))
-
-    newer = warehouse.since(int(version))
     in_force = served.read(_DAYS).groupBy("day").agg(F.max("edition").alias("edition"))
     shown = F.struct(*_NAMES).alias("old")
     unnamed = served.read(_UNNAMED).join(in_force, list(_EDITION)).select("day", "link_hk", shown)
