@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ratevault.llm.columns import add_fields
 from ratevault.llm.context_mixing import PREDICTORS, Coder, Mixer, count_contexts, to_predictions
-from ratevault.llm.tasks import MEGABYTE, Step, prepared_function, ship_package, slices
+from ratevault.llm.tasks import MEGABYTE, Step, prepared_function, prepare_workers, slices
 from ratevault.llm.unigrams import LOOKED_UP, SLICE_BYTES, Unigrams, finish_scores, frequent_word_step
 
 SLOT_BITS = 18
@@ -48,7 +48,7 @@ def train_model(
     it learns how far to trust each predictor on new text. Repeated rows count each time, and
     without rows every bit has even odds.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
     short = texts.where(F.octet_length("text") <= mixer_text_bytes)
     sample = short.orderBy(F.xxhash64("text")).limit(mixer_texts).toArrow()

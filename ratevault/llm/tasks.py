@@ -6,7 +6,6 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterator
-from functools import cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -22,6 +21,8 @@ from ratevault.sources.scratch import shared_folder
 MEGABYTE = 1024 * 1024
 # What a row counts for in a slice besides its text, since every row has a result of some size.
 _ROW_WEIGHT = 256
+# A batch exists several times over, in the JVM and in Python. Spark's default is ten times this.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 * MEGABYTE
 _PACKAGE_ARCHIVE = "ratevault-modules.zip"
 _shipping = threading.Lock()
 
@@ -29,8 +30,10 @@ Step = Callable[[pa.Array], pa.Array]
 ColumnFunction = Callable[[Column | str], Column]
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on executors that do not have it installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this package to the executors, and keep their Arrow batches small unless the session sets a size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     package = Path(__file__).resolve().parents[1]
     with _shipping:
         if package.is_dir() and not any(name.endswith(_PACKAGE_ARCHIVE) for name in spark.sparkContext.listFiles):
@@ -50,27 +53,34 @@ def _store_modules(spark: SparkSession, package: Path) -> str:
 
 def sliced_function(spark: SparkSession, return_type: str, step: Step, size: int = MEGABYTE) -> ColumnFunction:
     """A column function of one text or array, computed by a step that sees one of :func:`slices` at a time."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     def apply(batch: pa.Array) -> pa.Array:
-        return in_slices(step, batch, size)
+        return _whole_batch(step, batch, size)
 
     return F.arrow_udf(apply, return_type)
 
 
 def prepared_function(spark: SparkSession, return_type: str, prepare: Callable[[], Step], size: int) -> ColumnFunction:
     """Like :func:`sliced_function`, for a step with a model or a cache that each task with rows builds once."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         step = None
         for batch in batches:
             step = step or prepare()
-            yield in_slices(step, batch, size)
+            yield _whole_batch(step, batch, size)
 
     return F.arrow_udf(apply, return_type)
 
 
+def _whole_batch(step: Step, batch: pa.Array, size: int) -> pa.Array:
+    """Workers outlive their tasks, and Arrow would keep the memory that it has freed for as long."""
+    result = in_slices(step, batch, size)
+    pa.default_memory_pool().release_unused()
+    return result
+
+
 def in_slices(step: Step, values: pa.Array, size: int) -> pa.Array:
     return pa.concat_arrays([step(values[part]) for part in slices(values, size)])
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratevault.llm.tasks import MEGABYTE, Step, ship_package, sliced_function, slices
+from ratevault.llm.tasks import MEGABYTE, Step, prepare_workers, sliced_function, slices
 from ratevault.operators.joins import lookup_join
 from ratevault.sources.scratch import materialize
 
@@ -41,7 +41,7 @@ class Unigrams(NamedTuple):
 
 def count_unigrams(docs: DataFrame, broadcast_words: int = BROADCAST_WORDS) -> Unigrams:
     """Count the tokens of every whole ``text``: its words with A to Z lower-cased, then one end."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     by_task = docs.select("text").mapInArrow(_count_partition, "word string, count long")
     # The tasks have combined their counts already, so Spark need not try again before the shuffle.
     counts = materialize(by_task.repartition("word").groupBy("word").agg(F.sum("count").alias("count")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratevault.llm.arrays import mix
-from ratevault.llm.tasks import ship_package
+from ratevault.llm.tasks import prepare_workers
 from ratevault.operators.joins import lookup_join
 from ratevault.sources.scratch import materialize, materialize_measured
 
@@ -24,7 +24,7 @@ def least_reachable(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> D
     Nodes whose only edges are loops are left out. Tasks unite the ends of about ``edges_per_task``
     edges each, and the edges between the sets that they found form the next, smaller graph.
     """
-    ship_package(edges.sparkSession)
+    prepare_workers(edges.sparkSession)
     levels: list[DataFrame] = []
     while True:
         distinct = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()

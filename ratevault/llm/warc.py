@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ratevault.llm import warc_format
 from ratevault.llm.columns import bundle, quoted
-from ratevault.llm.tasks import MEGABYTE, ship_package, slices
+from ratevault.llm.tasks import MEGABYTE, prepare_workers, slices
 from ratevault.llm.warc_format import BLANK_LINE, MAX_RECORD_BYTES, ArchiveError, Record
 from ratevault.operators.joins import lookup_join
 from ratevault.operators.skew import shuffle_tasks
@@ -69,7 +69,7 @@ def read_archives(files: DataFrame, strict: bool = False, max_record_bytes: int
     if ``strict``. So does a frame that expands beyond ``max_record_bytes``. An empty file has no rows.
     """
     spark = files.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     paths = files.select("path").dropna().distinct().repartition(shuffle_tasks(spark))
     return paths.mapInArrow(partial(_read_files, strict=strict, limit=max_record_bytes), from_arrow_schema(RECORDS))
 
@@ -100,7 +100,7 @@ def write_archives(
     where a task that was lost may have left a file that its retry wrote again.
     """
     spark = pages.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     folder = str(SharedPath.at(spark, folder))
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload"))
