@@ -1,17 +1,17 @@
 """Tokenize each distinct word of a task once.
 
 Byte-level BPE encodes the matches of its split pattern, its *words*, separately. A space before a
-visible character always starts a word, so numpy can cut texts there into *chunks*. Nine in ten of
-those are repeats, and only the others go through the pattern and on to the tokenizer.
+visible character always starts a word, and punctuation after a letter always ends one, so numpy can
+cut texts there into *chunks*. Nine in ten of those are repeats, and few of the others need the pattern.
 """
 
 from __future__ import annotations
 
 import os
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from ratevault.llm.arrays import bounds_of, utf8_bytes
@@ -20,7 +20,7 @@ from ratevault.llm.tasks import MEGABYTE, Step, in_slices
 # The split pattern of the GPT-2 family.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Every slice hashes the cached chunks again, so slices should hold more chunks than the cache.
-SLICE_BYTES = 4 * MEGABYTE
+SLICE_BYTES = 8 * MEGABYTE
 _CACHE_BYTES = 24 * MEGABYTE
 
 # First bytes in UTF-8 of every character that is or might be white space.
@@ -33,36 +33,32 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class CachingEncoder:
-    """Turns texts into lists of ids, and asks ``encode_words`` only about words that it has not kept."""
+    """Turns texts into lists of ids. It keeps the first chunks that it sees, which the frequent ones are among."""
 
     def __init__(self, encode_words: Step, cache_bytes: int = _CACHE_BYTES) -> None:
-        self._chunk_ids = _Cache(partial(_encode_chunks, _Cache(encode_words, cache_bytes)), cache_bytes)
+        self._encode_words, self._cache_bytes = encode_words, cache_bytes
+        self._chunks, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         chunks, bounds = _cut_into_chunks(texts)
-        return _join_lists(self._chunk_ids(chunks), bounds)
+        known = len(self._chunks)
+        coded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
+        ids = pa.concat_arrays([self._ids, self._encode_chunks(coded.dictionary[known:])])
+        if coded.dictionary.nbytes + ids.nbytes <= self._cache_bytes:
+            self._chunks, self._ids = coded.dictionary, ids
+        return _join_lists(ids.take(coded.indices[known:]), bounds)
 
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        is_word = pc.match_substring_regex(chunks, r"\A ?[A-Za-zÀ-ÖØ-öø-ÿА-я]+\z").to_numpy(zero_copy_only=False)
+        split = in_slices(_split, chunks.filter(~is_word), MEGABYTE)
+        words = pa.concat_arrays([split.flatten(), chunks.filter(is_word)]).dictionary_encode()
+        sizes = np.append(split.value_lengths(), np.ones(is_word.sum(), int))
+        ids = _join_lists(self._encode_words(words.dictionary).take(words.indices), bounds_of(sizes))
+        return ids.take(np.argsort(np.argsort(is_word, kind="stable")))
 
-class _Cache:
-    """Keeps the ids of the first strings that it sees, which the frequent ones are among, up to a size."""
 
-    def __init__(self, encode: Step, max_bytes: int) -> None:
-        self._encode, self._max_bytes = encode, max_bytes
-        self._strings, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
-
-    def __call__(self, strings: pa.Array) -> pa.ListArray:
-        known = len(self._strings)
-        coded = pa.concat_arrays([self._strings, strings]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._encode(coded.dictionary[known:])])
-        if coded.dictionary.nbytes + ids.nbytes <= self._max_bytes:
-            self._strings, self._ids = coded.dictionary, ids
-        return ids.take(coded.indices[known:])
-
-
-def _encode_chunks(encode_words: Step, chunks: pa.Array) -> pa.ListArray:
-    split = regex.compile(SPLIT_PATTERN).findall
-    words = in_slices(lambda some: pa.array(map(split, some.to_pylist()), pa.list_(pa.string())), chunks, MEGABYTE)
-    return _join_lists(encode_words(words.flatten()), words.offsets)
+def _split(chunks: pa.Array) -> pa.ListArray:
+    return pa.array(map(regex.compile(SPLIT_PATTERN).findall, chunks.to_pylist()), pa.list_(pa.string()))
 
 
 def _join_lists(lists: pa.ListArray, bounds: np.ndarray | pa.Array) -> pa.ListArray:
@@ -78,6 +74,8 @@ def _cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut = data == ord(" ")
     spaces = np.flatnonzero(is_cut)
     is_cut[spaces[_MAY_START_SPACE[data[spaces + 1]]]] = False
+    is_letter = (data | 0x20) - ord("a") < 26
+    is_cut[1:] |= is_letter[:-1] & (data[1:] < ord("A"))
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
