@@ -31,6 +31,7 @@ BLOCK_BYTES = 256
 _END = b"\xff"
 _HISTORY = 8
 _LANES = 32
+_COUNTED_AT_ONCE = 65_536
 _WELL_KNOWN = 12
 _LOGIT_UNIT = 1 / 12
 _REFINED_SIZES = 15
@@ -106,13 +107,11 @@ def count_contexts(counts: np.ndarray, texts: pa.Array) -> None:
     stream, slot_bits, one = ByteStream(texts), _slot_bits(counts), counts.dtype.type(1)
     is_real = stream.bytes != _END[0]
     is_real[stream.starts + stream.sizes - 1] = True
-    for start in range(0, len(is_real), 4 * _LANES * BLOCK_BYTES):
-        part = slice(start, start + 4 * _LANES * BLOCK_BYTES)
-        padding = np.flatnonzero(~is_real[part])
-        found = _cells(slot_bits, stream.bytes[part], stream.history[part].copy(), stream.bits_before_word[part])
-        for table, cells in zip(counts, found):
+    arrays = [array[is_real] for array in (stream.bytes, stream.history.copy(), stream.bits_before_word)]
+    for start in range(0, len(arrays[0]), _COUNTED_AT_ONCE):
+        part = (array[start : start + _COUNTED_AT_ONCE] for array in arrays)
+        for table, cells in zip(counts, _cells(slot_bits, *part)):
             np.add.at(table, cells.reshape(-1), one)
-            np.subtract.at(table, cells[padding].reshape(-1), one)
 
 
 def to_predictions(counts: np.ndarray) -> np.ndarray:
@@ -150,8 +149,12 @@ class Coder:
         for lanes, remaining, arrays in ByteStream(texts).blocks():
             inputs, gates = self._predict(*arrays)
             own_sets = ((self.mixer.weights[:, None] + adapted[:, lanes]) * _LOGIT_UNIT).reshape(PREDICTORS, -1, 8)
-            weights = own_sets.take(gates + np.arange(len(lanes))[:, None] * 2**PREDICTORS, axis=1, mode="clip")
-            logits = np.einsum("pltb,pltb->ltb", weights, inputs)
+            own_gates = gates + np.arange(len(lanes))[:, None] * 2**PREDICTORS
+            logits = np.zeros_like(inputs[0])
+            for sets, predicted in zip(own_sets, inputs):
+                weighted = sets.take(own_gates, axis=0, mode="clip")
+                weighted *= predicted
+                logits += weighted
 
             entries = np.clip(logits, -(_REFINED_SIZES // 2), _REFINED_SIZES // 2)
             entries += _REFINED_MIDDLES.take(arrays[0], axis=0, mode="clip")
@@ -174,11 +177,12 @@ class Coder:
 
     def _predict(self, *arrays: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The log-odds of the bits that came by predictor, text, byte and bit, in ``_LOGIT_UNIT``, and the gates."""
-        found, gates = np.empty((PREDICTORS, *arrays[0].shape, 8), np.int8), 0
+        found = np.empty((PREDICTORS, *arrays[0].shape, 8), np.int8)
         for paths, cells, logits in zip(self._paths, _cells(self._slot_bits, *arrays), found):
             paths.take(cells, mode="clip", out=logits.view(np.int32))
-            gates = 2 * gates + (logits.view(np.int64)[..., 0] & 1)
-        return found.astype(np.float32), gates
+        well_known = found[..., 0].copy() & 1
+        gates = sum(flags * 2**predictor for predictor, flags in enumerate(well_known))
+        return found.astype(np.float32), gates.astype(np.intp)
 
     def _learn(
         self, squares: Mixer, inputs: np.ndarray, gates: np.ndarray, entries: np.ndarray, errors: np.ndarray

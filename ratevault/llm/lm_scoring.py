@@ -7,25 +7,26 @@ shard. The finished model has a fixed size and is broadcast; scoring shuffles no
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratevault.llm.columns import add_fields
 from ratevault.llm.context_mixing import PREDICTORS, Coder, Mixer, count_contexts, to_predictions
-from ratevault.llm.tasks import MEGABYTE, Step, prepared_function, prepare_workers, slices
+from ratevault.llm.tasks import MEGABYTE, prepare_workers, sliced_function, slices
 from ratevault.llm.unigrams import LOOKED_UP, SLICE_BYTES, Unigrams, finish_scores, frequent_word_step
+from ratevault.operators.skew import shuffle_tasks
 
 SLOT_BITS = 18
 MIXER_TEXTS = 400
 MIXER_TEXT_BYTES = 32 * 1024
 
-_SHARDS = 64
 # A task hands in its counts before any of them can overflow 32 bits.
 _BYTES_PER_TABLE = 2**30
 
@@ -41,29 +42,33 @@ def train_model(
     mixer_texts: int = MIXER_TEXTS,
     mixer_text_bytes: int = MIXER_TEXT_BYTES,
 ) -> LanguageModel:
-    """Count the contexts of every whole ``text`` in ``2 ** slot_bits`` slots per predictor, at least 256.
+    """Count the contexts of every whole ``text`` in ``2 ** slot_bits`` slots per predictor.
 
     The mixer, a logistic classifier of bits, gets its starting weights from at most ``mixer_texts``
     whole texts of up to ``mixer_text_bytes`` each. Their own counts are withheld meanwhile, so that
     it learns how far to trust each predictor on new text. Repeated rows count each time, and
     without rows every bit has even odds.
     """
-    prepare_workers(docs.sparkSession)
+    spark = docs.sparkSession
+    prepare_workers(spark)
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
     short = texts.where(F.octet_length("text") <= mixer_text_bytes)
     sample = short.orderBy(F.xxhash64("text")).limit(mixer_texts).toArrow()
-    withheld = docs.sparkSession.createDataFrame(sample, texts.schema).coalesce(1)
+    withheld = spark.createDataFrame(sample, texts.schema).coalesce(1)
+
+    # Every task sends a piece to every shard, so a larger cluster needs more and smaller shards.
+    shards = min(2 << shuffle_tasks(spark).bit_length(), PREDICTORS << slot_bits)
+    count = partial(_count_partition, slot_bits=slot_bits, shards=shards)
 
     def tables(rows: DataFrame, is_sample: bool) -> DataFrame:
-        counted = rows.mapInArrow(partial(_count_partition, slot_bits=slot_bits), "shard long, counts binary")
-        return counted.withColumn("is_sample", F.lit(is_sample))
+        return rows.mapInArrow(count, "shard long, counts binary").withColumn("is_sample", F.lit(is_sample))
 
-    shards = tables(texts, False).union(tables(withheld, True)).groupBy("shard")
-    summed = shards.applyInArrow(_sum_shard, "shard long, whole binary, without_sample binary").toArrow()
+    pieces = tables(texts, False).union(tables(withheld, True)).groupBy("shard")
+    summed = pieces.applyInArrow(_sum_shard, "shard long, whole binary, without_sample binary").toArrow()
     whole, without_sample = np.zeros((2, PREDICTORS, 16 << slot_bits), np.int8)
     for row in summed.to_pylist():
         for predictions, name in ((whole, "whole"), (without_sample, "without_sample")):
-            predictions.reshape(_SHARDS, -1)[row["shard"]] = np.frombuffer(zstandard.decompress(row[name]), np.int8)
+            predictions.reshape(shards, -1)[row["shard"]] = np.frombuffer(zstandard.decompress(row[name]), np.int8)
 
     coder = Coder(without_sample)
     coder.bits(sample["text"].combine_chunks(), fit=True)
@@ -79,11 +84,10 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
 
-    def prepare() -> Step:
-        coder = Coder(*shared.value)
-        return lambda texts: pa.array(coder.bits(texts))
+    def price(texts: pa.Array) -> pa.Array:
+        return pa.array(_worker_coder(shared).bits(texts))
 
-    return _with_rates(docs.withColumn("bits", prepared_function(spark, "double", prepare, SLICE_BYTES)("text")))
+    return _with_rates(docs.withColumn("bits", sliced_function(spark, "double", price, SLICE_BYTES)("text")))
 
 
 def score_with_baseline(docs: DataFrame, model: LanguageModel, baseline: Unigrams) -> DataFrame:
@@ -91,20 +95,25 @@ def score_with_baseline(docs: DataFrame, model: LanguageModel, baseline: Unigram
     spark = docs.sparkSession
     shared, look_up = spark.sparkContext.broadcast(model), frequent_word_step(spark, baseline)
 
-    def prepare() -> Step:
-        coder = Coder(*shared.value)
-        return lambda texts: pa.StructArray.from_arrays([coder.bits(texts), look_up(texts)], ["bits", "base_score"])
+    def price(texts: pa.Array) -> pa.StructArray:
+        return pa.StructArray.from_arrays([_worker_coder(shared).bits(texts), look_up(texts)], ["bits", "base_score"])
 
-    both = prepared_function(spark, f"struct<bits:double,base_score:{LOOKED_UP}>", prepare, SLICE_BYTES)
+    both = sliced_function(spark, f"struct<bits:double,base_score:{LOOKED_UP}>", price, SLICE_BYTES)
     return finish_scores(_with_rates(add_fields(docs, both("text"))).drop("text"), baseline)
 
 
+@lru_cache(maxsize=1)
+def _worker_coder(model: Broadcast) -> Coder:
+    """Spark reuses Python workers, so each lays out the tables once for all its tasks."""
+    return Coder(*model.value)
+
+
 def _with_rates(scored: DataFrame) -> DataFrame:
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
     return scored.withColumns({"bits_per_byte": F.col("bits") / size, "score": -F.col("bits") * F.log10(F.lit(2))})
 
 
-def _count_partition(batches: Iterator[pa.RecordBatch], slot_bits: int) -> Iterator[pa.RecordBatch]:
+def _count_partition(batches: Iterator[pa.RecordBatch], slot_bits: int, shards: int) -> Iterator[pa.RecordBatch]:
     parts = (batch["text"][part] for batch in batches for part in slices(batch["text"], MEGABYTE))
     while True:
         counts, counted = np.zeros((PREDICTORS, 16 << slot_bits), np.uint32), 0
@@ -114,8 +123,8 @@ def _count_partition(batches: Iterator[pa.RecordBatch], slot_bits: int) -> Itera
                 break
         if not counted:
             return
-        packed = [zstandard.compress(shard, 1) for shard in counts.reshape(_SHARDS, -1)]
-        yield pa.record_batch({"shard": np.arange(_SHARDS), "counts": packed})
+        packed = [zstandard.compress(shard, 1) for shard in counts.reshape(shards, -1)]
+        yield pa.record_batch({"shard": np.arange(shards), "counts": packed})
 
 
 def _sum_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
