@@ -1,6 +1,6 @@
 """Byte-level BPE as SQL: every Spark task runs a recursive query in an in-process DuckDB.
 
-A word starts as one row per byte. Each step joins neighbouring rows with the merge table and
+A word starts as one row per byte. Each step joins neighbouring tokens with the merge table and
 contracts the word's leftmost pair of least rank, until no pair is a token. Decoding joins ids with
 the vocabulary and concatenates their bytes in order. Nothing is shuffled.
 """
@@ -10,16 +10,17 @@ from __future__ import annotations
 import base64
 import heapq
 from collections.abc import Callable, Mapping
-from functools import partial
+from functools import lru_cache, partial
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from ratevault.llm.arrays import bounds_of, owners_of, places_in, utf8_bytes
+from ratevault.llm.arrays import owners_of, places_in, utf8_bytes
 from ratevault.llm.columns import add_fields
 from ratevault.llm.tasks import MEGABYTE, ColumnFunction, in_slices, prepared_function
 from ratevault.llm.token_cache import SLICE_BYTES, CachingEncoder
@@ -27,31 +28,32 @@ from ratevault.llm.token_cache import SLICE_BYTES, CachingEncoder
 # The query reads all rows of a word for every merge, so its cost is the square of the word's length.
 LONGEST_QUERIED_WORD = 256
 
+# A row is a token at bytes start to stop of its word, with the token after it and the rank of that pair.
+# Rank, start and end of a pair are packed into one number, whose minimum is the pair to contract.
 MERGE_WORDS_SQL = """
-WITH RECURSIVE tokens(word, start, stop, id, final) AS (
-    SELECT word, start, start + 1, id, false FROM word_bytes
+WITH RECURSIVE tokens(word, start, stop, id, next_stop, next_id, final, rank) AS (
+    SELECT word, start, start + 1, id, start + 2, next_id, false, rank
+    FROM word_bytes
+    LEFT JOIN merges ON pair = id * 4294967296 + next_id
     UNION ALL
     (
-        WITH live AS (SELECT * FROM tokens WHERE NOT final),
-        pairs AS (
-            SELECT head.word, (merges.rank::BIGINT << 32) + (head.start << 16) + tail.stop AS choice
-            FROM live AS head
-            JOIN live AS tail ON tail.word = head.word AND tail.start = head.stop
-            JOIN merges ON merges.pair = (head.id::BIGINT << 32) + tail.id
-        ),
-        best AS (
-            SELECT word, (min(choice) >> 32)::INT AS rank, (min(choice) >> 16 & 65535)::INT AS start,
-                   (min(choice) & 65535)::INT AS stop
-            FROM pairs
+        WITH least AS (
+            SELECT word, min(rank * 4294967296 + start * 65536 + next_stop) AS packed
+            FROM tokens
+            WHERE rank IS NOT NULL
             GROUP BY word
+        ),
+        chosen(word, merged, low, high) AS (
+            SELECT word, (packed >> 32)::INT, (packed >> 16 & 65535)::INT, (packed & 65535)::INT FROM least
+        ),
+        contracted(word, start, stop, id, next_stop, next_id, final) AS (
+            SELECT word, if(stop = high, low, start), stop, if(stop = high, merged, id),
+                   if(stop = low, high, next_stop), if(stop = low, merged, next_id), merged IS NULL
+            FROM tokens
+            LEFT JOIN chosen USING (word)
+            WHERE NOT final AND start IS DISTINCT FROM low
         )
-        SELECT live.word, live.start,
-               CASE WHEN live.start = best.start THEN best.stop ELSE live.stop END,
-               CASE WHEN live.start = best.start THEN best.rank ELSE live.id END,
-               best.word IS NULL
-        FROM live
-        LEFT JOIN best ON best.word = live.word
-        WHERE best.stop IS DISTINCT FROM live.stop
+        SELECT contracted.*, rank FROM contracted LEFT JOIN merges ON pair = id * 4294967296 + next_id
     )
 )
 SELECT word, id FROM tokens WHERE final ORDER BY word, start
@@ -91,7 +93,7 @@ def round_trip(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
 
 class Codec:
-    """One task's database, holding the vocabulary and every way to merge two tokens into a third."""
+    """A database that holds the vocabulary and every way to merge two tokens into a third."""
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         self._ranks = ranks
@@ -131,12 +133,16 @@ class Codec:
 
     def _merge_in_database(self, words: list[bytes]) -> pa.ListArray:
         sizes = np.fromiter(map(len, words), np.int64)
+        ids = self._byte_ids[np.frombuffer(b"".join(words), np.uint8)]
+        next_ids = np.roll(ids, -1)
+        next_ids[np.cumsum(sizes) - 1] = -1
         tokens = self._query(
             MERGE_WORDS_SQL,
             "word_bytes",
             word=owners_of(sizes).astype(np.int32),
             start=places_in(sizes).astype(np.int32),
-            id=self._byte_ids[np.frombuffer(b"".join(words), np.uint8)],
+            id=ids,
+            next_id=next_ids,
         )
         bounds = np.searchsorted(tokens["word"].to_numpy(), np.arange(len(words) + 1))
         return pa.ListArray.from_arrays(bounds, tokens["id"].combine_chunks())
@@ -156,7 +162,13 @@ def _codec_function(
     spark: SparkSession, ranks: Mapping[bytes, int], method: Callable[[Codec, pa.Array], pa.Array], return_type: str
 ) -> ColumnFunction:
     shared = spark.sparkContext.broadcast(dict(ranks))
-    return prepared_function(spark, return_type, lambda: partial(method, Codec(shared.value)), SLICE_BYTES)
+    return prepared_function(spark, return_type, lambda: partial(method, _worker_codec(shared)), SLICE_BYTES)
+
+
+@lru_cache(maxsize=1)
+def _worker_codec(ranks: Broadcast) -> Codec:
+    """Spark reuses Python workers, so later tasks find the database ready and the frequent words encoded."""
+    return Codec(ranks.value)
 
 
 def _merge_long_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
