@@ -53,7 +53,9 @@ def train_model(
     prepare_workers(spark)
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
     short = texts.where(F.octet_length("text") <= mixer_text_bytes)
-    sample = short.orderBy(F.xxhash64("text")).limit(mixer_texts).toArrow()
+    # The draw sends every task's best candidates to one task, so it carries their hashes and not their texts.
+    drawn = short.select(F.xxhash64("text").alias("lot")).orderBy("lot").limit(mixer_texts).collect()
+    sample = short.where(F.xxhash64("text").isin([row.lot for row in drawn])).distinct().toArrow().sort_by("text")
     withheld = spark.createDataFrame(sample, texts.schema).coalesce(1)
 
     # Every task sends a piece to every shard, so a larger cluster needs more and smaller shards.
