@@ -17,6 +17,8 @@ from ratevault.sources.scratch import materialize, materialize_measured
 
 EDGES_PER_TASK = 200_000
 
+_UNITED = "node long, root long, lot long"
+
 
 def least_reachable(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For each ``node`` of the undirected edges ``(a, b)``, the least node that it reaches as its ``root``.
@@ -29,13 +31,12 @@ def least_reachable(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> D
     while True:
         distinct = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         edges, measured = materialize_measured(distinct, edges=F.count("*"))
-        tasks = -(-measured["edges"] // edges_per_task)
-        levels.append(_unite_in_tasks(edges, tasks, seed=len(levels)) if tasks else edges.toDF("node", "root"))
-        if tasks <= 1:
+        if measured["edges"] <= edges_per_task:
             break
+        levels.append(_unite_in_tasks(edges, tasks=-(-measured["edges"] // edges_per_task), seed=len(levels)))
         edges = relabel(relabel(edges, "a", levels[-1]), "b", levels[-1])
 
-    roots = levels.pop()
+    roots = _unite_remainder(edges) if measured["edges"] else edges.toDF("node", "root")
     if not levels:
         return roots
     for level in reversed(levels):
@@ -50,16 +51,18 @@ def relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 
 
 def _unite_in_tasks(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
-    """A root for every node, in its own component. With several tasks, roots are chosen by lot.
+    """A root for every node, chosen by lot from its own component.
 
-    A node then gets a root whose lot is no greater than that of any neighbour, so a constant share
+    A node gets a root whose lot is no greater than that of any neighbour, so a constant share
     of the nodes stops being roots on every level, however the ids are ordered.
     """
-    unite = partial(_unite, seed=seed if tasks > 1 else None)
-    found = edges.repartitionByRange(tasks, "a", "b").mapInArrow(unite, "node long, root long, lot long")
-    if tasks > 1:
-        found = found.groupBy("node").agg(F.min_by("root", "lot").alias("root"))
-    return materialize(found.select("node", "root"))
+    found = edges.repartitionByRange(tasks, "a", "b").mapInArrow(partial(_unite, seed=seed), _UNITED)
+    return materialize(found.groupBy("node").agg(F.min_by("root", "lot").alias("root")))
+
+
+def _unite_remainder(edges: DataFrame) -> DataFrame:
+    """The least node that each node reaches, once the edges have been counted and fit one task."""
+    return materialize(edges.coalesce(1).mapInArrow(partial(_unite, seed=None), _UNITED).drop("lot"))
 
 
 def _unite(batches: Iterator[pa.RecordBatch], seed: int | None) -> Iterator[pa.RecordBatch]:

@@ -88,6 +88,13 @@ def test_union_find_over_many_tasks_labels_a_path_and_a_star(spark):
     assert_rows(roots, [(node, -50) for node in path] + [(node, 1000) for node in star])
 
 
+@pytest.mark.parametrize("edges_per_task", [60, 1000])
+def test_union_find_does_not_depend_on_how_the_edges_are_dealt_out(spark, monkeypatch, edges_per_task):
+    edges = spark.range(100).selectExpr("id AS a", "id + 1 AS b")
+    monkeypatch.setattr(type(edges), "repartitionByRange", lambda rows, _, *keys: rows.repartition(7, *keys))
+    assert_rows(least_reachable(edges, edges_per_task), [(node, 0) for node in range(101)])
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(1, prose(1)), (4, None), (5, None), (None, prose(1))]
     rows += [(1, prose(1)), (2, prose(1) + " more"), (3, prose(1))]
