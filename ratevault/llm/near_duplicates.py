@@ -7,7 +7,10 @@ yet. It takes two passes to cover every pair in every bucket:
 1. Each node goes to one tile with its likely copies. The leaders of large buckets visit all tiles
    of their members, so a million near copies are connected with about a million comparisons.
 2. Where a bucket still holds different components from different tiles, its nodes meet in
-   further tiles. This is exact; its work is quadratic only in nodes that are alike but not linked.
+   further tiles. This is exact, but its work is quadratic in nodes that are alike and not linked.
+
+Pages that fill in one template are such nodes, and can be a large part of a corpus. Crowded buckets
+therefore come last, and first lose the nodes that provably have too much text of their own for a link.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ TILE_SHINGLES = 262_144
 # A node weighs at least this many shingles, which also bounds the number of nodes in a tile.
 _LEAST_WEIGHT = 512
 _LARGE_BUCKET = 16
+# From this many shards on, counting a bucket's shingles costs less than sending each text to every shard.
+_CROWDED_SHARDS = 4
 _SIGNED = "struct<n_shingles:long,digest:binary,buckets:array<long>>"
 
 
@@ -42,7 +47,8 @@ def near_duplicate_classes(
 
     The component is the least id that links lead to, and that document is kept. A text without words,
     null included, is linked with nothing. So is a row with a null id, which is kept. Rows that share
-    an id count as one document. ``tile_shingles`` divides the work and does not change the result.
+    an id count as one document. Texts of any length are compared whole, other columns are ignored, and
+    an empty table gives no rows. ``tile_shingles`` divides the work and does not change the result.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
 
@@ -98,9 +104,15 @@ class _Search:
     def roots(self) -> DataFrame:
         """The ``root`` of every candidate ``node``."""
         placed = self._connect_likely_copies()
-        links = self._connect_the_rest(placed)
-        components = placed.select("node", "component")
-        return components if links is None else relabel(components, "component", least_reachable(links))
+        members = self.members.select("bucket", "node").join(placed, "node")
+        unsettled, most_shards = self._unsettled_buckets(members)
+        if most_shards >= _CROWDED_SHARDS:
+            is_crowded = F.col("shards") >= _CROWDED_SHARDS
+            placed = materialize(self._settle(placed, members, unsettled.where(~is_crowded)))
+            crowd = lookup_join(self.members, unsettled.where(is_crowded), "bucket", "left_semi")
+            members = self._thin_out(materialize(crowd.select("bucket", "node").join(placed, "node")))
+            unsettled, most_shards = self._unsettled_buckets(members)
+        return (self._settle(placed, members, unsettled) if most_shards else placed).select("node", "component")
 
     def _connect_likely_copies(self) -> DataFrame:
         """The candidates with their ``home`` tile, and the ``component`` that the first pass finds."""
@@ -113,13 +125,24 @@ class _Search:
         placed = housed.selectExpr("node", "weight", "home", "node AS component")
         return materialize(relabel(placed, "component", least_reachable(links)))
 
-    def _connect_the_rest(self, placed: DataFrame) -> DataFrame | None:
-        """Links between components from all pairs that the first pass left open, or None if it left none.
+    def _settle(self, placed: DataFrame, members: DataFrame, unsettled: DataFrame) -> DataFrame:
+        """The ``placed`` nodes with their components once all pairs in the ``unsettled`` buckets are seen.
 
-        An unsettled bucket is cut into shards, and every two shards form a tile. A heavy component
-        has shards of its own, which never meet each other. Buckets with the same members share tiles.
+        Such a bucket is cut into shards, and every two shards form a tile. A heavy component has
+        shards of its own, which never meet each other. Buckets with the same members share tiles.
         """
-        members = self.members.select("bucket", "node").join(placed, "node")
+        seats = lookup_join(materialize(members), unsettled, "bucket").selectExpr(
+            "*",
+            "IF(component = heavy, shards + pmod(xxhash64(node), heavy_shards), pmod(xxhash64(node), shards)) AS own",
+            "explode(sequence(0, shards + IF(component = heavy, 0, heavy_shards) - 1)) AS other",
+        )
+        tile = "xxhash64(company, heavy, least(own, other), greatest(own, other)) AS tile"
+        side = "IF(own = other, node, own) AS side"
+        links = self._verify(seats.selectExpr("node", tile, "component", side).distinct())
+        return relabel(placed, "component", least_reachable(links))
+
+    def _unsettled_buckets(self, members: DataFrame) -> tuple[DataFrame, int]:
+        """The buckets with pairs that no tile has seen, and the most ``shards`` that one of them needs."""
         components = members.groupBy("bucket", "component").agg(
             F.sum("weight").alias("weight"),
             F.min("home").alias("first_home"),
@@ -134,18 +157,23 @@ class _Search:
             self._shards(F.zeroifnull(F.max(heavy_weight))).alias("heavy_shards"),
             self._shards(F.sum("weight") - F.zeroifnull(F.max(heavy_weight))).alias("shards"),
         )
-        unsettled, measured = materialize_measured(buckets.where("is_unsettled"), buckets=F.count("*"))
-        if not measured["buckets"]:
-            return None
+        unsettled, measured = materialize_measured(buckets.where("is_unsettled"), shards=F.max("shards"))
+        return unsettled, measured["shards"] or 0
 
-        seats = lookup_join(materialize(members), unsettled, "bucket").selectExpr(
-            "*",
-            "IF(component = heavy, shards + pmod(xxhash64(node), heavy_shards), pmod(xxhash64(node), shards)) AS own",
-            "explode(sequence(0, shards + IF(component = heavy, 0, heavy_shards) - 1)) AS other",
-        )
-        tile = "xxhash64(company, heavy, least(own, other), greatest(own, other)) AS tile"
-        side = "IF(own = other, node, own) AS side"
-        return self._verify(seats.selectExpr("node", tile, "component", side).distinct())
+    def _thin_out(self, members: DataFrame) -> DataFrame:
+        """The members without those that cannot be linked with another component in their bucket.
+
+        A text has at most its shared shingles in common with such a partner. Their union holds the whole
+        text and the partner's own shingles, which are no fewer than the least of any text in the bucket.
+        """
+        percent = self.similarity.percent
+        texts = self.texts.join(members.select("node", "component").distinct(), "node")
+        slack = F.max(100 * F.col("shared") - percent * (F.col("shared") + F.col("own"))).alias("slack")
+        bounds = _shared_and_own(texts, self.similarity).groupBy("node").agg(slack, F.min("own").alias("own"))
+        bounded = materialize(members.join(bounds, "node"))
+        least = materialize(bounded.groupBy("bucket").agg(F.min("own").alias("least_own")))
+        hopeful = lookup_join(bounded, least, "bucket").where(F.col("slack") >= percent * F.col("least_own"))
+        return hopeful.select(*members.columns)
 
     def _shards(self, weight: Column) -> Column:
         return F.ceil(weight / self.tile_shingles)
@@ -158,6 +186,22 @@ class _Search:
         return tiles.applyInArrow(lambda tile: _link_tile(similarity, tile), "a long, b long")
 
 
+def _shared_and_own(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """How many shingles of each text are ``shared`` with another ``component`` here, and how many are its ``own``."""
+    listed = sliced_function(texts.sparkSession, "array<long>", partial(_list_shingles, similarity))
+    # Rows that share an id are one node with several texts.
+    variant = F.xxhash64("text").alias("variant")
+    held = materialize(texts.select("node", "component", variant, F.explode(listed("text")).alias("shingle")))
+    holders = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_shared"))
+    judged = lookup_join(held, materialize(holders.where("is_shared")), "shingle", "left")
+    counts = F.count("is_shared").alias("shared"), F.count_if(F.isnull("is_shared")).alias("own")
+    return judged.groupBy("node", "variant").agg(*counts)
+
+
+def _list_shingles(similarity: Similarity, texts: pa.Array) -> pa.ListArray:
+    return pa.array([each.view(np.int64) for each in similarity.shingle_sets(texts)], pa.list_(pa.int64()))
+
+
 def _sign(similarity: Similarity, texts: pa.Array) -> pa.StructArray:
     sets = similarity.shingle_sets(texts)
     buckets = similarity.buckets(sets).reshape(-1)

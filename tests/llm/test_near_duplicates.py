@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from ratevault.llm import near_duplicates
 from ratevault.llm.arrays import mix, salts
 from ratevault.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from ratevault.llm.superminhash import signatures
@@ -81,6 +82,20 @@ def test_tiny_tiles_lose_no_link(strained):
     assert_rows(near_duplicate_classes(documents(strained, rows), tile_shingles=4096), all_pairs_classes(rows))
 
 
+def test_pages_of_one_template_are_not_compared_in_pairs(spark, monkeypatch):
+    pages = [f"{prose(3, 100)} {prose(seed, 20)}" for seed in range(100, 400)]
+    rows = list(enumerate([*pages, *(f"{page} again" for page in pages[:40])]))
+    verify, seat_counts = near_duplicates._Search._verify, []
+
+    def counted(search, seats):
+        seat_counts.append(seats.count())
+        return verify(search, seats)
+
+    monkeypatch.setattr(near_duplicates._Search, "_verify", counted)
+    assert_rows(near_duplicate_classes(documents(spark, rows), tile_shingles=2048), all_pairs_classes(rows))
+    assert sum(seat_counts[1:]) < len(rows)
+
+
 def test_union_find_over_many_tasks_labels_a_path_and_a_star(spark):
     path, star = range(-50, 150), range(1000, 1101)
     edges = [(node, node - 1) for node in path[1:]] + [(1100, node) for node in star] + [(7777, 7777)]
