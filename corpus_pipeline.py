@@ -4,6 +4,9 @@
 
 Cheap filters come first, so that the costly stages see fewer documents. Every stage is stored as
 Parquet before the next reads it, so a lost executor repeats part of one stage at most.
+
+Every stage reads texts of any length whole and turns an empty table into an empty one. Further columns,
+whatever their names and nulls, pass unchanged through all stages but the last, which ignores them.
 """
 
 from __future__ import annotations

@@ -77,7 +77,11 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def encode(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
-    """Add the ``ids`` of each whole ``text``, without special tokens. Null and empty texts have none."""
+    """Add the ``ids`` of each whole ``text``, however long, without special tokens.
+
+    Null and empty texts have none. Of pairs with equal rank the leftmost merges first, and repeated rows
+    get equal ids. An earlier ``ids`` is replaced and other columns stay. No rows give no rows.
+    """
     return docs.withColumn("ids", _codec_function(docs.sparkSession, ranks, Codec.encode, "array<int>")("text"))
 
 

@@ -40,7 +40,11 @@ class Fingerprinter:
             raise ValueError("bits must be 1, 2, 4, 8 or 16, and the bins must fill whole longs")
 
     def add_fingerprint(self, docs: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
-        """Add the fingerprint of each whole text. No row depends on another, and nothing is shuffled."""
+        """Add the fingerprint of each whole text, however long. Nothing is shuffled.
+
+        No row depends on another, so equal texts and repeated rows get equal fingerprints. A column
+        called ``name`` is replaced and others stay. No rows give no rows.
+        """
         return docs.withColumn(name, sliced_function(docs.sparkSession, "array<long>", self._packed)(text))
 
     def likeness(self, first: Column | str, second: Column | str) -> Column:

@@ -81,7 +81,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add the ``bits`` that each whole ``text`` takes, its ``bits_per_byte``, and its log10 probability as ``score``.
 
     A to Z are lower-cased, and the end of the text counts as one more byte, so a null or empty text
-    has a finite score too. The score depends on nothing but the text and the model.
+    has a finite score too. The score depends on nothing but the text, however long, and the model, so
+    repeated rows tie. Columns named like the added ones are replaced and others stay. No rows give no rows.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)

@@ -32,7 +32,8 @@ def extract_main_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:
     """Add as ``text`` the blocks of each whole ``html`` that the tree accepts, joined by blank lines.
 
     Pages are judged each alone, repeated ones too. The text is empty if the html is null or empty,
-    or if no block is accepted. Without a ``tree``, :func:`default_tree` decides.
+    or if no block is accepted; no page is too long or too deeply nested. An earlier ``text`` is replaced
+    and other columns stay. No rows give no rows. Without a ``tree``, :func:`default_tree` decides.
     """
     tree = default_tree() if tree is None else tree
 

@@ -42,7 +42,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACI
     Returns ``doc_id``, ``piece`` from 0, its ``start`` in the document, its ``length`` and its ``ids``
     as little-endian unsigned 32-bit numbers. Only a document's first piece can be shorter than the
     capacity. A null or empty text is one piece holding ``end_id``; repeated rows and null ids give
-    pieces like any other. The names of special tokens are ordinary text.
+    pieces like any other. The names of special tokens are ordinary text. Other columns are ignored,
+    and no rows give no pieces.
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
@@ -60,7 +61,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Sequences are numbered from 0 and have no gaps. Rows of equal ``length`` are placed by a hash of
     their content, and repeated rows each get a place. A row whose length is null, below 1 or above
-    the capacity gets nulls.
+    the capacity gets nulls. Columns named like the added ones are replaced and others stay. No rows
+    give no sequences.
     """
     spark = pieces.sparkSession
     rows = pieces.select(F.col("length").cast("long"), bundle(pieces, "sequence_id", "offset").alias("row"))

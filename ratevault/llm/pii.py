@@ -54,8 +54,11 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Rewrite each whole ``text`` with surrogates, and add the number of ``replacements``.
 
     Every row is returned once, repeated ones too, and no id is needed. A text in which nothing is
-    found is unchanged, even if it is null. Query plans hold a value derived from ``key``, so guard
-    Spark's logs as you guard the key.
+    found is unchanged, even if it is null or empty, and texts of any length are searched to their end.
+    If two entities draw one surrogate, the lesser keeps it. An earlier ``replacements`` is overwritten
+    and other columns stay. No rows give no rows.
+
+    Query plans hold a value derived from ``key``, so guard Spark's logs as you guard the key.
     """
     rows = docs.select("text", bundle(docs, "replacements").withField("text", F.lit("")).alias("row"))
     has_entity = F.coalesce(F.col("text").rlike(f"{_START}(?:{_IDENTIFIER}|{_PERSON}){_END}"), F.lit(False))

@@ -65,7 +65,8 @@ def build_ledger(docs: DataFrame) -> DataFrame:
     """Add the measurements of each whole ``text`` and its ``failure_bits``.
 
     Rows are judged each alone, repeated ones too. A null or empty text measures zero throughout and
-    fails only ``too_few_words``.
+    fails only ``too_few_words``. A measurement exactly on a rule's limit passes, and no text is too long.
+    Columns named like the added ones are replaced and others stay. No rows give no rows.
     """
     measured = add_fields(docs, _measure(F.coalesce("text", F.lit(""))))
     bits = sum(F.when(F.expr(fails), rule_mask([name])).otherwise(0) for name, fails in RULES.items())

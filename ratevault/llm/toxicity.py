@@ -51,7 +51,8 @@ def train_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add a ``score`` from 0 to 1: that of the worst window of the whole ``text``. Nothing is shuffled.
 
-    The score depends on the text alone, and is 0 for one without words, null included.
+    The score depends on the text alone, however long, so repeated rows tie. It is 0 for a text without
+    words, null included. An earlier ``score`` is replaced and other columns stay. No rows give no rows.
     """
     return docs.withColumn("score", sliced_function(docs.sparkSession, "double", model.score, 2 * MEGABYTE)("text"))
 

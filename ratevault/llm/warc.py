@@ -94,7 +94,8 @@ def write_archives(
     Every task writes one file with a dictionary of its own. Of equal payloads with at least
     ``min_revisit_bytes``, that of the greatest page id is the response and the others revisit it.
     A null html is empty, a missing url becomes ``about:blank``, and the field ``Page-ID`` is left out
-    for a null id. Repeated rows become repeated records. No rows, no files.
+    for a null id. Repeated rows become repeated records, and a page of any length is one record. Other
+    columns are ignored. No rows, no files.
 
     The result is also stored as ``manifest.parquet``. Read through it rather than list the folder,
     where a task that was lost may have left a file that its retry wrote again.
