@@ -114,3 +114,7 @@ def test_one_row_of_each_group_stays(spark):
     rows = [(1, prose(1)), (4, None), (5, None), (None, prose(1))]
     rows += [(1, prose(1)), (2, prose(1) + " more"), (3, prose(1))]
     assert_rows(drop_near_duplicates(documents(spark, rows, "kept")), [(*row, "kept") for row in rows[:4]])
+
+
+def test_no_rows_give_no_classes(spark):
+    assert near_duplicate_classes(documents(spark, [])).collect() == []

@@ -82,3 +82,8 @@ def test_a_score_depends_on_the_text_alone(spark, model):
 def test_without_both_classes_nothing_is_toxic(spark, labels):
     docs = documents(spark, [(0, example(0))])
     assert score_toxicity(docs, train_model(docs, spark.createDataFrame(labels, LABELS))).first().score == 0
+
+
+def test_no_rows_give_no_scores(spark):
+    docs = documents(spark, [])
+    assert score_toxicity(docs, train_model(docs, spark.createDataFrame([], LABELS))).collect() == []
