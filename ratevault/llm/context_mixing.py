@@ -1,6 +1,6 @@
 """Predict a text bit by bit with logistic context mixing (Mahoney, 2005).
 
-- *Predictors.* Each hashes a context, the last few bytes or the word so far, to a slot that holds
+- *Predictors.* Each gives every context, the last few bytes or the word so far, slots of its own that hold
   how often every bit of the next half byte was 0 or 1 there in the corpus.
 - *Mixer.* The predictions are added as log-odds. A gate picks the weights by the bit's position and
   by which predictors know their context well.
@@ -13,14 +13,13 @@ Many texts are read side by side, so that numpy works on thousands of bits in ea
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from ratevault.llm.arrays import GOLDEN, bounds_of, eight_bytes_at, salts, utf8_bytes
+from ratevault.llm.arrays import bounds_of, eight_bytes_at, mix, owners_of, places_in, utf8_bytes
 
 # The lengths in bytes of the fixed contexts. One more predictor sees the word so far.
 ORDERS = (1, 3, 6)
@@ -31,7 +30,7 @@ BLOCK_BYTES = 256
 _END = b"\xff"
 _HISTORY = 8
 _LANES = 32
-_COUNTED_AT_ONCE = 65_536
+_CELLS_AT_ONCE = 16_384
 _WELL_KNOWN = 12
 _LOGIT_UNIT = 1 / 12
 _REFINED_SIZES = 15
@@ -55,99 +54,127 @@ class Mixer(NamedTuple):
     corrections: np.ndarray
 
 
+class Counts(NamedTuple):
+    """Distinct ``cells`` in ascending order, and the ``times`` that each was seen.
+
+    A cell is 16 times a slot, plus the half byte that came. From its top, a slot holds the predictor in 2 bits,
+    the context in 53, and in 5 the byte's first half, or 16 before it. A word is hashed; other contexts fit whole.
+    """
+
+    cells: np.ndarray
+    times: np.ndarray
+
+    def find(self, slots: np.ndarray) -> tuple[np.ndarray, Counts]:
+        """How many cells each of the distinct, ascending slots has here, and those cells."""
+        first = np.searchsorted(self.cells, slots << 4)
+        sizes = np.searchsorted(self.cells, slots << 4 | 15, "right") - first
+        return sizes, self.take(np.repeat(first, sizes) + places_in(sizes))
+
+    def take(self, rows: np.ndarray | slice) -> Counts:
+        return Counts(self.cells[rows], self.times[rows])
+
+
+def sum_counts(parts: Sequence[Counts]) -> Counts:
+    joined = Counts(*map(np.concatenate, zip((np.empty(0, np.uint64), np.empty(0, np.int64)), *parts)))
+    joined = joined.take(np.argsort(joined.cells, kind="stable"))
+    starts = run_bounds(joined.cells)[:-1]
+    return Counts(joined.cells[starts], np.add.reduceat(joined.times, starts))
+
+
+def run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, followed by where the last ends."""
+    is_bound = np.ones(len(values) + 1, bool)
+    is_bound[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(is_bound)
+
+
 class ByteStream:
-    """Texts with A to Z lower-cased, end to end, and for every byte the eight before it."""
+    """Texts with A to Z lower-cased, end to end, and the ``counts`` of their bytes and ends.
+
+    An event is a byte in a context. ``events`` numbers them by predictor and place in the stream, and
+    ``halves`` gives each its two rows of ``counts``.
+    """
 
     def __init__(self, texts: pa.Array) -> None:
         encoded = utf8_bytes(texts)
         padded = np.frombuffer((_END * _HISTORY).join([b"", *encoded, _END * BLOCK_BYTES]).lower(), np.uint8)
-        self.bytes, self.history = padded[_HISTORY:], eight_bytes_at(padded)[:-1]
+        self.bytes = padded[_HISTORY:]
         self.sizes = np.array([len(text) + len(_END) for text in encoded], np.int64)
         self.starts = bounds_of(self.sizes + _HISTORY - len(_END))[:-1]
 
-        in_word = (padded > ord(" ")) & (padded != _END[0])
-        unbroken, before_word = np.ones(len(self.bytes), bool), np.full(len(self.bytes), _HISTORY - 1, np.uint8)
-        for back in range(1, _HISTORY):
-            unbroken &= in_word[_HISTORY - back : -back]
-            before_word -= unbroken.view(np.uint8)
-        self.bits_before_word = before_word * 8
-
-    def blocks(self) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
-        """Groups of texts, the bytes that each has left, and their next blocks of the three arrays."""
-        arrays = (self.bytes, self.history, self.bits_before_word)
-        views = [np.lib.stride_tricks.sliding_window_view(array, BLOCK_BYTES) for array in arrays]
+        is_real = self.bytes != _END[0]
+        is_real[self.starts + self.sizes - 1] = True
+        self.events, data = np.zeros((PREDICTORS, len(self.bytes)), np.int32), self.bytes[is_real]
+        keys, times = [], []
+        for predictor, contexts in enumerate(_contexts(padded, is_real)):
+            events = pa.array(contexts << 9 | data | predictor << 62).dictionary_encode()
+            self.events[predictor][is_real] = events.indices.to_numpy() + sum(map(len, keys))
+            keys.append(events.dictionary.to_numpy())
+            times.append(np.bincount(events.indices.to_numpy()))
+
+        second = np.concatenate(keys)
+        first = second >> 9 << 9 | 256 | second >> 4 & 15
+        cells, rows = np.unique(np.stack([first, second], axis=1).reshape(-1), return_inverse=True)
+        self.halves = rows.reshape(-1, 2)
+        self.counts = Counts(cells, np.bincount(rows, np.concatenate(times).repeat(2)).astype(np.int64))
+
+    def blocks(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Groups of texts, the bytes that each has left, and their next blocks of bytes and of events."""
+        data = np.lib.stride_tricks.sliding_window_view(self.bytes, BLOCK_BYTES)
+        events = np.lib.stride_tricks.sliding_window_view(self.events, BLOCK_BYTES, axis=1)
         for done in range(0, self.sizes.max(initial=0), BLOCK_BYTES):
             unfinished = np.flatnonzero(self.sizes > done)
             for first in range(0, len(unfinished), _LANES):
                 texts = unfinished[first : first + _LANES]
-                yield texts, self.sizes[texts] - done, [view[self.starts[texts] + done] for view in views]
+                places = self.starts[texts] + done
+                yield texts, self.sizes[texts] - done, data[places], events[:, places]
 
 
-def _cells(slot_bits: int, data: np.ndarray, history: np.ndarray, bits_before_word: np.ndarray) -> Iterator[np.ndarray]:
-    """For each predictor, the two cells of every byte: 16 times the slot, plus the half byte that came."""
-    half_bytes = _half_byte_offsets(slot_bits).take(data)
-    for forgotten in (*(64 - 8 * order for order in ORDERS), bits_before_word):
-        cells = history >> forgotten
-        cells *= GOLDEN
-        cells >>= 64 - slot_bits
-        cells *= 16 + (16 << 32)
-        cells ^= half_bytes
-        yield cells.view(np.uint32).astype(np.intp).reshape(*data.shape, 2)
+def _contexts(padded: np.ndarray, is_real: np.ndarray) -> Iterator[np.ndarray]:
+    """For each predictor, the context of every real byte in at most 53 bits."""
+    history = eight_bytes_at(padded)[:-1].copy()[is_real]
+    for order in ORDERS:
+        yield history >> 64 - 8 * order
 
-
-@cache
-def _half_byte_offsets(slot_bits: int) -> np.ndarray:
-    """By byte, what turns a context's slot into its two cells, side by side. The first half moves the second's slot."""
-    high, low = np.divmod(np.arange(256, dtype=np.uint64), 16)
-    return high | (salts(16)[high] >> (64 - slot_bits) << 4 | low) << 32
-
-
-def count_contexts(counts: np.ndarray, texts: pa.Array) -> None:
-    """Add every byte and end of the texts to ``counts``, which has one row of cells per predictor."""
-    stream, slot_bits, one = ByteStream(texts), _slot_bits(counts), counts.dtype.type(1)
-    is_real = stream.bytes != _END[0]
-    is_real[stream.starts + stream.sizes - 1] = True
-    arrays = [array[is_real] for array in (stream.bytes, stream.history.copy(), stream.bits_before_word)]
-    for start in range(0, len(arrays[0]), _COUNTED_AT_ONCE):
-        part = (array[start : start + _COUNTED_AT_ONCE] for array in arrays)
-        for table, cells in zip(counts, _cells(slot_bits, *part)):
-            np.add.at(table, cells.reshape(-1), one)
+    in_word = (padded > ord(" ")) & (padded != _END[0])
+    unbroken, before_word = np.ones(len(is_real), bool), np.full(len(is_real), _HISTORY - 1, np.uint8)
+    for back in range(1, _HISTORY):
+        unbroken &= in_word[_HISTORY - back : -back]
+        before_word -= unbroken.view(np.uint8)
+    yield mix(history >> before_word[is_real] * 8) >> 11
 
 
 def to_predictions(counts: np.ndarray) -> np.ndarray:
-    """One predictor's slots as bytes: whether the slot is well known, then the log-odds at its 15 nodes."""
-    seen = counts.reshape(-1, 16).astype(np.float32)
+    """Slots of 16 counts as bytes: whether the slot is well known, then the log-odds at its 15 nodes."""
+    seen = np.ascontiguousarray(counts.reshape(-1, 16).T, np.float32)
     predictions = np.empty(seen.shape, np.int8)
     for first_node in (8, 4, 2, 1):
-        zeros, ones = seen[:, 0::2], seen[:, 1::2]
+        zeros, ones = seen[0::2], seen[1::2]
         logits = np.log((ones + 0.25) / (zeros + 0.25)) / _LOGIT_UNIT
-        predictions[:, first_node : 2 * first_node] = np.clip(np.rint(logits), -127, 127)
+        predictions[first_node : 2 * first_node] = np.clip(np.rint(logits), -127, 127)
         seen = zeros + ones
-    predictions[:, :1] = seen >= _WELL_KNOWN
-    return predictions.reshape(-1)
+    predictions[:1] = seen >= _WELL_KNOWN
+    return predictions.T.reshape(-1)
 
 
 class Coder:
-    """Prices texts under the :func:`to_predictions` of all predictors and a mixer, by default an even one."""
+    """Prices texts under tables of counts that share no slot, and a mixer, by default an even one."""
 
-    def __init__(self, predictions: np.ndarray, mixer: Mixer | None = None) -> None:
+    def __init__(self, tables: Sequence[Counts], mixer: Mixer | None = None) -> None:
         even = np.full((PREDICTORS, 2**PREDICTORS, 8), 1 / PREDICTORS, np.float32)
         self.mixer = mixer or Mixer(even, np.zeros(512 * _REFINED_SIZES, np.float32))
-        self._slot_bits = _slot_bits(predictions)
-        # A cell gets the log-odds for its own four bits as one number, so that one memory access finds them.
-        # The first of them is odd if the slot is well known.
-        slots, branches = predictions.reshape(PREDICTORS, -1, 16).copy(), _BRANCHES[::16, :4]
-        slots[..., 1] = np.maximum(slots[..., 1], -126) & ~1 | slots[..., 0]
-        paths = slots.take(branches >> 1, axis=2)
-        paths *= (branches % 2 * 2 - 1).astype(np.int8)
-        self._paths = paths.view(np.int32).reshape(PREDICTORS, -1)
+        self._tables = tables
 
     def bits(self, texts: pa.Array, fit: bool = False) -> np.ndarray:
-        """The code length of each text with its end. With ``fit``, the shared mixer learns from them too."""
+        """The code length of each text with its end.
+
+        With ``fit``, the texts' own counts are withheld and the shared mixer learns from them too.
+        """
         total, adapted = np.zeros(len(texts)), np.zeros((PREDICTORS, len(texts), 1, 1), np.float32)
-        squares = Mixer(*map(np.ones_like, self.mixer))
-        for lanes, remaining, arrays in ByteStream(texts).blocks():
-            inputs, gates = self._predict(*arrays)
+        squares, stream = Mixer(*map(np.ones_like, self.mixer)), ByteStream(texts)
+        paths = self._paths(stream, withhold=fit)
+        for lanes, remaining, data, events in stream.blocks():
+            inputs, gates = _predict(paths, events)
             own_sets = ((self.mixer.weights[:, None] + adapted[:, lanes]) * _LOGIT_UNIT).reshape(PREDICTORS, -1, 8)
             own_gates = gates + np.arange(len(lanes))[:, None] * 2**PREDICTORS
             logits = np.zeros_like(inputs[0])
@@ -157,7 +184,7 @@ class Coder:
                 logits += weighted
 
             entries = np.clip(logits, -(_REFINED_SIZES // 2), _REFINED_SIZES // 2)
-            entries += _REFINED_MIDDLES.take(arrays[0], axis=0, mode="clip")
+            entries += _REFINED_MIDDLES.take(data, axis=0, mode="clip")
             entries = entries.astype(np.intp)
             logits += self.mixer.corrections.take(entries, mode="clip")
 
@@ -175,14 +202,28 @@ class Coder:
             adapted[:, lanes, 0, 0] += np.clip(step, -_LARGEST_ONLINE_STEP, _LARGEST_ONLINE_STEP)
         return total
 
-    def _predict(self, *arrays: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The log-odds of the bits that came by predictor, text, byte and bit, in ``_LOGIT_UNIT``, and the gates."""
-        found = np.empty((PREDICTORS, *arrays[0].shape, 8), np.int8)
-        for paths, cells, logits in zip(self._paths, _cells(self._slot_bits, *arrays), found):
-            paths.take(cells, mode="clip", out=logits.view(np.int32))
-        well_known = found[..., 0].copy() & 1
-        gates = sum(flags * 2**predictor for predictor, flags in enumerate(well_known))
-        return found.astype(np.float32), gates.astype(np.intp)
+    def _paths(self, stream: ByteStream, withhold: bool) -> np.ndarray:
+        """The log-odds for the eight bits of each event as one number, so that one memory access finds them.
+
+        The first of a half byte's four is odd if its slot is well known.
+        """
+        paths, branches = np.empty((len(stream.counts.cells), 4), np.int8), _BRANCHES[::16, :4]
+        nodes, signs = branches >> 1, (branches % 2 * 2 - 1).astype(np.int8)
+        for start in range(0, len(paths), _CELLS_AT_ONCE):
+            part = slice(start, start + _CELLS_AT_ONCE)
+            own = stream.counts.take(part)
+            bounds = run_bounds(own.cells >> 4)
+            slots, rows, came = own.cells[bounds[:-1]] >> 4, owners_of(np.diff(bounds)), (own.cells & 15).astype(int)
+            seen = np.zeros((len(slots), 16), np.int64)
+            for table in self._tables:
+                sizes, found = table.find(slots)
+                seen[owners_of(sizes), found.cells & 15] = found.times
+            if withhold:
+                seen[rows, came] -= own.times
+            logits = to_predictions(seen).reshape(-1, 16)
+            logits[:, 1] = np.maximum(logits[:, 1], -126) & ~1 | logits[:, 0]
+            paths[part] = logits.take(16 * rows[:, None] + nodes.take(came, axis=0)) * signs.take(came, axis=0)
+        return paths.view(np.int32).take(stream.halves).view(np.int64).reshape(-1)
 
     def _learn(
         self, squares: Mixer, inputs: np.ndarray, gates: np.ndarray, entries: np.ndarray, errors: np.ndarray
@@ -198,5 +239,9 @@ class Coder:
             values += _FITTING_RATE * gradient / np.sqrt(square)
 
 
-def _slot_bits(tables: np.ndarray) -> int:
-    return (tables.shape[1] // 16).bit_length() - 1
+def _predict(paths: np.ndarray, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log-odds of the bits that came by predictor, text, byte and bit, in ``_LOGIT_UNIT``, and the gates."""
+    found = paths.take(events, mode="clip").view(np.int8).reshape(*events.shape, 8)
+    well_known = found[..., 0].copy() & 1
+    gates = sum(flags * 2**predictor for predictor, flags in enumerate(well_known))
+    return found.astype(np.float32), gates.astype(np.intp)

@@ -1,80 +1,48 @@
 """Score documents by how well a context-mixing model of the whole corpus compresses them.
 
-Counts add up in any order, so tasks count their own texts and Spark sums the tables, shard by
-shard. The finished model has a fixed size and is broadcast; scoring shuffles nothing.
+Counts add up in any order, so tasks count their own texts and Spark sums them, shard by shard.
+The model grows with the corpus, and texts are scored in batches that each fetch the counts they need.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache, partial
+import itertools
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark import Broadcast
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ratevault.llm.columns import add_fields
-from ratevault.llm.context_mixing import PREDICTORS, Coder, Mixer, count_contexts, to_predictions
-from ratevault.llm.tasks import MEGABYTE, prepare_workers, sliced_function, slices
-from ratevault.llm.unigrams import LOOKED_UP, SLICE_BYTES, Unigrams, finish_scores, frequent_word_step
-from ratevault.operators.skew import shuffle_tasks
+from ratevault.llm.columns import bundle
+from ratevault.llm.context_counts import BATCH_BYTES, BROADCAST_CELLS, ContextCounts, apply_with_counts, count_contexts
+from ratevault.llm.context_mixing import Coder, Counts, Mixer
+from ratevault.llm.tasks import Step, prepared_function
+from ratevault.llm.unigrams import LOOKED_UP, Unigrams, finish_scores, frequent_word_step
+from ratevault.sources.scratch import materialize
 
-SLOT_BITS = 18
 MIXER_TEXTS = 400
 MIXER_TEXT_BYTES = 32 * 1024
 
-# A task hands in its counts before any of them can overflow 32 bits.
-_BYTES_PER_TABLE = 2**30
-
 
 class LanguageModel(NamedTuple):
-    predictions: np.ndarray
+    counts: ContextCounts
     mixer: Mixer
 
 
-def train_model(
-    docs: DataFrame,
-    slot_bits: int = SLOT_BITS,
-    mixer_texts: int = MIXER_TEXTS,
-    mixer_text_bytes: int = MIXER_TEXT_BYTES,
-) -> LanguageModel:
-    """Count the contexts of every whole ``text`` in ``2 ** slot_bits`` slots per predictor.
+def train_model(docs: DataFrame, broadcast_cells: int = BROADCAST_CELLS) -> LanguageModel:
+    """Count the contexts of every whole ``text``, each on its own, and fit the mixer.
 
-    The mixer, a logistic classifier of bits, gets its starting weights from at most ``mixer_texts``
-    whole texts of up to ``mixer_text_bytes`` each. Their own counts are withheld meanwhile, so that
+    The mixer, a logistic classifier of bits, gets its starting weights from at most ``MIXER_TEXTS``
+    whole texts of up to ``MIXER_TEXT_BYTES`` each. Their own counts are withheld meanwhile, so that
     it learns how far to trust each predictor on new text. Repeated rows count each time, and
     without rows every bit has even odds.
     """
-    spark = docs.sparkSession
-    prepare_workers(spark)
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
-    short = texts.where(F.octet_length("text") <= mixer_text_bytes)
-    # The draw sends every task's best candidates to one task, so it carries their hashes and not their texts.
-    drawn = short.select(F.xxhash64("text").alias("lot")).orderBy("lot").limit(mixer_texts).collect()
-    sample = short.where(F.xxhash64("text").isin([row.lot for row in drawn])).distinct().toArrow().sort_by("text")
-    withheld = spark.createDataFrame(sample, texts.schema).coalesce(1)
-
-    # Every task sends a piece to every shard, so a larger cluster needs more and smaller shards.
-    shards = min(2 << shuffle_tasks(spark).bit_length(), PREDICTORS << slot_bits)
-    count = partial(_count_partition, slot_bits=slot_bits, shards=shards)
-
-    def tables(rows: DataFrame, is_sample: bool) -> DataFrame:
-        return rows.mapInArrow(count, "shard long, counts binary").withColumn("is_sample", F.lit(is_sample))
-
-    pieces = tables(texts, False).union(tables(withheld, True)).groupBy("shard")
-    summed = pieces.applyInArrow(_sum_shard, "shard long, whole binary, without_sample binary").toArrow()
-    whole, without_sample = np.zeros((2, PREDICTORS, 16 << slot_bits), np.int8)
-    for row in summed.to_pylist():
-        for predictions, name in ((whole, "whole"), (without_sample, "without_sample")):
-            predictions.reshape(shards, -1)[row["shard"]] = np.frombuffer(zstandard.decompress(row[name]), np.int8)
-
-    coder = Coder(without_sample)
-    coder.bits(sample["text"].combine_chunks(), fit=True)
-    return LanguageModel(whole, coder.mixer)
+    counts = count_contexts(texts, broadcast_cells)
+    return LanguageModel(counts, _fit_mixer(texts, counts))
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -84,57 +52,55 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     has a finite score too. The score depends on nothing but the text, however long, and the model, so
     repeated rows tie. Columns named like the added ones are replaced and others stay. No rows give no rows.
     """
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model)
-
-    def price(texts: pa.Array) -> pa.Array:
-        return pa.array(_worker_coder(shared).bits(texts))
-
-    return _with_rates(docs.withColumn("bits", sliced_function(spark, "double", price, SLICE_BYTES)("text")))
+    return _with_rates(_with_bits(docs, model))
 
 
 def score_with_baseline(docs: DataFrame, model: LanguageModel, baseline: Unigrams) -> DataFrame:
     """:func:`score_texts` followed by ``score_unigrams``, with one Python worker per task instead of two."""
-    spark = docs.sparkSession
-    shared, look_up = spark.sparkContext.broadcast(model), frequent_word_step(spark, baseline)
+    scored = _with_bits(docs, model, base_score=(LOOKED_UP, frequent_word_step(docs.sparkSession, baseline)))
+    return finish_scores(_with_rates(scored).drop("text"), baseline)
 
-    def price(texts: pa.Array) -> pa.StructArray:
-        return pa.StructArray.from_arrays([_worker_coder(shared).bits(texts), look_up(texts)], ["bits", "base_score"])
 
-    both = sliced_function(spark, f"struct<bits:double,base_score:{LOOKED_UP}>", price, SLICE_BYTES)
-    return finish_scores(_with_rates(add_fields(docs, both("text"))).drop("text"), baseline)
+def _fit_mixer(texts: DataFrame, counts: ContextCounts) -> Mixer:
+    def fit(batch: pa.Table, tables: list[Counts]) -> pa.Table:
+        coder = Coder(tables)
+        coder.bits(batch["text"].combine_chunks().sort(), fit=True)
+        return pa.table({name: [values.tobytes()] for name, values in coder.mixer._asdict().items()})
 
+    short, even = texts.where(F.octet_length("text") <= MIXER_TEXT_BYTES), Coder([]).mixer
+    drawn = short.select(F.xxhash64("text").alias("lot")).orderBy("lot").limit(MIXER_TEXTS).collect()
+    sample = short.where(F.xxhash64("text").isin([row.lot for row in drawn])).distinct()
+    sample = materialize(sample.withColumn("batch", F.lit(0).cast("long")))
+    fitted = apply_with_counts(sample, counts, fit, "weights binary, corrections binary").first() or even
+    return Mixer(*(np.frombuffer(values, np.float32).reshape(like.shape) for values, like in zip(fitted, even)))
 
-@lru_cache(maxsize=1)
-def _worker_coder(model: Broadcast) -> Coder:
-    """Spark reuses Python workers, so each lays out the tables once for all its tasks."""
-    return Coder(*model.value)
+
+def _with_bits(docs: DataFrame, model: LanguageModel, **more: tuple[str, Step]) -> DataFrame:
+    """Add ``bits``, and ``more`` columns that are each given by a type and a step over the texts."""
+    mixer = model.mixer
+
+    def price(batch: pa.Table, tables: list[Counts]) -> pa.Table:
+        texts = batch["text"].combine_chunks()
+        others = {name: step(texts) for name, (_, step) in more.items()}
+        return pa.table({"row": batch["row"], "text": texts, "bits": Coder(tables, mixer).bits(texts), **others})
+
+    number = prepared_function(docs.sparkSession, "long", _batch_numbers, BATCH_BYTES)
+    row = bundle(docs).withField("text", F.lit(""))
+    # The numbers are stored with the rows, so a repeated task cannot change them.
+    rows = materialize(docs.select(number("text").alias("batch"), "text", row.alias("row")))
+    types = {"text": "string", "bits": "double"} | {name: kind for name, (kind, _) in more.items()}
+    added = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in types.items()))
+    priced, row = apply_with_counts(rows, model.counts, price, StructType([rows.schema["row"], *added])), F.col("row")
+    for name in types:
+        row = row.withField(name, F.col(name))
+    return priced.select(row.alias("row")).select("row.*")
+
+
+def _batch_numbers() -> Step:
+    numbers = itertools.count(TaskContext.get().partitionId() << 32)
+    return lambda texts: pa.array(np.full(len(texts), next(numbers), np.int64))
 
 
 def _with_rates(scored: DataFrame) -> DataFrame:
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
     return scored.withColumns({"bits_per_byte": F.col("bits") / size, "score": -F.col("bits") * F.log10(F.lit(2))})
-
-
-def _count_partition(batches: Iterator[pa.RecordBatch], slot_bits: int, shards: int) -> Iterator[pa.RecordBatch]:
-    parts = (batch["text"][part] for batch in batches for part in slices(batch["text"], MEGABYTE))
-    while True:
-        counts, counted = np.zeros((PREDICTORS, 16 << slot_bits), np.uint32), 0
-        for texts in parts:
-            count_contexts(counts, texts)
-            if (counted := counted + texts.nbytes) >= _BYTES_PER_TABLE:
-                break
-        if not counted:
-            return
-        packed = [zstandard.compress(shard, 1) for shard in counts.reshape(shards, -1)]
-        yield pa.record_batch({"shard": np.arange(shards), "counts": packed})
-
-
-def _sum_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = {False: 0.0, True: 0.0}
-    for batch in batches:
-        for counts, is_sample in zip(batch["counts"], batch["is_sample"].to_pylist()):
-            totals[is_sample] += np.frombuffer(zstandard.decompress(counts.as_py()), np.uint32)
-    variants = {"whole": totals[False], "without_sample": totals[False] - totals[True]}
-    packed = {name: [zstandard.compress(to_predictions(counts), 1)] for name, counts in variants.items()}
-    yield pa.record_batch({"shard": [key[0].as_py()], **packed})

@@ -10,67 +10,94 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ratevault.llm.context_mixing import BLOCK_BYTES, PREDICTORS, Coder, count_contexts, to_predictions
+from ratevault.llm.context_counts import _unpack_all
+from ratevault.llm.context_mixing import BLOCK_BYTES, ORDERS, PREDICTORS, ByteStream, Coder, Counts, sum_counts
 from ratevault.llm.lm_scoring import LanguageModel, score_texts, train_model
 from ratevault.llm.unigrams import count_unigrams, score_unigrams
 from tests.llm.support import awkward_rows, documents, prose, words_of
 from tests.support.compare import assert_rows
 
-SLOT_BITS = 16
+# Few enough that most contexts come through the join.
+BROADCAST_CELLS = 20_000
 TRAINING = awkward_rows(*map(prose, range(1500)))
 
 
 @pytest.fixture(scope="module")
 def model(spark) -> LanguageModel:
-    return train_model(documents(spark, TRAINING, "shard"), SLOT_BITS)
+    return train_model(documents(spark, TRAINING, "shard"), BROADCAST_CELLS)
+
+
+def all_counts(model: LanguageModel) -> Counts:
+    return sum_counts([model.counts.frequent.value, _unpack_all(model.counts.rare.toArrow())])
+
+
+@pytest.fixture(scope="module")
+def coder(model) -> Coder:
+    return Coder([all_counts(model)], model.mixer)
 
 
 def test_tasks_together_count_every_byte_once(model):
-    texts, counts = pa.array([text for _, text in TRAINING]), np.zeros((PREDICTORS, 16 << SLOT_BITS), np.uint32)
-    count_contexts(counts, texts)
+    counts = ByteStream(pa.array([text for _, text in TRAINING])).counts
     half_bytes = 2 * sum(len((text or "").encode()) + 1 for _, text in TRAINING)
-    assert counts.sum(axis=1).tolist() == [half_bytes] * PREDICTORS
-    assert np.array_equal(model.predictions.reshape(-1), to_predictions(counts))
+    assert np.bincount((counts.cells >> 62).astype(int), counts.times).tolist() == [half_bytes] * PREDICTORS
+    assert all(map(np.array_equal, all_counts(model), counts))
+    assert 0 < len(model.counts.frequent.value.cells) <= BROADCAST_CELLS
+
+
+def test_contexts_are_kept_apart_however_many_there_are(spark):
+    # Noise that is made up for the test.
+    texts = [random.Random(seed).randbytes(1000).hex() for seed in range(100)]
+    counts = all_counts(train_model(documents(spark, enumerate(texts)), BROADCAST_CELLS))
+    for predictor, order in enumerate(ORDERS):
+        plain = Counter()
+        for text in texts:
+            data = b"\xff" * order + text.encode() + b"\xff"
+            for place in range(order, len(data)):
+                context, (high, low) = data[place - order : place], divmod(data[place], 16)
+                plain.update([(context, None, high), (context, high, low)])
+        own = counts.take(counts.cells >> 62 == predictor)
+        slots = len(np.unique(own.cells >> 4))
+        assert slots == len({cell[:2] for cell in plain}) and sorted(own.times.tolist()) == sorted(plain.values())
+    assert slots > 2**18
 
 
 def test_the_probabilities_of_all_short_texts_add_up_to_nearly_one():
-    counts = np.zeros((PREDICTORS, 16 << 12), np.uint32)
-    count_contexts(counts, pa.array(["", "a", "b", "b", "ab", "ca"] * 5000))
+    counts = ByteStream(pa.array(["", "a", "b", "b", "ab", "ca"] * 5000)).counts
     texts = ["", *"abc", *(first + second for first in "abc" for second in "abc")]
-    chances = dict(zip(texts, 2 ** -Coder(to_predictions(counts).reshape(counts.shape)).bits(pa.array(texts))))
+    chances = dict(zip(texts, 2 ** -Coder([counts]).bits(pa.array(texts))))
     assert 0.9 < sum(chances.values()) <= 1 and chances["b"] == pytest.approx(1 / 3, abs=0.02)
 
 
-def test_held_out_prose_costs_little_more_than_its_entropy_and_noise_much_more(model):
+def test_held_out_prose_costs_little_more_than_its_entropy_and_noise_much_more(model, coder):
     text = prose(10**6, 4000)
     entropy = 4000 * (math.log2(3) + 2 * math.log2(36))
     shuffled = "".join(random.Random(0).sample(text, len(text)))
-    prose_bits, upper_bits, noise_bits = Coder(*model).bits(pa.array([text, text.upper(), shuffled]))
+    prose_bits, upper_bits, noise_bits = coder.bits(pa.array([text, text.upper(), shuffled]))
     assert 0.98 * entropy < prose_bits == upper_bits < 1.06 * entropy and noise_bits > 2 * prose_bits
-    assert prose_bits < Coder(model.predictions).bits(pa.array([text]))[0]
+    assert prose_bits < Coder([all_counts(model)]).bits(pa.array([text]))[0]
 
 
-def test_the_mixer_adapts_to_an_unusual_text_but_only_after_pricing_a_block(model, monkeypatch):
+def test_the_mixer_adapts_to_an_unusual_text_but_only_after_pricing_a_block(coder, monkeypatch):
     noise = "".join(random.Random(0).choices("bdklmnrstaeio ", k=20_000))
     texts = pa.array([noise[: BLOCK_BYTES - 1], noise])
-    learning = Coder(*model).bits(texts)
+    learning = coder.bits(texts)
     monkeypatch.setattr("ratevault.llm.context_mixing._ONLINE_RATE", 0)
-    fixed = Coder(*model).bits(texts)
+    fixed = coder.bits(texts)
     assert learning[0] == fixed[0] and len(noise) * math.log2(14) < learning[1] < 0.95 * fixed[1]
 
 
-def test_every_row_gets_the_finite_score_of_its_text(spark, model):
+def test_every_row_gets_the_finite_score_of_its_text(spark, model, coder):
     rows = awkward_rows("ж" * 50_000)
     scored = score_texts(documents(spark, rows, "bits", "score"), model).collect()
     assert len(scored) == len(rows)
     for row in scored:
-        alone = Coder(*model).bits(pa.array([row.text], pa.string()))[0]
+        alone = coder.bits(pa.array([row.text], pa.string()))[0]
         assert -math.inf < row.score < 0 and row.score == pytest.approx(-alone * math.log10(2), rel=1e-5)
         assert row.bits_per_byte == pytest.approx(row.bits / (len((row.text or "").encode()) + 1))
 
 
 def test_without_training_every_byte_takes_eight_bits(spark):
-    untrained = train_model(documents(spark, []), SLOT_BITS)
+    untrained = train_model(documents(spark, []), BROADCAST_CELLS)
     assert score_texts(documents(spark, [(1, "abc")]), untrained).first().bits_per_byte == 8
     assert score_texts(documents(spark, []), untrained).collect() == []
 
