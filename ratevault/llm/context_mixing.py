@@ -163,7 +163,7 @@ class Coder:
     def __init__(self, tables: Sequence[Counts], mixer: Mixer | None = None) -> None:
         even = np.full((PREDICTORS, 2**PREDICTORS, 8), 1 / PREDICTORS, np.float32)
         self.mixer = mixer or Mixer(even, np.zeros(512 * _REFINED_SIZES, np.float32))
-        self._tables = tables
+        self._tables, self._squares = tables, Mixer(*map(np.ones_like, self.mixer))
 
     def bits(self, texts: pa.Array, fit: bool = False) -> np.ndarray:
         """The code length of each text with its end.
@@ -171,7 +171,7 @@ class Coder:
         With ``fit``, the texts' own counts are withheld and the shared mixer learns from them too.
         """
         total, adapted = np.zeros(len(texts)), np.zeros((PREDICTORS, len(texts), 1, 1), np.float32)
-        squares, stream = Mixer(*map(np.ones_like, self.mixer)), ByteStream(texts)
+        stream = ByteStream(texts)
         paths = self._paths(stream, withhold=fit)
         for lanes, remaining, data, events in stream.blocks():
             inputs, gates = _predict(paths, events)
@@ -196,7 +196,7 @@ class Coder:
 
             errors = np.subtract(1, np.reciprocal(inverse_chance, out=inverse_chance), out=inverse_chance)
             if fit:
-                self._learn(squares, inputs, gates, entries, errors)
+                self._learn(inputs, gates, entries, errors)
             gradient = np.vecdot(inputs.reshape(PREDICTORS, len(lanes), -1), errors.reshape(len(lanes), -1))
             step = _ONLINE_RATE * _LOGIT_UNIT * gradient
             adapted[:, lanes, 0, 0] += np.clip(step, -_LARGEST_ONLINE_STEP, _LARGEST_ONLINE_STEP)
@@ -225,15 +225,13 @@ class Coder:
             paths[part] = logits.take(16 * rows[:, None] + nodes.take(came, axis=0)) * signs.take(came, axis=0)
         return paths.view(np.int32).take(stream.halves).view(np.int64).reshape(-1)
 
-    def _learn(
-        self, squares: Mixer, inputs: np.ndarray, gates: np.ndarray, entries: np.ndarray, errors: np.ndarray
-    ) -> None:
-        """One step of AdaGrad, with the sums of earlier squared gradients in ``squares``."""
+    def _learn(self, inputs: np.ndarray, gates: np.ndarray, entries: np.ndarray, errors: np.ndarray) -> None:
+        """One step of AdaGrad, with the sums of earlier squared gradients in ``_squares``."""
         chosen, sets = (gates[..., None] * 8 + np.arange(8)).reshape(-1), self.mixer.weights[0].size
         by_weights = [np.bincount(chosen, (each * errors).reshape(-1), sets) * _LOGIT_UNIT for each in inputs]
         by_corrections = np.bincount(entries.reshape(-1), errors.reshape(-1), len(self.mixer.corrections))
         by_corrections = by_corrections.reshape(256, -1) - by_corrections.reshape(256, -1)[:, ::-1]
-        for values, square, gradient in zip(self.mixer, squares, (by_weights, by_corrections)):
+        for values, square, gradient in zip(self.mixer, self._squares, (by_weights, by_corrections)):
             gradient = np.reshape(gradient, values.shape)
             square += gradient**2
             values += _FITTING_RATE * gradient / np.sqrt(square)

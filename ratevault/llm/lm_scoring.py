@@ -7,10 +7,12 @@ The model grows with the corpus, and texts are scored in batches that each fetch
 from __future__ import annotations
 
 import itertools
+import math
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +21,12 @@ from pyspark.sql.types import StructType
 from ratevault.llm.columns import bundle
 from ratevault.llm.context_counts import BATCH_BYTES, BROADCAST_CELLS, ContextCounts, apply_with_counts, count_contexts
 from ratevault.llm.context_mixing import Coder, Counts, Mixer
-from ratevault.llm.tasks import Step, prepared_function
+from ratevault.llm.tasks import Step, prepared_function, slices
 from ratevault.llm.unigrams import LOOKED_UP, Unigrams, finish_scores, frequent_word_step
 from ratevault.sources.scratch import materialize
 
-MIXER_TEXTS = 400
-MIXER_TEXT_BYTES = 32 * 1024
+# The texts that are withheld together are about this share of the corpus at most.
+_WITHHELD_SHARE = 1 / 16
 
 
 class LanguageModel(NamedTuple):
@@ -35,10 +37,10 @@ class LanguageModel(NamedTuple):
 def train_model(docs: DataFrame, broadcast_cells: int = BROADCAST_CELLS) -> LanguageModel:
     """Count the contexts of every whole ``text``, each on its own, and fit the mixer.
 
-    The mixer, a logistic classifier of bits, gets its starting weights from at most ``MIXER_TEXTS``
-    whole texts of up to ``MIXER_TEXT_BYTES`` each. Their own counts are withheld meanwhile, so that
-    it learns how far to trust each predictor on new text. Repeated rows count each time, and
-    without rows every bit has even odds.
+    The mixer, a logistic classifier of bits, gets its starting weights and its refinement table from
+    every distinct text, however long. A text's own counts are withheld meanwhile, so that the mixer
+    learns how far to trust each predictor on new text. In the counts, repeated rows count each time.
+    Without rows every bit has even odds.
     """
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
     counts = count_contexts(texts, broadcast_cells)
@@ -62,17 +64,28 @@ def score_with_baseline(docs: DataFrame, model: LanguageModel, baseline: Unigram
 
 
 def _fit_mixer(texts: DataFrame, counts: ContextCounts) -> Mixer:
+    """The mean, weighted by bytes, of the mixers that tasks fit to each batch of distinct texts."""
+    withheld_bytes = math.ceil(counts.text_bytes * _WITHHELD_SHARE)
+
     def fit(batch: pa.Table, tables: list[Counts]) -> pa.Table:
-        coder = Coder(tables)
-        coder.bits(batch["text"].combine_chunks().sort(), fit=True)
-        return pa.table({name: [values.tobytes()] for name, values in coder.mixer._asdict().items()})
-
-    short, even = texts.where(F.octet_length("text") <= MIXER_TEXT_BYTES), Coder([]).mixer
-    drawn = short.select(F.xxhash64("text").alias("lot")).orderBy("lot").limit(MIXER_TEXTS).collect()
-    sample = short.where(F.xxhash64("text").isin([row.lot for row in drawn])).distinct()
-    sample = materialize(sample.withColumn("batch", F.lit(0).cast("long")))
-    fitted = apply_with_counts(sample, counts, fit, "weights binary, corrections binary").first() or even
-    return Mixer(*(np.frombuffer(values, np.float32).reshape(like.shape) for values, like in zip(fitted, even)))
+        coder, own = Coder(tables), batch["text"].combine_chunks()
+        own = own.take(np.argsort(batch["lot"]))
+        for part in slices(own, withheld_bytes):
+            coder.bits(own[part], fit=True)
+        size = pc.sum(pc.binary_length(own)).as_py() + len(own)
+        return pa.table({"bytes": [size], "values": [np.concatenate(coder.mixer, axis=None)]})
+
+    # Batches follow from the texts alone, so the mixer is the same however the input is partitioned.
+    batch = F.pmod("lot", F.lit(counts.text_bytes // BATCH_BYTES + 1))
+    rows = texts.distinct().withColumn("lot", F.xxhash64("text")).withColumn("batch", batch)
+    fitted = apply_with_counts(rows, counts, fit, "bytes long, values array<float>")
+    mean = (F.sum(F.col("col").cast("double") * F.col("bytes")) / F.sum("bytes")).alias("mean")
+    means = fitted.select("bytes", F.posexplode("values")).groupBy("pos").agg(mean).toArrow().sort_by("pos")
+    even = Coder([]).mixer
+    if not len(means):
+        return even
+    weights, corrections = np.split(means["mean"].to_numpy().astype(np.float32), [even.weights.size])
+    return Mixer(weights.reshape(even.weights.shape), corrections)
 
 
 def _with_bits(docs: DataFrame, model: LanguageModel, **more: tuple[str, Step]) -> DataFrame:

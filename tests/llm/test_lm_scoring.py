@@ -61,6 +61,24 @@ def test_contexts_are_kept_apart_however_many_there_are(spark):
     assert slots > 2**18
 
 
+def test_the_mixer_learns_from_long_texts(spark):
+    mixer = train_model(documents(spark, [(seed, prose(seed, 8000)) for seed in range(3)])).mixer
+    assert np.ptp(mixer.weights) > 0 and mixer.corrections.any()
+
+
+def test_copies_do_not_crowd_other_texts_out_of_the_mixer(spark):
+    lots = documents(spark, [(seed, prose(seed)) for seed in range(600)]).selectExpr("text", "xxhash64(text) AS lot")
+    copied, *others = (row.text for row in lots.orderBy("lot").collect())
+    mixer = train_model(documents(spark, enumerate([*[copied] * 500, *others, "ж" * 40]))).mixer
+    # Only the last text has this byte, so nothing else can have moved the corrections of its last bit.
+    assert mixer.corrections.reshape(512, -1)[256 + "ж".encode()[0]].any()
+
+
+def test_the_mixer_depends_neither_on_partitions_nor_on_what_is_broadcast(spark, model):
+    other = train_model(documents(spark, TRAINING[::-1]).repartition(5))
+    assert other.counts.rare is None and all(map(np.allclose, other.mixer, model.mixer))
+
+
 def test_the_probabilities_of_all_short_texts_add_up_to_nearly_one():
     counts = ByteStream(pa.array(["", "a", "b", "b", "ab", "ca"] * 5000)).counts
     texts = ["", *"abc", *(first + second for first in "abc" for second in "abc")]
