@@ -4,8 +4,8 @@
   how often every bit of the next half byte was 0 or 1 there in the corpus.
 - *Mixer.* The predictions are added as log-odds. A gate picks the weights by the bit's position and
   by which predictors know their context well.
-- *Online learning.* While it reads a text, the mixer corrects its weights by gradient descent after
-  every block. A bit is always priced before it is learnt from, and every text starts afresh.
+- *Online learning.* Each text has its own copy of the weights and the refinement table, which gradient descent
+  corrects after every block. A bit is always priced before it is learnt from, and every text starts afresh.
 - *Refinement.* An adaptive table corrects the mixed log-odds by their size and the byte's earlier bits.
 
 Many texts are read side by side, so that numpy works on thousands of bits in each call.
@@ -118,16 +118,19 @@ class ByteStream:
         self.halves = rows.reshape(-1, 2)
         self.counts = Counts(cells, np.bincount(rows, np.concatenate(times).repeat(2)).astype(np.int64))
 
-    def blocks(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Groups of texts, the bytes that each has left, and their next blocks of bytes and of events."""
+    def groups(self) -> Iterator[np.ndarray]:
+        """Texts of similar size to read side by side, the longest first."""
+        order = np.argsort(-self.sizes, kind="stable")
+        return (order[first : first + _LANES] for first in range(0, len(order), _LANES))
+
+    def blocks(self, group: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For the unfinished texts of a group, the bytes that each has left and its next block of bytes and events."""
         data = np.lib.stride_tricks.sliding_window_view(self.bytes, BLOCK_BYTES)
         events = np.lib.stride_tricks.sliding_window_view(self.events, BLOCK_BYTES, axis=1)
-        for done in range(0, self.sizes.max(initial=0), BLOCK_BYTES):
-            unfinished = np.flatnonzero(self.sizes > done)
-            for first in range(0, len(unfinished), _LANES):
-                texts = unfinished[first : first + _LANES]
-                places = self.starts[texts] + done
-                yield texts, self.sizes[texts] - done, data[places], events[:, places]
+        for done in range(0, self.sizes[group[0]], BLOCK_BYTES):
+            texts = group[self.sizes[group] > done]
+            places = self.starts[texts] + done
+            yield self.sizes[texts] - done, data[places], events[:, places]
 
 
 def _contexts(padded: np.ndarray, is_real: np.ndarray) -> Iterator[np.ndarray]:
@@ -170,15 +173,23 @@ class Coder:
 
         With ``fit``, the texts' own counts are withheld and the shared mixer learns from them too.
         """
-        total, adapted = np.zeros(len(texts)), np.zeros((PREDICTORS, len(texts), 1, 1), np.float32)
-        stream = ByteStream(texts)
+        total, stream = np.zeros(len(texts)), ByteStream(texts)
         paths = self._paths(stream, withhold=fit)
-        for lanes, remaining, data, events in stream.blocks():
+        for group in stream.groups():
+            total[group] = self._read(stream, group, paths, fit)
+        return total
+
+    def _read(self, stream: ByteStream, group: np.ndarray, paths: np.ndarray, fit: bool) -> np.ndarray:
+        """The code length of each text of a group, under the mixer plus what that text has added to it."""
+        total = np.zeros(len(group))
+        adapted = Mixer(*(np.zeros((len(group), *values.shape), np.float32) for values in self.mixer))
+        for remaining, data, events in stream.blocks(group):
             inputs, gates = _predict(paths, events)
-            own_sets = ((self.mixer.weights[:, None] + adapted[:, lanes]) * _LOGIT_UNIT).reshape(PREDICTORS, -1, 8)
-            own_gates = gates + np.arange(len(lanes))[:, None] * 2**PREDICTORS
+            lanes = np.arange(len(data))[:, None]
+            own_sets = (self.mixer.weights + adapted.weights[: len(lanes)]).swapaxes(0, 1) * _LOGIT_UNIT
+            own_gates = gates + lanes * 2**PREDICTORS
             logits = np.zeros_like(inputs[0])
-            for sets, predicted in zip(own_sets, inputs):
+            for sets, predicted in zip(own_sets.reshape(PREDICTORS, -1, 8), inputs):
                 weighted = sets.take(own_gates, axis=0, mode="clip")
                 weighted *= predicted
                 logits += weighted
@@ -186,20 +197,20 @@ class Coder:
             entries = np.clip(logits, -(_REFINED_SIZES // 2), _REFINED_SIZES // 2)
             entries += _REFINED_MIDDLES.take(data, axis=0, mode="clip")
             entries = entries.astype(np.intp)
-            logits += self.mixer.corrections.take(entries, mode="clip")
+            own_entries = entries + lanes[..., None] * len(self.mixer.corrections)
+            logits += (self.mixer.corrections + adapted.corrections[: len(lanes)]).take(own_entries, mode="clip")
 
             inverse_chance = np.exp(np.negative(logits, out=logits), out=logits)
             inverse_chance += 1
             for lane in np.flatnonzero(remaining < BLOCK_BYTES):
                 inverse_chance[lane, remaining[lane] :] = 1
-            total[lanes] += np.einsum("ltb->l", np.log2(inverse_chance))
+            total[: len(lanes)] += np.einsum("ltb->l", np.log2(inverse_chance))
 
             errors = np.subtract(1, np.reciprocal(inverse_chance, out=inverse_chance), out=inverse_chance)
+            gradients = _gradients(inputs, gates, own_entries, errors)
             if fit:
-                self._learn(inputs, gates, entries, errors)
-            gradient = np.vecdot(inputs.reshape(PREDICTORS, len(lanes), -1), errors.reshape(len(lanes), -1))
-            step = _ONLINE_RATE * _LOGIT_UNIT * gradient
-            adapted[:, lanes, 0, 0] += np.clip(step, -_LARGEST_ONLINE_STEP, _LARGEST_ONLINE_STEP)
+                self._learn(gradients)
+            _adapt(adapted, gradients)
         return total
 
     def _paths(self, stream: ByteStream, withhold: bool) -> np.ndarray:
@@ -225,14 +236,10 @@ class Coder:
             paths[part] = logits.take(16 * rows[:, None] + nodes.take(came, axis=0)) * signs.take(came, axis=0)
         return paths.view(np.int32).take(stream.halves).view(np.int64).reshape(-1)
 
-    def _learn(self, inputs: np.ndarray, gates: np.ndarray, entries: np.ndarray, errors: np.ndarray) -> None:
+    def _learn(self, gradients: Mixer) -> None:
         """One step of AdaGrad, with the sums of earlier squared gradients in ``_squares``."""
-        chosen, sets = (gates[..., None] * 8 + np.arange(8)).reshape(-1), self.mixer.weights[0].size
-        by_weights = [np.bincount(chosen, (each * errors).reshape(-1), sets) * _LOGIT_UNIT for each in inputs]
-        by_corrections = np.bincount(entries.reshape(-1), errors.reshape(-1), len(self.mixer.corrections))
-        by_corrections = by_corrections.reshape(256, -1) - by_corrections.reshape(256, -1)[:, ::-1]
-        for values, square, gradient in zip(self.mixer, self._squares, (by_weights, by_corrections)):
-            gradient = np.reshape(gradient, values.shape)
+        for values, square, by_text in zip(self.mixer, self._squares, gradients):
+            gradient = by_text.sum(axis=0)
             square += gradient**2
             values += _FITTING_RATE * gradient / np.sqrt(square)
 
@@ -243,3 +250,23 @@ def _predict(paths: np.ndarray, events: np.ndarray) -> tuple[np.ndarray, np.ndar
     well_known = found[..., 0].copy() & 1
     gates = sum(flags * 2**predictor for predictor, flags in enumerate(well_known))
     return found.astype(np.float32), gates.astype(np.intp)
+
+
+def _gradients(inputs: np.ndarray, gates: np.ndarray, own_entries: np.ndarray, errors: np.ndarray) -> Mixer:
+    """For each text, how its block's log-probability changes with every weight and every correction."""
+    chosen = np.eye(2**PREDICTORS, dtype=np.float32).take(gates, axis=0).swapaxes(1, 2)
+    by_weights = (chosen @ (inputs * errors)).swapaxes(0, 1) * _LOGIT_UNIT
+    by_node = np.zeros((len(errors), 256, 2 * _REFINED_SIZES), np.float32)
+    np.add.at(by_node.reshape(-1), own_entries.reshape(-1), errors.reshape(-1))
+    return Mixer(by_weights, (by_node - by_node[..., ::-1]).reshape(len(errors), -1))
+
+
+def _adapt(adapted: Mixer, gradients: Mixer) -> None:
+    """Move the weights and corrections that each text has used, and all of a predictor's weights together."""
+
+    def step(gradient: np.ndarray) -> np.ndarray:
+        return np.clip(_ONLINE_RATE * gradient, -_LARGEST_ONLINE_STEP, _LARGEST_ONLINE_STEP)
+
+    texts, together = len(gradients.weights), gradients.weights.sum(axis=(2, 3), keepdims=True)
+    adapted.weights[:texts] += step(together) + step(gradients.weights)
+    adapted.corrections[:texts] += step(gradients.corrections)

@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from ratevault.llm import context_mixing
 from ratevault.llm.context_counts import _unpack_all
 from ratevault.llm.context_mixing import BLOCK_BYTES, ORDERS, PREDICTORS, ByteStream, Coder, Counts, sum_counts
 from ratevault.llm.lm_scoring import LanguageModel, score_texts, train_model
@@ -104,6 +106,21 @@ def test_the_mixer_adapts_to_an_unusual_text_but_only_after_pricing_a_block(code
     assert learning[0] == fixed[0] and len(noise) * math.log2(14) < learning[1] < 0.95 * fixed[1]
 
 
+def test_a_text_refines_its_own_predictions_and_no_other():
+    # Without counts every predictor says even odds, so no weight can lower the price.
+    untrained, text = Coder([]), "a" * 20_000
+    first, second, short = untrained.bits(pa.array([text, text, "aaa"]))
+    assert first == second < 4 * len(text) and short == 32 and not untrained.mixer.corrections.any()
+
+
+def test_a_text_adapts_its_weights_by_gate_and_by_bit_position(coder, monkeypatch):
+    adapt = Mock(wraps=context_mixing._adapt)
+    monkeypatch.setattr(context_mixing, "_adapt", adapt)
+    coder.bits(pa.array([prose(10**6, 400)]))
+    (changes,) = adapt.call_args.args[0].weights
+    assert np.ptp(changes, axis=1).all() and np.ptp(changes, axis=2).any()
+
+
 def test_every_row_gets_the_finite_score_of_its_text(spark, model, coder):
     rows = awkward_rows("ж" * 50_000)
     scored = score_texts(documents(spark, rows, "bits", "score"), model).collect()
