@@ -28,13 +28,15 @@ _LABEL = r"[\p{L}\d-]{1,63}+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEXTET = r"\p{XDigit}{1,4}+"
 _SECRET_CUE = r"""(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)["']? {0,3}"""
+# After a bare colon, a digit tells a secret from prose: one close by, or one anywhere in the value.
+_DIGIT_AHEAD = r"""(?=\S{0,64}\d|[^\s"',;\d]*+\d)"""
 
 # Identifiers, in the order in which they are tried.
 IDENTIFIERS = (
     Shape("email", rf"{_MAILBOX}@{_LABEL}(?:\.{_LABEL}){{0,8}}", tail=r"\.\p{L}{2,24}"),
-    Shape("secret", r"""[^\s"',;]{6,4096}+""", _SECRET_CUE + r"""(?:= {0,3}["']?|: {0,3}(?:["']|(?=\S{0,64}\d)))"""),
+    Shape("secret", r"""[^\s"',;]{6,}+""", rf"""{_SECRET_CUE}(?:= {{0,3}}["']?|: {{0,3}}(?:["']|{_DIGIT_AHEAD}))"""),
     Shape("secret", r"[A-Z\d]{16}", "AKIA|ASIA"),
-    Shape("secret", r"[A-Za-z\d_-]{20,255}+", "gh[pousr]_|xox[abp]-|[sr]k_live_|AIza"),
+    Shape("secret", r"[A-Za-z\d_-]{20,}+", "gh[pousr]_|xox[abp]-|[sr]k_live_|AIza"),
     Shape("phone", r"(?:\(\d{3}\) ?|\d{3}[ .-]?)\d{3}[ .-]?\d{4}", r"\+1[ .-]?"),
     Shape("phone", r"\(?\d(?:[ ().-]{0,2}\d){6,10}(?![.-]\d)", r"\+\d{1,3}[ .-]?"),
     Shape("phone", r"\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"),
