@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ratevault.llm import queries
 from ratevault.llm.near_duplicates import drop_near_duplicates
+from ratevault.llm.packing import pack_pieces
 from ratevault.llm.pii import replace_personal_data
 from ratevault.llm.quality_rules import keep_good
 from ratevault.llm.toxicity import keep_harmless, train_model
@@ -51,8 +52,8 @@ def disguise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The sequence and offset of every piece of every document."""
-    return queries.packing_layout(docs)
+    """The token ids, sequence and offset of every piece of every document."""
+    return pack_pieces(queries.checksummed_pieces(docs))
 
 
 STAGES = [

@@ -49,10 +49,15 @@ def surrogate_key(spark: SparkSession) -> str:
     return spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_SURROGATE_KEY)
 
 
+def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every piece of the documents, with its token ``ids`` and their checksum."""
+    pieces = packing.cut_into_pieces(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of the documents goes, with a checksum in place of its ids."""
-    pieces = packing.cut_into_pieces(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.pack_pieces(checksummed_pieces(docs, tokenizer_dir).drop("ids"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

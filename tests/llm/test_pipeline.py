@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ratevault.llm import queries
+from ratevault.llm.packing import END_ID, assemble_sequences
 from ratevault.llm.plain_sql import plain_sql
+from ratevault.llm.token_cache import tokenizer_file
 from ratevault.sources.scratch import materialize
 from tests.llm.support import awkward_rows, documents, prose
 from tests.support.compare import assert_rows, assert_table, run_sql
@@ -42,6 +47,19 @@ def test_each_stage_does_its_part_on_what_the_last_one_kept(spark, sample_dir):
     assert_rows(packed.where("piece = 0").select("doc_id"), docs.select("doc_id"))
 
 
+def test_the_packed_sequences_hold_the_tokens_of_every_text(spark, sample_dir):
+    rows = list(enumerate([prose(1), prose(2, 5000), "Ünïcödé 漢字", ""]))
+    packed = materialize(corpus_pipeline.pack_sequences(spark, documents(spark, rows), sample_dir))
+    sequences = dict(assemble_sequences(packed).select("sequence_id", "ids").collect())
+    tokens = {doc_id: [] for doc_id, _ in rows}
+    for piece in packed.orderBy("piece").collect():
+        ids = np.frombuffer(sequences[piece.sequence_id], "<u4")[piece.offset : piece.offset + piece.length]
+        assert zlib.crc32(ids) == piece.ids_crc32
+        tokens[piece.doc_id] += ids.tolist()
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json", None))
+    assert tokens == {doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, END_ID] for doc_id, text in rows}
+
+
 def test_empty_tables_give_an_empty_result(spark, sample_dir, tmp_path):
     for table in ("documents", "labels"):
         spark.read.parquet(f"{sample_dir}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
