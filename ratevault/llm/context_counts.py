@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratevault.llm.arrays import mix
-from ratevault.llm.context_mixing import ByteStream, Counts, run_bounds, sum_counts
+from ratevault.llm.context_mixing import FIRST_HALF, ByteStream, Counts, first_halves, run_bounds, sum_counts
 from ratevault.llm.tasks import MEGABYTE, prepare_workers, slices
 from ratevault.operators.skew import shuffle_tasks
 from ratevault.sources.scratch import materialize
@@ -77,7 +77,7 @@ def apply_with_counts(
         slots = ByteStream(batch["text"].combine_chunks()).counts.cells >> 4
         slots = slots[run_bounds(slots)[:-1]]
         missing = slots[frequent.value.find(slots)[0] == 0]
-        asked = {shard: _pack(missing[part]) for shard, part in _groups(mix(missing) % shards)}
+        asked = {shard: _pack(missing[part]) for shard, part in _by_shard(missing, shards)}
         columns = {"batch": [batch["batch"][0].as_py()] * len(asked), "shard": [*asked], "slots": [*asked.values()]}
         return pa.table(columns, pa.schema({"batch": pa.int64(), "shard": pa.int64(), "slots": pa.binary()}))
 
@@ -90,16 +90,18 @@ def apply_with_counts(
 
 
 def _count_partition(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    """The counts of second halves only, since those of the first halves follow from them."""
     parts = (batch["text"][part] for batch in batches for part in slices(batch["text"], BATCH_BYTES))
     while True:
         held = sum_counts([])
         for texts in parts:
-            held = sum_counts([held, ByteStream(texts).counts])
+            counts = ByteStream(texts).counts
+            held = sum_counts([held, counts.take(counts.cells & FIRST_HALF == 0)])
             if len(held.cells) >= _CELLS_HELD:
                 break
         if not len(held.cells):
             return
-        packed = {shard: _pack(*held.take(part)) for shard, part in _groups(mix(held.cells >> 4) % shards)}
+        packed = {shard: _pack(*held.take(part)) for shard, part in _by_shard(held.cells >> 4, shards)}
         yield pa.record_batch({"shard": [*packed], "packed": [*packed.values()]})
 
 
@@ -108,6 +110,7 @@ def _sum_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) ->
     total = sum_counts([])
     for batch in batches:
         total = sum_counts([total, _unpack_all(batch)])
+    total = sum_counts([total, Counts(first_halves(total.cells), total.times)])
     bounds = run_bounds(total.cells >> 4)
     tiers = (4 * np.log2(np.add.reduceat(total.times, bounds[:-1]))).astype(np.uint8)
     for tier, part in _groups(tiers.repeat(np.diff(bounds))):
@@ -121,6 +124,11 @@ def _answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
     return pa.table({"batch": requests["batch"], "packed": pa.array(found, pa.binary())})
 
 
+def _by_shard(slots: np.ndarray, shards: int) -> Iterable[tuple[int, np.ndarray]]:
+    """Contexts that differ only in their oldest byte share a shard, which keeps the gaps between its keys small."""
+    return _groups(mix(slots >> 13) % shards)
+
+
 def _groups(labels: np.ndarray) -> Iterable[tuple[int, np.ndarray]]:
     """Each label with the ascending places that have it."""
     order = np.argsort(labels.astype(np.min_scalar_type(labels.max(initial=0))), kind="stable")

@@ -25,6 +25,8 @@ from ratevault.llm.arrays import bounds_of, eight_bytes_at, mix, owners_of, plac
 ORDERS = (1, 3, 6)
 PREDICTORS = len(ORDERS) + 1
 BLOCK_BYTES = 256
+# The bit that marks the cell of a byte's first half.
+FIRST_HALF = 256
 
 # This byte is in no UTF-8 text. It ends every text, and is the context before its start.
 _END = b"\xff"
@@ -81,6 +83,11 @@ def sum_counts(parts: Sequence[Counts]) -> Counts:
     return Counts(joined.cells[starts], np.add.reduceat(joined.times, starts))
 
 
+def first_halves(cells: np.ndarray) -> np.ndarray:
+    """For each cell of a byte's second half, the cell of its first."""
+    return cells >> 9 << 9 | FIRST_HALF | cells >> 4 & 15
+
+
 def run_bounds(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values starts, followed by where the last ends."""
     is_bound = np.ones(len(values) + 1, bool)
@@ -113,8 +120,7 @@ class ByteStream:
             times.append(np.bincount(events.indices.to_numpy()))
 
         second = np.concatenate(keys)
-        first = second >> 9 << 9 | 256 | second >> 4 & 15
-        cells, rows = np.unique(np.stack([first, second], axis=1).reshape(-1), return_inverse=True)
+        cells, rows = np.unique(np.stack([first_halves(second), second], axis=1).reshape(-1), return_inverse=True)
         self.halves = rows.reshape(-1, 2)
         self.counts = Counts(cells, np.bincount(rows, np.concatenate(times).repeat(2)).astype(np.int64))
 
