@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 
 from ratevault.llm import context_mixing
+from ratevault.llm.arrays import KeyIndex
 from ratevault.llm.context_counts import _unpack_all
 from ratevault.llm.context_mixing import BLOCK_BYTES, ORDERS, PREDICTORS, ByteStream, Coder, Counts, sum_counts
 from ratevault.llm.lm_scoring import LanguageModel, score_texts, train_model
@@ -121,6 +122,44 @@ def test_a_text_adapts_its_weights_by_gate_and_by_bit_position(coder, monkeypatc
     assert np.ptp(changes, axis=1).all() and np.ptp(changes, axis=2).any()
 
 
+def test_known_contexts_are_not_worked_out_again_for_every_batch(coder, monkeypatch):
+    texts = pa.array([prose(1), prose(2)])
+    first = coder.bits(texts)
+    monkeypatch.setattr(np, "log", log := Mock(wraps=np.log))
+    assert np.array_equal(coder.bits(texts), first) and not log.called
+
+
+@pytest.mark.parametrize("withhold", [False, True])
+def test_paths_match_the_log_odds_of_a_plain_count(withhold, monkeypatch):
+    monkeypatch.setattr(context_mixing, "_CELLS_AT_ONCE", 50)
+    counted = [prose(seed) for seed in range(30)]
+    counts = ByteStream(pa.array(counted)).counts
+    stream = ByteStream(pa.array(counted[:2] if withhold else [counted[0], prose(99), "ж"]))
+    table = Counter(dict(zip(counts.cells.tolist(), counts.times.tolist())))
+    own = list(zip(stream.counts.cells.tolist(), stream.counts.times.tolist()))
+    withheld = {cell: Counter(dict(own[row - row % 50 :][: 50 * withhold])) for row, (cell, _) in enumerate(own)}
+
+    def log_odds(cell: int):
+        seen = [table[cell & ~15 | value] - withheld[cell][cell & ~15 | value] for value in range(16)]
+        for width in (8, 4, 2, 1):
+            units = round(12 * math.log((sum(seen[width:]) + 0.25) / (sum(seen[:width]) + 0.25)))
+            units = units & ~1 | (sum(seen) >= 12) if width == 8 else units
+            yield units if cell & width else -units
+            seen = seen[width:] if cell & width else seen[:width]
+
+    paths, rows = context_mixing.Predictions(counts).read(stream, withhold, None)
+    for predictor in range(PREDICTORS):
+        for event, row in zip(stream.events(predictor, slice(None)).tolist(), rows[predictor]):
+            first_half = event >> 9 << 9 | 256 | event >> 4 & 15
+            assert paths[[row]].view(np.int8).tolist() == [*log_odds(first_half), *log_odds(event)]
+
+
+@pytest.mark.parametrize("count", [0, 1, 200_000])
+def test_an_index_finds_its_keys_and_no_others(count):
+    keys = np.unique(np.random.default_rng(0).integers(0, 2**64, count + 1000, np.uint64))
+    assert KeyIndex(keys[:count]).find(keys).tolist() == [*range(count), *[-1] * 1000]
+
+
 def test_every_row_gets_the_finite_score_of_its_text(spark, model, coder):
     rows = awkward_rows("ж" * 50_000)
     scored = score_texts(documents(spark, rows, "bits", "score"), model).collect()
