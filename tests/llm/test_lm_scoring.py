@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import Counter
+from pathlib import Path
 from unittest.mock import Mock
 
 import numpy as np
@@ -170,6 +172,31 @@ def test_every_row_gets_the_finite_score_of_its_text(spark, model, coder):
         assert row.bits_per_byte == pytest.approx(row.bits / (len((row.text or "").encode()) + 1))
 
 
+def test_turns_change_no_result(spark, model, coder, monkeypatch):
+    monkeypatch.setattr("ratevault.llm.context_counts._LEAST_TURN_BYTES", 1)
+    other = train_model(documents(spark, TRAINING), BROADCAST_CELLS)
+    assert other.counts.turns > model.counts.turns and all(map(np.allclose, other.mixer, model.mixer))
+    texts = [prose(seed) for seed in range(1480, 1520)]
+    scored = score_texts(documents(spark, enumerate(texts)).repartition(8), other).orderBy("doc_id").collect()
+    assert [row.bits for row in scored] == pytest.approx(coder.bits(pa.array(texts)).tolist())
+
+
+def test_scoring_leaves_no_shuffle_files(spark, model):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*")}
+
+    before = shuffle_files()
+    scored = score_texts(documents(spark, TRAINING[:50]), model)
+    assert len(scored.collect()) == 50
+    # Spark removes the files in another thread.
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() <= before
+
+
 def test_without_training_every_byte_takes_eight_bits(spark):
     untrained = train_model(documents(spark, []), BROADCAST_CELLS)
     assert score_texts(documents(spark, [(1, "abc")]), untrained).first().bits_per_byte == 8
