@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
+import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from ratevault.llm.gru import Pass, Weights
+from ratevault.llm.tasks import release_memory
 from ratevault.llm.toxicity import THRESHOLD, keep_harmless, score_toxicity, train_model
 from ratevault.llm.toxicity_model import WINDOW_STRIDE, WINDOW_WORDS, ToxicityModel, cut_windows
 from tests.llm.support import awkward_rows, documents, prose, words_of
@@ -78,6 +81,18 @@ def test_a_score_depends_on_the_text_alone(spark, model):
     assert_rows(keep_harmless(docs, model), [(*row, "score", "row") for row in rows[1:]])
 
 
+def test_training_hands_its_memory_back(spark, model):
+    def megabytes() -> float:
+        return int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1]) / 1024
+
+    docs = documents(spark, [(seed, f"{example(seed)} {prose(-seed, 600)}") for seed in range(2000)])
+    labels = spark.createDataFrame([(seed, int(seed % 5 == 0)) for seed in range(2000)], LABELS)
+    release_memory()
+    before = megabytes()
+    trained = train_model(docs, labels)
+    assert megabytes() - before < 30 and trained.gram_embeddings.any()
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1)]])
 def test_without_both_classes_nothing_is_toxic(spark, labels):
     docs = documents(spark, [(0, example(0))])
