@@ -5,12 +5,15 @@ from __future__ import annotations
 import math
 import random
 import time
+import tracemalloc
 from collections import Counter
+from collections.abc import Callable
 from pathlib import Path
 from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from ratevault.llm import context_mixing
@@ -18,8 +21,8 @@ from ratevault.llm.arrays import KeyIndex
 from ratevault.llm.context_counts import _unpack_all
 from ratevault.llm.context_mixing import BLOCK_BYTES, ORDERS, PREDICTORS, ByteStream, Coder, Counts, sum_counts
 from ratevault.llm.lm_scoring import LanguageModel, score_texts, train_model
-from ratevault.llm.unigrams import count_unigrams, score_unigrams
-from tests.llm.support import awkward_rows, documents, prose, words_of
+from ratevault.llm.unigrams import _look_up, count_unigrams, score_unigrams
+from tests.llm.support import ODD_TEXTS, awkward_rows, documents, prose, words_of
 from tests.support.compare import assert_rows
 
 # Few enough that most contexts come through the join.
@@ -156,6 +159,48 @@ def test_paths_match_the_log_odds_of_a_plain_count(withhold, monkeypatch):
             assert paths[[row]].view(np.int8).tolist() == [*log_odds(first_half), *log_odds(event)]
 
 
+def traced_bytes(work: Callable[[], object]) -> tuple[int, int]:
+    """The memory that ``work`` leaves allocated, its result included, and the most that it held at once."""
+    tracemalloc.start()
+    try:
+        _result = work()
+        return tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("withhold", [False, True])
+def test_preparing_predictions_takes_little_more_memory_than_keeping_them(withhold):
+    # Noise that is made up for the test.
+    texts = pa.array([random.Random(seed).randbytes(500).hex() for seed in range(300)])
+    predictions = context_mixing.Predictions(ByteStream(texts).counts)
+    kept, peak = traced_bytes(lambda: predictions.read(ByteStream(texts[:1]), withhold, None))
+    assert peak < 1.3 * kept
+
+
+def test_finding_missing_events_takes_few_bytes_per_byte_of_text():
+    texts = pa.array([prose(1, 200)] * 2000)
+    predictions = context_mixing.Predictions(ByteStream(texts[:1]).counts)
+    _, peak = traced_bytes(lambda: predictions.missing(ByteStream(texts), withhold=False))
+    assert peak < 10 * texts.nbytes
+
+
+@pytest.mark.parametrize("size", [1, 3, 8, 50])
+def test_events_do_not_depend_on_where_a_stream_is_divided(size, monkeypatch):
+    texts = pa.array([*ODD_TEXTS, prose(1), "", None])
+    whole = ByteStream(texts).counts
+    monkeypatch.setattr(context_mixing, "_BYTES_AT_ONCE", size)
+    assert all(map(np.array_equal, ByteStream(texts).counts, whole))
+
+
+def test_a_batch_builds_no_hash_table_of_the_whole_vocabulary(monkeypatch):
+    frequent = pa.table({"word": [f"w{number}" for number in range(1000)], "count": range(1000)})
+    monkeypatch.setattr(pc, "index_in", index_in := Mock(wraps=pc.index_in))
+    found = _look_up(pa.array(["W9 w99 new w9"]), frequent, smoothing=1)
+    assert found.to_pylist() == [{"words": 4, "log_counts": 4, "others": ["new"]}]
+    assert len(index_in.call_args.kwargs["value_set"]) == 3
+
+
 @pytest.mark.parametrize("count", [0, 1, 200_000])
 def test_an_index_finds_its_keys_and_no_others(count):
     keys = np.unique(np.random.default_rng(0).integers(0, 2**64, count + 1000, np.uint64))
