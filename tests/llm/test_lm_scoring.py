@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 import random
 import time
 import tracemalloc
@@ -207,6 +208,58 @@ def test_an_index_finds_its_keys_and_no_others(count):
     assert KeyIndex(keys[:count]).find(keys).tolist() == [*range(count), *[-1] * 1000]
 
 
+def test_an_index_finds_its_most_wanted_keys_at_the_first_try(monkeypatch):
+    keys = np.unique(np.random.default_rng(0).integers(0, 2**64, 200_000, np.uint64))
+    index = KeyIndex(keys, priority=np.arange(len(keys)) < 50)
+    assert index.find(keys).tolist() == [*range(len(keys))]
+    monkeypatch.setattr(index, "_next", None)
+    assert index.find(keys[:50]).tolist() == [*range(50)]
+
+
+@pytest.mark.parametrize("withhold", [False, True])
+def test_short_contexts_are_counted_and_requested_without_another_pass_over_the_text(withhold, monkeypatch):
+    predictions = context_mixing.Predictions(ByteStream(pa.array([prose(1)])).counts)
+    stream = ByteStream(pa.array([prose(1), prose(2), "ж"]))
+    monkeypatch.setattr(stream, "events", events := Mock(wraps=stream.events))
+    for counts in (stream.count_events(), predictions.missing(stream, withhold)):
+        assert np.unique(counts.cells >> 62).tolist() == [*range(PREDICTORS)]
+    assert {call.args[0] for call in events.call_args_list} == {len(ORDERS) - 1, len(ORDERS)}
+
+
+@pytest.mark.parametrize("withhold", [False, True])
+@pytest.mark.parametrize("least_seen", [1, 3, 40, 10**9])
+def test_a_batch_requests_exactly_the_events_that_it_reads(least_seen, withhold, monkeypatch):
+    monkeypatch.setattr(context_mixing, "_CELLS_AT_ONCE", 50)
+    texts = pa.array(["", None, "Ünïcödé 漢字\0", *map(prose, range(30))])
+    counts = ByteStream(texts if withhold else texts[4:]).count_events()
+    contexts = np.unique(counts.cells >> 9, return_inverse=True)[1]
+    frequent = context_mixing.Predictions(counts.take(np.bincount(contexts, counts.times)[contexts] >= least_seen))
+    stream, others = ByteStream(texts[:6]), Mock(side_effect=lambda events: np.zeros(len(events), np.int64))
+    plain = Counter(event for predictor in range(PREDICTORS) for event in stream.events(predictor, slice(None)))
+
+    missing = frequent.missing(stream, withhold)
+    frequent.read(stream, withhold, others)
+    assert np.array_equal(missing.cells, others.call_args.args[0])
+    assert dict(zip(*missing)) == {event: plain[event] for event in plain.keys() - set(frequent.events)}
+
+
+def test_corrections_are_learnt_once_for_both_branches_of_a_node(monkeypatch):
+    monkeypatch.setattr(context_mixing, "_adapt", adapt := Mock(wraps=context_mixing._adapt))
+    texts = pa.array([*map(prose, range(20))])
+    fitted = Coder([ByteStream(texts).counts])
+    fitted.fit(texts[:5])
+    by_node = fitted.mixer.corrections.reshape(256, -1)
+    assert by_node.any() and np.array_equal(by_node, -by_node[:, ::-1])
+    nodes = {256 + byte >> bits for byte in [0, *ByteStream(texts[:5]).bytes.tolist()] for bits in range(1, 9)}
+    assert adapt.call_args.args[0].corrections.shape[1] == len(nodes) * by_node.shape[1] // 2
+
+
+def test_errors_keep_the_dtype_that_numpy_sums_fast_when_the_mixer_was_pickled(monkeypatch):
+    monkeypatch.setattr(context_mixing, "_gradients", gradients := Mock(wraps=context_mixing._gradients))
+    Coder([], pickle.loads(pickle.dumps(Coder([]).mixer))).bits(pa.array([prose(1)]))
+    assert gradients.call_args.args[3].dtype is np.dtype(np.float32)
+
+
 def test_every_row_gets_the_finite_score_of_its_text(spark, model, coder):
     rows = awkward_rows("ж" * 50_000)
     scored = score_texts(documents(spark, rows, "bits", "score"), model).collect()
