@@ -70,6 +70,15 @@ def test_contexts_are_kept_apart_however_many_there_are(spark):
     assert slots > 2**18
 
 
+def test_the_broadcast_spares_more_requests_than_the_most_frequent_contexts_would_in_its_place(model):
+    counts, broadcast = all_counts(model), Counts(*model.counts.frequent.value)
+    contexts = np.unique(counts.cells >> 9, return_inverse=True)[1]
+    seen, sizes = np.bincount(contexts, counts.times), np.bincount(contexts)
+    most_frequent = np.argsort(-seen)
+    as_many_cells = most_frequent[np.cumsum(sizes[most_frequent]) <= len(broadcast.cells)]
+    assert broadcast.times.sum() > seen[as_many_cells].sum()
+
+
 def test_the_mixer_learns_from_long_texts(spark):
     mixer = train_model(documents(spark, [(seed, prose(seed, 8000)) for seed in range(3)])).mixer
     assert np.ptp(mixer.weights) > 0 and mixer.corrections.any()
@@ -243,6 +252,20 @@ def test_a_batch_requests_exactly_the_events_that_it_reads(least_seen, withhold,
     assert dict(zip(*missing)) == {event: plain[event] for event in plain.keys() - set(frequent.events)}
 
 
+@pytest.mark.parametrize("withhold", [False, True])
+def test_paths_are_the_same_whichever_contexts_are_broadcast(withhold, monkeypatch):
+    monkeypatch.setattr(context_mixing, "_CELLS_AT_ONCE", 50)
+    texts = pa.array([*ODD_TEXTS, prose(1), *map(prose, range(30))])
+    counts, stream = ByteStream(texts if withhold else texts[7:]).count_events(), ByteStream(texts[:12])
+    is_broadcast = np.unique(counts.cells >> 9, return_inverse=True)[1] % 2 == 0
+    whole, frequent, rare = (context_mixing.Predictions(counts.take(own)) for own in (..., is_broadcast, ~is_broadcast))
+
+    asked = frequent.missing(stream, withhold)
+    answers = rare.withheld_paths(asked) if withhold else rare.paths(asked.cells)
+    both = frequent.read(stream, withhold, lambda events: answers), whole.read(stream, withhold, None)
+    assert np.array_equal(*(paths[rows[:, :-BLOCK_BYTES]] for paths, rows in both))
+
+
 def test_corrections_are_learnt_once_for_both_branches_of_a_node(monkeypatch):
     monkeypatch.setattr(context_mixing, "_adapt", adapt := Mock(wraps=context_mixing._adapt))
     texts = pa.array([*map(prose, range(20))])
