@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import pickle
 import random
+import re
 import time
 import tracemalloc
 from collections import Counter
@@ -17,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from ratevault.llm import context_mixing
+from ratevault.llm import context_counts, context_mixing
 from ratevault.llm.arrays import KeyIndex
 from ratevault.llm.context_counts import _unpack_all
 from ratevault.llm.context_mixing import BLOCK_BYTES, ORDERS, PREDICTORS, ByteStream, Coder, Counts, sum_counts
@@ -97,6 +98,17 @@ def test_the_mixer_depends_neither_on_partitions_nor_on_what_is_broadcast(spark,
     assert other.counts.rare is None and all(map(np.allclose, other.mixer, model.mixer))
 
 
+def test_one_shuffle_brings_each_distinct_text_to_the_mixer(spark, monkeypatch):
+    store = Mock(wraps=context_counts.materialize_and_free)
+    monkeypatch.setattr(context_counts, "materialize_and_free", store)
+    train_model(documents(spark, [(None, None), (1, ""), (1, "ab"), (2, "AB"), *[(3, "ab")] * 50]))
+    (fitted,) = store.call_args.args
+    assert sum(row.bytes for row in fitted.collect()) == sum(len(text) + 1 for text in ("", "ab", "AB"))
+    plan = fitted._jdf.queryExecution().executedPlan().initialPlan().toString()
+    (before_shuffle,) = re.findall(r"Exchange hashpartitioning.*\n(.*)", plan)
+    assert "Aggregate" in before_shuffle
+
+
 def test_the_probabilities_of_all_short_texts_add_up_to_nearly_one():
     counts = ByteStream(pa.array(["", "a", "b", "b", "ab", "ca"] * 5000)).counts
     texts = ["", *"abc", *(first + second for first in "abc" for second in "abc")]
