@@ -350,3 +350,10 @@ def test_unigram_scores_match_a_plain_count(spark, trained_on, broadcast_words):
     scored = score_unigrams(documents(spark, rows, "number", "n_known"), model)
     assert len(model.frequent) <= broadcast_words
     assert_rows(scored.select("doc_id", "number", "n_tokens", "n_known", "train_tokens", "base_score"), expected)
+
+
+def test_rare_words_are_not_shuffled_again_with_their_documents(spark):
+    docs = documents(spark, [(1, "one two"), (1, None), (None, "")])
+    plan = score_unigrams(docs, count_unigrams(docs, 0))._jdf.queryExecution().optimizedPlan().toString()
+    after_join, _ = plan.split("Join LeftOuter")
+    assert "others#" not in after_join
