page_rate_board: pair anchors within the page before the shuffle

Symptom: Dropping repeated deliveries shuffled several times the size of the landed pages.
Evidence: On 152,088 pages (18 MB) that exchange wrote 61 MB. It carried every anchor, navigation links included, and a window then sorted them to find the pairs.
Fix: Keep only rate anchors and pair purchase with sale inside each page, so that one quote per currency and tier is shuffled. The window and its sort are gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 893 -> 756 s, shuffle 1.62 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 60 -> 60 s, peak JVM execution memory of a task 575 -> 138 MB; at 6 GB of input CPU 4166 -> 3941 s, shuffle 3.63 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 187 -> 188 s, peak JVM execution memory of a task 721 -> 386 MB; with hot keys, at 1 GB of input CPU 828 -> 881 s, shuffle 1.62 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 56 -> 69 s, peak JVM execution memory of a task 575 -> 138 MB.

@@ -6,7 +6,7 @@ and the payloads of rejected fetches.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratevault.functions.anchors import anchor_text, anchors, anchors_to, href
@@ -75,28 +75,33 @@ def reference_rates_as_stated(documents: DataFrame) -> DataFrame:
 def rate_board(pages: DataFrame, address: str = BOARD_ADDRESS) -> DataFrame:
     """The purchase and sale rate of every currency and amount tier on the answered pages.
 
-    ``address`` is a regular expression whose two groups are the currency and the tier.
+    ``address`` is a regular expression whose two groups are the currency and the tier. Anchors are paired
+    within their page, so the shuffle that drops repeated deliveries moves only finished quotes.
     """
 
-    def entry(anchor: Column) -> Column:
+    def link(anchor: Column, position: Column) -> Column:
         slot = F.regexp_extract(href(anchor), address, 0)
-        return F.struct(slot.alias("slot"), _anchor_rate(anchor).alias("rate"))
+        return F.struct(slot.alias("slot"), position.alias("position"), anchor.alias("anchor"))
 
-    in_page = Window.partitionBy("fetch_id", "slot").orderBy("position")
+    def quote(own: Column, index: Column) -> Column:
+        """The rates of a slot at its first link, and null at its others."""
+        previous, following = F.get("links", index - 1), F.get("links", index + 1)
+        purchase = _anchor_rate(own["anchor"]).alias("purchase_rate")
+        sale = F.when(following["slot"] == own["slot"], _anchor_rate(following["anchor"])).alias("sale_rate")
+        return F.when(~previous["slot"].eqNullSafe(own["slot"]), F.struct(own["slot"].alias("slot"), purchase, sale))
+
+    links = F.filter(F.transform(anchors("payload"), link), lambda each: each["slot"] != "")
     return (
         spread_over_cores(pages.where(answered()))
-        .select("fetch_id", F.transform(anchors("payload"), entry).alias("entries"))
+        .select("fetch_id", F.sort_array(links).alias("links"))
+        .select("fetch_id", F.array_compact(F.transform("links", quote)).alias("quotes"))
         .dropDuplicates(["fetch_id"])
-        .select("fetch_id", F.posexplode("entries").alias("position", "entry"))
-        .select("fetch_id", "position", "entry.*")
-        .where(F.col("slot") != "")
-        .withColumns({"number": F.row_number().over(in_page), "sale_rate": F.lead("rate").over(in_page)})
-        .where("number = 1")
+        .select("fetch_id", F.inline("quotes"))
         .select(
             "fetch_id",
             F.upper(F.regexp_extract("slot", address, 1)).alias("currency"),
             F.regexp_extract("slot", address, 2).alias("tier"),
-            F.col("rate").alias("purchase_rate"),
+            "purchase_rate",
             "sale_rate",
         )
     )

@@ -9,14 +9,17 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from ratevault.model import CASH_STAGE, SATELLITE, VAULT_TABLES
+from ratevault.model import CASH_PAGES, CASH_STAGE, SATELLITE, VAULT_TABLES
 from ratevault.operators.joins import union_all
 from ratevault.plans import audits, loads, reports
 from ratevault.plans.workspace import read_satellite, read_table, read_vault, workspace_on
 from ratevault.vault.export import export_mart
+from ratevault.vault.extract import rate_board
 from ratevault.vault.feeds import CASH_FEED
 from ratevault.vault.inserts import Offers
 from tests.support.answers import check_result
+from tests.support.compare import assert_rows
+from tests.support.tables import fetch_row, page
 
 
 @pytest.fixture
@@ -130,3 +133,17 @@ def test_a_load_pushes_its_time_span_down_to_stage_and_satellite(spark, sample_d
 def test_pages_are_scanned_once_and_in_the_jvm(spark, sample_dir, plan_of):
     plan = plan_of(CASH_FEED.extract(read_table(spark, sample_dir, CASH_FEED.landed)))
     assert plan.count(r"(?is)\G") == 1 and "Python" not in plan
+
+
+def test_the_rate_board_pairs_anchors_before_it_drops_repeated_deliveries(frame, plan_of):
+    # The pages are made up for the test.
+    links = [("dov?tab=1", "9"), ("", "7"), ("gav?tab=01", "n/a"), ("dov?tab=1#top", "2,5"), ("dov?tab=1", "1")]
+    links += [("gav?tab=1", "4"), ("gav?tab=01", "3")]
+    mixed = "".join(f'<a href="/detailed/{slot}">{text}</a>' for slot, text in links)
+    fetches = [(1, mixed), (1, mixed), (2, None), (3, ""), (4, mixed, 503), *[(None, page("5", "6"))] * 2]
+    board = rate_board(frame(CASH_PAGES, [fetch_row(number, "2024-02-04", *answer) for number, *answer in fetches]))
+
+    plan = plan_of(board)
+    assert "Window" not in plan and plan.count(r"(?is)\G") == 1
+    of_first = [(1, "DOV", "1", 9, 2.5), (1, "GAV", "01", None, 3), (1, "GAV", "1", 4, None)]
+    assert_rows(board, [*of_first, (None, "DOV", "1000", 5, 6)])
