page_rate_board: parse pages in place when their files fill the cores

Symptom: Whole pages were shuffled before parsing, even when the scan already had a task for every core.
Evidence: Eight files with 152,088 pages (18 MB) were read in 7 tasks and dealt out again to 6, which wrote 99 MB.
Fix: With the new option by_files, spread_over_cores leaves a table in place if it has a file per core and none holds over two cores' share. Few or uneven files are still spread, and other callers behave as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 893 -> 756 s, shuffle 1.62 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 60 -> 60 s, peak JVM execution memory of a task 575 -> 138 MB; at 6 GB of input CPU 4166 -> 3941 s, shuffle 3.63 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 187 -> 188 s, peak JVM execution memory of a task 721 -> 386 MB; with hot keys, at 1 GB of input CPU 828 -> 881 s, shuffle 1.62 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 56 -> 69 s, peak JVM execution memory of a task 575 -> 138 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame
 
 # Below this much Parquet per core, a table may have fewer row groups than the cluster has cores.
@@ -26,11 +27,27 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return sum(input_sizes(rows)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def spread_over_cores(rows: DataFrame, bytes_per_core: int = _WELL_SPLIT_BYTES_PER_CORE) -> DataFrame:
+def spread_over_cores(
+    rows: DataFrame, bytes_per_core: int = _WELL_SPLIT_BYTES_PER_CORE, *, by_files: bool = False
+) -> DataFrame:
     """Deal a small input out to all cores before costly work on each row; leave a large one in place.
 
     Pages from one site compress fifty times or more, so a file that Spark reads in one task can
-    hold minutes of parsing.
+    hold minutes of parsing. With ``by_files``, an input whose files already divide it among the
+    cores stays in place too.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if sum(input_sizes(rows)) < cores * bytes_per_core else rows
+    is_small = sum(input_sizes(rows)) < cores * bytes_per_core
+    return rows.repartition(cores) if is_small and not (by_files and _files_fill(rows, cores)) else rows
+
+
+def _files_fill(rows: DataFrame, cores: int) -> bool:
+    """Whether ``rows`` come from one table with a file for every core, none of which holds over two cores' share."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    try:
+        files = tables.head().relation().location().allFiles().toIndexedSeq()
+    except Py4JError:
+        # Spark holds no list of files for this kind of table.
+        return False
+    count, largest = files.size(), 2 * sum(input_sizes(rows)) / cores
+    return tables.size() == 1 and count >= cores and all(files.apply(each).getLen() <= largest for each in range(count))

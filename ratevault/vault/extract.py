@@ -92,7 +92,7 @@ def rate_board(pages: DataFrame, address: str = BOARD_ADDRESS) -> DataFrame:
 
     links = F.filter(F.transform(anchors("payload"), link), lambda each: each["slot"] != "")
     return (
-        spread_over_cores(pages.where(answered()))
+        spread_over_cores(pages.where(answered()), by_files=True)
         .select("fetch_id", F.sort_array(links).alias("links"))
         .select("fetch_id", F.array_compact(F.transform("links", quote)).alias("quotes"))
         .dropDuplicates(["fetch_id"])

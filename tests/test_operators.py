@@ -209,6 +209,16 @@ def test_only_small_inputs_are_spread(spark):
     assert spread_over_cores(large) is large
 
 
+def test_files_spare_the_spreading_only_if_they_are_known_and_of_similar_size(spark, tmp_path):
+    cores, path = spark.sparkContext.defaultParallelism, str(tmp_path / "table")
+    spark.range(cores, numPartitions=cores).write.parquet(path)
+    even = spark.read.parquet(path)
+    spark.range(100_000, numPartitions=1).write.mode("append").parquet(path)
+    uneven, no_files = spark.read.parquet(path), spark.range(100)
+    stays = [spread_over_cores(rows, by_files=True) is rows for rows in (even, uneven, no_files)]
+    assert stays == [True, cores <= 2, False]
+
+
 def test_history_is_narrowed_to_each_keys_own_times(spark):
     history = spark.range(30).selectExpr("id % 3 AS key", "id div 3 AS time")
     wanted = stored(spark, [(0, 2, 3), (1, 8, None)], "key", "since", "until")

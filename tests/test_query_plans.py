@@ -147,3 +147,11 @@ def test_the_rate_board_pairs_anchors_before_it_drops_repeated_deliveries(frame,
     assert "Window" not in plan and plan.count(r"(?is)\G") == 1
     of_first = [(1, "DOV", "1", 9, 2.5), (1, "GAV", "01", None, 3), (1, "GAV", "1", 4, None)]
     assert_rows(board, [*of_first, (None, "DOV", "1000", 5, 6)])
+
+
+def test_the_rate_board_shuffles_whole_pages_only_if_their_files_would_leave_cores_idle(spark, frame, plan_of):
+    cores, fetch = spark.sparkContext.defaultParallelism, fetch_row(1, "2024-02-04", page("5", "6"))
+    for files in range(1, cores + 1):
+        board = rate_board(frame(CASH_PAGES, [fetch]))
+        assert ("RoundRobinPartitioning" in plan_of(board)) == (files < cores)
+    assert_rows(board, [(1, "DOV", "1000", 5, 6)])
